@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_SECONDS_BEFORE_1970 = 719_162 * 86400
 
 # An ISO 8601 date, optionally followed by a time of day and then by a zone.
 _DATE = r"\d{4}-\d{2}-\d{2}"
@@ -46,9 +47,17 @@ def from_epoch_micros(micros: str) -> Column:
     return F.expr(f"timestampadd(MICROSECOND, {micros}, {_EPOCH})")
 
 
-def as_instant(ts: str = "ts") -> Column:
-    """``ts`` read as UTC, in the zoned type that streaming watermarks demand."""
-    return F.timestamp_micros(epoch_micros(ts))
+def event_time(micros: Column) -> Column:
+    """Epoch microseconds in the zoned type that streaming watermarks demand.
+
+    Spark's first watermark is 1970 and would drop earlier rows, so event time counts from the year 1.
+    """
+    return F.timestamp_micros(micros + _SECONDS_BEFORE_1970 * 1_000_000)
+
+
+def from_event_time(time: str) -> Column:
+    """The timestamp that an :func:`event_time` stands for."""
+    return from_epoch_micros(f"unix_micros({time}) - {_SECONDS_BEFORE_1970 * 1_000_000}")
 
 
 def calendar_date(ts: str = "ts") -> Column:

@@ -3,7 +3,8 @@
 A request that is malformed raises ``ValueError``; one for something the store lacks, ``LookupError``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from drivelake.schemas import LOG_COLUMNS
 from drivelake.search import exact
 from drivelake.search.encoders import Encoder, encoder_named
 from drivelake.session import side_by_side
+from drivelake.sources.files import Folder, write_files
 from drivelake.sources.store import Store
 
 
@@ -99,16 +101,18 @@ def accept_log_requests(store: Store, requests: DataFrame) -> DataFrame:
     return checked
 
 
-def export_log_json(logs: dict[str, DataFrame], requests: DataFrame, folder: str) -> DataFrame:
-    """Write the answer to each accepted request as JSON under ``<folder>/request_id=<id>``; the folder must be new.
+def export_log_json(logs: Mapping[str, DataFrame], requests: DataFrame, folder: str) -> DataFrame:
+    """Write the answer to each accepted request to ``<folder>/<request_id>.json``. The folder must be new.
 
     Returns ``request_id``, ``log_name``, ``row_count`` and ``body`` as read back.
     """
     spark, checked = requests.sparkSession, excerpts.read_requests(requests)
-    can, gps = side_by_side(spark, *(lambda name=name: excerpts.json_documents(logs[name], name, checked) for name in LOG_COLUMNS))
-    can.union(gps).repartition(spark.sparkContext.defaultParallelism, "request_id").write.partitionBy("request_id").text(folder)
-    return spark.read.schema("value STRING, request_id BIGINT").text(folder).selectExpr(
-        "request_id",
+    if Folder(spark, folder).exists():
+        raise FileExistsError(f"{folder} exists already")
+    can, gps = side_by_side(spark, *(partial(excerpts.json_documents, logs[name], name, checked) for name in LOG_COLUMNS))
+    write_files(can.union(gps), folder, F.expr("concat(request_id, '.json')"), "body")
+    return spark.read.text(folder, wholetext=True).selectExpr(
+        "bigint(substring_index(_metadata.file_name, '.', 1)) AS request_id",
         "get_json_object(value, '$.table') AS log_name",
         "bigint(get_json_object(value, '$.count')) AS row_count",
         "value AS body",

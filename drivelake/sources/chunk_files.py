@@ -13,7 +13,8 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivelake.sources.tagged_files import with_tags, write_files
+from drivelake.sources.files import write_files
+from drivelake.sources.tagged_files import tagged_path, with_tags
 
 _TAGS = {"file_id": "bigint", "vehicle_id": "string"}
 _CHUNK_NAME = r"^chunk_([0-9]{1,9})\.parquet\z"
@@ -28,7 +29,7 @@ _OPENED = (
 
 def unpack_chunk_files(files: DataFrame, folder: str) -> None:
     """Write a table of chunk files out as a folder of tagged files."""
-    write_files(files, folder, list(_TAGS))
+    write_files(files, folder, tagged_path(list(_TAGS)))
 
 
 def _open_file(content: pa.Buffer) -> tuple[list[str] | None, list[tuple], pa.StructArray]:

@@ -1,8 +1,13 @@
-"""Listing folders and keeping small notes on any file system that the cluster can reach."""
+"""Folders and single files on any file system that the cluster can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -52,3 +57,28 @@ class Folder:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by someone else")
+
+
+def write_files(rows: DataFrame, folder: str, path: Column, content: str = "content") -> None:
+    """Write each row's ``content``, text or bytes, to a file of its own at ``path`` under ``folder``.
+
+    Spark's writers cannot name files, so tasks write them directly, each under a hidden name first.
+    A reader never sees half a file, and a repeated task only writes the same file again.
+    """
+    target = Folder(rows.sparkSession, folder)
+    target.create()
+    uri = re.sub("^s3a:", "s3:", target.uri())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for name, data in zip(batch["path"].to_pylist(), batch["content"]):
+                draft, final = f"{root}/.{uuid.uuid4().hex}", f"{root}/{name}"
+                with system.open_output_stream(draft) as stream:
+                    stream.write(data.as_buffer())
+                system.create_dir(final.rpartition("/")[0])
+                system.move(draft, final)
+            yield pa.record_batch({"files": [batch.num_rows]})
+
+    files = rows.select(path.alias("path"), F.expr(f"coalesce(binary({content}), x'') AS content"))
+    files.mapInArrow(write, "files BIGINT").write.format("noop").mode("append").save()

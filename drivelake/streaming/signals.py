@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from drivelake.functions.geo import has_position
 from drivelake.functions.telemetry import finite_value, has_key, is_reading
-from drivelake.functions.time import as_instant, epoch_second, from_epoch_second
+from drivelake.functions.time import epoch_micros, epoch_second, event_time, from_event_time
 from drivelake.sources.store import Store
 from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, start, start_stateful
 
@@ -46,7 +46,7 @@ def minute_statistics(store: Store, can: Feed, trigger: Trigger = UNTIL_CAUGHT_U
     rows = can.stream().withColumn("reason", reason)
     statistics = (
         rows.where("reason IS NULL")
-        .withColumn("instant", F.timestamp_seconds(epoch_second()))
+        .withColumn("instant", event_time(epoch_second() * 1_000_000))
         .withWatermark("instant", _WATERMARK)
         .groupBy("vehicle_id", "signal", F.window("instant", "1 minute"))
         .agg(
@@ -56,7 +56,7 @@ def minute_statistics(store: Store, can: Feed, trigger: Trigger = UNTIL_CAUGHT_U
             F.max("value").alias("value_max"),
             F.min("value").alias("value_min"),
         )
-        .withColumn("window", from_epoch_second("unix_seconds(window.start)"))
+        .withColumn("window", from_event_time("window.start"))
         .withColumnRenamed("window", "minute_start")
     )
 
@@ -76,22 +76,25 @@ def brake_positions(store: Store, can: Feed, gps: Feed, clock: Feed, trigger: Tr
     flow; when a feed falls silent or ends, the ``clock`` feed (``CLOCK_SCHEMA``) releases what is left.
     The join key includes the second, so a busy vehicle's state is spread out and never searched whole.
     """
-    ticks = clock.stream()
+    # Both sides get the same ticks, under a second that no row has. They meet each other and are dropped.
+    ticks = clock.stream().select(
+        F.lit("").alias("vehicle_id"),
+        F.lit(1 << 62).alias("second"),
+        event_time(epoch_micros("delivered_through")).alias("instant"),
+    )
 
-    def watermarked(rows: DataFrame, time: str, tick_second: int) -> DataFrame:
-        tick = ticks.select(F.lit("").alias("vehicle"), F.lit(tick_second).alias("second"), as_instant("delivered_through").alias("instant"))
-        timed = rows.withColumns({"vehicle": F.col("vehicle_id"), "instant": as_instant(time)})
-        return timed.unionByName(tick, allowMissingColumns=True).withWatermark("instant", _WATERMARK)
+    def side(feed: Feed, wanted: Column, second: Column) -> DataFrame:
+        rows = feed.stream().where(has_key() & wanted & _is_on_time())
+        timed = rows.withColumn("instant", event_time(epoch_micros())).withColumn("second", second)
+        return timed.unionByName(ticks, allowMissingColumns=True).withWatermark("instant", _WATERMARK)
 
-    brakes = can.stream().where(has_key() & (finite_value("brake") >= HARD_BRAKE) & _is_on_time()).withColumn("second", epoch_second())
-    fixes = gps.stream().where(has_key() & has_position() & _is_on_time())
-    fixes = fixes.withColumn("second", F.explode(F.array(epoch_second(), epoch_second() + 1)))
+    brakes = side(can, finite_value("brake") >= HARD_BRAKE, epoch_second())
+    fixes = side(gps, has_position(), F.explode(F.array(epoch_second(), epoch_second() + 1)))
     just_before = F.expr(
-        "brake.vehicle = fix.vehicle AND brake.second = fix.second"
+        "brake.vehicle_id = fix.vehicle_id AND brake.second = fix.second"
         " AND fix.instant > brake.instant - INTERVAL 1 SECOND AND fix.instant <= brake.instant"
     )
-    # The two sides' ticks get different impossible seconds, so they match nothing.
-    joined = watermarked(brakes, "ts", 1 << 62).alias("brake").join(watermarked(fixes, "ts", -(1 << 62)).alias("fix"), just_before, "left")
+    joined = brakes.alias("brake").join(fixes.alias("fix"), just_before, "left")
     positions = joined.selectExpr(
         "brake.vehicle_id", "brake.ts", "brake.value AS brake", "fix.ts AS fix_ts", "fix.lat", "fix.lon", "fix.speed"
     )
