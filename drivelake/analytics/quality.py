@@ -51,20 +51,20 @@ def arrival_delays(gps: DataFrame, can: DataFrame) -> DataFrame:
     sender, day = ["log_name", "vehicle_id"], ["log_name", "load_date"]
     deliveries = rows.groupBy(*sender, "loaded_at").agg(F.max("ts").alias("newest"))
     hour = F.floor(epoch_second("loaded_at") / 3600)
-    progress = earlier_maximum(deliveries, sender, "loaded_at", hour, "newest", "newest_before").drop("newest")
-    delays = rows.withColumns({"load_date": calendar_date("loaded_at"), "delay": seconds_between("ts", "loaded_at")})
+    progress = earlier_maximum(deliveries, sender, "loaded_at", hour, "newest", "newest_before").selectExpr(
+        *sender, "loaded_at", "newest_before", "loaded_at - INTERVAL 1 HOUR AS hour_before"
+    )
+    dated = rows.withColumn("load_date", calendar_date("loaded_at"))
     totals = (
         Lookup(progress, [*sender, "loaded_at"])
-        .join(delays)
+        .join(dated)
         .groupBy(*day)
         .agg(
             F.expr("count(*) AS total_rows"),
             F.expr("count_if(ts < newest_before) AS out_of_order"),
-            F.expr("count_if(delay > 3600) AS over_one_hour"),
-            F.expr("max(delay) AS delay_max"),
+            F.expr("count_if(ts < hour_before) AS over_one_hour"),
         )
     )
-    percentiles = exact_percentiles(delays, day, "delay", {"delay_p50": 0.5, "delay_p99": 0.99}, bin_width=1)
-    return totals.join(percentiles, day).select(
-        *day, "total_rows", "out_of_order", "over_one_hour", "delay_p50", "delay_p99", "delay_max"
-    )
+    delays = dated.withColumn("delay", seconds_between("ts", "loaded_at"))
+    fractions = {"delay_p50": 0.5, "delay_p99": 0.99, "delay_max": 1.0}
+    return totals.join(exact_percentiles(delays, day, "delay", fractions, bin_width=1), day)

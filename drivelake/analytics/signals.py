@@ -25,9 +25,16 @@ def wide_filled(can: DataFrame, signals: Sequence[str] = CORE_SIGNALS, max_age_s
     ``filled`` counts the columns whose value comes from an earlier time.
     """
     slots = [f"slot{number}" for number in range(len(signals))]
-    version = F.struct("loaded_at", "value")
-    current = [F.max(F.when(F.col("signal") == signal, version))["value"].alias(slot) for signal, slot in zip(signals, slots)]
-    wide = of_signals(can, *signals).where(is_reading()).groupBy("ts", "vehicle_id").agg(*current)
+    values = [F.when(F.col("signal") == signal, F.col("value")) for signal in signals]
+    # The latest delivery wins, and within it the greatest value. Two hash aggregates beat one sorted one.
+    wide = (
+        of_signals(can, *signals)
+        .where(is_reading())
+        .groupBy("vehicle_id", "ts", "loaded_at")
+        .agg(*(F.max(value).alias(slot) for value, slot in zip(values, slots)))
+        .groupBy("vehicle_id", "ts")
+        .agg(*(F.expr(f"max_by({slot}, IF({slot} IS NULL, NULL, loaded_at)) AS {slot}") for slot in slots))
+    )
 
     def last_seen(window: Window) -> dict:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -12,9 +12,9 @@ PREVIEW_ROWS = 50
 _KEY = ["vehicle_id", "chunk_id"]
 
 
-def catalog(chunks: DataFrame) -> DataFrame:
+def catalog(summaries: DataFrame) -> DataFrame:
     """One row per chunk with its name, the name's ``position`` in text order and the vehicle's ``chunk_count``."""
-    names = chunks.select(_KEY).distinct().withColumn("chunk_file", chunk_file_name())
+    names = summaries.select(_KEY).withColumn("chunk_file", chunk_file_name())
     counts = names.groupBy("vehicle_id").agg(F.count("*").alias("chunk_count"))
     first_digits = F.substring("chunk_file", 1, len("chunk_000"))
     listed = number_rows(names, ["vehicle_id"], "chunk_file", first_digits, "position", start=1)
@@ -35,7 +35,7 @@ def previews(chunks: DataFrame, requests: DataFrame, limit: int = PREVIEW_ROWS)
     return wanted.join(first, _KEY).select("request_id", *first.columns)
 
 
-def unknown_chunks(chunks: DataFrame, requests: DataFrame) -> DataFrame:
+def unknown_chunks(summaries: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests that name no stored chunk, with the ``reason`` ``not_found``."""
-    stored = chunks.selectExpr("vehicle_id", "chunk_id AS chunk_no").distinct()
+    stored = summaries.selectExpr("vehicle_id", "chunk_id AS chunk_no")
     return requests.join(stored, ["vehicle_id", "chunk_no"], "anti").withColumn("reason", F.lit("not_found"))

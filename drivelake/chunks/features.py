@@ -109,15 +109,10 @@ def chunk_signal_statistics(grid: ChunkGrid, gps: DataFrame, can: DataFrame) ->
 CHUNK_ROW_COLUMNS = (*GPS_COLUMNS, "sec", *GPS_FEATURES, *signal_column_names(), "chunk_id", "window_start")
 
 
-def chunk_rows(grid: ChunkGrid, gps: DataFrame, can: DataFrame) -> DataFrame:
-    """Every fix in a chunk with the chunk's features: ``CHUNK_ROW_COLUMNS``, ``num_rows`` and ``signals``."""
-    summaries = with_signal_columns(chunk_summaries(grid, gps, can))
-    return grid.in_windows(gps).join(summaries, grid.window_key).select(*CHUNK_ROW_COLUMNS, "num_rows", "signals")
-
-
-def summarise_chunk_rows(rows: DataFrame) -> DataFrame:
-    """Go back from stored :func:`chunk_rows` to one summary per chunk."""
-    return summarise_fixes(rows, ["vehicle_id", "chunk_id"], F.first("signals").alias("signals"))
+def chunk_rows(grid: ChunkGrid, gps: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Every fix in a chunk with the chunk's features repeated on it: ``CHUNK_ROW_COLUMNS`` and ``num_rows``."""
+    fixes = grid.in_windows(gps).join(with_signal_columns(summaries), grid.window_key)
+    return fixes.select(*CHUNK_ROW_COLUMNS, "num_rows")
 
 
 def summarise_chunk_files(files: DataFrame) -> DataFrame:

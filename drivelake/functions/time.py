@@ -27,19 +27,14 @@ def from_epoch_second(second: str) -> Column:
     return F.expr(f"timestampadd(SECOND, {second}, {_EPOCH})")
 
 
-def micros_between(start: str, end: str) -> Column:
-    """Exact microseconds from ``start`` to ``end``."""
-    return F.expr(f"CAST(CAST({end} - {start} AS DECIMAL(20, 6)) * 1000000 AS BIGINT)")
-
-
 def seconds_between(start: str, end: str) -> Column:
     """Seconds from ``start`` to ``end``, with fractions."""
-    return micros_between(start, end) / 1e6
+    return F.expr(f"double(CAST({end} - {start} AS DECIMAL(20, 6)))")
 
 
 def epoch_micros(ts: str = "ts") -> Column:
     """Microseconds since 1970."""
-    return micros_between(_EPOCH, ts)
+    return F.expr(f"bigint(CAST({ts} - {_EPOCH} AS DECIMAL(20, 6)) * 1000000)")
 
 
 def from_epoch_micros(micros: str) -> Column:

@@ -8,7 +8,7 @@ last, so an excerpt is the same on every run.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drivelake.functions.numeric import finite_or_null
+from drivelake.functions.json import json_record, to_json
 from drivelake.functions.time import epoch_second, parse_iso_time
 from drivelake.operators.lookup import Lookup
 from drivelake.operators.ordering import top_rows
@@ -20,7 +20,6 @@ MAX_LIMIT = 10_000
 
 _WHOLE_FLEET = "''"
 _NO_TIME = 1 << 62
-_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def read_requests(requests: DataFrame) -> DataFrame:
@@ -106,16 +105,15 @@ def excerpts(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
 def json_documents(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
     """``request_id`` and a ``body`` of the form {table, count, data} for each accepted request of that log.
 
-    A document holds at most ``MAX_LIMIT`` records. JSON has no NaN or infinity, so they become null.
+    A document holds at most ``MAX_LIMIT`` records, so it fits in one task.
     """
     rows = excerpts(log, log_name, requests)
-    fields = [finite_or_null(name).alias(name) if kind == "double" else F.col(name) for name, kind in rows.dtypes[2:]]
-    numbered = F.struct("position", F.struct(*fields).alias("record"))
+    numbered = F.struct("position", json_record(rows.dtypes[2:]).alias("record"))
     records = rows.groupBy("request_id").agg(F.sort_array(F.collect_list(numbered))["record"].alias("data"))
     document = F.expr("struct(log_name AS table, size(data) AS count, data)")
     return (
         requests.where((F.col("outcome") == "ok") & (F.col("log_name") == log_name))
         .join(records, "request_id", "left")
         .withColumn("data", F.coalesce("data", F.array()))
-        .select("request_id", F.to_json(document, _JSON_OPTIONS).alias("body"))
+        .select("request_id", to_json(document).alias("body"))
     )

@@ -1,10 +1,12 @@
-"""Decoding raw bus frames, and the OBD-II replies among them, by a table of signal definitions."""
+"""Decoding raw bus frames, and the OBD-II replies among them, by a table of signal definitions.
+
+The definitions are a stored table, so Spark knows their size and broadcasts them while they are small.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.functions.bits import bit_field, byte_at, field_fits
-from drivelake.operators.lookup import Lookup
 
 MAX_PAYLOAD_BYTES = 8
 
@@ -29,16 +31,15 @@ def _fault() -> Column:
 
 def decode_frames(frames: DataFrame, definitions: DataFrame) -> DataFrame:
     """A reading, with its ``raw`` integer and physical ``value``, per sound frame and signal that it holds."""
-    fields = Lookup(definitions.where("pid IS NULL").select("can_id", *_FIELD), ["can_id"])
-    found = fields.join(frames.where(_fault().isNull())).where(_fits())
+    found = frames.where(_fault().isNull()).join(definitions.where("pid IS NULL"), "can_id").where(_fits())
     return _with_value(found).select("ts", "vehicle_id", "signal", "raw", "value")
 
 
 def undecodable_frames(frames: DataFrame, definitions: DataFrame) -> DataFrame:
     """The frames with a ``reason``: ``no_key``, ``no_payload``, ``wrong_length`` or ``unknown_id``."""
-    known = Lookup(definitions.selectExpr("can_id", "true AS known").distinct(), ["can_id"])
+    marked = frames.join(definitions.selectExpr("can_id", "true AS known").distinct(), "can_id", "left")
     reason = F.coalesce(_fault(), F.expr("IF(known, NULL, 'unknown_id')"))
-    return known.join(frames, "left").select(*frames.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    return marked.select(*frames.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def decode_obd_replies(frames: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -49,11 +50,8 @@ def decode_obd_replies(frames: DataFrame, definitions: DataFrame) -> DataFrame:
     diagnostic = definitions.where("pid IS NOT NULL")
     parameters = diagnostic.groupBy("can_id", "pid").agg(F.min(F.struct(*_FIELD)).alias("field"))
     well_formed = F.expr(f"coalesce(length(payload) = dlc AND dlc BETWEEN 3 AND {MAX_PAYLOAD_BYTES}, false)")
-    replies = (
-        Lookup(diagnostic.select("can_id").distinct(), ["can_id"])
-        .join(frames, "semi")
-        .withColumn("pid", F.when(well_formed & (byte_at("payload", 1) == _POSITIVE_REPLY), byte_at("payload", 2)))
-    )
+    pid = F.when(well_formed & (byte_at("payload", 1) == _POSITIVE_REPLY), byte_at("payload", 2))
+    replies = frames.join(diagnostic, "can_id", "semi").withColumn("pid", pid)
     status = (
         F.when(~well_formed, "malformed")
         .when(F.col("pid").isNull(), "refused")
@@ -61,5 +59,5 @@ def decode_obd_replies(frames: DataFrame, definitions: DataFrame) -> DataFrame:
         .when(~_fits(), "short")
         .otherwise("ok")
     )
-    defined = Lookup(parameters.select("can_id", "pid", "field.*"), ["can_id", "pid"]).join(replies, "left")
+    defined = replies.join(parameters.select("can_id", "pid", "field.*"), ["can_id", "pid"], "left")
     return _with_value(defined).select("ts", "vehicle_id", status.alias("status"), "pid", "signal", "value")

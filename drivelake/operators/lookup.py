@@ -2,25 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from drivelake.session import checkpointed
+from drivelake.session import checkpointed_with
 
 BROADCAST_SETTING = "spark.drivelake.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 SALTS = 32
 
 
-def _measured_bytes(table: DataFrame) -> int:
+def _total_bytes(table: DataFrame) -> Column:
     sizes = [str(8 * (len(table.columns) + 1))]
     for field in table.schema:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"Cannot measure the nested column {field.name}")
         if isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 class Lookup:
@@ -33,8 +33,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = checkpointed(table)
-        self.size_bytes = _measured_bytes(self.table)
+        self.table, self.size_bytes = checkpointed_with(table, _total_bytes(table))
         self._limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from drivelake.operators.lookup import Lookup
@@ -149,7 +150,7 @@ def score_in_cells(
         *columns,
     )
     schema = _scored_schema(stored)
-    nothing = stored.sparkSession.createDataFrame([], schema).limit(0).toArrow()
+    nothing = to_arrow_schema(schema).empty_table()
 
     def score(asking: pa.Table, held: pa.Table) -> pa.Table:
         return ranking.winners(asking, held.select(columns)) if asking.num_rows and held.num_rows else nothing

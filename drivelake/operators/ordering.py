@@ -71,23 +71,19 @@ def exact_percentiles(
     Spark's ``percentile`` holds a group's values in the memory of one task. Here a histogram finds
     the few bins that hold the wanted positions, and only their distinct values are sorted.
     """
-    binned = rows.select(*keys, F.col(value).alias("_value"), F.floor(F.col(value) / bin_width).alias("_bin"))
+    values = rows.groupBy(*keys, F.col(value).alias("_value")).count()
+    binned = values.withColumn("_bin", F.floor(F.col("_value") / bin_width))
     positions = {name: f"({fraction}D * (_total - 1))" for name, fraction in fractions.items()}
+    holds_a_position = " OR ".join(f"ceil({p}) >= _below AND floor({p}) < _below + size" for p in positions.values())
     wanted_bins = (
         binned.groupBy(*keys, "_bin")
-        .count()
-        .withColumn("_below", F.coalesce(F.sum("count").over(_earlier_rows(keys, "_bin")), F.lit(0)))
-        .withColumn("_total", F.sum("count").over(Window.partitionBy(*keys)))
-        .where(" OR ".join(f"(ceil({p}) >= _below AND floor({p}) < _below + count)" for p in positions.values()))
-        .drop("count")
+        .agg(F.sum("count").alias("size"))
+        .withColumn("_below", F.coalesce(F.sum("size").over(_earlier_rows(keys, "_bin")), F.lit(0)))
+        .withColumn("_total", F.sum("size").over(Window.partitionBy(*keys)))
+        .where(holds_a_position)
     )
     in_bin = F.coalesce(F.sum("count").over(_earlier_rows([*keys, "_bin"], "_value")), F.lit(0))
-    ranked = (
-        binned.groupBy(*keys, "_bin", "_value")
-        .count()
-        .join(wanted_bins, [*keys, "_bin"])
-        .withColumn("_below", F.col("_below") + in_bin)
-    )
+    ranked = binned.join(wanted_bins, [*keys, "_bin"]).withColumn("_below", F.col("_below") + in_bin)
 
     def interpolated(position: str) -> Column:
         low, high = (f"max(IF(_below <= {side}({position}), _value, NULL))" for side in ("floor", "ceil"))

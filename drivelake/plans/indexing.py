@@ -27,20 +27,17 @@ def vector_rows(embedded: DataFrame, *extra: str) -> DataFrame:
 def build_chunks(store: Store, gps: DataFrame, can: DataFrame, length: int = CHUNK_SECONDS, **notes) -> int:
     """Replace the chunk dataset, so that no chunk of an earlier run stays. Returns the number of chunks.
 
-    The dataset is sorted by vehicle, chunk and time; a file per chunk would mean 1,440 per vehicle and day.
+    The dataset has two tables. ``chunks/summaries`` has a row per chunk, with the statistics of every
+    signal. ``chunks/rows`` has the fixes, sorted by vehicle, chunk and time, so that Parquet statistics
+    lead to a chunk; a file per chunk would mean 1,440 files per vehicle and day.
     """
-    table = store["chunks"]
-    table.replace(features.chunk_rows(ChunkGrid.of(gps, length), gps, can), length=length, **notes)
-    count = table.read().select("vehicle_id", "chunk_id").distinct().count()
+    grid, summaries = ChunkGrid.of(gps, length), store["chunks/summaries"]
+    count = summaries.replace(features.chunk_summaries(grid, gps, can), length=length, **notes)
+    store["chunks/rows"].replace(features.chunk_rows(grid, gps, summaries.read()), length=length, **notes)
     logger.info("Stored %d chunks", count)
     return count
 
 
-def describe_stored_chunks(store: Store) -> DataFrame:
-    """A summary and a description of every chunk in the chunk dataset."""
-    return describe(features.summarise_chunk_rows(store["chunks"].read()))
-
-
 def _replace_vectors(store: Store, described: DataFrame, encoder: Encoder, *extra: str) -> int:
     count = store["chunk_embeddings"].reload(vector_rows(embed(described, encoder), *extra), encoder=encoder.name)
     logger.info("Stored %d vectors", count)
@@ -49,10 +46,11 @@ def _replace_vectors(store: Store, described: DataFrame, encoder: Encoder, *extr
 
 def embed_chunks(store: Store, encoder: Encoder) -> int:
     """Replace the vector table by one row per stored chunk. Without chunks, nothing is written and 0 returned."""
-    if store["chunks"].read().isEmpty():
+    summaries = store["chunks/summaries"].read()
+    if summaries.isEmpty():
         logger.warning("There are no chunks to embed")
         return 0
-    return _replace_vectors(store, describe_stored_chunks(store), encoder)
+    return _replace_vectors(store, describe(summaries), encoder)
 
 
 def embed_chunk_files(store: Store, folder: str, encoder: Encoder) -> int:
@@ -90,11 +88,12 @@ def build_index_resumably(
     vectors, descriptions = store["chunk_embeddings"], store["chunk_descriptions"]
     if (vectors.note("build"), vectors.note("encoder")) == (build, encoder.name):
         return True
-    if store["chunks"].note("build") != build:
+    if any(store[part].note("build") != build for part in ("chunks/summaries", "chunks/rows")):
         build_chunks(store, gps, can, build=build)
     if descriptions.note("build") != build:
         shard = F.expr(f"pmod(hash(vehicle_id, chunk_id), {shards})")
-        descriptions.replace(describe_stored_chunks(store).drop("signals").withColumn("shard", shard), build=build)
+        described = describe(store["chunks/summaries"].read()).drop("signals")
+        descriptions.replace(described.withColumn("shard", shard), build=build)
 
     task = [descriptions.snapshot().version, encoder.name]
     progress = vectors.note("progress", {})
@@ -107,7 +106,7 @@ def build_index_resumably(
 
     waiting = [shard for shard in descriptions.partitions() if shard not in progress["shards"]]
     for shard in waiting[:shards_per_run]:
-        progress["shards"][shard] = vectors.stage(encoded(descriptions.read(F.col("shard") == int(shard))))
+        progress["shards"][shard] = vectors.stage(encoded(descriptions.read(F.col("shard") == int(shard)))).folders
         vectors.annotate(progress=progress)
     if not set(waiting) <= set(progress["shards"]):
         return False

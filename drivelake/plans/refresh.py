@@ -9,7 +9,7 @@ from drivelake.functions.time import date_of_second, epoch_second, timestamp
 from drivelake.plans.indexing import vector_rows
 from drivelake.schemas import SCHEMAS
 from drivelake.search.encoders import Encoder, embed
-from drivelake.session import checkpointed
+from drivelake.session import checkpointed, checkpointed_with
 from drivelake.sources.store import Store
 from drivelake.sources.table import Table
 
@@ -23,7 +23,8 @@ class Revision:
     For a vehicle with new rows, these are the chunks from the window of its earliest new row on, or
     from its formerly unfinished window if that is earlier. Rows that arrive in order thus cost a few
     minutes of recomputation; a fix before the vehicle's first moves its grid and redoes all its chunks.
-    Applying a revision twice is harmless until :meth:`record` moves the spans on.
+    No log row before ``first_date`` is needed. Applying a revision twice is harmless until
+    :meth:`record` moves the spans on.
     """
 
     def __init__(self, spans: Table, new_gps: DataFrame, new_can: DataFrame):
@@ -42,9 +43,10 @@ class Revision:
             "greatest(least(first_sec, first_fix), least(earliest, last_sec)) AS changed_from",
         )
         self._spans = spans
-        self._touched = checkpointed(touched.where("first_sec IS NOT NULL"))
-        reopened = f"changed_from - pmod(changed_from - first_sec, {CHUNK_SECONDS}) AS first_sec"
-        self._grid = ChunkGrid(self._touched.selectExpr("vehicle_id", reopened, "last_sec"))
+        reopened = f"changed_from - pmod(changed_from - first_sec, {CHUNK_SECONDS})"
+        first_date = date_of_second(f"min({reopened})").cast("string")
+        self._touched, self.first_date = checkpointed_with(touched.where("first_sec IS NOT NULL"), first_date)
+        self._grid = ChunkGrid(self._touched.selectExpr("vehicle_id", f"{reopened} AS first_sec", "last_sec"))
 
     def outdated(self, stored: DataFrame) -> DataFrame:
         """The stored chunks that the revision replaces."""
@@ -52,18 +54,14 @@ class Revision:
 
     def summaries(self, gps: DataFrame, can: DataFrame, stored: DataFrame | None) -> DataFrame:
         """Their replacements, from the whole logs, numbered on from the stored chunks that stay."""
-        fresh = chunk_summaries(self._grid, gps, can)
+        recent = F.col("ts") >= timestamp(self.first_date)
+        fresh = chunk_summaries(self._grid, gps.where(recent), can.where(recent))
         if stored is None:
             return fresh
         staying = self._grid.with_span(stored).where(epoch_second("start_ts") < F.col("first_sec"))
         continued = fresh.join(staying.groupBy("vehicle_id").count(), "vehicle_id", "left")
         return continued.withColumn("chunk_id", F.expr("int(chunk_id + coalesce(count, 0))")).drop("count")
 
-    def first_date(self) -> str | None:
-        """The earliest date of the logs that :meth:`summaries` needs; None if it needs none."""
-        earliest = self._touched.selectExpr(f"min(changed_from) - {CHUNK_SECONDS} AS sec")
-        return earliest.select(date_of_second("sec").cast("string")).first()[0]
-
     def record(self, **notes) -> None:
         """Note that the new rows have been applied. This is the last step."""
         self._spans.upsert(self._touched.drop("changed_from"), ["vehicle_id"], **notes)

@@ -23,13 +23,13 @@ from drivelake.sources.store import Store
 
 def list_chunks(store: Store) -> DataFrame:
     """The catalog of the stored chunks."""
-    return catalog.catalog(store["chunks"].read())
+    return catalog.catalog(store["chunks/summaries"].read())
 
 
 def preview_chunk(store: Store, chunk_id: int, vehicle_id: str | None = None, limit: int = catalog.PREVIEW_ROWS) -> DataFrame:
     """The first rows of one chunk. Without a vehicle, of the chunk with that number of every vehicle."""
     wanted = F.col("chunk_id") == chunk_id
-    rows = store["chunks"].read(wanted if vehicle_id is None else wanted & (F.col("vehicle_id") == vehicle_id))
+    rows = store["chunks/rows"].read(wanted if vehicle_id is None else wanted & (F.col("vehicle_id") == vehicle_id))
     if rows.isEmpty():
         raise LookupError(f"There is no chunk {chunk_id}" + (f" of {vehicle_id!r}" if vehicle_id else ""))
     return catalog.first_rows(rows, limit)
@@ -37,9 +37,8 @@ def preview_chunk(store: Store, chunk_id: int, vehicle_id: str | None = None, li
 
 def preview_chunks(store: Store, requests: DataFrame) -> DataFrame:
     """Previews for a table of requests. Those for unknown chunks go to the quarantine as ``not_found``."""
-    chunks = store["chunks"].read()
-    store.quarantine("chunk_requests").replace(catalog.unknown_chunks(chunks, requests))
-    return catalog.previews(chunks, requests)
+    store.quarantine("chunk_requests").replace(catalog.unknown_chunks(store["chunks/summaries"].read(), requests))
+    return catalog.previews(store["chunks/rows"].read(), requests)
 
 
 def require_vectors(index: DataFrame) -> DataFrame:

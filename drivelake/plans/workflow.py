@@ -30,7 +30,7 @@ def run_stages(
     actions = {
         "declare": declare,
         "ingest": lambda: sum(report.rows_loaded for report in ingest.load_logs(store, folder)),
-        "chunk": lambda: indexing.build_chunks(store, store["gps_log"].read(), store["can_log"].read(), length),
+        "chunk": lambda: indexing.build_chunks(store, *store.read_logs(), length),
         "embed": lambda: indexing.embed_chunks(store, encoder),
     }
     counts = {}

@@ -68,7 +68,7 @@ def build_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every fix with its chunk's features, and return the stored dataset."""
     store = Store.scratch(spark)
     indexing.build_chunks(store, *read_logs(spark, data_dir))
-    return store["chunks"].read().select(*features.CHUNK_ROW_COLUMNS)
+    return store["chunks/rows"].read().select(*features.CHUNK_ROW_COLUMNS)
 
 
 def list_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

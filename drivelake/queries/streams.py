@@ -83,7 +83,7 @@ def stream_gps_can_join(spark: SparkSession, data_dir: str) -> DataFrame:
     store, (gps, can) = Store.scratch(spark), read_logs(spark, data_dir)
     can_feed, gps_feed = _new_feed(spark, SCHEMAS["can_log"]), _new_feed(spark, SCHEMAS["gps_log"])
     clock = _new_feed(spark, signals.CLOCK_SCHEMA)
-    job = partial(signals.brake_positions, store, can_feed, gps_feed, clock)
+    job = partial(signals.brake_positions, store, gps_feed, can_feed, clock)
     replay({can_feed.deliver: can, gps_feed.deliver: gps}, by_arrival(gps), job)
     signals.end_feeds(clock)
     wait_for(job())

@@ -5,9 +5,11 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -54,6 +56,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer sees through, so that joins and unions with it fall away."""
+    nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+    return spark.sql(f"SELECT {nulls} WHERE false")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where they outlive any executor."""
     context = rows.sparkSession.sparkContext
@@ -62,6 +70,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, summary: Column) -> tuple[DataFrame, Any]:
+    """:func:`checkpointed` rows, and the value of one aggregate over them, taken in the same pass."""
+    observation = Observation()
+    return checkpointed(rows.observe(observation, summary.alias("summary"))), observation.get["summary"]
+
+
 def as_scratch_table(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpointed`, but in Parquet, which suits large results that are read column by column."""
     folder = scratch_folder(rows.sparkSession, label)

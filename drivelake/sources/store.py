@@ -28,7 +28,7 @@ LAYOUTS = {
     "obd_log": _LOG,
     "brake_positions": _LOG,
     "merged_timeseries": by_date("date_from_unix_date(int(floor(sec / 86400)))", "vehicle_id", "sec"),
-    "chunks": Layout(together=("vehicle_id", "chunk_id div 256"), order=("vehicle_id", "chunk_id", "ts")),
+    "chunks/rows": Layout(together=("vehicle_id", "chunk_id div 256"), order=("vehicle_id", "chunk_id", "ts")),
     "chunk_features": by_date("start_ts", "vehicle_id", "start_ts"),
     "chunk_descriptions": Layout("shard", "shard"),
     "chunk_embeddings": _VECTORS,
@@ -65,6 +65,10 @@ class Store:
             raise ValueError(f"Unknown log {name!r}: choose one of {', '.join(LOG_COLUMNS)}")
         return self[name]
 
+    def read_logs(self) -> tuple[DataFrame, DataFrame]:
+        """The stored GPS log and CAN log."""
+        return self["gps_log"].read(), self["can_log"].read()
+
     def quarantine(self, name: str) -> Table:
         """Where input that could not be used is kept, with a ``reason``."""
         return self[f"quarantine/{name}"]

@@ -10,13 +10,13 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from drivelake.session import checkpointed
+from drivelake.session import checkpointed_with, empty_frame
 from drivelake.sources.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -35,16 +35,21 @@ class Layout:
     together: Sequence[str] = ()
     order: Sequence[str] = ()
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        partition = [self.partition] if self.partition else []
-        if partition:
-            rows = rows.withColumn(self.partition, F.expr(self.partition_value))
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        keys = {self.partition: F.expr(self.partition_value)} if self.partition else {}
         if self.together:
-            grouped = rows.withColumn("_together", F.xxhash64(*map(F.expr, self.together)))
-            rows = grouped.hint("rebalance", *partition, "_together").drop("_together")
-        elif partition:
-            rows = rows.hint("rebalance", *partition)
-        return rows.sortWithinPartitions(*partition, *self.order) if self.order else rows
+            keys["_together"] = F.xxhash64(*map(F.expr, self.together))
+        return rows.withColumns(keys).hint("rebalance", *keys).drop("_together") if keys else rows
+
+    def sort(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*filter(None, [self.partition]), *self.order) if self.order else rows
+
+
+class Staged(NamedTuple):
+    """The data folders of one write, relative to the table, and the number of rows in them."""
+
+    folders: list[str]
+    rows: int
 
 
 @dataclass(frozen=True)
@@ -97,22 +102,23 @@ class Table:
         base = self.snapshot()
         self._save(Snapshot(base.version + 1, base.schema, base.folders, base.notes | notes))
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace the rows, the schema and the notes."""
-        self.publish(self.snapshot(), rows.schema, self.stage(rows), notes)
+    def replace(self, rows: DataFrame, **notes: Any) -> int:
+        """Replace the rows, the schema and the notes. Returns the number of rows."""
+        base, staged = self.snapshot(), self.stage(rows)
+        self.publish(base, rows.schema, staged.folders, notes)
+        return staged.rows
 
     def reload(self, rows: DataFrame, **notes: Any) -> int:
-        """Like :meth:`replace`, except that no rows leave the table as it is. Returns the number of rows."""
-        base, folders = self.snapshot(), self.stage(rows)
-        count = self._scan(rows.schema, folders).count()
-        if count:
-            self.publish(base, rows.schema, folders, notes)
-        return count
+        """Like :meth:`replace`, except that no rows leave the table as it is."""
+        base, staged = self.snapshot(), self.stage(rows)
+        if staged.rows:
+            self.publish(base, rows.schema, staged.folders, notes)
+        return staged.rows
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows. A column that only the old or only the new rows have is null in the others."""
         base = self.snapshot()
-        self.publish(base, _widened(base, rows.schema), base.folders + self.stage(rows), base.notes | notes)
+        self.publish(base, _widened(base, rows.schema), base.folders + self.stage(rows).folders, base.notes | notes)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, **notes: Any
@@ -128,9 +134,8 @@ class Table:
         changes = rows.withColumn("_added", F.lit(True))
         if removed is not None:
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        changes = checkpointed(changes)
         partition = f"coalesce(string({self.layout.partition_value}), '{_NULL_PARTITION}')"
-        touched = set(changes.selectExpr(f"collect_set({partition})").first()[0])
+        changes, touched = checkpointed_with(changes, F.expr(f"collect_set({partition})"))
         folders = [folder for folder in base.folders if _partition_of(folder) not in touched]
         if touched:
             key_columns = {f"_key{number}": F.expr(key) for number, key in enumerate(keys)}
@@ -140,17 +145,20 @@ class Table:
                 .join(changes.withColumns(key_columns).select(*key_columns).distinct(), list(key_columns), "anti")
             )
             merged = survivors.unionByName(changes.where("_added"), allowMissingColumns=True)
-            folders += self.stage(merged.select(schema.names))
+            folders += self.stage(merged.select(schema.names)).folders
         self.publish(base, schema, folders, base.notes | notes)
         return changes.where("_added").select(rows.columns)
 
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows without making them part of the table. Returns folders for :meth:`publish`."""
-        name, partition = f"write=w{uuid.uuid4().hex}", self.layout.partition
-        self.layout.arrange(rows).write.parquet(f"{self.path}/{name}", partitionBy=partition)
-        if not partition:
-            return [name]
-        return [f"{name}/{child}" for child in Folder(self.spark, f"{self.path}/{name}").names(f"{partition}=*")]
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write rows without making them part of the table yet; :meth:`publish` does that."""
+        name, partition, written = f"write=w{uuid.uuid4().hex}", self.layout.partition, Observation()
+        counted = self.layout.distribute(rows).observe(written, F.count("*").alias("rows"))
+        self.layout.sort(counted).write.parquet(f"{self.path}/{name}", partitionBy=partition)
+        count = written.get["rows"]
+        if partition:
+            children = Folder(self.spark, f"{self.path}/{name}").names(f"{partition}=*")
+            return Staged([f"{name}/{child}" for child in children], count)
+        return Staged([name] if count else [], count)
 
     def publish(self, base: Snapshot, schema: StructType, folders: list[str], notes: dict[str, Any]) -> None:
         """Make ``folders`` the table. Fails if another writer has changed it since ``base``."""
@@ -177,8 +185,7 @@ class Table:
             reader = self.spark.read.schema(stored).option("basePath", self.path)
             rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         else:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in stored]
-            rows = self.spark.range(0).where("false").select(nulls)
+            rows = empty_frame(self.spark, stored)
         return (rows if where is None else rows.where(where)).select(schema.names)
 
 

@@ -40,7 +40,7 @@ def _follow_logs(
             lambda: batch.append(store["gps_log"], new_gps),
             lambda: batch.append(store["can_log"], new_can),
         )
-        needed = F.col("log_date").cast("date") >= F.lit(revision.first_date()).cast("date")
+        needed = F.col("log_date").cast("date") >= F.lit(revision.first_date).cast("date")
         revise(revision, store["gps_log"].read(needed), store["can_log"].read(needed))
         revision.record(**batch.note)
 

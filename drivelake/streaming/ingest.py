@@ -8,34 +8,34 @@ from pyspark.sql.streaming import StreamingQuery
 from drivelake.functions.telemetry import has_key
 from drivelake.functions.time import calendar_date
 from drivelake.schemas import GPS_COLUMNS, SCHEMAS
-from drivelake.session import checkpointed, side_by_side
+from drivelake.session import as_scratch_table, side_by_side
 from drivelake.sources import recorder
 from drivelake.sources.files import Folder
 from drivelake.sources.store import Store
-from drivelake.sources.tagged_files import name_pattern
-from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, start
+from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, file_reader, start
 
 
-def ingest_files(store: Store, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, max_files: int = 100_000) -> list[StreamingQuery]:
-    """Append every new recorder file under ``folder`` to its log. A faulty file is quarantined, and the rest go on."""
-    Folder(store.spark, folder).create()
-    for form in recorder.FORMATS:
-        store[form.log_name].declare(f"{SCHEMAS[form.log_name]}, upload_id BIGINT")
+def ingest_files(
+    store: Store, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, max_whole_bytes: int = recorder.MAX_WHOLE_FILE_BYTES
+) -> list[StreamingQuery]:
+    """Append every new recorder file under ``folder`` to its log. A faulty one is quarantined; the rest go on."""
 
-    def load(batch: Batch, marked, form: recorder.RecorderFormat) -> None:
-        lines = recorder.split_lines(marked, form)
-        rejected = checkpointed(recorder.rejected_files(lines, form))
-        batch.append(store.quarantine(f"{form.log_name}_files"), rejected)
-        batch.append(store[form.log_name], recorder.log_rows(lines, form, rejected))
+    def load(form: recorder.RecorderFormat, batch: Batch) -> None:
+        lines, quarantine = recorder.file_lines(batch.rows, form), store.quarantine(f"{form.log_name}_files")
+        rejected = as_scratch_table(recorder.rejected_files(lines, form), "rejected")
+        side_by_side(
+            store.spark,
+            lambda: batch.append(quarantine, rejected),
+            lambda: batch.append(store[form.log_name], recorder.log_rows(lines, form, rejected)),
+        )
 
-    def apply(batch: Batch) -> None:
-        marked = recorder.mark_lines(batch.rows)
-        side_by_side(store.spark, *(partial(load, batch, marked, form) for form in recorder.FORMATS))
+    def follow(form: recorder.RecorderFormat) -> StreamingQuery:
+        store[form.log_name].declare(f"{SCHEMAS[form.log_name]}, upload_id BIGINT")
+        scan = recorder.scan_files(partial(file_reader, store.spark), folder, form, max_whole_bytes)
+        return start(store, f"{form.log_name}_files", scan, partial(load, form), trigger)
 
-    names = name_pattern(*(form.file_name for form in recorder.FORMATS))
-    reader = store.spark.readStream.option("maxFilesPerTrigger", max_files)
-    text = reader.text(folder, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
-    return [start(store, "recorder_files", recorder.with_split(text), apply, trigger)]
+    Folder(store.spark, folder).create()
+    return [follow(form) for form in recorder.FORMATS]
 
 
 def dedupe_fixes(store: Store, gps: Feed, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:

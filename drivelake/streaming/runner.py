@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from drivelake.session import empty_frame
 from drivelake.sources.files import Folder
 from drivelake.sources.store import Store
 from drivelake.sources.table import Table
@@ -15,6 +16,12 @@ Trigger = Mapping[str, object]
 
 # Pass {"processingTime": "5 minutes"} instead to keep a job running.
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
+MAX_BATCH_BYTES = 64 << 30
+
+
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader with batches of bounded size that, unlike Spark's default, does not skip files a week old."""
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
 
 
 @dataclass(frozen=True)
@@ -24,12 +31,10 @@ class Feed:
     spark: SparkSession
     folder: str
     schema: str
-    max_batch_bytes: int = 64 << 30
 
     def stream(self) -> DataFrame:
         Folder(self.spark, self.folder).create()
-        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", self.max_batch_bytes)
-        return reader.parquet(self.folder)
+        return file_reader(self.spark).schema(self.schema).parquet(self.folder)
 
     def deliver(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.folder)
@@ -71,8 +76,10 @@ def start(
     store: Store, job: str, stream: DataFrame, apply: Callable[[Batch], None], trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
     """Start handing the batches of ``stream`` to ``apply``."""
+    # A stateful stream's session has adaptive execution off; the union hands its rows back to ours.
+    no_rows = empty_frame(store.spark, stream.schema)
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(job, number, rows)))
+        stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(job, number, no_rows.union(rows))))
         .option("checkpointLocation", f"{store.root}/_streams/{job}")
         .outputMode(mode)
         .trigger(**trigger)

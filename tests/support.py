@@ -1,16 +1,23 @@
 """Helpers for comparing results and for building small inputs."""
 
+import contextlib
+import io
 import math
 from datetime import datetime, timedelta
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from drivelake.schemas import SCHEMAS
+from drivelake.sources.table import Table
 
 START = datetime(2024, 1, 1)
 START_SEC = 1_704_067_200
@@ -69,7 +76,7 @@ def _same(left, right) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names and types, and equal rows in any order, numbers up to rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    schemas = [[(field.name, getattr(field.type, "value_type", field.type)) for field in rows.schema] for rows in (actual, expected)]
+    schemas = [from_arrow_schema(rows.schema, prefer_timestamp_ntz=True).simpleString() for rows in (actual, expected)]
     assert schemas[0] == schemas[1], f"{schemas[0]} != {schemas[1]}"
     for got, wanted in zip(tuples(actual), tuples(expected)):
         assert _same(got, wanted), f"{got} != {wanted} ({actual.num_rows} and {expected.num_rows} rows)"
@@ -89,3 +96,36 @@ def unit_vectors(table: pa.Table, key: str, column: str) -> tuple[np.ndarray, np
     rows = [(k, np.array(v, float)) for k, v in zip(table[key].to_pylist(), table[column].to_pylist()) if v and len(v) == 384]
     keys, vectors = zip(*((k, v / np.linalg.norm(v)) for k, v in rows if np.isfinite(v).all() and v.any()))
     return np.array(keys), np.array(vectors)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def write_folder(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Write files, given by relative path, exactly as they are."""
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+class Crash(RuntimeError):
+    """Stands for the loss of the whole application."""
+
+
+@contextlib.contextmanager
+def crashing_before_publish(table_name: str):
+    """Let the next change of a table write its files and then die before they become visible."""
+    publish = Table.publish
+
+    def failing(table, base, schema, folders, notes):
+        if table.path.endswith(f"store/{table_name}") and set(folders) - set(base.folders):
+            raise Crash(table_name)
+        publish(table, base, schema, folders, notes)
+
+    with mock.patch.object(Table, "publish", failing), pytest.raises((Crash, StreamingQueryException), match=table_name):
+        yield
