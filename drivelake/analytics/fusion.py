@@ -2,9 +2,12 @@
 
 Three smoothers run in a chain. Acceleration carries the speed between its measurements, the yaw rate
 carries the heading, and speed and heading carry the position. Each looks both ways, so dead reckoning
-through an outage is bent to meet the first fix after it. A missing sensor only widens the noise.
+through an outage is bent to meet the first fix after it. Without a yaw sensor the steering angle
+stands in, and a missing sensor only widens the noise.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,120 +26,127 @@ MAX_RECKONING_S = 300
 
 _METRES_PER_DEGREE = np.radians(EARTH_RADIUS_M)
 _MOVING_M_S = 1.5
-_UNKNOWN_VARIANCE = 1e8
+_UNKNOWN_VARIANCE = 1e10
 
 # Standard deviations: of a measurement, and of the change in one second with and without a rate sensor.
 _SPEED_M_S = (0.15, 0.2, 1.5)
-_HEADING_DEGREES = (2.0, 0.5, 6.0)
+_HEADING_DEGREES = (2.0, 1.0, 6.0)
 _POSITION_M = 3.0
 
-
-def _follow(steps: np.ndarray, step_variance: np.ndarray, offsets: np.ndarray, variance: float, starts: np.ndarray):
-    """Smooth the slowly drifting error of summed ``steps``. ``offsets`` measure that error, or are NaN."""
-    transition = np.where(starts, 0.0, 1.0)[:, None, None]
-    noise = np.where(starts, _UNKNOWN_VARIANCE, step_variance)[:, None, None]
-    variances = np.where(np.isnan(offsets[:, 0]), np.inf, variance)
-    prior = np.column_stack([_bridge(column, "next") for column in offsets.T]) * starts[:, None]
-    return steps.cumsum(axis=0) + kalman.smooth(transition, prior[:, None, :], noise, offsets, variances)
+_FUSED = "vehicle_id STRING, sec BIGINT, lat DOUBLE, lon DOUBLE, speed DOUBLE, heading DOUBLE, fix_gap_s INT"
 
 
-def _bridge(values: np.ndarray, side: str) -> np.ndarray:
-    """Each NaN replaced by the ``previous`` or ``next`` number, else by the nearest, else by 0."""
+def _next_known(values: np.ndarray) -> np.ndarray:
+    """Each NaN replaced by the next number, else by the last, else by 0."""
     known = np.flatnonzero(~np.isnan(values))
     if not len(known):
         return np.zeros_like(values)
-    place = np.searchsorted(known, np.arange(len(values)), "left" if side == "next" else "right") - (side != "next")
-    return values[known[place.clip(0, len(known) - 1)]]
-
-
-def _unwrap(degrees: np.ndarray) -> np.ndarray:
-    unwrapped, known = degrees.copy(), ~np.isnan(degrees)
-    unwrapped[known] = np.unwrap(degrees[known], period=360)
-    return unwrapped
-
-
-def _rate_steps(rate: np.ndarray, dt: np.ndarray, deviations: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """The change since the previous row that a rate sensor reports, and its variance."""
-    change = (rate + np.roll(rate, 1)) / 2 * dt
-    return np.nan_to_num(change)[:, None], np.where(np.isnan(change), deviations[2], deviations[1]) ** 2 * dt
-
-
-def _fuse_speed(data: dict[str, np.ndarray], dt: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    # Worn tyres and sensors in miles per hour scale the wheel speed, so each stretch is calibrated on GPS.
-    stretch, both = starts.cumsum() - 1, np.nan_to_num(data["wheel_speed"] * data["gps_speed"]) > 0
-    by_gps, by_wheel = (np.bincount(stretch, np.where(both, data[name], 0)) + 10 for name in ("gps_speed", "wheel_speed"))
-    calibrated = data["wheel_speed"] * (by_gps / by_wheel)[stretch]
-    measured = np.where(np.isnan(data["gps_speed"]), calibrated, data["gps_speed"]) / 3.6
-    steps, step_variance = _rate_steps(data["accel_x"], dt, _SPEED_M_S)
-    offsets = measured[:, None] - steps.cumsum(axis=0)
-    return _follow(steps, step_variance, offsets, _SPEED_M_S[0] ** 2, starts)[:, 0].clip(0)
-
-
-def _fuse_heading(data: dict[str, np.ndarray], dt: np.ndarray, starts: np.ndarray, speed: np.ndarray) -> np.ndarray:
-    # The yaw rate is positive to the left, whereas headings run clockwise.
-    steps, step_variance = _rate_steps(-data["yaw_rate"], dt, _HEADING_DEGREES)
-    offsets = _unwrap(np.where(speed > _MOVING_M_S, data["heading"], np.nan) - steps.cumsum())
-    return _follow(steps, step_variance, offsets[:, None], _HEADING_DEGREES[0] ** 2, starts)[:, 0]
+    return values[known[np.searchsorted(known, np.arange(len(values))).clip(max=len(known) - 1)]]
+
+
+@dataclass(frozen=True)
+class _Drive:
+    """The seconds of one block. On ``clock``, stretches lie so far apart that none vouches for another."""
+
+    data: dict[str, np.ndarray]
+    starts: np.ndarray
+    dt: np.ndarray
+    clock: np.ndarray
+
+    def follow(self, steps: np.ndarray, step_deviation: np.ndarray, measured: np.ndarray, deviation: float):
+        """Add up ``steps`` and correct their slow drift by what was ``measured`` at the fixes, modulo 360."""
+        summed, known = steps.cumsum(), ~np.isnan(measured)
+        drift = measured - np.interp(self.clock + np.nan_to_num(self.data["fix_delay"]), self.clock, summed)
+        drift[known] = np.unwrap(drift[known], period=360)
+        noise = np.where(self.starts, _UNKNOWN_VARIANCE, step_deviation**2 * self.dt)
+        model = (1.0 * ~self.starts, _next_known(drift) * self.starts, noise)
+        variance = np.where(known, deviation**2, np.inf)
+        return summed + kalman.smooth(*(part[:, None, None] for part in model), drift[:, None], variance)[:, 0]
+
+    def follow_rate(self, rate: np.ndarray, measured: np.ndarray, deviations: tuple) -> np.ndarray:
+        read_at = self.clock + np.nan_to_num(self.data["reading_delay"])
+        steps = np.interp(self.clock - self.dt / 2, read_at, rate) * self.dt
+        step_deviation = np.where(np.isnan(steps), deviations[2], deviations[1])
+        return self.follow(np.nan_to_num(steps), step_deviation, measured, deviations[0])
+
+    def calibrate(self, sensed: np.ndarray, true: np.ndarray, usual_gain: float, trust: float) -> np.ndarray:
+        """``sensed`` times the gain that fits ``true`` best in each stretch, drawn towards the usual one."""
+        stretch, both = self.starts.cumsum() - 1, ~np.isnan(sensed * true)
+        along, squared = (np.bincount(stretch, np.where(both, sensed * other, 0)) for other in (true, sensed))
+        return sensed * ((along + usual_gain * trust) / (squared + trust))[stretch]
+
+    def speed(self) -> np.ndarray:
+        # Worn tyres and sensors in miles per hour scale the wheel speed.
+        by_gps = self.data["gps_speed"] / 3.6
+        by_wheel = self.calibrate(self.data["wheel_speed"] / 3.6, by_gps, usual_gain=1, trust=10)
+        return self.follow_rate(self.data["accel_x"], np.where(np.isnan(by_gps), by_wheel, by_gps), _SPEED_M_S).clip(0)
+
+    def heading(self, speed: np.ndarray) -> np.ndarray:
+        by_gps = np.where(speed > _MOVING_M_S, self.data["heading"], np.nan)
+        turned = ((np.roll(by_gps, -1) - np.roll(by_gps, 1) + 180) % 360 - 180) / 2
+        turned[(self.dt != 1) | (np.roll(self.dt, -1) != 1)] = np.nan
+        steered = self.calibrate(self.data["steering"] * speed, turned, usual_gain=0, trust=1000)
+        # The yaw rate is positive to the left, whereas headings run clockwise.
+        rate = np.where(np.isnan(self.data["yaw_rate"]), steered, -self.data["yaw_rate"])
+        return self.follow_rate(rate, by_gps, _HEADING_DEGREES)
+
+    def coordinate(self, name: str, metres_per_second: np.ndarray, speed: np.ndarray) -> np.ndarray:
+        steps = (metres_per_second + np.roll(metres_per_second, 1)) / 2 * self.dt / _METRES_PER_DEGREE
+        return self.follow(steps, np.hypot(0.3, 0.05 * speed), self.data[name], _POSITION_M)
 
 
 def _fuse_block(block: pa.Table) -> pa.Table:
     block = block.sort_by("sec")
     data = {name: block[name].to_numpy() for name in block.column_names if name != "vehicle_id"}
-    dt = np.diff(data["sec"], prepend=data["sec"][0])
-    starts = (dt > STRETCH_GAP_S) | (dt == 0)
-    dt = np.where(starts, 0, dt)
-    speed = _fuse_speed(data, dt, starts)
-    heading = _fuse_heading(data, dt, starts, speed)
-
-    shrink = np.cos(np.radians(_bridge(data["lat"], "previous"))).clip(1e-6)
-    course = np.column_stack([np.cos(np.radians(heading)), np.sin(np.radians(heading)) / shrink])
-    velocity = course * speed[:, None] / _METRES_PER_DEGREE
-    steps = np.roll(velocity, 1, axis=0) * dt[:, None]
-    fixes = np.column_stack([data["lat"], _unwrap(data["lon"])]) - velocity * data["fix_delay"][:, None]
-    step_variance = (0.1 + (0.05 * speed) ** 2) * dt
-    lat, lon = _follow(steps, step_variance, fixes - steps.cumsum(axis=0), _POSITION_M**2, starts).T
-
-    # Stretches are set far apart on this clock, so that a fix vouches only for its own.
-    clock = dt.cumsum() + starts.cumsum() * 2 * MAX_RECKONING_S
-    fix_clock = np.where(np.isnan(data["lat"]), np.nan, clock)
-    fix_gap = np.minimum(*(np.abs(clock - _bridge(fix_clock, side)) for side in ("previous", "next")))
+    gaps = np.diff(data["sec"], prepend=-np.inf)
+    starts = gaps > STRETCH_GAP_S
+    drive = _Drive(data, starts, np.where(starts, 0, gaps), np.where(starts, 1e6, gaps).cumsum())
+
+    speed = drive.speed()
+    heading = drive.heading(speed)
+    lat = drive.coordinate("lat", speed * np.cos(np.radians(heading)), speed).clip(-90, 90)
+    lon = drive.coordinate("lon", speed * np.sin(np.radians(heading)) / np.cos(np.radians(lat)).clip(1e-4), speed)
+
+    fixed_at = np.where(np.isnan(data["lat"]), np.nan, drive.clock)
+    fix_gap = np.abs(drive.clock - [_next_known(fixed_at), _next_known(fixed_at[::-1])[::-1]]).min(axis=0)
     fused = {
         "vehicle_id": block["vehicle_id"],
         "sec": data["sec"],
-        "lat": lat.clip(-90, 90),
-        "lon": (lon + 180) % 360 - 180,
+        "lat": lat,
+        "lon": (lon % 360 + 180) % 360 - 180,
         "speed": speed * 3.6,
         "heading": heading % 360 % 360,
-        "fix_gap_s": fix_gap.astype(np.int32),
+        "fix_gap_s": fix_gap.clip(max=MAX_RECKONING_S).astype(np.int32),
     }
     return pa.table(fused).filter(data[OWN] & (fix_gap <= MAX_RECKONING_S))
 
 
 def fuse(gps: DataFrame, can: DataFrame, block_s: int = 4 * 3600) -> DataFrame:
-    """Position, speed and heading for every second with motion data that is within five minutes of a fix.
+    """Position, speed and heading at every second with motion data that is within five minutes of a fix.
 
     ``source`` is ``gnss`` where the second has a trusted fix and ``dead_reckoning`` elsewhere;
     ``fix_gap_s`` is the time to the nearest one. Long drives are fused in overlapping blocks.
     """
-    angle = "IF(heading BETWEEN 0 AND 360, radians(heading), NULL)"
+    first_delay, last_delay = (f"double(extract(SECOND FROM {pick}(ts))) % 1" for pick in ("min", "max"))
     fixes = per_second(
         flag_jumps(gps).where("NOT is_jump"),
         lat=F.min_by("lat", "ts"),
         lon=F.min_by("lon", "ts"),
-        fix_delay=F.expr("double(extract(SECOND FROM min(ts)) % 1)"),
-        gps_speed=F.avg(plausible_speed()),
-        heading=F.expr(f"degrees(atan2(avg(sin({angle})), avg(cos({angle}))))"),
+        gps_speed=F.min_by(plausible_speed(), "ts"),
+        heading=F.expr("min_by(IF(heading BETWEEN 0 AND 360, heading, NULL), ts)"),
+        fix_delay=F.expr(first_delay),
     )
     motion = per_second(
-        of_signals(can, "speed", "yaw_rate", "accel_x"),
+        of_signals(can, "speed", "yaw_rate", "accel_x", "steering"),
         wheel_speed=F.avg(plausible_value("speed")),
-        yaw_rate=F.avg(finite_value("yaw_rate")),
-        accel_x=F.avg(finite_value("accel_x")),
+        **{signal: F.avg(finite_value(signal)) for signal in ("yaw_rate", "accel_x", "steering")},
+        reading_delay=F.expr(f"({first_delay} + {last_delay}) / 2"),
     )
     overlap_s = 3 * MAX_RECKONING_S
     blocks = overlapping_blocks(fixes.join(motion, SECOND_KEY, "full"), F.col("sec"), overlap_s, overlap_s, block_s)
-    fused = blocks.groupBy(BLOCK, "vehicle_id").applyInArrow(
-        _fuse_block, "vehicle_id STRING, sec BIGINT, lat DOUBLE, lon DOUBLE, speed DOUBLE, heading DOUBLE, fix_gap_s INT"
+    return (
+        blocks.groupBy(BLOCK, "vehicle_id")
+        .applyInArrow(_fuse_block, _FUSED)
+        .withColumns({"ts": from_epoch_second("sec"), "source": F.expr("IF(fix_gap_s = 0, 'gnss', 'dead_reckoning')")})
+        .select("vehicle_id", "ts", "lat", "lon", "speed", "heading", "source", "fix_gap_s")
     )
-    source = F.expr("IF(fix_gap_s = 0, 'gnss', 'dead_reckoning') AS source")
-    return fused.select("vehicle_id", from_epoch_second("sec").alias("ts"), "lat", "lon", "speed", "heading", source, "fix_gap_s")

@@ -9,6 +9,7 @@ from drivelake.functions.telemetry import has_key
 from drivelake.functions.time import calendar_date, epoch_second, seconds_between
 from drivelake.logs.versions import track
 from drivelake.operators.lookup import Lookup
+from drivelake.operators.multiset import except_rows
 from drivelake.operators.ordering import earlier_maximum, exact_percentiles
 from drivelake.operators.timeline import with_neighbours
 from drivelake.schemas import GPS_COLUMNS
@@ -37,7 +38,7 @@ def faulty_fixes(gps: DataFrame, flagged_track: DataFrame) -> DataFrame:
              WHEN lat = 0 AND lon = 0 THEN 'zero_position'
              WHEN abs(lat) > 90 OR abs(lon) > 180 THEN 'out_of_range'
              ELSE 'superseded' END"""
-    off_track = gps.select(_FIX).exceptAll(flagged_track.select(_FIX)).withColumn("reason", F.expr(fault))
+    off_track = except_rows(gps.select(_FIX), flagged_track.select(_FIX)).withColumn("reason", F.expr(fault))
     return off_track.unionByName(flagged_track.where("is_jump").selectExpr(*_FIX, "'jump' AS reason"))
 
 

@@ -15,8 +15,8 @@ from drivelake.functions.time import calendar_date
 from drivelake.operators.timeline import with_nearby
 from drivelake.schemas import CORE_SIGNALS
 
-# The sketch misplaces a quantile by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch (Karnin, Lang and Liberty, 2016) of this size misplaces a quantile by about 0.1% of the rows.
+_SKETCH_SIZE = 2000
 
 
 def wide_filled(can: DataFrame, signals: Sequence[str] = CORE_SIGNALS, max_age_s: int = 2) -> DataFrame:
@@ -70,11 +70,14 @@ def rollup(can: DataFrame) -> DataFrame:
 def quantiles(can: DataFrame) -> DataFrame:
     """Estimated 1st, 50th and 99th percentile of every signal, per vehicle and (with no vehicle) for the fleet."""
     readings = can.where(F.expr("vehicle_id IS NOT NULL AND signal IS NOT NULL") & is_finite("value"))
-    keys = ["signal", "vehicle_id"]
-    sketched = readings.groupingSets([keys, keys[:1]], *keys).agg(
-        F.count("*").alias("readings"), F.percentile_approx("value", [0.01, 0.5, 0.99], _QUANTILE_ACCURACY).alias("q")
+    vehicles = readings.groupBy("signal", "vehicle_id").agg(F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
+    fleet = vehicles.groupBy("signal").agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+    return (
+        vehicles.unionByName(fleet, allowMissingColumns=True)
+        .withColumn("readings", F.kll_sketch_get_n_double("sketch"))
+        .withColumn("q", F.kll_sketch_get_quantile_double("sketch", F.lit([0.01, 0.5, 0.99])))
+        .selectExpr("signal", "vehicle_id", "readings", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99")
     )
-    return sketched.selectExpr(*keys, "readings", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99")
 
 
 def correlations(can: DataFrame) -> DataFrame:

@@ -124,7 +124,8 @@ def trips(gps: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
         "distance_m": (F.expr(f"IF(step_s <= {max_gap_s} AND step_m <= {MAX_SPEED_M_S} * step_s, step_m, 0)"), F.sum),
     }
     runs = checkpointed(find_runs(steps, _VEHICLE, max_gap_s, measures))
-    return number_rows(runs, _VEHICLE, "start_ts", F.trunc(F.col("start_ts").cast("date"), "month"), "trip_no").select(
+    month = F.floor(epoch_second("start_ts") / (30 * 86400))
+    return number_rows(runs, _VEHICLE, "start_ts", month, "trip_no").select(
         "vehicle_id",
         "trip_no",
         "start_ts",

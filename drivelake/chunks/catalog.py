@@ -16,7 +16,7 @@ def catalog(summaries: DataFrame) -> DataFrame:
     """One row per chunk with its name, the name's ``position`` in text order and the vehicle's ``chunk_count``."""
     names = summaries.select(_KEY).withColumn("chunk_file", chunk_file_name())
     counts = names.groupBy("vehicle_id").agg(F.count("*").alias("chunk_count"))
-    first_digits = F.substring("chunk_file", 1, len("chunk_000"))
+    first_digits = F.expr("int(rpad(string(chunk_id), 3, '0'))")
     listed = number_rows(names, ["vehicle_id"], "chunk_file", first_digits, "position", start=1)
     return listed.join(counts, "vehicle_id").select(*_KEY, "chunk_file", "position", "chunk_count")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from drivelake.session import checkpointed_with
+from drivelake.session import checkpointed, with_summary
 
 BROADCAST_SETTING = "spark.drivelake.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
@@ -33,7 +33,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table, self.size_bytes = checkpointed_with(table, _total_bytes(table))
+        self.table, self.size_bytes = with_summary(checkpointed, table, _total_bytes(table))
         self._limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

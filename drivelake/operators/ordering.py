@@ -2,6 +2,7 @@
 
 A window over a whole group sorts it in one task. These operators cut the group into blocks, ranges
 of the sort order, and sort only inside a block. One summary row per block carries the rest.
+Except in :func:`top_rows`, group keys must not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,11 +18,16 @@ def _earlier_rows(keys: Sequence[str], order: str) -> Window:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _never_null(key: Column) -> Column:
+    """A nullable join key gets a null filter on one side only, and then the sides cannot share a scan."""
+    return F.coalesce(key, F.lit(0))
+
+
 def _with_carry(
     rows: DataFrame, keys: Sequence[str], block: Column, value: Column, merge: Callable[..., Column]
 ) -> DataFrame:
     """Add ``_block`` and ``_carry``, the merged ``value`` of all the group's earlier blocks."""
-    blocked = rows.withColumn("_block", block)
+    blocked = rows.withColumn("_block", _never_null(block))
     carries = (
         blocked.groupBy(*keys, "_block")
         .agg(merge(value).alias("_carry"))
@@ -33,7 +39,7 @@ def _with_carry(
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, name: str, start: int = 0
 ) -> DataFrame:
-    """Number each group's rows by ``order``. ``block`` must never fall as ``order`` rises; no key is null."""
+    """Number each group's rows by ``order``. ``block`` is an integer that never falls as ``order`` rises."""
     inside = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(order))
     number = F.expr(f"coalesce(_carry, 0) + {start - 1}") + inside
     numbered = _with_carry(rows, keys, block, F.lit(1), F.sum).withColumn(name, number.cast("int"))
@@ -72,7 +78,7 @@ def exact_percentiles(
     the few bins that hold the wanted positions, and only their distinct values are sorted.
     """
     values = rows.groupBy(*keys, F.col(value).alias("_value")).count()
-    binned = values.withColumn("_bin", F.floor(F.col("_value") / bin_width))
+    binned = values.withColumn("_bin", _never_null(F.floor(F.col("_value") / bin_width)))
     positions = {name: f"({fraction}D * (_total - 1))" for name, fraction in fractions.items()}
     holds_a_position = " OR ".join(f"ceil({p}) >= _below AND floor({p}) < _below + size" for p in positions.values())
     wanted_bins = (

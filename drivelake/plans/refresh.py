@@ -7,9 +7,9 @@ from drivelake.chunks.features import chunk_summaries
 from drivelake.chunks.grid import CHUNK_SECONDS, ChunkGrid, timed
 from drivelake.functions.time import date_of_second, epoch_second, timestamp
 from drivelake.plans.indexing import vector_rows
-from drivelake.schemas import SCHEMAS
+from drivelake.schemas import LOG_COLUMNS, SCHEMAS
 from drivelake.search.encoders import Encoder, embed
-from drivelake.session import checkpointed, checkpointed_with
+from drivelake.session import checkpointed, with_summary
 from drivelake.sources.store import Store
 from drivelake.sources.table import Table
 
@@ -23,30 +23,36 @@ class Revision:
     For a vehicle with new rows, these are the chunks from the window of its earliest new row on, or
     from its formerly unfinished window if that is earlier. Rows that arrive in order thus cost a few
     minutes of recomputation; a fix before the vehicle's first moves its grid and redoes all its chunks.
-    No log row before ``first_date`` is needed. Applying a revision twice is harmless until
-    :meth:`record` moves the spans on.
+    No log row before ``first_date`` is needed, and ``loaded_through`` has each log's latest arrival.
+    Applying a revision twice is harmless until :meth:`record` moves the spans on.
     """
 
     def __init__(self, spans: Table, new_gps: DataFrame, new_can: DataFrame):
         spans.declare("vehicle_id STRING, first_sec BIGINT, last_sec BIGINT")
+        fixes = timed(new_gps).selectExpr("vehicle_id", "sec", "sec AS fix_sec", "loaded_at AS gps_log")
+        readings = timed(new_can).selectExpr("vehicle_id", "sec", "loaded_at AS can_log")
         arrivals = (
-            timed(new_gps)
-            .selectExpr("vehicle_id", "sec", "sec AS fix_sec")
-            .union(timed(new_can).selectExpr("vehicle_id", "sec", "NULL"))
+            fixes.unionByName(readings, allowMissingColumns=True)
             .groupBy("vehicle_id")
-            .agg(F.min("sec").alias("earliest"), F.min("fix_sec").alias("first_fix"), F.max("fix_sec").alias("last_fix"))
+            .agg(
+                F.min("sec").alias("earliest"),
+                F.min("fix_sec").alias("first_fix"),
+                F.max("fix_sec").alias("last_fix"),
+                *(F.max(log).alias(log) for log in LOG_COLUMNS),
+            )
         )
-        touched = arrivals.join(spans.read(), "vehicle_id", "left").selectExpr(
-            "vehicle_id",
-            "least(first_sec, first_fix) AS first_sec",
-            "greatest(last_sec, last_fix) AS last_sec",
-            "greatest(least(first_sec, first_fix), least(earliest, last_sec)) AS changed_from",
+        touched = (
+            arrivals.join(spans.read(), "vehicle_id", "left")
+            .withColumn("first_sec", F.least("first_sec", "first_fix"))
+            .withColumn("changed", F.expr("greatest(first_sec, least(earliest, last_sec))"))
+            .withColumn("reopened", F.expr(f"changed - pmod(changed - first_sec, {CHUNK_SECONDS})"))
+            .withColumn("last_sec", F.greatest("last_sec", "last_fix"))
         )
-        self._spans = spans
-        reopened = f"changed_from - pmod(changed_from - first_sec, {CHUNK_SECONDS})"
-        first_date = date_of_second(f"min({reopened})").cast("string")
-        self._touched, self.first_date = checkpointed_with(touched.where("first_sec IS NOT NULL"), first_date)
-        self._grid = ChunkGrid(self._touched.selectExpr("vehicle_id", f"{reopened} AS first_sec", "last_sec"))
+        extent = F.array(date_of_second("min(reopened)").cast("string"), *(F.max(log).cast("string") for log in LOG_COLUMNS))
+        touched, (self.first_date, *latest) = with_summary(checkpointed, touched, extent)
+        self.loaded_through = {log: time for log, time in zip(LOG_COLUMNS, latest) if time}
+        self._spans, self._touched = spans, touched.where("first_sec IS NOT NULL")
+        self._grid = ChunkGrid(self._touched.selectExpr("vehicle_id", "reopened AS first_sec", "last_sec"))
 
     def outdated(self, stored: DataFrame) -> DataFrame:
         """The stored chunks that the revision replaces."""
@@ -64,7 +70,7 @@ class Revision:
 
     def record(self, **notes) -> None:
         """Note that the new rows have been applied. This is the last step."""
-        self._spans.upsert(self._touched.drop("changed_from"), ["vehicle_id"], **notes)
+        self._spans.upsert(self._touched.select("vehicle_id", "first_sec", "last_sec"), ["vehicle_id"], **notes)
 
 
 def revise_features(table: Table, revision: Revision, gps: DataFrame, can: DataFrame) -> None:
@@ -82,14 +88,15 @@ def refresh_features(store: Store, gps: DataFrame, can: DataFrame) -> DataFrame:
     The logs must only grow, with rising ``loaded_at``. The latest one applied is noted for each log.
     """
     spans, table = store["chunk_features_spans"], store["chunk_features"]
-    applied, new = spans.note("applied_through", {}), {}
-    for name, log in (("gps_log", gps), ("can_log", can)):
-        new[name] = log.where(F.col("loaded_at") > timestamp(applied[name])) if name in applied else log
-    latest = {name: rows.selectExpr("string(max(loaded_at))").first()[0] for name, rows in new.items()}
-    if any(latest.values()) or not table.exists():
-        revision = Revision(spans, new["gps_log"], new["can_log"])
+    applied = spans.note("applied_through", {})
+
+    def unapplied(name: str, log: DataFrame) -> DataFrame:
+        return log.where(F.col("loaded_at") > timestamp(applied[name])) if name in applied else log
+
+    revision = Revision(spans, unapplied("gps_log", gps), unapplied("can_log", can))
+    if revision.loaded_through or not table.exists():
         revise_features(table, revision, gps, can)
-        revision.record(applied_through=applied | {name: time for name, time in latest.items() if time})
+        revision.record(applied_through=applied | revision.loaded_through)
     return table.read()
 
 

@@ -44,7 +44,7 @@ class CellIndex:
         """Index the usable vectors. Copies of one vector beyond any possible answer are left out."""
         usable = vectors.where(is_usable()).selectExpr("chunk_id", "vector", "xxhash64(vector) AS fingerprint")
         distinct = top_rows(usable, ["fingerprint", "vector"], ["chunk_id"], MAX_TOP_K + 1)
-        members = as_scratch_table(distinct.selectExpr("0L AS cell", "chunk_id", "vector"), "members")
+        members = as_scratch_table(distinct.selectExpr("0L AS cell", "chunk_id", "vector"))
         largest = members.count()
         cell_rows = min(self.cell_rows, math.isqrt(largest) + 1)
         levels = []
@@ -53,7 +53,7 @@ class CellIndex:
             walkers = members.selectExpr("chunk_id AS query_id", "0 AS top_k", "vector AS query_vector", "array(cell) AS cells")
             placed = (_step_down if levels else _enter)(walkers, centres, 1)
             members = as_scratch_table(
-                placed.selectExpr("cells[0] AS cell", "query_id AS chunk_id", "query_vector AS vector"), "members"
+                placed.selectExpr("cells[0] AS cell", "query_id AS chunk_id", "query_vector AS vector")
             )
             sizes = members.groupBy(F.col("cell").alias("child")).agg(F.count("*").alias("size"))
             levels.append(centres.drop("size").join(sizes, "child").withColumn("level", F.lit(len(levels))))

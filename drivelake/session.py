@@ -70,19 +70,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with(rows: DataFrame, summary: Column) -> tuple[DataFrame, Any]:
-    """:func:`checkpointed` rows, and the value of one aggregate over them, taken in the same pass."""
-    observation = Observation()
-    return checkpointed(rows.observe(observation, summary.alias("summary"))), observation.get["summary"]
-
-
-def as_scratch_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`checkpointed`, but in Parquet, which suits large results that are read column by column."""
-    folder = scratch_folder(rows.sparkSession, label)
+def as_scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but in Parquet: better for large results, and Spark then knows their size."""
+    folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def with_summary[T](action: Callable[[DataFrame], T], rows: DataFrame, summary: Column) -> tuple[T, Any]:
+    """Run an action that computes ``rows``, and take one aggregate over them in the same pass."""
+    observation = Observation()
+    return action(rows.observe(observation, summary.alias("summary"))), observation.get["summary"]
+
+
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

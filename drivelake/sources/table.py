@@ -12,11 +12,11 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from drivelake.session import checkpointed_with, empty_frame
+from drivelake.session import as_scratch_table, empty_frame, with_summary
 from drivelake.sources.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -135,7 +135,7 @@ class Table:
         if removed is not None:
             changes = changes.unionByName(removed, allowMissingColumns=True)
         partition = f"coalesce(string({self.layout.partition_value}), '{_NULL_PARTITION}')"
-        changes, touched = checkpointed_with(changes, F.expr(f"collect_set({partition})"))
+        changes, touched = with_summary(as_scratch_table, changes, F.expr(f"collect_set({partition})"))
         folders = [folder for folder in base.folders if _partition_of(folder) not in touched]
         if touched:
             key_columns = {f"_key{number}": F.expr(key) for number, key in enumerate(keys)}
@@ -151,10 +151,12 @@ class Table:
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows without making them part of the table yet; :meth:`publish` does that."""
-        name, partition, written = f"write=w{uuid.uuid4().hex}", self.layout.partition, Observation()
-        counted = self.layout.distribute(rows).observe(written, F.count("*").alias("rows"))
-        self.layout.sort(counted).write.parquet(f"{self.path}/{name}", partitionBy=partition)
-        count = written.get["rows"]
+        name, partition = f"write=w{uuid.uuid4().hex}", self.layout.partition
+
+        def write(distributed: DataFrame) -> None:
+            self.layout.sort(distributed).write.parquet(f"{self.path}/{name}", partitionBy=partition)
+
+        _, count = with_summary(write, self.layout.distribute(rows), F.count("*"))
         if partition:
             children = Folder(self.spark, f"{self.path}/{name}").names(f"{partition}=*")
             return Staged([f"{name}/{child}" for child in children], count)

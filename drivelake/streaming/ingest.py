@@ -22,7 +22,7 @@ def ingest_files(
 
     def load(form: recorder.RecorderFormat, batch: Batch) -> None:
         lines, quarantine = recorder.file_lines(batch.rows, form), store.quarantine(f"{form.log_name}_files")
-        rejected = as_scratch_table(recorder.rejected_files(lines, form), "rejected")
+        rejected = as_scratch_table(recorder.rejected_files(lines, form))
         side_by_side(
             store.spark,
             lambda: batch.append(quarantine, rejected),

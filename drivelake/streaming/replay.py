@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from drivelake.functions.time import epoch_second
+from drivelake.functions.time import epoch_second, from_epoch_second
 from drivelake.session import side_by_side
 from drivelake.streaming.runner import wait_for
 
@@ -16,11 +17,10 @@ REPLAY_BATCHES = 3
 
 def by_arrival(log: DataFrame, batches: int = REPLAY_BATCHES) -> list[Column]:
     """Conditions that cut any log in the order of ``loaded_at``, and this one into about equal batches."""
-    arrival = epoch_second("loaded_at")
     shares = [number / batches for number in range(batches)]
-    cuts = log.select(F.percentile_approx(arrival, shares, 100)).first()[0] or [0] * batches
-    position = sum(((arrival >= cut).cast("int") for cut in cuts[1:]), F.lit(0))
-    return [position == number for number in range(batches)]
+    seconds = log.select(F.percentile_approx(epoch_second("loaded_at"), shares, 100)).first()[0] or [0] * batches
+    reached = [F.lit(True), *(F.col("loaded_at") >= from_epoch_second(str(cut)) for cut in seconds[1:]), F.lit(False)]
+    return [this & ~following for this, following in pairwise(reached)]
 
 
 def by_hash(column: str, batches: int = REPLAY_BATCHES) -> list[Column]:

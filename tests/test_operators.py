@@ -12,6 +12,7 @@ from drivelake.operators import ordering, timeline
 from drivelake.operators.components import label_touching_cells
 from drivelake.operators.kmeans import fit_clusters
 from drivelake.operators.lookup import BROADCAST_SETTING, Lookup
+from drivelake.operators.multiset import except_rows
 from drivelake.operators.neighbours import Ranking, nearest, score_in_cells
 from tests.support import assert_same_rows, at, frame, physical_plan, tuples
 
@@ -62,6 +63,11 @@ def test_percentiles_equal_numpy(skewed, bin_width):
     assert {key: pytest.approx(values) for key, *values in found} == {key: list(values) for key, values in expected.items()}
 
 
+def test_repeats_survive_a_subtraction(skewed):
+    rows, taken = skewed.select("key"), skewed.where("id < 40 OR key = '9'").select("key")
+    assert_same_rows(except_rows(rows, taken, copies_at_once=7), rows.exceptAll(taken))
+
+
 def series(seed: int) -> list[tuple[float, int]]:
     """Seconds and states with runs that last for hours, and gaps just on and over a limit of 600 seconds."""
     rng, second, state, points = random.Random(seed), 0.0, 0, []

@@ -76,7 +76,8 @@ def test_fusion_follows_a_bend_inside_a_tunnel(spark):
     rng, seconds = np.random.default_rng(0), np.arange(200)
     turning = np.where((seconds >= 85) & (seconds < 115), 3.0, 0.0)
     heading = 60 + np.cumsum(turning) - turning / 2
-    north, east = (np.cumsum(np.r_[0, 20 * part(np.radians(heading[:-1]))]) / METRES_PER_DEGREE for part in (np.cos, np.sin))
+    course = np.radians((heading[:-1] + heading[1:]) / 2)
+    north, east = (np.cumsum(np.r_[0, 20 * part(course)]) / METRES_PER_DEGREE for part in (np.cos, np.sin))
     lats, lons = 0.01 + north, (359.985 + east) % 360 - 180
     noise = rng.normal(0, 2 / METRES_PER_DEGREE, 200) + (seconds == 30)
     fixes = [fix(n, "car", lats[n] + noise[n], lons[n], 72.0, heading[n]) for n in range(200) if not 70 <= n < 130]
