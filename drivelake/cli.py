@@ -138,6 +138,11 @@ def _stream(store: Store, job: str, folders: list[str], every: str | None, encod
     return []
 
 
+def _compact(store: Store, table: str) -> Result:
+    """Merge a table's small files."""
+    return {"rows": store[table].compact()}
+
+
 def _unused(store: Store, table: str) -> Result:
     """List a table's superseded folders, for a retention job to remove."""
     return [{"folder": folder} for folder in store[table].unused_folders()]
@@ -191,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=["ingest", *_STREAM_JOBS])
     add("folders", nargs="+")
     add("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
+    command(_compact)("table")
     command(_unused)("table")
 
     query = commands.add_parser("query", help="Run a ready-made query on a data set.")

@@ -20,6 +20,7 @@ MAX_LIMIT = 10_000
 
 _WHOLE_FLEET = "''"
 _NO_TIME = 1 << 62
+_MAX_SCAN_RANGES = 16
 
 
 def read_requests(requests: DataFrame) -> DataFrame:
@@ -64,6 +65,17 @@ def _in_both_scopes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("scope", scopes)
 
 
+def _on_days_of(minutes: DataFrame) -> Column:
+    """A filter on ``ts`` that keeps at least these minutes, in a form that lets the scan skip the rest."""
+    day = F.expr(f"IF(minute = {_NO_TIME}, NULL, floor(minute / 1440) * 86400)")
+    days = sorted(minutes.select(F.collect_set(day)).first()[0])
+    ranges = [(day, day) for day in days] if len(days) <= _MAX_SCAN_RANGES else [(days[0], days[-1])]
+    wanted = F.col("ts").isNull()
+    for first, last in ranges:
+        wanted |= F.col("ts").between(from_epoch_second(str(first)), from_epoch_second(str(last + 86400)))
+    return wanted
+
+
 def excerpts(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
     """``request_id``, ``position`` and the log's columns, for the accepted :func:`read_requests` of that log.
 
@@ -92,9 +104,9 @@ def excerpts(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
         .where("coalesce(secured, 0) < row_limit")
         .select("scope", "minute", "request_id", "start", "end", "row_limit")
     )
+    plan = Lookup(needed, ["scope", "minute"])
     matches = (
-        Lookup(needed, ["scope", "minute"])
-        .join(_in_both_scopes(minutes))
+        plan.join(_in_both_scopes(minutes.where(_on_days_of(plan.table))))
         .where("(start IS NULL OR ts >= start) AND (end IS NULL OR ts <= end)")
         .select("request_id", "row_limit", *LOG_COLUMNS[log_name])
     )

@@ -10,7 +10,10 @@ from drivelake.session import checkpointed, with_summary
 
 BROADCAST_SETTING = "spark.drivelake.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
-SALTS = 32
+
+# A key with this share of the rows is busy. There are at most a thousand such keys, each salted this often.
+BUSY_SHARE = 0.001
+SALTS = 1024
 
 
 def _total_bytes(table: DataFrame) -> Column:
@@ -27,8 +30,8 @@ class Lookup:
     """A table that is computed and measured once, to be joined to far larger ones.
 
     Catalyst estimates an aggregate from the size of its input, so it would shuffle a whole log just
-    to meet one row per vehicle. The measured size decides instead: a small table is broadcast, and a
-    larger one is joined on salted keys, which spreads the rows of a busy key over many tasks.
+    to meet one row per vehicle. The measured size decides instead: a small table is broadcast. For a
+    larger one, a pass over the keys finds the busy ones, whose rows are then salted over many tasks.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -40,6 +43,9 @@ class Lookup:
         """Join ``rows``, as the left side, to the table: ``inner``, ``left``, ``semi`` or ``anti``."""
         if self.size_bytes <= self._limit:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        fingerprint = F.xxhash64(*self.keys)
+        busy_keys = rows.select(fingerprint.alias("key")).freqItems(["key"], BUSY_SHARE).first()[0]
+        salts = F.when(fingerprint.isin(busy_keys), SALTS).otherwise(1)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

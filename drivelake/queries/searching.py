@@ -1,5 +1,8 @@
 """Answering the saved searches."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +15,12 @@ from drivelake.functions.vectors import is_usable
 from drivelake.plans import indexing, serving, workflow
 from drivelake.queries.ingestion import upload_folder
 from drivelake.search import exact, quantized
-from drivelake.search.cell_index import CellIndex
+from drivelake.search.cell_index import CellIndex, recall
+from drivelake.search.distilled import DistilledEncoder
 from drivelake.search.encoders import Encoder, SentenceModelEncoder, TokenCountEncoder, embed
 from drivelake.search.hits import readings_of_hits
 from drivelake.search.profiles import similar_profiles
+from drivelake.session import checkpointed, side_by_side
 from drivelake.sources.dataset import read_logs, read_table
 from drivelake.sources.store import Store
 
@@ -72,6 +77,14 @@ def search_by_sentence_model(spark: SparkSession, data_dir: str, encoder: Senten
     return _answer_from(store, data_dir, encoder)
 
 
+def search_by_distilled_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the logs' chunks by meaning without the sentence model, by imitating it from the archive's vectors."""
+    gps, can = read_logs(spark, data_dir)
+    encoder = DistilledEncoder(read_table(spark, data_dir, "chunk_vectors"))
+    index = embed(describe(chunk_summaries(ChunkGrid.of(gps), gps, can)), encoder)
+    return exact.search(_vector_queries(spark, data_dir), index, exact.CHUNK_KEY, _TEXT_HIT)
+
+
 def csv_to_search(spark: SparkSession, data_dir: str, encoder: Encoder = TokenCountEncoder()) -> DataFrame:
     """Run every stage, from recorder files to logs, chunks and vectors, and answer the text searches."""
     store = Store.scratch(spark)
@@ -95,6 +108,17 @@ def search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(_vector_queries(spark, data_dir))
 
 
+def search_approx_recall(spark: SparkSession, data_dir: str, probes: Sequence[int] = (1, 3, 9)) -> DataFrame:
+    """How much of each exact answer the cell index finds with few and with more probes, for choosing their number."""
+    archive, queries = read_table(spark, data_dir, "chunk_vectors"), _vector_queries(spark, data_dir)
+    index = CellIndex(Store.scratch(spark))
+    index.build(archive)
+    truth = checkpointed(exact.search(queries, archive.where(is_usable()), columns=()))
+    answers = side_by_side(spark, *(partial(index.search, queries, count) for count in probes))
+    reports = (recall(found, truth).selectExpr(f"{count} AS probes", "*") for count, found in zip(probes, answers))
+    return reduce(DataFrame.union, reports)
+
+
 def search_quantized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's vectors at a quarter of their size, and search that copy."""
     codes = Store.scratch(spark).save("chunk_codes", quantized.quantize(read_table(spark, data_dir, "chunk_vectors")))

@@ -26,6 +26,7 @@ from drivelake.sources.store import Store
 _BY_CHUNK = Ranking(["chunk_id"])
 _BY_CHILD = Ranking(["child"])
 _MAX_DEPTH = 5
+_MAX_LISTED_CELLS = 10_000
 _TRAINING_ROWS_PER_CELL = 32
 _TRAINING_STEPS = 8
 # More cells than any top_k, and none is empty, so a descent always ends with enough candidates.
@@ -105,9 +106,24 @@ class CellIndex:
         for level in range(1, depth):
             routed = checkpointed(_step_down(routed, entries.where(F.col("level") == level), max(_BEAM, probes or 0)))
         leaves = entries.where(F.col("level") == depth).select("cell", "chunk_id", "vector")
+        # The leaves are sorted by cell, so a short list of cells lets the scan skip all the others.
+        visited = routed.select(F.explode("cells")).distinct().limit(_MAX_LISTED_CELLS + 1).toArrow()[0].to_pylist()
+        if 0 < len(visited) <= _MAX_LISTED_CELLS:
+            leaves = leaves.where(f"cell IN ({', '.join(map(str, visited))})")
         return score_in_cells(routed, leaves, _BY_CHUNK)
 
 
+def recall(found: DataFrame, exact: DataFrame) -> DataFrame:
+    """Per request, the ``true_hits`` among its ``found`` chunks: those as similar as the last ``exact`` one."""
+    bars = exact.groupBy("request_id").agg(F.count("*").alias("wanted"), F.min("similarity").alias("bar"))
+    return (
+        bars.join(found, "request_id", "left")
+        .groupBy("request_id", "wanted")
+        .agg(F.expr("count_if(similarity >= bar - 1e-6) AS true_hits"))
+        .withColumn("recall", F.expr("true_hits / wanted"))
+    )
+
+
 def _enter(queries: DataFrame, top_level: DataFrame, probes: int | None) -> DataFrame:
     """Set ``cells`` to the nearest top-level cells: ``probes`` of them, or enough to hold 4 x ``top_k`` vectors."""
     top = top_level.select("child", "size", "vector").toArrow().sort_by("child")

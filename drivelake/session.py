@@ -12,26 +12,33 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # These settings only affect speed: every job gives the same result in any session.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A log row compresses to two or three bytes, so a small file can hold work for many cores.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A log row compresses to two or three bytes, so a small file or shuffle can hold work for many cores.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Jobs and micro-batches repeat the same plans; let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Task counts whose defaults suit a cluster. A local session gets one task per core instead.
+_PER_CORE_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for telemetry. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("drivelake").config(map={**SESSION_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
-    if context.master.startswith("local") and not context.getConf().contains(_SHUFFLE_PARTITIONS):
-        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    for name in _PER_CORE_SETTINGS:
+        if context.master.startswith("local") and not context.getConf().contains(name):
+            spark.conf.set(name, context.defaultParallelism)
     return spark
 
 

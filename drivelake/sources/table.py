@@ -149,6 +149,10 @@ class Table:
         self.publish(base, schema, folders, base.notes | notes)
         return changes.where("_added").select(rows.columns)
 
+    def compact(self) -> int:
+        """Rewrite the table, merging the small files that many appends leave. Returns the number of rows."""
+        return self.replace(self.read(), **self.snapshot().notes)
+
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows without making them part of the table yet; :meth:`publish` does that."""
         name, partition = f"write=w{uuid.uuid4().hex}", self.layout.partition

@@ -5,11 +5,16 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from drivelake.functions.vectors import is_usable
 from drivelake.queries import chunking_sql, searching
 from drivelake.search import exact, quantized
 from drivelake.search.cell_index import CellIndex
+from drivelake.search.distilled import DistilledEncoder
+from drivelake.search.encoders import embed
+from drivelake.sources.dataset import read_table
+from tests.awkward_data import write_data_set
 from tests.encoders import letter_model
-from tests.support import connect, frame, tuples, unit_vectors
+from tests.support import connect, fix, frame, tuples, unit_vectors
 
 INDEX = "chunk_id BIGINT, vector ARRAY<FLOAT>"
 
@@ -119,6 +124,31 @@ def test_a_sentence_model_encodes_both_chunks_and_searches(spark, tiny_dir):
         assert similarity == pytest.approx(a @ b / np.linalg.norm(a) / np.linalg.norm(b))
 
 
+def test_more_probes_find_more(spark, sample_dir):
+    report = searching.search_approx_recall(spark, sample_dir, probes=(1, 1000)).toPandas()
+    few, every = (report[report.probes == count] for count in (1, 1000))
+    assert len(few) == len(every) > 40 and (every.recall == 1).all() and 0.5 < few.recall.mean() < 1
+
+
+def test_the_distilled_encoder_predicts_held_out_vectors(spark, large_dir):
+    archive = read_table(spark, large_dir, "chunk_vectors").where(is_usable()).where("text_repr IS NOT NULL")
+    held_out = embed(archive.where("chunk_id % 4 = 0"), DistilledEncoder(archive.where("chunk_id % 4 != 0")), vector="guess").toArrow()
+    (_, true), (_, guessed) = (unit_vectors(held_out, "chunk_id", column) for column in ("vector", "guess"))
+    assert np.square(true - guessed).sum() < 0.35 * np.square(true - true.mean(axis=0)).sum()
+
+
+def test_the_distilled_encoder_ranks_new_chunks_by_meaning(spark, tmp_path):
+    # A made-up archive whose model points one way for slow driving and another for fast.
+    archive = [(n, "", f"Speed: mean={n}.00", padded(120.0 - n, float(n))) for n in range(120)]
+    tables = {
+        "chunk_vectors": [*archive, (200, "", None, padded(1.0)), (201, "", "Speed: mean=nan", None)],
+        "search_requests": [(1, "crawling", 1, padded(1.0)), (2, "racing", 1, padded(0.0, 1.0))],
+        "gps_log": [fix(60 * n, speed=speed) for n, speed in enumerate([60.0, 110.0, 5.0, None, 0.0])],
+    }
+    hits = searching.search_by_distilled_model(spark, write_data_set(tmp_path, tables))
+    assert tuples(hits, "request_id", "chunk_id") == [(1, 2), (2, 1)]
+
+
 def warping_distance(first: list[float], second: list[float]) -> float:
     above = [0.0] + [math.inf] * len(second)
     for x in first:

@@ -71,6 +71,14 @@ def test_appending_adds_columns_but_refuses_other_types(spark, store):
         table.append(readings(spark, reading(2)).withColumn("value", F.lit("text")))
 
 
+def test_compacting_keeps_rows_and_notes(spark, store):
+    table = store["can_log"]
+    for second in range(3):
+        table.append(readings(spark, reading(second)), batch=second)
+    assert table.compact() == 3
+    assert len(table.snapshot().folders) == 1 and table.note("batch") == 2
+
+
 def test_a_second_writer_is_noticed(spark, store):
     table, rows = store["can_log"], readings(spark, reading(0))
     base = table.snapshot()
