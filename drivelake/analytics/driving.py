@@ -1,23 +1,18 @@
 """How vehicles are driven: daily use, load profiles, hard braking and the response to the pedals."""
 
-from itertools import combinations_with_replacement
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from drivelake.analytics.seconds import of_signals, per_second
 from drivelake.chunks.grid import ChunkGrid
 from drivelake.functions.telemetry import finite_value, plausible_speed, plausible_value
 from drivelake.functions.time import date_of_second, epoch_second, from_epoch_second
-from drivelake.operators.timeline import at_end, at_start, find_runs, with_nearby
+from drivelake.operators.regression import least_squares
+from drivelake.operators.timeline import at_end, at_start, find_runs, with_nearby, with_previous
 
 # Three tenths of gravity, as km/h lost in one second.
 HARSH_DROP = 10.5912
 
-_PREDICTORS = ("throttle", "brake", "speed")
-_MIN_SAMPLES = 30
-_DEGENERATE = 1e-6
-
 
 def daily_summary(gps: DataFrame, can: DataFrame) -> DataFrame:
     """Per vehicle and date: seconds recorded, moving and braking, the distance covered and the top speed."""
@@ -63,81 +58,32 @@ def harsh_braking(can: DataFrame, gps: DataFrame, min_drop: float = HARSH_DROP)
     seconds = per_second(
         of_signals(can, "speed", "brake"), speed=F.min(plausible_value("speed")), brake=F.max(finite_value("brake"))
     )
-    steps = with_nearby(
-        seconds,
-        ["vehicle_id"],
-        lambda window: {f"last_{name}": F.lag(name).over(window) for name in ("sec", "speed", "brake")},
-        look_back_s=1,
-        time="sec",
-    )
-    harsh = steps.where(f"last_sec = sec - 1 AND last_speed - speed > {min_drop}D").withColumn("ts", from_epoch_second("sec"))
+    steps = with_previous(seconds, ["vehicle_id"], ["sec", "speed", "brake"], within_s=1)
+    harsh = steps.where(f"last_sec = sec - 1 AND last_speed - speed > {min_drop}D")
     measures = {
         "speed_before": (F.col("last_speed"), at_start),
         "speed_after": (F.col("speed"), at_end),
         "peak_drop": (F.expr("last_speed - speed"), F.max),
         "brake_max": (F.greatest("last_brake", "brake"), F.max),
     }
-    events = find_runs(harsh, ["vehicle_id"], 1, measures).withColumn("sec", epoch_second("start_ts"))
+    events = find_runs(harsh.withColumn("ts", from_epoch_second("sec")), ["vehicle_id"], 1, measures)
     grid = ChunkGrid.of(gps)
     return (
-        grid.place(events, "left")
+        grid.place(events.withColumn("sec", epoch_second("start_ts")), "left")
         .join(grid.chunks(gps), grid.window_key, "left")
-        .select("vehicle_id", F.col("sec").alias("start_sec"), epoch_second("end_ts").alias("end_sec"), *measures, "chunk_id")
+        .withColumns({"start_sec": F.col("sec"), "end_sec": epoch_second("end_ts")})
+        .select("vehicle_id", "start_sec", "end_sec", *measures, "chunk_id")
     )
 
 
-def _determinant(columns: list[str]) -> str:
-    """SQL for the determinant of the covariances between the three predictors and three ``columns``."""
-
-    def entry(row: int, column: int) -> str:
-        return "cov_" + "_".join(sorted([_PREDICTORS[row], columns[column % 3]]))
-
-    minors = (f"{entry(1, j + 1)} * {entry(2, j + 2)} - {entry(1, j + 2)} * {entry(2, j + 1)}" for j in range(3))
-    return "(" + " + ".join(f"{entry(0, j)} * ({minor})" for j, minor in enumerate(minors)) + ")"
-
-
-def pedal_response(can: DataFrame) -> DataFrame:
-    """Per vehicle, a least squares fit of acceleration (km/h per second) on throttle, brake and speed.
-
-    Samples are reduced to their covariances by an ordinary aggregate, and Cramer's rule solves the
-    normal equations. The fit is null where a predictor is constant or follows from the others.
-    """
-    seconds = per_second(of_signals(can, *_PREDICTORS), **{name: F.avg(plausible_value(name)) for name in _PREDICTORS})
+def pedal_response(can: DataFrame, min_samples: int = 30) -> DataFrame:
+    """Per vehicle, a least squares fit of acceleration (km/h per second) on throttle, brake and speed."""
+    predictors = ("throttle", "brake", "speed")
+    seconds = per_second(of_signals(can, *predictors), **{name: F.avg(plausible_value(name)) for name in predictors})
 
-    def central_difference(window: Window) -> dict:
+    def central_difference(window: WindowSpec) -> dict[str, Column]:
         adjacent = F.lead("sec").over(window) - F.lag("sec").over(window) == 2
-        return {"target": F.when(adjacent, (F.lead("speed").over(window) - F.lag("speed").over(window)) / 2)}
+        return {"acceleration": F.when(adjacent, (F.lead("speed").over(window) - F.lag("speed").over(window)) / 2)}
 
-    variables = sorted([*_PREDICTORS, "target"])
-    moments = (
-        with_nearby(seconds, ["vehicle_id"], central_difference, 1, 1, time="sec")
-        .dropna(subset=variables)
-        .where("speed > 0")
-        .groupBy("vehicle_id")
-        .agg(
-            F.count("*").alias("samples"),
-            *(F.expr(f"avg({name}) AS mean_{name}") for name in variables),
-            *(F.expr(f"covar_samp({a}, {b}) AS cov_{a}_{b}") for a, b in combinations_with_replacement(variables, 2)),
-        )
-        .where(F.col("samples") >= _MIN_SAMPLES)
-    )
-    variances = [f"cov_{name}_{name}" for name in _PREDICTORS]
-    determinant = _determinant(list(_PREDICTORS))
-    solvable = f"sqrt(least({', '.join(variances)})) >= {_DEGENERATE} AND {determinant} >= {_DEGENERATE} * {' * '.join(variances)}"
-    coefficients = {
-        f"{name}_coef": F.expr(f"{_determinant(['target' if other == name else other for other in _PREDICTORS])} / divisor")
-        for name in _PREDICTORS
-    }
-    at_means = " + ".join(f"{name}_coef * mean_{name}" for name in _PREDICTORS)
-    explained = " + ".join(f"{name}_coef * cov_{'_'.join(sorted([name, 'target']))}" for name in _PREDICTORS)
-    return (
-        moments.withColumn("divisor", F.expr(f"IF({solvable}, {determinant}, NULL)"))
-        .withColumns(coefficients)
-        .selectExpr(
-            "vehicle_id",
-            "samples",
-            f"mean_target - ({at_means}) AS intercept",
-            *coefficients,
-            f"sqrt(abs(cov_target_target - ({explained})) * (samples - 1) / samples) AS rmse",
-        )
-    )
+    samples = with_nearby(seconds, ["vehicle_id"], central_difference, look_back_s=1, look_ahead_s=1, time="sec")
+    return least_squares(samples.where("speed > 0"), ["vehicle_id"], predictors, "acceleration", min_samples)

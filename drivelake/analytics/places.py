@@ -30,12 +30,17 @@ def speed_grid(gps: DataFrame, cells_per_degree: int = 1000) -> DataFrame:
         F.count_distinct("vehicle_id").alias("vehicles"),
         F.avg("speed").alias("speed_mean"),
     )
-    percentiles = exact_percentiles(observations, list(cell), "speed", {"speed_p50": 0.5, "speed_p85": 0.85}, bin_width=1)
+    fractions = {"speed_p50": 0.5, "speed_p85": 0.85}
+    percentiles = exact_percentiles(observations, list(cell), "speed", fractions, bin_width=1)
     return totals.join(percentiles, list(cell))
 
 
 def covered_cells(gps: DataFrame, cells_per_degree: int = 10_000) -> DataFrame:
-    """Estimated distinct map cells visited on each date and up to it, from one mergeable sketch per date."""
+    """Estimated distinct map cells visited on each date and up to it.
+
+    The log is reduced to one HyperLogLog sketch per date. Only these are merged in order, by one task:
+    16 kB per date, whatever the size of the fleet.
+    """
     cell = grid_cell("lat", cells_per_degree).cast("long") * (1 << 32) + grid_cell("lon", cells_per_degree)
     days = (
         gps.where(F.col("ts").isNotNull() & has_position())
@@ -66,7 +71,11 @@ def encounters(gps: DataFrame, radius_m: float = 50) -> DataFrame:
         reach = f"sequence(floor(({axis} - {radius_m}) / {edge}), floor(({axis} + {radius_m}) / {edge}))"
         visitors = visitors.withColumn(axis, F.explode(F.expr(reach)))
     residents = positions.selectExpr(
-        "sec", "vehicle_id AS vehicle_b", "lat AS lat_b", "lon AS lon_b", *(f"floor({axis} / {edge}) AS {axis}" for axis in "xyz")
+        "sec",
+        "vehicle_id AS vehicle_b",
+        "lat AS lat_b",
+        "lon AS lon_b",
+        *(f"floor({axis} / {edge}) AS {axis}" for axis in "xyz"),
     )
     return (
         visitors.withColumnRenamed("vehicle_id", "vehicle_a")
@@ -95,7 +104,10 @@ def stop_places(stops: DataFrame, cells_per_degree: int = 2000) -> DataFrame:
     )
     return (
         visits.join(label_touching_cells(visits.select("cell").distinct(), width), "cell")
-        .groupBy(F.expr(f"int(label div {width} - {south}) AS cell_lat"), F.expr(f"int(label % {width} - {west}) AS cell_lon"))
+        .groupBy(
+            F.expr(f"int(label div {width} - {south}) AS cell_lat"),
+            F.expr(f"int(label % {width} - {west}) AS cell_lon"),
+        )
         .agg(
             F.count_distinct("cell").alias("cells"),
             F.sum("stops").alias("stops"),

@@ -1,6 +1,6 @@
 """Sensor health: dropouts, frozen values, wrong scales and clocks that are off."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from drivelake.analytics.seconds import speeds_per_second
@@ -25,14 +25,18 @@ def signal_gaps(can: DataFrame, gps: DataFrame, min_gap_s: int = 5, max_gap_s: i
         .groupBy(*_SERIES, F.floor(epoch_second() / min_gap_s).alias("slot"))
         .agg(F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts"))
     )
-    paused = with_nearby(
-        slots, _SERIES, lambda window: {"gap_start": F.lag("last_ts").over(window)}, max_gap_s + min_gap_s, time="gap_end"
-    )
-    gaps = paused.withColumn("gap_s", seconds_between("gap_start", "gap_end")).where(f"gap_s > {min_gap_s} AND gap_s <= {max_gap_s}")
 
-    def period(time: str):
+    def previous_reading(window: WindowSpec) -> dict[str, Column]:
+        return {"gap_start": F.lag("last_ts").over(window)}
+
+    def period(time: str) -> Column:
         return F.floor(epoch_second(time) / max_gap_s)
 
+    gaps = (
+        with_nearby(slots, _SERIES, previous_reading, look_back_s=max_gap_s + min_gap_s, time="gap_end")
+        .withColumn("gap_s", seconds_between("gap_start", "gap_end"))
+        .where(f"gap_s > {min_gap_s} AND gap_s <= {max_gap_s}")
+    )
     gps_times = gps.where(has_key()).select(F.col("vehicle_id").alias("gps_vehicle"), "ts").distinct()
     during = F.expr("vehicle_id = gps_vehicle AND period = gps_period AND ts > gap_start AND ts < gap_end")
     return (
@@ -70,7 +74,7 @@ def speed_agreement(gps: DataFrame, can: DataFrame) -> DataFrame:
 def clock_offsets(gps: DataFrame, can: DataFrame, max_lag_s: int = 5, min_pairs: int = 30) -> DataFrame:
     """Per vehicle, the lag in seconds at which its CAN speed correlates best with its GPS speed."""
 
-    def around(window: Window) -> dict:
+    def around(window: WindowSpec) -> dict[str, Column]:
         readings = F.collect_list(F.expr("IF(can_speed IS NULL, NULL, struct(sec AS can_sec, can_speed AS lagged))"))
         return {"around": readings.over(window.rangeBetween(-max_lag_s, max_lag_s))}
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from drivelake.analytics.seconds import SECOND_KEY, of_signals
@@ -36,7 +36,7 @@ def wide_filled(can: DataFrame, signals: Sequence[str] = CORE_SIGNALS, max_age_s
         .agg(*(F.expr(f"max_by({slot}, IF({slot} IS NULL, NULL, loaded_at)) AS {slot}") for slot in slots))
     )
 
-    def last_seen(window: Window) -> dict:
+    def last_seen(window: WindowSpec) -> dict[str, Column]:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         seen = {f"{slot}_ts": F.expr(f"IF({slot} IS NULL, NULL, ts)") for slot in slots}
         seen |= {f"{slot}_value": F.col(slot) for slot in slots}
@@ -70,7 +70,8 @@ def rollup(can: DataFrame) -> DataFrame:
 def quantiles(can: DataFrame) -> DataFrame:
     """Estimated 1st, 50th and 99th percentile of every signal, per vehicle and (with no vehicle) for the fleet."""
     readings = can.where(F.expr("vehicle_id IS NOT NULL AND signal IS NOT NULL") & is_finite("value"))
-    vehicles = readings.groupBy("signal", "vehicle_id").agg(F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
+    sketch = F.kll_sketch_agg_double("value", _SKETCH_SIZE)
+    vehicles = readings.groupBy("signal", "vehicle_id").agg(sketch.alias("sketch"))
     fleet = vehicles.groupBy("signal").agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
     return (
         vehicles.unionByName(fleet, allowMissingColumns=True)

@@ -11,7 +11,16 @@ from drivelake.functions.time import epoch_micros, epoch_second, from_epoch_micr
 from drivelake.logs.versions import track
 from drivelake.operators import kalman
 from drivelake.operators.ordering import number_rows
-from drivelake.operators.timeline import BLOCK, OWN, at_end, at_start, find_runs, overlapping_blocks, with_nearby
+from drivelake.operators.timeline import (
+    BLOCK,
+    OWN,
+    at_end,
+    at_start,
+    find_runs,
+    overlapping_blocks,
+    with_next,
+    with_previous,
+)
 from drivelake.schemas import CAN_COLUMNS
 from drivelake.session import checkpointed
 
@@ -33,7 +42,7 @@ def geotag(can: DataFrame, gps: DataFrame, max_age_s: int = 5) -> DataFrame:
     A track point holds until the next one or until it is too old. Listing it under each of those few
     seconds makes the as-of join an equi-join, which never sorts a vehicle's readings.
     """
-    points = with_nearby(track(gps), _VEHICLE, lambda window: {"next_ts": F.lead("ts").over(window)}, 0, max_age_s)
+    points = with_next(track(gps), _VEHICLE, ["ts"], max_age_s)
     last_second = F.least(epoch_second() + max_age_s, epoch_second("next_ts - INTERVAL 1 MICROSECOND"))
     known = points.select(
         F.col("vehicle_id").alias("fix_vehicle"),
@@ -49,13 +58,7 @@ def geotag(can: DataFrame, gps: DataFrame, max_age_s: int = 5) -> DataFrame:
 
 def interpolate(gps: DataFrame, period_us: int = 100_000, max_gap_s: int = STRETCH_GAP_S) -> DataFrame:
     """The track at every multiple of ``period_us``, linear between points at most ``max_gap_s`` apart."""
-    points = with_nearby(
-        track(gps).withColumn("at", epoch_micros()),
-        _VEHICLE,
-        lambda window: {f"next_{name}": F.lead(name).over(window) for name in ("at", "lat", "lon")},
-        0,
-        max_gap_s,
-    )
+    points = with_next(track(gps).withColumn("at", epoch_micros()), _VEHICLE, ["ts", "at", "lat", "lon"], max_gap_s)
     reach = f"IF(next_at - at <= {max_gap_s * 1_000_000}, next_at - 1, at)"
     return (
         points.withColumns({"first_tick": F.expr(f"at + pmod(-at, {period_us})"), "reach": F.expr(reach)})
@@ -109,12 +112,11 @@ def smooth(gps: DataFrame, block_s: int = 4 * 3600) -> DataFrame:
 
 def trips(gps: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
     """One row per trip with its ends, duration and distance. Impossibly fast steps add no distance."""
-    steps = with_nearby(
-        track(gps),
-        _VEHICLE,
-        lambda window: {f"last_{name}": F.lag(name).over(window) for name in ("ts", "lat", "lon")},
-        max_gap_s,
-    ).withColumns({"step_s": seconds_between("last_ts", "ts"), "step_m": great_circle_m("last_lat", "last_lon", "lat", "lon")})
+    steps = (
+        with_previous(track(gps), _VEHICLE, ["ts", "lat", "lon"], max_gap_s)
+        .withColumn("step_s", seconds_between("last_ts", "ts"))
+        .withColumn("step_m", great_circle_m("last_lat", "last_lon", "lat", "lon"))
+    )
     measures = {
         "start_lat": (F.col("lat"), at_start),
         "start_lon": (F.col("lon"), at_start),
@@ -140,7 +142,8 @@ def stops(gps: DataFrame, max_speed: float = 1, min_duration_s: int = 15) -> Dat
     """Where and for how long vehicles stood, below ``max_speed`` km/h, while their GPS kept reporting."""
     points = track(gps.where(is_finite("speed") & (F.col("speed") >= 0)), "speed")
     measures = {"points": (F.lit(1), F.sum), "lat": (F.col("lat"), at_start), "lon": (F.col("lon"), at_start)}
-    runs = find_runs(points.withColumn("standing", F.col("speed") < max_speed), _VEHICLE, STRETCH_GAP_S, measures, "standing")
+    marked = points.withColumn("standing", F.col("speed") < max_speed)
+    runs = find_runs(marked, _VEHICLE, STRETCH_GAP_S, measures, state="standing")
     return (
         runs.withColumn("duration_s", seconds_between("start_ts", "end_ts"))
         .where(F.col("standing") & (F.col("duration_s") >= min_duration_s))

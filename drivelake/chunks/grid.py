@@ -58,7 +58,8 @@ class ChunkGrid:
 
     def place(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the span and the ``window_start`` to rows that have a ``sec``."""
-        return self.with_span(rows, how).withColumn("window_start", F.expr(f"sec - pmod(sec - first_sec, {self.length})"))
+        start = F.expr(f"sec - pmod(sec - first_sec, {self.length})")
+        return self.with_span(rows, how).withColumn("window_start", start)
 
     def in_windows(self, log: DataFrame) -> DataFrame:
         """The log rows that lie in a complete window, placed. This turns a range join into a grouping key."""

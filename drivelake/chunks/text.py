@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.chunks.grid import chunk_file_name
+from drivelake.chunks.features import chunk_summaries
+from drivelake.chunks.grid import ChunkGrid, chunk_file_name
 from drivelake.functions.numeric import fixed_decimals
 
 # The sentences of a description, in order. Stored vectors stay comparable only while these do not change.
@@ -28,15 +29,22 @@ def describe(summaries: DataFrame) -> DataFrame:
             return text
         return F.when(F.size(F.array_except(F.lit(sources), "columns")) == 0, text)
 
-    signals = F.transform("signals", lambda entry: F.format_string(_SIGNAL, entry.signal, fixed_decimals(entry.mean, 2)))
+    def signal_sentence(entry: Column) -> Column:
+        return F.format_string(_SIGNAL, entry["signal"], fixed_decimals(entry["mean"], 2))
+
     text = F.concat_ws(
         " ",
         F.format_string(_OPENING, "chunk_file"),
         sentence(_SPEED, ["speed"], 2, "speed_mean", "speed_std", "speed_max", "speed_min"),
         sentence(_POSITION, ["lat", "lon"], 6, "lat_min", "lat_max", "lon_min", "lon_max"),
-        signals,
+        F.transform("signals", signal_sentence),
         sentence(_HEADING, ["heading"], 1, "heading_mean"),
         F.format_string(_SIZE, "num_rows"),
     )
     named = summaries if "chunk_file" in summaries.columns else summaries.withColumn("chunk_file", chunk_file_name())
     return named.withColumn("text_repr", text)
+
+
+def describe_logs(gps: DataFrame, can: DataFrame) -> DataFrame:
+    """The summaries and descriptions of the one-minute chunks of two logs."""
+    return describe(chunk_summaries(ChunkGrid.of(gps), gps, can))

@@ -46,9 +46,8 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found = {}
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            is_query = list(signature.parameters)[:2] == ["spark", "data_dir"] and not name.startswith("_")
-            if is_query and signature.return_annotation is DataFrame:
+            is_public = function.__module__ == module.name and not name.startswith("_")
+            if is_public and inspect.signature(function).return_annotation is DataFrame:
                 found[name] = function
     return found
 
@@ -89,7 +88,8 @@ def _index(store: Store, encoder: str, shards: int, shards_per_run: int | None)
     """Build chunks and vectors from the stored logs, going on where an interrupted run stopped."""
     build = "logs-" + "-".join(str(store[name].snapshot().version) for name in ("gps_log", "can_log"))
     chosen = encoder_named(encoder)
-    return {"finished": indexing.build_index_resumably(store, *store.read_logs(), chosen, build, shards, shards_per_run)}
+    finished = indexing.build_index_resumably(store, *store.read_logs(), chosen, build, shards, shards_per_run)
+    return {"finished": finished}
 
 
 def _refresh(store: Store) -> Result:

@@ -39,10 +39,9 @@ def discover_scenes(features: DataFrame, k: int = 5) -> DataFrame:
 def anomaly_scores(features: DataFrame) -> DataFrame:
     """Each chunk's squared Mahalanobis distance from the fleet's mean; null if the covariance is singular."""
     points, covariance = _standardise(features)
-    variances, axes = np.linalg.eigh(covariance)
     score = "CAST(NULL AS DOUBLE)"
-    if variances[0] > _FLOAT_NOISE:
-        whitened = (" + ".join(f"point[{i}] * {weight}D" for i, weight in enumerate(axis)) for axis in (axes / np.sqrt(variances)).T)
-        score = " + ".join(f"pow({coordinate}, 2)" for coordinate in whitened)
+    if np.linalg.eigvalsh(covariance).min() > _FLOAT_NOISE:
+        weights = np.ndenumerate(np.linalg.inv(covariance))
+        score = " + ".join(f"point[{i}] * point[{j}] * {weight}D" for (i, j), weight in weights)
     scored = points.selectExpr("vehicle_id", "chunk_id", f"{score} AS score")
     return scored.withColumn("anomalous", F.col("score") > ANOMALY_THRESHOLD)

@@ -31,6 +31,7 @@ def scene_examples(summaries: DataFrame, labels: DataFrame) -> DataFrame:
     readings = F.array(*(F.coalesce(finite_or_null(name), F.lit(_MISSING)) for name in READINGS))
     chunks = with_signal_columns(summaries).select("vehicle_id", "chunk_id", "window_start", readings.alias("readings"))
     fitting = " ".join(f"WHEN last_sec - first_sec <= {1 << bits} THEN {bits}" for bits in _PERIOD_BITS)
+    periods = "sequence(shiftright(first_sec, period_bits), shiftright(last_sec, period_bits))"
     stretches = (
         labels.dropna()
         .where("start_ts < end_ts")
@@ -38,7 +39,7 @@ def scene_examples(summaries: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("label_id", "scene")).alias("verdict"))
         .withColumns({"first_sec": epoch_second("start_ts"), "last_sec": epoch_second("end_ts")})
         .withColumn("period_bits", F.expr(f"CASE {fitting} ELSE {_PERIOD_BITS[-1]} END"))
-        .withColumn("period", F.expr("explode(sequence(shiftright(first_sec, period_bits), shiftright(last_sec, period_bits)))"))
+        .withColumn("period", F.explode(F.expr(periods)))
     )
     holds = F.expr(
         "vehicle_id = labelled_vehicle AND bits = period_bits AND shiftright(middle, bits) = period"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelake.functions.json import json_record, to_json
-from drivelake.functions.time import epoch_second, parse_iso_time
+from drivelake.functions.time import epoch_second, from_epoch_second, parse_iso_time
 from drivelake.operators.lookup import Lookup
 from drivelake.operators.ordering import top_rows
 from drivelake.schemas import LOG_COLUMNS

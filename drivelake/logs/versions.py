@@ -27,4 +27,5 @@ def track(gps: DataFrame, *carried: str) -> DataFrame:
 
 def current_readings(can: DataFrame, signals: Sequence[str]) -> DataFrame:
     """One finite value per vehicle, signal and time, for the given signals."""
-    return latest_versions(can.where(is_reading() & F.col("signal").isin(*signals)), ["vehicle_id", "signal"], ["value"])
+    readings = can.where(is_reading() & F.col("signal").isin(*signals))
+    return latest_versions(readings, ["vehicle_id", "signal"], ["value"])

@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from drivelake.session import checkpointed, with_summary
 
 BROADCAST_SETTING = "spark.drivelake.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 << 20
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # A key with this share of the rows is busy. There are at most a thousand such keys, each salted this often.
 BUSY_SHARE = 0.001

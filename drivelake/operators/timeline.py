@@ -30,7 +30,7 @@ def with_nearby(
     rows: DataFrame,
     keys: Sequence[str],
     columns: Callable[[WindowSpec], Mapping[str, Column]],
-    look_back_s: int,
+    look_back_s: int = 0,
     look_ahead_s: int = 0,
     time: str = "ts",
 ) -> DataFrame:
@@ -44,6 +44,24 @@ def with_nearby(
     return blocked.withColumns(dict(columns(Window.partitionBy(BLOCK, *keys).orderBy(time)))).where(OWN).drop(OWN)
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], names: Sequence[str], within_s: int) -> DataFrame:
+    """Add the previous row's columns as ``last_<name>``, by :func:`with_nearby`. The first name is the time."""
+
+    def lagged(window: WindowSpec) -> dict[str, Column]:
+        return {f"last_{name}": F.lag(name).over(window) for name in names}
+
+    return with_nearby(rows, keys, lagged, look_back_s=within_s, time=names[0])
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], names: Sequence[str], within_s: int) -> DataFrame:
+    """Add the next row's columns as ``next_<name>``, by :func:`with_nearby`. The first name is the time."""
+
+    def led(window: WindowSpec) -> dict[str, Column]:
+        return {f"next_{name}": F.lead(name).over(window) for name in names}
+
+    return with_nearby(rows, keys, led, look_ahead_s=within_s, time=names[0])
+
+
 def _with_block(rows: DataFrame) -> DataFrame:
     return rows if BLOCK in rows.columns else rows.withColumn(BLOCK, F.floor(epoch_second() / BLOCK_S))
 

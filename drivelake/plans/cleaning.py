@@ -32,8 +32,10 @@ def compact_can_log(store: Store, can: DataFrame) -> DataFrame:
 def clean_gps_log(store: Store, gps: DataFrame) -> DataFrame:
     """Write the good fixes as ``gps_log_clean``. Returns, per vehicle, the stored rows of each class."""
     points = as_scratch_table(flag_jumps(gps))
-    good = _save_with_quarantine(store, "gps_log_clean", points.where("NOT is_jump").drop("is_jump"), faulty_fixes(gps, points))
-    classes = store.quarantine("gps_log_clean").read().select("vehicle_id", "reason").union(good.selectExpr("vehicle_id", "'good'"))
+    sound = points.where("NOT is_jump").drop("is_jump")
+    good = _save_with_quarantine(store, "gps_log_clean", sound, faulty_fixes(gps, points))
+    faulty = store.quarantine("gps_log_clean").read()
+    classes = faulty.select("vehicle_id", "reason").union(good.selectExpr("vehicle_id", "'good'"))
     counts = (F.expr(f"count_if(reason = '{name}') AS {name}") for name in (*FIX_FAULTS, "good"))
     return classes.groupBy("vehicle_id").agg(F.count("*").alias("total_rows"), *counts)
 

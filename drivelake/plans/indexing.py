@@ -111,5 +111,6 @@ def build_index_resumably(
     if not set(waiting) <= set(progress["shards"]):
         return False
     folders = [folder for staged in progress["shards"].values() for folder in staged]
-    vectors.publish(vectors.snapshot(), encoded(descriptions.read()).schema, folders, {"encoder": encoder.name, "build": build})
+    schema = encoded(descriptions.read()).schema
+    vectors.publish(vectors.snapshot(), schema, folders, {"encoder": encoder.name, "build": build})
     return True

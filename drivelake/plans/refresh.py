@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.chunks.features import chunk_summaries
+from drivelake.chunks.features import GPS_FEATURES, chunk_summaries
 from drivelake.chunks.grid import CHUNK_SECONDS, ChunkGrid, timed
 from drivelake.functions.time import date_of_second, epoch_second, timestamp
 from drivelake.plans.indexing import vector_rows
 from drivelake.schemas import LOG_COLUMNS, SCHEMAS
 from drivelake.search.encoders import Encoder, embed
-from drivelake.session import checkpointed, with_summary
+from drivelake.session import as_scratch_table, checkpointed, with_summary
 from drivelake.sources.store import Store
 from drivelake.sources.table import Table
 
@@ -48,15 +48,17 @@ class Revision:
             .withColumn("reopened", F.expr(f"changed - pmod(changed - first_sec, {CHUNK_SECONDS})"))
             .withColumn("last_sec", F.greatest("last_sec", "last_fix"))
         )
-        extent = F.array(date_of_second("min(reopened)").cast("string"), *(F.max(log).cast("string") for log in LOG_COLUMNS))
-        touched, (self.first_date, *latest) = with_summary(checkpointed, touched, extent)
+        extent = [date_of_second("min(reopened)"), *map(F.max, LOG_COLUMNS)]
+        as_text = F.array(*(time.cast("string") for time in extent))
+        touched, (self.first_date, *latest) = with_summary(checkpointed, touched, as_text)
         self.loaded_through = {log: time for log, time in zip(LOG_COLUMNS, latest) if time}
         self._spans, self._touched = spans, touched.where("first_sec IS NOT NULL")
         self._grid = ChunkGrid(self._touched.selectExpr("vehicle_id", "reopened AS first_sec", "last_sec"))
 
     def outdated(self, stored: DataFrame) -> DataFrame:
         """The stored chunks that the revision replaces."""
-        return self._grid.with_span(stored).where(epoch_second("start_ts") >= F.col("first_sec")).select(stored.columns)
+        recent = self._grid.with_span(stored.where(F.col("start_ts") >= timestamp(self.first_date)))
+        return recent.where(epoch_second("start_ts") >= F.col("first_sec")).select(stored.columns)
 
     def summaries(self, gps: DataFrame, can: DataFrame, stored: DataFrame | None) -> DataFrame:
         """Their replacements, from the whole logs, numbered on from the stored chunks that stay."""
@@ -102,7 +104,7 @@ def refresh_features(store: Store, gps: DataFrame, can: DataFrame) -> DataFrame:
 
 def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The new features with ``change``: inserted, deleted, updated, renumbered or unchanged, and ``old_chunk_id``."""
-    before = old.selectExpr(*_WINDOW, "chunk_id AS old_chunk_id", "num_rows AS old_num_rows", "can_rows AS old_can_rows")
+    before = old.selectExpr(*_WINDOW, *(f"{name} AS old_{name}" for name in ("chunk_id", "num_rows", "can_rows")))
     change = """CASE WHEN old_chunk_id IS NULL THEN 'inserted' WHEN chunk_id IS NULL THEN 'deleted'
                      WHEN num_rows != old_num_rows OR can_rows != old_can_rows THEN 'updated'
                      WHEN chunk_id != old_chunk_id THEN 'renumbered' ELSE 'unchanged' END"""
@@ -113,12 +115,21 @@ def open_vectors(store: Store, encoder: Encoder) -> Table:
     """The vector table, created if absent. Fails if it holds vectors that ``encoder`` did not make."""
     table = store["chunk_embeddings"]
     table.declare(SCHEMAS["chunk_vectors"])
-    if table.snapshot().folders and table.note("encoder") != encoder.name:
-        raise ValueError(f"The vector table was made by {table.note('encoder', 'an unknown encoder')}, not {encoder.name}")
+    made_by = table.note("encoder", "an unknown encoder")
+    if table.snapshot().folders and made_by != encoder.name:
+        raise ValueError(f"The vector table was made by {made_by}, not {encoder.name}")
     return table
 
 
-def refresh_vectors(store: Store, described: DataFrame, encoder: Encoder, outdated: DataFrame | None = None) -> DataFrame:
+def _without_vectors(chunks: DataFrame, name: str) -> DataFrame:
+    """The chunk key, and the vector table's other columns as one struct. Vectors stay out of the comparison."""
+    rows = vector_rows(chunks.withColumn("vector", F.lit(None))).drop("vector")
+    return rows.selectExpr(*_CHUNK, f"struct(*) AS {name}")
+
+
+def refresh_vectors(
+    store: Store, described: DataFrame, encoder: Encoder, outdated: DataFrame | None = None
+) -> DataFrame:
     """Replace the ``outdated`` rows of the vector table, by default all, with the ``described`` chunks.
 
     Only new and changed texts are encoded, and only months with a change are rewritten. Returns each
@@ -126,20 +137,17 @@ def refresh_vectors(store: Store, described: DataFrame, encoder: Encoder, outdat
     """
     table = open_vectors(store, encoder)
     stored = table.read() if outdated is None else outdated
-    wanted = vector_rows(described.withColumn("vector", F.lit(None)))
     change = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
                      WHEN old.text_repr <=> new.text_repr THEN 'reused' ELSE 'reencoded' END"""
-    pairs = checkpointed(
-        wanted.selectExpr(*_CHUNK, "struct(*) AS new")
-        .join(vector_rows(stored).selectExpr(*_CHUNK, "struct(*) AS old"), _CHUNK, "full")
-        .withColumns({"change": F.expr(change), "new": F.col("new").withField("vector", F.col("old.vector"))})
-    )
-    differing = pairs.where("NOT old <=> new")
+    both = _without_vectors(described, "new").join(_without_vectors(stored, "old"), _CHUNK, "full")
+    pairs = as_scratch_table(both.withColumn("change", F.expr(change)))
+
+    # A text can stay the same while its summary moves. Differences in summation order do not count.
+    same = [f"old.{name} <=> new.{name}" for name in ("text_repr", "start_ts", "end_ts")]
+    same += [f"(old.{name} <=> new.{name} OR abs(old.{name} - new.{name}) < 1e-12)" for name in GPS_FEATURES]
+    differing = pairs.where(f"({' AND '.join(same)}) IS NOT TRUE")
     encoded = embed(differing.where("change IN ('inserted', 'reencoded')").select("new.*"), encoder)
-    table.upsert(
-        encoded.union(differing.where("change = 'reused'").select("new.*")),
-        _CHUNK,
-        removed=differing.where("old IS NOT NULL").select(*_CHUNK, "old.start_ts"),
-        encoder=encoder.name,
-    )
+    reused = differing.where("change = 'reused'").select("new.*").join(stored.select(*_CHUNK, "vector"), _CHUNK)
+    removed = differing.where("old IS NOT NULL").select(*_CHUNK, "old.start_ts")
+    table.upsert(vector_rows(encoded.unionByName(reused)), _CHUNK, removed, encoder=encoder.name)
     return pairs.select(*_CHUNK, "change")

@@ -31,7 +31,8 @@ def learn_scenes(store: Store, summaries: DataFrame, labels: DataFrame, train_be
     predictions = model.predict(examples)
     held_out = predictions.where("label IS NOT NULL AND NOT used_for_training")
     report = store["scene_report"]
-    report.replace(held_out.groupBy("label", "predicted").agg(F.count("*").alias("chunks")), scenes=model.scenes, tree=tree_folder)
+    confusion = held_out.groupBy("label", "predicted").agg(F.count("*").alias("chunks"))
+    report.replace(confusion, scenes=model.scenes, tree=tree_folder)
     accuracy = report.read().selectExpr("sum(IF(label = predicted, chunks, 0)) / sum(chunks)").first()[0]
     report.annotate(accuracy=accuracy)
     logger.info("Accuracy on the labelled chunks from %s on: %s", train_before, accuracy)

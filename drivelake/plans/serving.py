@@ -26,7 +26,9 @@ def list_chunks(store: Store) -> DataFrame:
     return catalog.catalog(store["chunks/summaries"].read())
 
 
-def preview_chunk(store: Store, chunk_id: int, vehicle_id: str | None = None, limit: int = catalog.PREVIEW_ROWS) -> DataFrame:
+def preview_chunk(
+    store: Store, chunk_id: int, vehicle_id: str | None = None, limit: int = catalog.PREVIEW_ROWS
+) -> DataFrame:
     """The first rows of one chunk. Without a vehicle, of the chunk with that number of every vehicle."""
     wanted = F.col("chunk_id") == chunk_id
     rows = store["chunks/rows"].read(wanted if vehicle_id is None else wanted & (F.col("vehicle_id") == vehicle_id))
@@ -108,7 +110,8 @@ def export_log_json(logs: Mapping[str, DataFrame], requests: DataFrame, folder:
     spark, checked = requests.sparkSession, excerpts.read_requests(requests)
     if Folder(spark, folder).exists():
         raise FileExistsError(f"{folder} exists already")
-    can, gps = side_by_side(spark, *(partial(excerpts.json_documents, logs[name], name, checked) for name in LOG_COLUMNS))
+    per_log = [partial(excerpts.json_documents, logs[name], name, checked) for name in LOG_COLUMNS]
+    can, gps = side_by_side(spark, *per_log)
     write_files(can.union(gps), folder, F.expr("concat(request_id, '.json')"), "body")
     return spark.read.text(folder, wholetext=True).selectExpr(
         "bigint(substring_index(_metadata.file_name, '.', 1)) AS request_id",

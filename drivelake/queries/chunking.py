@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from drivelake.chunks import features, shape, windows
 from drivelake.chunks.grid import ChunkGrid, coverage
-from drivelake.chunks.text import describe
+from drivelake.chunks.text import describe_logs
 from drivelake.functions.time import timestamp
 from drivelake.plans import indexing, refresh, serving
 from drivelake.sources.dataset import read_logs, read_table
@@ -35,8 +35,7 @@ def chunk_signal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that describes each chunk."""
-    gps, can = read_logs(spark, data_dir)
-    return describe(features.chunk_summaries(ChunkGrid.of(gps), gps, can)).select("vehicle_id", "chunk_id", "chunk_file", "text_repr")
+    return describe_logs(*read_logs(spark, data_dir)).select("vehicle_id", "chunk_id", "chunk_file", "text_repr")
 
 
 def chunk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +88,8 @@ def preview_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_chunks(spark: SparkSession, data_dir: str, first_load_before: str = FIRST_LOAD_BEFORE) -> DataFrame:
     """Store the features as of ``first_load_before``, apply the rows loaded since, and report what changed."""
     store, logs = Store.scratch(spark), read_logs(spark, data_dir)
-    old = refresh.refresh_features(store, *(log.where(F.col("loaded_at") < timestamp(first_load_before)) for log in logs))
+    in_first_load = F.col("loaded_at") < timestamp(first_load_before)
+    old = refresh.refresh_features(store, *(log.where(in_first_load) for log in logs))
     new = features.with_signal_columns(refresh.refresh_features(store, *logs), ["speed"], ["mean"])
-    return refresh.feature_changes(old, new).select(
-        "vehicle_id", "window_start", "change", "old_chunk_id", "chunk_id",
-        "num_rows", "can_rows", "speed_mean", "speed_std", "can_speed_mean",
-    )
+    state = ["chunk_id", "num_rows", "can_rows", "speed_mean", "speed_std", "can_speed_mean"]
+    return refresh.feature_changes(old, new).select("vehicle_id", "window_start", "change", "old_chunk_id", *state)

@@ -24,11 +24,13 @@ def chunked(gps: str = "gps_log", can: str = "can_log", length: int = 60, step:
 
     return f"""
         starts AS (
-            SELECT DISTINCT vehicle_id, first_sec, last_sec, first_sec + ((sec - first_sec) // {step} - back) * {step} AS window_start
+            SELECT DISTINCT vehicle_id, first_sec, last_sec,
+                   first_sec + ((sec - first_sec) // {step} - back) * {step} AS window_start
             FROM (SELECT vehicle_id, sec, min(sec) OVER v AS first_sec, max(sec) OVER v AS last_sec
                   FROM {timed(gps)} WINDOW v AS (PARTITION BY vehicle_id)), range({length // step}) backs(back)),
         chunks AS MATERIALIZED (
-            SELECT vehicle_id, (row_number() OVER (PARTITION BY vehicle_id ORDER BY window_start) - 1)::INT AS chunk_id, window_start
+            SELECT vehicle_id, (row_number() OVER (PARTITION BY vehicle_id
+                                                   ORDER BY window_start) - 1)::INT AS chunk_id, window_start
             FROM starts WHERE window_start >= first_sec AND window_start + {length} <= last_sec),
         fixes AS ({inside(gps)}),
         readings AS ({inside(can)})"""
@@ -38,14 +40,16 @@ def features_of(tables: str) -> str:
     return f"""
         WITH {tables}
         SELECT * FROM (
-            SELECT vehicle_id, chunk_id, window_start, count(*)::INT AS num_rows, min(ts) AS start_ts, max(ts) AS end_ts, {_GPS_FEATURES}
+            SELECT vehicle_id, chunk_id, window_start, count(*)::INT AS num_rows, min(ts) AS start_ts,
+                   max(ts) AS end_ts, {_GPS_FEATURES}
             FROM fixes GROUP BY 1, 2, 3)
         LEFT JOIN (SELECT vehicle_id, chunk_id, {_CAN_FEATURES}, count(*) AS can_rows FROM readings GROUP BY 1, 2)
         USING (vehicle_id, chunk_id)"""
 
 
 def _printed(name: str, value: str, places: int) -> str:
-    return f"replace(coalesce(printf('%.{places}f', round({statistic(name, value)}, 9) + 1e-300), 'nan'), '-nan', 'nan')"
+    settled = f"round({statistic(name, value)}, 9)"
+    return f"IF(NOT isnan({settled}), printf('%.{places}f', IF({settled} = 0, 0, {settled})), 'nan')"
 
 
 def descriptions_of(tables: str) -> str:
@@ -53,7 +57,8 @@ def descriptions_of(tables: str) -> str:
         WITH {tables},
         sentences AS (
             SELECT vehicle_id, chunk_id, string_agg(sentence, '' ORDER BY signal) AS can_text
-            FROM (SELECT vehicle_id, chunk_id, signal, 'CAN ' || signal || ': mean=' || {_printed("mean", "value", 2)} || '. ' AS sentence
+            FROM (SELECT vehicle_id, chunk_id, signal,
+                         'CAN ' || signal || ': mean=' || {_printed("mean", "value", 2)} || '. ' AS sentence
                   FROM readings GROUP BY 1, 2, 3) GROUP BY 1, 2)
         SELECT vehicle_id, chunk_id, 'chunk_' || chunk_id || '.parquet' AS chunk_file,
                concat('Vehicle driving segment from file chunk_', chunk_id, '.parquet. ',
@@ -61,18 +66,20 @@ def descriptions_of(tables: str) -> str:
                       ', max=', {_printed("max", "speed", 2)}, ', min=', {_printed("min", "speed", 2)},
                       '. GPS range: lat=[', {_printed("min", "lat", 6)}, ', ', {_printed("max", "lat", 6)},
                       '], lon=[', {_printed("min", "lon", 6)}, ', ', {_printed("max", "lon", 6)}, ']. ', max(can_text),
-                      'Heading: mean=', {_printed("mean", "heading", 1)}, '. Segment contains ', count(*), ' data points.') AS text_repr,
+                      'Heading: mean=', {_printed("mean", "heading", 1)}, '. Segment contains ', count(*),
+                      ' data points.') AS text_repr,
                count(*)::INT AS num_rows, min(ts) AS start_ts, max(ts) AS end_ts
         FROM fixes LEFT JOIN sentences USING (vehicle_id, chunk_id) GROUP BY 1, 2"""
 
 
 FIRST_LOAD = chunked(*(f"(FROM {log} WHERE loaded_at < '2024-03-16')" for log in ("gps_log", "can_log")))
+_AS_ONE_VEHICLE = chunked(*(f"(SELECT * REPLACE ('all' AS vehicle_id) FROM {log})" for log in ("gps_log", "can_log")))
 
 CHUNK_FEATURES = f"SELECT * EXCLUDE (can_rows) FROM ({features_of(chunked())})"
 
 POOLED_FEATURES = f"""
     SELECT * EXCLUDE (vehicle_id, start_ts, end_ts, can_rows) REPLACE (num_rows::BIGINT AS num_rows)
-    FROM ({features_of(chunked(*(f"(SELECT * REPLACE ('all' AS vehicle_id) FROM {log})" for log in ("gps_log", "can_log"))))})"""
+    FROM ({features_of(_AS_ONE_VEHICLE)})"""
 
 SIGNAL_STATISTICS = f"""
     WITH {chunked()}
@@ -86,14 +93,18 @@ COVERAGE = f"""
     WITH {chunked()},
     spans AS (SELECT vehicle_id, min(sec) AS first_sec, max(sec) AS last_sec FROM {timed("gps_log")} GROUP BY 1),
     logged AS (
-        SELECT 'gps_log' AS log_name, vehicle_id, {SEC} AS sec FROM gps_log UNION ALL SELECT 'can_log', vehicle_id, {SEC} FROM can_log),
+        SELECT 'gps_log' AS log_name, vehicle_id, {SEC} AS sec FROM gps_log
+        UNION ALL SELECT 'can_log', vehicle_id, {SEC} FROM can_log),
     classes AS (
         SELECT log_name, l.vehicle_id,
-               CASE WHEN sec IS NULL OR l.vehicle_id IS NULL THEN 1 WHEN first_sec IS NULL THEN 2 WHEN sec < first_sec THEN 3
-                    WHEN (sec - first_sec) // 60 >= (last_sec - first_sec) // 60 THEN 4 WHEN chunk_id IS NULL THEN 5 ELSE 6 END AS class
+               CASE WHEN sec IS NULL OR l.vehicle_id IS NULL THEN 1 WHEN first_sec IS NULL THEN 2
+                    WHEN sec < first_sec THEN 3
+                    WHEN (sec - first_sec) // 60 >= (last_sec - first_sec) // 60 THEN 4 WHEN chunk_id IS NULL THEN 5
+                    ELSE 6 END AS class
         FROM logged l LEFT JOIN spans s ON l.vehicle_id = s.vehicle_id
         LEFT JOIN chunks c ON l.vehicle_id = c.vehicle_id AND sec >= window_start AND sec < window_start + 60)
-    SELECT log_name, vehicle_id, count(*) AS total_rows, count(*) FILTER (class = 1) AS no_key, count(*) FILTER (class = 2) AS no_gps,
+    SELECT log_name, vehicle_id, count(*) AS total_rows, count(*) FILTER (class = 1) AS no_key,
+           count(*) FILTER (class = 2) AS no_gps,
            count(*) FILTER (class = 3) AS before_start, count(*) FILTER (class = 4) AS in_tail,
            count(*) FILTER (class = 5) AS empty_window, count(*) FILTER (class = 6) AS chunked
     FROM classes GROUP BY 1, 2"""
@@ -112,7 +123,8 @@ MOTION = f"""
         FROM fixes WHERE isfinite(heading) AND heading BETWEEN 0 AND 360 GROUP BY 1, 2),
     extents AS (
         SELECT vehicle_id, chunk_id,
-               least(max(lon) - min(lon), max(lon + 360 * (lon < 0)::INT) - min(lon + 360 * (lon < 0)::INT)) AS lon_span,
+               least(max(lon) - min(lon), max(lon + 360 * (lon < 0)::INT) - min(lon + 360 * (lon < 0)::INT))
+                   AS lon_span,
                list(lat ORDER BY ts, lat, lon) AS lats, list(lon ORDER BY ts, lat, lon) AS lons
         FROM fixes WHERE {POSITIONED} GROUP BY 1, 2)
     SELECT vehicle_id, chunk_id,
@@ -125,7 +137,8 @@ MOTION = f"""
 SPECTRA = f"""
     WITH {chunked()},
     levels AS (
-        SELECT vehicle_id, chunk_id, signal, sec - window_start AS j, avg(value) - avg(avg(value)) OVER s AS x, count(*) OVER s AS n
+        SELECT vehicle_id, chunk_id, signal, sec - window_start AS j, avg(value) - avg(avg(value)) OVER s AS x,
+               count(*) OVER s AS n
         FROM readings WHERE signal IS NOT NULL AND isfinite(value) GROUP BY 1, 2, 3, 4
         WINDOW s AS (PARTITION BY vehicle_id, chunk_id, signal)),
     powers AS (
@@ -151,7 +164,8 @@ CATALOG = f"""
     FROM (SELECT vehicle_id, chunk_id, 'chunk_' || chunk_id || '.parquet' AS chunk_file FROM chunks)"""
 
 PREVIEWS = f"""
-    SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY ts, lat, lon, speed, heading))::INT AS position,
+    SELECT request_id, (row_number() OVER (PARTITION BY request_id
+                                           ORDER BY ts, lat, lon, speed, heading))::INT AS position,
            count(*) OVER (PARTITION BY request_id) AS total_rows, c.*
     FROM chunk_requests r JOIN ({CHUNK_ROWS}) c ON r.vehicle_id = c.vehicle_id AND chunk_no = chunk_id
     QUALIFY position <= 50"""
@@ -161,6 +175,7 @@ FEATURE_CHANGES = f"""
            CASE WHEN o.chunk_id IS NULL THEN 'inserted' WHEN n.chunk_id IS NULL THEN 'deleted'
                 WHEN o.num_rows != n.num_rows OR o.can_rows IS DISTINCT FROM n.can_rows THEN 'updated'
                 WHEN o.chunk_id != n.chunk_id THEN 'renumbered' ELSE 'unchanged' END AS change,
-           o.chunk_id AS old_chunk_id, n.chunk_id, n.num_rows, IF(n.chunk_id IS NULL, NULL, coalesce(n.can_rows, 0)) AS can_rows,
+           o.chunk_id AS old_chunk_id, n.chunk_id, n.num_rows,
+           IF(n.chunk_id IS NULL, NULL, coalesce(n.can_rows, 0)) AS can_rows,
            n.speed_mean, n.speed_std, n.can_speed_mean
     FROM ({features_of(FIRST_LOAD)}) o FULL JOIN ({features_of(chunked())}) n USING (vehicle_id, window_start)"""

@@ -20,6 +20,7 @@ VECTOR_AUDIT = f"""
            CASE WHEN status IN ('ok', 'zero') THEN sqrt(list_sum([x::DOUBLE * x FOR x IN vector])) END AS norm,
            coalesce(length(text_repr) > 0, false) AS has_text,
            coalesce({seconds("start_ts", "end_ts")} >= 0 AND {seconds("start_ts", "end_ts")} < 60, false) AS times_ok
-    FROM (SELECT *, CASE WHEN vector IS NULL THEN 'missing' WHEN len(vector) != 384 THEN 'wrong_length' WHEN {usable("vector")} THEN 'ok'
+    FROM (SELECT *, CASE WHEN vector IS NULL THEN 'missing' WHEN len(vector) != 384 THEN 'wrong_length'
+                         WHEN {usable("vector")} THEN 'ok'
                          WHEN len([x FOR x IN vector IF x = 0]) = 384 THEN 'zero' ELSE 'not_finite' END AS status
           FROM chunk_vectors)"""

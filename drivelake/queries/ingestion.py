@@ -1,8 +1,9 @@
 """Getting data into a store, and keeping the logs clean."""
 
-from dataclasses import astuple
+from dataclasses import asdict
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from drivelake.plans import cleaning, ingest
@@ -33,7 +34,8 @@ def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store.declare()
     when_new = store.row_counts().withColumnRenamed("row_count", "rows_new")
     sources = {"can_log": "can_log", "gps_log": "gps_log", "chunk_embeddings": "chunk_vectors"}
-    side_by_side(spark, *(partial(store[name].append, read_table(spark, data_dir, source)) for name, source in sources.items()))
+    loads = [partial(store[name].append, read_table(spark, data_dir, source)) for name, source in sources.items()]
+    side_by_side(spark, *loads)
     store.declare()
     return when_new.join(store.row_counts(), "table_name")
 
@@ -59,10 +61,9 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     store, folder = _store_and_uploads(spark, data_dir, *LOG_COLUMNS)
     store.declare()
     before = store.row_counts().withColumnRenamed("row_count", "rows_before")
-    reports = ", ".join(str(astuple(report)) for report in ingest.load_logs(store, folder))
-    loads = spark.sql(f"VALUES {reports} AS loads(table_name, files, files_rejected, rows_loaded)")
-    loads = loads.selectExpr("table_name", *(f"bigint({name}) AS {name}" for name in loads.columns[1:]))
-    return before.join(loads, "table_name").join(store.row_counts().withColumnRenamed("row_count", "rows_after"), "table_name")
+    loads = spark.createDataFrame(pa.Table.from_pylist([asdict(report) for report in ingest.load_logs(store, folder)]))
+    after = store.row_counts().withColumnRenamed("row_count", "rows_after")
+    return before.join(loads, "table_name").join(after, "table_name")
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from drivelake.queries.shared_sql import KEYED, POSITIONED, TRACK, metres, seconds
 
 _LINES = r"""(
-    SELECT *, [l FOR l IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') IF trim(l, ' ') != ''] AS lines
+    SELECT *, [l FOR l IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''),
+                                                '\r?\n') IF trim(l, ' ') != ''] AS lines
     FROM csv_uploads)"""
 
 _FIELDS = """(VALUES
@@ -15,7 +16,8 @@ _FIELDS = """(VALUES
 
 
 def _cells(line: str) -> str:
-    return f"""[regexp_replace(c, '^"(.*)"$', '\\1') FOR c IN regexp_extract_all(',' || {line}, ',("(?:[^"]|"")*"|[^,]*)', 1)]"""
+    pieces = f"""regexp_extract_all(',' || {line}, ',("(?:[^"]|"")*"|[^,]*)', 1)"""
+    return f"""[regexp_replace(c, '^"(.*)"$', '\\1') FOR c IN {pieces}]"""
 
 
 _PARSED = rf"""
@@ -25,7 +27,8 @@ _PARSED = rf"""
         FROM files JOIN {_FIELDS} USING (file_name) WHERE place IS NOT NULL),
     data_lines AS MATERIALIZED (
         SELECT upload_id, line_no, {_cells("line")} AS cells, len(cells) > width AS too_long
-        FROM (SELECT upload_id, len(header) AS width, unnest(lines[2:]) AS line, unnest(range(len(lines) - 1)) AS line_no
+        FROM (SELECT upload_id, len(header) AS width, unnest(lines[2:]) AS line,
+                     unnest(range(len(lines) - 1)) AS line_no
               FROM files WHERE file_name IN ('can.csv', 'gps.csv'))),
     cell_values AS MATERIALIZED (
         SELECT upload_id, line_no, field, trim(coalesce(cells[place], ''), ' ') AS cell,
@@ -50,7 +53,10 @@ UPLOADED_READINGS = f"""(
 UPLOADED_FIXES = f"""(
     WITH {_PARSED}
     SELECT ts, vehicle_id,
-           {", ".join(f"coalesce(max(value) FILTER (field = '{f}'), 0) AS {f}" for f in ("lat", "lon", "speed", "heading"))},
+           coalesce(max(value) FILTER (field = 'lat'), 0) AS lat,
+           coalesce(max(value) FILTER (field = 'lon'), 0) AS lon,
+           coalesce(max(value) FILTER (field = 'speed'), 0) AS speed,
+           coalesce(max(value) FILTER (field = 'heading'), 0) AS heading,
            uploaded_at AS loaded_at, upload_id
     FROM loaded LEFT JOIN cell_values USING (upload_id, line_no) WHERE file_name = 'gps.csv' GROUP BY ALL)"""
 
@@ -75,7 +81,8 @@ UPLOAD_REPORT = f"""
         FROM files f)
     SELECT upload_id,
            CASE WHEN file_name NOT IN ('can.csv', 'gps.csv') THEN 'ignored' WHEN line_count = 0 THEN 'empty'
-                WHEN first_bad_line IS NOT NULL THEN 'rejected' WHEN used_count = 0 THEN 'no_columns' ELSE 'ok' END AS status,
+                WHEN first_bad_line IS NOT NULL THEN 'rejected' WHEN used_count = 0 THEN 'no_columns'
+                ELSE 'ok' END AS status,
            line_count AS data_lines, IF(line_count = 0, 0, used_count)::INT AS used_columns,
            long_lines, missing_cells, bad_cells, first_bad_line
     FROM counted"""
@@ -108,8 +115,10 @@ MERGED_GPS_LOG = f"""
     UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN gps_log USING (vehicle_id, ts)"""
 
 REPLACED_DAYS = f"""
-    WITH stored AS (SELECT vehicle_id, ts::DATE AS d, count(*) AS n, count(DISTINCT signal) AS s FROM can_log GROUP BY ALL),
-         fresh AS (SELECT vehicle_id, ts::DATE AS d, count(*) AS n, count(DISTINCT signal) AS s FROM {UPLOADED_READINGS} GROUP BY ALL)
+    WITH stored AS (SELECT vehicle_id, ts::DATE AS d, count(*) AS n, count(DISTINCT signal) AS s FROM can_log
+                    GROUP BY ALL),
+         fresh AS (SELECT vehicle_id, ts::DATE AS d, count(*) AS n, count(DISTINCT signal) AS s
+                   FROM {UPLOADED_READINGS} GROUP BY ALL)
     SELECT vehicle_id, d AS log_date, fresh.n IS NOT NULL AS replaced, coalesce(stored.n, 0) AS rows_before,
            coalesce(fresh.n, stored.n) AS rows_after, coalesce(fresh.s, stored.s) AS signals
     FROM stored FULL JOIN fresh USING (vehicle_id, d)"""
@@ -117,12 +126,14 @@ REPLACED_DAYS = f"""
 COMPACTED_CAN_LOG = f"""
     SELECT vehicle_id, signal, ts, value, loaded_at, count(*) OVER (PARTITION BY vehicle_id, signal, ts) AS versions
     FROM can_log WHERE {KEYED} AND signal IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY vehicle_id, signal, ts ORDER BY loaded_at DESC, value DESC NULLS LAST) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY vehicle_id, signal, ts
+                               ORDER BY loaded_at DESC, value DESC NULLS LAST) = 1"""
 
 FIX_CLASSES = f"""
     WITH steps AS (
         SELECT vehicle_id, ts,
-               {metres("lag(lat) OVER w", "lag(lon) OVER w", "lat", "lon")} / {seconds("lag(ts) OVER w", "ts")} > 100 AS fast
+               {metres("lag(lat) OVER w", "lag(lon) OVER w", "lat", "lon")}
+                   / {seconds("lag(ts) OVER w", "ts")} > 100 AS fast
         FROM {TRACK} WINDOW w AS (PARTITION BY vehicle_id ORDER BY ts)),
     points AS (
         SELECT vehicle_id, count(*) AS kept, count(*) FILTER (fast AND next_fast) AS jumps
@@ -132,7 +143,8 @@ FIX_CLASSES = f"""
                CASE WHEN NOT ({KEYED}) THEN 1 WHEN coalesce(isnan(lat), true) OR coalesce(isnan(lon), true) THEN 2
                     WHEN lat = 0 AND lon = 0 THEN 3 WHEN NOT ({POSITIONED}) THEN 4 ELSE 5 END AS class
         FROM gps_log)
-    SELECT vehicle_id, count(*) AS total_rows, count(*) FILTER (class = 1) AS no_key, count(*) FILTER (class = 2) AS no_position,
+    SELECT vehicle_id, count(*) AS total_rows, count(*) FILTER (class = 1) AS no_key,
+           count(*) FILTER (class = 2) AS no_position,
            count(*) FILTER (class = 3) AS zero_position, count(*) FILTER (class = 4) AS out_of_range,
            count(*) FILTER (class = 5) - coalesce(max(kept), 0) AS superseded,
            coalesce(max(jumps), 0) AS jump, coalesce(max(kept - jumps), 0) AS good
@@ -146,18 +158,20 @@ _RAW = f"""list_sum([{_BIT} * (1::BIGINT << {_PLACE}) * IF(is_signed AND {_PLACE
                      FOR i IN range(bit_length)])::BIGINT"""
 
 DECODED_FRAMES = f"""
-    SELECT *  EXCLUDE (factor, bias), raw * factor + bias AS value FROM (
+    SELECT * EXCLUDE (factor, bias), raw * factor + bias AS value FROM (
         SELECT ts, vehicle_id, signal, {_RAW} AS raw, factor, bias FROM can_frames JOIN signal_defs USING (can_id)
         WHERE {KEYED} AND octet_length(payload) = dlc AND dlc <= 8 AND pid IS NULL AND {_FITS})"""
 
 OBD_REPLIES = f"""
     WITH parameters AS (
-        SELECT * FROM signal_defs WHERE pid IS NOT NULL QUALIFY row_number() OVER (PARTITION BY can_id, pid ORDER BY signal) = 1),
+        SELECT * FROM signal_defs WHERE pid IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY can_id, pid ORDER BY signal) = 1),
     replies AS (
         SELECT *, CASE WHEN payload IS NULL OR octet_length(payload) != dlc OR dlc NOT BETWEEN 3 AND 8 THEN 'malformed'
                        WHEN hex(payload)[3:4] != '41' THEN 'refused' END AS fault,
                CASE WHEN fault IS NULL THEN ('0x' || hex(payload)[5:6])::INT END AS pid
         FROM can_frames SEMI JOIN parameters USING (can_id))
-    SELECT ts, vehicle_id, coalesce(fault, CASE WHEN signal IS NULL THEN 'unknown_pid' WHEN {_FITS} THEN 'ok' ELSE 'short' END) AS status,
+    SELECT ts, vehicle_id, coalesce(fault, CASE WHEN signal IS NULL THEN 'unknown_pid' WHEN {_FITS} THEN 'ok'
+                                                ELSE 'short' END) AS status,
            pid, signal, CASE WHEN {_FITS} THEN {_RAW} * factor + bias END AS value
     FROM replies LEFT JOIN parameters USING (can_id, pid)"""

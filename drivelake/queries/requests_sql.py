@@ -3,17 +3,22 @@
 from drivelake.queries.chunking_sql import chunked
 from drivelake.queries.shared_sql import usable
 
+_ISO_TIME = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?"
+
 
 def _bound(text: str) -> str:
-    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?')
+    return rf"""CASE WHEN regexp_full_match({text}, '{_ISO_TIME}')
                      THEN TRY_CAST(regexp_extract({text}, '^.{{10}}([T ][\d:.]+)?') AS TIMESTAMP) END"""
 
 
 _LOG_REQUESTS = f"""(
-    SELECT request_id, coalesce(log_name, 'gps_log') AS log, nullif(vehicle_id, '') AS vehicle, coalesce(row_limit, 100) AS most,
+    SELECT request_id, coalesce(log_name, 'gps_log') AS log, nullif(vehicle_id, '') AS vehicle,
+           coalesce(row_limit, 100) AS most,
            {_bound("start_text")} AS earliest, {_bound("end_text")} AS latest,
-           CASE WHEN most NOT BETWEEN 1 AND 10000 THEN 'bad_limit' WHEN log NOT IN ('gps_log', 'can_log') THEN 'unknown_log'
-                WHEN start_text != '' AND earliest IS NULL OR end_text != '' AND latest IS NULL THEN 'bad_time' ELSE 'ok' END AS outcome
+           CASE WHEN most NOT BETWEEN 1 AND 10000 THEN 'bad_limit'
+                WHEN log NOT IN ('gps_log', 'can_log') THEN 'unknown_log'
+                WHEN start_text != '' AND earliest IS NULL OR end_text != '' AND latest IS NULL THEN 'bad_time'
+                ELSE 'ok' END AS outcome
     FROM log_requests)"""
 
 
@@ -33,7 +38,8 @@ REQUEST_OUTCOMES = f"""
     WITH {chunked()}
     SELECT 'log' AS kind, request_id, outcome FROM {_LOG_REQUESTS}
     UNION ALL
-    SELECT 'search', request_id, CASE WHEN q IS NULL THEN 'missing_text' WHEN top_k NOT BETWEEN 1 AND 50 THEN 'bad_top_k'
+    SELECT 'search', request_id, CASE WHEN q IS NULL THEN 'missing_text'
+                                      WHEN top_k NOT BETWEEN 1 AND 50 THEN 'bad_top_k'
                                       WHEN {usable("q_vector")} THEN 'ok' ELSE 'bad_vector' END
     FROM search_requests
     UNION ALL

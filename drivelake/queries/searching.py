@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from drivelake.chunks.features import chunk_summaries
 from drivelake.chunks.grid import ChunkGrid
-from drivelake.chunks.text import describe
+from drivelake.chunks.text import describe, describe_logs
 from drivelake.functions.numeric import is_finite
 from drivelake.functions.time import timestamp
 from drivelake.functions.vectors import is_usable
@@ -39,7 +39,8 @@ def _answer_from(store: Store, data_dir: str, encoder: Encoder) -> DataFrame:
 
 def search_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact top chunks of the archive for each request's vector."""
-    return exact.search(_vector_queries(spark, data_dir), serving.require_vectors(read_table(spark, data_dir, "chunk_vectors")))
+    archive = serving.require_vectors(read_table(spark, data_dir, "chunk_vectors"))
+    return exact.search(_vector_queries(spark, data_dir), archive)
 
 
 def search_filtered(
@@ -68,7 +69,9 @@ def search_by_text(spark: SparkSession, data_dir: str, encoder: Encoder = TokenC
     return serving.search_texts(store, read_table(spark, data_dir, "search_requests"), encoder, exact.ARCHIVE_KEY)
 
 
-def search_by_sentence_model(spark: SparkSession, data_dir: str, encoder: SentenceModelEncoder | None = None) -> DataFrame:
+def search_by_sentence_model(
+    spark: SparkSession, data_dir: str, encoder: SentenceModelEncoder | None = None
+) -> DataFrame:
     """Chunk the logs and rank the chunks by meaning. Raises ``ImportError`` if no sentence model is installed."""
     store, encoder = Store.scratch(spark), encoder or SentenceModelEncoder()
     store.declare()
@@ -79,9 +82,8 @@ def search_by_sentence_model(spark: SparkSession, data_dir: str, encoder: Senten
 
 def search_by_distilled_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the logs' chunks by meaning without the sentence model, by imitating it from the archive's vectors."""
-    gps, can = read_logs(spark, data_dir)
     encoder = DistilledEncoder(read_table(spark, data_dir, "chunk_vectors"))
-    index = embed(describe(chunk_summaries(ChunkGrid.of(gps), gps, can)), encoder)
+    index = embed(describe_logs(*read_logs(spark, data_dir)), encoder)
     return exact.search(_vector_queries(spark, data_dir), index, exact.CHUNK_KEY, _TEXT_HIT)
 
 

@@ -19,13 +19,17 @@ def _answers(requests: str, index: str, columns: str, ties: str = "chunk_id", ke
     return f"""
         WITH asked AS MATERIALIZED {requests}, indexed AS MATERIALIZED {index},
         scored AS (
-            SELECT *, list_cosine_similarity(wanted::DOUBLE[], held::DOUBLE[]) AS similarity, round(similarity, 9) AS score
+            SELECT *, list_cosine_similarity(wanted::DOUBLE[], held::DOUBLE[]) AS similarity,
+                   round(similarity, 9) AS score
             FROM asked, indexed {keep})
-        SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY score DESC NULLS LAST, {ties}))::INT AS rank, {columns}
+        SELECT request_id, (row_number() OVER (PARTITION BY request_id
+                                               ORDER BY score DESC NULLS LAST, {ties}))::INT AS rank, {columns}
         FROM scored QUALIFY rank <= k"""
 
 
-NEAREST_CHUNKS = _answers(_BY_VECTOR, f"(SELECT *, CASE WHEN {usable('vector')} THEN vector END AS held FROM chunk_vectors)", _HIT)
+NEAREST_CHUNKS = _answers(
+    _BY_VECTOR, f"(SELECT *, CASE WHEN {usable('vector')} THEN vector END AS held FROM chunk_vectors)", _HIT
+)
 
 NEAREST_USABLE_CHUNKS = _answers(_BY_VECTOR, _USABLE, "chunk_id, similarity")
 
@@ -37,29 +41,28 @@ NEAREST_FILTERED_CHUNKS = _answers(
 
 NEAREST_VEHICLES = _answers(
     _BY_VECTOR,
-    f"(SELECT *, count(*) OVER (PARTITION BY vehicle_id) AS vehicle_chunks FROM {_USABLE} WHERE vehicle_id IS NOT NULL)",
+    f"(SELECT *, count(*) OVER (PARTITION BY vehicle_id) AS vehicle_chunks"
+    f" FROM {_USABLE} WHERE vehicle_id IS NOT NULL)",
     "vehicle_id, chunk_id, similarity, vehicle_chunks",
     keep="QUALIFY row_number() OVER (PARTITION BY request_id, vehicle_id ORDER BY score DESC, chunk_id) = 1",
 )
 
 NEAREST_TEXTS = _answers(_BY_TEXT, _by_tokens("chunk_vectors"), _HIT)
 
+
+def _text_hits(chunks: str) -> str:
+    columns = "vehicle_id, chunk_id, text_repr, num_rows, start_ts, end_ts, similarity"
+    return _answers(_BY_TEXT, _by_tokens(f"({descriptions_of(chunks)})"), columns, ties="vehicle_id, chunk_id")
+
+
 NEAREST_UPLOADED_CHUNKS = f"""
     WITH uploaded_gps AS MATERIALIZED {UPLOADED_FIXES}, uploaded_can AS MATERIALIZED {UPLOADED_READINGS}
-    FROM ({
-    _answers(
-        _BY_TEXT,
-        _by_tokens(f"({descriptions_of(chunked('uploaded_gps', 'uploaded_can'))})"),
-        "vehicle_id, chunk_id, text_repr, num_rows, start_ts, end_ts, similarity",
-        "vehicle_id, chunk_id",
-    )
-})"""
-
-_LOGGED_HITS = _answers(_BY_TEXT, _by_tokens(f"({descriptions_of(chunked())})"), "vehicle_id, chunk_id", "vehicle_id, chunk_id")
+    FROM ({_text_hits(chunked("uploaded_gps", "uploaded_can"))})"""
 
 READINGS_OF_HITS = f"""
     WITH {chunked()}
     SELECT ts, vehicle_id, signal, value, chunk_id, requests, best_rank
     FROM readings
-    JOIN (SELECT vehicle_id, chunk_id, count(*) AS requests, min(rank) AS best_rank FROM ({_LOGGED_HITS}) GROUP BY ALL)
+    JOIN (SELECT vehicle_id, chunk_id, count(*) AS requests, min(rank) AS best_rank
+          FROM ({_text_hits(chunked())}) GROUP BY ALL)
     USING (vehicle_id, chunk_id)"""

@@ -43,7 +43,8 @@ def statistic(name: str, value: str, condition: str = "true") -> str:
         return f"(max({value}) {counted} - min({value}) {counted})"
     if name == "std":
         return (
-            f"CASE WHEN count({value}) {counted} < 2 THEN NULL WHEN bool_or(isinf({value})) {counted} THEN 'nan'::DOUBLE"
+            f"CASE WHEN count({value}) {counted} < 2 THEN NULL"
+            f" WHEN bool_or(isinf({value})) {counted} THEN 'nan'::DOUBLE"
             f" ELSE stddev_samp({value}) FILTER (WHERE {condition} AND isfinite({value})) END"
         )
     return f"{name}({value}) {counted}"
@@ -60,6 +61,8 @@ def with_token_vector(rows: str, text: str = "text_repr") -> str:
     """The rows with ``tokens`` and ``token_vector``, the count of tokens at each hashed position."""
     return f"""(
         SELECT * EXCLUDE (places), len(places)::INT AS tokens,
-               CASE WHEN places IS NOT NULL THEN [len([p FOR p IN places IF p = i])::FLOAT FOR i IN range(384)] END AS token_vector
-        FROM (SELECT *, [('0x' || md5(lower(t))[:8])::BIGINT % 384 FOR t IN regexp_extract_all({text}, '[A-Za-z0-9]+')] AS places
+               CASE WHEN places IS NOT NULL THEN [len([p FOR p IN places IF p = i])::FLOAT
+                                                      FOR i IN range(384)] END AS token_vector
+        FROM (SELECT *, [('0x' || md5(lower(t))[:8])::BIGINT % 384
+                             FOR t IN regexp_extract_all({text}, '[A-Za-z0-9]+')] AS places
               FROM {rows}))"""

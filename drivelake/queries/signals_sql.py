@@ -5,7 +5,8 @@ from drivelake.queries.shared_sql import CURRENT_READINGS, KEYED, READING, SIGNA
 
 _CAN_SPEED = f"signal = 'speed' AND {within('value', 300)}"
 _SPEEDS = f"""
-    by_gps AS (SELECT vehicle_id, sec, avg(speed) AS g FROM {timed("gps_log")} WHERE {within("speed", 300)} GROUP BY ALL),
+    by_gps AS (SELECT vehicle_id, sec, avg(speed) AS g FROM {timed("gps_log")} WHERE {within("speed", 300)}
+               GROUP BY ALL),
     by_can AS (SELECT vehicle_id, sec, avg(value) AS c FROM {timed("can_log")} WHERE {_CAN_SPEED} GROUP BY ALL)"""
 
 MERGED_SERIES = f"""
@@ -23,23 +24,27 @@ MERGED_SERIES = f"""
 
 WIDE_CAN_LOG = f"""
     WITH readings AS MATERIALIZED (FROM {CURRENT_READINGS} WHERE signal IN {SIGNALS}),
-    slots AS (SELECT vehicle_id, ts, unnest({list(SIGNALS)}) AS signal FROM (SELECT DISTINCT vehicle_id, ts FROM readings))
+    slots AS (SELECT vehicle_id, ts, unnest({list(SIGNALS)}) AS signal
+              FROM (SELECT DISTINCT vehicle_id, ts FROM readings))
     SELECT s.vehicle_id, s.ts, {", ".join(f"max(value) FILTER (s.signal = '{s}') AS {s}" for s in SIGNALS)},
            (count(*) FILTER (r.ts < s.ts))::INT AS filled
     FROM slots s ASOF JOIN readings r ON s.vehicle_id = r.vehicle_id AND s.signal = r.signal AND s.ts >= r.ts
     WHERE {seconds("r.ts", "s.ts")} <= 2 GROUP BY 1, 2"""
 
+_LEVELS = {"day": ("vehicle_id", "ts::DATE"), "vehicle": ("vehicle_id", "NULL"), "fleet": ("NULL", "NULL")}
 SIGNAL_ROLLUP = " UNION ALL ".join(
     f"""SELECT '{level}' AS level, signal, {vehicle} AS vehicle_id, {day} AS log_date, count(*) AS readings,
-               avg(value) AS value_mean, stddev_samp(value) AS value_std, min(value) AS value_min, max(value) AS value_max
+               avg(value) AS value_mean, stddev_samp(value) AS value_std, min(value) AS value_min,
+               max(value) AS value_max
         FROM can_log WHERE signal IS NOT NULL AND isfinite(value) GROUP BY ALL"""
-    for level, vehicle, day in (("day", "vehicle_id", "ts::DATE"), ("vehicle", "vehicle_id", "NULL"), ("fleet", "NULL", "NULL"))
+    for level, (vehicle, day) in _LEVELS.items()
 )
 
 SIGNAL_CORRELATIONS = f"""
     WITH means AS (SELECT vehicle_id, sec, signal, avg(value) AS x FROM {timed("can_log")} WHERE {READING} GROUP BY ALL)
     SELECT vehicle_id, a.signal AS signal_a, b.signal AS signal_b, count(*) AS seconds,
-           CASE WHEN count(*) >= 3 AND stddev_samp(a.x) >= 1e-9 AND stddev_samp(b.x) >= 1e-9 THEN corr(a.x, b.x) END AS correlation
+           CASE WHEN count(*) >= 3 AND stddev_samp(a.x) >= 1e-9 AND stddev_samp(b.x) >= 1e-9
+                THEN corr(a.x, b.x) END AS correlation
     FROM means a JOIN means b USING (vehicle_id, sec) WHERE a.signal < b.signal GROUP BY ALL"""
 
 DAILY_SUMMARY = f"""
@@ -57,9 +62,11 @@ DAILY_SUMMARY = f"""
 
 LOAD_PROFILE = f"""
     WITH ticks AS (
-        SELECT vehicle_id, sec, max(value) FILTER ({_CAN_SPEED}) AS v, max(value) FILTER (signal = 'throttle' AND {within("value", 1)}) AS t
+        SELECT vehicle_id, sec, max(value) FILTER ({_CAN_SPEED}) AS v,
+               max(value) FILTER (signal = 'throttle' AND {within("value", 1)}) AS t
         FROM {timed("can_log")} GROUP BY ALL)
-    SELECT vehicle_id, floor(v / 10)::INT AS speed_bin, least(floor(t * 10), 9)::INT AS throttle_bin, count(*) AS seconds,
+    SELECT vehicle_id, floor(v / 10)::INT AS speed_bin, least(floor(t * 10), 9)::INT AS throttle_bin,
+           count(*) AS seconds,
            count(*) / sum(count(*)) OVER (PARTITION BY vehicle_id) AS share
     FROM ticks WHERE v IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2, 3"""
 
@@ -67,49 +74,59 @@ HARSH_BRAKING = f"""
     WITH {chunked()},
     speeds AS (SELECT vehicle_id, sec, min(value) AS v FROM {timed("can_log")} WHERE {_CAN_SPEED} GROUP BY ALL),
     harsh AS (
-        SELECT n.vehicle_id, n.sec, p.v AS was, n.v, n.sec - row_number() OVER (PARTITION BY n.vehicle_id ORDER BY n.sec) AS run
+        SELECT n.vehicle_id, n.sec, p.v AS was, n.v,
+               n.sec - row_number() OVER (PARTITION BY n.vehicle_id ORDER BY n.sec) AS run
         FROM speeds n JOIN speeds p ON n.vehicle_id = p.vehicle_id AND n.sec = p.sec + 1 WHERE p.v - n.v > 10.5912),
     runs AS (
         SELECT vehicle_id, min(sec) AS start_sec, max(sec) AS end_sec, arg_min(was, sec) AS speed_before,
                arg_max(v, sec) AS speed_after, max(was - v) AS peak_drop
         FROM harsh GROUP BY vehicle_id, run)
     SELECT r.*,
-           (SELECT max(value) FROM {timed("can_log")} b WHERE b.vehicle_id = r.vehicle_id AND signal = 'brake' AND isfinite(value)
+           (SELECT max(value) FROM {timed("can_log")} b
+            WHERE b.vehicle_id = r.vehicle_id AND signal = 'brake' AND isfinite(value)
                AND sec BETWEEN start_sec - 1 AND end_sec) AS brake_max,
            chunk_id
-    FROM runs r LEFT JOIN chunks c ON r.vehicle_id = c.vehicle_id AND start_sec BETWEEN window_start AND window_start + 59"""
+    FROM runs r LEFT JOIN chunks c ON r.vehicle_id = c.vehicle_id AND start_sec BETWEEN window_start
+        AND window_start + 59"""
 
 SIGNAL_GAPS = f"""
     WITH gaps AS (
-        SELECT vehicle_id, signal, lag(ts) OVER (PARTITION BY vehicle_id, signal ORDER BY ts) AS gap_start, ts AS gap_end
+        SELECT vehicle_id, signal, lag(ts) OVER (PARTITION BY vehicle_id, signal ORDER BY ts) AS gap_start,
+               ts AS gap_end
         FROM (SELECT DISTINCT vehicle_id, signal, ts FROM can_log WHERE {READING}))
     SELECT *, {seconds("gap_start", "gap_end")} AS gap_s,
-           (SELECT count(DISTINCT ts) FROM gps_log g WHERE g.vehicle_id = gaps.vehicle_id AND ts > gap_start AND ts < gap_end) AS gps_times
+           (SELECT count(DISTINCT ts) FROM gps_log g
+            WHERE g.vehicle_id = gaps.vehicle_id AND ts > gap_start AND ts < gap_end) AS gps_times
     FROM gaps WHERE gap_s > 5 AND gap_s <= 300"""
 
 STUCK_SIGNALS = f"""
     WITH marked AS (
         SELECT *, value != lag(value) OVER w OR {seconds("lag(ts) OVER w", "ts")} > 5 AS breaks
-        FROM {CURRENT_READINGS} WHERE signal IN ('steering', 'speed') WINDOW w AS (PARTITION BY vehicle_id, signal ORDER BY ts))
+        FROM {CURRENT_READINGS} WHERE signal IN ('steering', 'speed')
+        WINDOW w AS (PARTITION BY vehicle_id, signal ORDER BY ts))
     SELECT vehicle_id, signal, min(ts) AS start_ts, max(ts) AS end_ts, value, count(*) AS readings
     FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY vehicle_id, signal ORDER BY ts) AS run FROM marked)
     WHERE value != 0 GROUP BY vehicle_id, signal, run, value HAVING {seconds("min(ts)", "max(ts)")} >= 30"""
 
 SPEED_AGREEMENT = f"""
     WITH {_SPEEDS}
-    SELECT vehicle_id, count(*) AS seconds, avg(c - g) AS bias, sqrt(avg((c - g) ** 2)) AS rmse, sum(c * g) / nullif(sum(g * g), 0) AS gain
+    SELECT vehicle_id, count(*) AS seconds, avg(c - g) AS bias, sqrt(avg((c - g) ** 2)) AS rmse,
+           sum(c * g) / nullif(sum(g * g), 0) AS gain
     FROM by_gps JOIN by_can USING (vehicle_id, sec) GROUP BY ALL"""
 
 CLOCK_OFFSETS = f"""
     WITH {_SPEEDS},
     scores AS (
         SELECT s.vehicle_id, lag_s::INT AS lag_s, count(*) AS pairs, corr(g, c) AS correlation
-        FROM (FROM by_gps, range(-5, 6) lags(lag_s)) s JOIN by_can k ON s.vehicle_id = k.vehicle_id AND s.sec + lag_s = k.sec
+        FROM (FROM by_gps, range(-5, 6) lags(lag_s)) s JOIN by_can k
+        ON s.vehicle_id = k.vehicle_id AND s.sec + lag_s = k.sec
         GROUP BY ALL HAVING count(*) >= 30 AND stddev_samp(g) > 0.001 AND stddev_samp(c) > 0.001)
-    FROM scores QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY round(correlation, 9) DESC, abs(lag_s), lag_s) = 1"""
+    FROM scores QUALIFY row_number() OVER (PARTITION BY vehicle_id
+                                           ORDER BY round(correlation, 9) DESC, abs(lag_s), lag_s) = 1"""
 
 ARRIVAL_DELAYS = " UNION ALL ".join(
-    f"""SELECT '{log}' AS log_name, loaded_at::DATE AS load_date, count(*) AS total_rows, count(*) FILTER (ts < seen) AS out_of_order,
+    f"""SELECT '{log}' AS log_name, loaded_at::DATE AS load_date, count(*) AS total_rows,
+    count(*) FILTER (ts < seen) AS out_of_order,
                count(*) FILTER (delay > 3600) AS over_one_hour, quantile_cont(delay, 0.5) AS delay_p50,
                quantile_cont(delay, 0.99) AS delay_p99, max(delay) AS delay_max
         FROM (SELECT *, {seconds("ts", "loaded_at")} AS delay,

@@ -1,5 +1,6 @@
 """The streaming jobs, backfilled from a data set. Each returns its table once the last batch is in."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ def _new_feed(spark: SparkSession, schema: str) -> Feed:
     return Feed(spark, scratch_folder(spark, "feed"), schema)
 
 
-def _backfill(spark: SparkSession, data_dir: str, job, *log_names: str) -> Store:
+def _backfill(spark: SparkSession, data_dir: str, job: Callable[..., list], *log_names: str) -> Store:
     """A new store after ``job(store, *feeds)`` has received the named logs in the order of their arrival."""
     store = Store.scratch(spark)
     logs = [read_table(spark, data_dir, name) for name in log_names]
@@ -36,12 +37,17 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     store, folder = Store.scratch(spark), scratch_folder(spark, "uploads")
     uploads = {partial(unpack_uploads, folder=folder): read_table(spark, data_dir, "csv_uploads")}
     replay(uploads, by_hash("upload_id"), partial(ingest.ingest_files, store, folder))
-    fixes = store["gps_log"].read().selectExpr("upload_id", "'gps_log' AS log_name", "vehicle_id", "ts", "speed")
-    readings = store["can_log"].read().selectExpr("upload_id", "'can_log'", "vehicle_id", "ts", "IF(signal = 'speed', value, NULL)")
+    gps, can = store.read_logs()
     return (
-        fixes.union(readings)
+        gps.selectExpr("upload_id", "'gps_log' AS log_name", "vehicle_id", "ts", "speed")
+        .union(can.selectExpr("upload_id", "'can_log'", "vehicle_id", "ts", "IF(signal = 'speed', value, NULL)"))
         .groupBy("upload_id", "log_name", "vehicle_id")
-        .agg(F.count("*").alias("row_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("speed").alias("speed_sum"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.sum("speed").alias("speed_sum"),
+        )
     )
 
 
@@ -60,7 +66,8 @@ def stream_chunk_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_embed_chunks(spark: SparkSession, data_dir: str, encoder: Encoder = TokenCountEncoder()) -> DataFrame:
     """The vector table kept current from both streams, late rows included."""
     store = _backfill(spark, data_dir, partial(chunks.maintain_vectors, encoder=encoder), "gps_log", "can_log")
-    return stored_vectors(store).select("vehicle_id", "chunk_id", "num_rows", "start_ts", "end_ts", "text_repr", "vector")
+    columns = ["vehicle_id", "chunk_id", "num_rows", "start_ts", "end_ts", "text_repr", "vector"]
+    return stored_vectors(store).select(columns)
 
 
 def stream_minute_signal_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ from drivelake.queries.shared_sql import KEYED, POSITIONED, READING, seconds, wi
 _ON_TIME = f"{seconds('ts', 'loaded_at')} BETWEEN 0 AND 3600"
 
 ROWS_PER_UPLOAD = f"""
-    SELECT upload_id, log_name, vehicle_id, count(*) AS row_count, min(ts) AS first_ts, max(ts) AS last_ts, sum(speed) AS speed_sum
+    SELECT upload_id, log_name, vehicle_id, count(*) AS row_count, min(ts) AS first_ts, max(ts) AS last_ts,
+           sum(speed) AS speed_sum
     FROM (SELECT upload_id, 'gps_log' AS log_name, vehicle_id, ts, speed FROM {UPLOADED_FIXES}
-          UNION ALL SELECT upload_id, 'can_log', vehicle_id, ts, IF(signal = 'speed', value, NULL) FROM {UPLOADED_READINGS})
+          UNION ALL SELECT upload_id, 'can_log', vehicle_id, ts, IF(signal = 'speed', value, NULL)
+          FROM {UPLOADED_READINGS})
     GROUP BY ALL"""
 
 DISTINCT_FIXES = f"SELECT DISTINCT ts, vehicle_id, lat, lon, speed, heading FROM gps_log WHERE {KEYED}"
@@ -32,10 +34,12 @@ LATEST_SIGNALS = f"""
 
 SESSIONS = f"""
     WITH marked AS (
-        SELECT *, {seconds("lag(ts) OVER (PARTITION BY vehicle_id ORDER BY ts)", "ts")} > 300 AS breaks FROM gps_log WHERE {KEYED})
+        SELECT *, {seconds("lag(ts) OVER (PARTITION BY vehicle_id ORDER BY ts)", "ts")} > 300 AS breaks FROM gps_log
+        WHERE {KEYED})
     SELECT vehicle_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS fixes,
            avg(speed) FILTER (isfinite(speed)) AS speed_mean, max(speed) FILTER (isfinite(speed)) AS speed_max
-    FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY vehicle_id ORDER BY ts) AS run FROM marked) GROUP BY vehicle_id, run"""
+    FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY vehicle_id ORDER BY ts) AS run FROM marked)
+    GROUP BY vehicle_id, run"""
 
 BRAKE_POSITIONS = f"""
     SELECT b.vehicle_id, b.ts, value AS brake, f.ts AS fix_ts, lat, lon, speed

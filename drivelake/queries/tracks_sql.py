@@ -2,11 +2,12 @@
 
 from drivelake.queries.shared_sql import KEYED, POSITIONED, TRACK, metres, seconds, timed, within
 
+_FRESH = f"{seconds('t.ts', 'c.ts')} <= 5"
 _ALONG = "WINDOW w AS (PARTITION BY vehicle_id ORDER BY ts)"
 
 GEOTAGGED_READINGS = f"""
     SELECT c.ts, c.vehicle_id, signal, value,
-           {", ".join(f"IF({seconds('t.ts', 'c.ts')} <= 5, t.{a}, NULL) AS {b}" for a, b in (("ts", "fix_ts"), ("lat", "lat"), ("lon", "lon")))}
+           IF({_FRESH}, t.ts, NULL) AS fix_ts, IF({_FRESH}, lat, NULL) AS lat, IF({_FRESH}, lon, NULL) AS lon
     FROM can_log c ASOF LEFT JOIN {TRACK} t ON c.vehicle_id = t.vehicle_id AND c.ts >= t.ts"""
 
 RESAMPLED_TRACKS = f"""
@@ -14,27 +15,33 @@ RESAMPLED_TRACKS = f"""
         SELECT vehicle_id, epoch_us(ts) AS t0, epoch_us(lead(ts) OVER w) AS t1, lat, lon,
                lead(lat) OVER w - lat AS north, lead(lon) OVER w - lon AS east
         FROM {TRACK} {_ALONG}),
-    ticks AS (SELECT *, (t0 // 100000 + i) * 100000 AS t FROM steps, range(-1, 102) r(i) WHERE t1 - t0 <= 1e7 AND t > t0 AND t < t1),
+    ticks AS (SELECT *, (t0 // 100000 + i) * 100000 AS t FROM steps, range(-1, 102) r(i)
+              WHERE t1 - t0 <= 1e7 AND t > t0 AND t < t1),
     filled AS (
         SELECT vehicle_id, t, lat + north * ((t - t0) / (t1 - t0)) AS y,
                lon + IF(abs(east) > 180, east - 360.0 * sign(east), east) * ((t - t0) / (t1 - t0)) AS x
         FROM ticks)
     SELECT vehicle_id, ts, lat, lon, true AS measured FROM {TRACK} WHERE epoch_us(ts) % 100000 = 0
-    UNION ALL SELECT vehicle_id, make_timestamp(t), y, x - 360 * (x >= 180)::INT + 360 * (x < -180)::INT, false FROM filled"""
+    UNION ALL SELECT vehicle_id, make_timestamp(t), y, x - 360 * (x >= 180)::INT + 360 * (x < -180)::INT, false
+    FROM filled"""
 
 TRIPS = f"""
     WITH steps AS (
-        SELECT *, {seconds("lag(ts) OVER w", "ts")} AS s, {metres("lag(lat) OVER w", "lag(lon) OVER w", "lat", "lon")} AS m
+        SELECT *, {seconds("lag(ts) OVER w", "ts")} AS s,
+               {metres("lag(lat) OVER w", "lag(lon) OVER w", "lat", "lon")} AS m
         FROM {TRACK} {_ALONG})
-    SELECT vehicle_id, trip_no, min(ts) AS start_ts, max(ts) AS end_ts, arg_min(lat, ts) AS start_lat, arg_min(lon, ts) AS start_lon,
-           arg_max(lat, ts) AS end_lat, arg_max(lon, ts) AS end_lon, count(*) AS points, {seconds("min(ts)", "max(ts)")} AS duration_s,
+    SELECT vehicle_id, trip_no, min(ts) AS start_ts, max(ts) AS end_ts, arg_min(lat, ts) AS start_lat,
+           arg_min(lon, ts) AS start_lon,
+           arg_max(lat, ts) AS end_lat, arg_max(lon, ts) AS end_lon, count(*) AS points,
+           {seconds("min(ts)", "max(ts)")} AS duration_s,
            coalesce(sum(m) FILTER (s <= 300 AND m / s <= 100), 0) AS distance_m
     FROM (SELECT *, (count(*) FILTER (s > 300) OVER w)::INT AS trip_no FROM steps {_ALONG}) GROUP BY 1, 2"""
 
 STOPS = f"""
     WITH points AS (
         SELECT * FROM gps_log WHERE {KEYED} AND {POSITIONED} AND isfinite(speed) AND speed >= 0
-        QUALIFY row_number() OVER (PARTITION BY vehicle_id, ts ORDER BY loaded_at DESC, lat DESC, lon DESC, speed DESC) = 1),
+        QUALIFY row_number() OVER (PARTITION BY vehicle_id, ts
+                                   ORDER BY loaded_at DESC, lat DESC, lon DESC, speed DESC) = 1),
     marked AS (SELECT *, speed >= 1 OR {seconds("lag(ts) OVER w", "ts")} > 10 AS breaks FROM points {_ALONG})
     SELECT vehicle_id, min(ts) AS start_ts, max(ts) AS end_ts, {seconds("min(ts)", "max(ts)")} AS duration_s,
            count(*) AS points, arg_min(lat, ts) AS lat, arg_min(lon, ts) AS lon
@@ -44,11 +51,13 @@ STOPS = f"""
 STOP_PLACES = f"""
     WITH RECURSIVE
     visits AS MATERIALIZED (
-        SELECT vehicle_id, duration_s, floor(lat * 2000)::INT AS y, floor(IF(lon = 180, -180, lon) * 2000)::INT AS x FROM ({STOPS})),
+        SELECT vehicle_id, duration_s, floor(lat * 2000)::INT AS y, floor(IF(lon = 180, -180, lon) * 2000)::INT AS x
+        FROM ({STOPS})),
     reach(y, x, to_y, to_x) AS (
         SELECT y, x, y, x FROM visits
         UNION
-        SELECT r.y, r.x, v.y, v.x FROM reach r JOIN visits v ON abs(v.y - to_y) <= 1 AND abs(v.x - to_x) IN (0, 1, 719999))
+        SELECT r.y, r.x, v.y, v.x FROM reach r JOIN visits v
+        ON abs(v.y - to_y) <= 1 AND abs(v.x - to_x) IN (0, 1, 719999))
     SELECT place[1] AS cell_lat, place[2] AS cell_lon, count(DISTINCT [y, x]) AS cells, count(*) AS stops,
            count(DISTINCT vehicle_id) AS vehicles, sum(duration_s) AS dwell_s
     FROM visits JOIN (SELECT y, x, min([to_y, to_x]) AS place FROM reach GROUP BY ALL) USING (y, x) GROUP BY 1, 2"""
@@ -56,15 +65,18 @@ STOP_PLACES = f"""
 SPEED_GRID = f"""
     SELECT cell_lat, cell_lon, count(*) AS observations, count(DISTINCT vehicle_id) AS vehicles, avg(v) AS speed_mean,
            quantile_cont(v, 0.5) AS speed_p50, quantile_cont(v, 0.85) AS speed_p85
-    FROM (SELECT floor(lat * 1000)::INT AS cell_lat, floor(lon * 1000)::INT AS cell_lon, vehicle_id, sec, avg(speed) AS v
+    FROM (SELECT floor(lat * 1000)::INT AS cell_lat, floor(lon * 1000)::INT AS cell_lon, vehicle_id, sec,
+                 avg(speed) AS v
           FROM {timed("gps_log")} WHERE {POSITIONED} AND {within("speed", 300)} GROUP BY ALL)
     GROUP BY ALL"""
 
 ENCOUNTERS = f"""
     WITH places AS (
         SELECT * FROM {timed("gps_log")} WHERE {POSITIONED}
-        QUALIFY row_number() OVER (PARTITION BY vehicle_id, sec ORDER BY ts DESC, loaded_at DESC, lat DESC, lon DESC) = 1)
-    SELECT vehicle_a, vehicle_b, log_date, count(*) AS seconds, min(sec) AS first_sec, max(sec) AS last_sec, min(m) AS min_distance_m
+        QUALIFY row_number() OVER (PARTITION BY vehicle_id, sec
+                                   ORDER BY ts DESC, loaded_at DESC, lat DESC, lon DESC) = 1)
+    SELECT vehicle_a, vehicle_b, log_date, count(*) AS seconds, min(sec) AS first_sec, max(sec) AS last_sec,
+           min(m) AS min_distance_m
     FROM (SELECT a.vehicle_id AS vehicle_a, b.vehicle_id AS vehicle_b, a.ts::DATE AS log_date, sec,
                  {metres("a.lat", "a.lon", "b.lat", "b.lon")} AS m
           FROM places a JOIN places b USING (sec) WHERE a.vehicle_id < b.vehicle_id)

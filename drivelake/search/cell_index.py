@@ -1,8 +1,9 @@
 """Approximate search through an inverted file: vectors are grouped into cells around k-means centres.
 
-A search scores only the cells whose centres are nearest to it. One level of at most 1,024 cells
-serves a few million vectors. Beyond that, cells are split again and a search descends level by level,
-so the work per search stays about constant and only the top level is ever held in one place.
+A search scores only the cells whose centres are nearest to it. How many it needs depends on how the
+vectors cluster, so the build measures that. One level of at most 1,024 cells serves a few million
+vectors. Beyond that, cells are split again and a search descends level by level, so the work per
+search stays about constant and only the top level is ever held in one place.
 """
 
 import math
@@ -10,7 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -18,24 +20,74 @@ from drivelake.functions.vectors import is_usable
 from drivelake.operators.kmeans import refine_centres
 from drivelake.operators.lookup import Lookup
 from drivelake.operators.matrices import to_lists, to_matrix, unit_rows
-from drivelake.operators.neighbours import MAX_TOP_K, Ranking, score_in_cells
+from drivelake.operators.neighbours import MAX_TOP_K, Ranking, nearest, score_in_cells
 from drivelake.operators.ordering import top_rows
-from drivelake.session import as_scratch_table, checkpointed
+from drivelake.schemas import VECTOR_SIZE
+from drivelake.session import as_scratch_table, checkpointed, with_summary
 from drivelake.sources.store import Store
 
+TARGET_RECALL = 0.98
+
 _BY_CHUNK = Ranking(["chunk_id"])
 _BY_CHILD = Ranking(["child"])
+_RANKED_SIMILARITY = f"round(similarity, {_BY_CHUNK.places}) AS similarity"
 _MAX_DEPTH = 5
 _MAX_LISTED_CELLS = 10_000
 _TRAINING_ROWS_PER_CELL = 32
 _TRAINING_STEPS = 8
+_TRIAL_SEARCHES = 200
 # More cells than any top_k, and none is empty, so a descent always ends with enough candidates.
-_BEAM = 64
+_MIN_BEAM = 64
+
+
+class _TopLevel:
+    """The top-level cells in memory. There are at most ``CellIndex.fan_out`` of them."""
+
+    def __init__(self, centres: DataFrame):
+        table = centres.toArrow().sort_by("child")
+        self.cells = table["child"].to_numpy()
+        self.sizes = table["size"].to_numpy() if "size" in table.column_names else np.ones_like(self.cells)
+        directions = unit_rows(to_matrix(table["vector"])) if table.num_rows else np.empty((0, VECTOR_SIZE))
+        self.directions = directions.astype(np.float32)
+
+    def _nearest_first(self, vectors: pa.Array) -> np.ndarray:
+        return np.argsort(-(to_matrix(vectors) @ self.directions.T), axis=1)
+
+    def enter(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Set ``cells`` to the nearest ``probes`` cells, and more until they hold four times ``top_k`` vectors."""
+
+        @F.arrow_udf(ArrayType(LongType()))
+        def nearest_cells(vectors: pa.Array, top_k: pa.Array) -> pa.Array:
+            order = self._nearest_first(vectors)
+            held_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+            chosen = (np.arange(len(self.cells)) < probes) | (held_before < 4 * top_k.to_numpy()[:, None])
+            offsets = np.concatenate([[0], np.cumsum(chosen.sum(axis=1))]).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, self.cells[order[chosen]])
+
+        return queries.withColumn("cells", nearest_cells("query_vector", "top_k"))
+
+    def probes_needed(self, members: DataFrame) -> int:
+        """How many probes find ``TARGET_RECALL`` of the ten true neighbours of some of the members."""
+        trial_share = min(1.0, _TRIAL_SEARCHES / self.sizes.sum())
+        trials = _as_queries(members.sample(trial_share, seed=0), 11).limit(2 * _TRIAL_SEARCHES).toArrow()
+        exact = nearest(members.sparkSession.createDataFrame(trials), members, _BY_CHUNK)
+        others = exact.where("similarity < 0.999999").select("query_id", "cell").toArrow()
+        probes = math.isqrt(len(self.cells)) + 3
+        if others.num_rows:
+            trial = pc.index_in(others["query_id"], trials["query_id"])
+            visits = self.cells[self._nearest_first(trials["query_vector"].take(trial))]
+            reached_after = np.argmax(visits == others["cell"].to_numpy()[:, None], axis=1) + 1
+            probes = max(probes, math.ceil(np.quantile(reached_after, TARGET_RECALL)))
+        return probes
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """An index kept in a store. Cells aim at ``cell_rows`` vectors and split into at most ``fan_out``."""
+    """An index kept in a store. Cells aim at ``cell_rows`` vectors and split into at most ``fan_out``.
+
+    Its table has a ``level`` per generation of centres (``cell``, ``child``, ``vector``, ``size``) and a
+    last one with the members (``cell``, ``chunk_id``, ``vector``), so all of it is replaced in one step.
+    """
 
     store: Store
     cell_rows: int = 1024
@@ -44,73 +96,83 @@ class CellIndex:
     def build(self, vectors: DataFrame) -> None:
         """Index the usable vectors. Copies of one vector beyond any possible answer are left out."""
         usable = vectors.where(is_usable()).selectExpr("chunk_id", "vector", "xxhash64(vector) AS fingerprint")
-        distinct = top_rows(usable, ["fingerprint", "vector"], ["chunk_id"], MAX_TOP_K + 1)
-        members = as_scratch_table(distinct.selectExpr("0L AS cell", "chunk_id", "vector"))
-        largest = members.count()
+        needed = top_rows(usable, ["fingerprint", "vector"], ["chunk_id"], MAX_TOP_K + 1)
+        in_one_cell = needed.selectExpr("0L AS cell", "chunk_id", "vector")
+        members, largest = with_summary(as_scratch_table, in_one_cell, F.count("*"))
         cell_rows = min(self.cell_rows, math.isqrt(largest) + 1)
-        levels = []
+        levels, probes = [], 0
         while not levels or (largest > 8 * self.cell_rows and len(levels) < _MAX_DEPTH):
-            centres = checkpointed(self._split_cells(members, cell_rows, len(levels)))
-            walkers = members.selectExpr("chunk_id AS query_id", "0 AS top_k", "vector AS query_vector", "array(cell) AS cells")
-            placed = (_step_down if levels else _enter)(walkers, centres, 1)
-            members = as_scratch_table(
-                placed.selectExpr("cells[0] AS cell", "query_id AS chunk_id", "query_vector AS vector")
-            )
-            sizes = members.groupBy(F.col("cell").alias("child")).agg(F.count("*").alias("size"))
-            levels.append(centres.drop("size").join(sizes, "child").withColumn("level", F.lit(len(levels))))
-            if largest > 8 * self.cell_rows:
-                largest = sizes.agg(F.max("size")).first()[0]
+            centres, members, largest = self._split_cells(members, cell_rows, len(levels))
+            if largest and not levels:
+                probes = _TopLevel(centres).probes_needed(members)
+            levels.append(centres.withColumn("level", F.lit(len(levels))))
         entries = members.withColumn("level", F.lit(len(levels)))
         for centres in levels:
             entries = entries.unionByName(centres, allowMissingColumns=True)
-        self.store["cell_index"].replace(entries, depth=len(levels))
-
-    def _split_cells(self, members: DataFrame, cell_rows: int, level: int) -> DataFrame:
-        """Centres for the children of every cell, each cell trained by one task on a bounded sample."""
-        children = f"least(ceil(count(*) / {cell_rows}), {self.fan_out}) AS children"
-        plans = Lookup(members.groupBy("cell").agg(F.count("*").alias("size"), F.expr(children)), ["cell"])
-        training = (
-            plans.join(members)
-            .withColumn("lot", F.xxhash64("chunk_id", F.lit(level)))
-            .where(f"pmod(lot, size) < {_TRAINING_ROWS_PER_CELL} * (children + 1)")
-        )
+        self.store["cell_index"].replace(entries, depth=len(levels), probes=probes)
+
+    def _split_cells(self, members: DataFrame, cell_rows: int, level: int) -> tuple[DataFrame, DataFrame, int]:
+        """The non-empty children of every cell, the members moved into them, and the largest child's size."""
+        centres = self._train_centres(members, cell_rows, level)
+        movers = _as_queries(members, 0, F.array("cell").alias("cells"))
+        if level == 0:
+            moved = _TopLevel(centres).enter(movers, probes=1)
+        else:
+            moved = _step_down(movers, centres, width=1)
+        members = as_scratch_table(moved.selectExpr("cells[0]", "query_id", "query_vector").toDF(*members.columns))
+        sizes = members.groupBy(F.col("cell").alias("child")).agg(F.count("*").alias("size"))
+        centres, largest = with_summary(checkpointed, centres.join(sizes, "child"), F.max("size"))
+        return centres, members, largest or 0
+
+    def _train_centres(self, members: DataFrame, cell_rows: int, level: int) -> DataFrame:
+        """Centres for the children of every cell. A task trains one cell, on a sample of bounded size."""
         fan_out = self.fan_out
 
         def train(sample: pa.Table) -> pa.Table:
             cell, count = sample["cell"][0].as_py(), sample["children"][0].as_py()
             points = unit_rows(to_matrix(sample.sort_by("lot")["vector"])).astype(np.float32)
             centres = refine_centres(points, points[:count], _TRAINING_STEPS)
-            ones = np.ones(len(centres), np.int64)
-            child = cell * fan_out + np.arange(len(centres))
-            return pa.table({"cell": cell * ones, "child": child, "vector": to_lists(centres), "size": ones})
+            children = cell * fan_out + np.arange(len(centres))
+            return pa.table({"cell": np.full_like(children, cell), "child": children, "vector": to_lists(centres)})
 
-        return training.groupBy("cell").applyInArrow(train, "cell BIGINT, child BIGINT, vector ARRAY<FLOAT>, size BIGINT")
+        plans = members.groupBy("cell").agg(
+            F.count("*").alias("size"), F.expr(f"least(ceil(count(*) / {cell_rows}), {fan_out}) AS children")
+        )
+        return checkpointed(
+            Lookup(plans, ["cell"])
+            .join(members)
+            .withColumn("lot", F.xxhash64("chunk_id", F.lit(level)))
+            .where(f"pmod(lot, size) < {_TRAINING_ROWS_PER_CELL} * (children + 1)")
+            .groupBy("cell")
+            .applyInArrow(train, "cell BIGINT, child BIGINT, vector ARRAY<FLOAT>")
+        )
 
     def search(self, queries: DataFrame, probes: int | None = None) -> DataFrame:
-        """Each request's best chunks among ``probes`` top-level cells; more probes find more and cost more."""
+        """Each request's best chunks within ``probes`` top-level cells; by default, as many as the build chose."""
         hits = _BY_CHUNK.rank(self._score(queries, probes))
-        return hits.selectExpr("query_id AS request_id", "rank", "chunk_id", "round(similarity, 9) AS similarity")
+        return hits.selectExpr("query_id AS request_id", "rank", "chunk_id", _RANKED_SIMILARITY)
 
     def neighbours(self, vectors: DataFrame, count: int = 5, probes: int | None = None) -> DataFrame:
         """The ``count`` most similar other chunks of every chunk with a usable vector."""
         if not 1 <= count <= MAX_TOP_K:
             raise ValueError(f"A chunk can have 1 to {MAX_TOP_K} neighbours, not {count}")
-        queries = vectors.where(is_usable()).selectExpr("chunk_id AS query_id", f"{count + 1} AS top_k", "vector AS query_vector")
+        queries = _as_queries(vectors.where(is_usable()), count + 1)
         hits = _BY_CHUNK.rank(self._score(queries, probes).where("chunk_id != query_id"), count)
-        return hits.selectExpr("query_id AS chunk_id", "rank", "chunk_id AS neighbour_id", "round(similarity, 9) AS similarity")
+        return hits.selectExpr("query_id AS chunk_id", "rank", "chunk_id AS neighbour_id", _RANKED_SIMILARITY)
 
     def _score(self, queries: DataFrame, probes: int | None) -> DataFrame:
         table = self.store["cell_index"]
-        entries, depth = table.read(), table.note("depth")
-        routed = checkpointed(_enter(queries, entries.where("level = 0"), probes))
-        for level in range(1, depth):
-            routed = checkpointed(_step_down(routed, entries.where(F.col("level") == level), max(_BEAM, probes or 0)))
-        leaves = entries.where(F.col("level") == depth).select("cell", "chunk_id", "vector")
-        # The leaves are sorted by cell, so a short list of cells lets the scan skip all the others.
+        entries, notes = table.read(), table.snapshot().notes
+        *centres, members = (entries.where(F.col("level") == level) for level in range(notes["depth"] + 1))
+        probes = probes or notes["probes"]
+        routed = as_scratch_table(_TopLevel(centres[0]).enter(queries, probes))
+        for below in centres[1:]:
+            routed = as_scratch_table(_step_down(routed, below, max(_MIN_BEAM, 2 * probes)))
+        # The members are sorted by cell, so a short list of cells lets the scan skip all the others.
         visited = routed.select(F.explode("cells")).distinct().limit(_MAX_LISTED_CELLS + 1).toArrow()[0].to_pylist()
         if 0 < len(visited) <= _MAX_LISTED_CELLS:
-            leaves = leaves.where(f"cell IN ({', '.join(map(str, visited))})")
-        return score_in_cells(routed, leaves, _BY_CHUNK)
+            members = members.where(f"cell IN ({', '.join(map(str, visited))})")
+        return score_in_cells(routed, members.select("cell", "chunk_id", "vector"), _BY_CHUNK)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> DataFrame:
@@ -124,28 +186,13 @@ def recall(found: DataFrame, exact: DataFrame) -> DataFrame:
     )
 
 
-def _enter(queries: DataFrame, top_level: DataFrame, probes: int | None) -> DataFrame:
-    """Set ``cells`` to the nearest top-level cells: ``probes`` of them, or enough to hold 4 x ``top_k`` vectors."""
-    top = top_level.select("child", "size", "vector").toArrow().sort_by("child")
-    if top.num_rows == 0:
-        return queries.withColumn("cells", F.array().cast("array<bigint>")).limit(0)
-    cells, sizes = top["child"].to_numpy(), top["size"].to_numpy()
-    centres = unit_rows(to_matrix(top["vector"])).astype(np.float32)
-    probes = probes or math.isqrt(len(cells)) + 3
-
-    @F.arrow_udf(ArrayType(LongType()))
-    def nearest_cells(vectors: pa.Array, top_k: pa.Array) -> pa.Array:
-        order = np.argsort(-(to_matrix(vectors) @ centres.T), axis=1)
-        held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-        chosen = (np.arange(len(cells)) < probes) | (held_before < 4 * top_k.to_numpy()[:, None])
-        offsets = np.concatenate([[0], np.cumsum(chosen.sum(axis=1))]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, cells[order[chosen]])
-
-    return queries.withColumn("cells", nearest_cells("query_vector", "top_k"))
+def _as_queries(vectors: DataFrame, top_k: int, *more: Column) -> DataFrame:
+    return vectors.select(*map(F.expr, ["chunk_id AS query_id", f"{top_k} AS top_k", "vector AS query_vector"]), *more)
 
 
 def _step_down(queries: DataFrame, centres: DataFrame, width: int) -> DataFrame:
     """Replace each query's ``cells`` by the nearest ``width`` of their children."""
-    scored = score_in_cells(queries.withColumn("top_k", F.lit(width)), centres.select("cell", "child", "vector"), _BY_CHILD)
+    candidates = centres.select("cell", "child", "vector")
+    scored = score_in_cells(queries.withColumn("top_k", F.lit(width)), candidates, _BY_CHILD)
     children = _BY_CHILD.rank(scored, width).groupBy("query_id").agg(F.collect_list("child").alias("cells"))
     return queries.drop("cells").join(children, "query_id")

@@ -19,14 +19,23 @@ from drivelake.schemas import VECTOR_SIZE
 from drivelake.search.encoders import Encoder
 
 # What precedes each number that is read from a description, and the greatest value worth telling apart.
-_NUMBERS = {"Speed: mean=": 160, "std=": 40, "max=": 160, "min=": 160, "CAN throttle: mean=": 1, "CAN brake: mean=": 0.5}
+_NUMBERS = {
+    "Speed: mean=": 160,
+    "std=": 40,
+    "max=": 160,
+    "min=": 160,
+    "CAN throttle: mean=": 1,
+    "CAN brake: mean=": 0.5,
+}
 _KNOTS = 12
 _TERMS = len(_NUMBERS) * _KNOTS + 1
 
 
 def _numbers(text: Column) -> Column:
-    found = (F.regexp_extract(text, rf"{label}(\d+\.\d+)", 1).try_cast("double") / top for label, top in _NUMBERS.items())
-    return F.array(*found)
+    def after(label: str) -> Column:
+        return F.regexp_extract(text, rf"{label}(\d+\.\d+)", 1).try_cast("double")
+
+    return F.array(*(after(label) / top for label, top in _NUMBERS.items()))
 
 
 def _terms(numbers: np.ndarray) -> np.ndarray:

@@ -30,13 +30,14 @@ def request_outcome() -> Column:
 
 
 def _with_valid_top_k(requests: DataFrame) -> DataFrame:
-    queries = requests.withColumns({"query_id": F.col("request_id"), "top_k": F.coalesce("top_k", F.lit(DEFAULT_TOP_K))})
+    queries = requests.withColumnRenamed("request_id", "query_id").fillna({"top_k": DEFAULT_TOP_K})
     return queries.where(F.col("top_k").between(1, MAX_TOP_K))
 
 
 def vector_queries(requests: DataFrame) -> DataFrame:
     """The requests that can be answered from their own ``q_vector``."""
-    return _with_valid_top_k(requests).where(is_usable("q_vector")).selectExpr("query_id", "top_k", "q_vector AS query_vector")
+    accepted = _with_valid_top_k(requests).where(is_usable("q_vector"))
+    return accepted.selectExpr("query_id", "top_k", "q_vector AS query_vector")
 
 
 def text_queries(requests: DataFrame, encoder: Encoder) -> DataFrame:

@@ -9,6 +9,8 @@ from drivelake.operators.lookup import Lookup
 
 def readings_of_hits(grid: ChunkGrid, hits: DataFrame, can: DataFrame) -> DataFrame:
     """Every CAN row inside a chunk that was hit, once, with the number of ``requests`` and their ``best_rank``."""
-    found = hits.groupBy(*grid.window_key, "chunk_id").agg(F.count("*").alias("requests"), F.min("rank").alias("best_rank"))
+    found = hits.groupBy(*grid.window_key, "chunk_id").agg(
+        F.count("*").alias("requests"), F.min("rank").alias("best_rank")
+    )
     readings = Lookup(found, grid.window_key).join(grid.in_windows(can))
     return readings.select("ts", "vehicle_id", "signal", "value", "chunk_id", "requests", "best_rank")

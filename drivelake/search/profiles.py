@@ -13,6 +13,7 @@ from drivelake.session import checkpointed
 
 MIN_PROFILE_SECONDS = 50
 
+_PROBE_KEY = ["probe_vehicle_id", "probe_chunk_id"]
 _MATCH = "probe_vehicle_id STRING, probe_chunk_id INT, distance DOUBLE"
 
 
@@ -55,11 +56,10 @@ def similar_profiles(gps: DataFrame, probes: int = 5, matches: int = 10) -> Data
         distances = np.array([_warping_distances(probe, curves) for probe in chosen["profile"].to_numpy()])
         probe = np.tile(np.arange(chosen.num_rows), len(curves))
         fields = [chosen[name].take(probe).combine_chunks() for name in ("vehicle_id", "chunk_id")]
-        pairs = pa.StructArray.from_arrays([*fields, distances.T.ravel()], ["probe_vehicle_id", "probe_chunk_id", "distance"])
+        pairs = pa.StructArray.from_arrays([*fields, distances.T.ravel()], [*_PROBE_KEY, "distance"])
         return pa.ListArray.from_arrays(np.arange(len(curves) + 1, dtype=np.int32) * chosen.num_rows, pairs)
 
     compared = profiles.select("vehicle_id", "chunk_id", F.inline_outer(compare("profile")))
-    probe_key = ["probe_vehicle_id", "probe_chunk_id"]
     order = [F.round("distance", 6), "vehicle_id", "chunk_id"]
-    nearest = top_rows(compared.where("vehicle_id != probe_vehicle_id"), probe_key, order, matches)
-    return nearest.select(*probe_key, "rank", "vehicle_id", "chunk_id", "distance")
+    nearest = top_rows(compared.where("vehicle_id != probe_vehicle_id"), _PROBE_KEY, order, matches)
+    return nearest.select(*_PROBE_KEY, "rank", "vehicle_id", "chunk_id", "distance")

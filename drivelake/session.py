@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder where jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SUMMARY_WAIT_S = 60
 
 # These settings only affect speed: every job gives the same result in any session.
 SESSION_SETTINGS = {
@@ -86,8 +88,13 @@ def as_scratch_table(rows: DataFrame) -> DataFrame:
 
 def with_summary[T](action: Callable[[DataFrame], T], rows: DataFrame, summary: Column) -> tuple[T, Any]:
     """Run an action that computes ``rows``, and take one aggregate over them in the same pass."""
-    observation = Observation()
-    return action(rows.observe(observation, summary.alias("summary"))), observation.get["summary"]
+    observation, observed = Observation(), []
+    result = action(rows.observe(observation, summary.alias("summary")))
+    # The value comes over Spark's event bus, which drops events when overloaded; never wait for ever.
+    waiter = threading.Thread(target=lambda: observed.append(observation.get["summary"]), daemon=True)
+    waiter.start()
+    waiter.join(_SUMMARY_WAIT_S)
+    return result, observed[0] if observed else rows.select(summary).first()[0]
 
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

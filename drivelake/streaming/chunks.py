@@ -18,22 +18,25 @@ from drivelake.session import side_by_side
 from drivelake.sources.store import Store
 from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, start
 
+_Revise = Callable[[Revision, DataFrame, DataFrame], None]
+
 
 def _follow_logs(
-    store: Store, job: str, gps: Feed, can: Feed, revise: Callable[[Revision, DataFrame, DataFrame], None], trigger: Trigger
+    store: Store, job: str, gps: Feed, can: Feed, revise: _Revise, trigger: Trigger
 ) -> list[StreamingQuery]:
     """Append both feeds to the logs, and call ``revise`` with each batch's revision and the logs it needs.
 
     The job owns the store's logs: a second job that appended the same feeds would double their rows.
     """
     fixes, readings = gps.stream(), can.stream()
-    both = fixes.withColumn("is_fix", F.lit(True)).unionByName(readings.withColumn("is_fix", F.lit(False)), allowMissingColumns=True)
+    both = fixes.withColumn("is_fix", F.lit(True)).unionByName(readings, allowMissingColumns=True)
     spans = store[f"{job}_spans"]
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(spans):
             return
-        new_gps, new_can = batch.rows.where("is_fix").select(fixes.columns), batch.rows.where("NOT is_fix").select(readings.columns)
+        new_gps = batch.rows.where("is_fix").select(fixes.columns)
+        new_can = batch.rows.where("is_fix IS NULL").select(readings.columns)
         revision, _, _ = side_by_side(
             store.spark,
             lambda: Revision(spans, new_gps, new_can),
@@ -64,6 +67,7 @@ def maintain_vectors(
 
     def revise(revision: Revision, all_gps: DataFrame, all_can: DataFrame) -> None:
         stored = table.read()
-        refresh_vectors(store, describe(revision.summaries(all_gps, all_can, stored)), encoder, revision.outdated(stored))
+        described = describe(revision.summaries(all_gps, all_can, stored))
+        refresh_vectors(store, described, encoder, revision.outdated(stored))
 
     return _follow_logs(store, "chunk_embeddings", gps, can, revise, trigger)

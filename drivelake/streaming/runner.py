@@ -1,6 +1,7 @@
 """What all streaming jobs share: their input folders, and applying each batch to a table exactly once."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from types import MappingProxyType
 
@@ -18,6 +19,8 @@ Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 MAX_BATCH_BYTES = 64 << 30
 
+_STATE_PARTS = "spark.sql.shuffle.partitions"
+
 
 def file_reader(spark: SparkSession) -> DataStreamReader:
     """A reader with batches of bounded size that, unlike Spark's default, does not skip files a week old."""
@@ -87,6 +90,22 @@ def start(
     )
 
 
+@contextmanager
+def _state_parts_per_core(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, give a new stream's state one part per core instead of 200.
+
+    Every part is committed in every batch, and their number is fixed when the stream first starts.
+    """
+    is_unset = spark.conf.get(_STATE_PARTS, None) is None
+    if is_unset:
+        spark.conf.set(_STATE_PARTS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_STATE_PARTS)
+
+
 def start_stateful(
     store: Store, table_name: str, stream: DataFrame, trigger: Trigger, keys: Sequence[str] = (), keep: str = "true"
 ) -> StreamingQuery:
@@ -103,7 +122,8 @@ def start_stateful(
         else:
             batch.append(table, batch.rows.where(keep))
 
-    return start(store, table_name, stream, apply, trigger, "update" if keys else "append")
+    with _state_parts_per_core(store.spark):
+        return start(store, table_name, stream, apply, trigger, "update" if keys else "append")
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

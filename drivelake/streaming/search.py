@@ -13,14 +13,17 @@ from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, st
 _ANSWERS = "query_id BIGINT, top_k INT, rank INT, chunk_id BIGINT, similarity DOUBLE"
 
 
-def standing_search(store: Store, vectors: Feed, requests: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+def standing_search(
+    store: Store, vectors: Feed, requests: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> list[StreamingQuery]:
     """Keep each request's best chunks so far. Only a batch's own vectors are scored; unusable ones are quarantined."""
     table, ranking = store["standing_answers"], Ranking(["chunk_id"])
     table.declare(_ANSWERS)
 
     def apply(batch: Batch) -> None:
         checked = batch.rows.withColumn("reason", vector_status())
-        challengers = nearest(vector_queries(requests), checked.where("reason = 'ok'").select("chunk_id", "vector"), ranking)
+        usable = checked.where("reason = 'ok'").select("chunk_id", "vector")
+        challengers = nearest(vector_queries(requests), usable, ranking)
         side_by_side(
             store.spark,
             lambda: batch.replace(table, ranking.rank(table.read().unionByName(challengers))),

@@ -26,22 +26,30 @@ _MERGES = {"fixes": F.sum, "speeds": F.sum, "speed_sum": F.sum, "speed_max": F.m
 def _sessions_of(gps: DataFrame, max_gap_s: int) -> DataFrame:
     speed = finite_or_null("speed")
     times = gps.where(has_key()).groupBy("vehicle_id", "ts")
-    totals = times.agg(F.count("*").alias("fixes"), F.count(speed).alias("speeds"), F.sum(speed).alias("speed_sum"), F.max(speed).alias("speed_max"))
+    totals = times.agg(
+        F.count("*").alias("fixes"),
+        F.count(speed).alias("speeds"),
+        F.sum(speed).alias("speed_sum"),
+        F.max(speed).alias("speed_max"),
+    )
     return find_runs(totals, ["vehicle_id"], max_gap_s, {name: (F.col(name), merge) for name, merge in _MERGES.items()})
 
 
-def maintain_sessions(store: Store, gps: Feed, trigger: Trigger = UNTIL_CAUGHT_UP, max_gap_s: int = TRIP_GAP_S) -> list[StreamingQuery]:
+def maintain_sessions(
+    store: Store, gps: Feed, trigger: Trigger = UNTIL_CAUGHT_UP, max_gap_s: int = TRIP_GAP_S
+) -> list[StreamingQuery]:
     """Keep ``sessions`` current: a batch's sessions absorb the stored ones within ``max_gap_s`` of them."""
     table = store["sessions"]
     table.declare(_SCHEMA)
 
     def apply(batch: Batch) -> None:
         arrived = checkpointed(_sessions_of(batch.rows, max_gap_s))
-        reach = arrived.groupBy("vehicle_id").agg(
+        reach = arrived.groupBy(F.col("vehicle_id").alias("vehicle")).agg(
             F.expr(f"min(start_ts) - INTERVAL {max_gap_s} SECONDS AS earliest"),
             F.expr(f"max(end_ts) + INTERVAL {max_gap_s} SECONDS AS latest"),
         )
-        near = table.read().join(reach, "vehicle_id").where("end_ts >= earliest AND start_ts <= latest").select(arrived.columns)
+        in_reach = F.expr("vehicle_id = vehicle AND end_ts >= earliest AND start_ts <= latest")
+        near = table.read().join(reach, in_reach, "semi")
         merged = merge_spans(near.union(arrived), ["vehicle_id"], max_gap_s, _MERGES)
         batch.upsert(table, merged, ["vehicle_id", "start_ts"], removed=near)
 

@@ -69,7 +69,9 @@ def minute_statistics(store: Store, can: Feed, trigger: Trigger = UNTIL_CAUGHT_U
     ]
 
 
-def brake_positions(store: Store, gps: Feed, can: Feed, clock: Feed, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+def brake_positions(
+    store: Store, gps: Feed, can: Feed, clock: Feed, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> list[StreamingQuery]:
     """Append to ``brake_positions`` each hard brake reading with the fixes of the second before it.
 
     A reading without a fix is written once no fix can come any more. Rows tell the time while they

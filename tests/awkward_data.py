@@ -18,6 +18,9 @@ from tests.support import arrow_table
 
 NAN, INF = math.nan, math.inf
 ODD_VEHICLE = "a/b~c=d+e%20*'試"
+DAY = datetime(2024, 3, 10)
+VEHICLES = [None, "", "car", "car ", ODD_VEHICLE, "old", "x' OR 'a'='a"]
+TEXTS = ["Fast road 80", "slow JAM, slow", "road_jam-80", "停車", "", None, "\u0130 \u212a \u017f road"]
 
 # Vehicle, start, seconds, fixes per second, latitude and longitude.
 DRIVES = [
@@ -47,7 +50,14 @@ def _drive(rng: random.Random, vehicle, start, seconds, rate, lat, lon):
         if step >= 0 and not (100 < second < 110 or 130 < second < 142 or 420 <= second < 560):
             yield "gps", (ts, vehicle, round(lat, 6), round(lon, 6), speed, round(heading, 1))
         steering = 7.5 if 60 < second < 125 else round(rng.gauss(0, 20), 1)
-        signals = {"speed": speed, "throttle": throttle, "brake": brake, "steering": steering, "engine_rpm": 800.1, "Speed": NAN}
+        signals = {
+            "speed": speed,
+            "throttle": throttle,
+            "brake": brake,
+            "steering": steering,
+            "engine_rpm": 800.1,
+            "Speed": NAN,
+        }
         for signal, value in signals.items():
             if not (signal == "brake" and 86 < second < 96 or 600 <= second < 730):
                 yield "can", (ts + timedelta(seconds=2 if vehicle == "Car" else 0.1), vehicle, signal, value)
@@ -77,8 +87,18 @@ def _uploads(rng: random.Random) -> list[tuple]:
         ("car", "gps.csv", start, "lat,lon,speed,heading\n" + body(4, 200)),
         ("car", "gps.csv", start + timedelta(seconds=150), "lon,Latitude,spd\r\n" + body(3, 90, "\r\n") + "\r\n"),
         ("car", "can.csv", start, "note,steering,throttle,brake,speed\n" + body(5, 2500)),
-        (ODD_VEHICLE, "gps.csv", datetime(2024, 3, 10, 1, 59), "\ufeff\n  \nlat,latitude,Speed,speed\n,35,1,2\n\n" + body(4, 130)),
-        (ODD_VEHICLE * 5, "can.csv", start, 'speed,"brake",speed,x\n 1e2 ,"+.5",9,"a,""b"", c"\nNA,N/A\n5.\n,,,\nnull,NaN,x'),
+        (
+            ODD_VEHICLE,
+            "gps.csv",
+            datetime(2024, 3, 10, 1, 59),
+            "\ufeff\n  \nlat,latitude,Speed,speed\n,35,1,2\n\n" + body(4, 130),
+        ),
+        (
+            ODD_VEHICLE * 5,
+            "can.csv",
+            start,
+            'speed,"brake",speed,x\n 1e2 ,"+.5",9,"a,""b"", c"\nNA,N/A\n5.\n,,,\nnull,NaN,x',
+        ),
         ("", "gps.csv", None, "LAT, lon,other\n" + body(3, 70)),
         (None, "can.csv", None, "brake\n0.1\n0.2\n"),
         ("bad", "can.csv", start, "speed,brake\n1,2\n1d,2\nInfinity,0x1\n1,2,3\n"),
@@ -93,7 +113,9 @@ def _uploads(rng: random.Random) -> list[tuple]:
         ("other", "old~can.csv", start, "speed\n1\n"),
         ("other", "../can.csv.gz", start, "speed\n1\n"),
     ]
-    return [(number, *file[:3], datetime(2024, 4, 1 + number % 2), file[3]) for number, file in enumerate(files + files[:1])]
+    return [
+        (number, *file[:3], datetime(2024, 4, 1 + number % 2), file[3]) for number, file in enumerate(files + files[:1])
+    ]
 
 
 def parquet_bytes(**columns) -> bytes:
@@ -104,10 +126,9 @@ def parquet_bytes(**columns) -> bytes:
 
 def _chunk_files() -> list[tuple]:
     times = [datetime(2023, 3, 12, 2, 30, second) for second in range(3)]
-    full = parquet_bytes(
-        can_throttle_mean=[0.125] * 3, can_engine_rpm_mean=[NAN] * 3, can_brake_std=[1.0] * 3, ts=times,
-        lat=[1.0, 2.0, 4.0], lon=[5.0, None, 5.5], speed=[1.0, NAN, 3.0], heading=[350.0, 10.0, None],
-    )
+    signals = {"can_throttle_mean": [0.125] * 3, "can_engine_rpm_mean": [NAN] * 3, "can_brake_std": [1.0] * 3}
+    fixes = {"lat": [1.0, 2.0, 4.0], "lon": [5.0, None, 5.5], "speed": [1.0, NAN, 3.0], "heading": [350.0, 10.0, None]}
+    full = parquet_bytes(**signals, ts=times, **fixes)
     files = [
         ("car", "chunk_0.parquet", full),
         (ODD_VEHICLE, "chunk_007.parquet", parquet_bytes(ts=times)),
@@ -121,59 +142,73 @@ def _chunk_files() -> list[tuple]:
 
 
 def _vectors(rng: random.Random, count: int) -> list:
-    centres = [[rng.gauss(0, 1) for _ in range(384)] for _ in range(4)]
+    """Every kind of unusable vector, then clustered ones, the first of them four times."""
+    centres = [[math.sin(position * wave) for position in range(384)] for wave in (1, 2, 3, 4)]
     good = [[x + rng.gauss(0, 0.3) for x in rng.choice(centres)] for _ in range(count)]
-    return [None, [], [1.0] * 383, [0.0] * 384, *([fault, *good[0][1:]] for fault in (NAN, None, -INF)), *good, *[good[0]] * 3]
+    not_finite = [[fault, *good[0][1:]] for fault in (NAN, None, -INF)]
+    return [None, [], [1.0] * 383, [0.0] * 384, *not_finite, *good, *[good[0]] * 3]
+
+
+def _archived_chunk(rng: random.Random, number: int, vector) -> tuple:
+    speed, size = rng.choice([None, NAN, 19.9, 20.0, 70.0, 70.0]), rng.choice([None, 29, 30, 60, 60])
+    times = rng.choice([None, DAY, DAY]), DAY + timedelta(seconds=rng.choice([-1, 0, 59.9, 60]))
+    described = 1000 - number, f"chunk_{number}.parquet", rng.choice(TEXTS), vector
+    return (*described, speed, 1.0, 0.1, 0.1, size, *times, rng.choice(VEHICLES))
+
+
+def _log_request(rng: random.Random, number: int) -> tuple:
+    readable = ["2024-03-10", "2024-03-10T02:00:30", "2024-03-10 02:01:00.5+09:00", "1969-12-31T23:59:59Z"]
+    bounds = [None, "", *readable, "2024-02-30", "soon"]
+    log = rng.choice([None, "gps_log", "can_log", "can_log", "GPS_LOG"])
+    limit = rng.choice([None, 0, 1, 70, 400, 10_000, 10_001])
+    return number, log, rng.choice(VEHICLES), rng.choice(bounds), rng.choice(bounds + [None] * 4), limit
+
+
+def _frame(rng: random.Random) -> tuple:
+    size = rng.choice([0, 2, 3, 4, 8, 8, 8, 9])
+    reply = (bytes([size, rng.choice([0x41, 0x41, 0x7F]), rng.randrange(4)]) + rng.randbytes(6))[:size]
+    payload = rng.choice([None, rng.randbytes(size), *[reply] * 4])
+    declared_size = rng.choice([size] * 5 + [8])
+    return rng.choice([DAY, DAY, DAY, None]), rng.choice(VEHICLES), rng.choice([1, 2, 3]), declared_size, payload
+
 
+def _signal_definitions() -> list[tuple]:
+    fields = [(0, 32), (7, 32), (32, 32), (63, 1), (3, 14), (0, 33), (8, 0), (60, 8), (-1, 8)]
+    plain = [
+        (f"s{start}_{bits}_{big}_{signed}", 1, None, start, bits, big, signed, 0.5, -3.0, None)
+        for start, bits in fields
+        for big in (True, False)
+        for signed in (True, False)
+    ]
+    parameters = [("b", 0, 8), ("B", 0, 16), ("c", 1, 40), ("d", 2, 8)]
+    return plain + [(name, 2, pid, 24, bits, True, False, 2.0, 1.0, "") for name, pid, bits in parameters]
 
-def awkward_tables() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
-    logs = {"gps": [], "can": []}
+
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    rng, logs = random.Random(seed), {"gps": [], "can": []}
     for drive in DRIVES:
         for kind, row in _drive(rng, *drive):
             logs[kind].extend(_spoil(rng, row))
-    day = datetime(2024, 3, 10)
-    logs["can"].append((day, "bus only", "speed", 1.0, day))
-    logs["gps"].append((day + timedelta(seconds=7), "Car", 35.0, 139.0, 1.0, 1.0, datetime(2024, 3, 30)))
-    vectors, texts = _vectors(rng, 70), ["Fast road 80", "slow JAM, slow", "road_jam-80", "停車", "", None, "İ K ſ road"]
-    bounds = [None, "", "2024-03-10", "2024-03-10T02:00:30", "2024-03-10 02:01:00.5+09:00", "1969-12-31T23:59:59Z", "2024-02-30", "soon"]
-    vehicles = [None, "", "car", "car ", ODD_VEHICLE, "old", "x' OR 'a'='a"]
-    fields = [(0, 32), (7, 32), (32, 32), (63, 1), (3, 14), (0, 33), (8, 0), (60, 8), (-1, 8)]
+    moves_the_grid = (DAY + timedelta(seconds=7), "Car", 35.0, 139.0, 1.0, 1.0, datetime(2024, 3, 30))
+    top_ks, chunk_numbers = [None, 0, 1, 3, 50, 50, 51], [None, -1, 0, 0, 1, 5, 11, 99]
     return {
-        "gps_log": logs["gps"],
-        "can_log": logs["can"],
+        "gps_log": [*logs["gps"], moves_the_grid],
+        "can_log": [*logs["can"], (DAY, "bus only", "speed", 1.0, DAY)],
         "csv_uploads": _uploads(rng),
         "chunk_files": _chunk_files(),
-        "chunk_vectors": [
-            (1000 - number, f"chunk_{number}.parquet", rng.choice(texts), vector, rng.choice([None, NAN, 19.9, 20.0, 70.0]), 1.0, 0.1, 0.1,
-             rng.choice([None, 29, 30, 60]), rng.choice([None, day, day]), day + timedelta(seconds=rng.choice([-1, 0, 59.9, 60])), rng.choice(vehicles))
-            for number, vector in enumerate(vectors[:10] + vectors[-36:])
-        ],
-        "search_requests": [
-            (number, rng.choice(texts), rng.choice([None, 0, 1, 3, 50, 50, 51]), vector) for number, vector in enumerate(vectors[:40])
-        ],
-        "log_requests": [
-            (number, rng.choice([None, "gps_log", "can_log", "can_log", "GPS_LOG"]), rng.choice(vehicles), rng.choice(bounds),
-             rng.choice(bounds + [None] * 4), rng.choice([None, 0, 1, 70, 400, 10_000, 10_001]))
-            for number in range(120)
-        ],
-        "chunk_requests": [(number, rng.choice(vehicles), rng.choice([None, -1, 0, 0, 1, 5, 11, 99])) for number in range(50)],
+        "chunk_vectors": [_archived_chunk(rng, n, vector) for n, vector in enumerate(_vectors(rng, 36))],
+        "search_requests": [(n, rng.choice(TEXTS), rng.choice(top_ks), v) for n, v in enumerate(_vectors(rng, 30))],
+        "log_requests": [_log_request(rng, n) for n in range(120)],
+        "chunk_requests": [(n, rng.choice(VEHICLES), rng.choice(chunk_numbers)) for n in range(50)],
         "scene_labels": [
             (1, "car", datetime(2000, 1, 1), datetime(2030, 1, 1), "urban"),
             (2, "car", datetime(2024, 3, 10, 2, 0, 37), datetime(2024, 3, 10, 2, 3, 37), "idle"),
             (3, "car", datetime(2024, 3, 11), datetime(2024, 3, 1), "reversed"),
-            (4, "car", day, None, "open"),
+            (4, "car", DAY, None, "open"),
             (5, ODD_VEHICLE, datetime(2024, 3, 21), datetime(2024, 3, 22), "winding"),
         ],
-        "can_frames": [
-            (rng.choice([day, day, day, None]), rng.choice(vehicles), rng.choice([1, 2, 3]), rng.choice([size] * 5 + [8]),
-             rng.choice([None, *[(bytes([size, rng.choice([0x41, 0x41, 0x7F]), rng.randrange(4)]) + rng.randbytes(6))[:size]] * 4, rng.randbytes(size)]))
-            for size in rng.choices([0, 2, 3, 4, 8, 8, 8, 9], k=400)
-        ],
-        "signal_defs": [
-            (f"s{start}_{bits}_{big}_{signed}", 1, None, start, bits, big, signed, 0.5, -3.0, None)
-            for start, bits in fields for big in (True, False) for signed in (True, False)
-        ] + [(name, 2, pid, 24, bits, True, False, 2.0, 1.0, "") for name, pid, bits in [("b", 0, 8), ("B", 0, 16), ("c", 1, 40), ("d", 2, 8)]],
+        "can_frames": [_frame(rng) for _ in range(400)],
+        "signal_defs": _signal_definitions(),
     }
 
 

@@ -1,25 +1,17 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from drivelake.session import create_session
 from drivelake.sources.store import Store
 from tests.awkward_data import awkward_tables, write_data_set
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A plain session in a zone with daylight saving, which no result may depend on."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    """A session in a zone with daylight saving, which no result may depend on."""
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
+    session = create_session("local[*]", {**settings, "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -93,7 +93,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def unit_vectors(table: pa.Table, key: str, column: str) -> tuple[np.ndarray, np.ndarray]:
     """The keys and the vectors, scaled to length 1, of the rows with a usable vector."""
-    rows = [(k, np.array(v, float)) for k, v in zip(table[key].to_pylist(), table[column].to_pylist()) if v and len(v) == 384]
+    rows = [
+        (k, np.array(v, float))
+        for k, v in zip(table[key].to_pylist(), table[column].to_pylist())
+        if v and len(v) == 384
+    ]
     keys, vectors = zip(*((k, v / np.linalg.norm(v)) for k, v in rows if np.isfinite(v).all() and v.any()))
     return np.array(keys), np.array(vectors)
 
@@ -127,5 +131,6 @@ def crashing_before_publish(table_name: str):
             raise Crash(table_name)
         publish(table, base, schema, folders, notes)
 
-    with mock.patch.object(Table, "publish", failing), pytest.raises((Crash, StreamingQueryException), match=table_name):
+    crash = pytest.raises((Crash, StreamingQueryException), match=table_name)
+    with mock.patch.object(Table, "publish", failing), crash:
         yield

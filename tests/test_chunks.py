@@ -75,20 +75,27 @@ def test_a_description_of_one_fix_without_readings(spark):
 
 
 def test_motion_across_north_and_longitude_180(spark):
-    gps, _ = logs(spark, [fix(0, lat=0.0, lon=179.999, heading=350.0), fix(1, lat=0.0, lon=-179.999, heading=10.0), fix(60)])
+    gps, _ = logs(
+        spark, [fix(0, lat=0.0, lon=179.999, heading=350.0), fix(1, lat=0.0, lon=-179.999, heading=10.0), fix(60)]
+    )
     assert tuples(chunk_motion(gps))[0][2:] == pytest.approx((0, math.cos(math.radians(10)), 0.002, 222.38985))
 
 
 def test_a_spectrum_finds_a_rhythm_whatever_its_offset(spark):
     waves = [reading(n, "steering", 500 + math.sin(2 * math.pi * n / 10)) for n in range(60)]
     flat = [reading(n, "speed", 0.1) for n in range(60)]
-    spectra = tuples(chunk_spectrum(*logs(spark, [fix(0), fix(60)], waves + flat)), "signal", "power_low", "power_mid", "peak_hz")
+    spectra = tuples(
+        chunk_spectrum(*logs(spark, [fix(0), fix(60)], waves + flat)), "signal", "power_low", "power_mid", "peak_hz"
+    )
     assert spectra == [("speed", 0, 0, None), ("steering", 0, pytest.approx(15), 0.1)]
 
 
 def test_sliding_windows_whose_step_does_not_divide_their_length(spark):
-    found = sliding_features(*logs(spark, map(fix, range(22)), [reading(n, value=float(n)) for n in range(22)]), length=10, step=4)
-    assert tuples(found, "window_start", "num_rows", "can_speed_mean") == [(START_SEC + s, 10, s + 4.5) for s in (0, 4, 8)]
+    found = sliding_features(
+        *logs(spark, map(fix, range(22)), [reading(n, value=float(n)) for n in range(22)]), length=10, step=4
+    )
+    result = tuples(found, "window_start", "num_rows", "can_speed_mean")
+    assert result == [(START_SEC + s, 10, s + 4.5) for s in (0, 4, 8)]
 
 
 def test_a_fleet_too_large_to_broadcast_gives_the_same_chunks(spark, awkward_dir, setting):
@@ -103,7 +110,8 @@ def test_stored_chunks_are_in_time_order_and_a_rebuild_leaves_none_behind(spark,
     assert indexing.build_chunks(store, *logs(spark, map(fix, range(180, -1, -1)), [reading(0, "yaw_rate")])) == 3
     (file,) = Path(store["chunks/rows"].path).glob("*/*.parquet")
     assert pq.ParquetFile(file).read()["sec"].to_pylist() == list(range(START_SEC, START_SEC + 180))
-    assert tuples(store["chunks/summaries"].read().selectExpr("inline(signals)"), "signal", "max") == [("yaw_rate", 1.0)]
+    result = tuples(store["chunks/summaries"].read().selectExpr("inline(signals)"), "signal", "max")
+    assert result == [("yaw_rate", 1.0)]
     assert indexing.build_chunks(store, *logs(spark, map(fix, range(31))), length=30) == 1
     assert tuples(serving.list_chunks(store), "chunk_file") == [("chunk_0.parquet",)]
     assert store["chunks/rows"].read().count() == 30

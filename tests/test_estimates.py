@@ -14,7 +14,8 @@ from tests.support import connect, frame, reading, tuples
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
     groups = connect(data_dir).sql("""
-        SELECT signal, vehicle_id, list(value) FROM can_log WHERE vehicle_id IS NOT NULL AND signal IS NOT NULL AND isfinite(value)
+        SELECT signal, vehicle_id, list(value) FROM can_log
+        WHERE vehicle_id IS NOT NULL AND signal IS NOT NULL AND isfinite(value)
         GROUP BY GROUPING SETS ((signal, vehicle_id), (signal))""")
     values = {(signal, vehicle): np.array(numbers) for signal, vehicle, numbers in groups.fetchall()}
     found = tuples(signals.signal_quantiles_approx(spark, data_dir))
@@ -35,23 +36,30 @@ def test_covered_cells_are_close_and_blind_to_repeats(spark, request, data):
     expected, seen = [], set()
     for day, cells in days.fetchall():
         seen.update(cells)
-        expected.append((day, len(cells), *(pytest.approx(len(distinct), rel=0.04, abs=3) for distinct in (set(cells), seen))))
+        expected.append(
+            (day, len(cells), *(pytest.approx(len(distinct), rel=0.04, abs=3) for distinct in (set(cells), seen)))
+        )
     found = tuples(tracks.covered_cells_approx(spark, data_dir))
     assert found == expected
     gps = read_table(spark, data_dir, "gps_log")
-    assert [row[2:] for row in tuples(places.covered_cells(gps.union(gps).repartition(7)))] == [row[2:] for row in found]
+    result = [row[2:] for row in tuples(places.covered_cells(gps.union(gps).repartition(7)))]
+    assert result == [row[2:] for row in found]
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_the_pedal_fit_equals_least_squares(spark, request, data):
     data_dir = request.getfixturevalue(data)
     limits = {"throttle": 1, "brake": 1, "speed": 300}
-    means = ", ".join(f"avg(value) FILTER (signal = '{name}' AND {within('value', top)}) AS {name}" for name, top in limits.items())
+    means = ", ".join(
+        f"avg(value) FILTER (signal = '{name}' AND {within('value', top)}) AS {name}" for name, top in limits.items()
+    )
     samples = connect(data_dir).sql(f"""
         WITH s AS (SELECT vehicle_id, sec, {means} FROM {timed("can_log")} GROUP BY ALL)
         SELECT s.vehicle_id, list([1, s.throttle, s.brake, s.speed, (n.speed - p.speed) / 2]) FROM s
-        JOIN s p ON p.vehicle_id = s.vehicle_id AND p.sec = s.sec - 1 JOIN s n ON n.vehicle_id = s.vehicle_id AND n.sec = s.sec + 1
-        WHERE s.speed > 0 AND s.throttle + s.brake + n.speed + p.speed IS NOT NULL GROUP BY 1 HAVING count(*) >= 30 ORDER BY 1""")
+        JOIN s p ON p.vehicle_id = s.vehicle_id AND p.sec = s.sec - 1 JOIN s n
+        ON n.vehicle_id = s.vehicle_id AND n.sec = s.sec + 1
+        WHERE s.speed > 0 AND s.throttle + s.brake + n.speed + p.speed IS NOT NULL GROUP BY 1 HAVING count(*) >= 30
+        ORDER BY 1""")
     expected = []
     for vehicle, rows in samples.fetchall():
         inputs, target = np.array(rows)[:, :4], np.array(rows)[:, 4]
@@ -71,4 +79,5 @@ def test_no_fit_without_independent_pedals(spark):
         for n in range(40)
         for signal, value in (("speed", 10.0 + n * n % 13), ("throttle", n % 7 / 10), ("brake", brake(n % 7 / 10)))
     ]
-    assert tuples(driving.pedal_response(frame(spark, "can_log", rows))) == [(name, 38, *[None] * 5) for name in sorted(brakes)]
+    result = tuples(driving.pedal_response(frame(spark, "can_log", rows)))
+    assert result == [(name, 38, *[None] * 5) for name in sorted(brakes)]

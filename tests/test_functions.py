@@ -23,7 +23,8 @@ def test_epoch_seconds_floor_and_ignore_the_session_zone(spark):
 def test_event_time_is_reversible_and_never_before_the_first_watermark(spark):
     times = [datetime(1900, 1, 1, 0, 0, 0, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30, 0, 999999)]
     events = frame(spark, "ts TIMESTAMP_NTZ", zip(times)).select(time.event_time(time.epoch_micros()).alias("event"))
-    assert events.where("unix_micros(event) > 0").select(time.from_event_time("event")).toArrow()[0].to_pylist() == times
+    restored = events.where("unix_micros(event) > 0").select(time.from_event_time("event"))
+    assert restored.toArrow()[0].to_pylist() == times
 
 
 def test_iso_times_lose_their_zone_and_other_text_is_refused(spark):
@@ -47,7 +48,9 @@ def test_numbers_print_as_in_python(spark, places):
 
 def test_summation_noise_does_not_reach_the_text(spark):
     values = [-1e-13, -0.0, 0.125 + 1e-13, None]
-    assert evaluate(spark, "x DOUBLE", zip(values), numeric.fixed_decimals(F.col("x"), 2)) == ["0.00", "0.00", "0.12", "nan"]
+    assert evaluate(
+        spark, "x DOUBLE", zip(values), numeric.fixed_decimals(F.col("x"), 2)
+    ) == ["0.00", "0.00", "0.12", "nan"]
 
 
 def test_distances_take_the_short_way_and_keep_nulls(spark):
@@ -57,7 +60,12 @@ def test_distances_take_the_short_way_and_keep_nulls(spark):
 
 
 def test_cells_split_only_outside_quotes(spark):
-    cases = {"a,,b,": ["a", "", "b", ""], '"a,b",c': ["a,b", "c"], '"a"",b",c"d,e': ['a"",b', 'c"d', "e"], 'x,"a,b': ["x", '"a,b']}
+    cases = {
+        "a,,b,": ["a", "", "b", ""],
+        '"a,b",c': ["a,b", "c"],
+        '"a"",b",c"d,e': ['a"",b', 'c"d', "e"],
+        'x,"a,b': ["x", '"a,b'],
+    }
     cells = F.transform(csv.split_cells(F.col("line")), csv.unquote)
     assert evaluate(spark, "line STRING", zip(cases), cells) == list(cases.values())
 
@@ -67,7 +75,8 @@ def test_bit_fields_equal_integer_arithmetic(spark):
     for _ in range(1000):
         payload, bits, big, signed = rng.randbytes(8), rng.randint(1, 32), rng.random() < 0.5, rng.random() < 0.5
         start = rng.randint(0, 64 - bits)
-        raw = int.from_bytes(payload, "big" if big else "little") >> (64 - start - bits if big else start) & (1 << bits) - 1
+        word = int.from_bytes(payload, "big" if big else "little")
+        raw = (word >> (64 - start - bits if big else start)) % (1 << bits)
         rows.append((payload, start, bits, big, signed))
         expected.append(raw - (1 << bits) if signed and raw >> (bits - 1) else raw)
     schema = "payload BINARY, start INT, bits INT, big BOOLEAN, signed BOOLEAN"

@@ -4,9 +4,7 @@ import math
 import numpy as np
 import pytest
 
-from drivelake.chunks.features import chunk_summaries
-from drivelake.chunks.grid import ChunkGrid
-from drivelake.chunks.text import describe
+from drivelake.chunks.text import describe_logs
 from drivelake.plans import indexing, refresh, serving, workflow
 from drivelake.queries import chunking_sql, embedding, streams_sql
 from drivelake.search.encoders import PhraseEncoder, TokenCountEncoder, embed, encoder_named
@@ -20,10 +18,6 @@ def fleet(spark, seconds=range(0, 200, 10), vehicles="abcdef"):
     return frame(spark, "gps_log", fixes), frame(spark, "can_log", [])
 
 
-def described(gps, can):
-    return describe(chunk_summaries(ChunkGrid.of(gps), gps, can))
-
-
 def test_every_chunk_gets_its_summary_and_a_distinct_vector(spark, awkward_dir):
     vectors = embedding.embed_chunks(spark, awkward_dir).toArrow()
     summary = vectors.drop_columns(["vector", "encoder"])
@@ -36,7 +30,9 @@ def test_every_chunk_gets_its_summary_and_a_distinct_vector(spark, awkward_dir):
     assert vectors["encoder"].unique().to_pylist() == ["phrase-hash"]
 
 
-@pytest.mark.parametrize("encoder", [TokenCountEncoder(), PhraseEncoder(), letter_model()], ids=lambda encoder: encoder.name)
+@pytest.mark.parametrize(
+    "encoder", [TokenCountEncoder(), PhraseEncoder(), letter_model()], ids=lambda encoder: encoder.name
+)
 def test_a_vector_depends_on_its_text_alone(spark, setting, encoder):
     texts = frame(spark, "text_repr STRING", zip(["max=80, min=20", None, "", "停車", "max=20, min=80", "word " * 5000]))
     together = embed(texts.coalesce(1), encoder).toArrow()
@@ -70,12 +66,16 @@ def test_neither_a_bad_model_nor_no_chunks_replace_the_vectors(spark, store):
 
 def test_chunk_files_are_described_by_the_columns_they_have(spark, awkward_dir):
     found = embedding.embed_chunk_files(spark, awkward_dir).toArrow()
-    assert tuples(found, "file_id", "vehicle_id", "chunk_id", "speed_mean", "speed_std", "lat_range", "lon_range", "num_rows") == [
+    assert tuples(
+        found, "file_id", "vehicle_id", "chunk_id", "speed_mean", "speed_std", "lat_range", "lon_range", "num_rows"
+    ) == [
         (0, "car", 0, 2.0, math.sqrt(2), 3.0, 0.5, 3),
         (1, ODD_VEHICLE, 7, 0.0, 0.0, 0.0, 0.0, 3),
         (2, None, 0, 7.0, None, 0.0, 0.0, 1),
     ]
-    assert [text.removeprefix("Vehicle driving segment from file ") for _, text in tuples(found, "file_id", "text_repr")] == [
+    assert [
+        text.removeprefix("Vehicle driving segment from file ") for _, text in tuples(found, "file_id", "text_repr")
+    ] == [
         "chunk_0.parquet. Speed: mean=2.00, std=1.41, max=3.00, min=1.00. "
         "GPS range: lat=[1.000000, 4.000000], lon=[5.000000, 5.500000]. "
         "CAN engine_rpm: mean=nan. CAN throttle: mean=0.12. Heading: mean=180.0. Segment contains 3 data points.",
@@ -115,16 +115,20 @@ def test_a_resumed_build_repeats_nothing_and_shows_nothing_unfinished(spark, sto
     assert store["chunk_embeddings"].snapshot() == finished and store["chunks/rows"].snapshot().version == 1
     assert len(journal.read_text().splitlines()) == store["chunk_embeddings"].read().count() == 18
 
-    assert not indexing.build_index_resumably(store, *fleet(spark, vehicles="wxyz"), encoder, "second", shards_per_run=1)
+    assert not indexing.build_index_resumably(
+        store, *fleet(spark, vehicles="wxyz"), encoder, "second", shards_per_run=1
+    )
     assert store["chunk_embeddings"].snapshot().folders == finished.folders
 
 
 def test_a_refresh_encodes_only_changed_texts(spark, store, tmp_path):
     journal = tmp_path / "encoded.txt"
     encoder = letter_model(journal=journal)
-    refresh.refresh_vectors(store, described(*fleet(spark, [0, 60, 120, 180], "a")), encoder)
-    newer = described(*fleet(spark, [0, 61, 120], "a"))
-    assert tuples(refresh.refresh_vectors(store, newer, encoder)) == [("a", 0, "reused"), ("a", 1, "reencoded"), ("a", 2, "deleted")]
+    refresh.refresh_vectors(store, describe_logs(*fleet(spark, [0, 60, 120, 180], "a")), encoder)
+    newer = describe_logs(*fleet(spark, [0, 61, 120], "a"))
+    assert tuples(refresh.refresh_vectors(store, newer, encoder)) == [
+        ("a", 0, "reused"), ("a", 1, "reencoded"), ("a", 2, "deleted")
+    ]
     before = store["chunk_embeddings"].snapshot()
     refresh.refresh_vectors(store, newer, encoder)
     assert store["chunk_embeddings"].snapshot() == before
@@ -142,9 +146,12 @@ def test_a_feature_refresh_leaves_other_vehicles_and_earlier_days_alone(spark, s
 
     # Old rows are altered here only to show that they are not read again.
     altered = [(*row[:4], 99.0, *row[5:]) for row in old]
-    logs = frame(spark, "gps_log", [*altered, fix(3 * day + 120, "a")]), frame(spark, "can_log", [reading(3 * day + 61, vehicle="a")])
+    gps = frame(spark, "gps_log", [*altered, fix(3 * day + 120, "a")])
+    logs = gps, frame(spark, "can_log", [reading(3 * day + 61, vehicle="a")])
     current = tuples(refresh.refresh_features(store, *logs), "vehicle_id", "chunk_id", "speed_mean", "can_rows")
-    assert current == [*(("a", n, 30.0, 0) for n in range(3)), ("a", 3, 99.0, 1), *(("b", n, 30.0, 0) for n in range(3))]
+    assert current == [
+        *(("a", n, 30.0, 0) for n in range(3)), ("a", 3, 99.0, 1), *(("b", n, 30.0, 0) for n in range(3))
+    ]
     after = store["chunk_features"].snapshot()
     assert first_day in after.folders
     refresh.refresh_features(store, *logs)

@@ -11,7 +11,9 @@ from drivelake.sources.dataset import read_table
 from drivelake.sources.recorder import CAN, GPS
 from tests.support import assert_same_rows, at, crashing_before_publish, fix, frame, reading, tuples, write_folder
 
-CAN_FILE = "center,left,right,steering,throttle,brake,speed\n" + "".join(f"c,l,r,{n},0.4,0,{10 + n}\n" for n in range(20))
+CAN_FILE = "center,left,right,steering,throttle,brake,speed\n" + "".join(
+    f"c,l,r,{n},0.4,0,{10 + n}\n" for n in range(20)
+)
 GPS_FILE = "latitude,longitude,speed,heading\n" + "".join(f"35.68,139.76,30,{15 * n}\n" for n in range(20))
 
 
@@ -27,15 +29,22 @@ def test_a_plain_folder_loads_with_defaults_and_reloads_without_doubling(store,
 
 
 def test_a_field_comes_from_one_column_per_file(store, tmp_path):
-    files = {"vehicle_id=a/gps.csv": "lat,latitude,Speed,speed\n,35.0,1,2\n", "vehicle_id=b/gps.csv": "lon,lat,course\n1,2,NA\n"}
+    files = {
+        "vehicle_id=a/gps.csv": "lat,latitude,Speed,speed\n,35.0,1,2\n",
+        "vehicle_id=b/gps.csv": "lon,lat,course\n1,2,NA\n",
+    }
     ingest.load_log(store, write_folder(tmp_path / "in", files), GPS)
-    assert tuples(store["gps_log"].read(), "vehicle_id", *GPS.fields) == [("a", 0.0, 0.0, 2.0, 0.0), ("b", 2.0, 1.0, 0.0, 0.0)]
+    assert tuples(store["gps_log"].read(), "vehicle_id", *GPS.fields) == [
+        ("a", 0.0, 0.0, 2.0, 0.0), ("b", 2.0, 1.0, 0.0, 0.0)
+    ]
 
 
 def test_formats_can_be_adapted(store, tmp_path):
     form = replace(CAN, period_us=20_000, fields={"engine_rpm": ("RPM",), "line": ("line",)}, fill=None)
     ingest.load_log(store, write_folder(tmp_path / "in", {"can.csv": "RPM,line\n900,1\nNA,2\n"}), form)
-    expected = [(at(0), "engine_rpm", 900.0), (at(0), "line", 1.0), (at(0.02), "engine_rpm", None), (at(0.02), "line", 2.0)]
+    expected = [
+        (at(0), "engine_rpm", 900.0), (at(0), "line", 1.0), (at(0.02), "engine_rpm", None), (at(0.02), "line", 2.0)
+    ]
     assert tuples(store["can_log"].read(), "ts", "signal", "value") == expected
 
 
@@ -57,8 +66,10 @@ def test_a_folder_without_recorder_files_fails_before_writing(store, tmp_path):
 
 def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 2000)
-    content = "﻿" + "\n" * 2500 + "speed\r\n" + "".join(f"{n}\r\n" + " \n" * (n % 7 == 0) for n in range(5000))
-    scan = recorder.scan_files(lambda: spark.read, write_folder(tmp_path / "in", {"can.csv": content}), CAN, max_whole_bytes=100)
+    content = "\ufeff" + "\n" * 2500 + "speed\r\n" + "".join(f"{n}\r\n" + " \n" * (n % 7 == 0) for n in range(5000))
+    scan = recorder.scan_files(
+        lambda: spark.read, write_folder(tmp_path / "in", {"can.csv": content}), CAN, max_whole_bytes=100
+    )
     assert scan.select("split").distinct().count() > 10
     lines = recorder.file_lines(scan, CAN)
     rows = recorder.log_rows(lines, CAN, recorder.rejected_files(lines, CAN))
@@ -70,7 +81,9 @@ def test_files_read_the_same_whole_and_in_splits(spark, awkward_dir, tmp_path, f
     recorder.unpack_uploads(read_table(spark, awkward_dir, "csv_uploads"), f"{tmp_path}/a folder")
 
     def load(max_whole_bytes: int):
-        lines = recorder.file_lines(recorder.scan_files(lambda: spark.read, f"{tmp_path}/a folder", form, max_whole_bytes), form)
+        lines = recorder.file_lines(
+            recorder.scan_files(lambda: spark.read, f"{tmp_path}/a folder", form, max_whole_bytes), form
+        )
         return recorder.log_rows(lines, form, recorder.rejected_files(lines, form)).toArrow()
 
     whole = load(1 << 30)
@@ -104,9 +117,12 @@ def test_replacing_days_spares_other_vehicles_and_dates(spark, store, tmp_path):
 
 
 def test_cleaning_jobs_account_for_every_row(spark, store, awkward_dir):
-    can, gps, frames, definitions = (read_table(spark, awkward_dir, name) for name in ("can_log", "gps_log", "can_frames", "signal_defs"))
+    can, gps, frames, definitions = (
+        read_table(spark, awkward_dir, name) for name in ("can_log", "gps_log", "can_frames", "signal_defs")
+    )
     compacted = cleaning.compact_can_log(store, can)
-    assert compacted.selectExpr("sum(versions)").first()[0] + store.quarantine("can_log_compacted").read().count() == can.count()
+    set_aside = store.quarantine("can_log_compacted").read().count()
+    assert compacted.selectExpr("sum(versions)").first()[0] + set_aside == can.count()
     cleaning.clean_gps_log(store, gps)
     assert_same_rows(store["gps_log_clean"].read().union(store.quarantine("gps_log_clean").read().drop("reason")), gps)
     cleaning.decode_frames(store, frames, definitions)

@@ -27,7 +27,9 @@ def complete_features(data_dir: str) -> np.ndarray:
 
 
 def distances_to_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(points[:, None] - [points[labels == label].mean(axis=0) for label in np.unique(labels)], axis=2)
+    return np.linalg.norm(
+        points[:, None] - [points[labels == label].mean(axis=0) for label in np.unique(labels)], axis=2
+    )
 
 
 def assert_good_clustering(points: np.ndarray, found, k: int) -> None:
@@ -51,7 +53,8 @@ def test_vector_clusters(spark, request, data):
     assert found.chunk_id.tolist() == ids.tolist()
     assert_good_clustering(points, found, 8)
     assert found.cluster.unique().tolist() == list(range(8))
-    assert found[found.typical].sort_values("cluster").distance.tolist() == found.groupby("cluster").distance.min().tolist()
+    least = found.groupby("cluster").distance.min()
+    assert found[found.typical].sort_values("cluster").distance.tolist() == least.tolist()
 
 
 def test_two_distinct_directions_give_two_clusters_and_two_chunks_no_map(spark):
@@ -85,7 +88,9 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, request, data):
     assert [row[2:] for row in found] == [(pytest.approx(score), score > 20.515) for score in scores]
 
 
-@pytest.mark.parametrize("rows, last", [(5, lambda row: row[4]), (40, lambda row: 0.1), (40, lambda row: row[0] - 3 * row[1])])
+@pytest.mark.parametrize(
+    "rows, last", [(5, lambda row: row[4]), (40, lambda row: 0.1), (40, lambda row: row[0] - 3 * row[1])]
+)
 def test_a_singular_covariance_gives_no_scores(spark, rows, last):
     values = np.random.default_rng(0).normal(size=(rows, 5))
     features = frame(spark, FEATURES, [("car", n, *row[:4], last(row)) for n, row in enumerate(values)])
@@ -121,4 +126,6 @@ def test_the_scene_model_beats_the_commonest_scene_on_later_chunks_and_can_be_re
     assert store["scene_report"].note("accuracy") == pytest.approx((later.predicted == later.label).mean())
 
     unlabelled = load_scene_model(store).predict(scene_examples(summaries, labels.limit(0)))
-    assert tuples(unlabelled, "vehicle_id", "chunk_id", "predicted") == tuples(predictions, "vehicle_id", "chunk_id", "predicted")
+    assert tuples(unlabelled, "vehicle_id", "chunk_id", "predicted") == tuples(
+        predictions, "vehicle_id", "chunk_id", "predicted"
+    )

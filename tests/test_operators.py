@@ -43,9 +43,13 @@ def test_salting_spreads_the_busy_key(skewed, setting):
 
 def test_numbering_and_running_maximum_equal_one_window_per_key(skewed):
     whole, block = Window.partitionBy("key").orderBy("id"), F.expr("id div 97")
-    assert_same_rows(ordering.number_rows(skewed, ["key"], "id", block, "n", 1), skewed.withColumn("n", F.row_number().over(whole)))
+    assert_same_rows(
+        ordering.number_rows(skewed, ["key"], "id", block, "n", 1), skewed.withColumn("n", F.row_number().over(whole))
+    )
     earlier = F.max("value").over(whole.rowsBetween(Window.unboundedPreceding, -1))
-    assert_same_rows(ordering.earlier_maximum(skewed, ["key"], "id", block, "value", "top"), skewed.withColumn("top", earlier))
+    assert_same_rows(
+        ordering.earlier_maximum(skewed, ["key"], "id", block, "value", "top"), skewed.withColumn("top", earlier)
+    )
 
 
 @pytest.mark.parametrize("limit", [3, 1500])
@@ -60,7 +64,9 @@ def test_percentiles_equal_numpy(skewed, bin_width):
     groups = itertools.groupby(tuples(skewed, "key", "value"), lambda row: row[0])
     expected = {key: np.quantile([value for _, value in rows], list(fractions.values())) for key, rows in groups}
     found = tuples(ordering.exact_percentiles(skewed, ["key"], "value", fractions, bin_width))
-    assert {key: pytest.approx(values) for key, *values in found} == {key: list(values) for key, values in expected.items()}
+    assert {key: pytest.approx(values) for key, *values in found} == {
+        key: list(values) for key, values in expected.items()
+    }
 
 
 def test_repeats_survive_a_subtraction(skewed):
@@ -85,15 +91,23 @@ def test_runs_are_stitched_across_blocks(spark, state):
         if last is None or point[0] - last[0] > 600 or (state and point[1] != last[1]):
             runs.append([])
         runs[-1].append(point[0])
-    rows = frame(spark, "key INT, ts TIMESTAMP_NTZ, second DOUBLE, state INT", [(0, at(s), s, flag) for s, flag in points])
-    measures = {"size": (F.lit(1), F.sum), "first": (F.col("second"), timeline.at_start), "last": (F.col("second"), timeline.at_end)}
+    rows = frame(
+        spark, "key INT, ts TIMESTAMP_NTZ, second DOUBLE, state INT", [(0, at(s), s, flag) for s, flag in points]
+    )
+    measures = {
+        "size": (F.lit(1), F.sum),
+        "first": (F.col("second"), timeline.at_start),
+        "last": (F.col("second"), timeline.at_end),
+    }
     found = timeline.find_runs(rows, ["key"], 600, measures, state)
     assert tuples(found, "start_ts", "end_ts", *measures) == [(at(r[0]), at(r[-1]), len(r), r[0], r[-1]) for r in runs]
 
 
 def test_neighbours_are_found_at_any_distance(spark):
     times = [at(second) for second, _ in series(2)]
-    linked = timeline.with_neighbours(frame(spark, "ts TIMESTAMP_NTZ, key INT", [(ts, 0) for ts in times]), ["key"], F.struct("ts"))
+    linked = timeline.with_neighbours(
+        frame(spark, "ts TIMESTAMP_NTZ, key INT", [(ts, 0) for ts in times]), ["key"], F.struct("ts")
+    )
     found = linked.selectExpr("ts", "previous.ts AS before", "following.ts AS after")
     assert tuples(found) == list(zip(times, [None, *times], [*times[1:], None]))
 
@@ -102,14 +116,26 @@ def test_broadcast_and_tiled_matching_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     stored = rng.normal(size=(40, 6)).astype(np.float32)[np.minimum(rng.integers(0, 60, 200), 39)]
     wanted = np.vstack([rng.normal(size=(29, 6)), stored.max(axis=0)]).astype(np.float32)
-    queries = frame(spark, "query_id BIGINT, top_k INT, query_vector ARRAY<FLOAT>", [(i, i + 1, v) for i, v in enumerate(wanted)])
+    queries = frame(
+        spark, "query_id BIGINT, top_k INT, query_vector ARRAY<FLOAT>", [(i, i + 1, v) for i, v in enumerate(wanted)]
+    )
     candidates = frame(spark, "id BIGINT, vector ARRAY<FLOAT>", enumerate(stored)).repartition(5)
     cosines = (wanted.astype(float) @ stored.T / np.linalg.norm(stored.astype(float), axis=1)).round(9)
-    expected = [(i, rank + 1, j) for i, row in enumerate(cosines) for rank, j in enumerate(np.argsort(-row, stable=True)[: i + 1])]
+    expected = [
+        (i, rank + 1, j)
+        for i, row in enumerate(cosines)
+        for rank, j in enumerate(np.argsort(-row, stable=True)[: i + 1])
+    ]
 
     ranking = Ranking(["id"])
-    tiles = score_in_cells(queries.selectExpr("*", "array(0L) AS cells"), candidates.selectExpr("*", "0L AS cell"), ranking, 16)
-    for hits in (nearest(queries, candidates, ranking), nearest(queries, candidates, ranking, max_broadcast=5), ranking.rank(tiles)):
+    tiles = score_in_cells(
+        queries.selectExpr("*", "array(0L) AS cells"), candidates.selectExpr("*", "0L AS cell"), ranking, 16
+    )
+    for hits in (
+        nearest(queries, candidates, ranking),
+        nearest(queries, candidates, ranking, max_broadcast=5),
+        ranking.rank(tiles),
+    ):
         assert tuples(hits, "query_id", "rank", "id") == expected
 
 
@@ -125,7 +151,9 @@ def test_touching_cells_join_over_tile_borders_and_around_the_globe(spark):
             if cell in cells and cell not in expected:
                 expected[cell] = origin
                 frontier += [(row + down, (column + east) % width) for down in (-1, 0, 1) for east in (-1, 0, 1)]
-    labelled = label_touching_cells(frame(spark, "cell BIGINT", [(row * width + column,) for row, column in cells]), width)
+    labelled = label_touching_cells(
+        frame(spark, "cell BIGINT", [(row * width + column,) for row, column in cells]), width
+    )
     assert {divmod(cell, width): divmod(label, width) for cell, label in tuples(labelled, "cell", "label")} == expected
 
 
@@ -133,7 +161,8 @@ def test_clusters_that_the_seed_sample_misses_are_still_found(spark):
     points = [[0.0, 0.0]] * 2000 + [[5.0, 0.0], [0.0, 7.0], [0.0, 7.0]]
     rows = frame(spark, "point ARRAY<DOUBLE>", zip(points))
     assigned = fit_clusters(rows, "point", 5, seed_rows=40).assign(rows)
-    assert tuples(assigned.groupBy("cluster", "distance").count(), "count", "distance") == [(1, 0.0), (2, 0.0), (2000, 0.0)]
+    result = tuples(assigned.groupBy("cluster", "distance").count(), "count", "distance")
+    assert result == [(1, 0.0), (2, 0.0), (2000, 0.0)]
 
 
 def test_passes_over_all_rows_settle_a_poor_start(spark):

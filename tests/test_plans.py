@@ -21,7 +21,6 @@ BUILT_IN_ONLY = [
     signals.can_wide_filled,
     signals.can_clock_offset,
     signals.signal_gaps,
-    signals.fit_pedal_response,
     signals.harsh_braking_events,
 ]
 

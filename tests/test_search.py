@@ -38,7 +38,9 @@ class Truth:
 
     @classmethod
     def of(cls, data_dir: str) -> "Truth":
-        requests, chunks = (pq.read_table(f"{data_dir}/{name}.parquet") for name in ("search_requests", "chunk_vectors"))
+        requests, chunks = (
+            pq.read_table(f"{data_dir}/{name}.parquet") for name in ("search_requests", "chunk_vectors")
+        )
         return cls(unit_vectors(requests, "request_id", "q_vector"), unit_vectors(chunks, "chunk_id", "vector"))
 
     def judge(self, hits, wanted: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +51,8 @@ class Truth:
         for query, rows in answers.items():
             cosines = self.cosines[self.rows[query]]
             assert [row[1] for row in rows] == list(range(1, min(wanted[query], np.isfinite(cosines).sum()) + 1))
-            assert rows == sorted(rows, key=lambda row: (-row[3], row[2])) and len({row[2] for row in rows}) == len(rows)
+            assert rows == sorted(rows, key=lambda row: (-row[3], row[2]))
+            assert len({row[2] for row in rows}) == len(rows)
             true = cosines[[self.columns[row[2]] for row in rows]]
             errors.extend(np.abs(true - [row[3] for row in rows]))
             shortfalls.extend(np.sort(cosines)[-len(rows)] - true)
@@ -64,7 +67,9 @@ def wanted_sizes(data_dir: str) -> dict[int, int]:
 def test_scale_plays_no_role_and_unusable_vectors_rank_last(spark):
     vectors = [padded(0.0), padded(-1.0), [1.0], padded(0.0, 1.0), padded(3e38), padded(1e-40), None]
     hits = exact.search(queries_of(spark, [padded(2.0)], 50), frame(spark, INDEX, enumerate(vectors)), columns=())
-    assert [row[2:] for row in tuples(hits)] == [(4, 1.0), (5, 1.0), (3, 0.0), (1, -1.0), (0, None), (2, None), (6, None)]
+    assert [row[2:] for row in tuples(hits)] == [
+        (4, 1.0), (5, 1.0), (3, 0.0), (1, -1.0), (0, None), (2, None), (6, None)
+    ]
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "large_dir"])
@@ -78,10 +83,22 @@ def test_the_cell_index_finds_nearly_all_true_hits(spark, request, data):
 def test_neighbours_are_nearly_all_true(spark, request, data):
     data_dir = request.getfixturevalue(data)
     chunks = unit_vectors(pq.read_table(f"{data_dir}/chunk_vectors.parquet"), "chunk_id", "vector")
-    errors, shortfalls = Truth(chunks, chunks).judge(searching.similar_chunks_approx(spark, data_dir), dict.fromkeys(chunks[0], 5))
+    errors, shortfalls = Truth(chunks, chunks).judge(
+        searching.similar_chunks_approx(spark, data_dir), dict.fromkeys(chunks[0], 5)
+    )
     assert errors.max() < 1e-8 and (shortfalls <= 1e-6).mean() >= 0.95
 
 
+def test_vectors_without_clusters_get_enough_probes(spark, store):
+    vectors = np.random.default_rng(0).normal(size=(1530, 384)).astype(np.float32)
+    index = CellIndex(store)
+    index.build(frame(spark, INDEX, enumerate(vectors[30:])))
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    truth = Truth((range(30), units[:30]), (range(1500), units[30:]))
+    _, shortfalls = truth.judge(index.search(queries_of(spark, vectors[:30], 10)), dict.fromkeys(range(30), 10))
+    assert (shortfalls <= 1e-6).mean() >= 0.9
+
+
 def test_a_deep_index_copes_with_a_third_of_the_vectors_being_copies(spark, store):
     rng = np.random.default_rng(0)
     vectors = (rng.normal(size=(2400, 6)) @ rng.normal(size=(6, 384))).astype(np.float32)
@@ -117,7 +134,9 @@ def test_codes_are_small_and_survive_a_dominant_number(spark):
 
 def test_a_sentence_model_encodes_both_chunks_and_searches(spark, tiny_dir):
     texts = dict(connect(tiny_dir).sql("SELECT request_id, q FROM search_requests WHERE q IS NOT NULL").fetchall())
-    hits = tuples(searching.search_by_sentence_model(spark, tiny_dir, letter_model()), "request_id", "text_repr", "similarity")
+    hits = tuples(
+        searching.search_by_sentence_model(spark, tiny_dir, letter_model()), "request_id", "text_repr", "similarity"
+    )
     assert {hit[0] for hit in hits} == set(texts) & set(wanted_sizes(tiny_dir))
     for request_id, text, similarity in hits:
         a, b = (np.bincount([0, *(ord(c) % 384 for c in words)], minlength=384) for words in (text, texts[request_id]))
@@ -132,7 +151,9 @@ def test_more_probes_find_more(spark, sample_dir):
 
 def test_the_distilled_encoder_predicts_held_out_vectors(spark, large_dir):
     archive = read_table(spark, large_dir, "chunk_vectors").where(is_usable()).where("text_repr IS NOT NULL")
-    held_out = embed(archive.where("chunk_id % 4 = 0"), DistilledEncoder(archive.where("chunk_id % 4 != 0")), vector="guess").toArrow()
+    held_out = embed(
+        archive.where("chunk_id % 4 = 0"), DistilledEncoder(archive.where("chunk_id % 4 != 0")), vector="guess"
+    ).toArrow()
     (_, true), (_, guessed) = (unit_vectors(held_out, "chunk_id", column) for column in ("vector", "guess"))
     assert np.square(true - guessed).sum() < 0.35 * np.square(true - true.mean(axis=0)).sum()
 
@@ -168,6 +189,10 @@ def test_similar_speed_profiles_equal_brute_force(spark, awkward_dir):
         GROUP BY ALL HAVING count(*) >= 50""").fetchall()
     expected = []
     for *probe, curve in sorted(profiles, key=lambda row: (-round(max(row[2]) - min(row[2]), 6), row[:2]))[:5]:
-        others = sorted((round(warping_distance(curve, other), 6), *key) for *key, other in profiles if key[0] != probe[0])
-        expected += [(*probe, rank, *key, pytest.approx(distance)) for rank, (distance, *key) in enumerate(others[:10], 1)]
+        others = sorted(
+            (round(warping_distance(curve, other), 6), *key) for *key, other in profiles if key[0] != probe[0]
+        )
+        expected += [
+            (*probe, rank, *key, pytest.approx(distance)) for rank, (distance, *key) in enumerate(others[:10], 1)
+        ]
     assert tuples(searching.similar_speed_profiles(spark, awkward_dir)) == sorted(expected, key=lambda row: row[:3])

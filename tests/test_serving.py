@@ -23,7 +23,8 @@ def filled(spark, tmp_path_factory) -> Store:
         "vehicle_id=car/gps.csv": "lat,lon,speed\n" + "".join(f"35,139,{700 + n // 60}\n" for n in range(670)),
         "vehicle_id=car/can.csv": "steering,throttle,brake,speed\n" + "1,2,3,4\n" * 50,
     }
-    assert cli.main(["run", f"{folder}/store", write_folder(folder / "in", files), "--encoder", "token-count"], spark) == 0
+    uploads = write_folder(folder / "in", files)
+    assert cli.main(["run", f"{folder}/store", uploads, "--encoder", "token-count"], spark) == 0
     return Store(spark, f"{folder}/store")
 
 
@@ -59,7 +60,8 @@ def test_unknown_chunks_are_reported(spark, filled):
         serving.preview_chunk(filled, 999)
     asked = frame(spark, "chunk_requests", [(1, "car", 0), (2, "car", 0), (3, "car", 11), (4, None, 0)])
     assert tuples(serving.preview_chunks(filled, asked).groupBy("request_id").count()) == [(1, 50), (2, 50)]
-    assert tuples(filled.quarantine("chunk_requests").read(), "request_id", "reason") == [(3, "not_found"), (4, "not_found")]
+    result = tuples(filled.quarantine("chunk_requests").read(), "request_id", "reason")
+    assert result == [(3, "not_found"), (4, "not_found")]
 
 
 def test_a_text_search_finds_its_chunk(run, filled):
@@ -98,10 +100,13 @@ def test_log_filters_reach_the_scan_and_no_sort_is_global(filled):
 
 
 def test_readings_of_one_time_come_in_a_fixed_order(run, filled):
-    assert [line["signal"] for line in run("logs", filled.root, "--table", "can_log", "--limit", 2)] == ["brake", "speed"]
+    result = [line["signal"] for line in run("logs", filled.root, "--table", "can_log", "--limit", 2)]
+    assert result == ["brake", "speed"]
 
 
-@pytest.mark.parametrize("option", [("--limit", "0"), ("--limit", "10001"), ("--table", "chunk_embeddings"), ("--end", "soon")])
+@pytest.mark.parametrize(
+    "option", [("--limit", "0"), ("--limit", "10001"), ("--table", "chunk_embeddings"), ("--end", "soon")]
+)
 def test_malformed_log_requests_are_refused(spark, filled, capsys, option):
     assert cli.main(["logs", filled.root, *option], spark) == 2
     assert option[1] in capsys.readouterr().err
@@ -130,4 +135,6 @@ def test_json_documents_give_back_the_rows(spark, awkward_dir):
 
     documents = tuples(requests.export_log_json(spark, awkward_dir))
     assert {request: json.loads(body) for request, _, _, body in documents} == expected
-    assert [row[:3] for row in documents] == sorted((key, body["table"], body["count"]) for key, body in expected.items())
+    assert [row[:3] for row in documents] == sorted(
+        (key, body["table"], body["count"]) for key, body in expected.items()
+    )

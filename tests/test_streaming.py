@@ -55,7 +55,9 @@ def test_a_copy_is_dropped_however_late_and_a_correction_stays(store, gps):
     run_with_crash(lambda: ingest.dedupe_fixes(store, gps), "gps_log")
     send(gps, fix(0, loaded=9_000_001), damaged, fix(0, speed=31.0))
     wait_for(ingest.dedupe_fixes(store, gps))
-    assert tuples(store["gps_log"].read(), "ts", "speed") == [(at(0), 30.0), (at(0), 31.0), (at(1), 30.0), (at(9_000_000), 30.0)]
+    assert tuples(store["gps_log"].read(), "ts", "speed") == [
+        (at(0), 30.0), (at(0), 31.0), (at(1), 30.0), (at(9_000_000), 30.0)
+    ]
     assert store.quarantine("gps_log").read().count() == 1
 
 
@@ -102,7 +104,8 @@ def test_an_older_reading_counts_but_never_replaces(store, can):
     wait_for(signals.latest_signals(store, can))
     send(can, reading(5, value=2.0, loaded=99))
     run_with_crash(lambda: signals.latest_signals(store, can), "latest_signals")
-    assert tuples(store["latest_signals"].read(), "signal", "value", "readings") == [("brake", 1.0, 1), ("speed", 1.0, 2)]
+    result = tuples(store["latest_signals"].read(), "signal", "value", "readings")
+    assert result == [("brake", 1.0, 1), ("speed", 1.0, 2)]
 
 
 def test_a_minute_stays_open_for_exactly_an_hour(store, can):
@@ -111,7 +114,13 @@ def test_a_minute_stays_open_for_exactly_an_hour(store, can):
 
     send(can, reading(0, value=1.0), reading(3659.5))
     assert state_rows(job) == 2
-    send(can, reading(59.5, value=3.0, loaded=3659.5), reading(59, loaded=3659.5), reading(9000, value=None), reading(9000))
+    send(
+        can,
+        reading(59.5, value=3.0, loaded=3659.5),
+        reading(59, loaded=3659.5),
+        reading(9000, value=None),
+        reading(9000),
+    )
     assert state_rows(job) == 1
     minutes = tuples(store["minute_signal_stats"].read(), "minute_start", "readings", "value_mean")
     assert minutes == [(at(0), 2, 2.0), (at(3600), 1, 1.0), (at(9000), 1, 1.0)]
@@ -131,7 +140,9 @@ def test_a_brake_reading_waits_for_its_fix_and_is_released_at_the_end(spark, sto
     wait_for(job())
     signals.end_feeds(clock)
     assert state_rows(job) == 2
-    assert tuples(store["brake_positions"].read(), "ts", "fix_ts") == [(at(10.2), at(9.3)), (at(10.2), at(10.2)), (at(3609), None)]
+    assert tuples(store["brake_positions"].read(), "ts", "fix_ts") == [
+        (at(10.2), at(9.3)), (at(10.2), at(10.2)), (at(3609), None)
+    ]
 
 
 def test_a_new_chunk_displaces_the_last_of_an_answer(spark, store, tmp_path):

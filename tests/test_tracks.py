@@ -81,12 +81,19 @@ def test_fusion_follows_a_bend_inside_a_tunnel(spark):
     lats, lons = 0.01 + north, (359.985 + east) % 360 - 180
     noise = rng.normal(0, 2 / METRES_PER_DEGREE, 200) + (seconds == 30)
     fixes = [fix(n, "car", lats[n] + noise[n], lons[n], 72.0, heading[n]) for n in range(200) if not 70 <= n < 130]
-    sensors = [(n, name, value) for n in range(200) for name, value in (("speed", 44.74), ("yaw_rate", -turning[n]), ("accel_x", 0.0))]
+    sensors = [
+        (n, name, value)
+        for n in range(200)
+        for name, value in (("speed", 44.74), ("yaw_rate", -turning[n]), ("accel_x", 0.0))
+    ]
     readings = [*itertools.starmap(reading, sensors), reading(5000), reading(0, vehicle="no gps")]
 
-    fused = fusion.fuse(frame(spark, "gps_log", fixes), frame(spark, "can_log", readings), block_s=100).toArrow().sort_by("ts")
-    assert fused["source"].to_pylist() == ["gnss"] * 30 + ["dead_reckoning"] + ["gnss"] * 39 + ["dead_reckoning"] * 60 + ["gnss"] * 70
-    misses = np.hypot(fused["lat"].to_numpy() - lats, (fused["lon"].to_numpy() - lons + 180) % 360 - 180) * METRES_PER_DEGREE
+    gps, can = frame(spark, "gps_log", fixes), frame(spark, "can_log", readings)
+    fused = fusion.fuse(gps, can, block_s=100).toArrow().sort_by("ts")
+    reckoned = [n for n, source in enumerate(fused["source"].to_pylist()) if source == "dead_reckoning"]
+    assert fused.num_rows == 200 and reckoned == [30, *range(70, 130)]
+    off_east = (fused["lon"].to_numpy() - lons + 180) % 360 - 180
+    misses = np.hypot(fused["lat"].to_numpy() - lats, off_east) * METRES_PER_DEGREE
     assert misses.max() < 5
     assert fused["speed"].to_numpy() == pytest.approx(72, abs=0.5)
     assert max(fused["fix_gap_s"].to_pylist()) == 30
