@@ -15,6 +15,7 @@ from drivelake.schemas import CORE_SIGNALS, GPS_COLUMNS
 
 GPS_FEATURES = ("speed_mean", "speed_std", "lat_range", "lon_range")
 SIGNAL_STATISTICS = {"mean": "avg", "std": "stddev_samp", "max": "max", "min": "min"}
+MAX_WIDE_SIGNALS = 250
 
 _FIX_STATISTICS = (
     "int(count(*)) AS num_rows",
@@ -76,13 +77,18 @@ def with_signal_columns(
     summaries: DataFrame, signals: Sequence[str] = CORE_SIGNALS, statistics: Sequence[str] = tuple(SIGNAL_STATISTICS)
 ) -> DataFrame:
     """Add a column ``can_<signal>_<statistic>`` for each pair, null where a chunk lacks the signal."""
-    by_name = F.col("_by_name")
-    values = [by_name[signal][statistic] for signal in signals for statistic in statistics]
-    return (
-        summaries.withColumn("_by_name", F.expr("map_from_arrays(signals.signal, signals)"))
-        .withColumns(dict(zip(signal_column_names(signals, statistics), values)))
-        .drop("_by_name")
-    )
+    values = [F.col("_by_name")[signal][statistic] for signal in signals for statistic in statistics]
+    columns = [value.alias(name) for name, value in zip(signal_column_names(signals, statistics), values)]
+    by_name = summaries.withColumn("_by_name", F.expr("map_from_arrays(signals.signal, signals)"))
+    return by_name.select(*summaries.columns, *columns)
+
+
+def signal_names(can: DataFrame) -> list[str]:
+    """All signals in a log, sorted, for a wide table of every one. Fails if they are too many for columns."""
+    names = can.select("signal").dropna().distinct().limit(MAX_WIDE_SIGNALS + 1).collect()
+    if len(names) > MAX_WIDE_SIGNALS:
+        raise ValueError(f"The log has more than {MAX_WIDE_SIGNALS} signals; use the long form")
+    return sorted(row.signal for row in names)
 
 
 def chunk_features(grid: ChunkGrid, gps: DataFrame, can: DataFrame, signals: Sequence[str] = CORE_SIGNALS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks on embedding vectors, written without lambdas so that they stay in generated code."""
+"""Embedding vectors. The checks use no lambdas, so that they stay in generated code."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,3 +26,13 @@ def is_usable(vector: str = "vector", size: int = VECTOR_SIZE) -> Column:
 def euclidean_norm(vector: str = "vector") -> Column:
     """The vector's length in double precision."""
     return F.expr(f"sqrt(aggregate({vector}, 0D, (total, x) -> total + double(x) * double(x)))")
+
+
+def cosine_similarity(first: str, second: str, size: int = VECTOR_SIZE) -> Column:
+    """The cosine of two vectors in the same row; null unless both are usable.
+
+    To score many against many, :mod:`drivelake.operators.neighbours` is far faster.
+    """
+    dot = F.expr(f"aggregate(zip_with({first}, {second}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)")
+    usable = is_usable(first, size) & is_usable(second, size)
+    return F.when(usable, F.try_divide(dot, euclidean_norm(first) * euclidean_norm(second)))

@@ -28,15 +28,16 @@ def _backfill(spark: SparkSession, data_dir: str, job: Callable[..., list], *log
     store = Store.scratch(spark)
     logs = [read_table(spark, data_dir, name) for name in log_names]
     feeds = [_new_feed(spark, SCHEMAS[name]) for name in log_names]
-    replay({feed.deliver: log for feed, log in zip(feeds, logs)}, by_arrival(logs[0]), partial(job, store, *feeds))
+    replay(dict(zip(feeds, logs)), by_arrival(logs[0]), partial(job, store, *feeds))
     return store
 
 
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load recorder files as they arrive, and report the stored rows of each upload."""
     store, folder = Store.scratch(spark), scratch_folder(spark, "uploads")
-    uploads = {partial(unpack_uploads, folder=folder): read_table(spark, data_dir, "csv_uploads")}
-    replay(uploads, by_hash("upload_id"), partial(ingest.ingest_files, store, folder))
+    for batch in by_hash("upload_id"):
+        unpack_uploads(read_table(spark, data_dir, "csv_uploads").where(batch), folder)
+        wait_for(ingest.ingest_files(store, folder))
     gps, can = store.read_logs()
     return (
         gps.selectExpr("upload_id", "'gps_log' AS log_name", "vehicle_id", "ts", "speed")
@@ -91,9 +92,7 @@ def stream_gps_can_join(spark: SparkSession, data_dir: str) -> DataFrame:
     can_feed, gps_feed = _new_feed(spark, SCHEMAS["can_log"]), _new_feed(spark, SCHEMAS["gps_log"])
     clock = _new_feed(spark, signals.CLOCK_SCHEMA)
     job = partial(signals.brake_positions, store, gps_feed, can_feed, clock)
-    replay({can_feed.deliver: can, gps_feed.deliver: gps}, by_arrival(gps), job)
-    signals.end_feeds(clock)
-    wait_for(job())
+    replay({gps_feed: gps, can_feed: can}, by_arrival(gps), job, partial(signals.end_feeds, clock))
     return store["brake_positions"].read()
 
 
@@ -101,5 +100,5 @@ def stream_standing_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best matches of the saved searches, kept current as chunk vectors arrive."""
     store, feed = Store.scratch(spark), _new_feed(spark, SCHEMAS["chunk_vectors"])
     job = partial(search.standing_search, store, feed, read_table(spark, data_dir, "search_requests"))
-    replay({feed.deliver: read_table(spark, data_dir, "chunk_vectors")}, by_hash("chunk_id"), job)
+    replay({feed: read_table(spark, data_dir, "chunk_vectors")}, by_hash("chunk_id"), job)
     return search.read_answers(store)

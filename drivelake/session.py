@@ -14,33 +14,46 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SUMMARY_WAIT_S = 60
+_MAX_ACTIONS_AT_ONCE = 8
 
-# These settings only affect speed: every job gives the same result in any session.
-SESSION_SETTINGS = {
+# All settings here only affect speed: every job gives the same result in any session.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat the same plans; let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A log row compresses to two or three bytes, so a small file or shuffle can hold work for many cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Jobs and micro-batches repeat the same plans; let them share their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
+_CLUSTER_DEFAULTS = {
+    # The streaming state of a fleet outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_LOCALLY_ONE_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
-# Task counts whose defaults suit a cluster. A local session gets one task per core instead.
-_PER_CORE_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+def is_local(spark: SparkSession) -> bool:
+    """True if all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for telemetry. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("drivelake").config(map={**SESSION_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("drivelake").config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    context = spark.sparkContext
-    for name in _PER_CORE_SETTINGS:
-        if context.master.startswith("local") and not context.getConf().contains(name):
-            spark.conf.set(name, context.defaultParallelism)
+    per_core = dict.fromkeys(_LOCALLY_ONE_PER_CORE, spark.sparkContext.defaultParallelism)
+    for name, value in (_DEFAULTS | (per_core if is_local(spark) else _CLUSTER_DEFAULTS)).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -51,11 +64,10 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _local_folder().name
 
@@ -99,6 +111,6 @@ def with_summary[T](action: Callable[[DataFrame], T], rows: DataFrame, summary:
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one fills the cores that another leaves idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

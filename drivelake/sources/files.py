@@ -47,16 +47,21 @@ class Folder:
         finally:
             stream.close()
 
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or subfolder its real name, which must be free."""
+        hidden, final = self._new_path(self._path, draft), self._new_path(self._path, name)
+        if self._system.exists(final) or not self._system.rename(hidden, final):
+            raise FileExistsError(f"{final.toString()} was written by someone else")
+
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all. The name must be free."""
-        draft, final = self._new_path(self._path, f".{uuid.uuid4().hex}"), self._new_path(self._path, name)
-        stream = self._system.create(draft, False)
+        """Create a file that readers see either whole or not at all."""
+        draft = f".{uuid.uuid4().hex}"
+        stream = self._system.create(self._new_path(self._path, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"{final.toString()} was written by someone else")
+        self.publish(draft, name)
 
 
 def write_files(rows: DataFrame, folder: str, path: Column, content: str = "content") -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,34 +10,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from drivelake.functions.time import epoch_second, from_epoch_second
 from drivelake.session import side_by_side
-from drivelake.streaming.runner import wait_for
+from drivelake.streaming.runner import Feed, wait_for
 
-REPLAY_BATCHES = 3
+MIN_BATCHES = 3
+ROWS_PER_BATCH = 20_000_000_000
 
 
-def by_arrival(log: DataFrame, batches: int = REPLAY_BATCHES) -> list[Column]:
+def by_arrival(log: DataFrame, rows_per_batch: int = ROWS_PER_BATCH) -> list[Column]:
     """Conditions that cut any log in the order of ``loaded_at``, and this one into about equal batches."""
-    shares = [number / batches for number in range(batches)]
-    seconds = log.select(F.percentile_approx(epoch_second("loaded_at"), shares, 100)).first()[0] or [0] * batches
-    reached = [F.lit(True), *(F.col("loaded_at") >= from_epoch_second(str(cut)) for cut in seconds[1:]), F.lit(False)]
+    batches = max(MIN_BATCHES, log.count() // rows_per_batch + 1)
+    shares = [number / batches for number in range(1, batches)]
+    cuts = log.select(F.percentile_approx(epoch_second("loaded_at"), shares, 30 * batches)).first()[0] or []
+    reached = [F.lit(True), *(F.col("loaded_at") >= from_epoch_second(str(cut)) for cut in cuts), F.lit(False)]
     return [this & ~following for this, following in pairwise(reached)]
 
 
-def by_hash(column: str, batches: int = REPLAY_BATCHES) -> list[Column]:
+def by_hash(column: str, batches: int = MIN_BATCHES) -> list[Column]:
     """Conditions that cut a table into about equal batches in no particular order."""
     return [F.pmod(F.xxhash64(column), F.lit(batches)) == number for number in range(batches)]
 
 
 def replay(
-    inputs: Mapping[Callable[[DataFrame], None], DataFrame],
+    inputs: Mapping[Feed, DataFrame],
     batches: Sequence[Column],
     job: Callable[[], list[StreamingQuery]],
+    when_all_delivered: Callable[[], None] | None = None,
 ) -> None:
-    """For each batch, hand every table's share to its delivering function, then let ``job`` catch up.
-
-    The job is started afresh each time, so it never sees half a delivery.
-    """
-    spark = next(iter(inputs.values())).sparkSession
-    for batch in batches:
-        side_by_side(spark, *(partial(deliver, rows.where(batch)) for deliver, rows in inputs.items()))
+    """For each batch, deliver every table's share to its feed, then start ``job`` and let it catch up."""
+    spark = next(iter(inputs)).spark
+    shares = [partial(feed.prepare, rows.where(batch)) for batch in batches for feed, rows in inputs.items()]
+    for number, deliveries in enumerate(batched(side_by_side(spark, *shares), len(inputs)), 1):
+        for deliver in deliveries:
+            deliver()
+        if when_all_delivered and number == len(batches):
+            when_all_delivered()
         wait_for(job())

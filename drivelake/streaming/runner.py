@@ -1,14 +1,16 @@
 """What all streaming jobs share: their input folders, and applying each batch to a table exactly once."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from drivelake.session import empty_frame
+from drivelake.session import empty_frame, is_local
 from drivelake.sources.files import Folder
 from drivelake.sources.store import Store
 from drivelake.sources.table import Table
@@ -22,9 +24,10 @@ MAX_BATCH_BYTES = 64 << 30
 _STATE_PARTS = "spark.sql.shuffle.partitions"
 
 
-def file_reader(spark: SparkSession) -> DataStreamReader:
+def file_reader(spark: SparkSession, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataStreamReader:
     """A reader with batches of bounded size that, unlike Spark's default, does not skip files a week old."""
-    return spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
 
 
 @dataclass(frozen=True)
@@ -35,12 +38,24 @@ class Feed:
     folder: str
     schema: str
 
-    def stream(self) -> DataFrame:
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """The rows as they arrive.
+
+        A large delivery is spread over batches file by file, which mixes up its rows. A job with a
+        watermark would take some for late, so it asks for them ``in_order`` and gets deliveries whole.
+        """
         Folder(self.spark, self.folder).create()
-        return file_reader(self.spark).schema(self.schema).parquet(self.folder)
+        reader = file_reader(self.spark, None if in_order else MAX_BATCH_BYTES)
+        return reader.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
+
+    def prepare(self, rows: DataFrame) -> Callable[[], None]:
+        """Write rows where streams cannot see them yet. Calling the result delivers them all at once."""
+        name = uuid.uuid4().hex
+        rows.write.parquet(f"{self.folder}/_{name}")
+        return partial(Folder(self.spark, self.folder).publish, f"_{name}", name)
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.folder)
+        self.prepare(rows)()
 
 
 @dataclass(frozen=True)
@@ -92,11 +107,11 @@ def start(
 
 @contextmanager
 def _state_parts_per_core(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, give a new stream's state one part per core instead of 200.
+    """Unless the session says otherwise, give a local stream's state one part per core instead of 200.
 
     Every part is committed in every batch, and their number is fixed when the stream first starts.
     """
-    is_unset = spark.conf.get(_STATE_PARTS, None) is None
+    is_unset = is_local(spark) and spark.conf.get(_STATE_PARTS, None) is None
     if is_unset:
         spark.conf.set(_STATE_PARTS, spark.sparkContext.defaultParallelism)
     try:

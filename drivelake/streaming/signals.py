@@ -43,7 +43,7 @@ def latest_signals(store: Store, can: Feed, trigger: Trigger = UNTIL_CAUGHT_UP)
 def minute_statistics(store: Store, can: Feed, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     """Keep per-minute statistics in ``minute_signal_stats``, open minutes included; quarantine the other rows."""
     reason = F.when(is_reading() & _is_on_time(), None).when(is_reading(), "not_on_time").otherwise("invalid")
-    rows = can.stream().withColumn("reason", reason)
+    rows = can.stream(in_order=True).withColumn("reason", reason)
     statistics = (
         rows.where("reason IS NULL")
         .withColumn("instant", event_time(epoch_second() * 1_000_000))
@@ -86,7 +86,7 @@ def brake_positions(
     )
 
     def side(feed: Feed, wanted: Column, second: Column) -> DataFrame:
-        rows = feed.stream().where(has_key() & wanted & _is_on_time())
+        rows = feed.stream(in_order=True).where(has_key() & wanted & _is_on_time())
         timed = rows.withColumn("instant", event_time(epoch_micros())).withColumn("second", second)
         return timed.unionByName(ticks, allowMissingColumns=True).withWatermark("instant", _WATERMARK)
 

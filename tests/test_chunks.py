@@ -4,7 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from drivelake.chunks.features import chunk_features, chunk_summaries
+from drivelake.chunks.features import chunk_features, chunk_summaries, signal_names
 from drivelake.chunks.grid import ChunkGrid
 from drivelake.chunks.shape import chunk_motion, chunk_spectrum
 from drivelake.chunks.text import describe
@@ -59,6 +59,13 @@ def test_statistics_skip_nan_but_the_count_does_not(spark):
     assert tuples(found, "speed_mean", "speed_std", "num_rows") == [(2.0, math.sqrt(2), 3), (30.0, None, 1)]
 
 
+def test_every_signal_can_have_columns_whatever_its_name(spark):
+    names = ["speed", "Speed", "tyre.front left", None]
+    gps, can = logs(spark, [fix(0), fix(60)], [reading(1, name, float(n)) for n, name in enumerate(names)])
+    row = chunk_features(ChunkGrid.of(gps), gps, can, signal_names(can)).first().asDict()
+    assert [row[f"can_{name}_max"] for name in names[:3]] == [0, 1, 2] and len(row) == 10 + 12
+
+
 def test_a_description_letter_for_letter(spark):
     fixes = [fix(n, lat=35.68 + 0.001 * n, lon=139.76 + 0.001 * n, speed=30.0 + n, heading=18.0 * n) for n in range(20)]
     readings = [reading(n, signal, float(n)) for n in range(20) for signal in ("throttle", "engine_rpm", "brake")]

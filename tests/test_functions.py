@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from drivelake.functions import csv, geo, numeric, time
 from drivelake.functions.bits import bit_field
-from drivelake.functions.vectors import vector_status
+from drivelake.functions.vectors import cosine_similarity, vector_status
 from tests.support import frame
 
 
@@ -87,3 +87,9 @@ def test_vector_status(spark):
     vectors = [None, [1.0], [1.0, None], [math.nan, 1.0], [0.0, -math.inf], [0.0, -0.0], [0.0, -1e-30]]
     statuses = ["missing", "wrong_length", "not_finite", "not_finite", "not_finite", "zero", "ok"]
     assert evaluate(spark, "vector ARRAY<FLOAT>", zip(vectors), vector_status(size=2)) == statuses
+
+
+def test_cosine_similarity(spark):
+    rows = [([2.0, 0.0], other) for other in ([1.0, 0.0], [0.0, 1.0], [-3.0, 4.0], [0.0, 0.0], [1.0, 0.0, 0.0], None)]
+    cosines = evaluate(spark, "a ARRAY<FLOAT>, b ARRAY<FLOAT>", rows, cosine_similarity("a", "b", size=2))
+    assert cosines == [1.0, 0.0, -0.6, None, None, None]

@@ -5,7 +5,7 @@ import pytest
 from drivelake.chunks.features import chunk_summaries
 from drivelake.chunks.grid import ChunkGrid
 from drivelake.schemas import SCHEMAS
-from drivelake.streaming import chunks, ingest, search, sessions, signals
+from drivelake.streaming import chunks, ingest, runner, search, sessions, signals
 from drivelake.streaming.runner import Feed, wait_for
 from tests.encoders import letter_model
 from tests.support import assert_same_rows, at, crashing_before_publish, fix, frame, reading, tuples, write_folder
@@ -71,7 +71,7 @@ def test_features_follow_a_late_fix_that_moves_the_grid(spark, store, gps, can):
     wait_for(job())
     send(gps, fix(-86_417))
     run_with_crash(job, "chunk_features_spans")
-    fixes, readings = spark.read.parquet(gps.folder), spark.read.parquet(can.folder)
+    fixes, readings = (spark.read.parquet(f"{feed.folder}/*") for feed in (gps, can))
     assert_same_rows(store["chunk_features"].read(), chunk_summaries(ChunkGrid.of(fixes), fixes, readings))
 
 
@@ -127,6 +127,13 @@ def test_a_minute_stays_open_for_exactly_an_hour(store, can):
     assert tuples(store.quarantine("minute_signal_stats").read(), "reason") == [("invalid",), ("not_on_time",)]
 
 
+def test_a_delivery_too_large_for_one_batch_loses_no_row_to_the_watermark(spark, store, can, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
+    can.deliver(frame(spark, "can_log", [reading(day * 86400) for day in range(12)]).repartition(4))
+    wait_for(signals.minute_statistics(store, can))
+    assert store["minute_signal_stats"].read().count() == 12
+
+
 def test_a_brake_reading_waits_for_its_fix_and_is_released_at_the_end(spark, store, gps, can, tmp_path):
     clock = Feed(spark, f"{tmp_path}/clock", signals.CLOCK_SCHEMA)
 
