@@ -51,9 +51,9 @@ def stuck_signals(
     can: DataFrame, signals: tuple[str, ...] = ("steering", "speed"), min_duration_s: int = 30, max_gap_s: int = 5
 ) -> DataFrame:
     """Stretches in which a sensor repeated one value other than 0, which a live one never does for long."""
-    runs = find_runs(current_readings(can, signals), _SERIES, max_gap_s, {"readings": (F.lit(1), F.sum)}, state="value")
-    frozen = runs.where(f"value != 0 AND readings > 1 AND end_ts >= start_ts + INTERVAL {min_duration_s} SECONDS")
-    return frozen.select(*_SERIES, "start_ts", "end_ts", "value", "readings")
+    measures = {"readings": (F.lit(1), F.sum)}
+    runs = find_runs(current_readings(can, signals), _SERIES, max_gap_s, measures, "value", min_duration_s)
+    return runs.where("value != 0").select(*_SERIES, "start_ts", "end_ts", "value", "readings")
 
 
 def speed_agreement(gps: DataFrame, can: DataFrame) -> DataFrame:

@@ -143,9 +143,6 @@ def stops(gps: DataFrame, max_speed: float = 1, min_duration_s: int = 15) -> Dat
     points = track(gps.where(is_finite("speed") & (F.col("speed") >= 0)), "speed")
     measures = {"points": (F.lit(1), F.sum), "lat": (F.col("lat"), at_start), "lon": (F.col("lon"), at_start)}
     marked = points.withColumn("standing", F.col("speed") < max_speed)
-    runs = find_runs(marked, _VEHICLE, STRETCH_GAP_S, measures, state="standing")
-    return (
-        runs.withColumn("duration_s", seconds_between("start_ts", "end_ts"))
-        .where(F.col("standing") & (F.col("duration_s") >= min_duration_s))
-        .select("vehicle_id", "start_ts", "end_ts", "duration_s", *measures)
-    )
+    runs = find_runs(marked, _VEHICLE, STRETCH_GAP_S, measures, "standing", min_duration_s)
+    duration = seconds_between("start_ts", "end_ts").alias("duration_s")
+    return runs.where("standing").select("vehicle_id", "start_ts", "end_ts", duration, *measures)

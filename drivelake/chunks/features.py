@@ -94,8 +94,8 @@ def signal_names(can: DataFrame) -> list[str]:
 def chunk_features(grid: ChunkGrid, gps: DataFrame, can: DataFrame, signals: Sequence[str] = CORE_SIGNALS) -> DataFrame:
     """The wide feature table: one row per chunk, with four columns for each of ``signals``."""
     identity = [*grid.by, "chunk_id", "window_start", "num_rows", "start_ts", "end_ts"]
-    summaries = chunk_summaries(grid, gps, can).select(*identity, *GPS_FEATURES, "signals")
-    return with_signal_columns(summaries, signals).drop("signals")
+    summaries = chunk_summaries(grid, gps, can.where(F.col("signal").isin(*signals)))
+    return with_signal_columns(summaries.select(*identity, *GPS_FEATURES, "signals"), signals).drop("signals")
 
 
 def chunk_signal_statistics(grid: ChunkGrid, gps: DataFrame, can: DataFrame) -> DataFrame:

@@ -123,11 +123,13 @@ def find_runs(
     max_gap_s: int,
     measures: Mapping[str, tuple[Column, Merge]],
     state: str | None = None,
+    min_duration_s: int = 0,
 ) -> DataFrame:
     """Maximal runs of rows that follow each other within ``max_gap_s`` and have the same ``state``.
 
     A run has the keys, ``start_ts``, ``end_ts``, the state and the measures. A measure is a row's
-    value and an associative way to merge values, such as ``F.sum`` or :func:`at_start`.
+    value and an associative way to merge values, such as ``F.sum`` or :func:`at_start`. Runs that
+    last less than ``min_duration_s`` are left out.
 
     Runs are found inside each block first. Only a block's first and last run can go on next door, so
     just those two meet the key's other blocks.
@@ -145,10 +147,12 @@ def find_runs(
         .withColumn("_edge", F.lag("ts").over(inside).isNull() | F.lead("ts").over(inside).isNull())
     )
     pieces = merge_spans(points, [BLOCK, *keys], max_gap_s, merges | {"_edge": F.max}, same_state)
-    return merge_spans(
-        pieces.withColumn("_inner_block", F.when(~F.col("_edge"), F.col(BLOCK))),
+    long_enough = F.expr(f"end_ts >= start_ts + INTERVAL {min_duration_s} SECONDS")
+    runs = merge_spans(
+        pieces.where(F.col("_edge") | long_enough).withColumn("_inner_block", F.when(~F.col("_edge"), F.col(BLOCK))),
         [*keys, "_inner_block"],
         max_gap_s,
         merges,
         lambda window: same_state(window) & (F.col(BLOCK) != F.lag(BLOCK).over(window)),
-    ).drop("_inner_block")
+    )
+    return runs.where(long_enough).drop("_inner_block")

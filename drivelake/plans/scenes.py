@@ -1,4 +1,4 @@
-"""Training, storing and judging the scene model."""
+"""Training, storing and evaluating the scene model."""
 
 import logging
 import uuid

@@ -1,5 +1,6 @@
 """The store: a folder of tables that the jobs of this package share."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ def by_date(time: str, *order: str) -> Layout:
     return Layout("log_date", f"CAST({time} AS DATE)", order=order)
 
 
-_LOG = by_date("ts", "vehicle_id", "ts")
+# Several tasks share a busy date, four hours each, which also lets time filters skip files within it.
+_LOG = replace(by_date("ts", "vehicle_id", "ts"), together=("unix_timestamp(ts) div 14400",))
 _VECTORS = Layout("start_month", "trunc(CAST(start_ts AS DATE), 'month')", order=("vehicle_id", "chunk_id"))
 
 # Tables that are not listed here are written as their rows come.

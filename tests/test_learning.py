@@ -72,9 +72,11 @@ def test_the_map_equals_a_singular_value_decomposition(spark, request, data):
     assert found == pytest.approx(np.column_stack([ids, centred @ np.transpose(axes)]), abs=1e-8)
 
 
-def test_discovered_scenes(spark, sample_dir):
-    features = complete_features(sample_dir)
-    found = learning.discover_scenes(spark, sample_dir).toPandas().sort_values(["vehicle_id", "chunk_id"])
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
+def test_discovered_scenes(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    features = complete_features(data_dir)
+    found = learning.discover_scenes(spark, data_dir).toPandas().sort_values(["vehicle_id", "chunk_id"])
     assert_good_clustering((features - features.mean(axis=0)) / features.std(axis=0, ddof=1), found, 5)
     assert found.groupby("cluster").speed_mean.mean().is_monotonic_increasing
 

@@ -43,7 +43,7 @@ class Truth:
         )
         return cls(unit_vectors(requests, "request_id", "q_vector"), unit_vectors(chunks, "chunk_id", "vector"))
 
-    def judge(self, hits, wanted: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    def check(self, hits, wanted: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Check each answer's size and order. Returns every hit's error and how far it falls below the exact answer."""
         answers = {query: list(rows) for query, rows in itertools.groupby(tuples(hits), lambda row: row[0])}
         assert set(answers) == {query for query in wanted if query in self.rows}
@@ -75,7 +75,7 @@ def test_scale_plays_no_role_and_unusable_vectors_rank_last(spark):
 @pytest.mark.parametrize("data", ["awkward_dir", "large_dir"])
 def test_the_cell_index_finds_nearly_all_true_hits(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    errors, shortfalls = Truth.of(data_dir).judge(searching.search_approx(spark, data_dir), wanted_sizes(data_dir))
+    errors, shortfalls = Truth.of(data_dir).check(searching.search_approx(spark, data_dir), wanted_sizes(data_dir))
     assert errors.max() < 1e-8 and (shortfalls <= 1e-6).mean() >= 0.95
 
 
@@ -83,7 +83,7 @@ def test_the_cell_index_finds_nearly_all_true_hits(spark, request, data):
 def test_neighbours_are_nearly_all_true(spark, request, data):
     data_dir = request.getfixturevalue(data)
     chunks = unit_vectors(pq.read_table(f"{data_dir}/chunk_vectors.parquet"), "chunk_id", "vector")
-    errors, shortfalls = Truth(chunks, chunks).judge(
+    errors, shortfalls = Truth(chunks, chunks).check(
         searching.similar_chunks_approx(spark, data_dir), dict.fromkeys(chunks[0], 5)
     )
     assert errors.max() < 1e-8 and (shortfalls <= 1e-6).mean() >= 0.95
@@ -95,7 +95,7 @@ def test_vectors_without_clusters_get_enough_probes(spark, store):
     index.build(frame(spark, INDEX, enumerate(vectors[30:])))
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     truth = Truth((range(30), units[:30]), (range(1500), units[30:]))
-    _, shortfalls = truth.judge(index.search(queries_of(spark, vectors[:30], 10)), dict.fromkeys(range(30), 10))
+    _, shortfalls = truth.check(index.search(queries_of(spark, vectors[:30], 10)), dict.fromkeys(range(30), 10))
     assert (shortfalls <= 1e-6).mean() >= 0.9
 
 
@@ -110,14 +110,14 @@ def test_a_deep_index_copes_with_a_third_of_the_vectors_being_copies(spark, stor
 
     ids, units = unit_vectors(stored.toArrow(), "chunk_id", "vector")
     hits = index.search(queries_of(spark, vectors[:30], 50))
-    errors, shortfalls = Truth((ids[:30], units[:30]), (ids, units)).judge(hits, dict.fromkeys(range(30), 50))
+    errors, shortfalls = Truth((ids[:30], units[:30]), (ids, units)).check(hits, dict.fromkeys(range(30), 50))
     assert errors.max() < 1e-8 and (shortfalls <= 1e-6).mean() >= 0.95
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_quantized_search_stays_close(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    errors, shortfalls = Truth.of(data_dir).judge(searching.search_quantized(spark, data_dir), wanted_sizes(data_dir))
+    errors, shortfalls = Truth.of(data_dir).check(searching.search_quantized(spark, data_dir), wanted_sizes(data_dir))
     assert errors.max() < 0.002 and shortfalls.max() < 0.004
 
 
@@ -128,7 +128,7 @@ def test_codes_are_small_and_survive_a_dominant_number(spark):
     codes = quantized.quantize(stored)
     assert tuples(codes.selectExpr("length(code)").distinct()) == [(384,)]
     truth = Truth(*(unit_vectors(stored.toArrow(), "chunk_id", "vector") for _ in range(2)))
-    errors, _ = truth.judge(quantized.search_codes(queries_of(spark, vectors, 50), codes), dict.fromkeys(range(50), 50))
+    errors, _ = truth.check(quantized.search_codes(queries_of(spark, vectors, 50), codes), dict.fromkeys(range(50), 50))
     assert errors.max() < 0.005
 
 
