@@ -17,7 +17,7 @@ from drivelake.chunks.grid import CHUNK_SECONDS
 from drivelake.functions.json import json_record, to_json
 from drivelake.logs.excerpts import DEFAULT_LIMIT, DEFAULT_LOG, MAX_LIMIT
 from drivelake.plans import cleaning, indexing, ingest, refresh, serving, workflow
-from drivelake.schemas import SCHEMAS
+from drivelake.schemas import LOG_COLUMNS, SCHEMAS
 from drivelake.search.encoders import encoder_named
 from drivelake.search.exact import DEFAULT_TOP_K
 from drivelake.session import create_session
@@ -29,8 +29,9 @@ from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Feed, wait_for
 
 Result = DataFrame | dict | list[dict]
 
-# Each streaming job and the schemas of the feeds that it takes, in order.
+# Each streaming job and the schemas of the feeds that it takes, in order; None stands for raw files.
 _STREAM_JOBS = {
+    "ingest": (ingest_streams.ingest_files, [None]),
     "distinct-fixes": (ingest_streams.dedupe_fixes, [SCHEMAS["gps_log"]]),
     "sessions": (sessions.maintain_sessions, [SCHEMAS["gps_log"]]),
     "latest-signals": (signals.latest_signals, [SCHEMAS["can_log"]]),
@@ -86,22 +87,24 @@ def _run(store: Store, folder: str, encoder: str, stage: list[str] | None, lengt
 
 def _index(store: Store, encoder: str, shards: int, shards_per_run: int | None) -> Result:
     """Build chunks and vectors from the stored logs, going on where an interrupted run stopped."""
-    build = "logs-" + "-".join(str(store[name].snapshot().version) for name in ("gps_log", "can_log"))
+    build = "logs-" + "-".join(str(store[name].snapshot().version) for name in LOG_COLUMNS)
     chosen = encoder_named(encoder)
     finished = indexing.build_index_resumably(store, *store.read_logs(), chosen, build, shards, shards_per_run)
     return {"finished": finished}
 
 
 def _refresh(store: Store) -> Result:
-    """Bring the chunk feature table up to date with the rows appended to the logs."""
-    return {"chunks": refresh.refresh_features(store, *store.read_logs()).count()}
+    """Bring the chunk feature table up to date with the stored logs."""
+    rewrites = [store[name].snapshot().rewrites for name in LOG_COLUMNS]
+    return {"chunks": refresh.refresh_features(store, *store.read_logs(), edition=str(rewrites)).count()}
 
 
 def _clean(store: Store) -> Result:
     """Write a compacted CAN log and a GPS log of good fixes, and count the kinds of fixes."""
     gps, can = store.read_logs()
     cleaning.compact_can_log(store, can)
-    return cleaning.clean_gps_log(store, gps).drop("vehicle_id").groupBy().sum()
+    counts = cleaning.clean_gps_log(store, gps).drop("vehicle_id")
+    return counts.groupBy().sum().toDF(*counts.columns)
 
 
 def _chunks(store: Store) -> Result:
@@ -127,14 +130,12 @@ def _logs(store: Store, table: str, vehicle: str | None, start: str | None, end:
 def _stream(store: Store, job: str, folders: list[str], every: str | None, encoder: str) -> Result:
     """Run a streaming job on its input folders: GPS first, then CAN, then the clock."""
     trigger = {"processingTime": every} if every else UNTIL_CAUGHT_UP
-    if job == "ingest":
-        wait_for(ingest_streams.ingest_files(store, folders[0], trigger))
-        return []
     start, schemas = _STREAM_JOBS[job]
     if len(folders) != len(schemas):
-        raise ValueError(f"The job {job} reads {len(schemas)} folders")
-    feeds = [Feed(store.spark, folder, schema) for folder, schema in zip(folders, schemas)]
-    wait_for(start(store, *feeds, *([encoder_named(encoder)] if job == "vectors" else []), trigger=trigger))
+        raise ValueError(f"The job {job} reads {len(schemas)} folders, not {len(folders)}")
+    inputs = [Feed(store.spark, folder, schema) if schema else folder for folder, schema in zip(folders, schemas)]
+    options = {"encoder": encoder_named(encoder)} if job == "vectors" else {}
+    wait_for(start(store, *inputs, trigger=trigger, **options))
     return []
 
 
@@ -193,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--end")
     add("--limit", type=int, default=DEFAULT_LIMIT)
     add = command(_stream, encodes=True)
-    add("job", choices=["ingest", *_STREAM_JOBS])
+    add("job", choices=_STREAM_JOBS)
     add("folders", nargs="+")
     add("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
     command(_compact)("table")

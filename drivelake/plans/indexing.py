@@ -11,7 +11,6 @@ from drivelake.chunks.grid import CHUNK_SECONDS, ChunkGrid
 from drivelake.chunks.text import describe
 from drivelake.schemas import SCHEMAS
 from drivelake.search.encoders import Encoder, embed
-from drivelake.session import checkpointed
 from drivelake.sources.chunk_files import read_chunk_files
 from drivelake.sources.store import Store
 
@@ -55,7 +54,7 @@ def embed_chunks(store: Store, encoder: Encoder) -> int:
 
 def embed_chunk_files(store: Store, folder: str, encoder: Encoder) -> int:
     """Like :func:`embed_chunks`, for a folder with one file per chunk. Unusable files are quarantined."""
-    files = checkpointed(read_chunk_files(store.spark, folder))
+    files = read_chunk_files(store.spark, folder)
     store.quarantine("chunk_files").replace(files.where("reason IS NOT NULL").select("source", "file_id", "reason"))
     usable = files.where("reason IS NULL")
     if usable.isEmpty():

@@ -75,30 +75,34 @@ class Revision:
         self._spans.upsert(self._touched.select("vehicle_id", "first_sec", "last_sec"), ["vehicle_id"], **notes)
 
 
-def revise_features(table: Table, revision: Revision, gps: DataFrame, can: DataFrame) -> None:
+def revise_features(table: Table, revision: Revision, gps: DataFrame, can: DataFrame, afresh: bool = False) -> None:
     """Upsert the revision's chunks into a table of chunk summaries, and remove those that are gone."""
-    if not table.exists():
+    if afresh or not table.exists():
         table.replace(revision.summaries(gps, can, None))
         return
     stored = table.read()
     table.upsert(revision.summaries(gps, can, stored), _WINDOW, removed=revision.outdated(stored))
 
 
-def refresh_features(store: Store, gps: DataFrame, can: DataFrame) -> DataFrame:
+def refresh_features(store: Store, gps: DataFrame, can: DataFrame, edition: str = "") -> DataFrame:
     """Apply the log rows that were loaded since the last run to ``chunk_features``, and return that table.
 
-    The logs must only grow, with rising ``loaded_at``. The latest one applied is noted for each log.
+    The latest ``loaded_at`` applied is noted for each log, so logs must only grow, in that order.
+    When they were changed otherwise, name a new ``edition`` of them, and the table is built afresh.
     """
     spans, table = store["chunk_features_spans"], store["chunk_features"]
+    afresh = spans.note("edition") != edition
+    if afresh and spans.exists():
+        spans.replace(spans.read().limit(0))
     applied = spans.note("applied_through", {})
 
     def unapplied(name: str, log: DataFrame) -> DataFrame:
         return log.where(F.col("loaded_at") > timestamp(applied[name])) if name in applied else log
 
     revision = Revision(spans, unapplied("gps_log", gps), unapplied("can_log", can))
-    if revision.loaded_through or not table.exists():
-        revise_features(table, revision, gps, can)
-        revision.record(applied_through=applied | revision.loaded_through)
+    if afresh or revision.loaded_through:
+        revise_features(table, revision, gps, can, afresh)
+        revision.record(applied_through=applied | revision.loaded_through, edition=edition)
     return table.read()
 
 

@@ -54,12 +54,16 @@ class Staged(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table: its schema, its data folders and what its writer noted about it."""
+    """One version of a table: its schema, its data folders and what its writer noted about it.
+
+    ``rewrites`` counts the changes so far that did more than add rows.
+    """
 
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    rewrites: int = 0
 
 
 class Table:
@@ -100,7 +104,7 @@ class Table:
     def annotate(self, **notes: Any) -> None:
         """Save notes without touching the rows."""
         base = self.snapshot()
-        self._save(Snapshot(base.version + 1, base.schema, base.folders, base.notes | notes))
+        self._save(Snapshot(base.version + 1, base.schema, base.folders, base.notes | notes, base.rewrites))
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Replace the rows, the schema and the notes. Returns the number of rows."""
@@ -170,7 +174,8 @@ class Table:
         """Make ``folders`` the table. Fails if another writer has changed it since ``base``."""
         content = (schema.toNullable().jsonValue(), folders, notes)
         if content != (base.schema, base.folders, base.notes):
-            self._save(Snapshot(base.version + 1, *content))
+            only_adds = set(base.folders) <= set(folders)
+            self._save(Snapshot(base.version + 1, *content, base.rewrites + (not only_adds)))
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written output, which a retention job may remove once no job is running."""

@@ -89,8 +89,10 @@ def test_unusable_chunk_files_are_quarantined_and_write_no_index(store, tmp_path
     # Deliberately misnamed, cut off and empty.
     sound = parquet_bytes(speed=[1.0])
     files = {"chunk_1_old.parquet": sound, "chunk_2.parquet": sound[:50], "chunk_3.parquet": parquet_bytes(other=[])}
-    assert indexing.embed_chunk_files(store, write_folder(tmp_path / "in", files), PhraseEncoder()) == 0
-    assert tuples(store.quarantine("chunk_files").read(), "reason") == [("no_rows",), ("stray_name",), ("unreadable",)]
+    folder = write_folder(tmp_path / "in 100%", {**files, "chunk_4.parquet": b""})
+    assert indexing.embed_chunk_files(store, folder, PhraseEncoder()) == 0
+    reasons = tuples(store.quarantine("chunk_files").read(), "reason")
+    assert reasons == [("no_rows",), ("stray_name",), ("unreadable",), ("unreadable",)]
     assert not store["chunk_embeddings"].exists()
 
 

@@ -12,7 +12,7 @@ from drivelake.queries import requests, requests_sql
 from drivelake.search.encoders import PhraseEncoder
 from drivelake.sources.dataset import read_table
 from drivelake.sources.store import Store
-from tests.support import at, connect, frame, physical_plan, tuples, write_folder
+from tests.support import at, connect, fix, frame, physical_plan, tuples, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +112,23 @@ def test_malformed_log_requests_are_refused(spark, filled, capsys, option):
     assert option[1] in capsys.readouterr().err
 
 
+def test_a_refresh_follows_appends_and_notices_a_replaced_log(spark, run, store):
+    store.declare()
+    store["gps_log"].append(frame(spark, "gps_log", map(fix, [0, 60])))
+    assert run("refresh", store.root) == [{"chunks": 1}]
+    store["gps_log"].append(frame(spark, "gps_log", map(fix, [120, 180])))
+    assert run("refresh", store.root) == [{"chunks": 3}]
+    store["gps_log"].replace(frame(spark, "gps_log", [fix(0, "van"), fix(60, "van")]))
+    assert run("refresh", store.root) == [{"chunks": 1}]
+
+
+def test_a_stream_runs_from_the_command_line(spark, run, store, tmp_path):
+    folder = write_folder(tmp_path / "in", {"gps.csv": "lat\n1\n2\n"})
+    assert run("stream", store.root, "ingest", folder) == []
+    assert store["gps_log"].read().count() == 2
+    assert cli.main(["stream", store.root, "features", folder], spark) == 2
+
+
 def test_a_ready_made_query_is_written_to_a_folder(spark, run, tiny_dir, tmp_path):
     assert run("--output", tmp_path / "out", "query", "audit_vectors", tiny_dir) == []
     assert spark.read.parquet(f"{tmp_path}/out").count() == read_table(spark, tiny_dir, "chunk_vectors").count()
