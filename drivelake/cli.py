@@ -60,7 +60,9 @@ def _init(store: Store) -> Result:
 
 
 def _ingest(store: Store, folder: str, mode: str) -> Result:
-    """Load a folder of can.csv and gps.csv files."""
+    """Load a folder of can.csv and gps.csv files, or only check them."""
+    if mode == "check":
+        return ingest.check_folder(store, folder)
     if mode == "merge-gps":
         return ingest.merge_gps(store, folder).groupBy("action").count()
     if mode == "replace-can-days":
@@ -169,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_init)
     add = command(_ingest)
     add("folder")
-    add("--mode", choices=["replace", "merge-gps", "replace-can-days"], default="replace")
+    add("--mode", choices=["replace", "merge-gps", "replace-can-days", "check"], default="replace")
     command(_chunk, chunks=True)
     command(_embed, encodes=True)("--chunk-files", metavar="FOLDER")
     add = command(_run, encodes=True, chunks=True)

@@ -58,6 +58,14 @@ def test_input_without_rows_leaves_the_old_log(spark, store, tmp_path):
     assert source.endswith("c/can.csv") and "line 1" in reason
 
 
+def test_an_unreadable_start_time_is_not_replaced_by_the_default(store, tmp_path):
+    files = dict.fromkeys(["started_at=2024-13-01/gps.csv", "started_at=2024-01-02/gps.csv", "old~gps.csv"], "lat\n1")
+    folder = write_folder(tmp_path / "in", files)
+    assert tuples(ingest.check_folder(store, folder), "status") == [("ok",), ("rejected",)]
+    assert ingest.load_log(store, folder, GPS) == LoadReport("gps_log", 2, 1, 1)
+    assert tuples(store.quarantine("gps_log_files").read(), "reason") == [("the tag started_at cannot be read",)]
+
+
 def test_a_folder_without_recorder_files_fails_before_writing(store, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest.load_logs(store, write_folder(tmp_path / "in", {"GPS.CSV": GPS_FILE}))

@@ -9,7 +9,8 @@ from drivelake.learning.scenes import scene_examples
 from drivelake.plans.scenes import learn_scenes, load_scene_model
 from drivelake.queries import chunking_sql, learning
 from drivelake.sources.dataset import read_logs, read_table
-from tests.support import assert_same_rows, connect, frame, tuples, unit_vectors
+from tests.awkward_data import write_data_set
+from tests.support import assert_same_rows, at, connect, fix, frame, reading, tuples, unit_vectors
 
 FEATURES = "vehicle_id STRING, chunk_id INT, " + ", ".join(f"{name} DOUBLE" for name in chunk_space.FEATURES)
 INDEX = "chunk_id BIGINT, vector ARRAY<FLOAT>"
@@ -112,6 +113,18 @@ def test_a_chunk_takes_the_newest_label_around_its_middle(spark, awkward_dir):
     assert set(found["predicted"].to_pylist()) <= {"urban", "idle"}
 
 
+def test_identical_chunks_give_one_cluster_and_the_commonest_scene(spark, tmp_path):
+    seconds = range(0, 400, 20)
+    tables = {
+        "gps_log": [fix(second, speed=0.1) for second in seconds],
+        "can_log": [reading(second, signal, 0.1) for second in seconds for signal in ("steering", "throttle", "brake")],
+        "scene_labels": [(1, "car", at(0), at(60), "idle"), (2, "car", at(60), at(200), "urban")],
+    }
+    data_dir = write_data_set(tmp_path, tables)
+    assert tuples(learning.discover_scenes(spark, data_dir), "cluster", "distance") == [(0, 0.0)] * 6
+    assert tuples(learning.classify_scenes(spark, data_dir), "predicted") == [("urban",)] * 6
+
+
 def test_without_training_labels_nothing_is_predicted(spark, tiny_dir):
     assert set(tuples(learning.classify_scenes(spark, tiny_dir, train_before="1900-01-01"), "predicted")) == {(None,)}
 
