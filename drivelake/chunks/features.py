@@ -60,8 +60,8 @@ def chunk_summaries(grid: ChunkGrid, gps: DataFrame, can: DataFrame) -> DataFram
         .groupBy(*grid.window_key)
         .agg(F.expr("sum(readings) AS can_rows"), F.expr(f"sort_array(collect_list({entry})) AS signals"))
     )
-    fixes = summarise_fixes(grid.in_windows(gps), grid.window_key)
-    return grid.number(fixes.join(signals, grid.window_key, "left")).withColumns(
+    chunks = grid.number(summarise_fixes(grid.in_windows(gps), grid.window_key))
+    return chunks.join(signals, grid.window_key, "left").withColumns(
         {"can_rows": F.expr("coalesce(can_rows, 0)"), "signals": F.expr("coalesce(signals, array())")}
     )
 

@@ -98,28 +98,36 @@ class CellIndex:
         usable = vectors.where(is_usable()).selectExpr("chunk_id", "vector", "xxhash64(vector) AS fingerprint")
         needed = top_rows(usable, ["fingerprint", "vector"], ["chunk_id"], MAX_TOP_K + 1)
         in_one_cell = needed.selectExpr("0L AS cell", "chunk_id", "vector")
-        members, largest = with_summary(as_scratch_table, in_one_cell, F.count("*"))
-        cell_rows = min(self.cell_rows, math.isqrt(largest) + 1)
-        levels, probes = [], 0
-        while not levels or (largest > 8 * self.cell_rows and len(levels) < _MAX_DEPTH):
-            centres, members, largest = self._split_cells(members, cell_rows, len(levels))
-            if largest and not levels:
-                probes = _TopLevel(centres).probes_needed(members)
-            levels.append(centres.withColumn("level", F.lit(len(levels))))
+        members, count = with_summary(as_scratch_table, in_one_cell, F.count("*"))
+        cell_rows = min(self.cell_rows, math.isqrt(count) + 1)
+        centres, members, largest = self._split_cells(members.withColumn("size", F.lit(count)), cell_rows, level=0)
+        probes = _TopLevel(centres).probes_needed(members) if count else 0
+
+        levels = [centres]
+        while largest > 8 * self.cell_rows and len(levels) < _MAX_DEPTH:
+            sizes = Lookup(centres.selectExpr("child AS cell", "size"), ["cell"])
+            centres, members, largest = self._split_cells(sizes.join(members), cell_rows, len(levels))
+            levels.append(centres)
+
         entries = members.withColumn("level", F.lit(len(levels)))
-        for centres in levels:
-            entries = entries.unionByName(centres, allowMissingColumns=True)
+        for level, centres in enumerate(levels):
+            entries = entries.unionByName(centres.withColumn("level", F.lit(level)), allowMissingColumns=True)
         self.store["cell_index"].replace(entries, depth=len(levels), probes=probes)
 
     def _split_cells(self, members: DataFrame, cell_rows: int, level: int) -> tuple[DataFrame, DataFrame, int]:
-        """The non-empty children of every cell, the members moved into them, and the largest child's size."""
+        """Split every cell, whose members know its ``size``.
+
+        Returns the non-empty children, the members moved into them, and the largest child's size.
+        """
         centres = self._train_centres(members, cell_rows, level)
         movers = _as_queries(members, 0, F.array("cell").alias("cells"))
         if level == 0:
             moved = _TopLevel(centres).enter(movers, probes=1)
         else:
             moved = _step_down(movers, centres, width=1)
-        members = as_scratch_table(moved.selectExpr("cells[0]", "query_id", "query_vector").toDF(*members.columns))
+        members = as_scratch_table(
+            moved.selectExpr("cells[0] AS cell", "query_id AS chunk_id", "query_vector AS vector")
+        )
         sizes = members.groupBy(F.col("cell").alias("child")).agg(F.count("*").alias("size"))
         centres, largest = with_summary(checkpointed, centres.join(sizes, "child"), F.max("size"))
         return centres, members, largest or 0
@@ -135,12 +143,8 @@ class CellIndex:
             children = cell * fan_out + np.arange(len(centres))
             return pa.table({"cell": np.full_like(children, cell), "child": children, "vector": to_lists(centres)})
 
-        plans = members.groupBy("cell").agg(
-            F.count("*").alias("size"), F.expr(f"least(ceil(count(*) / {cell_rows}), {fan_out}) AS children")
-        )
         return checkpointed(
-            Lookup(plans, ["cell"])
-            .join(members)
+            members.withColumn("children", F.expr(f"least(ceil(size / {cell_rows}), {fan_out})"))
             .withColumn("lot", F.xxhash64("chunk_id", F.lit(level)))
             .where(f"pmod(lot, size) < {_TRAINING_ROWS_PER_CELL} * (children + 1)")
             .groupBy("cell")
