@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drivelake.analytics.seconds import per_second
+from drivelake.analytics.seconds import positions_per_second
 from drivelake.chunks.grid import timed
 from drivelake.functions.geo import cartesian_m, great_circle_m, grid_cell, has_position
 from drivelake.functions.telemetry import plausible_speed
 from drivelake.functions.time import calendar_date, date_of_second
 from drivelake.operators.components import label_touching_cells
+from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.operators.ordering import exact_percentiles
-from drivelake.session import checkpointed
+from drivelake.session import checkpointed, with_measures
 
 # 2**14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -57,15 +58,12 @@ def encounters(gps: DataFrame, radius_m: float = 50) -> DataFrame:
     """Pairs of vehicles that were within ``radius_m`` of each other in the same second, summed per date.
 
     Space is cut into cubes. A position lives in one cube and visits those within the radius, so only
-    vehicles that are close in both place and time are ever compared.
+    vehicles that are close in both place and time are ever compared. The visitors of a crowded cube are
+    spread over many tasks.
     """
     edge = 4 * radius_m
-    last_fix = F.max(F.expr("struct(ts, loaded_at, lat, lon)"))
-    positions = (
-        per_second(gps.where(has_position()), fix=last_fix)
-        .select("vehicle_id", "sec", "fix.lat", "fix.lon")
-        .withColumns(cartesian_m())
-    )
+    positions = positions_per_second(gps).withColumns(cartesian_m())
+    positions, measured = with_measures(checkpointed, positions, size=total_bytes(positions))
     visitors = positions
     for axis in "xyz":
         reach = f"sequence(floor(({axis} - {radius_m}) / {edge}), floor(({axis} + {radius_m}) / {edge}))"
@@ -78,8 +76,8 @@ def encounters(gps: DataFrame, radius_m: float = 50) -> DataFrame:
         *(f"floor({axis} / {edge}) AS {axis}" for axis in "xyz"),
     )
     return (
-        visitors.withColumnRenamed("vehicle_id", "vehicle_a")
-        .join(residents, ["sec", "x", "y", "z"])
+        Lookup(residents, ["sec", "x", "y", "z"], measured["size"])
+        .join(visitors.withColumnRenamed("vehicle_id", "vehicle_a"))
         .where("vehicle_a < vehicle_b")
         .withColumn("distance", great_circle_m("lat", "lon", "lat_b", "lon_b"))
         .where(F.col("distance") <= radius_m)
@@ -115,3 +113,17 @@ def stop_places(stops: DataFrame, cells_per_degree: int = 2000) -> DataFrame:
             F.sum("dwell_s").alias("dwell_s"),
         )
     )
+
+
+def trip_flows(trips: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """Per pair of map cells: the trips that went from one to the other, with their usual length and duration."""
+    ends = {f"{end}_cell_{axis}": f"{end}_{axis}" for end in ("start", "end") for axis in ("lat", "lon")}
+    cells = {name: grid_cell(degrees, cells_per_degree) for name, degrees in ends.items()}
+    driven = trips.where("distance_m > 0").withColumns(cells)
+    return driven.groupBy(*cells).agg(
+        F.count("*").alias("trips"),
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        F.avg("distance_m").alias("distance_mean_m"),
+        F.avg("duration_s").alias("duration_mean_s"),
+        F.min("duration_s").alias("duration_min_s"),
+    )

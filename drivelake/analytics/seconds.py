@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.chunks.grid import timed
+from drivelake.functions.geo import has_position
 from drivelake.functions.telemetry import finite_value, plausible_speed, plausible_value
 from drivelake.schemas import CORE_SIGNALS
 
@@ -22,6 +23,12 @@ def of_signals(can: DataFrame, *signals: str) -> DataFrame:
     return can.where(F.col("signal").isin(*signals))
 
 
+def positions_per_second(gps: DataFrame) -> DataFrame:
+    """The ``lat`` and ``lon`` of each vehicle's last valid fix in every second that has one."""
+    last_fix = F.max(F.expr("struct(ts, loaded_at, lat, lon)"))
+    return per_second(gps.where(has_position()), fix=last_fix).select(*SECOND_KEY, "fix.lat", "fix.lon")
+
+
 def speeds_per_second(gps: DataFrame, can: DataFrame) -> DataFrame:
     """The mean plausible ``gps_speed`` and ``can_speed`` of every second that has either."""
     nothing = F.lit(None).cast("double")

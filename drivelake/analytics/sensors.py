@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from drivelake.analytics.seconds import speeds_per_second
 from drivelake.functions.numeric import pearson
-from drivelake.functions.telemetry import has_key, is_reading
+from drivelake.functions.telemetry import has_key, is_reading, plausible_value
 from drivelake.functions.time import epoch_second, seconds_between
 from drivelake.logs.versions import current_readings
+from drivelake.operators.lookup import Lookup
 from drivelake.operators.ordering import top_rows
 from drivelake.operators.timeline import find_runs, with_nearby
 
+MIN_TRUSTED_CORRELATION = 0.9
+
 _SERIES = ["vehicle_id", "signal"]
 
 
@@ -72,7 +75,10 @@ def speed_agreement(gps: DataFrame, can: DataFrame) -> DataFrame:
 
 
 def clock_offsets(gps: DataFrame, can: DataFrame, max_lag_s: int = 5, min_pairs: int = 30) -> DataFrame:
-    """Per vehicle, the lag in seconds at which its CAN speed correlates best with its GPS speed."""
+    """Per vehicle, the ``lag_s`` at which its CAN speed correlates best with its GPS speed.
+
+    ``pairs``, ``correlation`` and ``gain``, the CAN speed per unit of GPS speed, are those at that lag.
+    """
 
     def around(window: WindowSpec) -> dict[str, Column]:
         readings = F.collect_list(F.expr("IF(can_speed IS NULL, NULL, struct(sec AS can_sec, can_speed AS lagged))"))
@@ -83,7 +89,26 @@ def clock_offsets(gps: DataFrame, can: DataFrame, max_lag_s: int = 5, min_pairs:
         .where("gps_speed IS NOT NULL")
         .selectExpr("vehicle_id", "sec", "gps_speed", "inline(around)")
         .groupBy("vehicle_id", F.expr("int(can_sec - sec) AS lag_s"))
-        .agg(F.count("*").alias("pairs"), pearson("gps_speed", "lagged", 0.001).alias("correlation"))
+        .agg(
+            F.count("*").alias("pairs"),
+            pearson("gps_speed", "lagged", 0.001).alias("correlation"),
+            F.expr("try_divide(sum(lagged * gps_speed), sum(gps_speed * gps_speed)) AS gain"),
+        )
         .where(f"pairs >= {min_pairs} AND correlation IS NOT NULL")
     )
     return top_rows(lags, ["vehicle_id"], [F.round("correlation", 9).desc(), F.abs("lag_s"), "lag_s"], 1).drop("rank")
+
+
+def calibrate(can: DataFrame, offsets: DataFrame, min_correlation: float = MIN_TRUSTED_CORRELATION) -> DataFrame:
+    """Every CAN row moved onto its vehicle's GPS clock, with plausible speeds brought to the GPS scale.
+
+    Only the :func:`clock_offsets` with at least ``min_correlation`` are applied. ``lag_s`` and ``gain`` say
+    what was taken out of a vehicle's rows, and are null where they are unchanged.
+    """
+    trusted = offsets.where(F.col("correlation") >= min_correlation).select("vehicle_id", "lag_s", "gain")
+    corrected = {
+        "ts": F.expr("timestampadd(SECOND, -coalesce(lag_s, 0), ts)"),
+        "value": F.coalesce(F.try_divide(plausible_value("speed"), F.col("gain")), F.col("value")),
+    }
+    rows = Lookup(trusted, ["vehicle_id"]).join(can, "left")
+    return rows.withColumns(corrected).select(*can.columns, "lag_s", "gain")

@@ -10,6 +10,7 @@ from drivelake.functions.numeric import is_finite
 from drivelake.functions.time import epoch_micros, epoch_second, from_epoch_micros, seconds_between
 from drivelake.logs.versions import track
 from drivelake.operators import kalman
+from drivelake.operators.lookup import Lookup
 from drivelake.operators.ordering import number_rows
 from drivelake.operators.timeline import (
     BLOCK,
@@ -45,15 +46,16 @@ def geotag(can: DataFrame, gps: DataFrame, max_age_s: int = 5) -> DataFrame:
     points = with_next(track(gps), _VEHICLE, ["ts"], max_age_s)
     last_second = F.least(epoch_second() + max_age_s, epoch_second("next_ts - INTERVAL 1 MICROSECOND"))
     known = points.select(
-        F.col("vehicle_id").alias("fix_vehicle"),
-        F.explode(F.sequence(epoch_second(), last_second)).alias("fix_second"),
+        "vehicle_id",
+        F.explode(F.sequence(epoch_second(), last_second)).alias("sec"),
         F.col("ts").alias("fix_ts"),
         F.expr(f"least(ts + INTERVAL {max_age_s} SECONDS, next_ts - INTERVAL 1 MICROSECOND) AS until"),
         "lat",
         "lon",
     )
-    holds = F.expr("vehicle_id = fix_vehicle AND sec = fix_second AND ts BETWEEN fix_ts AND until")
-    return can.withColumn("sec", epoch_second()).join(known, holds, "left").select(*CAN_COLUMNS, "fix_ts", "lat", "lon")
+    readings = can.withColumn("sec", epoch_second())
+    tagged = Lookup(known, ["vehicle_id", "sec"]).join(readings, "left", F.expr("ts BETWEEN fix_ts AND until"))
+    return tagged.select(*CAN_COLUMNS, "fix_ts", "lat", "lon")
 
 
 def interpolate(gps: DataFrame, period_us: int = 100_000, max_gap_s: int = STRETCH_GAP_S) -> DataFrame:

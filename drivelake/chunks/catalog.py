@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from drivelake.chunks.features import CHUNK_ROW_COLUMNS
 from drivelake.chunks.grid import chunk_file_name
+from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.operators.ordering import number_rows, top_rows
+from drivelake.session import checkpointed, with_measures
 
 PREVIEW_ROWS = 50
 
@@ -16,9 +18,11 @@ def catalog(summaries: DataFrame) -> DataFrame:
     """One row per chunk with its name, the name's ``position`` in text order and the vehicle's ``chunk_count``."""
     names = summaries.select(_KEY).withColumn("chunk_file", chunk_file_name())
     counts = names.groupBy("vehicle_id").agg(F.count("*").alias("chunk_count"))
+    counts, measured = with_measures(checkpointed, counts, size=total_bytes(counts), most=F.max("chunk_count"))
     first_digits = F.expr("int(rpad(string(chunk_id), 3, '0'))")
-    listed = number_rows(names, ["vehicle_id"], "chunk_file", first_digits, "position", start=1)
-    return listed.join(counts, "vehicle_id").select(*_KEY, "chunk_file", "position", "chunk_count")
+    listed = number_rows(names, ["vehicle_id"], "chunk_file", first_digits, "position", 1, measured["most"])
+    counted = Lookup(counts, ["vehicle_id"], measured["size"]).join(listed)
+    return counted.select(*_KEY, "chunk_file", "position", "chunk_count")
 
 
 def first_rows(chunks: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:

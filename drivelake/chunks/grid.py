@@ -6,13 +6,15 @@ last fix, which may still be filling, never is one. Chunks are numbered from 0 i
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from drivelake.functions.time import epoch_second
-from drivelake.operators.lookup import Lookup
+from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.operators.ordering import number_rows
+from drivelake.session import checkpointed, with_measures
 
 CHUNK_SECONDS = 60
 BY_VEHICLE = ("vehicle_id",)
@@ -26,8 +28,14 @@ def timed(log: DataFrame, by: Sequence[str] = BY_VEHICLE) -> DataFrame:
 
 
 def gps_spans(gps: DataFrame, by: Sequence[str] = BY_VEHICLE) -> DataFrame:
-    """Each key's ``first_sec`` and ``last_sec`` in the GPS log."""
-    return timed(gps, by).groupBy(*by).agg(F.min("sec").alias("first_sec"), F.max("sec").alias("last_sec"))
+    """Each key's ``first_sec`` and ``last_sec`` in the GPS log, and its number of ``fixes``."""
+    extent = ("min(sec) AS first_sec", "max(sec) AS last_sec", "count(*) AS fixes")
+    return timed(gps, by).groupBy(*by).agg(*map(F.expr, extent))
+
+
+def most_chunks(length: int = CHUNK_SECONDS) -> Column:
+    """An aggregate over :func:`gps_spans`: no key has more chunks than this."""
+    return F.expr(f"coalesce(max(least(fixes, (last_sec - first_sec) div {length})), 0)")
 
 
 def chunk_file_name() -> Column:
@@ -35,26 +43,39 @@ def chunk_file_name() -> Column:
     return F.expr("concat('chunk_', chunk_id, '.parquet')")
 
 
+@dataclass(frozen=True)
 class ChunkGrid:
-    """The windows of ``length`` seconds within ``spans``. With ``by=()``, all vehicles share one grid."""
+    """The windows of ``length`` seconds within each key's span; usually made by :meth:`of`.
 
-    def __init__(self, spans: DataFrame, length: int = CHUNK_SECONDS, by: Sequence[str] = BY_VEHICLE):
-        if length < 1:
-            raise ValueError(f"A chunk lasts at least one second, not {length}")
-        self.length, self.by = length, list(by)
-        self.window_key = [*by, "window_start"]
-        self._spans = Lookup(spans, by) if by else spans.first()
+    ``spans`` gives ``first_sec`` and ``last_sec``: as a table by key, or as one row if ``by`` is empty.
+    """
+
+    spans: Lookup | Row
+    most_chunks: int | None = None
+    length: int = CHUNK_SECONDS
+    by: Sequence[str] = BY_VEHICLE
 
     @classmethod
     def of(cls, gps: DataFrame, length: int = CHUNK_SECONDS, by: Sequence[str] = BY_VEHICLE) -> "ChunkGrid":
-        """The grid that a GPS log defines."""
-        return cls(gps_spans(gps, by), length, by)
+        """Read a GPS log's times once and return its grid. With ``by=()``, all vehicles share one."""
+        if length < 1:
+            raise ValueError(f"A chunk lasts at least one second, not {length}")
+        spans = gps_spans(gps, by)
+        if not by:
+            return cls(spans.drop("fixes").first(), None, length, by)
+        spans, measured = with_measures(checkpointed, spans, size=total_bytes(spans), chunks=most_chunks(length))
+        return cls(Lookup(spans.drop("fixes"), by, measured["size"]), measured["chunks"], length, by)
+
+    @property
+    def window_key(self) -> list[str]:
+        """The columns that identify a window."""
+        return [*self.by, "window_start"]
 
     def with_span(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``first_sec`` and ``last_sec`` of each row's key."""
         if self.by:
-            return self._spans.join(rows, how)
-        return rows.withColumns({name: F.lit(sec).cast("long") for name, sec in self._spans.asDict().items()})
+            return self.spans.join(rows, how)
+        return rows.withColumns({name: F.lit(sec).cast("long") for name, sec in self.spans.asDict().items()})
 
     def place(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the span and the ``window_start`` to rows that have a ``sec``."""
@@ -68,7 +89,7 @@ class ChunkGrid:
     def number(self, windows: DataFrame) -> DataFrame:
         """Add ``chunk_id`` to a table with one row per chunk."""
         block = F.floor(F.col("window_start") / (self.length * _WINDOWS_PER_BLOCK))
-        return number_rows(windows, self.by, "window_start", block, "chunk_id")
+        return number_rows(windows, self.by, "window_start", block, "chunk_id", largest_group=self.most_chunks)
 
     def windows(self, gps: DataFrame) -> DataFrame:
         """The key and ``window_start`` of every chunk."""

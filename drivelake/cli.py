@@ -16,7 +16,7 @@ from drivelake import queries
 from drivelake.chunks.grid import CHUNK_SECONDS
 from drivelake.functions.json import json_record, to_json
 from drivelake.logs.excerpts import DEFAULT_LIMIT, DEFAULT_LOG, MAX_LIMIT
-from drivelake.plans import cleaning, indexing, ingest, refresh, serving, workflow
+from drivelake.plans import cleaning, indexing, ingest, refresh, resumable, serving, workflow
 from drivelake.schemas import LOG_COLUMNS, SCHEMAS
 from drivelake.search.encoders import encoder_named
 from drivelake.search.exact import DEFAULT_TOP_K
@@ -91,7 +91,7 @@ def _index(store: Store, encoder: str, shards: int, shards_per_run: int | None)
     """Build chunks and vectors from the stored logs, going on where an interrupted run stopped."""
     build = "logs-" + "-".join(str(store[name].snapshot().version) for name in LOG_COLUMNS)
     chosen = encoder_named(encoder)
-    finished = indexing.build_index_resumably(store, *store.read_logs(), chosen, build, shards, shards_per_run)
+    finished = resumable.build_index(store, *store.read_logs(), chosen, build, shards, shards_per_run)
     return {"finished": finished}
 
 

@@ -23,13 +23,26 @@ _PERIOD_BITS = range(10, 41, 6)
 
 
 def scene_examples(summaries: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each chunk's ``readings`` and the ``label`` of the newest stretch that holds its middle, if any.
+    """Each chunk's ``readings``, which is what the model sees, and its ``label`` if it has one."""
+    readings = F.array(*(F.coalesce(finite_or_null(name), F.lit(_MISSING)) for name in READINGS))
+    chunks = with_signal_columns(summaries).select("vehicle_id", "chunk_id", "window_start", readings.alias("readings"))
+    return with_labels(chunks, labels)
+
+
+def scene_names(examples: DataFrame) -> list[str]:
+    """The scenes that the labelled examples name, sorted."""
+    scenes = sorted(row.label for row in examples.select("label").distinct().limit(MAX_SCENES + 1).collect())
+    if len(scenes) > MAX_SCENES:
+        raise ValueError(f"The labels name more than {MAX_SCENES} scenes")
+    return scenes
+
+
+def with_labels(chunks: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add to each chunk the ``label`` of the newest stretch that holds its middle, if any.
 
     A stretch is listed under periods at least as long as itself, so it falls in at most two, and a
     chunk looks up one period of each length. Neither a busy vehicle nor a year-long label multiplies rows.
     """
-    readings = F.array(*(F.coalesce(finite_or_null(name), F.lit(_MISSING)) for name in READINGS))
-    chunks = with_signal_columns(summaries).select("vehicle_id", "chunk_id", "window_start", readings.alias("readings"))
     fitting = " ".join(f"WHEN last_sec - first_sec <= {1 << bits} THEN {bits}" for bits in _PERIOD_BITS)
     periods = "sequence(shiftright(first_sec, period_bits), shiftright(last_sec, period_bits))"
     stretches = (
@@ -70,9 +83,7 @@ class SceneModel:
     @classmethod
     def train(cls, examples: DataFrame) -> "SceneModel":
         """Fit labelled :func:`scene_examples`. With fewer than two scenes there is no tree to grow."""
-        scenes = sorted(row.label for row in examples.select("label").distinct().limit(MAX_SCENES + 1).collect())
-        if len(scenes) > MAX_SCENES:
-            raise ValueError(f"The labels name more than {MAX_SCENES} scenes")
+        scenes = scene_names(examples)
         if len(scenes) < 2:
             return cls(scenes, None)
         numbered = examples.select(

@@ -13,6 +13,7 @@ from drivelake.functions.time import epoch_second, from_epoch_second, parse_iso_
 from drivelake.operators.lookup import Lookup
 from drivelake.operators.ordering import top_rows
 from drivelake.schemas import LOG_COLUMNS
+from drivelake.session import checkpointed
 
 DEFAULT_LOG = "gps_log"
 DEFAULT_LIMIT = 100
@@ -44,6 +45,10 @@ def read_requests(requests: DataFrame) -> DataFrame:
     ).withColumn("outcome", outcome)
 
 
+def _accepted(requests: DataFrame, log_name: str) -> DataFrame:
+    return requests.where((F.col("outcome") == "ok") & (F.col("log_name") == log_name))
+
+
 def _row_order(log_name: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in LOG_COLUMNS[log_name]]
 
@@ -76,6 +81,37 @@ def _on_days_of(minutes: DataFrame) -> Column:
     return wanted
 
 
+def _until_limit_is_secured(periods: DataFrame, unit: str) -> DataFrame:
+    """Of each request's days or minutes, each with its ``count`` of rows, the earliest that fill its limit."""
+    # The start may cut off any part of the first period, so its rows are not relied on.
+    reliable = F.expr(f"IF({unit} > first_{unit}, count, 0)")
+    earlier = Window.partitionBy("request_id").orderBy(unit).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        periods.where(f"{unit} BETWEEN first_{unit} AND last_{unit}")
+        .withColumn("secured", F.sum(reliable).over(earlier))
+        .where("coalesce(secured, 0) < row_limit")
+        .drop("secured", "count")
+    )
+
+
+def _needed_minutes(minutes: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The ``scope`` and ``minute`` pairs that hold each request's answer: first its days, then minutes of those."""
+    per_minute = (
+        _in_both_scopes(minutes.groupBy("vehicle_id", "minute").count())
+        .groupBy("scope", "minute", F.expr("floor(minute / 1440) AS day"))
+        .agg(F.sum("count").alias("count"))
+    )
+    per_minute = checkpointed(per_minute.join(accepted.select("scope").distinct(), "scope", "semi"))
+    per_day = per_minute.groupBy("scope", "day").agg(F.sum("count").alias("count"))
+    ranges = (
+        accepted.withColumn("first_minute", _minute("start", -_NO_TIME))
+        .withColumn("last_minute", _minute("end", _NO_TIME))
+        .selectExpr("*", "floor(first_minute / 1440) AS first_day", "floor(last_minute / 1440) AS last_day")
+    )
+    days = _until_limit_is_secured(ranges.join(per_day, "scope"), "day")
+    return _until_limit_is_secured(days.join(per_minute, ["scope", "day"]), "minute")
+
+
 def excerpts(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
     """``request_id``, ``position`` and the log's columns, for the accepted :func:`read_requests` of that log.
 
@@ -83,27 +119,8 @@ def excerpts(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
     counted per minute, and each request takes just the minutes that it needs to fill its limit.
     """
     minutes = log.withColumn("minute", _minute("ts", _NO_TIME))
-    counts = (
-        _in_both_scopes(minutes.groupBy("vehicle_id", "minute").count())
-        .groupBy("scope", "minute")
-        .agg(F.sum("count").alias("count"))
-    )
-    accepted = requests.where((F.col("outcome") == "ok") & (F.col("log_name") == log_name)).withColumns(
-        {
-            "scope": F.expr(f"coalesce(vehicle_id, {_WHOLE_FLEET})"),
-            "first_minute": _minute("start", -_NO_TIME),
-            "last_minute": _minute("end", _NO_TIME),
-        }
-    )
-    # The start may cut off any part of the first minute, so its rows are not relied on.
-    earlier = Window.partitionBy("request_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    needed = (
-        accepted.join(counts, "scope")
-        .where("minute BETWEEN first_minute AND last_minute")
-        .withColumn("secured", F.sum(F.expr("IF(minute > first_minute, count, 0)")).over(earlier))
-        .where("coalesce(secured, 0) < row_limit")
-        .select("scope", "minute", "request_id", "start", "end", "row_limit")
-    )
+    accepted = _accepted(requests, log_name).withColumn("scope", F.expr(f"coalesce(vehicle_id, {_WHOLE_FLEET})"))
+    needed = _needed_minutes(minutes, accepted).select("scope", "minute", "request_id", "start", "end", "row_limit")
     plan = Lookup(needed, ["scope", "minute"])
     matches = (
         plan.join(_in_both_scopes(minutes.where(_on_days_of(plan.table))))
@@ -124,7 +141,7 @@ def json_documents(log: DataFrame, log_name: str, requests: DataFrame) -> DataFr
     records = rows.groupBy("request_id").agg(F.sort_array(F.collect_list(numbered))["record"].alias("data"))
     document = F.expr("struct(log_name AS table, size(data) AS count, data)")
     return (
-        requests.where((F.col("outcome") == "ok") & (F.col("log_name") == log_name))
+        _accepted(requests, log_name)
         .join(records, "request_id", "left")
         .withColumn("data", F.coalesce("data", F.array()))
         .select("request_id", to_json(document).alias("body"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from drivelake.session import checkpointed, with_summary
+from drivelake.session import checkpointed, with_measures
 
 BROADCAST_SETTING = "spark.drivelake.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -15,8 +15,11 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 BUSY_SHARE = 0.001
 SALTS = 1024
 
+_SAMPLED_SHARE = 0.02
 
-def _total_bytes(table: DataFrame) -> Column:
+
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate that gives the size of the table's rows in memory."""
     sizes = [str(8 * (len(table.columns) + 1))]
     for field in table.schema:
         if not isinstance(field.dataType, AtomicType):
@@ -32,20 +35,40 @@ class Lookup:
     Catalyst estimates an aggregate from the size of its input, so it would shuffle a whole log just
     to meet one row per vehicle. The measured size decides instead: a small table is broadcast. For a
     larger one, a pass over the keys finds the busy ones, whose rows are then salted over many tasks.
+
+    A caller that has already stored and measured the table gives its ``size_bytes``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.table, self.size_bytes = with_summary(checkpointed, table, _total_bytes(table))
-        self._limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows``, as the left side, to the table: ``inner``, ``left``, ``semi`` or ``anti``."""
-        if self.size_bytes <= self._limit:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        fingerprint = F.xxhash64(*self.keys)
-        busy_keys = rows.select(fingerprint.alias("key")).freqItems(["key"], BUSY_SHARE).first()[0]
-        salts = F.when(fingerprint.isin(busy_keys), SALTS).otherwise(1)
+    def __init__(self, table: DataFrame, keys: Sequence[str], size_bytes: int | None = None):
+        if size_bytes is None:
+            table, measured = with_measures(checkpointed, table, size=total_bytes(table))
+            size_bytes = measured["size"]
+        self.table, self.keys, self.size_bytes = table, list(keys), size_bytes
+
+    def join(self, rows: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
+        """Join ``rows``, as the left side, to the table: ``inner``, ``left``, ``semi`` or ``anti``.
+
+        Rows match if their keys are equal and ``condition``, if any, holds.
+        """
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        if self.size_bytes <= limit:
+            return _join(rows, F.broadcast(self.table), self.keys, how, condition)
+        salts = self._salts_for(rows)
         salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return _join(salted, copies.hint("merge"), [*self.keys, "_salt"], how, condition).drop("_salt")
+
+    def _salts_for(self, rows: DataFrame) -> Column:
+        """Over how many tasks a key is spread. The sample only decides that; every row is joined."""
+        fingerprint = f"xxhash64({', '.join(self.keys)})"
+        sample = rows.selectExpr(f"{fingerprint} AS key").sample(_SAMPLED_SHARE, seed=0)
+        busy = sample.freqItems(["key"], BUSY_SHARE).first()[0]
+        return F.expr(f"IF({fingerprint} IN ({', '.join(map(str, busy))}), {SALTS}, 1)") if busy else F.lit(1)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return rows.join(table, keys, how)
+    renamed = {key: f"_table_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), same_key & condition, how).drop(*renamed.values())

@@ -10,6 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A group of this many rows is sorted in about a second, so cutting it up would cost more than it saves.
+MAX_ROWS_SORTED_WHOLE = 500_000
+
 # Up to this rank, Spark itself cuts each group down before the shuffle.
 _BUILT_IN_GROUP_LIMIT = 1000
 
@@ -37,9 +40,20 @@ def _with_carry(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, name: str, start: int = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column,
+    name: str,
+    start: int = 0,
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """Number each group's rows by ``order``. ``block`` is an integer that never falls as ``order`` rises."""
+    """Number each group's rows by ``order``. ``block`` is an integer that never falls as ``order`` rises.
+
+    Blocks need a second pass over ``rows``. A measured bound on the ``largest_group`` saves it if it is small.
+    """
+    if keys and largest_group is not None and largest_group <= MAX_ROWS_SORTED_WHOLE:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(order)) + (start - 1))
     inside = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(order))
     number = F.expr(f"coalesce(_carry, 0) + {start - 1}") + inside
     numbered = _with_carry(rows, keys, block, F.lit(1), F.sum).withColumn(name, number.cast("int"))

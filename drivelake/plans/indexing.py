@@ -3,8 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from drivelake.chunks import features
 from drivelake.chunks.grid import CHUNK_SECONDS, ChunkGrid
@@ -19,8 +17,8 @@ logger = logging.getLogger(__name__)
 
 def vector_rows(embedded: DataFrame, *extra: str) -> DataFrame:
     """The columns of the vector table, in its order and types, followed by ``extra`` ones."""
-    declared = StructType.fromDDL(SCHEMAS["chunk_vectors"])
-    return embedded.select(*(F.col(column.name).cast(column.dataType) for column in declared), *extra)
+    declared = (column.split() for column in SCHEMAS["chunk_vectors"].split(","))
+    return embedded.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared), *extra)
 
 
 def build_chunks(store: Store, gps: DataFrame, can: DataFrame, length: int = CHUNK_SECONDS, **notes) -> int:
@@ -28,13 +26,18 @@ def build_chunks(store: Store, gps: DataFrame, can: DataFrame, length: int = CHU
 
     The dataset has two tables. ``chunks/summaries`` has a row per chunk, with the statistics of every
     signal. ``chunks/rows`` has the fixes, sorted by vehicle, chunk and time, so that Parquet statistics
-    lead to a chunk; a file per chunk would mean 1,440 files per vehicle and day.
+    lead to a chunk; a file per chunk would mean 1,440 files per vehicle and day. Neither table changes
+    until both have been written.
     """
-    grid, summaries = ChunkGrid.of(gps, length), store["chunks/summaries"]
-    count = summaries.replace(features.chunk_summaries(grid, gps, can), length=length, **notes)
-    store["chunks/rows"].replace(features.chunk_rows(grid, gps, summaries.read()), length=length, **notes)
-    logger.info("Stored %d chunks", count)
-    return count
+    summaries, rows = store["chunks/summaries"], store["chunks/rows"]
+    bases = summaries.snapshot(), rows.snapshot()
+    grid = ChunkGrid.of(gps, length)
+    new_summaries = summaries.stage(features.chunk_summaries(grid, gps, can))
+    new_rows = rows.stage(features.chunk_rows(grid, gps, summaries.read_staged(new_summaries)))
+    for table, base, staged in zip((summaries, rows), bases, (new_summaries, new_rows)):
+        table.publish(base, staged.schema, staged.folders, {"length": length, **notes})
+    logger.info("Stored %d chunks", new_summaries.rows)
+    return new_summaries.rows
 
 
 def _replace_vectors(store: Store, described: DataFrame, encoder: Encoder, *extra: str) -> int:
@@ -67,49 +70,3 @@ def index_texts(store: Store, described: DataFrame, encoder: Encoder, table: str
     """Encode the descriptions of an existing vector table afresh, into ``table``. Returns its rows."""
     store[table].replace(embed(described, encoder), encoder=encoder.name)
     return store[table].read()
-
-
-def build_index_resumably(
-    store: Store,
-    gps: DataFrame,
-    can: DataFrame,
-    encoder: Encoder,
-    build: str,
-    shards: int = 4,
-    shards_per_run: int | None = None,
-) -> bool:
-    """Build chunks and vectors in steps that a later run with the same ``build`` name does not repeat.
-
-    Encoding with a model is slow, so descriptions are split into ``shards``, and the vector table notes
-    each finished one. Searches keep seeing the previous index until all are there. A run encodes at
-    most ``shards_per_run``; each vector records the run as ``attempt``. Returns whether the index is done.
-    """
-    vectors, descriptions = store["chunk_embeddings"], store["chunk_descriptions"]
-    if (vectors.note("build"), vectors.note("encoder")) == (build, encoder.name):
-        return True
-    if any(store[part].note("build") != build for part in ("chunks/summaries", "chunks/rows")):
-        build_chunks(store, gps, can, build=build)
-    if descriptions.note("build") != build:
-        shard = F.expr(f"pmod(hash(vehicle_id, chunk_id), {shards})")
-        described = describe(store["chunks/summaries"].read()).drop("signals")
-        descriptions.replace(described.withColumn("shard", shard), build=build)
-
-    task = [descriptions.snapshot().version, encoder.name]
-    progress = vectors.note("progress", {})
-    if progress.get("task") != task:
-        progress = {"task": task, "attempt": 0, "shards": {}}
-    progress["attempt"] += 1
-
-    def encoded(described: DataFrame) -> DataFrame:
-        return vector_rows(embed(described, encoder).withColumn("attempt", F.lit(progress["attempt"])), "attempt")
-
-    waiting = [shard for shard in descriptions.partitions() if shard not in progress["shards"]]
-    for shard in waiting[:shards_per_run]:
-        progress["shards"][shard] = vectors.stage(encoded(descriptions.read(F.col("shard") == int(shard)))).folders
-        vectors.annotate(progress=progress)
-    if not set(waiting) <= set(progress["shards"]):
-        return False
-    folders = [folder for staged in progress["shards"].values() for folder in staged]
-    schema = encoded(descriptions.read()).schema
-    vectors.publish(vectors.snapshot(), schema, folders, {"encoder": encoder.name, "build": build})
-    return True

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.chunks.features import GPS_FEATURES, chunk_summaries
-from drivelake.chunks.grid import CHUNK_SECONDS, ChunkGrid, timed
-from drivelake.functions.time import date_of_second, epoch_second, timestamp
+from drivelake.chunks.features import GPS_FEATURES
+from drivelake.chunks.revision import SPANS_SCHEMA, Revision
+from drivelake.functions.time import timestamp
 from drivelake.plans.indexing import vector_rows
-from drivelake.schemas import LOG_COLUMNS, SCHEMAS
+from drivelake.schemas import SCHEMAS
 from drivelake.search.encoders import Encoder, embed
-from drivelake.session import as_scratch_table, checkpointed, with_summary
+from drivelake.session import as_scratch_table
 from drivelake.sources.store import Store
 from drivelake.sources.table import Table
 
@@ -17,64 +17,6 @@ _CHUNK = ["vehicle_id", "chunk_id"]
 _WINDOW = ["vehicle_id", "window_start"]
 
 
-class Revision:
-    """The chunks that some new log rows can change, given each vehicle's GPS span before them.
-
-    For a vehicle with new rows, these are the chunks from the window of its earliest new row on, or
-    from its formerly unfinished window if that is earlier. Rows that arrive in order thus cost a few
-    minutes of recomputation; a fix before the vehicle's first moves its grid and redoes all its chunks.
-    No log row before ``first_date`` is needed, and ``loaded_through`` has each log's latest arrival.
-    Applying a revision twice is harmless until :meth:`record` moves the spans on.
-    """
-
-    def __init__(self, spans: Table, new_gps: DataFrame, new_can: DataFrame):
-        spans.declare("vehicle_id STRING, first_sec BIGINT, last_sec BIGINT")
-        fixes = timed(new_gps).selectExpr("vehicle_id", "sec", "sec AS fix_sec", "loaded_at AS gps_log")
-        readings = timed(new_can).selectExpr("vehicle_id", "sec", "loaded_at AS can_log")
-        arrivals = (
-            fixes.unionByName(readings, allowMissingColumns=True)
-            .groupBy("vehicle_id")
-            .agg(
-                F.min("sec").alias("earliest"),
-                F.min("fix_sec").alias("first_fix"),
-                F.max("fix_sec").alias("last_fix"),
-                *(F.max(log).alias(log) for log in LOG_COLUMNS),
-            )
-        )
-        touched = (
-            arrivals.join(spans.read(), "vehicle_id", "left")
-            .withColumn("first_sec", F.least("first_sec", "first_fix"))
-            .withColumn("changed", F.expr("greatest(first_sec, least(earliest, last_sec))"))
-            .withColumn("reopened", F.expr(f"changed - pmod(changed - first_sec, {CHUNK_SECONDS})"))
-            .withColumn("last_sec", F.greatest("last_sec", "last_fix"))
-        )
-        extent = [date_of_second("min(reopened)"), *map(F.max, LOG_COLUMNS)]
-        as_text = F.array(*(time.cast("string") for time in extent))
-        touched, (self.first_date, *latest) = with_summary(checkpointed, touched, as_text)
-        self.loaded_through = {log: time for log, time in zip(LOG_COLUMNS, latest) if time}
-        self._spans, self._touched = spans, touched.where("first_sec IS NOT NULL")
-        self._grid = ChunkGrid(self._touched.selectExpr("vehicle_id", "reopened AS first_sec", "last_sec"))
-
-    def outdated(self, stored: DataFrame) -> DataFrame:
-        """The stored chunks that the revision replaces."""
-        recent = self._grid.with_span(stored.where(F.col("start_ts") >= timestamp(self.first_date)))
-        return recent.where(epoch_second("start_ts") >= F.col("first_sec")).select(stored.columns)
-
-    def summaries(self, gps: DataFrame, can: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """Their replacements, from the whole logs, numbered on from the stored chunks that stay."""
-        recent = F.col("ts") >= timestamp(self.first_date)
-        fresh = chunk_summaries(self._grid, gps.where(recent), can.where(recent))
-        if stored is None:
-            return fresh
-        staying = self._grid.with_span(stored).where(epoch_second("start_ts") < F.col("first_sec"))
-        continued = fresh.join(staying.groupBy("vehicle_id").count(), "vehicle_id", "left")
-        return continued.withColumn("chunk_id", F.expr("int(chunk_id + coalesce(count, 0))")).drop("count")
-
-    def record(self, **notes) -> None:
-        """Note that the new rows have been applied. This is the last step."""
-        self._spans.upsert(self._touched.select("vehicle_id", "first_sec", "last_sec"), ["vehicle_id"], **notes)
-
-
 def revise_features(table: Table, revision: Revision, gps: DataFrame, can: DataFrame, afresh: bool = False) -> None:
     """Upsert the revision's chunks into a table of chunk summaries, and remove those that are gone."""
     if afresh or not table.exists():
@@ -92,17 +34,17 @@ def refresh_features(store: Store, gps: DataFrame, can: DataFrame, edition: str
     """
     spans, table = store["chunk_features_spans"], store["chunk_features"]
     afresh = spans.note("edition") != edition
-    if afresh and spans.exists():
-        spans.replace(spans.read().limit(0))
+    if afresh:
+        spans.reset(SPANS_SCHEMA)
     applied = spans.note("applied_through", {})
 
     def unapplied(name: str, log: DataFrame) -> DataFrame:
         return log.where(F.col("loaded_at") > timestamp(applied[name])) if name in applied else log
 
-    revision = Revision(spans, unapplied("gps_log", gps), unapplied("can_log", can))
+    revision = Revision.of(spans.read(), unapplied("gps_log", gps), unapplied("can_log", can))
     if afresh or revision.loaded_through:
         revise_features(table, revision, gps, can, afresh)
-        revision.record(applied_through=applied | revision.loaded_through, edition=edition)
+        spans.replace(revision.spans, applied_through=applied | revision.loaded_through, edition=edition)
     return table.read()
 
 

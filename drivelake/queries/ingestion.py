@@ -1,18 +1,22 @@
 """Getting data into a store, and keeping the logs clean."""
 
+from collections.abc import Callable
 from dataclasses import asdict
+from datetime import date
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelake.plans import cleaning, ingest
+from drivelake.plans import cleaning, ingest, retention
 from drivelake.schemas import CAN_COLUMNS, GPS_COLUMNS, LOG_COLUMNS
 from drivelake.session import scratch_folder, side_by_side
 from drivelake.sources import recorder
 from drivelake.sources.dataset import read_table
 from drivelake.sources.store import Store
 
+KEEP_FROM = date(2024, 3, 4)
+
 
 def upload_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the data set's uploads as files."""
@@ -21,11 +25,16 @@ def upload_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def _log_copies(store: Store, data_dir: str, *logs: str) -> list[Callable[[], int]]:
+    """Actions that copy the named logs of the data set into the store."""
+    return [partial(store[name].replace, read_table(store.spark, data_dir, name)) for name in logs]
+
+
 def _store_and_uploads(spark: SparkSession, data_dir: str, *logs: str) -> tuple[Store, str]:
     """A new store that holds the named logs of the data set, and the folder of its uploads."""
     store = Store.scratch(spark)
-    copies = [partial(store[name].replace, read_table(spark, data_dir, name)) for name in logs]
-    return store, side_by_side(spark, partial(upload_folder, spark, data_dir), *copies)[0]
+    folder, *_ = side_by_side(spark, partial(upload_folder, spark, data_dir), *_log_copies(store, data_dir, *logs))
+    return store, folder
 
 
 def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +98,16 @@ def replace_can_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.replace_can_days(*_store_and_uploads(spark, data_dir, "can_log"))
 
 
+def expire_logs(spark: SparkSession, data_dir: str, keep_from: date = KEEP_FROM) -> DataFrame:
+    """Enforce a retention period on both stored logs, and account for what it takes out.
+
+    One row per log and date before ``keep_from``, with its ``expired_rows`` and ``vehicles``.
+    """
+    store = Store.scratch(spark)
+    side_by_side(spark, *_log_copies(store, data_dir, *LOG_COLUMNS))
+    return retention.expire_logs(store, keep_from)
+
+
 def compact_can_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the CAN log with resent rows and corrections resolved."""
     return cleaning.compact_can_log(Store.scratch(spark), read_table(spark, data_dir, "can_log"))

@@ -175,3 +175,10 @@ OBD_REPLIES = f"""
                                                 ELSE 'short' END) AS status,
            pid, signal, CASE WHEN {_FITS} THEN {_RAW} * factor + bias END AS value
     FROM replies LEFT JOIN parameters USING (can_id, pid)"""
+
+EXPIRED_DAYS = " UNION ALL ".join(
+    f"""SELECT '{log}' AS log_name, ts::DATE AS log_date, count(*) AS expired_rows,
+               count(DISTINCT vehicle_id) AS vehicles
+        FROM {log} WHERE ts < '2024-03-04' GROUP BY ALL"""
+    for log in ("can_log", "gps_log")
+)

@@ -1,12 +1,22 @@
 """Models fitted to the chunks and to the archive's vectors."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from drivelake.chunks.features import chunk_summaries
 from drivelake.chunks.grid import ChunkGrid
+from drivelake.chunks.text import describe_logs
+from drivelake.functions.time import from_epoch_second, timestamp
 from drivelake.learning import chunk_space, vector_space
+from drivelake.learning.encoder_quality import scene_accuracy
+from drivelake.learning.scenes import with_labels
 from drivelake.plans.scenes import learn_scenes
 from drivelake.queries.chunking import chunk_features
+from drivelake.search.distilled import DistilledEncoder
+from drivelake.search.encoders import Encoder, PhraseEncoder, TokenCountEncoder
+from drivelake.session import checkpointed, side_by_side
 from drivelake.sources.dataset import read_logs, read_table
 from drivelake.sources.store import Store
 
@@ -38,3 +48,20 @@ def classify_scenes(spark: SparkSession, data_dir: str, train_before: str = TRAI
     gps, can = read_logs(spark, data_dir)
     labels = read_table(spark, data_dir, "scene_labels")
     return learn_scenes(Store.scratch(spark), chunk_summaries(ChunkGrid.of(gps), gps, can), labels, train_before)
+
+
+def compare_encoders(
+    spark: SparkSession, data_dir: str, encoders: Sequence[Encoder] = (), train_before: str = TRAIN_BEFORE
+) -> DataFrame:
+    """Measure which encoder keeps the labelled scenes apart best, before paying for an index built with it.
+
+    One row per encoder and scene: of the scene's ``chunks`` from ``train_before`` on, those whose vector is
+    nearest to the scene's earlier mean are ``correct``. By default, the encoders that need no model compete.
+    """
+    archive, labels = (read_table(spark, data_dir, name) for name in ("chunk_vectors", "scene_labels"))
+    encoders = encoders or (TokenCountEncoder(), PhraseEncoder(), DistilledEncoder(archive))
+    texts = describe_logs(*read_logs(spark, data_dir)).select("vehicle_id", "chunk_id", "window_start", "text_repr")
+    labelled = checkpointed(with_labels(texts, labels).where("label IS NOT NULL"))
+    is_early = from_epoch_second("window_start") < timestamp(train_before)
+    measure = partial(scene_accuracy, labelled.where(is_early), labelled.where(~is_early))
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(measure, encoder) for encoder in encoders)))

@@ -18,7 +18,7 @@ from drivelake.search import exact, quantized
 from drivelake.search.cell_index import CellIndex, recall
 from drivelake.search.distilled import DistilledEncoder
 from drivelake.search.encoders import Encoder, SentenceModelEncoder, TokenCountEncoder, embed
-from drivelake.search.hits import readings_of_hits
+from drivelake.search.hits import episodes, readings_of_hits
 from drivelake.search.profiles import similar_profiles
 from drivelake.session import checkpointed, side_by_side
 from drivelake.sources.dataset import read_logs, read_table
@@ -62,6 +62,16 @@ def search_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.search_vehicles(_vector_queries(spark, data_dir), read_table(spark, data_dir, "chunk_vectors"))
 
 
+def search_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each search with stretches of driving, so that ten minutes of one traffic jam are one result.
+
+    One row per request and run of its exact hits that belong to one vehicle and lie at most two minutes apart.
+    """
+    archive = read_table(spark, data_dir, "chunk_vectors").where(is_usable())
+    hits = exact.search(_vector_queries(spark, data_dir), archive, columns=("vehicle_id", "start_ts", "end_ts"))
+    return episodes(hits)
+
+
 def search_by_text(spark: SparkSession, data_dir: str, encoder: Encoder = TokenCountEncoder()) -> DataFrame:
     """Index the archive's descriptions, and search them by each request's text with the same encoder."""
     store, archive = Store.scratch(spark), read_table(spark, data_dir, "chunk_vectors")

@@ -47,6 +47,21 @@ NEAREST_VEHICLES = _answers(
     keep="QUALIFY row_number() OVER (PARTITION BY request_id, vehicle_id ORDER BY score DESC, chunk_id) = 1",
 )
 
+EPISODES = f"""
+    WITH hits AS (
+        SELECT *, IF(vehicle_id IS NOT NULL AND start_ts <= end_ts, 0, rank) AS alone
+        FROM ({_answers(_BY_VECTOR, _USABLE, "vehicle_id, start_ts, end_ts, similarity")})),
+    marked AS (
+        SELECT *, NOT EXISTS (
+            FROM hits o WHERE (o.request_id, o.vehicle_id, o.alone) = (h.request_id, h.vehicle_id, h.alone)
+            AND o.start_ts < h.start_ts AND h.start_ts <= o.end_ts + INTERVAL 120 SECONDS) AS opens
+        FROM hits h)
+    SELECT request_id, vehicle_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts, count(*) AS chunks,
+           min(rank) AS best_rank, max(similarity) AS similarity
+    FROM (SELECT *, max(start_ts) FILTER (opens) OVER (PARTITION BY request_id, vehicle_id, alone
+                                                       ORDER BY start_ts) AS opened FROM marked)
+    GROUP BY request_id, vehicle_id, alone, opened"""
+
 NEAREST_TEXTS = _answers(_BY_TEXT, _by_tokens("chunk_vectors"), _HIT)
 
 

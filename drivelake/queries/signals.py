@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelake.analytics import driving, quality, seconds, sensors, signals
+from drivelake.analytics import driving, quality, safety, seconds, sensors, signals
 from drivelake.sources.dataset import read_logs, read_table
 from drivelake.sources.store import Store
 
@@ -48,6 +48,25 @@ def harsh_braking_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return driving.harsh_braking(can, gps)
 
 
+def driving_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how harshly vehicles are driven, for the distance that each covers.
+
+    One row per vehicle with a CAN speed: its distance, its share of standing, its seconds of braking and
+    accelerating beyond 0.3 g, and ``harshness``, which is 1 for the fleet's average.
+    """
+    return safety.driving_style(read_table(spark, data_dir, "can_log"))
+
+
+def braking_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the places where vehicles brake hard, which points to the road rather than to the person at the wheel.
+
+    One row per map cell of about 100 metres with a deceleration beyond 0.3 g: the ``vehicles`` seen there,
+    the ``braking_vehicles`` among them, their ``braking_seconds``, and the ``peak_drop`` in km/h per second.
+    """
+    gps, can = read_logs(spark, data_dir)
+    return safety.braking_hotspots(can, gps)
+
+
 def fit_pedal_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How throttle, brake and speed drive each vehicle's acceleration."""
     return driving.pedal_response(read_table(spark, data_dir, "can_log"))
@@ -71,7 +90,17 @@ def speed_sensor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def can_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many seconds each vehicle's CAN clock is off its GPS clock."""
-    return sensors.clock_offsets(*read_logs(spark, data_dir))
+    return sensors.clock_offsets(*read_logs(spark, data_dir)).drop("gain")
+
+
+def calibrate_can_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair CAN clocks that are off and speeds in the wrong unit, so that the two logs can be compared.
+
+    One row per CAN row. Where a vehicle's two speeds correlate by at least 0.9, its times move by ``lag_s``
+    and its speeds are divided by ``gain``; for other vehicles both are null and nothing changes.
+    """
+    gps, can = read_logs(spark, data_dir)
+    return sensors.calibrate(can, sensors.clock_offsets(gps, can))
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:

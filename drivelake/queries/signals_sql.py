@@ -1,7 +1,7 @@
 """The exact results of :mod:`drivelake.queries.signals` in DuckDB's SQL."""
 
 from drivelake.queries.chunking_sql import chunked
-from drivelake.queries.shared_sql import CURRENT_READINGS, KEYED, READING, SIGNALS, seconds, timed, within
+from drivelake.queries.shared_sql import CURRENT_READINGS, KEYED, POSITIONED, READING, SIGNALS, seconds, timed, within
 
 _CAN_SPEED = f"signal = 'speed' AND {within('value', 300)}"
 _SPEEDS = f"""
@@ -124,6 +124,46 @@ CLOCK_OFFSETS = f"""
     FROM scores QUALIFY row_number() OVER (PARTITION BY vehicle_id
                                            ORDER BY round(correlation, 9) DESC, abs(lag_s), lag_s) = 1"""
 
+CALIBRATED_CAN_LOG = f"""
+    WITH {_SPEEDS},
+    trusted AS (
+        SELECT vehicle_id, lag_s, sum(c * g) / sum(g * g) AS gain
+        FROM (SELECT vehicle_id, lag_s, sec + lag_s AS sec, g FROM ({CLOCK_OFFSETS}) JOIN by_gps USING (vehicle_id)
+              WHERE correlation >= 0.9)
+        JOIN by_can USING (vehicle_id, sec) GROUP BY ALL)
+    SELECT ts - to_seconds(coalesce(lag_s, 0)) AS ts, vehicle_id, signal,
+           IF({_CAN_SPEED}, value / coalesce(gain, 1), value) AS value, loaded_at, lag_s, gain
+    FROM can_log LEFT JOIN trusted USING (vehicle_id)"""
+
+_SPEED_CHANGES = f"""
+    least_speeds AS (SELECT vehicle_id, sec, min(value) AS v FROM {timed("can_log")} WHERE {_CAN_SPEED} GROUP BY ALL),
+    changes AS (SELECT a.vehicle_id, a.sec, a.v, a.v - b.v AS change FROM least_speeds a
+                LEFT JOIN least_speeds b ON a.vehicle_id = b.vehicle_id AND a.sec = b.sec + 1)"""
+
+DRIVING_STYLES = f"""
+    WITH {_SPEED_CHANGES},
+    totals AS (
+        SELECT vehicle_id, count(*) AS seconds, sum(v) / 3600 AS distance_km, avg((v < 1)::INT) AS standing_share,
+               count(*) FILTER (change < -10.5912) AS braking_seconds,
+               count(*) FILTER (change > 10.5912) AS accelerating_seconds
+        FROM changes GROUP BY ALL),
+    fleet AS (SELECT sum(braking_seconds + accelerating_seconds) / nullif(sum(distance_km), 0) AS rate FROM totals)
+    SELECT totals.*,
+           (braking_seconds + accelerating_seconds + 20 * rate) / nullif(rate * (distance_km + 20), 0) AS harshness
+    FROM totals, fleet"""
+
+BRAKING_HOTSPOTS = f"""
+    WITH {_SPEED_CHANGES},
+    places AS (
+        FROM {timed("gps_log")} WHERE {POSITIONED}
+        QUALIFY row_number() OVER (PARTITION BY vehicle_id, sec
+                                   ORDER BY ts DESC, loaded_at DESC, lat DESC, lon DESC) = 1)
+    SELECT floor(lat * 1000)::INT AS cell_lat, floor(lon * 1000)::INT AS cell_lon,
+           count(DISTINCT vehicle_id) AS vehicles,
+           count(DISTINCT vehicle_id) FILTER (change < -10.5912) AS braking_vehicles,
+           count(*) FILTER (change < -10.5912) AS braking_seconds, -min(change) AS peak_drop
+    FROM places LEFT JOIN changes USING (vehicle_id, sec) GROUP BY 1, 2 HAVING braking_seconds > 0"""
+
 ARRIVAL_DELAYS = " UNION ALL ".join(
     f"""SELECT '{log}' AS log_name, loaded_at::DATE AS load_date, count(*) AS total_rows,
     count(*) FILTER (ts < seen) AS out_of_order,

@@ -10,7 +10,7 @@ from drivelake.chunks.features import GPS_FEATURES, with_signal_columns
 from drivelake.queries.embedding import stored_vectors
 from drivelake.schemas import GPS_COLUMNS, SCHEMAS
 from drivelake.search.encoders import Encoder, TokenCountEncoder
-from drivelake.session import scratch_folder
+from drivelake.session import scratch_folder, tuned
 from drivelake.sources.dataset import read_logs, read_table
 from drivelake.sources.recorder import unpack_uploads
 from drivelake.sources.store import Store
@@ -37,7 +37,8 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     store, folder = Store.scratch(spark), scratch_folder(spark, "uploads")
     for batch in by_hash("upload_id"):
         unpack_uploads(read_table(spark, data_dir, "csv_uploads").where(batch), folder)
-        wait_for(ingest.ingest_files(store, folder))
+        with tuned(spark):
+            wait_for(ingest.ingest_files(store, folder))
     gps, can = store.read_logs()
     return (
         gps.selectExpr("upload_id", "'gps_log' AS log_name", "vehicle_id", "ts", "speed")

@@ -32,6 +32,14 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.trips(read_table(spark, data_dir, "gps_log"))
 
 
+def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the trips between districts, to show which connections the fleet drives and how long they take.
+
+    One row per start cell and end cell, each about a kilometre wide, of the trips that covered any distance.
+    """
+    return places.trip_flows(vehicle_trips(spark, data_dir))
+
+
 def vehicle_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where vehicles stood still for at least 15 seconds."""
     return tracks.stops(read_table(spark, data_dir, "gps_log"))

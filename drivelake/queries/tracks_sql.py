@@ -37,6 +37,13 @@ TRIPS = f"""
            coalesce(sum(m) FILTER (s <= 300 AND m / s <= 100), 0) AS distance_m
     FROM (SELECT *, (count(*) FILTER (s > 300) OVER w)::INT AS trip_no FROM steps {_ALONG}) GROUP BY 1, 2"""
 
+TRIP_FLOWS = f"""
+    SELECT floor(start_lat * 100)::INT AS start_cell_lat, floor(start_lon * 100)::INT AS start_cell_lon,
+           floor(end_lat * 100)::INT AS end_cell_lat, floor(end_lon * 100)::INT AS end_cell_lon,
+           count(*) AS trips, count(DISTINCT vehicle_id) AS vehicles, avg(distance_m) AS distance_mean_m,
+           avg(duration_s) AS duration_mean_s, min(duration_s) AS duration_min_s
+    FROM ({TRIPS}) WHERE distance_m > 0 GROUP BY ALL"""
+
 STOPS = f"""
     WITH points AS (
         SELECT * FROM gps_log WHERE {KEYED} AND {POSITIONED} AND isfinite(speed) AND speed >= 0

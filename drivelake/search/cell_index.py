@@ -23,7 +23,7 @@ from drivelake.operators.matrices import to_lists, to_matrix, unit_rows
 from drivelake.operators.neighbours import MAX_TOP_K, Ranking, nearest, score_in_cells
 from drivelake.operators.ordering import top_rows
 from drivelake.schemas import VECTOR_SIZE
-from drivelake.session import as_scratch_table, checkpointed, with_summary
+from drivelake.session import as_scratch_table, checkpointed, with_measures
 from drivelake.sources.store import Store
 
 TARGET_RECALL = 0.98
@@ -31,6 +31,7 @@ TARGET_RECALL = 0.98
 _BY_CHUNK = Ranking(["chunk_id"])
 _BY_CHILD = Ranking(["child"])
 _RANKED_SIMILARITY = f"round(similarity, {_BY_CHUNK.places}) AS similarity"
+_FEW_CELLS = 64
 _MAX_DEPTH = 5
 _MAX_LISTED_CELLS = 10_000
 _TRAINING_ROWS_PER_CELL = 32
@@ -50,7 +51,8 @@ class _TopLevel:
         directions = unit_rows(to_matrix(table["vector"])) if table.num_rows else np.empty((0, VECTOR_SIZE))
         self.directions = directions.astype(np.float32)
 
-    def _nearest_first(self, vectors: pa.Array) -> np.ndarray:
+    def nearest_first(self, vectors: pa.Array) -> np.ndarray:
+        """For each vector, the positions of all cells from the nearest to the farthest."""
         return np.argsort(-(to_matrix(vectors) @ self.directions.T), axis=1)
 
     def enter(self, queries: DataFrame, probes: int) -> DataFrame:
@@ -58,7 +60,7 @@ class _TopLevel:
 
         @F.arrow_udf(ArrayType(LongType()))
         def nearest_cells(vectors: pa.Array, top_k: pa.Array) -> pa.Array:
-            order = self._nearest_first(vectors)
+            order = self.nearest_first(vectors)
             held_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
             chosen = (np.arange(len(self.cells)) < probes) | (held_before < 4 * top_k.to_numpy()[:, None])
             offsets = np.concatenate([[0], np.cumsum(chosen.sum(axis=1))]).astype(np.int32)
@@ -66,19 +68,20 @@ class _TopLevel:
 
         return queries.withColumn("cells", nearest_cells("query_vector", "top_k"))
 
-    def probes_needed(self, members: DataFrame) -> int:
-        """How many probes find ``TARGET_RECALL`` of the ten true neighbours of some of the members."""
-        trial_share = min(1.0, _TRIAL_SEARCHES / self.sizes.sum())
-        trials = _as_queries(members.sample(trial_share, seed=0), 11).limit(2 * _TRIAL_SEARCHES).toArrow()
-        exact = nearest(members.sparkSession.createDataFrame(trials), members, _BY_CHUNK)
-        others = exact.where("similarity < 0.999999").select("query_id", "cell").toArrow()
-        probes = math.isqrt(len(self.cells)) + 3
-        if others.num_rows:
-            trial = pc.index_in(others["query_id"], trials["query_id"])
-            visits = self.cells[self._nearest_first(trials["query_vector"].take(trial))]
-            reached_after = np.argmax(visits == others["cell"].to_numpy()[:, None], axis=1) + 1
-            probes = max(probes, math.ceil(np.quantile(reached_after, TARGET_RECALL)))
-        return probes
+
+def _probes_needed(top: _TopLevel, members: DataFrame) -> int:
+    """How many probes find ``TARGET_RECALL`` of the ten true neighbours of some of the members."""
+    trial_share = min(1.0, _TRIAL_SEARCHES / top.sizes.sum())
+    trials = _as_queries(members.sample(trial_share, seed=0), 11).limit(2 * _TRIAL_SEARCHES).toArrow()
+    exact = nearest(members.sparkSession.createDataFrame(trials), members, _BY_CHUNK)
+    others = exact.where("similarity < 0.999999").select("query_id", "cell").toArrow()
+    probes = math.isqrt(len(top.cells)) + 3
+    if others.num_rows:
+        trial = pc.index_in(others["query_id"], trials["query_id"])
+        visits = top.cells[top.nearest_first(trials["query_vector"].take(trial))]
+        reached_after = np.argmax(visits == others["cell"].to_numpy()[:, None], axis=1) + 1
+        probes = max(probes, math.ceil(np.quantile(reached_after, TARGET_RECALL)))
+    return probes
 
 
 @dataclass(frozen=True)
@@ -98,10 +101,12 @@ class CellIndex:
         usable = vectors.where(is_usable()).selectExpr("chunk_id", "vector", "xxhash64(vector) AS fingerprint")
         needed = top_rows(usable, ["fingerprint", "vector"], ["chunk_id"], MAX_TOP_K + 1)
         in_one_cell = needed.selectExpr("0L AS cell", "chunk_id", "vector")
-        members, count = with_summary(as_scratch_table, in_one_cell, F.count("*"))
-        cell_rows = min(self.cell_rows, math.isqrt(count) + 1)
+        members, measured = with_measures(as_scratch_table, in_one_cell, count=F.count("*"))
+        count = measured["count"]
+        # Sending a search to one more cell costs as much as scoring a thousand vectors, so cells grow early.
+        cell_rows = min(self.cell_rows, max(math.isqrt(count) + 1, count // _FEW_CELLS))
         centres, members, largest = self._split_cells(members.withColumn("size", F.lit(count)), cell_rows, level=0)
-        probes = _TopLevel(centres).probes_needed(members) if count else 0
+        probes = _probes_needed(_TopLevel(centres), members) if count else 0
 
         levels = [centres]
         while largest > 8 * self.cell_rows and len(levels) < _MAX_DEPTH:
@@ -129,8 +134,8 @@ class CellIndex:
             moved.selectExpr("cells[0] AS cell", "query_id AS chunk_id", "query_vector AS vector")
         )
         sizes = members.groupBy(F.col("cell").alias("child")).agg(F.count("*").alias("size"))
-        centres, largest = with_summary(checkpointed, centres.join(sizes, "child"), F.max("size"))
-        return centres, members, largest or 0
+        centres, measured = with_measures(checkpointed, centres.join(sizes, "child"), largest=F.max("size"))
+        return centres, members, measured["largest"] or 0
 
     def _train_centres(self, members: DataFrame, cell_rows: int, level: int) -> DataFrame:
         """Centres for the children of every cell. A task trains one cell, on a sample of bounded size."""

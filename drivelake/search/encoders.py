@@ -1,8 +1,9 @@
 """Encoders turn a text column into a vector column.
 
-:class:`SentenceModelEncoder` ranks by meaning and needs a pretrained model. The two hashing encoders
-(Weinberger et al., "Feature Hashing for Large Scale Multitask Learning", 2009) need nothing, but they
-only match words. An index remembers its encoder's name, and vectors of two encoders are never mixed.
+:class:`SentenceModelEncoder` and :class:`OnnxModelEncoder` rank by meaning and need a pretrained model.
+The two hashing encoders (Weinberger et al., "Feature Hashing for Large Scale Multitask Learning", 2009)
+need nothing, but they only match words. An index remembers its encoder's name, and vectors of two
+encoders are never mixed.
 """
 
 import hashlib
@@ -21,6 +22,7 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from drivelake.operators.matrices import to_lists, unit_rows
 from drivelake.schemas import VECTOR_SIZE
+from drivelake.search.models import OnnxModel, TransformerModel
 
 DEFAULT_SENTENCE_MODEL = "all-MiniLM-L6-v2"
 
@@ -28,9 +30,10 @@ _TOKEN = "[A-Za-z0-9]+"
 
 
 class Encoder(ABC):
-    """A named function from text to ``VECTOR_SIZE`` numbers."""
+    """A named function from text to ``VECTOR_SIZE`` numbers. ``is_slow`` if a text takes milliseconds."""
 
     name: str
+    is_slow = False
 
     @abstractmethod
     def encode(self, text: Column) -> Column:
@@ -43,6 +46,9 @@ class Encoder(ABC):
 
 def embed(rows: DataFrame, encoder: Encoder, text: str = "text_repr", vector: str = "vector") -> DataFrame:
     """Add the encoded ``text`` as ``vector``. A vector of the wrong length fails the job."""
+    if encoder.is_slow:
+        # Descriptions are tiny, so hours of model time can sit in what Spark takes for one small partition.
+        rows = rows.hint("rebalance")
     checked = f"""IF({vector} IS NULL OR size({vector}) = {VECTOR_SIZE}, {vector},
                      raise_error(concat('A vector needs {VECTOR_SIZE} numbers, not ', size({vector}))))"""
     return rows.withColumn(vector, encoder.encode(F.col(text))).withColumn(vector, F.expr(checked))
@@ -106,24 +112,25 @@ class PhraseEncoder(TokenCountEncoder):
         return F.arrow_udf(_hash_phrases, ArrayType(FloatType()))(text)
 
 
-def _load_sentence_transformer(model: str) -> Any:
-    return importlib.import_module("sentence_transformers").SentenceTransformer(model)
-
-
 class SentenceModelEncoder(Encoder):
-    """A pretrained sentence model, loaded once per Python worker.
+    """A pretrained sentence-transformers model, loaded once per Python worker.
 
-    ``load(model)`` returns an object with ``encode(texts, batch_size=...)``; by default it is
-    sentence-transformers. If that library is missing, this fails rather than fall back to hashing.
+    If the library is missing, this fails rather than fall back to hashing. For a model of another kind,
+    pass ``load``: ``load(model)`` returns an object with ``encode(texts, batch_size=...)``.
     """
 
+    is_slow = True
+    kind = "sentence-model"
+    runtime: type[TransformerModel | OnnxModel] = TransformerModel
+
     def __init__(
         self, model: str = DEFAULT_SENTENCE_MODEL, load: Callable[[str], Any] | None = None, batch_size: int = 32
     ):
-        if load is None and importlib.util.find_spec("sentence_transformers") is None:
-            raise ImportError(f"The sentence model {model} needs the package sentence-transformers")
-        self.name = f"sentence-model:{model}"
-        self._model, self._load, self._batch_size = model, load or _load_sentence_transformer, batch_size
+        for package in () if load else self.runtime.PACKAGES:
+            if importlib.util.find_spec(package) is None:
+                raise ImportError(f"The sentence model {model} needs the package {package.replace('_', '-')}")
+        self.name = f"{self.kind}:{model}"
+        self._model, self._load, self._batch_size = model, load or self.runtime, batch_size
 
     def encode(self, text: Column) -> Column:
         def start_model() -> Callable[[np.ndarray], np.ndarray]:
@@ -134,11 +141,20 @@ class SentenceModelEncoder(Encoder):
         return F.when(text.isNotNull(), predict(F.coalesce(text, F.lit(""))))
 
 
+class OnnxModelEncoder(SentenceModelEncoder):
+    """A sentence model exported to ONNX, which needs no PyTorch. ``model`` is a folder that every executor sees."""
+
+    kind = "onnx-model"
+    runtime = OnnxModel
+
+
 def encoder_named(name: str) -> Encoder:
-    """The encoder ``token-count``, ``phrase-hash``, ``sentence-model`` or ``sentence-model:<name or path>``."""
+    """The encoder ``token-count``, ``phrase-hash``, ``sentence-model[:<name or path>]`` or ``onnx-model:<folder>``."""
     kind, _, model = name.partition(":")
-    if kind == "sentence-model":
+    if kind == SentenceModelEncoder.kind:
         return SentenceModelEncoder(model or DEFAULT_SENTENCE_MODEL)
+    if kind == OnnxModelEncoder.kind and model:
+        return OnnxModelEncoder(model)
     for encoder in (TokenCountEncoder(), PhraseEncoder()):
         if encoder.name == name:
             return encoder

@@ -1,10 +1,11 @@
-"""From search hits back to the raw readings behind them."""
+"""From search hits back to the drives and the raw readings behind them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.chunks.grid import ChunkGrid
+from drivelake.chunks.grid import CHUNK_SECONDS, ChunkGrid
 from drivelake.operators.lookup import Lookup
+from drivelake.operators.timeline import merge_spans
 
 
 def readings_of_hits(grid: ChunkGrid, hits: DataFrame, can: DataFrame) -> DataFrame:
@@ -14,3 +15,19 @@ def readings_of_hits(grid: ChunkGrid, hits: DataFrame, can: DataFrame) -> DataFr
     )
     readings = Lookup(found, grid.window_key).join(grid.in_windows(can))
     return readings.select("ts", "vehicle_id", "signal", "value", "chunk_id", "requests", "best_rank")
+
+
+def episodes(hits: DataFrame, max_gap_s: int = 2 * CHUNK_SECONDS) -> DataFrame:
+    """Each request's hits, with those of one vehicle that follow each other within ``max_gap_s`` made one row.
+
+    An episode has ``start_ts``, ``end_ts``, its number of ``chunks``, and the ``best_rank`` and highest
+    ``similarity`` among them. A hit without a vehicle or without sound times is an episode of its own.
+    """
+    spans = hits.selectExpr(
+        "*",
+        "1L AS chunks",
+        "rank AS best_rank",
+        "IF(vehicle_id IS NOT NULL AND start_ts <= end_ts, NULL, rank) AS alone",
+    )
+    merges = {"chunks": F.sum, "best_rank": F.min, "similarity": F.max}
+    return merge_spans(spans, ["request_id", "vehicle_id", "alone"], max_gap_s, merges).drop("alone")

@@ -1,11 +1,12 @@
 """Spark sessions, and the shared folder where jobs keep intermediate results."""
 
+import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SUMMARY_WAIT_S = 60
+_MEASURES_WAIT_S = 60
 _MAX_ACTIONS_AT_ONCE = 8
 
 # All settings here only affect speed: every job gives the same result in any session.
@@ -43,23 +44,36 @@ _LOCALLY_ONE_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.para
 
 def is_local(spark: SparkSession) -> bool:
     """True if all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
+def _unset_defaults(spark: SparkSession) -> dict[str, Any]:
+    """The settings that suit telemetry, as far as nobody has chosen a value for this session."""
+    cores = spark.sparkContext.defaultParallelism
+    defaults = _DEFAULTS | (dict.fromkeys(_LOCALLY_ONE_PER_CORE, cores) if is_local(spark) else _CLUSTER_DEFAULTS)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for telemetry. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("drivelake").config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    per_core = dict.fromkeys(_LOCALLY_ONE_PER_CORE, spark.sparkContext.defaultParallelism)
-    for name, value in (_DEFAULTS | (per_core if is_local(spark) else _CLUSTER_DEFAULTS)).items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in _unset_defaults(spark).items():
+        spark.conf.set(name, value)
     return spark
 
 
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="drivelake-", ignore_cleanup_errors=True)
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Lend the defaults of :func:`create_session` to a session that was started elsewhere."""
+    lent = _unset_defaults(spark)
+    for name, value in lent.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,7 +83,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _local_folder().name
+    own = tempfile.TemporaryDirectory(prefix="drivelake-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    spark.sparkContext.setCheckpointDir(own.name)
+    return own.name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -98,15 +115,18 @@ def as_scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def with_summary[T](action: Callable[[DataFrame], T], rows: DataFrame, summary: Column) -> tuple[T, Any]:
-    """Run an action that computes ``rows``, and take one aggregate over them in the same pass."""
-    observation, observed = Observation(), []
-    result = action(rows.observe(observation, summary.alias("summary")))
-    # The value comes over Spark's event bus, which drops events when overloaded; never wait for ever.
-    waiter = threading.Thread(target=lambda: observed.append(observation.get["summary"]), daemon=True)
+def with_measures[T](
+    action: Callable[[DataFrame], T], rows: DataFrame, /, **measures: Column
+) -> tuple[T, dict[str, Any]]:
+    """Run an action that computes ``rows``, and take some named aggregates over them in the same pass."""
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    observation, observed = Observation(), {}
+    result = action(rows.observe(observation, *aggregates))
+    # The values come over Spark's event bus, which drops events when overloaded; never wait for ever.
+    waiter = threading.Thread(target=lambda: observed.update(observation.get), daemon=True)
     waiter.start()
-    waiter.join(_SUMMARY_WAIT_S)
-    return result, observed[0] if observed else rows.select(summary).first()[0]
+    waiter.join(_MEASURES_WAIT_S)
+    return result, observed or rows.select(*aggregates).first().asDict()
 
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -13,8 +13,8 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivelake.session import as_scratch_table, with_summary
-from drivelake.sources.files import write_files
+from drivelake.session import as_scratch_table, with_measures
+from drivelake.sources.files import count_files, write_files
 from drivelake.sources.tagged_files import tagged_path, with_tags
 
 _TAGS = {"file_id": "bigint", "vehicle_id": "string"}
@@ -72,10 +72,10 @@ def read_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     opened = files.selectExpr("_metadata.file_path AS source", "content").mapInArrow(_open_files, _OPENED)
-    opened, count = with_summary(as_scratch_table, opened, F.count("*"))
-    if count < len(listed := files.inputFiles()):
+    opened, measured = with_measures(as_scratch_table, opened, files=F.count("*"))
+    if measured["files"] < count_files(files):
         # Spark lists files of no bytes but does not scan them.
-        sources = pa.table({"source": [address.replace(":///", ":/", 1) for address in listed]})
+        sources = pa.table({"source": [address.replace(":///", ":/", 1) for address in files.inputFiles()]})
         opened = spark.createDataFrame(sources).join(opened, "source", "full")
     reason = """CASE WHEN chunk_id IS NULL THEN 'stray_name' WHEN columns IS NULL THEN 'unreadable'
                      WHEN size(fixes) = 0 THEN 'no_rows' END"""

@@ -64,6 +64,11 @@ class Folder:
         self.publish(draft, name)
 
 
+def count_files(scan: DataFrame) -> int:
+    """The number of files that a scan has listed, empty ones included, without fetching their names one by one."""
+    return len(scan._jdf.inputFiles())
+
+
 def write_files(rows: DataFrame, folder: str, path: Column, content: str = "content") -> None:
     """Write each row's ``content``, text or bytes, to a file of its own at ``path`` under ``folder``.
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from drivelake.session import as_scratch_table, empty_frame, with_summary
+from drivelake.operators.lookup import Lookup
+from drivelake.session import as_scratch_table, empty_frame, with_measures
 from drivelake.sources.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -46,10 +47,11 @@ class Layout:
 
 
 class Staged(NamedTuple):
-    """The data folders of one write, relative to the table, and the number of rows in them."""
+    """The data folders of one write, relative to the table, with the number and schema of the rows in them."""
 
     folders: list[str]
     rows: int
+    schema: StructType
 
 
 @dataclass(frozen=True)
@@ -79,14 +81,16 @@ class Table:
         return Snapshot(**json.loads(self._versions.read_text(name))) if name else Snapshot()
 
     def exists(self) -> bool:
+        """True once the table has been declared or written."""
         return self.snapshot().schema is not None
 
     def note(self, name: str, default: Any = None) -> Any:
+        """What a writer saved under ``name`` with the current version."""
         return self.snapshot().notes.get(name, default)
 
     def partitions(self) -> list[str]:
-        """The values of the partition column that have rows, as text."""
-        return sorted({_partition_of(folder) for folder in self.snapshot().folders})
+        """The values of the partition column that have rows, as text. Null is not among them."""
+        return sorted({_partition_of(folder) for folder in self.snapshot().folders} - {_NULL_PARTITION})
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` may use the partition column, and then skips whole folders."""
@@ -101,6 +105,10 @@ class Table:
         if base.schema is None:
             self.publish(base, StructType.fromDDL(schema) if isinstance(schema, str) else schema, [], base.notes)
 
+    def reset(self, schema: str) -> None:
+        """Start over with no rows and no notes."""
+        self.publish(self.snapshot(), StructType.fromDDL(schema), [], {})
+
     def annotate(self, **notes: Any) -> None:
         """Save notes without touching the rows."""
         base = self.snapshot()
@@ -135,24 +143,36 @@ class Table:
         """
         base = self.snapshot()
         schema = _widened(base, rows.schema)
+        if not base.folders:
+            staged = self.stage(rows)
+            self.publish(base, schema, staged.folders, base.notes | notes)
+            return self.read_staged(staged)
         changes = rows.withColumn("_added", F.lit(True))
         if removed is not None:
             changes = changes.unionByName(removed, allowMissingColumns=True)
         partition = f"coalesce(string({self.layout.partition_value}), '{_NULL_PARTITION}')"
-        changes, touched = with_summary(as_scratch_table, changes, F.expr(f"collect_set({partition})"))
+        changes, measured = with_measures(as_scratch_table, changes, partitions=F.expr(f"collect_set({partition})"))
+        touched = set(measured["partitions"])
         folders = [folder for folder in base.folders if _partition_of(folder) not in touched]
         if touched:
-            key_columns = {f"_key{number}": F.expr(key) for number, key in enumerate(keys)}
-            survivors = (
-                self._scan(schema, sorted(set(base.folders) - set(folders)))
-                .withColumns(key_columns)
-                .join(changes.withColumns(key_columns).select(*key_columns).distinct(), list(key_columns), "anti")
-            )
+            survivors = _without_keys_of(self._scan(schema, sorted(set(base.folders) - set(folders))), changes, keys)
             merged = survivors.unionByName(changes.where("_added"), allowMissingColumns=True)
             folders += self.stage(merged.select(schema.names)).folders
         self.publish(base, schema, folders, base.notes | notes)
         return changes.where("_added").select(rows.columns)
 
+    def drop_partitions(self, values: Collection[str]) -> None:
+        """Take whole partitions out of the table, without reading or writing a row."""
+        base = self.snapshot()
+        if base.schema is not None:
+            kept = [folder for folder in base.folders if _partition_of(folder) not in values]
+            self.publish(base, StructType.fromJson(base.schema), kept, base.notes)
+
+    def read_superseded(self, earlier: Snapshot) -> DataFrame:
+        """The rows of an earlier version in the partitions that have been rewritten or dropped since."""
+        gone = sorted(set(earlier.folders) - set(self.snapshot().folders))
+        return self._scan(StructType.fromJson(earlier.schema), gone)
+
     def compact(self) -> int:
         """Rewrite the table, merging the small files that many appends leave. Returns the number of rows."""
         return self.replace(self.read(), **self.snapshot().notes)
@@ -164,11 +184,15 @@ class Table:
         def write(distributed: DataFrame) -> None:
             self.layout.sort(distributed).write.parquet(f"{self.path}/{name}", partitionBy=partition)
 
-        _, count = with_summary(write, self.layout.distribute(rows), F.count("*"))
+        _, measured = with_measures(write, self.layout.distribute(rows), rows=F.count("*"))
+        folders = [name] if measured["rows"] else []
         if partition:
-            children = Folder(self.spark, f"{self.path}/{name}").names(f"{partition}=*")
-            return Staged([f"{name}/{child}" for child in children], count)
-        return Staged([name] if count else [], count)
+            folders = [f"{name}/{child}" for child in Folder(self.spark, f"{self.path}/{name}").names(f"{partition}=*")]
+        return Staged(folders, measured["rows"], rows.schema)
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """The rows of one write, whether or not it has been published."""
+        return self._scan(staged.schema, staged.folders)
 
     def publish(self, base: Snapshot, schema: StructType, folders: list[str], notes: dict[str, Any]) -> None:
         """Make ``folders`` the table. Fails if another writer has changed it since ``base``."""
@@ -204,6 +228,13 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2] if "/" in folder else _NULL_PARTITION
 
 
+def _without_keys_of(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key no change has. A few changes thus never make a large table shuffle."""
+    columns = [f"{key} AS _key{number}" for number, key in enumerate(keys)]
+    changed = changes.selectExpr(*columns).distinct()
+    return Lookup(changed, changed.columns).join(stored.selectExpr("*", *columns), "anti").select(stored.columns)
+
+
 def _widened(base: Snapshot, added: StructType) -> StructType:
     """The table's schema followed by the columns it lacks."""
     schema = StructType.fromJson(base.schema) if base.schema else StructType()

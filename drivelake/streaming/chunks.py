@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from drivelake.chunks.revision import SPANS_SCHEMA, Revision
 from drivelake.chunks.text import describe
-from drivelake.plans.refresh import Revision, open_vectors, refresh_vectors, revise_features
+from drivelake.plans.refresh import open_vectors, refresh_vectors, revise_features
 from drivelake.search.encoders import Encoder
 from drivelake.session import side_by_side
 from drivelake.sources.store import Store
@@ -31,6 +32,7 @@ def _follow_logs(
     fixes, readings = gps.stream(), can.stream()
     both = fixes.withColumn("is_fix", F.lit(True)).unionByName(readings, allowMissingColumns=True)
     spans = store[f"{job}_spans"]
+    spans.declare(SPANS_SCHEMA)
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(spans):
@@ -39,13 +41,13 @@ def _follow_logs(
         new_can = batch.rows.where("is_fix IS NULL").select(readings.columns)
         revision, _, _ = side_by_side(
             store.spark,
-            lambda: Revision(spans, new_gps, new_can),
+            lambda: Revision.of(spans.read(), new_gps, new_can),
             lambda: batch.append(store["gps_log"], new_gps),
             lambda: batch.append(store["can_log"], new_can),
         )
         needed = F.col("log_date").cast("date") >= F.lit(revision.first_date).cast("date")
         revise(revision, store["gps_log"].read(needed), store["can_log"].read(needed))
-        revision.record(**batch.note)
+        batch.replace(spans, revision.spans)
 
     return [start(store, job, both, apply, trigger)]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from drivelake.functions.time import epoch_second, from_epoch_second
-from drivelake.session import side_by_side
+from drivelake.session import side_by_side, tuned
 from drivelake.streaming.runner import Feed, wait_for
 
 MIN_BATCHES = 3
@@ -44,4 +44,5 @@ def replay(
             deliver()
         if when_all_delivered and number == len(batches):
             when_all_delivered()
-        wait_for(job())
+        with tuned(spark):
+            wait_for(job())

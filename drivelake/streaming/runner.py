@@ -1,8 +1,8 @@
 """What all streaming jobs share: their input folders, and applying each batch to a table exactly once."""
 
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from types import MappingProxyType
@@ -10,7 +10,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from drivelake.session import empty_frame, is_local
+from drivelake.session import empty_frame, tuned
 from drivelake.sources.files import Folder
 from drivelake.sources.store import Store
 from drivelake.sources.table import Table
@@ -21,7 +21,7 @@ Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 MAX_BATCH_BYTES = 64 << 30
 
-_STATE_PARTS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 def file_reader(spark: SparkSession, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataStreamReader:
@@ -55,6 +55,7 @@ class Feed:
         return partial(Folder(self.spark, self.folder).publish, f"_{name}", name)
 
     def deliver(self, rows: DataFrame) -> None:
+        """Add rows to the feed, all at once."""
         self.prepare(rows)()
 
 
@@ -72,9 +73,11 @@ class Batch:
 
     @property
     def note(self) -> dict[str, int]:
+        """What a table notes to remember that it has this batch."""
         return {f"batch_of_{self.job}": self.number}
 
     def is_new_to(self, table: Table) -> bool:
+        """False if an earlier attempt at this batch already changed the table."""
         return table.note(f"batch_of_{self.job}", -1) < self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -96,29 +99,15 @@ def start(
     """Start handing the batches of ``stream`` to ``apply``."""
     # A stateful stream's session has adaptive execution off; the union hands its rows back to ours.
     no_rows = empty_frame(store.spark, stream.schema)
-    return (
+    writer = (
         stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(job, number, no_rows.union(rows))))
         .option("checkpointLocation", f"{store.root}/_streams/{job}")
         .outputMode(mode)
         .trigger(**trigger)
-        .start()
     )
-
-
-@contextmanager
-def _state_parts_per_core(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, give a local stream's state one part per core instead of 200.
-
-    Every part is committed in every batch, and their number is fixed when the stream first starts.
-    """
-    is_unset = is_local(spark) and spark.conf.get(_STATE_PARTS, None) is None
-    if is_unset:
-        spark.conf.set(_STATE_PARTS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(_STATE_PARTS)
+    # A stream keeps the settings it starts with, and its first start fixes the layout of its state for good.
+    with _STARTING, tuned(store.spark):
+        return writer.start()
 
 
 def start_stateful(
@@ -137,8 +126,7 @@ def start_stateful(
         else:
             batch.append(table, batch.rows.where(keep))
 
-    with _state_parts_per_core(store.spark):
-        return start(store, table_name, stream, apply, trigger, "update" if keys else "append")
+    return start(store, table_name, stream, apply, trigger, "update" if keys else "append")
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

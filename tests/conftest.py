@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -8,10 +9,14 @@ from tests.awkward_data import awkward_tables, write_data_set
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session in a zone with daylight saving, which no result may depend on."""
+def spark(tmp_path_factory):
+    """A session in a zone with daylight saving, which no result may depend on.
+
+    It starts in an empty folder, so that its Python workers cannot import the package, as on a cluster.
+    """
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = create_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = create_session("local[*]", {**settings, "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

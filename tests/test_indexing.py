@@ -1,16 +1,27 @@
 import importlib.util
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from drivelake.chunks.text import describe_logs
-from drivelake.plans import indexing, refresh, serving, workflow
+from drivelake.plans import indexing, refresh, resumable, serving, workflow
 from drivelake.queries import chunking_sql, embedding, streams_sql
 from drivelake.search.encoders import PhraseEncoder, TokenCountEncoder, embed, encoder_named
 from tests.awkward_data import ODD_VEHICLE, parquet_bytes
 from tests.encoders import letter_model
-from tests.support import assert_same_rows, connect, crashing_before_publish, fix, frame, reading, tuples, write_folder
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    connect,
+    crashing_before_publish,
+    fix,
+    frame,
+    reading,
+    tuples,
+    write_folder,
+)
 
 
 def fleet(spark, seconds=range(0, 200, 10), vehicles="abcdef"):
@@ -64,6 +75,14 @@ def test_neither_a_bad_model_nor_no_chunks_replace_the_vectors(spark, store):
     assert store["chunk_embeddings"].snapshot() == before
 
 
+def test_a_chunk_build_that_dies_midway_changes_neither_table(spark, store, monkeypatch):
+    indexing.build_chunks(store, *fleet(spark))
+    monkeypatch.setattr(indexing.features, "chunk_rows", mock.Mock(side_effect=Crash))
+    with pytest.raises(Crash):
+        indexing.build_chunks(store, *fleet(spark, vehicles="z"))
+    assert store["chunks/summaries"].read().count() == 18 and store["chunks/rows"].read().count() == 108
+
+
 def test_chunk_files_are_described_by_the_columns_they_have(spark, awkward_dir):
     found = embedding.embed_chunk_files(spark, awkward_dir).toArrow()
     assert tuples(
@@ -106,18 +125,18 @@ def test_a_build_in_two_runs_equals_an_unbroken_one(spark, sample_dir):
 def test_a_resumed_build_repeats_nothing_and_shows_nothing_unfinished(spark, store, tmp_path):
     journal = tmp_path / "encoded.txt"
     encoder, logs = letter_model(journal=journal), fleet(spark)
-    assert not indexing.build_index_resumably(store, *logs, encoder, "first", shards=3, shards_per_run=1)
+    assert not resumable.build_index(store, *logs, encoder, "first", shards=3, shards_per_run=1)
     with crashing_before_publish("chunk_embeddings"):
-        indexing.build_index_resumably(store, *logs, encoder, "first")
+        resumable.build_index(store, *logs, encoder, "first")
     with pytest.raises(LookupError):
         serving.search_text(store, "speed", encoder=encoder)
-    assert indexing.build_index_resumably(store, *logs, encoder, "first")
+    assert resumable.build_index(store, *logs, encoder, "first")
     finished = store["chunk_embeddings"].snapshot()
-    assert indexing.build_index_resumably(store, *logs, encoder, "first")
+    assert resumable.build_index(store, *logs, encoder, "first")
     assert store["chunk_embeddings"].snapshot() == finished and store["chunks/rows"].snapshot().version == 1
     assert len(journal.read_text().splitlines()) == store["chunk_embeddings"].read().count() == 18
 
-    assert not indexing.build_index_resumably(
+    assert not resumable.build_index(
         store, *fleet(spark, vehicles="wxyz"), encoder, "second", shards_per_run=1
     )
     assert store["chunk_embeddings"].snapshot().folders == finished.folders

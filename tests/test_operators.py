@@ -34,6 +34,14 @@ def test_a_lookup_too_large_to_broadcast_joins_alike(skewed, setting, how):
     assert_same_rows(salted, skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_a_lookup_keeps_rows_that_fail_its_condition(skewed, setting, limit):
+    setting(BROADCAST_SETTING, limit)
+    table = skewed.groupBy("key").agg(F.avg("value").alias("usual"))
+    expected = skewed.join(table, "key").withColumn("usual", F.expr("IF(value > usual, usual, NULL)"))
+    assert_same_rows(Lookup(table, ["key"]).join(skewed, "left", F.expr("value > usual")), expected)
+
+
 def test_salting_spreads_the_busy_key(skewed, setting):
     setting(BROADCAST_SETTING, 0)
     setting("spark.sql.adaptive.enabled", False)
@@ -52,6 +60,15 @@ def test_numbering_and_running_maximum_equal_one_window_per_key(skewed):
     )
 
 
+def test_only_groups_measured_as_small_are_sorted_whole(skewed):
+    small, large = (
+        ordering.number_rows(skewed, ["key"], "id", F.expr("id div 97"), "n", largest_group=size)
+        for size in (3000, ordering.MAX_ROWS_SORTED_WHOLE + 1)
+    )
+    assert "_block" in physical_plan(large) and "_block" not in physical_plan(small)
+    assert_same_rows(small, large)
+
+
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_top_rows(skewed, limit):
     ranked = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("value", "id")))

@@ -96,11 +96,12 @@ def test_log_files_are_sorted_by_vehicle_and_time(spark, store):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, settings):
-        return SimpleNamespace(
-            conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-        )
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=own_folders.append)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
+    own_folders = []
     assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    assert Path(shared_folder(session("local[2]", {}))).is_dir()
+    assert not own_folders
+    assert Path(shared_folder(session("local[2]", {}))).is_dir() and len(own_folders) == 1
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", {}))
