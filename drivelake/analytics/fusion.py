@@ -64,6 +64,7 @@ class _Drive:
         return summed + kalman.smooth(*(part[:, None, None] for part in model), drift[:, None], variance)[:, 0]
 
     def follow_rate(self, rate: np.ndarray, measured: np.ndarray, deviations: tuple) -> np.ndarray:
+        """A quantity that is ``measured`` at the fixes and whose ``rate`` of change a sensor reports."""
         read_at = self.clock + np.nan_to_num(self.data["reading_delay"])
         steps = np.interp(self.clock - self.dt / 2, read_at, rate) * self.dt
         step_deviation = np.where(np.isnan(steps), deviations[2], deviations[1])
@@ -76,12 +77,13 @@ class _Drive:
         return sensed * ((along + usual_gain * trust) / (squared + trust))[stretch]
 
     def speed(self) -> np.ndarray:
-        # Worn tyres and sensors in miles per hour scale the wheel speed.
+        """Metres per second. Worn tyres and sensors in miles per hour scale the wheel speed, so it is calibrated."""
         by_gps = self.data["gps_speed"] / 3.6
         by_wheel = self.calibrate(self.data["wheel_speed"] / 3.6, by_gps, usual_gain=1, trust=10)
         return self.follow_rate(self.data["accel_x"], np.where(np.isnan(by_gps), by_wheel, by_gps), _SPEED_M_S).clip(0)
 
     def heading(self, speed: np.ndarray) -> np.ndarray:
+        """Degrees from north. A GPS heading is noise while the vehicle stands, so it counts only in motion."""
         by_gps = np.where(speed > _MOVING_M_S, self.data["heading"], np.nan)
         turned = ((np.roll(by_gps, -1) - np.roll(by_gps, 1) + 180) % 360 - 180) / 2
         turned[(self.dt != 1) | (np.roll(self.dt, -1) != 1)] = np.nan
@@ -91,11 +93,13 @@ class _Drive:
         return self.follow_rate(rate, by_gps, _HEADING_DEGREES)
 
     def coordinate(self, name: str, metres_per_second: np.ndarray, speed: np.ndarray) -> np.ndarray:
+        """The column ``name``, a latitude or a longitude, carried from fix to fix by the velocity along it."""
         steps = (metres_per_second + np.roll(metres_per_second, 1)) / 2 * self.dt / _METRES_PER_DEGREE
         return self.follow(steps, np.hypot(0.3, 0.05 * speed), self.data[name], _POSITION_M)
 
 
 def _fuse_block(block: pa.Table) -> pa.Table:
+    """Fuse the seconds of one vehicle and block, and return those that the block owns."""
     block = block.sort_by("sec")
     data = {name: block[name].to_numpy() for name in block.column_names if name != "vehicle_id"}
     gaps = np.diff(data["sec"], prepend=-np.inf)

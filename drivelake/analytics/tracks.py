@@ -79,6 +79,7 @@ def interpolate(gps: DataFrame, period_us: int = 100_000, max_gap_s: int = STRET
 
 
 def _smooth_block(block: pa.Table) -> pa.Table:
+    """Smooth the points of one vehicle and block. The model starts afresh at the first point of each stretch."""
     block = block.sort_by("ts")
     micros = block["ts"].cast(pa.int64()).to_numpy()
     dt = np.diff(micros, prepend=micros[0]) / 1e6

@@ -9,6 +9,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from drivelake import queries
 from drivelake.chunks.grid import CHUNK_SECONDS
 from drivelake.functions.json import json_record, to_json
 from drivelake.logs.excerpts import DEFAULT_LIMIT, DEFAULT_LOG, MAX_LIMIT
-from drivelake.plans import cleaning, indexing, ingest, refresh, resumable, serving, workflow
+from drivelake.plans import cleaning, indexing, ingest, refresh, resumable, retention, serving, workflow
 from drivelake.schemas import LOG_COLUMNS, SCHEMAS
 from drivelake.search.encoders import encoder_named
 from drivelake.search.exact import DEFAULT_TOP_K
@@ -48,7 +49,8 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             is_public = function.__module__ == module.name and not name.startswith("_")
-            if is_public and inspect.signature(function).return_annotation is DataFrame:
+            signature = inspect.signature(function)
+            if is_public and "data_dir" in signature.parameters and signature.return_annotation is DataFrame:
                 found[name] = function
     return found
 
@@ -141,6 +143,11 @@ def _stream(store: Store, job: str, folders: list[str], every: str | None, encod
     return []
 
 
+def _expire(store: Store, keep_from: date) -> Result:
+    """Take the earlier dates out of both logs. Their files stay until a retention job removes them."""
+    return retention.expire_logs(store, keep_from)
+
+
 def _compact(store: Store, table: str) -> Result:
     """Merge a table's small files."""
     return {"rows": store[table].compact()}
@@ -151,59 +158,95 @@ def _unused(store: Store, table: str) -> Result:
     return [{"folder": folder} for folder in store[table].unused_folders()]
 
 
+class _Commands:
+    """Adds commands that work on a store. A command's name and help are those of its function."""
+
+    def __init__(self, parser: argparse.ArgumentParser):
+        self.group = parser.add_subparsers(required=True, dest="command", metavar="command")
+
+    def add(self, action: Callable[..., Result], encodes: bool = False, cuts: bool = False) -> argparse.ArgumentParser:
+        command = self.group.add_parser(action.__name__[1:], help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        command.add_argument("store", help="the store's folder")
+        if encodes:
+            known = "sentence-model[:NAME] (default), onnx-model:FOLDER, phrase-hash or token-count"
+            command.add_argument("--encoder", default="sentence-model", help=known)
+        if cuts:
+            command.add_argument("--length", type=int, default=CHUNK_SECONDS, help="seconds per chunk")
+        return command
+
+
+def _add_building_commands(commands: _Commands) -> None:
+    recorder_files = "a folder with can.csv and gps.csv files anywhere in it"
+    run = commands.add(_run, encodes=True, cuts=True)
+    run.add_argument("folder", help=recorder_files)
+    run.add_argument("--stage", action="append", choices=workflow.STAGES, help="run only this; may be repeated")
+
+    commands.add(_init)
+
+    load = commands.add(_ingest)
+    load.add_argument("folder", help=recorder_files)
+    load.add_argument("--mode", choices=["replace", "merge-gps", "replace-can-days", "check"], default="replace")
+
+    commands.add(_chunk, cuts=True)
+
+    embed = commands.add(_embed, encodes=True)
+    embed.add_argument("--chunk-files", metavar="FOLDER", help="index these chunk_N.parquet files instead")
+
+    index = commands.add(_index, encodes=True)
+    index.add_argument("--shards", type=int, default=16, help="how many parts to encode and save one by one")
+    index.add_argument("--shards-per-run", type=int, help="stop after so many, to go on later")
+
+    stream = commands.add(_stream, encodes=True)
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("folders", nargs="+", help="the folders to watch")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
+
+
+def _add_asking_commands(commands: _Commands) -> None:
+    commands.add(_chunks)
+
+    preview = commands.add(_preview)
+    preview.add_argument("chunk_id", type=int, help="the chunk's number, from 0 for each vehicle")
+    preview.add_argument("--vehicle", help="without it, that chunk of every vehicle is shown")
+
+    search = commands.add(_search)
+    search.add_argument("text", help="what to look for")
+    search.add_argument("--top-k", type=int, default=DEFAULT_TOP_K, help="how many chunks to return, up to 50")
+
+    logs = commands.add(_logs)
+    logs.add_argument("--table", default=DEFAULT_LOG, help="gps_log (default) or can_log")
+    logs.add_argument("--vehicle", help="the exact vehicle id")
+    logs.add_argument("--start", help="the earliest time, in ISO 8601")
+    logs.add_argument("--end", help="the latest time, in ISO 8601")
+    logs.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help=f"how many rows to return, up to {MAX_LIMIT}")
+
+
+def _add_upkeep_commands(commands: _Commands) -> None:
+    commands.add(_refresh)
+    commands.add(_clean)
+    commands.add(_expire).add_argument("keep_from", type=date.fromisoformat, help="the first date to keep")
+    for action in (_compact, _unused):
+        commands.add(action).add_argument("table", help="its name in the store, such as can_log")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="drivelake", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--output", help="write a table of results to this new Parquet folder instead of printing it")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(action: Callable[..., Result], encodes: bool = False, chunks: bool = False) -> Callable:
-        sub = commands.add_parser(action.__name__[1:], help=action.__doc__, description=action.__doc__)
-        sub.set_defaults(action=action)
-        sub.add_argument("store", help="the store's folder")
-        if encodes:
-            known = "sentence-model[:NAME] (default), phrase-hash or token-count"
-            sub.add_argument("--encoder", default="sentence-model", help=known)
-        if chunks:
-            sub.add_argument("--length", type=int, default=CHUNK_SECONDS, help="seconds per chunk")
-        return sub.add_argument
-
-    command(_init)
-    add = command(_ingest)
-    add("folder")
-    add("--mode", choices=["replace", "merge-gps", "replace-can-days", "check"], default="replace")
-    command(_chunk, chunks=True)
-    command(_embed, encodes=True)("--chunk-files", metavar="FOLDER")
-    add = command(_run, encodes=True, chunks=True)
-    add("folder")
-    add("--stage", action="append", choices=workflow.STAGES)
-    add = command(_index, encodes=True)
-    add("--shards", type=int, default=16)
-    add("--shards-per-run", type=int)
-    command(_refresh)
-    command(_clean)
-    command(_chunks)
-    add = command(_preview)
-    add("chunk_id", type=int)
-    add("--vehicle")
-    add = command(_search)
-    add("text")
-    add("--top-k", type=int, default=DEFAULT_TOP_K)
-    add = command(_logs)
-    add("--table", default=DEFAULT_LOG)
-    add("--vehicle")
-    add("--start")
-    add("--end")
-    add("--limit", type=int, default=DEFAULT_LIMIT)
-    add = command(_stream, encodes=True)
-    add("job", choices=_STREAM_JOBS)
-    add("folders", nargs="+")
-    add("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
-    command(_compact)("table")
-    command(_unused)("table")
-
-    query = commands.add_parser("query", help="Run a ready-made query on a data set.")
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
+    commands = _Commands(parser)
+    _add_building_commands(commands)
+    _add_asking_commands(commands)
+    _add_upkeep_commands(commands)
+
+    offered = ready_made_queries()
+    query = commands.group.add_parser(
+        "query",
+        help="Run a ready-made query on a data set.",
+        epilog="\n".join(f"{name}\n    {inspect.getdoc(offered[name]).splitlines()[0]}" for name in sorted(offered)),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=sorted(offered), metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="a folder of <table>.parquet")
     return parser
 
@@ -222,15 +265,15 @@ def _print(result: Result) -> None:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. Returns 0, or 2 if the request was refused or its input is missing."""
     options = vars(_parser().parse_args(arguments))
-    master, output = options.pop("master"), options.pop("output")
+    command, master, output = (options.pop(name) for name in ("command", "master", "output"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("drivelake").setLevel(logging.INFO)
     spark = spark or create_session(master)
     try:
-        if "action" in options:
-            result = options.pop("action")(Store(spark, options.pop("store")), **options)
-        else:
+        if command == "query":
             result = ready_made_queries()[options["name"]](spark, options["data_dir"])
+        else:
+            result = options.pop("action")(Store(spark, options.pop("store")), **options)
         if output and isinstance(result, DataFrame):
             result.write.parquet(output)
         else:

@@ -61,6 +61,7 @@ def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np
 
 
 def _best_start(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The centres of the best of several converged runs on points in memory."""
     random = np.random.default_rng(seed)
     starts = [refine_centres(points, _spread_seeds(points, k, random), MAX_PASSES) for _ in range(RESTARTS)]
     return min(starts, key=lambda centres: np.square(points - centres[closest_centre(points, centres)]).sum())
@@ -119,9 +120,11 @@ def fit_clusters(
         return Clusters(column, prepare, np.empty((0, 0)), np.empty((0, 0)))
     sample = rows.select(column).sample(min(1.0, seed_rows / count), seed).limit(2 * seed_rows).toArrow()
     start = _best_start(prepare(to_matrix(sample[0])), k, seed)
+    # Until a pass has measured them, the means are only a guess.
     clusters, measured = Clusters(column, prepare, start, start), False
     for _ in range(MAX_PASSES):
         if len(clusters.means) < k:
+            # The sample missed a cluster, or one ran empty: the worst placed point founds a new one.
             farthest = clusters.assign(rows.select(column)).orderBy(F.desc("distance")).first()
             if farthest.distance > _SAME_POINT:
                 start = np.vstack([clusters.means, prepare(np.array([farthest[column]]))])

@@ -15,63 +15,106 @@ FIRST_LOAD_BEFORE = "2024-03-16 00:00:00"
 
 
 def chunk_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GPS and CAN features of every vehicle's one-minute chunks."""
+    """Summarise every minute of driving: the table that descriptions, models and reports start from.
+
+    One row per vehicle and ``chunk_id``: its window, its fixes' count and times, the mean and deviation of GPS
+    speed, the ranges of latitude and longitude, and four statistics each of brake, speed, steering and
+    throttle.
+    """
     gps, can = read_logs(spark, data_dir)
     return features.chunk_features(ChunkGrid.of(gps), gps, can)
 
 
 def chunk_features_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same features with the whole fleet pooled on one time grid."""
+    """Summarise the whole fleet minute by minute, as if all rows came from one vehicle.
+
+    One row per ``chunk_id`` on a grid that starts at the log's first fix, with the statistics of
+    :func:`chunk_features`.
+    """
     gps, can = read_logs(spark, data_dir)
     pooled = features.chunk_features(ChunkGrid.of(gps, by=()), gps, can)
     return pooled.drop("start_ts", "end_ts").withColumn("num_rows", F.col("num_rows").cast("long"))
 
 
 def chunk_signal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of every signal in every chunk, whatever the signals are called."""
+    """Summarise every signal in every chunk, including those that only some vehicles have.
+
+    One row per chunk and signal, with its ``readings`` and their mean, deviation, maximum and minimum.
+    """
     gps, can = read_logs(spark, data_dir)
     return features.chunk_signal_statistics(ChunkGrid.of(gps), gps, can)
 
 
 def describe_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text that describes each chunk."""
+    """Put each chunk into words, so that a text encoder can index it.
+
+    One row per chunk, with its name ``chunk_file`` and ``text_repr``: fixed sentences on speed, place, every
+    CAN signal, heading and size.
+    """
     return describe_logs(*read_logs(spark, data_dir)).select("vehicle_id", "chunk_id", "chunk_file", "text_repr")
 
 
 def chunk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every log row: inside a chunk, or left out and why."""
+    """Account for every log row, to explain why the chunks hold fewer rows than the logs.
+
+    One row per log and vehicle. Its ``total_rows`` are split into ``no_key``, ``no_gps``, ``before_start``,
+    ``in_tail`` (the unfinished last window), ``empty_window`` (no fix) and ``chunked``.
+    """
     return coverage(*read_logs(spark, data_dir))
 
 
 def chunk_features_multiscale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features of chunks of 10, 60 and 300 seconds."""
+    """Cut the logs at 10, 60 and 300 seconds in one pass, to compare time resolutions.
+
+    One row per ``length_s``, vehicle and ``chunk_id``, with the GPS features and the core signals' means.
+    """
     return windows.multiscale_features(*read_logs(spark, data_dir))
 
 
 def sliding_chunk_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features of one-minute windows that start every 15 seconds."""
+    """Summarise overlapping minutes, so that a manoeuvre on the border of two chunks is seen whole.
+
+    One row per vehicle and ``window_start``, 15 seconds apart, with the GPS features and the core signals'
+    means.
+    """
     return windows.sliding_features(*read_logs(spark, data_dir))
 
 
 def chunk_motion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The direction and extent of each chunk."""
+    """Measure where each chunk heads and how far it gets, correctly across north and across longitude 180.
+
+    One row per chunk: the circular ``heading_mean``, ``straightness`` from 0 to 1, ``lon_span``, and the
+    ``displacement_m`` from its first valid position to its last.
+    """
     return shape.chunk_motion(read_table(spark, data_dir, "gps_log"))
 
 
 def chunk_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequency features of each signal in each chunk, which show weaving and stop-and-go."""
+    """Measure the rhythm of each signal in each chunk, which shows weaving and stop-and-go.
+
+    One row per chunk and signal with at least 30 recorded ``seconds``: the power at 1 to 3, 4 to 12 and 13 to
+    30 cycles per minute, and the strongest frequency ``peak_hz``.
+    """
     return shape.chunk_spectrum(*read_logs(spark, data_dir))
 
 
 def build_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every fix with its chunk's features, and return the stored dataset."""
+    """Write the chunk dataset that previews and embeddings read, and return its rows.
+
+    One row per fix that lies in a chunk: its log columns, its epoch second, ``chunk_id``, ``window_start``, and
+    the chunk's features repeated.
+    """
     store = Store.scratch(spark)
     indexing.build_chunks(store, *read_logs(spark, data_dir))
     return store["chunks/rows"].read().select(*features.CHUNK_ROW_COLUMNS)
 
 
 def list_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the chunks of the GPS log alone, which is all that their names depend on, and list them."""
+    """List the stored chunks by name. Names depend on the GPS log alone, so only that is chunked.
+
+    One row per chunk: ``chunk_file``, its ``position`` among the vehicle's names in text order, and the
+    vehicle's ``chunk_count``.
+    """
     store = Store.scratch(spark)
     store.declare()
     indexing.build_chunks(store, read_table(spark, data_dir, "gps_log"), store["can_log"].read())
@@ -79,14 +122,22 @@ def list_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the chunks, and show the first 50 rows of each requested one."""
+    """Store the chunks, and show the beginning of each one that a user has asked to see.
+
+    One row per request and ``position`` up to 50, with the chunk's ``total_rows`` and the columns of
+    :func:`build_chunks`. Requests for unknown chunks go to the quarantine.
+    """
     store = Store.scratch(spark)
     indexing.build_chunks(store, *read_logs(spark, data_dir))
     return serving.preview_chunks(store, read_table(spark, data_dir, "chunk_requests"))
 
 
 def refresh_chunks(spark: SparkSession, data_dir: str, first_load_before: str = FIRST_LOAD_BEFORE) -> DataFrame:
-    """Store the features as of ``first_load_before``, apply the rows loaded since, and report what changed."""
+    """Store the features as of ``first_load_before``, then apply the rows loaded since without a rebuild.
+
+    One row per window in either state, with its new features and its ``change``: inserted, deleted, updated,
+    renumbered or unchanged. A late fix can move a vehicle's whole grid.
+    """
     store, logs = Store.scratch(spark), read_logs(spark, data_dir)
     in_first_load = F.col("loaded_at") < timestamp(first_load_before)
     old = refresh.refresh_features(store, *(log.where(in_first_load) for log in logs))

@@ -38,7 +38,11 @@ def _store_and_uploads(spark: SparkSession, data_dir: str, *logs: str) -> tuple[
 
 
 def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare a new store's tables, load the data set into them, and count their rows before and after."""
+    """Set up a store, and show that declaring its tables again harms nothing.
+
+    The two logs and the vector table are declared, filled from the data set and declared once more. One row per
+    table, with its rows when new (``rows_new``) and at the end (``row_count``).
+    """
     store = Store.scratch(spark)
     store.declare()
     when_new = store.row_counts().withColumnRenamed("row_count", "rows_new")
@@ -50,7 +54,12 @@ def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_can(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the wide CAN recorder files into the long CAN log, ten lines to the second."""
+    """Load the wide CAN recorder files into the long CAN log, and return the stored log.
+
+    One row per data line and signal column; lines are a tenth of a second apart. A missing cell is 0. A file
+    with text in a number cell or an overlong line goes to the quarantine whole, since its times cannot be
+    trusted.
+    """
     store, folder = _store_and_uploads(spark, data_dir)
     store.declare()
     ingest.load_log(store, folder, recorder.CAN)
@@ -58,7 +67,11 @@ def ingest_can(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_gps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the GPS recorder files, whatever their headers, into the GPS log, one line to the second."""
+    """Load the GPS recorder files, whatever their headers, into the GPS log, and return the stored log.
+
+    One row per data line; lines are a second apart. Each field comes from the first of its known names in the
+    file's header, and is 0 if there is none. Faulty files are quarantined as in :func:`ingest_can`.
+    """
     store, folder = _store_and_uploads(spark, data_dir)
     store.declare()
     ingest.load_log(store, folder, recorder.GPS)
@@ -66,7 +79,11 @@ def ingest_gps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fully refresh both existing logs from the recorder files, and report files and rows per log."""
+    """Fully refresh both existing logs from the recorder files. A load that yields no row keeps the old log.
+
+    One row per log: ``rows_before``, the ``files`` of its kind, ``files_rejected``, ``rows_loaded`` and
+    ``rows_after``.
+    """
     store, folder = _store_and_uploads(spark, data_dir, *LOG_COLUMNS)
     store.declare()
     before = store.row_counts().withColumnRenamed("row_count", "rows_before")
@@ -76,17 +93,29 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every upload whether it would load and what is wrong with it."""
+    """Check every upload without loading it, so that a broken recorder is found before it costs data.
+
+    One row per upload, with its ``status`` (ignored, empty, rejected, no_columns or ok), counts of its lines
+    and of its missing and bad cells, and the ``first_bad_line``. The report is stored; no log changes.
+    """
     return ingest.validate_uploads(Store.scratch(spark), read_table(spark, data_dir, "csv_uploads"))
 
 
 def gps_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the GPS headers in use. A field without a source column is one that loads as zero."""
+    """List the GPS headers in use, to expose the fields that silently load as zero.
+
+    One row per distinct header, with its ``files`` and ``vehicles`` and the column that feeds each field
+    (``lat_source`` and so on), which is null if none does.
+    """
     return recorder.header_layouts(read_table(spark, data_dir, "csv_uploads"), recorder.GPS)
 
 
 def merge_gps_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the GPS files into the existing log; ``action`` tells updated, inserted and kept rows apart."""
+    """Upsert the GPS files into the existing log instead of replacing it, and return the whole merged log.
+
+    The latest upload's fix replaces all stored rows of its vehicle and time. ``action`` is ``updated`` or
+    ``inserted`` for such fixes and ``kept`` for all other rows.
+    """
     store, folder = _store_and_uploads(spark, data_dir, "gps_log")
     actions = ingest.merge_gps(store, folder).select("vehicle_id", "ts", "action")
     merged = store["gps_log"].read().join(actions, ["vehicle_id", "ts"], "left")
@@ -94,7 +123,11 @@ def merge_gps_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_can_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload just the vehicle-days that the CAN files cover, and report every vehicle-day of the log."""
+    """Reload just the vehicle-days that the CAN files cover; other dates are not rewritten.
+
+    One row per vehicle and date in the stored log: whether it was ``replaced``, its rows before and after, and
+    its number of ``signals``.
+    """
     return ingest.replace_can_days(*_store_and_uploads(spark, data_dir, "can_log"))
 
 
@@ -109,22 +142,39 @@ def expire_logs(spark: SparkSession, data_dir: str, keep_from: date = KEEP_FROM)
 
 
 def compact_can_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the CAN log with resent rows and corrections resolved."""
+    """Rewrite the CAN log with resent rows and corrections resolved, and return the stored copy.
+
+    One row per vehicle, signal and time, with the value that arrived last and the number of ``versions`` it
+    stands for. Rows without a full key go to the quarantine.
+    """
     return cleaning.compact_can_log(Store.scratch(spark), read_table(spark, data_dir, "can_log"))
 
 
 def gps_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate good fixes from empty, impossible, superseded and jumping ones, and count each kind per vehicle."""
+    """Write a GPS log of good fixes only, and quarantine the others with their fault.
+
+    One row per vehicle, which counts its rows by class: ``no_key``, ``no_position``, ``zero_position``,
+    ``out_of_range``, ``superseded`` by a later version, ``jump`` (over 100 m/s from both neighbours) and
+    ``good``.
+    """
     return cleaning.clean_gps_log(Store.scratch(spark), read_table(spark, data_dir, "gps_log"))
 
 
 def decode_can_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode raw bus frames into physical signal values."""
+    """Decode raw bus frames by the signal definitions, store the readings as a log, and return them.
+
+    One row per sound frame and signal in it, with the ``raw`` integer and the physical ``value``. Damaged
+    frames and unknown ids go to the quarantine.
+    """
     frames, definitions = (read_table(spark, data_dir, name) for name in ("can_frames", "signal_defs"))
     return cleaning.decode_frames(Store.scratch(spark), frames, definitions)
 
 
 def decode_obd_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the OBD-II replies out of the raw frames and decode their parameters."""
+    """Pick the OBD-II replies out of the raw frames, and store the successful ones as a log.
+
+    One row per frame with a diagnostic id. ``status`` is malformed, refused, unknown_pid, short or ok; ``pid``,
+    ``signal`` and ``value`` are given as far as they could be read.
+    """
     frames, definitions = (read_table(spark, data_dir, name) for name in ("can_frames", "signal_defs"))
     return cleaning.decode_obd_replies(Store.scratch(spark), frames, definitions)

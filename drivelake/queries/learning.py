@@ -24,27 +24,46 @@ TRAIN_BEFORE = "2024-03-20 00:00:00"
 
 
 def cluster_chunk_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's chunks in eight kinds of driving, with a typical chunk for each."""
+    """Group the archive into eight kinds of driving, to browse it without a search text.
+
+    One row per chunk with a usable vector: its ``cluster``, its ``distance`` to the cluster's mean, and whether
+    it is the ``typical`` one, nearest to that mean.
+    """
     return vector_space.cluster_vectors(read_table(spark, data_dir, "chunk_vectors"))
 
 
 def project_chunk_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived chunk on a two-dimensional map of the vector space."""
+    """Lay the archive out on a plane, for a scatter plot of what it holds.
+
+    One row per chunk with a usable vector, with ``x`` and ``y`` on the first two principal axes.
+    """
     return vector_space.project_vectors(read_table(spark, data_dir, "chunk_vectors"))
 
 
 def discover_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five driving scenes, found without labels by clustering chunk features."""
+    """Find five driving scenes without labels, by clustering speed, steering and pedal features.
+
+    One row per chunk that has them all: its ``cluster``, numbered from slow to fast, and its ``distance`` to
+    the cluster's mean in standard deviations.
+    """
     return chunk_space.discover_scenes(chunk_features(spark, data_dir))
 
 
 def anomalous_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each chunk's combination of features is for the fleet."""
+    """Score how unusual each chunk's combination of features is, to pick the ones worth a look.
+
+    One row per chunk that has them all: ``score`` is its squared Mahalanobis distance from the fleet's mean,
+    and ``anomalous`` marks what chance gives once in a thousand.
+    """
     return chunk_space.anomaly_scores(chunk_features(spark, data_dir))
 
 
 def classify_scenes(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
-    """Every chunk's scene, predicted by a model learnt from the stretches labelled before ``train_before``."""
+    """Label every chunk with a model learnt from the stretches that were labelled before ``train_before``.
+
+    One row per chunk: its hand ``label`` if any, whether that was ``used_for_training``, and the ``predicted``
+    scene. The model and its confusion counts on the later labels are stored.
+    """
     gps, can = read_logs(spark, data_dir)
     labels = read_table(spark, data_dir, "scene_labels")
     return learn_scenes(Store.scratch(spark), chunk_summaries(ChunkGrid.of(gps), gps, can), labels, train_before)

@@ -19,23 +19,35 @@ def _query_log(spark: SparkSession, data_dir: str, log_name: str) -> DataFrame:
 
 
 def query_gps_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest fixes for each request's vehicle and time range."""
+    """Answer the saved requests for GPS fixes of a vehicle and an inclusive time range.
+
+    One row per request and ``position`` up to its limit, earliest first. A request with a bad limit, time or
+    log name gets none and goes to the quarantine.
+    """
     return _query_log(spark, data_dir, "gps_log")
 
 
 def query_can_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest CAN readings for each request's vehicle and time range."""
+    """Answer the saved requests for CAN readings, by the rules of :func:`query_gps_log`."""
     return _query_log(spark, data_dir, "can_log")
 
 
 def export_log_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the answer to each log request as a JSON document, and return the documents as read back."""
+    """Write the answer to each accepted log request as a JSON file, for clients that do not read Parquet.
+
+    One row per document as read back: ``log_name``, ``row_count`` and the ``body``, which has the members
+    ``table``, ``count`` and ``data``.
+    """
     logs = {name: read_table(spark, data_dir, name) for name in LOG_COLUMNS}
     return serving.export_log_json(logs, read_table(spark, data_dir, "log_requests"), scratch_folder(spark, "json"))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every request of each ``kind`` whether it can be served, and why not."""
+    """Tell users why a request would get no answer, before any is run.
+
+    One row per request of each ``kind`` (log, search or chunk). ``outcome`` is ok, or the first of bad_limit,
+    unknown_log, bad_time, missing_text, bad_top_k, bad_vector and not_found that applies.
+    """
     gps = read_table(spark, data_dir, "gps_log")
     chunk_counts = ChunkGrid.of(gps).windows(gps).groupBy("vehicle_id").count()
     logs = excerpts.read_requests(read_table(spark, data_dir, "log_requests"))

@@ -38,7 +38,12 @@ def _answer_from(store: Store, data_dir: str, encoder: Encoder) -> DataFrame:
 
 
 def search_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact top chunks of the archive for each request's vector."""
+    """Answer the encoded searches exactly, by the cosine to every archived vector.
+
+    One row per request and ``rank`` up to its ``top_k``, with the chunk's summary and the ``similarity``. A
+    request with an unusable vector or a ``top_k`` outside 1 to 50 gets none. An empty archive raises
+    ``LookupError``.
+    """
     archive = serving.require_vectors(read_table(spark, data_dir, "chunk_vectors"))
     return exact.search(_vector_queries(spark, data_dir), archive)
 
@@ -46,7 +51,11 @@ def search_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_filtered(
     spark: SparkSession, data_dir: str, min_speed: float = 20, min_rows: int = 30, since: str = "2023-09-01 00:00:00"
 ) -> DataFrame:
-    """The top chunks among those that are fast, full and recent enough."""
+    """Search only the chunks that are fast, full and recent enough.
+
+    One row per request and ``rank``. The filter comes before the ranking, so answers still have their full
+    size.
+    """
     candidates = read_table(spark, data_dir, "chunk_vectors").where(
         is_finite("speed_mean")
         & (F.col("speed_mean") >= min_speed)
@@ -58,7 +67,10 @@ def search_filtered(
 
 
 def search_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles that match each request best."""
+    """Find the vehicles that match each search best, so that one long drive cannot fill an answer.
+
+    One row per request and ``rank``: a vehicle, its best chunk, and ``vehicle_chunks``, how many it has in all.
+    """
     return exact.search_vehicles(_vector_queries(spark, data_dir), read_table(spark, data_dir, "chunk_vectors"))
 
 
@@ -73,7 +85,10 @@ def search_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_by_text(spark: SparkSession, data_dir: str, encoder: Encoder = TokenCountEncoder()) -> DataFrame:
-    """Index the archive's descriptions, and search them by each request's text with the same encoder."""
+    """Search the archive by free text: index its descriptions, and encode each search with the same encoder.
+
+    The rows are those of :func:`search_chunks`. The default encoder matches words, not meaning.
+    """
     store, archive = Store.scratch(spark), read_table(spark, data_dir, "chunk_vectors")
     indexing.index_texts(store, archive.where(encoder.can_encode(F.col("text_repr"))), encoder)
     return serving.search_texts(store, read_table(spark, data_dir, "search_requests"), encoder, exact.ARCHIVE_KEY)
@@ -82,7 +97,11 @@ def search_by_text(spark: SparkSession, data_dir: str, encoder: Encoder = TokenC
 def search_by_sentence_model(
     spark: SparkSession, data_dir: str, encoder: SentenceModelEncoder | None = None
 ) -> DataFrame:
-    """Chunk the logs and rank the chunks by meaning. Raises ``ImportError`` if no sentence model is installed."""
+    """Chunk the logs and rank the chunks by meaning, with a pretrained sentence model on both sides.
+
+    One row per request and ``rank``, with the chunk's key, text, times and ``similarity``. Raises
+    ``ImportError`` if the model's library is not installed.
+    """
     store, encoder = Store.scratch(spark), encoder or SentenceModelEncoder()
     store.declare()
     indexing.build_chunks(store, *read_logs(spark, data_dir))
@@ -91,21 +110,32 @@ def search_by_sentence_model(
 
 
 def search_by_distilled_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the logs' chunks by meaning without the sentence model, by imitating it from the archive's vectors."""
+    """Rank the logs' chunks by meaning without the sentence model, by imitating it from the archive's vectors.
+
+    Requests use their stored ``q_vector``. The rows are those of :func:`search_by_sentence_model`, but
+    approximate.
+    """
     encoder = DistilledEncoder(read_table(spark, data_dir, "chunk_vectors"))
     index = embed(describe_logs(*read_logs(spark, data_dir)), encoder)
     return exact.search(_vector_queries(spark, data_dir), index, exact.CHUNK_KEY, _TEXT_HIT)
 
 
 def csv_to_search(spark: SparkSession, data_dir: str, encoder: Encoder = TokenCountEncoder()) -> DataFrame:
-    """Run every stage, from recorder files to logs, chunks and vectors, and answer the text searches."""
+    """Run every stage, from recorder files to logs, chunks and vectors, and answer the text searches.
+
+    One row per request and ``rank``, with the chunk's key, text, times and ``similarity``.
+    """
     store = Store.scratch(spark)
     workflow.run_stages(store, upload_folder(spark, data_dir), encoder)
     return _answer_from(store, data_dir, encoder)
 
 
 def search_hit_readings(spark: SparkSession, data_dir: str, encoder: Encoder = TokenCountEncoder()) -> DataFrame:
-    """The raw CAN readings of the chunks that the text searches find."""
+    """Go from text searches to the raw data, for an engineer who wants to plot what was found.
+
+    One row per CAN row inside a chunk that any search hit, with the number of ``requests`` that hit the chunk
+    and its ``best_rank`` among them.
+    """
     gps, can = read_logs(spark, data_dir)
     grid = ChunkGrid.of(gps)
     index = embed(describe(chunk_summaries(grid, gps, can)), encoder)
@@ -114,14 +144,21 @@ def search_hit_readings(spark: SparkSession, data_dir: str, encoder: Encoder = T
 
 
 def search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the archive's vectors in cells, and answer the searches from the nearest cells only."""
+    """Index the archive's vectors in cells, and answer the searches from the nearest cells only.
+
+    One row per request and ``rank``, with the true cosine. A few of the exact hits may be missed;
+    :func:`search_approx_recall` measures how many.
+    """
     index = CellIndex(Store.scratch(spark))
     index.build(read_table(spark, data_dir, "chunk_vectors"))
     return index.search(_vector_queries(spark, data_dir))
 
 
 def search_approx_recall(spark: SparkSession, data_dir: str, probes: Sequence[int] = (1, 3, 9)) -> DataFrame:
-    """How much of each exact answer the cell index finds with few and with more probes, for choosing their number."""
+    """Measure how much of each exact answer the cell index finds, in order to choose its number of probes.
+
+    One row per number of ``probes`` and request: the hits ``wanted``, the ``true_hits`` found, and their ratio.
+    """
     archive, queries = read_table(spark, data_dir, "chunk_vectors"), _vector_queries(spark, data_dir)
     index = CellIndex(Store.scratch(spark))
     index.build(archive)
@@ -132,13 +169,20 @@ def search_approx_recall(spark: SparkSession, data_dir: str, probes: Sequence[in
 
 
 def search_quantized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's vectors at a quarter of their size, and search that copy."""
+    """Store the archive's vectors at a quarter of their size, and search that copy alone.
+
+    One row per request and ``rank``; ``similarity`` is an estimate of the cosine.
+    """
     codes = Store.scratch(spark).save("chunk_codes", quantized.quantize(read_table(spark, data_dir, "chunk_vectors")))
     return quantized.search_codes(_vector_queries(spark, data_dir), codes)
 
 
 def similar_chunks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the five most similar chunks of every archived chunk, for "more like this" browsing."""
+    """Store the five most similar chunks of every archived chunk, for "more like this" browsing.
+
+    One row per chunk and ``rank``, with ``neighbour_id`` and the true cosine. They come from the cell index, so
+    a few of the exact neighbours may be missed.
+    """
     store, archive = Store.scratch(spark), read_table(spark, data_dir, "chunk_vectors")
     index = CellIndex(store)
     index.build(archive)
@@ -146,5 +190,8 @@ def similar_chunks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_speed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the five most eventful chunks, the ten chunks of other vehicles with the most similar speed curve."""
+    """Search by example: find the speed curves that are shaped like the five most eventful ones.
+
+    One row per such probe and each of its ten nearest chunks of other vehicles, by time warping ``distance``.
+    """
     return similar_profiles(read_table(spark, data_dir, "gps_log"))

@@ -8,42 +8,73 @@ from drivelake.sources.store import Store
 
 
 def merged_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store both logs as one wide series with a row per vehicle and second."""
+    """Store both logs as one wide series on a common clock, and return it.
+
+    One row per vehicle and second with data: the last fix, the means of the core signals, and the number of
+    rows from each log.
+    """
     return Store.scratch(spark).save("merged_timeseries", seconds.merged_timeseries(*read_logs(spark, data_dir)))
 
 
 def can_wide_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CAN log as a wide table at its own rate, with dropouts of up to two seconds bridged."""
+    """Turn the long CAN log back into a column per core signal, at the log's own rate.
+
+    One row per vehicle and time. A missing value is taken from up to two seconds before; ``filled`` counts
+    those.
+    """
     return signals.wide_filled(read_table(spark, data_dir, "can_log"))
 
 
 def signal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signal statistics per vehicle and day, per vehicle, and for the fleet."""
+    """Summarise each signal at three levels, so that an odd vehicle or day stands out against the fleet.
+
+    One row per signal and group of each ``level`` (fleet, vehicle, day), with statistics of the finite values.
+    """
     return signals.rollup(read_table(spark, data_dir, "can_log"))
 
 
 def signal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate value range of every signal, per vehicle and for the fleet."""
+    """Estimate each signal's usual range, for setting alarm limits and plot scales.
+
+    One row per signal and vehicle, and one without a vehicle for the fleet: ``readings``, ``p01``, ``p50``,
+    ``p99``.
+    """
     return signals.quantiles(read_table(spark, data_dir, "can_log"))
 
 
 def signal_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two signals of each vehicle."""
+    """Show which signals move together, which exposes swapped or dead channels.
+
+    One row per vehicle and pair of signals, with the Pearson ``correlation`` of their means over shared
+    ``seconds``.
+    """
     return signals.correlations(read_table(spark, data_dir, "can_log"))
 
 
 def vehicle_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily use of each vehicle."""
+    """Report how much each vehicle is used.
+
+    One row per vehicle and date: the seconds recorded by each log, moving and braking, the distance and the top
+    speed.
+    """
     return driving.daily_summary(*read_logs(spark, data_dir))
 
 
 def speed_throttle_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time that each vehicle spends at each combination of speed and throttle."""
+    """Draw each vehicle's load profile, which drives wear and consumption.
+
+    One row per vehicle, 10 km/h of speed and tenth of throttle, with the ``seconds`` spent there and their
+    ``share``.
+    """
     return driving.load_profile(read_table(spark, data_dir, "can_log"))
 
 
 def harsh_braking_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decelerations of more than 0.3 g, each with the chunk that shows it."""
+    """Find decelerations of more than 0.3 g, and point to the chunk in which to look at each.
+
+    One row per run of such seconds, with the speeds before and after, the ``peak_drop``, the highest brake
+    value and the ``chunk_id``.
+    """
     gps, can = read_logs(spark, data_dir)
     return driving.harsh_braking(can, gps)
 
@@ -68,28 +99,47 @@ def braking_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_pedal_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How throttle, brake and speed drive each vehicle's acceleration."""
+    """Fit how throttle, brake and speed drive each vehicle's acceleration, to compare engines and brakes.
+
+    One row per vehicle with at least 30 moving seconds: the least squares coefficients, in km/h per second, and
+    the ``rmse``. They are null if the predictors cannot be told apart.
+    """
     return driving.pedal_response(read_table(spark, data_dir, "can_log"))
 
 
 def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dropouts of single signals, and whether GPS kept recording meanwhile."""
+    """Find dropouts of single signals, and tell a failing sensor from a recorder that was off.
+
+    One row per pause of over five seconds and up to five minutes, with ``gps_times``, the GPS reports during
+    it.
+    """
     gps, can = read_logs(spark, data_dir)
     return sensors.signal_gaps(can, gps)
 
 
 def stuck_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches in which a steering or speed sensor froze."""
+    """Find steering and speed sensors that froze.
+
+    One row per run of at least 30 seconds in which a signal repeated one ``value`` other than 0.
+    """
     return sensors.stuck_signals(read_table(spark, data_dir, "can_log"))
 
 
 def speed_sensor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CAN speed against GPS speed per vehicle, which exposes bad calibration and wrong units."""
+    """Compare CAN speed with GPS speed, which exposes bad calibration and wrong units.
+
+    One row per vehicle: the ``seconds`` that have both, and the ``bias``, ``rmse`` and ``gain`` of CAN against
+    GPS.
+    """
     return sensors.speed_agreement(*read_logs(spark, data_dir))
 
 
 def can_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how many seconds each vehicle's CAN clock is off its GPS clock."""
+    """Estimate how far each vehicle's CAN clock is off its GPS clock.
+
+    One row per vehicle: the ``lag_s``, from -5 to 5, at which its two speeds correlate best, with the ``pairs``
+    of seconds and the ``correlation`` there.
+    """
     return sensors.clock_offsets(*read_logs(spark, data_dir)).drop("gain")
 
 
@@ -104,5 +154,9 @@ def calibrate_can_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and how far out of order log rows arrive, to decide when chunks can be closed."""
+    """Measure how late and how far out of order log rows arrive, to decide when chunks can be closed.
+
+    One row per log and arrival date: its rows, those ``out_of_order`` and ``over_one_hour`` late, and the exact
+    median, 99th percentile and maximum of the delay in seconds.
+    """
     return quality.arrival_delays(*read_logs(spark, data_dir))

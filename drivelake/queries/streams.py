@@ -33,7 +33,11 @@ def _backfill(spark: SparkSession, data_dir: str, job: Callable[..., list], *log
 
 
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load recorder files as they arrive, and report the stored rows of each upload."""
+    """Append recorder files to the logs as they arrive, each exactly once; a faulty one is only quarantined.
+
+    One row per upload that gave rows, counted from the stored logs, with its first and last time and
+    ``speed_sum``.
+    """
     store, folder = Store.scratch(spark), scratch_folder(spark, "uploads")
     for batch in by_hash("upload_id"):
         unpack_uploads(read_table(spark, data_dir, "csv_uploads").where(batch), folder)
@@ -54,41 +58,66 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_gps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The GPS stream without resent fixes."""
+    """Keep resent fixes out of the GPS log, however late they come.
+
+    One row per distinct fix. A correction differs in some value, so it stays.
+    """
     return _backfill(spark, data_dir, ingest.dedupe_fixes, "gps_log")["gps_log"].read().select(*GPS_COLUMNS)
 
 
 def stream_chunk_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chunk features kept current from both streams, late rows included."""
+    """Keep the chunk features current while both logs stream in, late rows included.
+
+    One row per vehicle and ``window_start``, with the GPS features and the core signals' means of a batch
+    build.
+    """
     stored = _backfill(spark, data_dir, chunks.maintain_features, "gps_log", "can_log")["chunk_features"].read()
     features = stored.select("vehicle_id", "window_start", "num_rows", *GPS_FEATURES, "signals")
     return with_signal_columns(features, statistics=["mean"]).drop("signals")
 
 
 def stream_embed_chunks(spark: SparkSession, data_dir: str, encoder: Encoder = TokenCountEncoder()) -> DataFrame:
-    """The vector table kept current from both streams, late rows included."""
+    """Keep the search index current while both logs stream in, encoding only new and changed texts.
+
+    One row per chunk, with the text and vector of a batch build.
+    """
     store = _backfill(spark, data_dir, partial(chunks.maintain_vectors, encoder=encoder), "gps_log", "can_log")
     columns = ["vehicle_id", "chunk_id", "num_rows", "start_ts", "end_ts", "text_repr", "vector"]
     return stored_vectors(store).select(columns)
 
 
 def stream_minute_signal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live per-minute statistics of every signal, from the readings that arrive within an hour."""
+    """Feed a live dashboard with per-minute statistics of every signal.
+
+    One row per vehicle, signal and clock minute, from the readings that arrive within an hour. The others go to
+    the quarantine, which lets the stream forget old minutes.
+    """
     return _backfill(spark, data_dir, signals.minute_statistics, "can_log")["minute_signal_stats"].read()
 
 
 def stream_latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current value of every signal of every vehicle."""
+    """Keep a table of what every vehicle's signals read right now.
+
+    One row per vehicle and signal: its newest finite value, with its times, and the number of ``readings`` so
+    far.
+    """
     return _backfill(spark, data_dir, signals.latest_signals, "can_log")["latest_signals"].read()
 
 
 def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Driving sessions kept current from the GPS stream, merged where late fixes connect them."""
+    """Keep a table of driving sessions current, merging those that a late fix connects.
+
+    One row per run of a vehicle's fixes with gaps of at most five minutes, with its ends, ``fixes`` and speeds.
+    """
     return sessions.read_sessions(_backfill(spark, data_dir, sessions.maintain_sessions, "gps_log"))
 
 
 def stream_gps_can_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where vehicles brake hard, from a join of the two live streams."""
+    """Show live where vehicles brake hard, by joining the two streams.
+
+    One row per brake reading of at least 0.3 and fix in the second before it, or one with nulls if there is no
+    such fix. Rows that arrive more than an hour late take no part.
+    """
     store, (gps, can) = Store.scratch(spark), read_logs(spark, data_dir)
     can_feed, gps_feed = _new_feed(spark, SCHEMAS["can_log"]), _new_feed(spark, SCHEMAS["gps_log"])
     clock = _new_feed(spark, signals.CLOCK_SCHEMA)
@@ -98,7 +127,10 @@ def stream_gps_can_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_standing_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best matches of the saved searches, kept current as chunk vectors arrive."""
+    """Keep the answers to the saved searches current as chunks are indexed, scoring each chunk only once.
+
+    One row per request and ``rank``, as an exact search over all chunks so far would give.
+    """
     store, feed = Store.scratch(spark), _new_feed(spark, SCHEMAS["chunk_vectors"])
     job = partial(search.standing_search, store, feed, read_table(spark, data_dir, "search_requests"))
     replay({feed: read_table(spark, data_dir, "chunk_vectors")}, by_hash("chunk_id"), job)

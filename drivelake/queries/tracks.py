@@ -7,28 +7,47 @@ from drivelake.sources.dataset import read_logs, read_table
 
 
 def geotag_can_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every CAN reading with the vehicle's last known position."""
+    """Put the bus signals on the map.
+
+    One row per CAN row, with ``fix_ts``, ``lat`` and ``lon`` of its vehicle's last valid fix; these are null if
+    that is more than five seconds old.
+    """
     gps, can = read_logs(spark, data_dir)
     return tracks.geotag(can, gps)
 
 
 def interpolate_gps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks resampled to the CAN rate of 10 Hz, with short gaps filled."""
+    """Resample the tracks to the CAN rate, so that every reading can have a position of its own.
+
+    One row per vehicle and tenth of a second, linear between fixes at most ten seconds apart. ``measured`` is
+    true where a fix has exactly that time.
+    """
     return tracks.interpolate(read_table(spark, data_dir, "gps_log"))
 
 
 def kalman_smooth_gps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks with their noise smoothed out."""
+    """Take the noise out of the tracks with a constant-velocity Kalman smoother.
+
+    One row per track point, at its best estimated position given the whole unbroken stretch around it.
+    """
     return tracks.smooth(read_table(spark, data_dir, "gps_log"))
 
 
 def fuse_imu_gnss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trajectory per vehicle from GPS and the motion sensors, which goes on through tunnels."""
+    """Fuse GPS with wheel speed, acceleration and yaw rate into a trajectory that goes on through tunnels.
+
+    One row per vehicle and second: position, speed, heading, the ``source`` (gnss or dead_reckoning), and
+    ``fix_gap_s``, the time to the nearest trusted fix.
+    """
     return fusion.fuse(*read_logs(spark, data_dir))
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's trips, split at gaps of over five minutes."""
+    """Split each vehicle's track into trips at gaps of more than five minutes.
+
+    One row per vehicle and ``trip_no``, with the time and place of both ends, its points, duration and
+    distance.
+    """
     return tracks.trips(read_table(spark, data_dir, "gps_log"))
 
 
@@ -41,25 +60,44 @@ def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where vehicles stood still for at least 15 seconds."""
+    """Find where and for how long vehicles stood still while recording.
+
+    One row per stretch of at least 15 seconds below 1 km/h, placed at its first point.
+    """
     return tracks.stops(read_table(spark, data_dir, "gps_log"))
 
 
 def stop_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearby stops of all vehicles joined into places."""
+    """Join the nearby stops of all vehicles into places, such as depots and junctions.
+
+    One row per set of touching 50-metre cells with stops, named by its least cell, with its ``stops``,
+    ``vehicles`` and total ``dwell_s``.
+    """
     return places.stop_places(vehicle_stops(spark, data_dir))
 
 
 def speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical speeds on a map grid of about 100 metres."""
+    """Map how fast the fleet usually drives.
+
+    One row per cell of about 100 metres, with the mean, the median and the 85th percentile of speed. A vehicle
+    counts once per second, whatever its logging rate.
+    """
     return places.speed_grid(read_table(spark, data_dir, "gps_log"))
 
 
 def covered_cells_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the ground that the fleet recorded each day and in total so far."""
+    """Estimate how much ground the fleet has recorded, to see whether more driving still adds any.
+
+    One row per date: its ``fixes``, its distinct ``cells`` of about ten metres, and ``cells_to_date``. The
+    estimates have a standard error of about 1%.
+    """
     return places.covered_cells(read_table(spark, data_dir, "gps_log"))
 
 
 def vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles that were within 50 metres of each other, such as convoys."""
+    """Find vehicles that were within 50 metres of each other in the same second, such as convoys.
+
+    One row per pair and date, with the ``seconds`` together, the first and last of them, and the least
+    distance.
+    """
     return places.encounters(read_table(spark, data_dir, "gps_log"))

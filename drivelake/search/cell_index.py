@@ -170,6 +170,7 @@ class CellIndex:
         return hits.selectExpr("query_id AS chunk_id", "rank", "chunk_id AS neighbour_id", _RANKED_SIMILARITY)
 
     def _score(self, queries: DataFrame, probes: int | None) -> DataFrame:
+        """Lead each query down to its cells, and return its best members of each, not yet ranked."""
         table = self.store["cell_index"]
         entries, notes = table.read(), table.snapshot().notes
         *centres, members = (entries.where(F.col("level") == level) for level in range(notes["depth"] + 1))

@@ -99,6 +99,15 @@ def test_files_read_the_same_whole_and_in_splits(spark, awkward_dir, tmp_path, f
     assert_same_rows(load(0), whole)
 
 
+def test_any_vehicle_id_survives_as_a_tag(spark, store, tmp_path):
+    vehicles = ["", "../..", "a~/~b=c", "車" * 120, "_" * 600]
+    uploads = [(n, vehicle, "gps.csv", at(0), at(0), "lat\n1") for n, vehicle in enumerate(vehicles)]
+    strays = [(10 + n, "車" * 120, name, at(0), at(0), "lat\n1") for n, name in enumerate(["", "..", "n" * 300])]
+    recorder.unpack_uploads(frame(spark, "csv_uploads", uploads + strays), f"{tmp_path}/in")
+    ingest.load_log(store, f"{tmp_path}/in", GPS)
+    assert tuples(store["gps_log"].read(), "vehicle_id") == sorted(zip(vehicles))
+
+
 def test_a_merge_survives_a_crash_and_a_repeat(spark, store, tmp_path):
     store["gps_log"].replace(frame(spark, "gps_log", [fix(-1), fix(0), fix(0)]))
     folder = write_folder(tmp_path / "in", {"vehicle_id=car~uploaded_at=2024-01-02~gps.csv": "speed\n5\n6\n"})
