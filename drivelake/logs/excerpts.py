@@ -5,22 +5,28 @@ instant, and a zone suffix is discarded. Rows are ordered by all their columns,
 last, so an excerpt is the same on every run.
 """
 
+import heapq
+from collections.abc import Collection
+from itertools import batched, chain, pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelake.functions.json import json_record, to_json
 from drivelake.functions.time import epoch_second, from_epoch_second, parse_iso_time
-from drivelake.operators.lookup import Lookup
+from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.operators.ordering import top_rows
 from drivelake.schemas import LOG_COLUMNS
-from drivelake.session import checkpointed
+from drivelake.session import checkpointed, with_measures
 
 DEFAULT_LOG = "gps_log"
 DEFAULT_LIMIT = 100
 MAX_LIMIT = 10_000
 
 _WHOLE_FLEET = "''"
-_NO_TIME = 1 << 62
+_MINUTES_PER_DAY = 1440
+# The minute of rows without a time: later than any timestamp, since they sort last.
+_NO_TIME = 1 << 40
 _MAX_SCAN_RANGES = 16
 
 
@@ -64,20 +70,31 @@ def _minute(time: str, if_null: int) -> Column:
     return F.coalesce(F.floor(epoch_second(time) / 60), F.lit(if_null))
 
 
+def _day(minute: str) -> Column:
+    return F.expr(f"floor({minute} / {_MINUTES_PER_DAY})")
+
+
 def _in_both_scopes(rows: DataFrame) -> DataFrame:
     """A row can serve requests for its own vehicle and requests for the whole fleet."""
     scopes = F.expr(f"explode(array({_WHOLE_FLEET}, nullif(vehicle_id, {_WHOLE_FLEET})))")
     return rows.withColumn("scope", scopes)
 
 
-def _on_days_of(minutes: DataFrame) -> Column:
-    """A filter on ``ts`` that keeps at least these minutes, in a form that lets the scan skip the rest."""
-    day = F.expr(f"IF(minute = {_NO_TIME}, NULL, floor(minute / 1440) * 86400)")
-    days = sorted(minutes.select(F.collect_set(day)).first()[0])
-    ranges = [(day, day) for day in days] if len(days) <= _MAX_SCAN_RANGES else [(days[0], days[-1])]
-    wanted = F.col("ts").isNull()
-    for first, last in ranges:
-        wanted |= F.col("ts").between(from_epoch_second(str(first)), from_epoch_second(str(last + 86400)))
+def _covering_ranges(days: list[int]) -> list[tuple[int, int]]:
+    """A few inclusive ranges that cover the sorted ``days`` and leave out the widest gaps between them."""
+    gaps = [(last, first) for last, first in pairwise(days) if first > last + 1]
+    widest = sorted(heapq.nlargest(_MAX_SCAN_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([*days[:1], *chain.from_iterable(widest), *days[-1:]], 2))
+
+
+def _on_days_of(days: Collection[int]) -> Column:
+    """A filter on ``ts`` that keeps at least these epoch days, in a form that lets the scan skip the rest."""
+    timed_days = sorted(set(days) - {_NO_TIME // _MINUTES_PER_DAY})
+    # Nearly every row group holds a row without a time, so asking for those needlessly would skip nothing.
+    wanted = F.col("ts").isNull() if len(timed_days) < len(days) else F.lit(False)
+    for first, last in _covering_ranges(timed_days):
+        start, end = (from_epoch_second(str(day * 86400)) for day in (first, last + 1))
+        wanted |= F.col("ts").between(start, end)
     return wanted
 
 
@@ -98,7 +115,7 @@ def _needed_minutes(minutes: DataFrame, accepted: DataFrame) -> DataFrame:
     """The ``scope`` and ``minute`` pairs that hold each request's answer: first its days, then minutes of those."""
     per_minute = (
         _in_both_scopes(minutes.groupBy("vehicle_id", "minute").count())
-        .groupBy("scope", "minute", F.expr("floor(minute / 1440) AS day"))
+        .groupBy("scope", "minute", _day("minute").alias("day"))
         .agg(F.sum("count").alias("count"))
     )
     per_minute = checkpointed(per_minute.join(accepted.select("scope").distinct(), "scope", "semi"))
@@ -106,7 +123,7 @@ def _needed_minutes(minutes: DataFrame, accepted: DataFrame) -> DataFrame:
     ranges = (
         accepted.withColumn("first_minute", _minute("start", -_NO_TIME))
         .withColumn("last_minute", _minute("end", _NO_TIME))
-        .selectExpr("*", "floor(first_minute / 1440) AS first_day", "floor(last_minute / 1440) AS last_day")
+        .withColumns({"first_day": _day("first_minute"), "last_day": _day("last_minute")})
     )
     days = _until_limit_is_secured(ranges.join(per_day, "scope"), "day")
     return _until_limit_is_secured(days.join(per_minute, ["scope", "day"]), "minute")
@@ -121,9 +138,10 @@ def excerpts(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
     minutes = log.withColumn("minute", _minute("ts", _NO_TIME))
     accepted = _accepted(requests, log_name).withColumn("scope", F.expr(f"coalesce(vehicle_id, {_WHOLE_FLEET})"))
     needed = _needed_minutes(minutes, accepted).select("scope", "minute", "request_id", "start", "end", "row_limit")
-    plan = Lookup(needed, ["scope", "minute"])
+    needed, measured = with_measures(checkpointed, needed, size=total_bytes(needed), days=F.collect_set(_day("minute")))
     matches = (
-        plan.join(_in_both_scopes(minutes.where(_on_days_of(plan.table))))
+        Lookup(needed, ["scope", "minute"], measured["size"])
+        .join(_in_both_scopes(minutes.where(_on_days_of(measured["days"]))))
         .where("(start IS NULL OR ts >= start) AND (end IS NULL OR ts <= end)")
         .select("request_id", "row_limit", *LOG_COLUMNS[log_name])
     )

@@ -71,7 +71,7 @@ def build_index(
 
     waiting = [shard for shard in descriptions.partitions() if shard not in progress.shards]
     for shard in waiting[:shards_per_run]:
-        progress.shards[shard] = vectors.stage(encoded(descriptions.read(F.col("shard") == int(shard)))).folders
+        progress.shards[shard] = vectors.stage(encoded(descriptions.read_partitions([shard]))).folders
         vectors.annotate(progress=asdict(progress))
     if shards_per_run is not None and len(waiting) > shards_per_run:
         return False

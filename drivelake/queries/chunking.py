@@ -110,14 +110,15 @@ def build_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored chunks by name. Names depend on the GPS log alone, so only that is chunked.
+    """List the stored chunks by name. Only the summaries of the GPS log's chunks are stored, as names need no more.
 
     One row per chunk: ``chunk_file``, its ``position`` among the vehicle's names in text order, and the
     vehicle's ``chunk_count``.
     """
     store = Store.scratch(spark)
     store.declare()
-    indexing.build_chunks(store, read_table(spark, data_dir, "gps_log"), store["can_log"].read())
+    gps, no_readings = read_table(spark, data_dir, "gps_log"), store["can_log"].read()
+    store["chunks/summaries"].replace(features.chunk_summaries(ChunkGrid.of(gps), gps, no_readings))
     return serving.list_chunks(store)
 
 

@@ -35,14 +35,18 @@ class Layout:
     partition_value: str = "NULL"
     together: Sequence[str] = ()
     order: Sequence[str] = ()
+    shuffle: bool = True
 
     def distribute(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column and bring each file's rows to one task. Spark splits what is too much for one."""
         keys = {self.partition: F.expr(self.partition_value)} if self.partition else {}
         if self.together:
             keys["_together"] = F.xxhash64(*map(F.expr, self.together))
-        return rows.withColumns(keys).hint("rebalance", *keys).drop("_together") if keys else rows
+        keyed = rows.withColumns(keys)
+        return (keyed.hint("rebalance", *keys) if keys and self.shuffle else keyed).drop("_together")
 
     def sort(self, rows: DataFrame) -> DataFrame:
+        """Order distributed rows within each task, so that Parquet statistics let readers skip most of a file."""
         return rows.sortWithinPartitions(*filter(None, [self.partition]), *self.order) if self.order else rows
 
 
@@ -94,11 +98,19 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` may use the partition column, and then skips whole folders."""
-        snapshot = self.snapshot()
-        if snapshot.schema is None:
-            raise LookupError(f"There is no table at {self.path}")
+        snapshot = self._existing()
         return self._scan(StructType.fromJson(snapshot.schema), snapshot.folders, where)
 
+    def read_partitions(self, values: Collection[str]) -> DataFrame:
+        """The current rows of some partitions. The others' files are not even listed."""
+        snapshot = self._existing()
+        folders = [folder for folder in snapshot.folders if _partition_of(folder) in values]
+        return self._scan(StructType.fromJson(snapshot.schema), folders)
+
+    def unshuffled(self) -> "Table":
+        """The same table, written as the rows come. That suits small, frequent appends; :meth:`compact` tidies up."""
+        return Table(self.spark, self.path, Layout(self.layout.partition, self.layout.partition_value, shuffle=False))
+
     def declare(self, schema: str | StructType) -> None:
         """Create the table, empty, unless it exists."""
         base = self.snapshot()
@@ -163,10 +175,9 @@ class Table:
 
     def drop_partitions(self, values: Collection[str]) -> None:
         """Take whole partitions out of the table, without reading or writing a row."""
-        base = self.snapshot()
-        if base.schema is not None:
-            kept = [folder for folder in base.folders if _partition_of(folder) not in values]
-            self.publish(base, StructType.fromJson(base.schema), kept, base.notes)
+        base = self._existing()
+        kept = [folder for folder in base.folders if _partition_of(folder) not in values]
+        self.publish(base, StructType.fromJson(base.schema), kept, base.notes)
 
     def read_superseded(self, earlier: Snapshot) -> DataFrame:
         """The rows of an earlier version in the partitions that have been rewritten or dropped since."""
@@ -209,6 +220,12 @@ class Table:
             unused += children if used.intersection(children) else [name]
         return [f"{self.path}/{folder}" for folder in unused if folder not in used]
 
+    def _existing(self) -> Snapshot:
+        snapshot = self.snapshot()
+        if snapshot.schema is None:
+            raise LookupError(f"There is no table at {self.path}")
+        return snapshot
+
     def _save(self, snapshot: Snapshot) -> None:
         self._versions.publish_text(f"{snapshot.version:010d}.json", json.dumps(asdict(snapshot)))
 

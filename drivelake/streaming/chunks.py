@@ -42,8 +42,8 @@ def _follow_logs(
         revision, _, _ = side_by_side(
             store.spark,
             lambda: Revision.of(spans.read(), new_gps, new_can),
-            lambda: batch.append(store["gps_log"], new_gps),
-            lambda: batch.append(store["can_log"], new_can),
+            lambda: batch.append(store["gps_log"].unshuffled(), new_gps),
+            lambda: batch.append(store["can_log"].unshuffled(), new_can),
         )
         needed = F.col("log_date").cast("date") >= F.lit(revision.first_date).cast("date")
         revise(revision, store["gps_log"].read(needed), store["can_log"].read(needed))

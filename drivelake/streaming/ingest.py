@@ -2,16 +2,19 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from drivelake.functions.telemetry import has_key
-from drivelake.functions.time import calendar_date
+from drivelake.functions.time import date_of_second, epoch_second
+from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.schemas import GPS_COLUMNS, SCHEMAS
-from drivelake.session import as_scratch_table, side_by_side
+from drivelake.session import as_scratch_table, checkpointed, side_by_side, with_measures
 from drivelake.sources import recorder
 from drivelake.sources.files import Folder
 from drivelake.sources.store import Store
+from drivelake.sources.table import Table
 from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, file_reader, start
 
 
@@ -38,19 +41,28 @@ def ingest_files(
     return [follow(form) for form in recorder.FORMATS]
 
 
+def _stored_near(log: Table, fixes: DataFrame) -> DataFrame:
+    """The stored rows in the vehicle-minutes that ``fixes`` touch. Only their dates are read."""
+    minute = F.floor(epoch_second() / 60).alias("minute")
+    touched = fixes.select("vehicle_id", minute).distinct()
+    dates = F.collect_set(date_of_second("minute * 60").cast("string"))
+    touched, measured = with_measures(checkpointed, touched, size=total_bytes(touched), dates=dates)
+    stored = log.read_partitions(set(measured["dates"])).select("*", minute)
+    return Lookup(touched, touched.columns, measured["size"]).join(stored, "semi")
+
+
 def dedupe_fixes(store: Store, gps: Feed, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     """Append each distinct fix to ``gps_log`` once, however late a copy comes. A correction is another fix.
 
     Without a limit on lateness, ``dropDuplicates`` would keep every fix in its state for ever. The log
-    already holds them, so a batch is compared with the stored fixes of its own dates instead.
+    already holds them, so a batch is compared with the stored fixes of its own minutes instead.
     """
     log = store["gps_log"]
     log.declare(SCHEMAS["gps_log"])
 
     def append_new(batch: Batch) -> None:
         fixes = batch.rows.where(has_key())
-        dates = fixes.agg(F.collect_set(calendar_date().cast("string"))).first()[0]
-        stored = log.read(F.col("log_date").isin(dates)).alias("stored")
+        stored = _stored_near(log, fixes).alias("stored")
         distinct = fixes.groupBy(*GPS_COLUMNS).agg(F.min("loaded_at").alias("loaded_at")).alias("arrived")
         same = F.expr(" AND ".join(f"arrived.{name} <=> stored.{name}" for name in GPS_COLUMNS))
         batch.append(log, distinct.join(stored, same, "anti"))

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from drivelake.logs.excerpts import excerpts, read_requests
 from drivelake.queries import chunking, requests, searching, signals, tracks
-from tests.support import physical_plan
+from drivelake.sources.dataset import read_table
+from tests.support import frame, physical_plan
 
 BUILT_IN_ONLY = [
     chunking.chunk_features,
@@ -22,6 +24,7 @@ BUILT_IN_ONLY = [
     signals.can_clock_offset,
     signals.signal_gaps,
     signals.harsh_braking_events,
+    signals.braking_hotspots,
 ]
 
 
@@ -39,6 +42,13 @@ def test_chunking_reads_the_can_log_once_and_shuffles_only_aggregates_of_it(spar
     assert shuffled and not any(re.search(r"\b(ts|value)#", columns) for columns in shuffled)
 
 
+def test_log_requests_scan_only_the_days_that_they_need(spark, tiny_dir):
+    asked = read_requests(frame(spark, "log_requests", [(1, "gps_log", None, "2024-01-01", None, 5)]))
+    plan = physical_plan(excerpts(read_table(spark, tiny_dir, "gps_log"), "gps_log", asked))
+    (pushed,) = re.findall(r"PushedFilters: .*", plan)
+    assert "GreaterThanOrEqual(ts" in pushed and "LessThanOrEqual(ts" in pushed and "IsNull" not in pushed
+
+
 def test_a_search_never_shuffles_vectors(spark, tiny_dir):
     plan = physical_plan(searching.search_chunks(spark, tiny_dir))
     (shuffled,) = re.findall(r"\) Exchange\nInput.*", plan)
