@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -59,13 +59,23 @@ class Lookup:
         return _join(salted, copies.hint("merge"), [*self.keys, "_salt"], how, condition).drop("_salt")
 
     def _salts_for(self, rows: DataFrame) -> Column:
-        """Over how many tasks a key is spread. The sample only decides that; every row is joined."""
+        """Over how many tasks a key is spread."""
         fingerprint = f"xxhash64({', '.join(self.keys)})"
-        sample = rows.selectExpr(f"{fingerprint} AS key").sample(_SAMPLED_SHARE, seed=0)
-        busy = sample.freqItems(["key"], BUSY_SHARE).first()[0]
+        busy = _busy_keys(rows.selectExpr(f"{fingerprint} AS key"))
         return F.expr(f"IF({fingerprint} IN ({', '.join(map(str, busy))}), {SALTS}, 1)") if busy else F.lit(1)
 
 
+def _busy_keys(keys: DataFrame) -> list[int]:
+    """The values of ``key`` that fill ``BUSY_SHARE`` of a sample. It only steers the salting; every row is joined."""
+
+    def commonest(counts: DataFrame) -> list[Row]:
+        return counts.orderBy(F.desc("count")).limit(round(1 / BUSY_SHARE)).collect()
+
+    counts = keys.sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
+    candidates, measured = with_measures(commonest, counts, sampled=F.sum("count"))
+    return [key for key, count in candidates if count > max(1, BUSY_SHARE * measured["sampled"])]
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return rows.join(table, keys, how)

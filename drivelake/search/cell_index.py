@@ -37,6 +37,7 @@ _MAX_LISTED_CELLS = 10_000
 _TRAINING_ROWS_PER_CELL = 32
 _TRAINING_STEPS = 8
 _TRIAL_SEARCHES = 200
+_TRIAL_NEIGHBOURS = 10
 # More cells than any top_k, and none is empty, so a descent always ends with enough candidates.
 _MIN_BEAM = 64
 
@@ -72,16 +73,21 @@ class _TopLevel:
 def _probes_needed(top: _TopLevel, members: DataFrame) -> int:
     """How many probes find ``TARGET_RECALL`` of the ten true neighbours of some of the members."""
     trial_share = min(1.0, _TRIAL_SEARCHES / top.sizes.sum())
-    trials = _as_queries(members.sample(trial_share, seed=0), 11).limit(2 * _TRIAL_SEARCHES).toArrow()
+    sample = members.sample(trial_share, seed=0).limit(2 * _TRIAL_SEARCHES)
+    trials = _as_queries(sample, _TRIAL_NEIGHBOURS + 1).toArrow()
     exact = nearest(members.sparkSession.createDataFrame(trials), members, _BY_CHUNK)
     others = exact.where("similarity < 0.999999").select("query_id", "cell").toArrow()
-    probes = math.isqrt(len(top.cells)) + 3
-    if others.num_rows:
-        trial = pc.index_in(others["query_id"], trials["query_id"])
-        visits = top.cells[top.nearest_first(trials["query_vector"].take(trial))]
-        reached_after = np.argmax(visits == others["cell"].to_numpy()[:, None], axis=1) + 1
-        probes = max(probes, math.ceil(np.quantile(reached_after, TARGET_RECALL)))
-    return probes
+    if not others.num_rows:
+        return _cautious_probes(top)
+    trial = pc.index_in(others["query_id"], trials["query_id"])
+    visits = top.cells[top.nearest_first(trials["query_vector"].take(trial))]
+    reached_after = np.argmax(visits == others["cell"].to_numpy()[:, None], axis=1) + 1
+    return math.ceil(np.quantile(reached_after, TARGET_RECALL))
+
+
+def _cautious_probes(top: _TopLevel) -> int:
+    """The least probes for a search from outside, which may lie between cells where no member does."""
+    return math.isqrt(len(top.cells)) + 3
 
 
 @dataclass(frozen=True)
@@ -106,7 +112,9 @@ class CellIndex:
         # Sending a search to one more cell costs as much as scoring a thousand vectors, so cells grow early.
         cell_rows = min(self.cell_rows, max(math.isqrt(count) + 1, count // _FEW_CELLS))
         centres, members, largest = self._split_cells(members.withColumn("size", F.lit(count)), cell_rows, level=0)
-        probes = _probes_needed(_TopLevel(centres), members) if count else 0
+        top = _TopLevel(centres)
+        member_probes = _probes_needed(top, members) if count else 0
+        probes = max(member_probes, _cautious_probes(top))
 
         levels = [centres]
         while largest > 8 * self.cell_rows and len(levels) < _MAX_DEPTH:
@@ -117,7 +125,7 @@ class CellIndex:
         entries = members.withColumn("level", F.lit(len(levels)))
         for level, centres in enumerate(levels):
             entries = entries.unionByName(centres.withColumn("level", F.lit(level)), allowMissingColumns=True)
-        self.store["cell_index"].replace(entries, depth=len(levels), probes=probes)
+        self.store["cell_index"].replace(entries, depth=len(levels), probes=probes, member_probes=member_probes)
 
     def _split_cells(self, members: DataFrame, cell_rows: int, level: int) -> tuple[DataFrame, DataFrame, int]:
         """Split every cell, whose members know its ``size``.
@@ -166,6 +174,7 @@ class CellIndex:
         if not 1 <= count <= MAX_TOP_K:
             raise ValueError(f"A chunk can have 1 to {MAX_TOP_K} neighbours, not {count}")
         queries = _as_queries(vectors.where(is_usable()), count + 1)
+        probes = probes or self.store["cell_index"].note("member_probes" if count <= _TRIAL_NEIGHBOURS else "probes")
         hits = _BY_CHUNK.rank(self._score(queries, probes).where("chunk_id != query_id"), count)
         return hits.selectExpr("query_id AS chunk_id", "rank", "chunk_id AS neighbour_id", _RANKED_SIMILARITY)
 
