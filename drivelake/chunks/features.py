@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from drivelake.chunks.grid import ChunkGrid
 from drivelake.functions.numeric import nan_to_null
+from drivelake.operators.lookup import Lookup
 from drivelake.schemas import CORE_SIGNALS, GPS_COLUMNS
 
 GPS_FEATURES = ("speed_mean", "speed_std", "lat_range", "lon_range")
@@ -117,8 +118,9 @@ CHUNK_ROW_COLUMNS = (*GPS_COLUMNS, "sec", *GPS_FEATURES, *signal_column_names(),
 
 def chunk_rows(grid: ChunkGrid, gps: DataFrame, summaries: DataFrame) -> DataFrame:
     """Every fix in a chunk with the chunk's features repeated on it: ``CHUNK_ROW_COLUMNS`` and ``num_rows``."""
-    fixes = grid.in_windows(gps).join(with_signal_columns(summaries), grid.window_key)
-    return fixes.select(*CHUNK_ROW_COLUMNS, "num_rows")
+    repeated = [*grid.window_key, "chunk_id", "num_rows", *GPS_FEATURES, *signal_column_names()]
+    chunks = Lookup(with_signal_columns(summaries).select(repeated), grid.window_key)
+    return chunks.join(grid.in_windows(gps)).select(*CHUNK_ROW_COLUMNS, "num_rows")
 
 
 def summarise_chunk_files(files: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ def by_date(time: str, *order: str) -> Layout:
 
 # Several tasks share a busy date, four hours each, which also lets time filters skip files within it.
 _LOG = replace(by_date("ts", "vehicle_id", "ts"), together=("unix_timestamp(ts) div 14400",))
+# Neighbouring chunks share a file. One that resent fixes have swollen stays spread as it comes, over several files.
+_CHUNK_ROWS = Layout(
+    together=("vehicle_id", "chunk_id div 256", "IF(num_rows > 100000, spark_partition_id(), 0)"),
+    order=("vehicle_id", "chunk_id", "ts"),
+)
 _VECTORS = Layout("start_month", "trunc(CAST(start_ts AS DATE), 'month')", order=("vehicle_id", "chunk_id"))
 
 # Tables that are not listed here are written as their rows come.
@@ -30,7 +35,7 @@ LAYOUTS = {
     "obd_log": _LOG,
     "brake_positions": _LOG,
     "merged_timeseries": by_date("date_from_unix_date(int(floor(sec / 86400)))", "vehicle_id", "sec"),
-    "chunks/rows": Layout(together=("vehicle_id", "chunk_id div 256"), order=("vehicle_id", "chunk_id", "ts")),
+    "chunks/rows": _CHUNK_ROWS,
     "chunk_features": by_date("start_ts", "vehicle_id", "start_ts"),
     "chunk_descriptions": Layout("shard", "shard"),
     "chunk_embeddings": _VECTORS,

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from drivelake.analytics.tracks import TRIP_GAP_S
 from drivelake.functions.numeric import finite_or_null
 from drivelake.functions.telemetry import has_key
-from drivelake.operators.timeline import find_runs, merge_spans
+from drivelake.functions.time import epoch_second
+from drivelake.operators.timeline import merge_spans
 from drivelake.session import checkpointed
 from drivelake.sources.store import Store
 from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, start
@@ -23,27 +24,29 @@ _SCHEMA = (
 _MERGES = {"fixes": F.sum, "speeds": F.sum, "speed_sum": F.sum, "speed_max": F.max}
 
 
-def _sessions_of(gps: DataFrame, max_gap_s: int) -> DataFrame:
+def _pieces_of(gps: DataFrame, max_gap_s: int) -> DataFrame:
+    """One span per vehicle and slot of ``max_gap_s`` seconds. No gap inside a slot can end a session."""
     speed = finite_or_null("speed")
-    times = gps.where(has_key()).groupBy("vehicle_id", "ts")
-    totals = times.agg(
+    slots = gps.where(has_key()).groupBy("vehicle_id", F.floor(epoch_second() / max_gap_s).alias("slot"))
+    return slots.agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
         F.count("*").alias("fixes"),
         F.count(speed).alias("speeds"),
         F.sum(speed).alias("speed_sum"),
         F.max(speed).alias("speed_max"),
-    )
-    return find_runs(totals, ["vehicle_id"], max_gap_s, {name: (F.col(name), merge) for name, merge in _MERGES.items()})
+    ).drop("slot")
 
 
 def maintain_sessions(
     store: Store, gps: Feed, trigger: Trigger = UNTIL_CAUGHT_UP, max_gap_s: int = TRIP_GAP_S
 ) -> list[StreamingQuery]:
-    """Keep ``sessions`` current: a batch's sessions absorb the stored ones within ``max_gap_s`` of them."""
+    """Keep ``sessions`` current: a batch's fixes absorb the stored sessions within ``max_gap_s`` of them."""
     table = store["sessions"]
     table.declare(_SCHEMA)
 
     def apply(batch: Batch) -> None:
-        arrived = checkpointed(_sessions_of(batch.rows, max_gap_s))
+        arrived = checkpointed(_pieces_of(batch.rows, max_gap_s))
         reach = arrived.groupBy(F.col("vehicle_id").alias("vehicle")).agg(
             F.expr(f"min(start_ts) - INTERVAL {max_gap_s} SECONDS AS earliest"),
             F.expr(f"max(end_ts) + INTERVAL {max_gap_s} SECONDS AS latest"),

@@ -21,6 +21,7 @@ HARD_BRAKE = 0.3
 CLOCK_SCHEMA = "delivered_through TIMESTAMP_NTZ"
 
 _WATERMARK = f"{MAX_DELAY_S + 2} seconds"
+_JOIN_SLOT_S = 10
 
 
 def _is_on_time() -> Column:
@@ -76,24 +77,26 @@ def brake_positions(
 
     A reading without a fix is written once no fix can come any more. Rows tell the time while they
     flow; when a feed falls silent or ends, the ``clock`` feed (``CLOCK_SCHEMA``) releases what is left.
-    The join key includes the second, so a busy vehicle's state is spread out and never searched whole.
+    The join key includes a slot of a few seconds, so a busy vehicle's state is never searched whole.
     """
-    # Both sides get the same ticks, under a second that no row has. They meet each other and are dropped.
+    # Both sides get the same ticks, under a slot that no row has. They meet each other and are dropped.
     ticks = clock.stream().select(
         F.lit("").alias("vehicle_id"),
-        F.lit(1 << 62).alias("second"),
+        F.lit(1 << 62).alias("slot"),
         event_time(epoch_micros("delivered_through")).alias("instant"),
     )
 
-    def side(feed: Feed, wanted: Column, second: Column) -> DataFrame:
+    def side(feed: Feed, wanted: Column, slot: Column) -> DataFrame:
         rows = feed.stream(in_order=True).where(has_key() & wanted & _is_on_time())
-        timed = rows.withColumn("instant", event_time(epoch_micros())).withColumn("second", second)
+        timed = rows.withColumn("instant", event_time(epoch_micros())).withColumn("slot", slot)
         return timed.unionByName(ticks, allowMissingColumns=True).withWatermark("instant", _WATERMARK)
 
-    brakes = side(can, finite_value("brake") >= HARD_BRAKE, epoch_second())
-    fixes = side(gps, has_position(), F.explode(F.array(epoch_second(), epoch_second() + 1)))
+    # Only a fix in the last second of its slot can also meet a reading of the next one.
+    own_slot, last_slot = (F.floor((epoch_second() + ahead) / _JOIN_SLOT_S) for ahead in (0, 1))
+    brakes = side(can, finite_value("brake") >= HARD_BRAKE, own_slot)
+    fixes = side(gps, has_position(), F.explode(F.sequence(own_slot, last_slot)))
     just_before = F.expr(
-        "brake.vehicle_id = fix.vehicle_id AND brake.second = fix.second"
+        "brake.vehicle_id = fix.vehicle_id AND brake.slot = fix.slot"
         " AND fix.instant > brake.instant - INTERVAL 1 SECOND AND fix.instant <= brake.instant"
     )
     joined = brakes.alias("brake").join(fixes.alias("fix"), just_before, "left")

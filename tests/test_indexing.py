@@ -4,6 +4,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from drivelake.chunks.text import describe_logs
 from drivelake.plans import indexing, refresh, resumable, serving, workflow
@@ -83,6 +84,15 @@ def test_a_chunk_build_that_dies_midway_changes_neither_table(spark, store, monk
     assert store["chunks/summaries"].read().count() == 18 and store["chunks/rows"].read().count() == 108
 
 
+def test_a_chunk_swollen_by_copies_is_written_whole_by_several_tasks(spark, store, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    gps, can = fleet(spark, [0, 60], "a")
+    copies = gps.limit(1).selectExpr("*", "explode(sequence(1, 120000))").repartition(8).select(gps.columns)
+    indexing.build_chunks(store, gps.union(copies), can)
+    sizes = [size for _, size in tuples(store["chunks/rows"].read().groupBy(F.input_file_name()).count())]
+    assert sum(sizes) == 120_001 and len(sizes) > 2
+
+
 def test_chunk_files_are_described_by_the_columns_they_have(spark, awkward_dir):
     found = embedding.embed_chunk_files(spark, awkward_dir).toArrow()
     assert tuples(
