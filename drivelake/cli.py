@@ -97,6 +97,11 @@ def _index(store: Store, encoder: str, shards: int, shards_per_run: int | None)
     return {"finished": finished}
 
 
+def _cells(store: Store) -> Result:
+    """Group the stored vectors into cells, for approximate searches."""
+    return {"chunks": indexing.build_cell_index(store)}
+
+
 def _refresh(store: Store) -> Result:
     """Bring the chunk feature table up to date with the stored logs."""
     rewrites = [store[name].snapshot().rewrites for name in LOG_COLUMNS]
@@ -121,9 +126,9 @@ def _preview(store: Store, chunk_id: int, vehicle: str | None) -> Result:
     return serving.preview_chunk(store, chunk_id, vehicle).orderBy("vehicle_id", "position")
 
 
-def _search(store: Store, text: str, top_k: int) -> Result:
+def _search(store: Store, text: str, top_k: int, approximate: bool) -> Result:
     """Find the chunks whose descriptions are most like a text."""
-    return serving.search_text(store, text, top_k)
+    return serving.search_text(store, text, top_k, approximate=approximate)
 
 
 def _logs(store: Store, table: str, vehicle: str | None, start: str | None, end: str | None, limit: int) -> Result:
@@ -197,6 +202,8 @@ def _add_building_commands(commands: _Commands) -> None:
     index.add_argument("--shards", type=int, default=16, help="how many parts to encode and save one by one")
     index.add_argument("--shards-per-run", type=int, help="stop after so many, to go on later")
 
+    commands.add(_cells)
+
     stream = commands.add(_stream, encodes=True)
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("folders", nargs="+", help="the folders to watch")
@@ -213,6 +220,7 @@ def _add_asking_commands(commands: _Commands) -> None:
     search = commands.add(_search)
     search.add_argument("text", help="what to look for")
     search.add_argument("--top-k", type=int, default=DEFAULT_TOP_K, help="how many chunks to return, up to 50")
+    search.add_argument("--approximate", action="store_true", help="read only the nearest cells; see the command cells")
 
     logs = commands.add(_logs)
     logs.add_argument("--table", default=DEFAULT_LOG, help="gps_log (default) or can_log")

@@ -1,13 +1,15 @@
-"""Building the chunk dataset and the vector table in full."""
+"""Building the chunk dataset, the vector table and its cell index in full."""
 
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from drivelake.chunks import features
 from drivelake.chunks.grid import CHUNK_SECONDS, ChunkGrid
 from drivelake.chunks.text import describe
 from drivelake.schemas import SCHEMAS
+from drivelake.search.cell_index import CellIndex
 from drivelake.search.encoders import Encoder, embed
 from drivelake.sources.chunk_files import read_chunk_files
 from drivelake.sources.store import Store
@@ -70,3 +72,15 @@ def index_texts(store: Store, described: DataFrame, encoder: Encoder, table: str
     """Encode the descriptions of an existing vector table afresh, into ``table``. Returns its rows."""
     store[table].replace(embed(described, encoder), encoder=encoder.name)
     return store[table].read()
+
+
+def build_cell_index(store: Store) -> int:
+    """Index the vector table for searches that do not scan all of it. Returns the number of chunks.
+
+    The index knows a chunk by one number, a hash of its key; ``cell_index_chunks`` leads back from that.
+    """
+    vectors, chunks = store["chunk_embeddings"], store["cell_index_chunks"]
+    version = vectors.snapshot().version
+    entries = vectors.read().withColumn("entry", F.xxhash64("vehicle_id", "chunk_id"))
+    CellIndex(store).build(entries.selectExpr("entry AS chunk_id", "vector"))
+    return chunks.replace(entries.drop("vector"), vectors_version=version)

@@ -15,8 +15,9 @@ from drivelake.logs import excerpts
 from drivelake.operators.neighbours import MAX_TOP_K
 from drivelake.schemas import LOG_COLUMNS
 from drivelake.search import exact
+from drivelake.search.cell_index import CellIndex
 from drivelake.search.encoders import Encoder, encoder_named
-from drivelake.session import side_by_side
+from drivelake.session import checkpointed, side_by_side
 from drivelake.sources.files import Folder, write_files
 from drivelake.sources.store import Store
 
@@ -50,26 +51,50 @@ def require_vectors(index: DataFrame) -> DataFrame:
     return index
 
 
-def search_texts(
-    store: Store, requests: DataFrame, encoder: Encoder | None = None, key: Sequence[str] = exact.CHUNK_KEY
-) -> DataFrame:
-    """Answer a table of text searches. ``encoder`` must be the one that made the index, which is the default."""
+def _matching_encoder(store: Store, encoder: Encoder | None) -> Encoder:
+    """The encoder that made the stored vectors. Fails if there are none, or if ``encoder`` is another."""
     table = store["chunk_embeddings"]
-    index, made_by = require_vectors(table.read()), table.note("encoder", "unknown")
+    require_vectors(table.read())
+    made_by = table.note("encoder", "unknown")
     encoder = encoder or encoder_named(made_by)
     if encoder.name != made_by:
         raise ValueError(f"The index was made by the encoder {made_by}, so it cannot be searched with {encoder.name}")
-    return exact.search(exact.text_queries(requests, encoder), index, key)
+    return encoder
 
 
-def search_text(store: Store, text: str, top_k: int = exact.DEFAULT_TOP_K, encoder: Encoder | None = None) -> DataFrame:
-    """The ``top_k`` chunks whose descriptions are most like ``text``, best first."""
+def search_texts(
+    store: Store, requests: DataFrame, encoder: Encoder | None = None, key: Sequence[str] = exact.CHUNK_KEY
+) -> DataFrame:
+    """Answer a table of text searches. ``encoder`` must be the one that made the index, which is the default."""
+    queries = exact.text_queries(requests, _matching_encoder(store, encoder))
+    return exact.search(queries, store["chunk_embeddings"].read(), key)
+
+
+def _search_cells(store: Store, request: DataFrame, encoder: Encoder | None) -> DataFrame:
+    """Answer one text search from the cell index, and fetch the details of just its hits."""
+    query, chunks = exact.text_queries(request, _matching_encoder(store, encoder)), store["cell_index_chunks"]
+    if chunks.note("vectors_version") != store["chunk_embeddings"].snapshot().version:
+        raise LookupError("There is no cell index of the current vectors; build one first")
+    hits = checkpointed(CellIndex(store).search(query).withColumnRenamed("chunk_id", "entry"))
+    entries = [hit.entry for hit in hits.take(MAX_TOP_K)]
+    found = hits.join(chunks.read(F.col("entry").isin(entries)), "entry")
+    return found.select("request_id", "rank", *exact.CHUNK_KEY, *exact.HIT_COLUMNS, "similarity")
+
+
+def search_text(
+    store: Store, text: str, top_k: int = exact.DEFAULT_TOP_K, encoder: Encoder | None = None, approximate: bool = False
+) -> DataFrame:
+    """The ``top_k`` chunks whose descriptions are most like ``text``, best first.
+
+    An ``approximate`` search reads only the nearest cells of the cell index, and may miss a few hits.
+    """
     if text is None:
         raise ValueError("A search needs a text")
     if not 1 <= top_k <= MAX_TOP_K:
         raise ValueError(f"top_k must be from 1 to {MAX_TOP_K}, not {top_k}")
     request = store.spark.sql("SELECT 0L AS request_id, :text AS q, :top_k AS top_k", {"text": text, "top_k": top_k})
-    return search_texts(store, request, encoder).drop("request_id").orderBy("rank").limit(top_k)
+    hits = _search_cells(store, request, encoder) if approximate else search_texts(store, request, encoder)
+    return hits.drop("request_id").orderBy("rank").limit(top_k)
 
 
 def query_log(

@@ -41,6 +41,7 @@ LAYOUTS = {
     "chunk_embeddings": _VECTORS,
     "chunk_embeddings_reencoded": _VECTORS,
     "cell_index": Layout("level", "level", together=("cell",), order=("cell",)),
+    "cell_index_chunks": Layout(together=("shiftright(entry, 48)",), order=("entry",)),
     "minute_signal_stats": by_date("minute_start", "vehicle_id", "minute_start"),
     "sessions": by_date("start_ts", "vehicle_id", "start_ts"),
 }

@@ -12,11 +12,12 @@ from tests.awkward_data import awkward_tables, write_data_set
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on.
 
-    It starts in an empty folder, so that its Python workers cannot import the package, as on a cluster.
+    As on a cluster, a failed task is tried again, and Python workers cannot import the package, since
+    they start in an empty folder.
     """
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
     with contextlib.chdir(tmp_path_factory.mktemp("workers")):
-        session = create_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+        session = create_session("local[*,2]", {**settings, "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -70,6 +70,16 @@ def test_a_text_search_finds_its_chunk(run, filled):
     assert hits[0]["similarity"] > hits[1]["similarity"]
 
 
+def test_an_approximate_search_needs_a_current_cell_index(run, filled):
+    search = ("search", filled.root, "Speed: max=704", "--top-k", 1)
+    assert run("cells", filled.root) == [{"chunks": 11}]
+    (exact,), (approximate,) = run(*search), run(*search, "--approximate")
+    assert approximate == exact | {"similarity": pytest.approx(exact["similarity"])}
+    run("embed", filled.root, "--encoder", "token-count")
+    with pytest.raises(LookupError, match="cell index"):
+        serving.search_text(filled, "fast", approximate=True)
+
+
 @pytest.mark.parametrize("arguments", [(None,), ("fast", 0), ("fast", 51), ("fast", 5, PhraseEncoder())])
 def test_malformed_searches_and_other_encoders_are_refused(filled, arguments):
     with pytest.raises(ValueError):

@@ -3,9 +3,11 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from drivelake.session import shared_folder
+from drivelake.session import checkpointed, shared_folder, tuned
+from drivelake.sources.files import write_files
 from tests.support import crashing_before_publish, frame, reading, tuples
 
 DAY = 86400
@@ -51,6 +53,20 @@ def test_a_write_that_dies_is_never_seen(spark, store):
     assert len(table.unused_folders()) == 1
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_anything(spark, store, setting, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    rows = spark.range(0, 40, numPartitions=4).mapInArrow(die_on_first_attempt, "id BIGINT")
+    assert store["numbers"].replace(rows) == 40
+    assert tuples(store["numbers"].read()) == tuples(checkpointed(rows)) == list(zip(range(40)))
+    write_files(rows.selectExpr("string(id) AS content"), f"{tmp_path}/files", F.concat("content", F.lit(".txt")))
+    assert sorted(int(file.read_text()) for file in tmp_path.glob("files/*.txt")) == list(range(40))
+
+
 def test_an_upsert_rewrites_only_its_dates_and_spares_running_queries(spark, store):
     table, timeless = store["can_log"], (None, "car", "speed", 9.0, None)
     table.replace(readings(spark, reading(0), reading(DAY), reading(DAY + 1, value=3.0), reading(2 * DAY), timeless))
@@ -94,6 +110,14 @@ def test_log_files_are_sorted_by_vehicle_and_time(spark, store):
     assert order == sorted(order)
 
 
+def test_defaults_are_only_lent_and_never_override_a_choice(spark):
+    other, lent = spark.newSession(), "spark.sql.files.openCostInBytes"
+    other.conf.set("spark.sql.shuffle.partitions", 3)
+    with tuned(other):
+        assert other.conf.get(lent, None) and other.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert other.conf.get(lent, None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=own_folders.append)
