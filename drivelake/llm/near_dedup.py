@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.llm.buffers import in_slices
-from drivelake.llm.documents import digest, document_key, spare_name, whole_text, with_findings
+from drivelake.llm.documents import digest, document_key, document_rank, spare_name, whole_text, with_findings
 from drivelake.llm.graph import components
 from drivelake.llm.joins import KeySummary, narrowed
 from drivelake.llm.linking import link_similar
