@@ -104,8 +104,8 @@ def _texts_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def fetch(lines: Column) -> Column:
         return F.transform("wanted", lambda row: row.withField("line", F.get(lines, row["place"]["line_no"])))
 
-    holders = narrowed(texts, F.col("doc.rank"), wanted.select("place.rank")).join(by_document, "doc")
-    return holders.select(F.inline(let(_lines(), fetch)))
+    holders = narrowed(texts, F.col("doc.rank"), wanted.select("place.rank")).dropDuplicates(["doc"])
+    return holders.join(by_document, "doc").select(F.inline(let(_lines(), fetch)))
 
 
 def _letter_profiles(texts: DataFrame, max_edits: int) -> DataFrame:
