@@ -88,14 +88,12 @@ def _links_across_blocks(members: DataFrame, matcher: Matcher) -> DataFrame:
     sizes = members.groupBy("group").agg(F.count("*").alias("members"), _block_count().alias("blocks"))
     sizes = sizes.join(strays.groupBy("group").agg(_block_count().alias("stray_blocks")), "group")
     sized = KeySummary(sizes, "group", "members").join(members, spread_by="node")
-    probing = sized.where("NOT settled").select(
-        "*", _dealt("stray_blocks").alias("row"), F.explode(_each_of("blocks")).alias("column"), F.lit(True).alias("probing")
-    )
-    probed = sized.select(
-        "*", F.explode(_each_of("stray_blocks")).alias("row"), _dealt("blocks").alias("column"), F.lit(False).alias("probing")
-    )
-    tiled = probing.unionByName(probed).selectExpr(
-        "*", "row * blocks + column AS tile", "NOT probing AS probed", "false AS is_pivot"
+    probing = sized.where("NOT settled").withColumns({"row": _dealt("stray_blocks"), "probing": F.lit(True)})
+    probed = sized.withColumns({"column": _dealt("blocks"), "probing": F.lit(False)})
+    tiled = (
+        probing.withColumn("column", F.explode(_each_of("blocks")))
+        .unionByName(probed.withColumn("row", F.explode(_each_of("stray_blocks"))))
+        .selectExpr("*", "row * blocks + column AS tile", "NOT probing AS probed", "false AS is_pivot")
     )
     return _compare_in_tiles(tiled, matcher).where("label != merged").select("label", "merged")
 

@@ -93,7 +93,8 @@ def _classes(docs: DataFrame, families: DataFrame, likeness: Likeness) -> DataFr
     """The ``label`` of each node that is a near duplicate of another; the nodes of a class have one label."""
     texts = docs.select(document_key().alias("first"), whole_text().cast("binary").alias("text"))
     members = narrowed(texts, F.col("first.rank"), families.select("first.rank")).dropDuplicates(["first"])
-    members = members.join(families, "first").selectExpr("group", "node", "centrality", "concat(sketch, text) AS payload")
+    payload = F.concat("sketch", "text").alias("payload")
+    members = members.join(families, "first").select("group", "node", "centrality", payload)
     labels, more = link_similar(as_scratch_table(members), likeness.by_text)
     if more is not None:
         labels = components(labels.union(more)).toDF("node", "label")

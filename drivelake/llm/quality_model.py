@@ -99,13 +99,14 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
+    features_of = in_slices(_feature_lists, "features ARRAY<INT>, values ARRAY<FLOAT>")
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "grade")
         .agg(F.max(whole_text()).alias("text"))
-        .select("grade", in_slices(_feature_lists, "features ARRAY<INT>, values ARRAY<FLOAT>")(F.col("text")).alias("x"))
-        .select("grade", "x.*")
+        .select("grade", features_of(F.col("text")).alias("row"))
+        .select("grade", "row.*")
         .toArrow()
     )
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)

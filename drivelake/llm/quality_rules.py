@@ -41,6 +41,10 @@ class Rule:
     least_spread: float
     two_sided: bool = False
 
+    def is_broken(self) -> Column:
+        """For rows with counts and limits. A null limit is no limit."""
+        return F.expr(f"{self.measure} NOT BETWEEN {self.name}_low AND {self.name}_high")
+
 
 RULES = (
     Rule("word_length", "try_divide(word_chars, n_words)", 0.4, two_sided=True),
@@ -152,10 +156,7 @@ def judge_quality(
     )
     sketches = as_scratch_table(measure_sketches(counts.where("NOT base_failed"), levels, rules))
     limits = Lookup(_limits_in_force(sketches, levels, rules, spreads, min_documents), ["group"])
-    breaches = [
-        F.when(F.expr(f"NOT base_failed AND {rule.measure} NOT BETWEEN {rule.name}_low AND {rule.name}_high"), rule.name)
-        for rule in rules
-    ]
+    breaches = [F.when(~F.col("base_failed") & rule.is_broken(), rule.name) for rule in rules]
     verdicts = (
         limits.join(counts.withColumn("group", F.col("key.group")), "left")
         .select("key", *COUNTS, "base_failed", F.array_compact(F.array(*breaches)).alias("failed_rules"))

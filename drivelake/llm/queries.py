@@ -79,7 +79,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = default_vocabulary()
     encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
     return decode_documents(encoded, vocabulary).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

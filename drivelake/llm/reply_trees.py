@@ -37,9 +37,10 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
     ``above`` is then the next message up. It is null once the node has reached its root and takes no more part.
     """
     parent = F.struct("node.conv_id", F.col("parent_id").cast(nodes.schema["node"].dataType["id"].dataType).alias("id"))
-    own = nodes.select("node", parent.alias("above"), F.lit(1).cast("long").alias("turns"), F.col("score").alias("total"))
-    present = nodes.selectExpr("node AS above", "true AS present")
-    reach = _joined_to_target(own, present, "node").selectExpr("node", "IF(present, above, NULL) AS above", "turns", "total")
+    own = nodes.select("node", parent.alias("above"), "score")
+    reach = _joined_to_target(own, nodes.selectExpr("node AS above", "true AS present"), "node").selectExpr(
+        "node", "IF(present, above, NULL) AS above", "1L AS turns", "score AS total"
+    )
     rounds = []
     while True:
         reach, counted = with_measures(as_scratch_table, reach, rows=F.count("*"), climbing=F.count("above"))

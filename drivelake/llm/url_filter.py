@@ -127,7 +127,9 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: DataFrame, threshold: f
     def decision(probability: Column) -> Column:
         learned = F.when(probability >= threshold, "block").otherwise("allow")
         return F.struct(
-            probability.alias("block_probability"), F.col(rule).alias("rule"), F.coalesce(action, learned).alias("verdict")
+            probability.alias("block_probability"),
+            F.col(rule).alias("rule"),
+            F.coalesce(action, learned).alias("verdict"),
         )
 
     ruled = fitting.join(parsed.withColumn(address, F.concat("host", "path")), "left")

@@ -38,7 +38,7 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark, monkeyp
         (("a", "src/LICENSE.md", "Ask us."), mit),
         (("a", "src/talk.txt", "She lost her driving license under the old rules."), mit),
         (("a", "src/talk.txt", "// SPDX-License-Identifier: MPL-2.0"), ("MPL-2.0", "header", "src/talk.txt")),
-        (("b", "long.txt", f"{prose(0, 50_000)}\nLICENSED UNDER CC BY-NC 4.0."), ("CC-BY-NC-4.0", "header", "long.txt")),
+        (("b", "long", f"{prose(0, 50_000)}\nLICENSED UNDER CC BY-NC 4.0."), ("CC-BY-NC-4.0", "header", "long")),
         (("b", "vendor/x/y.c", "int y;"), none),
         ((None, "LICENSE", "Released under the MIT License."), ("MIT", "license_file", "LICENSE")),
         ((None, "y.c", "int y;"), none),
@@ -55,7 +55,8 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark, monkeyp
 def test_similarity_is_the_tf_idf_cosine_and_ties_go_to_the_greater_name(spark):
     templates = table(spark, [("A", "license one"), ("B", "license two"), (None, "license"), ("A", None)], TEMPLATES)
     files = table(spark, [("r", "1", "license one one other"), ("r", "2", "license one two")], FILES)
-    found = {row.path: (row.license, round(row.similarity, 4)) for row in scan_licenses(files, templates, 0.5).collect()}
+    scanned = scan_licenses(files, templates, min_similarity=0.5).collect()
+    found = {row.path: (row.license, round(row.similarity, 4)) for row in scanned}
     rare = 1.693147
     repeated = (1 + rare**3) / ((1 + rare**2) * (1 + rare**4 + rare**2)) ** 0.5
     assert found == {"1": ("A", round(repeated, 4)), "2": ("B", round(((1 + rare**2) / (1 + 2 * rare**2)) ** 0.5, 4))}

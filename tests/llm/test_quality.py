@@ -38,9 +38,9 @@ def test_counts_equal_those_made_by_hand(spark):
     rows.append(rows[1])
     found = collect_checking_clashes(judge_quality(with_clashes(table(spark, rows, SOURCED), "kept", "n_words")))
     assert len(found) == len(rows)
-    for r in found:
-        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) == counts_by_hand(r.text)
-        assert not (r.base_failed and r.kept)
+    for row in found:
+        counts = (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed)
+        assert counts == counts_by_hand(row.text) and not (row.base_failed and row.kept)
 
 
 def test_limits_follow_language_and_source_and_small_groups_borrow_them(spark):
@@ -55,13 +55,14 @@ def test_limits_follow_language_and_source_and_small_groups_borrow_them(spark):
     rows += [(300 + n, markup(n), "en", "code") for n in range(40)]
     rows += [(-1, compounds(90), "en", "news"), (-2, markup(91), "en", "news"), (-3, prose(92, 80), "de", "news")]
     rows += [(-4, compounds(93), "de", "tiny"), (-5, compounds(94), "en", "tiny"), (-6, compounds(95), None, None)]
-    rejected = {row.doc_id: row.failed_rules for row in judge_quality(table(spark, rows, SOURCED)).collect() if not row.kept}
-    assert rejected == {-1: ["word_length"], -2: ["symbols"], -3: ["word_length"], -5: ["word_length"], -6: ["word_length"]}
+    rejected = judge_quality(table(spark, rows, SOURCED)).where("NOT kept").select("doc_id", "failed_rules")
+    assert dict(rejected.collect()) == dict.fromkeys([-1, -3, -5, -6], ["word_length"]) | {-2: ["symbols"]}
 
 
 def test_sketches_of_shards_merge_into_accurate_quantiles(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 1600), np.zeros(400))
-    rows = table(spark, [("all", at % 7, value) for at, value in enumerate(values)], "kind STRING, shard INT, value DOUBLE")
+    sharded = [("all", at % 7, value) for at, value in enumerate(values)]
+    rows = table(spark, sharded, "kind STRING, shard INT, value DOUBLE")
     shards = quantiles.sketch(rows, ["kind", "shard"], F.col("value"))
     (found,) = quantiles.quantiles(shards, ["kind"], low=0.1, middle=0.5, high=0.99).collect()
     exact = np.quantile(values, [0.1, 0.5, 0.99], method="inverted_cdf")
@@ -70,7 +71,8 @@ def test_sketches_of_shards_merge_into_accurate_quantiles(spark):
 
 def test_ordinal_regression_recovers_the_model_that_made_the_grades():
     chance = np.random.default_rng(0)
-    present, weights, thresholds = chance.random((20_000, 3)) < 0.4, np.array([2.0, -1.5, 1.0]), np.array([-1.0, 0.5, 3.0])
+    present = chance.random((20_000, 3)) < 0.4
+    weights, thresholds = np.array([2.0, -1.5, 1.0]), np.array([-1.0, 0.5, 3.0])
     levels = np.searchsorted(thresholds, present @ weights + chance.logistic(size=len(present)))
     blocks = [SparseRows(part.sum(axis=1), part.nonzero()[1], np.ones(part.sum())) for part in np.split(present, 4)]
     fitted = fit_ordinal(blocks, levels, 3, penalty=0.01)

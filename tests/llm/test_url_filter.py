@@ -26,7 +26,8 @@ def test_the_longest_fitting_rule_decides(spark):
     ]
     pages = with_clashes(table(spark, [case[:1] for case in cases], "url STRING"), "host", "rule", "action")
     judged = judge_urls(pages, fit_url_model(table(spark, [], LABELLED)), table(spark, rules * 2, RULES))
-    assert Counter((r.url, r.host, r.path, r.rule, r.verdict) for r in collect_checking_clashes(judged)) == Counter(cases)
+    found = collect_checking_clashes(judged)
+    assert Counter((row.url, row.host, row.path, row.rule, row.verdict) for row in found) == Counter(cases)
 
 
 def test_the_model_judges_hosts_and_paths_that_it_has_not_seen(spark):
