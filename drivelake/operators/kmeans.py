@@ -1,8 +1,9 @@
 """K-means with many restarts for the price of one.
 
 A single run, as MLlib makes, often ends in a poor local optimum, and every restart would read the
-table dozens of times. So restarts compete on a sample of fixed size, and only the winner is refined
-by passes over all rows.
+table dozens of times. Here all restarts share each pass over the rows, and the one with the least cost
+on all rows wins. Their seeds come from k-means|| (Bahmani et al., VLDB 2012), which draws from all rows
+in favour of the badly served, so that even a handful of far outliers is found.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from drivelake.operators.matrices import sum_over_batches, to_matrix
 
-SEED_ROWS = 2048
+SEEDING_ROUNDS = 3
+CANDIDATES_PER_CLUSTER = 8
 RESTARTS = 10
 MAX_PASSES = 100
 SETTLED_SHARE = 0.005
@@ -47,34 +49,66 @@ def refine_centres(points: np.ndarray, centres: np.ndarray, steps: int) -> np.nd
     return centres
 
 
-def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007); fewer seeds if the distinct points run out."""
-    lengths = np.einsum("ij,ij->i", points, points)
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From each point to its nearest centre."""
+    return np.square(points - centres[closest_centre(points, centres)]).sum(axis=1)
+
+
+def _seed_candidates(rows: DataFrame, column: str, k: int, prepare: Callable, seed: int) -> np.ndarray:
+    """Distinct points, drawn round by round with chances proportional to their squared distance from those before."""
+    candidates, rounds = np.empty((0, 0)), 0
+
+    def cost(lists: pa.Array) -> pa.Array:
+        return pa.array(_squared_distances(prepare(to_matrix(lists)), candidates))
+
+    while rounds < SEEDING_ROUNDS or len(candidates) < k:
+        weight = F.arrow_udf(cost, "DOUBLE")(column) if rounds else F.lit(1.0)
+        # The winners of a race of exponential clocks are a weighted sample, and no total is needed first.
+        speed = F.try_divide(weight, -F.log(1 - F.rand(seed + rounds)))
+        drawn = rows.select(column, speed.alias("speed")).orderBy(F.desc("speed")).limit(CANDIDATES_PER_CLUSTER * k)
+        if not len(lists := drawn.toArrow()[0]):
+            break
+        points = prepare(to_matrix(lists))
+        before, candidates, rounds = len(candidates), candidates if rounds else points[:1], rounds + 1
+        for point in points[:, None]:
+            if _squared_distances(point, candidates)[0] > _SAME_POINT:
+                candidates = np.vstack([candidates, point])
+        if rounds > 1 and len(candidates) == before:
+            break
+    return candidates
+
+
+def _spread_seeds(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Reduce weighted candidates to ``k`` seeds, by greedy k-means++ (Arthur and Vassilvitskii, 2007) and averaging."""
     seeds, cost = [], np.full(len(points), np.inf)
-    while len(seeds) < k and cost.max() > _SAME_POINT:
-        tried = random.choice(len(points), 4, p=cost / cost.sum()) if seeds else random.choice(len(points), 1)
-        costs = np.clip(lengths[tried, None] + lengths - 2 * points[tried] @ points.T, 0, cost)
-        best = costs.sum(axis=1).argmin()
+    while len(seeds) < k:
+        chances = weights * cost if seeds else weights
+        tried = random.choice(len(points), 4 if seeds else 1, p=chances / chances.sum())
+        costs = np.minimum(np.square(points[tried, None] - points).sum(axis=2), cost)
+        best = (costs @ weights).argmin()
         seeds.append(tried[best])
         cost = costs[best]
-    return points[seeds]
-
-
-def _best_start(points: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The centres of the best of several converged runs on points in memory."""
-    random = np.random.default_rng(seed)
-    starts = [refine_centres(points, _spread_seeds(points, k, random), MAX_PASSES) for _ in range(RESTARTS)]
-    return min(starts, key=lambda centres: np.square(points - centres[closest_centre(points, centres)]).sum())
+    centres = points[seeds]
+    for _ in range(k):
+        shares = (closest_centre(points, centres) == np.arange(k)[:, None]) * weights
+        if shares.any(axis=1).all():
+            centres = shares @ points / shares.sum(axis=1, keepdims=True)
+    return centres
 
 
 @dataclass(frozen=True)
 class Clusters:
-    """A split of space: a point belongs to its nearest centre, and ``means`` are the members' means."""
+    """A split of space: a point belongs to its nearest centre, and ``means`` are the members' means.
+
+    The split's cost is the points' summed squared length less ``explained``. While that is None, no pass has
+    measured the split, and the means are only a guess.
+    """
 
     column: str
     prepare: Callable[[np.ndarray], np.ndarray]
     centres: np.ndarray
     means: np.ndarray
+    explained: float | None = None
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``cluster`` and the Euclidean ``distance`` to that cluster's mean."""
@@ -88,57 +122,60 @@ class Clusters:
 
         return rows.withColumn("_placed", place(self.column)).select(*rows.columns, "_placed.*")
 
-    def next_means(self, rows: DataFrame) -> tuple[np.ndarray, float]:
-        """One pass with ``means`` as centres: the non-empty clusters' means, and the share of rows that move."""
 
-        def statistic(matrix: np.ndarray) -> np.ndarray:
-            points, k = self.prepare(matrix), len(self.means)
-            labels = closest_centre(points, self.means)
-            moved = np.bincount(labels, weights=labels != closest_centre(points, self.centres), minlength=k)
-            return np.column_stack([*_sums_and_sizes(points, labels, k), moved])
+def _one_pass(rows: DataFrame, runs: Sequence[Clusters]) -> np.ndarray:
+    """With each run's ``means`` as centres, per run and cluster: the sum of its points, their number, the newcomers."""
 
-        totals = sum_over_batches(rows, self.column, statistic).reshape(len(self.means), -1)
-        totals = totals[totals[:, -2] > 0]
-        return totals[:, :-2] / totals[:, -2:-1], totals[:, -1].sum() / totals[:, -2].sum()
+    def statistic(matrix: np.ndarray) -> np.ndarray:
+        points, totals = runs[0].prepare(matrix), []
+        for run in runs:
+            labels, k = closest_centre(points, run.means), len(run.means)
+            moved = np.bincount(labels, weights=labels != closest_centre(points, run.centres), minlength=k)
+            totals.append(np.column_stack([*_sums_and_sizes(points, labels, k), moved]))
+        return np.array(totals)
+
+    return sum_over_batches(rows, runs[0].column, statistic).reshape(len(runs), len(runs[0].means), -1)
 
 
 def fit_clusters(
-    rows: DataFrame,
-    column: str,
-    k: int,
-    prepare: Callable[[np.ndarray], np.ndarray] = np.asarray,
-    seed: int = 0,
-    seed_rows: int = SEED_ROWS,
+    rows: DataFrame, column: str, k: int, prepare: Callable[[np.ndarray], np.ndarray] = np.asarray, seed: int = 0
 ) -> Clusters:
     """Split rows into ``k`` non-empty clusters, or one per distinct point if there are fewer.
 
-    ``prepare`` maps a matrix of the array ``column`` to the points to cluster. The passes end when
-    at most one row in two hundred is nearer to another cluster's mean than to its own.
+    ``prepare`` maps a matrix of the array ``column`` to the points to cluster. A run has settled when at
+    most one row in two hundred is nearer to another cluster's mean than to its own. If none does within
+    ``MAX_PASSES``, that is an error.
     """
-    count = rows.count()
-    if count == 0:
-        return Clusters(column, prepare, np.empty((0, 0)), np.empty((0, 0)))
-    sample = rows.select(column).sample(min(1.0, seed_rows / count), seed).limit(2 * seed_rows).toArrow()
-    start = _best_start(prepare(to_matrix(sample[0])), k, seed)
-    # Until a pass has measured them, the means are only a guess.
-    clusters, measured = Clusters(column, prepare, start, start), False
+
+    def starting_at(centres: np.ndarray) -> Clusters:
+        return Clusters(column, prepare, centres, centres)
+
+    candidates = _seed_candidates(rows, column, k, prepare, seed)
+    if not len(candidates):
+        return starting_at(candidates)
+    (cells,) = _one_pass(rows, [starting_at(candidates)])
+    cells, random = cells[cells[:, -2] > 0], np.random.default_rng(seed)
+    middles, k = cells[:, :-2] / cells[:, -2:-1], min(k, len(cells))
+    runs, settled = [starting_at(_spread_seeds(middles, cells[:, -2], k, random)) for _ in range(RESTARTS)], []
     for _ in range(MAX_PASSES):
-        if len(clusters.means) < k:
-            # The sample missed a cluster, or one ran empty: the worst placed point founds a new one.
-            farthest = clusters.assign(rows.select(column)).orderBy(F.desc("distance")).first()
-            if farthest.distance > _SAME_POINT:
-                start = np.vstack([clusters.means, prepare(np.array([farthest[column]]))])
-                clusters, measured = Clusters(column, prepare, start, start), False
-                continue
-            k = len(clusters.means)
-        means, moved = clusters.next_means(rows)
-        if measured and moved <= SETTLED_SHARE:
-            break
-        measured = len(means) == len(clusters.means)
-        clusters = Clusters(column, prepare, clusters.means if measured else means, means)
-        if measured and np.allclose(clusters.centres, means, rtol=0, atol=_SAME_POINT):
+        passed, runs = zip(runs, _one_pass(rows, runs)), []
+        for run, totals in passed:
+            totals = totals[totals[:, -2] > 0]
+            sizes, moved, means = totals[:, -2], totals[:, -1].sum(), totals[:, :-2] / totals[:, -2:-1]
+            if len(means) < k:
+                # A cluster ran empty: the worst served candidate founds a new one.
+                while len(means) < k:
+                    means = np.vstack([means, middles[_squared_distances(middles, means).argmax()]])
+                runs.append(starting_at(means))
+            elif run.explained is not None and moved <= SETTLED_SHARE * sizes.sum():
+                settled.append(run)
+            else:
+                runs.append(Clusters(column, prepare, run.means, means, sizes @ np.square(means).sum(axis=1)))
+        if not runs:
             break
-    return clusters
+    if not settled:
+        raise RuntimeError(f"No clustering settled within {MAX_PASSES} passes")
+    return max(settled, key=lambda run: run.explained)
 
 
 def renumber_clusters(assigned: DataFrame, clusters: Sequence[Row]) -> DataFrame:

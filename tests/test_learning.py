@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -6,6 +7,7 @@ from drivelake.chunks.features import chunk_summaries
 from drivelake.chunks.grid import ChunkGrid
 from drivelake.learning import chunk_space, vector_space
 from drivelake.learning.scenes import scene_examples
+from drivelake.operators import kmeans
 from drivelake.plans.scenes import learn_scenes, load_scene_model
 from drivelake.queries import chunking_sql, learning
 from drivelake.sources.dataset import read_logs, read_table
@@ -58,6 +60,25 @@ def test_vector_clusters(spark, request, data):
     assert found[found.typical].sort_values("cluster").distance.tolist() == least.tolist()
 
 
+def test_a_few_far_outliers_among_many_chunks_get_their_own_scene(spark):
+    chance = np.random.default_rng(0)
+    kinds = np.append(chance.integers(4, size=99_985), [4] * 15)
+    features = np.eye(5)[kinds] + chance.normal(0, 0.05, (len(kinds), 5))
+    features[kinds == 4, 4] = 655.35
+    columns = {"vehicle_id": ["car"] * len(kinds), "chunk_id": np.arange(len(kinds), dtype=np.int32)}
+    rows = spark.createDataFrame(pa.table(columns | dict(zip(chunk_space.FEATURES, features.T))))
+    found = chunk_space.discover_scenes(rows).toArrow()
+    points = (features - features.mean(axis=0)) / features.std(axis=0, ddof=1)
+    planted_cost = np.square(distances_to_means(points, kinds).min(axis=1)).sum()
+    assert np.square(found["distance"]).sum() <= 1.01 * planted_cost
+
+
+def test_a_clustering_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="settled"):
+        kmeans.fit_clusters(frame(spark, "point ARRAY<DOUBLE>", [([float(n)],) for n in range(9)]), "point", 2)
+
+
 def test_two_distinct_directions_give_two_clusters_and_two_chunks_no_map(spark):
     index = frame(spark, INDEX, [(3, [1.0] * 384), (1, [-1.0] * 384), (2, [2.0] * 384), (0, None)])
     assert tuples(vector_space.cluster_vectors(index), "chunk_id", "cluster") == [(1, 0), (2, 1), (3, 1)]

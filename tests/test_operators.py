@@ -174,18 +174,18 @@ def test_touching_cells_join_over_tile_borders_and_around_the_globe(spark):
     assert {divmod(cell, width): divmod(label, width) for cell, label in tuples(labelled, "cell", "label")} == expected
 
 
-def test_clusters_that_the_seed_sample_misses_are_still_found(spark):
+def test_clusters_of_one_or_two_rows_are_found(spark):
     points = [[0.0, 0.0]] * 2000 + [[5.0, 0.0], [0.0, 7.0], [0.0, 7.0]]
     rows = frame(spark, "point ARRAY<DOUBLE>", zip(points))
-    assigned = fit_clusters(rows, "point", 5, seed_rows=40).assign(rows)
+    assigned = fit_clusters(rows, "point", 5).assign(rows)
     result = tuples(assigned.groupBy("cluster", "distance").count(), "count", "distance")
     assert result == [(1, 0.0), (2, 0.0), (2000, 0.0)]
 
 
-def test_passes_over_all_rows_settle_a_poor_start(spark):
+def test_passes_over_all_rows_settle_a_split_without_natural_clusters(spark):
     points = np.random.default_rng(1).uniform(size=(3000, 2))
     rows = frame(spark, "point ARRAY<DOUBLE>", zip(points))
-    assigned = fit_clusters(rows, "point", 4, seed_rows=30).assign(rows).toArrow()
+    assigned = fit_clusters(rows, "point", 4).assign(rows).toArrow()
     labels = assigned["cluster"].to_numpy()
     distances = np.linalg.norm(points[:, None] - [points[labels == label].mean(axis=0) for label in range(4)], axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.995
