@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelake.analytics.quality import flag_jumps
@@ -20,14 +20,18 @@ from drivelake.functions.geo import EARTH_RADIUS_M
 from drivelake.functions.telemetry import finite_value, plausible_speed, plausible_value
 from drivelake.functions.time import from_epoch_second
 from drivelake.operators import kalman
-from drivelake.operators.timeline import BLOCK, OWN, overlapping_blocks
-
-MAX_RECKONING_S = 300
+from drivelake.operators.timeline import BLOCK, OWN, find_runs
+from drivelake.schemas import CAN_COLUMNS
+from drivelake.session import as_scratch_table
 
+_OVERLAP_S = 900
 _METRES_PER_DEGREE = np.radians(EARTH_RADIUS_M)
 _MOVING_M_S = 1.5
 _UNKNOWN_VARIANCE = 1e10
 
+# An inertial unit reports 327.67 when it is saturated.
+_INERTIAL_RANGE = 327
+
 # Standard deviations: of a measurement, and of the change in one second with and without a rate sensor.
 _SPEED_M_S = (0.15, 0.2, 1.5)
 _HEADING_DEGREES = (2.0, 1.0, 6.0)
@@ -120,36 +124,81 @@ def _fuse_block(block: pa.Table) -> pa.Table:
         "lon": (lon % 360 + 180) % 360 - 180,
         "speed": speed * 3.6,
         "heading": heading % 360 % 360,
-        "fix_gap_s": fix_gap.clip(max=MAX_RECKONING_S).astype(np.int32),
+        "fix_gap_s": fix_gap.astype(np.int32),
     }
-    return pa.table(fused).filter(data[OWN] & (fix_gap <= MAX_RECKONING_S))
+    return pa.table(fused).filter(data[OWN])
 
 
-def fuse(gps: DataFrame, can: DataFrame, block_s: int = 4 * 3600) -> DataFrame:
-    """Position, speed and heading at every second with motion data that is within five minutes of a fix.
+def _mean_angle(degrees: str) -> Column:
+    return F.expr(f"degrees(atan2(avg(sin(radians({degrees}))), avg(cos(radians({degrees})))))")
 
-    ``source`` is ``gnss`` where the second has a trusted fix and ``dead_reckoning`` elsewhere;
-    ``fix_gap_s`` is the time to the nearest one. Long drives are fused in overlapping blocks.
-    """
-    first_delay, last_delay = (f"double(extract(SECOND FROM {pick}(ts))) % 1" for pick in ("min", "max"))
+
+def _measurements(gps: DataFrame, can: DataFrame, imu: DataFrame | None) -> DataFrame:
+    """Per vehicle and second, the means of all its trusted fixes and of all its readings, and their mean times."""
+    mean_delay = F.expr("avg(double(extract(SECOND FROM ts)) % 1)")
     fixes = per_second(
         flag_jumps(gps).where("NOT is_jump"),
-        lat=F.min_by("lat", "ts"),
-        lon=F.min_by("lon", "ts"),
-        gps_speed=F.min_by(plausible_speed(), "ts"),
-        heading=F.expr("min_by(IF(heading BETWEEN 0 AND 360, heading, NULL), ts)"),
-        fix_delay=F.expr(first_delay),
+        lat=F.avg("lat"),
+        lon=_mean_angle("lon"),
+        gps_speed=F.avg(plausible_speed()),
+        heading=_mean_angle("IF(heading BETWEEN 0 AND 360, heading, NULL)"),
+        fix_delay=mean_delay,
     )
+    readings = of_signals(can, "speed", "yaw_rate", "accel_x", "steering").select(*CAN_COLUMNS)
+    if imu is not None:
+        sampled = imu.unpivot(["ts", "vehicle_id"], ["yaw_rate", "accel_x"], "signal", "value")
+        readings = readings.union(sampled.where(F.abs("value") < _INERTIAL_RANGE))
     motion = per_second(
-        of_signals(can, "speed", "yaw_rate", "accel_x", "steering"),
+        readings,
         wheel_speed=F.avg(plausible_value("speed")),
         **{signal: F.avg(finite_value(signal)) for signal in ("yaw_rate", "accel_x", "steering")},
-        reading_delay=F.expr(f"({first_delay} + {last_delay}) / 2"),
+        reading_delay=mean_delay,
+    )
+    return fixes.join(motion, SECOND_KEY, "full")
+
+
+def _blocks(seconds: DataFrame, block_s: int) -> DataFrame:
+    """Cut every stretch that has a fix into blocks, each with the seconds that it owns and those that it sees.
+
+    A block begins at the first fix of a period, so an outage of any length lies in one block with both its ends.
+    There is a row for every ``period`` that a block sees.
+    """
+    timed = seconds.select("vehicle_id", from_epoch_second("sec").alias("ts"), "sec")
+    ends = {"start": (F.col("sec"), F.min), "end": (F.col("sec"), F.max)}
+    stretches = find_runs(timed, ["vehicle_id"], STRETCH_GAP_S, ends)
+
+    def periods(first: str, last: str) -> Column:
+        return F.expr(f"explode(sequence(floor({first} / {block_s}), floor({last} / {block_s})))")
+
+    in_order = Window.partitionBy("vehicle_id", "start").orderBy("period")
+    return (
+        stretches.withColumn("period", periods("start", "end"))
+        .join(seconds.where("lat IS NOT NULL"), ["vehicle_id", "period"])
+        .where("sec BETWEEN start AND end")
+        .groupBy("vehicle_id", "period", "start", "end")
+        .agg(F.min("sec").alias("cut"))
+        .withColumn("own_from", F.when(F.lag("cut").over(in_order).isNull(), F.col("start")).otherwise(F.col("cut")))
+        .withColumn("own_to", F.coalesce(F.lead("cut").over(in_order) - 1, "end"))
+        .withColumn("seen_from", F.greatest(F.col("own_from") - _OVERLAP_S, "start"))
+        .withColumn("seen_to", F.least(F.col("own_to") + _OVERLAP_S, "end"))
+        .withColumn(BLOCK, F.col("period"))
+        .withColumn("period", periods("seen_from", "seen_to"))
     )
-    overlap_s = 3 * MAX_RECKONING_S
-    blocks = overlapping_blocks(fixes.join(motion, SECOND_KEY, "full"), F.col("sec"), overlap_s, overlap_s, block_s)
+
+
+def fuse(gps: DataFrame, can: DataFrame, imu: DataFrame | None = None, block_s: int = 4 * 3600) -> DataFrame:
+    """Position, speed and heading at every recorded second of every stretch that has a fix.
+
+    ``source`` is ``gnss`` where the second has a trusted fix and ``dead_reckoning`` elsewhere;
+    ``fix_gap_s`` is the time to the nearest one. The samples of an add-on inertial unit, ``imu``, count like
+    the bus's own. Long drives are fused in overlapping blocks; a task holds one row per second of one block.
+    """
+    seconds = as_scratch_table(_measurements(gps, can, imu).withColumn("period", F.floor(F.col("sec") / block_s)))
     return (
-        blocks.groupBy(BLOCK, "vehicle_id")
+        seconds.join(as_scratch_table(_blocks(seconds, block_s)), ["vehicle_id", "period"])
+        .where("sec BETWEEN seen_from AND seen_to")
+        .selectExpr(*seconds.columns, BLOCK, f"sec BETWEEN own_from AND own_to AS {OWN}")
+        .groupBy(BLOCK, "vehicle_id")
         .applyInArrow(_fuse_block, _FUSED)
         .withColumns({"ts": from_epoch_second("sec"), "source": F.expr("IF(fix_gap_s = 0, 'gnss', 'dead_reckoning')")})
         .select("vehicle_id", "ts", "lat", "lon", "speed", "heading", "source", "fix_gap_s")

@@ -41,7 +41,7 @@ def geotag(can: DataFrame, gps: DataFrame, max_age_s: int = 5) -> DataFrame:
     """Every CAN row with the vehicle's last known position, if that is at most ``max_age_s`` old.
 
     A track point holds until the next one or until it is too old. Listing it under each of those few
-    seconds makes the as-of join an equi-join, which never sorts a vehicle's readings.
+    seconds makes the as-of join an equi-join on vehicle and second, so no task gets all of a vehicle's readings.
     """
     points = with_next(track(gps), _VEHICLE, ["ts"], max_age_s)
     last_second = F.least(epoch_second() + max_age_s, epoch_second("next_ts - INTERVAL 1 MICROSECOND"))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelake.analytics import fusion, places, tracks
-from drivelake.sources.dataset import read_logs, read_table
+from drivelake.analytics import fusion, places, simplify, tracks
+from drivelake.sources.dataset import read_logs, read_optional_table, read_table
 
 
 def geotag_can_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +37,10 @@ def fuse_imu_gnss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuse GPS with wheel speed, acceleration and yaw rate into a trajectory that goes on through tunnels.
 
     One row per vehicle and second: position, speed, heading, the ``source`` (gnss or dead_reckoning), and
-    ``fix_gap_s``, the time to the nearest trusted fix.
+    ``fix_gap_s``, the time to the nearest trusted fix, however long the outage. ``imu_log`` is used where the
+    data set has it. A drive without any fix cannot be placed and gives no rows.
     """
-    return fusion.fuse(*read_logs(spark, data_dir))
+    return fusion.fuse(*read_logs(spark, data_dir), read_optional_table(spark, data_dir, "imu_log"))
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,14 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.trips(read_table(spark, data_dir, "gps_log"))
 
 
+def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce every trip to the few points that a map needs to draw and replay it within ten metres.
+
+    One row per kept point, with its ``trip_no`` and the number of points ``dropped`` since the last kept one.
+    """
+    return simplify.simplify_trips(read_table(spark, data_dir, "gps_log"))
+
+
 def trip_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trips between districts, to show which connections the fleet drives and how long they take.
 

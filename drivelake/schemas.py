@@ -15,6 +15,7 @@ SCHEMAS = {
         "ts TIMESTAMP_NTZ, vehicle_id STRING, lat DOUBLE, lon DOUBLE, speed DOUBLE, heading DOUBLE, "
         "loaded_at TIMESTAMP_NTZ"
     ),
+    "imu_log": "ts TIMESTAMP_NTZ, vehicle_id STRING, yaw_rate DOUBLE, accel_x DOUBLE, loaded_at TIMESTAMP_NTZ",
     "chunk_vectors": (
         "chunk_id BIGINT, chunk_file STRING, text_repr STRING, vector ARRAY<FLOAT>, speed_mean DOUBLE, "
         "speed_std DOUBLE, lat_range DOUBLE, lon_range DOUBLE, num_rows INT, start_ts TIMESTAMP_NTZ, "

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from drivelake.schemas import SCHEMAS
+from drivelake.sources.files import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,6 +11,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A table that not every fleet has, or None."""
+    return read_table(spark, data_dir, name) if Folder(spark, data_dir).has(f"{name}.parquet") else None
+
+
 def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The GPS log and the CAN log."""
     return read_table(spark, data_dir, "gps_log"), read_table(spark, data_dir, "can_log")

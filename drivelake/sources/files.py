@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 class Folder:
-    """A folder on a Hadoop file system. Nothing here deletes or overwrites."""
+    """A folder on a Hadoop file system. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -21,9 +22,21 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._path, name))
+
+    def size(self) -> tuple[int, int]:
+        """The number of files anywhere under the folder, and their bytes. No names are fetched."""
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Remove the folder with all in it. This is only for folders that this process made itself."""
+        self._system.delete(self._path, True)
+
     def uri(self) -> str:
         """The folder's address, with the scheme that a bare path stands for on this cluster."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
@@ -69,6 +82,36 @@ def count_files(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
+def _arrow_uri(folder: Folder) -> str:
+    return re.sub("^s3a:", "s3:", folder.uri())
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``source`` address of every visible file of no bytes under a folder, which Spark's scans pass over.
+
+    Tasks do the listing: one takes the folder's own entries, and its subfolders are dealt out to the others.
+    """
+    target = Folder(spark, folder)
+    uri, address = _arrow_uri(target), target.uri().replace(":///", ":/", 1)
+
+    def entries(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for inner in (inner for batch in batches for inner in batch["inner"].to_pylist()):
+            found = []
+            for entry in system.get_file_info(pyarrow.fs.FileSelector(root + inner, recursive=recursive)):
+                name = entry.path.removeprefix(root)
+                if not entry.size and not re.search("/[_.]", name):
+                    found.append({"inner": name, "source": address + quote(name, "/=") if entry.is_file else None})
+            yield pa.RecordBatch.from_pylist(found, pa.schema({"inner": pa.string(), "source": pa.string()}))
+
+    def listed(folders: DataFrame, recursive: bool) -> DataFrame:
+        return folders.mapInArrow(lambda batches: entries(batches, recursive), "inner STRING, source STRING")
+
+    own = listed(spark.sql("SELECT '' AS inner"), recursive=False)
+    deeper = listed(own.where("source IS NULL").repartition(spark.sparkContext.defaultParallelism), recursive=True)
+    return own.union(deeper).select("source").dropna()
+
+
 def write_files(rows: DataFrame, folder: str, path: Column, content: str = "content") -> None:
     """Write each row's ``content``, text or bytes, to a file of its own at ``path`` under ``folder``.
 
@@ -77,7 +120,7 @@ def write_files(rows: DataFrame, folder: str, path: Column, content: str = "cont
     """
     target = Folder(rows.sparkSession, folder)
     target.create()
-    uri = re.sub("^s3a:", "s3:", target.uri())
+    uri = _arrow_uri(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(uri)

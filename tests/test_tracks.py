@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from drivelake.analytics import fusion, tracks
+from drivelake.analytics import fusion, simplify, tracks
 from drivelake.functions.geo import great_circle_m
 from drivelake.functions.time import epoch_second
 from drivelake.logs.versions import track
@@ -99,6 +99,28 @@ def test_fusion_follows_a_bend_inside_a_tunnel(spark):
     assert max(fused["fix_gap_s"].to_pylist()) == 30
 
 
+@pytest.mark.parametrize(("tunnel_s", "block_s"), [(900, 14_400), (2500, 300)])
+def test_fusion_covers_every_second_of_a_tunnel_of_any_length(spark, tunnel_s, block_s):
+    seconds = range(tunnel_s + 200)
+    lats = 35 + np.array(seconds) * 20 / METRES_PER_DEGREE
+    fixes = [fix(n, lat=lats[n], speed=72.0, heading=0.0) for n in seconds if not 100 <= n < 100 + tunnel_s]
+    can = frame(spark, "can_log", [reading(n, value=72.0) for n in seconds])
+    fused = fusion.fuse(frame(spark, "gps_log", fixes), can, block_s=block_s).toArrow().sort_by("ts")
+    assert fused["fix_gap_s"].to_pylist() == [max(min(n - 99, 100 + tunnel_s - n), 0) for n in seconds]
+    assert np.abs(fused["lat"].to_numpy() - lats).max() * METRES_PER_DEGREE < 1
+
+
+def test_every_fix_of_a_second_and_an_add_on_inertial_unit_count(spark):
+    # Each of ten parked vehicles has one fix off by a metre, each in another tenth of a second.
+    parked = itertools.product(range(10), range(30))
+    fixes = [fix(n / 10, str(vehicle), lat=35 + 1e-5 * (n == 10 + vehicle), speed=0.0) for vehicle, n in parked]
+    samples = [(at(n), "car", 327.67 if n == 5.5 else -3.0, 0.0, at(n)) for n in (*range(31), 5.5)]
+    logs = frame(spark, "gps_log", [*fixes, fix(0)]), frame(spark, "can_log", []), frame(spark, "imu_log", samples)
+    fused = fusion.fuse(*logs).toPandas()
+    assert (fused.query("vehicle_id != 'car'").lat > 35 + 1e-7).sum() == 30
+    assert fused.query("vehicle_id == 'car'").heading.max() == pytest.approx(180, abs=0.1)
+
+
 def test_fusion_beats_a_straight_line_on_held_out_fixes(spark, sample_dir):
     gps, can = read_logs(spark, sample_dir)
     hidden = (epoch_second() % 120).between(40, 69)
@@ -115,3 +137,46 @@ def test_fusion_gives_sane_values_on_damaged_rows(spark, awkward_dir):
     fused = queries.fuse_imu_gnss(spark, awkward_dir).toPandas()
     assert len(fused) > 2500 and not fused.duplicated(["vehicle_id", "ts"]).any()
     assert fused.eval("-90 <= lat <= 90 and -180 <= lon < 180 and 0 <= heading < 360 and 0 <= speed <= 300").all()
+
+
+def replay_miss(before, point, after) -> float:
+    """Metres between a point (time, latitude, longitude) and where a steady move between two others is then."""
+    share = (point[0] - before[0]) / (after[0] - before[0])
+    lat = before[1] + share * (after[1] - before[1])
+    lon = before[2] + share * ((after[2] - before[2] + 180) % 360 - 180)
+    a, b, apart = np.radians([lat, point[1], lon - point[2]])
+    return 2 * 6_371_000 * np.arcsin(np.sqrt(np.sin((b - a) / 2) ** 2 + np.cos(a) * np.cos(b) * np.sin(apart / 2) ** 2))
+
+
+def points_needed(points: list) -> int:
+    needed, spans = min(len(points), 2), [points]
+    while spans:
+        span = spans.pop()
+        misses = [0, *(replay_miss(span[0], point, span[-1]) for point in span[1:-1])]
+        if max(misses) > 10:
+            needed, worst = needed + 1, np.argmax(misses)
+            spans += [span[: worst + 1], span[worst:]]
+    return needed
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "tiny_dir"])
+def test_simplified_trips_replay_within_ten_metres_with_few_points(spark, request, data):
+    data_dir, needed = request.getfixturevalue(data), 0
+    points = tuples(track(read_logs(spark, data_dir)[0]), "vehicle_id", "ts", "lat", "lon")
+    kept = tuples(queries.simplify_tracks(spark, data_dir))
+    for vehicle, number, start, end, *_ in tuples(queries.vehicle_trips(spark, data_dir)):
+        trip = [point[1:] for point in points if point[0] == vehicle and start <= point[1] <= end]
+        own = [row for row in kept if row[:2] == (vehicle, number)]
+        places = np.cumsum([row[5] + 1 for row in own]) - 1
+        assert [row[2:5] for row in own] == [trip[place] for place in places]
+        assert places[[0, -1]].tolist() == [0, len(trip) - 1]
+        for first, last in itertools.pairwise(places):
+            assert all(replay_miss(trip[first], point, trip[last]) <= 10.001 for point in trip[first + 1 : last])
+        needed += points_needed(trip)
+    assert len(kept) <= 1.05 * needed
+
+
+def test_a_long_trip_is_thinned_in_parts_and_a_stop_survives(spark):
+    fixes = [fix(n, lon=(359.99 + 1e-4 * min(n, 150)) % 360 - 180) for n in range(300)]
+    kept = tuples(simplify.simplify_trips(frame(spark, "gps_log", fixes * 2), part_s=200), "ts", "dropped")
+    assert kept == [(at(0), 0), (at(150), 149), (at(199), 48), (at(200), 0), (at(299), 98)]
