@@ -8,6 +8,7 @@ search stays about constant and only the top level is ever held in one place.
 
 import math
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ _TRAINING_ROWS_PER_CELL = 32
 _TRAINING_STEPS = 8
 _TRIAL_SEARCHES = 200
 _TRIAL_NEIGHBOURS = 10
+_LEAST_TRIED_BEAM = 6
+_MAX_BLOCK_CELLS = 16
+_FINGERPRINT = "concat(hex(xxhash64(vector)), '-', hex(xxhash64(1, vector)))"
 # More cells than any top_k, and none is empty, so a descent always ends with enough candidates.
 _MIN_BEAM = 64
 
@@ -70,21 +74,39 @@ class _TopLevel:
         return queries.withColumn("cells", nearest_cells("query_vector", "top_k"))
 
 
-def _probes_needed(top: _TopLevel, members: DataFrame) -> int:
-    """How many probes find ``TARGET_RECALL`` of the ten true neighbours of some of the members."""
-    trial_share = min(1.0, _TRIAL_SEARCHES / top.sizes.sum())
-    sample = members.sample(trial_share, seed=0).limit(2 * _TRIAL_SEARCHES)
+def _trial_searches(members: DataFrame, count: int) -> tuple[pa.Table, pa.Table]:
+    """A bounded sample of the members as queries, and the ten true neighbours of each with their ``cell``."""
+    sample = members.sample(min(1.0, _TRIAL_SEARCHES / count), seed=0).limit(2 * _TRIAL_SEARCHES)
     trials = _as_queries(sample, _TRIAL_NEIGHBOURS + 1).toArrow()
     exact = nearest(members.sparkSession.createDataFrame(trials), members, _BY_CHUNK)
-    others = exact.where("similarity < 0.999999").select("query_id", "cell").toArrow()
-    if not others.num_rows:
-        return _cautious_probes(top)
-    trial = pc.index_in(others["query_id"], trials["query_id"])
+    return trials, exact.where("similarity < 0.999999").select("query_id", "chunk_id", "cell").toArrow()
+
+
+def _probes_needed(top: _TopLevel, trials: pa.Table, truth: pa.Table) -> int:
+    """How many probes find ``TARGET_RECALL`` of the trials' true neighbours."""
+    trial = pc.index_in(truth["query_id"], trials["query_id"])
     visits = top.cells[top.nearest_first(trials["query_vector"].take(trial))]
-    reached_after = np.argmax(visits == others["cell"].to_numpy()[:, None], axis=1) + 1
+    reached_after = np.argmax(visits == truth["cell"].to_numpy()[:, None], axis=1) + 1
     return math.ceil(np.quantile(reached_after, TARGET_RECALL))
 
 
+def _beam_needed(
+    top: _TopLevel, below: list[DataFrame], members: DataFrame, trials: pa.Table, truth: pa.Table, probes: int
+) -> int:
+    """How many cells a descent must keep at each level to lose no more true neighbours than the top level may."""
+    spark = members.sparkSession
+    wanted = F.broadcast(spark.createDataFrame(truth.drop_columns("cell")))
+    wanted = members.join(wanted, "chunk_id").select("query_id", "cell").collect()
+    entered, beam = checkpointed(top.enter(spark.createDataFrame(trials), probes)), _LEAST_TRIED_BEAM
+    while beam < _MAX_LISTED_CELLS:
+        routed = reduce(lambda queries, centres: checkpointed(_step_down(queries, centres, beam)), below, entered)
+        reached = dict(routed.select("query_id", "cells").collect())
+        if sum(cell in reached[query] for query, cell in wanted) >= TARGET_RECALL**2 * len(wanted):
+            break
+        beam *= 2
+    return beam
+
+
 def _cautious_probes(top: _TopLevel) -> int:
     """The least probes for a search from outside, which may lie between cells where no member does."""
     return math.isqrt(len(top.cells)) + 3
@@ -94,8 +116,9 @@ def _cautious_probes(top: _TopLevel) -> int:
 class CellIndex:
     """An index kept in a store. Cells aim at ``cell_rows`` vectors and split into at most ``fan_out``.
 
-    Its table has a ``level`` per generation of centres (``cell``, ``child``, ``vector``, ``size``) and a
-    last one with the members (``cell``, ``chunk_id``, ``vector``), so all of it is replaced in one step.
+    Its table has a ``level`` per generation of centres (``cell``, ``child``, ``vector``, ``size``), one with the
+    members (``cell``, ``chunk_id``, ``vector``) and a last with their copies (``original``, ``chunk_id``,
+    ``can_rank``), so all of it is replaced in one step.
     """
 
     store: Store
@@ -103,18 +126,19 @@ class CellIndex:
     fan_out: int = 1024
 
     def build(self, vectors: DataFrame) -> None:
-        """Index the usable vectors. Copies of one vector beyond any possible answer are left out."""
-        usable = vectors.where(is_usable()).selectExpr("chunk_id", "vector", "xxhash64(vector) AS fingerprint")
-        needed = top_rows(usable, ["fingerprint", "vector"], ["chunk_id"], MAX_TOP_K + 1)
-        in_one_cell = needed.selectExpr("0L AS cell", "chunk_id", "vector")
-        members, measured = with_measures(as_scratch_table, in_one_cell, count=F.count("*"))
-        count = measured["count"]
+        """Index the usable vectors: each distinct one as a member, under its least id, and the others as copies."""
+        usable = vectors.where(is_usable()).selectExpr("chunk_id", "vector", f"{_FINGERPRINT} AS fingerprint")
+        totals = F.min("chunk_id").alias("chunk_id"), F.count("*").alias("n")
+        distinct, copied = usable.groupBy("fingerprint", "vector").agg(*totals), F.expr("count_if(n > 1)")
+        distinct, measured = with_measures(as_scratch_table, distinct, count=F.count("*"), copied=copied)
+        members, count = distinct.selectExpr("0L AS cell", "chunk_id", "vector"), measured["count"]
         # Sending a search to one more cell costs as much as scoring a thousand vectors, so cells grow early.
         cell_rows = min(self.cell_rows, max(math.isqrt(count) + 1, count // _FEW_CELLS))
         centres, members, largest = self._split_cells(members.withColumn("size", F.lit(count)), cell_rows, level=0)
         top = _TopLevel(centres)
-        member_probes = _probes_needed(top, members) if count else 0
-        probes = max(member_probes, _cautious_probes(top))
+        trials, truth = _trial_searches(members, count) if count else (None, [])
+        member_probes = _probes_needed(top, trials, truth) if len(truth) else _cautious_probes(top)
+        notes = {"probes": max(member_probes, _cautious_probes(top)), "member_probes": member_probes}
 
         levels = [centres]
         while largest > 8 * self.cell_rows and len(levels) < _MAX_DEPTH:
@@ -122,10 +146,15 @@ class CellIndex:
             centres, members, largest = self._split_cells(sizes.join(members), cell_rows, len(levels))
             levels.append(centres)
 
-        entries = members.withColumn("level", F.lit(len(levels)))
-        for level, centres in enumerate(levels):
-            entries = entries.unionByName(centres.withColumn("level", F.lit(level)), allowMissingColumns=True)
-        self.store["cell_index"].replace(entries, depth=len(levels), probes=probes, member_probes=member_probes)
+        if len(levels) > 1 and len(truth):
+            notes["member_beam"] = _beam_needed(top, levels[1:], members, trials, truth, member_probes)
+
+        parts = [*levels, members, *([_copies(usable, distinct)] if measured["copied"] else [])]
+        entries = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            (part.withColumn("level", F.lit(level)) for level, part in enumerate(parts)),
+        )
+        self.store["cell_index"].replace(entries, depth=len(levels), has_copies=bool(measured["copied"]), **notes)
 
     def _split_cells(self, members: DataFrame, cell_rows: int, level: int) -> tuple[DataFrame, DataFrame, int]:
         """Split every cell, whose members know its ``size``.
@@ -174,24 +203,53 @@ class CellIndex:
         if not 1 <= count <= MAX_TOP_K:
             raise ValueError(f"A chunk can have 1 to {MAX_TOP_K} neighbours, not {count}")
         queries = _as_queries(vectors.where(is_usable()), count + 1)
-        probes = probes or self.store["cell_index"].note("member_probes" if count <= _TRIAL_NEIGHBOURS else "probes")
-        hits = _BY_CHUNK.rank(self._score(queries, probes).where("chunk_id != query_id"), count)
+        notes = self.store["cell_index"].snapshot().notes if count <= _TRIAL_NEIGHBOURS else {}
+        beam = notes.get("member_beam") and max(notes["member_beam"], count + 1)
+        scored = self._score(queries, probes or notes.get("member_probes"), beam, in_blocks=True)
+        hits = _BY_CHUNK.rank(scored.where("chunk_id != query_id"), count)
         return hits.selectExpr("query_id AS chunk_id", "rank", "chunk_id AS neighbour_id", _RANKED_SIMILARITY)
 
-    def _score(self, queries: DataFrame, probes: int | None) -> DataFrame:
-        """Lead each query down to its cells, and return its best members of each, not yet ranked."""
+    def _score(
+        self, queries: DataFrame, probes: int | None, beam: int | None = None, in_blocks: bool = False
+    ) -> DataFrame:
+        """Lead each query down to its cells, and return its best chunks of each, not yet ranked.
+
+        A query travels to every cell that it probes. Where that is a large share of them, ``in_blocks``
+        joins cells with neighbouring numbers, so that it travels once to each block.
+        """
         table = self.store["cell_index"]
         entries, notes = table.read(), table.snapshot().notes
-        *centres, members = (entries.where(F.col("level") == level) for level in range(notes["depth"] + 1))
-        probes = probes or notes["probes"]
-        routed = as_scratch_table(_TopLevel(centres[0]).enter(queries, probes))
+        *centres, members, copies = (entries.where(F.col("level") == level) for level in range(notes["depth"] + 2))
+        probes, top = probes or notes["probes"], _TopLevel(centres[0])
+        routed = as_scratch_table(top.enter(queries, probes))
         for below in centres[1:]:
-            routed = as_scratch_table(_step_down(routed, below, max(_MIN_BEAM, 2 * probes)))
+            routed = as_scratch_table(_step_down(routed, below, beam or max(_MIN_BEAM, 2 * probes)))
         # The members are sorted by cell, so a short list of cells lets the scan skip all the others.
         visited = routed.select(F.explode("cells")).distinct().limit(_MAX_LISTED_CELLS + 1).toArrow()[0].to_pylist()
         if 0 < len(visited) <= _MAX_LISTED_CELLS:
             members = members.where(f"cell IN ({', '.join(map(str, visited))})")
-        return score_in_cells(routed, members.select("cell", "chunk_id", "vector"), _BY_CHUNK)
+        if in_blocks and (block := _MAX_BLOCK_CELLS * probes // max(len(top.cells), probes)) > 1:
+            routed = routed.withColumn("cells", F.expr(f"array_distinct(transform(cells, cell -> cell div {block}))"))
+            members = members.withColumn("cell", F.expr(f"cell div {block}"))
+        scored = score_in_cells(routed, members.select("cell", "chunk_id", "vector"), _BY_CHUNK)
+        return _with_copies(scored, copies) if notes["has_copies"] else scored
+
+
+def _copies(usable: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Every chunk whose vector is that of a member, its ``original``. Only the lowest ids ``can_rank`` in an answer."""
+    originals = Lookup(distinct.where("n > 1").selectExpr("fingerprint", "chunk_id AS original"), ["fingerprint"])
+    copies = originals.join(usable.drop("vector")).where("chunk_id != original").select("original", "chunk_id")
+    copies = as_scratch_table(copies)
+    lowest = top_rows(copies, ["original"], ["chunk_id"], MAX_TOP_K).selectExpr("chunk_id", "true AS can_rank")
+    return copies.join(lowest, "chunk_id", "left")
+
+
+def _with_copies(scored: DataFrame, copies: DataFrame) -> DataFrame:
+    """Let each hit on a member also stand for as many of its copies as the query could use."""
+    listed = copies.where("can_rank").groupBy("original").agg(F.expr("to_json(sort_array(collect_list(chunk_id)))"))
+    others = "coalesce(slice(from_json(copies, 'ARRAY<BIGINT>'), 1, top_k), array())"
+    joined = Lookup(listed.toDF("chunk_id", "copies"), ["chunk_id"]).join(scored, "left")
+    return joined.withColumn("chunk_id", F.expr(f"explode(array_append({others}, chunk_id))")).drop("copies")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> DataFrame:

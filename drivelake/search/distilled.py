@@ -2,10 +2,13 @@
 
 A description varies only in its numbers, so the model's vector is close to a smooth function of them.
 That function is fitted to the archive's own (description, vector) pairs. Searches that were encoded
-by the real model can then rank new chunks by meaning. Free text itself cannot be encoded this way.
+by the real model can then rank new chunks by meaning. Free text itself cannot be encoded this way,
+and a signal that the archive never mentions has no effect, as nothing shows what the model makes of it.
 """
 
 import hashlib
+import re
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,60 +16,87 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from drivelake.functions.numeric import is_finite
 from drivelake.functions.vectors import is_usable
 from drivelake.operators.matrices import sum_over_batches, to_lists, to_matrix, unit_rows
 from drivelake.schemas import VECTOR_SIZE
 from drivelake.search.encoders import Encoder
 
-# What precedes each number that is read from a description, and the greatest value worth telling apart.
-_NUMBERS = {
-    "Speed: mean=": 160,
-    "std=": 40,
-    "max=": 160,
-    "min=": 160,
-    "CAN throttle: mean=": 1,
-    "CAN brake: mean=": 0.5,
-}
-_KNOTS = 12
-_TERMS = len(_NUMBERS) * _KNOTS + 1
+MAX_LABELS = 300
 
+_NUMBER = re.compile(r"(?<![\w.])(-?\d+(?:\.\d+)?|nan|-?inf)(?!\w)")
+_KNOTS = 12
+_RIDGE = 3.0
+_QUANTILE_ACCURACY = 10_000
 
-def _numbers(text: Column) -> Column:
-    def after(label: str) -> Column:
-        return F.regexp_extract(text, rf"{label}(\d+\.\d+)", 1).try_cast("double")
 
-    return F.array(*(after(label) / top for label, top in _NUMBERS.items()))
+def _labelled_numbers(text: str | None) -> dict[str, float]:
+    """Every number of a description, by the words of its sentence up to there."""
+    found = {}
+    for sentence in (text or "").split(". "):
+        parts = _NUMBER.split(sentence)
+        found.update(zip(accumulate(parts[::2]), map(float, parts[1::2])))
+    return found
 
 
-def _terms(numbers: np.ndarray) -> np.ndarray:
-    """A constant, and a piecewise linear basis per number, finest near zero. A missing number adds nothing."""
-    position = np.sqrt(numbers.clip(0, 1))[:, :, None] * (_KNOTS - 1)
-    hats = np.nan_to_num(1 - np.abs(position - np.arange(_KNOTS))).clip(0)
-    return np.column_stack([np.ones(len(numbers)), hats.reshape(len(numbers), -1)])
+def _knots_by_label(examples: DataFrame) -> dict[str, np.ndarray]:
+    """For each kind of number in the archive, some quantiles from its least value to its greatest."""
 
+    @F.arrow_udf("ARRAY<STRUCT<label: STRING, value: DOUBLE>>")
+    def entries(texts: pa.Array) -> pa.Array:
+        found = [list(_labelled_numbers(text).items()) for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct({"label": pa.string(), "value": pa.float64()})))
 
-def _normal_equations(examples: np.ndarray) -> np.ndarray:
-    terms = _terms(examples[:, :-VECTOR_SIZE])
-    return terms.T @ np.column_stack([terms, unit_rows(examples[:, -VECTOR_SIZE:])])
+    quantiles = F.percentile_approx("value", np.linspace(0, 1, _KNOTS).tolist(), _QUANTILE_ACCURACY)
+    numbers = examples.select(F.inline(entries("text_repr"))).where(is_finite("value"))
+    found = numbers.groupBy("label").agg(quantiles).limit(MAX_LABELS + 1).collect()
+    if len(found) > MAX_LABELS:
+        raise ValueError(f"The archive's descriptions hold more than {MAX_LABELS} kinds of numbers")
+    return {label: np.unique(knots) for label, knots in sorted(found)}
 
 
 class DistilledEncoder(Encoder):
     """Encodes chunk descriptions approximately as the model behind an archive would."""
 
     def __init__(self, archive: DataFrame):
-        """Fit a ridge regression to all of the archive's usable rows, in one pass."""
+        """Fit a ridge regression to all of the archive's usable rows: one pass for the ranges, one for the fit."""
         examples = archive.where(is_usable() & F.col("text_repr").isNotNull())
-        joined = examples.select(F.concat(_numbers(F.col("text_repr")), "vector").alias("example"))
-        sums = sum_over_batches(joined, "example", _normal_equations)
+        self._knots = _knots_by_label(examples)
+        joined = examples.select(F.concat(self._numbers(F.col("text_repr")), "vector").alias("example"))
+        sums = sum_over_batches(joined, "example", self._normal_equations) if self._knots else []
         if not len(sums):
-            raise LookupError("The archive has no description with a usable vector to learn from")
-        gram, targets = np.hsplit(sums.reshape(_TERMS, -1), [_TERMS])
-        self._weights = np.linalg.solve(gram + np.eye(_TERMS), targets)
+            raise LookupError("The archive has no description with numbers and a usable vector to learn from")
+        terms = 1 + sum(len(knots) + 1 for knots in self._knots.values())
+        gram, targets = np.hsplit(sums.reshape(terms, -1), [terms])
+        self._weights = np.linalg.solve(gram + _RIDGE * np.eye(terms), targets)
         self.name = f"distilled:{hashlib.md5(self._weights.astype(np.float16).tobytes()).hexdigest()[:12]}"
 
+    def _numbers(self, text: Column) -> Column:
+        """A description's number for each of the archive's labels, or null."""
+
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def in_order(texts: pa.Array) -> pa.Array:
+            found = map(_labelled_numbers, texts.to_pylist())
+            return pa.array([list(map(numbers.get, self._knots)) for numbers in found], pa.list_(pa.float64()))
+
+        return in_order(text)
+
+    def _terms(self, numbers: np.ndarray) -> np.ndarray:
+        """A constant and, per number, a piecewise linear basis and a term that goes on growing beyond the archive."""
+        terms = [np.ones(len(numbers))]
+        for values, knots in zip(numbers.T, self._knots.values()):
+            position = np.where(np.isnan(values), np.nan, np.interp(values, knots, np.arange(len(knots))))
+            terms.append((1 - np.abs(position[:, None] - np.arange(len(knots)))).clip(0))
+            terms.append(np.arcsinh((values - np.median(knots)) / (np.ptp(knots) or 1)))
+        return np.nan_to_num(np.column_stack(terms), posinf=0, neginf=0)
+
+    def _normal_equations(self, examples: np.ndarray) -> np.ndarray:
+        terms = self._terms(examples[:, :-VECTOR_SIZE])
+        return terms.T @ np.column_stack([terms, unit_rows(examples[:, -VECTOR_SIZE:])])
+
     def encode(self, text: Column) -> Column:
         @F.arrow_udf(ArrayType(FloatType()))
         def predict(numbers: pa.Array) -> pa.Array:
-            return to_lists(unit_rows(_terms(to_matrix(numbers)) @ self._weights).astype(np.float32))
+            return to_lists(unit_rows(self._terms(to_matrix(numbers)) @ self._weights).astype(np.float32))
 
-        return F.when(text.isNotNull(), predict(_numbers(text)))
+        return F.when(text.isNotNull(), predict(self._numbers(text)))

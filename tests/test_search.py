@@ -106,12 +106,17 @@ def test_a_deep_index_copes_with_a_third_of_the_vectors_being_copies(spark, stor
     stored, index = frame(spark, INDEX, enumerate(vectors)), CellIndex(store, cell_rows=8, fan_out=12)
     index.build(stored)
     depth = store["cell_index"].note("depth")
-    assert depth > 1 and store["cell_index"].read().where(f"level = {depth}").count() == 1600 + 51
+    chunks = store["cell_index"].read().where(f"level >= {depth}")
+    assert depth > 1 and chunks.where("vector IS NOT NULL").count() == 1601
+    assert tuples(chunks, "chunk_id") == list(zip(range(2400)))
 
     ids, units = unit_vectors(stored.toArrow(), "chunk_id", "vector")
     hits = index.search(queries_of(spark, vectors[:30], 50))
     errors, shortfalls = Truth((ids[:30], units[:30]), (ids, units)).check(hits, dict.fromkeys(range(30), 50))
     assert errors.max() < 1e-8 and (shortfalls <= 1e-6).mean() >= 0.95
+    everything = ids, units
+    _, shortfalls = Truth(everything, everything).check(index.neighbours(stored), dict.fromkeys(ids, 5))
+    assert store["cell_index"].note("member_beam") <= 24 and (shortfalls <= 1e-6).mean() >= 0.95
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
@@ -158,6 +163,14 @@ def test_the_distilled_encoder_predicts_held_out_vectors(spark, large_dir):
     assert np.square(true - guessed).sum() < 0.35 * np.square(true - true.mean(axis=0)).sum()
 
 
+def test_the_distilled_encoder_reads_every_number_also_beyond_the_archive(spark, sample_dir):
+    form = "Speed: mean={:.2f}, std=1.00, max=9.00, min=0.00. CAN brake: mean={:.2f}. CAN steering: mean={:.2f}."
+    numbers = [(170, 0.5, 0), (250, 0.5, 0), (170, 1.0, 0), (170, 0.5, 90), (170, 0.5, -90), (170, 0.5, math.nan)]
+    texts = frame(spark, "text_repr STRING", [(form.format(*some),) for some in numbers])
+    vectors = embed(texts, DistilledEncoder(read_table(spark, sample_dir, "chunk_vectors"))).toArrow()["vector"]
+    assert len(np.unique(np.round(vectors.to_pylist(), 4), axis=0)) == len(numbers)
+
+
 def test_the_distilled_encoder_ranks_new_chunks_by_meaning(spark, tmp_path):
     # A made-up archive whose model points one way for slow driving and another for fast.
     archive = [(n, "", f"Speed: mean={n}.00", padded(120.0 - n, float(n))) for n in range(120)]
