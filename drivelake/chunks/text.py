@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from drivelake.chunks.features import chunk_summaries
 from drivelake.chunks.grid import ChunkGrid, chunk_file_name
-from drivelake.functions.numeric import fixed_decimals
+from drivelake.functions.numeric import all_fixed_decimals, fixed_decimals
 
 # The sentences of a description, in order. Stored vectors stay comparable only while these do not change.
 _OPENING = "Vehicle driving segment from file %s."
@@ -24,7 +24,10 @@ def describe(summaries: DataFrame) -> DataFrame:
     """
 
     def sentence(form: str, sources: list[str], places: int, *statistics: str) -> Column:
-        text = F.format_string(form, *(fixed_decimals(F.col(name), places) for name in statistics))
+        def filled(printed: Column) -> Column:
+            return F.format_string(form, *(printed[place] for place in range(len(statistics))))
+
+        text = F.transform(F.array(all_fixed_decimals(F.array(*statistics), places)), filled)[0]
         if "columns" not in summaries.columns:
             return text
         return F.when(F.size(F.array_except(F.lit(sources), "columns")) == 0, text)

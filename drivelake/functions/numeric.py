@@ -1,8 +1,17 @@
 """Missing and non-finite numbers, and printing with a fixed number of decimals."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From here on, the shortest digits that identify a double are too few for nine decimals.
+_LARGE = 2.0**23
+
+# The largest double has 309 digits.
+_LIMB_DIGITS = 18
+_LIMBS = 18
+
 
 def is_finite(value: str) -> Column:
     """True for numbers other than NaN and the infinities; null for null."""
@@ -30,13 +39,45 @@ def pearson(a: str, b: str, min_deviation: float) -> Column:
     )
 
 
+def _exact_digits(whole: Column) -> Column:
+    """All digits of a positive whole double: its leading bits as a long, doubled again and again in decimal."""
+    base = 10**_LIMB_DIGITS
+    doublings = F.greatest(F.floor(F.log2(whole)).cast("int") - 56, F.lit(0))
+
+    def doubled(limbs: Column, _: Column) -> Column:
+        # Twice a limb is even, so taking in the next limb's carry never causes another.
+        following = F.slice(limbs, 2, _LIMBS)
+        return F.zip_with(limbs, following, lambda own, low: own * 2 % base + F.when(low * 2 >= base, 1).otherwise(0))
+
+    first = F.array_append(F.expr(f"array_repeat(0L, {_LIMBS - 1})"), (whole / F.pow(2.0, doublings)).cast("long"))
+    limbs = F.aggregate(F.array_repeat(F.lit(0), doublings), first, doubled)
+    return F.ltrim(F.concat_ws("", F.transform(limbs, lambda limb: F.lpad(limb, _LIMB_DIGITS, "0"))), F.lit("0"))
+
+
 def fixed_decimals(value: Column, places: int) -> Column:
     """Print like Python's ``%.{places}f``: ties go to even, and null or NaN prints ``nan``.
 
     The value is first settled to nine places, so that the order in which a mean was summed cannot
-    change the text. Digits beyond the seventeenth significant one print as zeros.
+    change the text.
     """
-    printed = F.call_function("format_number", F.round(value, 9), F.lit("0." + "0" * places))
-    return F.when(~F.isnan(value) & value.isNotNull(), F.replace(printed, F.lit("∞"), F.lit("inf"))).otherwise(
-        "nan"
-    )
+    return all_fixed_decimals(F.array(value), places)[0]
+
+
+def all_fixed_decimals(values: Column, places: int) -> Column:
+    """:func:`fixed_decimals` of each number in an array."""
+
+    def printed(number: Column) -> Column:
+        return F.call_function("format_number", number, F.lit("0." + "0" * places))
+
+    def text(value: Column) -> Column:
+        size, sign = F.abs(value), F.when(value < 0, "-").otherwise("")
+        fraction = printed(size % 1)
+        whole = size - size % 1 + fraction.startswith("1").cast("double")
+        return (
+            F.when(size < _LARGE, printed(F.round(value, 9)))
+            .when(size < math.inf, F.concat(sign, _exact_digits(whole), F.substr(fraction, F.lit(2))))
+            .when(size == math.inf, F.concat(sign, F.lit("inf")))
+            .otherwise("nan")
+        )
+
+    return F.transform(values, text)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _SECONDS_BEFORE_1970 = 719_162 * 86400
 
-# An ISO 8601 date, optionally followed by a time of day and then by a zone.
+# An ISO 8601 date, optionally followed by a time of day, and then by a zone: a name or abbreviation, an
+# offset, a name in brackets, or several of these. AM and PM are no zones, and must not be discarded as such.
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _TIME = r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
-_ZONE = r" ?(?:[Zz]|UTC|GMT|[+-]\d{2}(?::?\d{2})?)"
-_ISO_TIME = rf"^({_DATE}\z|{_DATE}{_TIME})(?:{_ZONE})?\z"
+_ZONE_NAME = r"[Zz]|(?i:utc|gmt)|(?![AP]M\b)[A-Z]{2,5}(?:\d[A-Z]{3})?|[A-Za-z]+(?:/[\w+-]+)+"
+_ZONE = rf"(?: ?(?:{_ZONE_NAME}))?(?: ?[+-]\d\d?(?::?\d\d){{0,2}})?(?: ?\[[^\]]+\]| ?\([^)]+\))*"
+_ISO_TIME = rf"^({_DATE}(?:{_TIME})?){_ZONE}\z"
 
 
 def epoch_second(ts: str = "ts") -> Column:

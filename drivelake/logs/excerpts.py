@@ -7,13 +7,15 @@ last, so an excerpt is the same on every run.
 
 import heapq
 from collections.abc import Collection
+from functools import reduce
 from itertools import batched, chain, pairwise
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from drivelake.functions.json import json_record, to_json
-from drivelake.functions.time import epoch_second, from_epoch_second, parse_iso_time
+from drivelake.functions.time import epoch_second, from_epoch_second, parse_iso_time, timestamp
 from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.operators.ordering import top_rows
 from drivelake.schemas import LOG_COLUMNS
@@ -28,6 +30,8 @@ _MINUTES_PER_DAY = 1440
 # The minute of rows without a time: later than any timestamp, since they sort last.
 _NO_TIME = 1 << 40
 _MAX_SCAN_RANGES = 16
+_MAX_SCAN_VEHICLES = 1000
+_RANGE_ENDS = (("min", "start"), ("max", "end"))
 
 
 def read_requests(requests: DataFrame) -> DataFrame:
@@ -129,14 +133,45 @@ def _needed_minutes(minutes: DataFrame, accepted: DataFrame) -> DataFrame:
     return _until_limit_is_secured(days.join(per_minute, ["scope", "day"]), "minute")
 
 
+def _requested(accepted: DataFrame) -> tuple[Column, int]:
+    """A filter that a scan can use and that keeps at least the requested rows; and the greatest limit.
+
+    A few vehicles get a time range each, more share one, and very many are not listed.
+    """
+
+    def hull(rows: DataFrame, *keys: str) -> list[Row]:
+        ends = (f"IF(every({end} IS NOT NULL), string({pick}({end})), NULL)" for pick, end in _RANGE_ENDS)
+        return rows.groupBy(*keys).agg(*map(F.expr, ends), F.max("row_limit")).take(_MAX_SCAN_VEHICLES + 1)
+
+    def within(start: str | None, end: str | None) -> Column:
+        after = F.col("ts") >= timestamp(start) if start else F.lit(True)
+        return after & (F.col("ts") <= timestamp(end)) if end else after
+
+    def of(scopes: list[str]) -> Column:
+        return F.lit(True) if _WHOLE_FLEET in scopes else F.col("vehicle_id").isin(scopes)
+
+    ranges = hull(accepted, "scope")
+    if not ranges:
+        return F.lit(False), 1
+    if len(ranges) > _MAX_SCAN_VEHICLES:
+        ((start, end, limit),) = hull(accepted)
+        return within(start, end), limit
+    scopes, starts, ends, limits = map(list, zip(*ranges))
+    if len(ranges) > _MAX_SCAN_RANGES:
+        return of(scopes) & within(all(starts) and min(starts), all(ends) and max(ends)), max(limits)
+    return reduce(or_, (of([scope]) & within(start, end) for scope, start, end, _ in ranges)), max(limits)
+
+
 def excerpts(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
     """``request_id``, ``position`` and the log's columns, for the accepted :func:`read_requests` of that log.
 
     Joining requests to rows directly would pair a broad request with most of the log. Instead, rows are
-    counted per minute, and each request takes just the minutes that it needs to fill its limit.
+    counted per minute, and each request takes just the minutes that it needs to fill its limit. Both
+    scans skip the vehicles and times that nobody asks for.
     """
-    minutes = log.withColumn("minute", _minute("ts", _NO_TIME))
     accepted = _accepted(requests, log_name).withColumn("scope", F.expr(f"coalesce(vehicle_id, {_WHOLE_FLEET})"))
+    is_requested, greatest_limit = _requested(accepted)
+    minutes = log.where(is_requested).withColumn("minute", _minute("ts", _NO_TIME))
     needed = _needed_minutes(minutes, accepted).select("scope", "minute", "request_id", "start", "end", "row_limit")
     needed, measured = with_measures(checkpointed, needed, size=total_bytes(needed), days=F.collect_set(_day("minute")))
     matches = (
@@ -145,7 +180,7 @@ def excerpts(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
         .where("(start IS NULL OR ts >= start) AND (end IS NULL OR ts <= end)")
         .select("request_id", "row_limit", *LOG_COLUMNS[log_name])
     )
-    first = top_rows(matches, ["request_id"], _row_order(log_name), MAX_LIMIT, "position")
+    first = top_rows(matches, ["request_id"], _row_order(log_name), greatest_limit, "position")
     return first.where("position <= row_limit").select("request_id", "position", *LOG_COLUMNS[log_name])
 
 

@@ -72,7 +72,11 @@ def earlier_maximum(
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, name: str = "rank"
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1. Each input partition is cut down first."""
+    """The first ``limit`` rows of each group, numbered from 1.
+
+    Each input partition's share of a group is cut down before the group meets in one task. Up to a limit of
+    1,000 Spark does that before any shuffle; beyond, it takes a shuffle of its own, which no group can skew.
+    """
 
     def cut(frame: DataFrame, group: Sequence[str]) -> DataFrame:
         number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

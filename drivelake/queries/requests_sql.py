@@ -3,7 +3,7 @@
 from drivelake.queries.chunking_sql import chunked
 from drivelake.queries.shared_sql import usable
 
-_ISO_TIME = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?"
+_ISO_TIME = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?)?(Z| ?[A-Z]{3,5})?([+-]\d\d(:?\d\d)*)?(\[.+\])?"
 
 
 def _bound(text: str) -> str:

@@ -28,10 +28,14 @@ def test_event_time_is_reversible_and_never_before_the_first_watermark(spark):
 
 
 def test_iso_times_lose_their_zone_and_other_text_is_refused(spark):
+    suffixes = ("+09:00[Asia/Tokyo]", " JST", "+09:00:00")
     cases = {
         "2024-03-10": datetime(2024, 3, 10),
         "2024-03-10T02:30:00+09:00": datetime(2024, 3, 10, 2, 30),
         "2024-03-10 02:30:00.25Z": datetime(2024, 3, 10, 2, 30, 0, 250000),
+        **{f"2024-03-10{zone}": datetime(2024, 3, 10) for zone in ("Z", "+09:00", "T00:00:00 Asia/Tokyo")},
+        **{f"2024-03-10T10:00:00{zone}": datetime(2024, 3, 10, 10) for zone in suffixes},
+        **dict.fromkeys(["2024-03-10 10:00:00 PM", "2024-03-10T", "2024-03-10 or so"]),
         **dict.fromkeys(["2024", "2024-3-1", "2024-02-30", "2024-03-10T02:30", "2024-03-10T25:00:00", "now", ""]),
     }
     assert evaluate(spark, "text STRING", zip(cases), time.parse_iso_time(F.col("text"))) == list(cases.values())
@@ -42,6 +46,8 @@ def test_numbers_print_as_in_python(spark, places):
     rng = random.Random(places)
     ties = [round((rng.randrange(-99999, 99999) + 0.5) / 10**places, 9) for _ in range(2000)]
     values = [0.125, 2.675, 1.005, -0.001, 1234.5, 0.05, 0.005, 5e-7, 1e12, math.inf, -math.inf, math.nan, *ties]
+    values += [2.0**64, -1e23, 3.4028234663852886e38, 1.7976931348623157e308, 2.0**53 - 1, 99999999.9999999]
+    values += [rng.uniform(-1, 1) * 10.0**digits for digits in range(7, 60) for _ in range(5)]
     printed = evaluate(spark, "x DOUBLE", zip(values), numeric.fixed_decimals(F.col("x"), places))
     assert printed == [f"{value:.{places}f}" for value in values]
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from drivelake.logs import excerpts as log_excerpts
 from drivelake.logs.excerpts import excerpts, read_requests
 from drivelake.queries import chunking, requests, searching, signals, tracks
 from drivelake.sources.dataset import read_table
@@ -49,6 +50,22 @@ def test_log_requests_scan_only_the_days_that_they_need(spark, tiny_dir):
     assert "GreaterThanOrEqual(ts" in pushed and "LessThanOrEqual(ts" in pushed and "IsNull" not in pushed
 
 
+def test_every_scan_for_a_log_request_has_its_vehicle_and_times_pushed_down(spark, tiny_dir, monkeypatch):
+    plans, checkpointed = [], log_excerpts.checkpointed
+
+    def noting_the_plan(rows):
+        plans.append(physical_plan(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(log_excerpts, "checkpointed", noting_the_plan)
+    asked = read_requests(frame(spark, "log_requests", [(1, "can_log", "VH-000000", "2024-03-01", "2024-04-01", 5)]))
+    plans.append(physical_plan(excerpts(read_table(spark, tiny_dir, "can_log"), "can_log", asked)))
+    scans = re.findall(r"PushedFilters: .*", "".join(plans))
+    wanted = ("EqualTo(vehicle_id,VH-000000)", "GreaterThanOrEqual(ts,2024-03-01", "LessThanOrEqual(ts,2024-04-01")
+    assert len(scans) == 2 and all(condition in scan for scan in scans for condition in wanted)
+    assert "WindowGroupLimit" in plans[-1]
+
+
 def test_a_search_never_shuffles_vectors(spark, tiny_dir):
     plan = physical_plan(searching.search_chunks(spark, tiny_dir))
     (shuffled,) = re.findall(r"\) Exchange\nInput.*", plan)
