@@ -5,27 +5,38 @@ from pyspark.sql import functions as F
 
 from drivelake.analytics.driving import HARSH_DROP
 from drivelake.analytics.seconds import SECOND_KEY, of_signals, per_second, positions_per_second
+from drivelake.analytics.sensors import speed_agreement
 from drivelake.functions.geo import grid_cell
 from drivelake.functions.telemetry import plausible_value
+from drivelake.operators.lookup import Lookup
 from drivelake.operators.timeline import with_previous
 from drivelake.session import checkpointed, with_measures
 
+# A sensor's gain against GPS is applied if it rests on this many seconds and is within a factor of two.
+MIN_GAIN_SECONDS = 30
 
-def _speed_changes(can: DataFrame) -> DataFrame:
-    """Each second's least plausible ``speed``, and its ``change`` since the second before if that has one."""
+
+def _speed_changes(can: DataFrame, gps: DataFrame) -> DataFrame:
+    """Each second's least plausible ``speed``, and its ``change`` since the second before if that has one.
+
+    Speeds are brought to the scale of GPS, so a sensor that reports miles per hour counts like any other.
+    """
+    gains = speed_agreement(gps, can).where(f"seconds >= {MIN_GAIN_SECONDS} AND gain BETWEEN 0.5 AND 2")
     seconds = per_second(of_signals(can, "speed"), speed=F.min(plausible_value("speed"))).dropna()
+    seconds = Lookup(gains.select("vehicle_id", "gain"), ["vehicle_id"]).join(seconds, "left")
+    seconds = seconds.selectExpr(*SECOND_KEY, "speed / coalesce(gain, 1) AS speed")
     steps = with_previous(seconds, ["vehicle_id"], ["sec", "speed"], within_s=1)
     return steps.selectExpr(*SECOND_KEY, "speed", "IF(last_sec = sec - 1, speed - last_speed, NULL) AS change")
 
 
-def driving_style(can: DataFrame, prior_km: float = 20) -> DataFrame:
+def driving_style(can: DataFrame, gps: DataFrame, prior_km: float = 20) -> DataFrame:
     """Per vehicle: distance, share of time standing, harsh seconds, and ``harshness`` relative to the fleet.
 
     A harshness of 2 means twice the fleet's harsh seconds per kilometre. Every vehicle is credited with
     ``prior_km`` of average driving, so that one stop on a short drive does not put it at the top.
     """
     vehicles = (
-        _speed_changes(can)
+        _speed_changes(can, gps)
         .groupBy("vehicle_id")
         .agg(
             F.expr("count(*) AS seconds"),
@@ -44,7 +55,7 @@ def driving_style(can: DataFrame, prior_km: float = 20) -> DataFrame:
 
 def braking_hotspots(can: DataFrame, gps: DataFrame, cells_per_degree: int = 1000) -> DataFrame:
     """The map cells in which a vehicle braked harshly, with how many of the vehicles seen there did so."""
-    braking = _speed_changes(can).where(f"-change > {HARSH_DROP}D")
+    braking = _speed_changes(can, gps).where(f"-change > {HARSH_DROP}D")
     cell = {"cell_lat": grid_cell("lat", cells_per_degree), "cell_lon": grid_cell("lon", cells_per_degree)}
     visits = (
         positions_per_second(gps)

@@ -52,19 +52,42 @@ def wide_filled(can: DataFrame, signals: Sequence[str] = CORE_SIGNALS, max_age_s
     )
 
 
+def _merged_moments(parts: DataFrame, *keys: str) -> DataFrame:
+    """Merge statistics. Squares are taken around the merged mean, so a constant signal keeps a deviation of 0."""
+    group = Window.partitionBy(*keys)
+    mean = F.sum(F.col("readings") * F.col("value_mean")).over(group) / F.sum("readings").over(group)
+    return (
+        parts.withColumn("mean", mean)
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(readings) AS readings"),
+            F.expr("max(mean) AS value_mean"),
+            F.expr("sum(squares + readings * pow(value_mean - mean, 2)) AS squares"),
+            F.expr("min(value_min) AS value_min"),
+            F.expr("max(value_max) AS value_max"),
+        )
+    )
+
+
 def rollup(can: DataFrame) -> DataFrame:
-    """Statistics of every signal at three values of ``level``: per vehicle and day, per vehicle, and fleet."""
-    readings = can.where(F.col("signal").isNotNull() & is_finite("value")).withColumn("log_date", calendar_date())
-    keys = ["signal", "vehicle_id", "log_date"]
-    levels = readings.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'day' WHEN 1 THEN 'vehicle' ELSE 'fleet' END AS level"),
-        F.count("*").alias("readings"),
-        F.avg("value").alias("value_mean"),
-        F.stddev_samp("value").alias("value_std"),
-        F.min("value").alias("value_min"),
-        F.max("value").alias("value_max"),
+    """Statistics of every signal at three values of ``level``: per vehicle and day, per vehicle, and fleet.
+
+    The log is aggregated once, by day. The wider levels are merged from that.
+    """
+    readings = can.where(F.col("signal").isNotNull() & is_finite("value"))
+    days = readings.groupBy("signal", "vehicle_id", calendar_date().alias("log_date")).agg(
+        F.expr("count(*) AS readings"),
+        F.expr("avg(value) AS value_mean"),
+        F.expr("var_pop(value) * count(*) AS squares"),
+        F.expr("min(value) AS value_min"),
+        F.expr("max(value) AS value_max"),
     )
-    return levels.select("level", *levels.drop("level").columns)
+    vehicles = _merged_moments(days, "signal", "vehicle_id")
+    levels = days.withColumn("level", F.lit("day"))
+    for name, wider in (("vehicle", vehicles), ("fleet", _merged_moments(vehicles, "signal"))):
+        levels = levels.unionByName(wider.withColumn("level", F.lit(name)), allowMissingColumns=True)
+    deviations = levels.withColumn("squares", F.expr("sqrt(try_divide(squares, readings - 1))"))
+    return deviations.select("level", *days.columns).withColumnRenamed("squares", "value_std")
 
 
 def quantiles(can: DataFrame) -> DataFrame:

@@ -83,9 +83,11 @@ def driving_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how harshly vehicles are driven, for the distance that each covers.
 
     One row per vehicle with a CAN speed: its distance, its share of standing, its seconds of braking and
-    accelerating beyond 0.3 g, and ``harshness``, which is 1 for the fleet's average.
+    accelerating beyond 0.3 g, and ``harshness``, which is 1 for the fleet's average. Speeds are first
+    scaled to agree with GPS, since some sensors report miles per hour.
     """
-    return safety.driving_style(read_table(spark, data_dir, "can_log"))
+    gps, can = read_logs(spark, data_dir)
+    return safety.driving_style(can, gps)
 
 
 def braking_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,7 +136,11 @@ CALIBRATED_CAN_LOG = f"""
     FROM can_log LEFT JOIN trusted USING (vehicle_id)"""
 
 _SPEED_CHANGES = f"""
-    least_speeds AS (SELECT vehicle_id, sec, min(value) AS v FROM {timed("can_log")} WHERE {_CAN_SPEED} GROUP BY ALL),
+    {_SPEEDS},
+    gains AS (SELECT vehicle_id, sum(c * g) / sum(g * g) AS gain FROM by_gps JOIN by_can USING (vehicle_id, sec)
+              GROUP BY ALL HAVING count(*) >= 30 AND gain BETWEEN 0.5 AND 2),
+    least_speeds AS (SELECT vehicle_id, sec, min(value / coalesce(gain, 1)) AS v
+                     FROM {timed("can_log")} LEFT JOIN gains USING (vehicle_id) WHERE {_CAN_SPEED} GROUP BY ALL),
     changes AS (SELECT a.vehicle_id, a.sec, a.v, a.v - b.v AS change FROM least_speeds a
                 LEFT JOIN least_speeds b ON a.vehicle_id = b.vehicle_id AND a.sec = b.sec + 1)"""
 

@@ -33,10 +33,21 @@ def test_one_hard_stop_on_a_short_drive_is_not_the_harshest_style(spark):
         return [reading(n, value=100.0 - 20 * (n % brakes_every == 1), vehicle=vehicle) for n in range(seconds)]
 
     can = frame(spark, "can_log", [*drive("calm", 3000, 3000), *drive("wild", 3000, 30), *drive("brief", 3, 3)])
-    ranked = tuples(safety.driving_style(can), "harshness", "vehicle_id", "braking_seconds")
+    styles = safety.driving_style(can, frame(spark, "gps_log", []))
+    ranked = tuples(styles, "harshness", "vehicle_id", "braking_seconds")
     assert [row[1:] for row in ranked] == [("calm", 1), ("brief", 1), ("wild", 100)]
 
 
+def test_a_drive_is_as_harsh_in_miles_as_in_kilometres_per_hour(spark):
+    speeds = [100.0 - 12 * (second % 20 == 5) for second in range(60)]
+    gps = frame(spark, "gps_log", [fix(second, speed=speed) for second, speed in enumerate(speeds)])
+    for unit in (1, 1.609344):
+        can = frame(spark, "can_log", [reading(second, value=speed / unit) for second, speed in enumerate(speeds)])
+        style = tuples(safety.driving_style(can, gps), "distance_km", "braking_seconds")
+        assert style == [(pytest.approx(sum(speeds) / 3600), 3)]
+        assert tuples(safety.braking_hotspots(can, gps), "braking_seconds", "peak_drop") == [(3, pytest.approx(12))]
+
+
 def test_neighbouring_hits_of_one_vehicle_are_one_episode(spark):
     schema = "request_id BIGINT, rank INT, vehicle_id STRING, start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ"
     starts = [("car", 179), ("car", 0), ("van", 60), ("car", 358.5), (None, 0), (None, 0)]
