@@ -43,10 +43,11 @@ def summarise_fixes(fixes: DataFrame, keys: Sequence[str], *more: Column) -> Dat
 
 
 def signal_statistics(grid: ChunkGrid, can: DataFrame) -> DataFrame:
-    """``readings``, ``mean``, ``std``, ``max`` and ``min`` per complete window and signal, null included."""
+    """``readings``, ``first_ts`` and ``SIGNAL_STATISTICS`` per complete window and signal, null included."""
     statistics = [F.expr(f"{function}(value) AS {name}") for name, function in SIGNAL_STATISTICS.items()]
     readings = grid.in_windows(can).withColumn("value", nan_to_null("value"))
-    return readings.groupBy(*grid.window_key, "signal").agg(F.count("*").alias("readings"), *statistics)
+    extent = F.count("*").alias("readings"), F.min("ts").alias("first_ts")
+    return readings.groupBy(*grid.window_key, "signal").agg(*extent, *statistics)
 
 
 def chunk_summaries(grid: ChunkGrid, gps: DataFrame, can: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def chunk_summaries(grid: ChunkGrid, gps: DataFrame, can: DataFrame) -> DataFram
     ``signals`` lists the statistics of every signal seen in the chunk, by name, so that no pass over
     the log is needed to learn the names. :func:`with_signal_columns` spreads chosen ones into columns.
     """
-    entry = f"IF(signal IS NULL, NULL, struct(signal, readings, {', '.join(SIGNAL_STATISTICS)}))"
+    entry = f"IF(signal IS NULL, NULL, struct(signal, readings, first_ts, {', '.join(SIGNAL_STATISTICS)}))"
     signals = (
         signal_statistics(grid, can)
         .groupBy(*grid.window_key)

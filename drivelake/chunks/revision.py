@@ -2,7 +2,8 @@
 
 For a vehicle with new rows, these are the chunks from the window of its earliest new row on, or from
 its formerly unfinished window if that is earlier. Rows that arrive in order thus cost a few minutes of
-recomputation; a fix before the vehicle's first moves its grid and redoes all its chunks.
+recomputation; a fix before the vehicle's first moves its grid and redoes all its chunks. Either way,
+only the dates on which that vehicle drove are needed, and of those only its bucket.
 """
 
 from dataclasses import dataclass
@@ -16,23 +17,30 @@ from drivelake.functions.time import date_of_second, epoch_second, timestamp
 from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.schemas import LOG_COLUMNS
 from drivelake.session import checkpointed, with_measures
+from drivelake.sources.table import shard
 
-SPANS_SCHEMA = "vehicle_id STRING, first_sec BIGINT, last_sec BIGINT, fixes BIGINT"
+SPANS_SCHEMA = "vehicle_id STRING, first_sec BIGINT, last_sec BIGINT, fixes BIGINT, days ARRAY<INT>"
 
 
 def _arrivals(new_gps: DataFrame, new_can: DataFrame) -> DataFrame:
-    """Per vehicle: its earliest new second, the extent of its new fixes, and each log's latest arrival."""
+    """Per vehicle: its earliest new second, the extent and days of its new fixes, and each log's latest arrival."""
     fixes = timed(new_gps).selectExpr("vehicle_id", "sec", "sec AS fix_sec", "loaded_at AS gps_log")
     readings = timed(new_can).selectExpr("vehicle_id", "sec", "loaded_at AS can_log")
+    extremes = {"earliest": (F.min, "sec"), "first_fix": (F.min, "fix_sec"), "last_fix": (F.max, "fix_sec")}
+    extremes |= {log: (F.max, log) for log in LOG_COLUMNS}
+    counts = {"new_fixes": "fix_sec", "new_rows": "sec"}
     return (
         fixes.unionByName(readings, allowMissingColumns=True)
+        .groupBy("vehicle_id", F.expr("int(floor(fix_sec / 86400)) AS day"))
+        .agg(
+            *(pick(column).alias(name) for name, (pick, column) in extremes.items()),
+            *(F.count(column).alias(name) for name, column in counts.items()),
+        )
         .groupBy("vehicle_id")
         .agg(
-            F.min("sec").alias("earliest"),
-            F.min("fix_sec").alias("first_fix"),
-            F.max("fix_sec").alias("last_fix"),
-            F.count("fix_sec").alias("new_fixes"),
-            *(F.max(log).alias(log) for log in LOG_COLUMNS),
+            *(pick(name).alias(name) for name, (pick, _) in extremes.items()),
+            *(F.sum(name).alias(name) for name in counts),
+            F.collect_list("day").alias("new_days"),
         )
     )
 
@@ -46,7 +54,28 @@ def _extend_spans(spans: DataFrame, arrivals: DataFrame) -> DataFrame:
         .withColumn("reopened", F.expr(f"{changed} - pmod({changed} - first_sec, {CHUNK_SECONDS})"))
         .withColumn("last_sec", F.greatest("last_sec", "last_fix"))
         .withColumn("fixes", F.expr("coalesce(fixes, 0) + coalesce(new_fixes, 0)"))
+        .withColumn("days", F.expr("sort_array(array_union(coalesce(days, array()), coalesce(new_days, array())))"))
+    )
+
+
+def _needed_shards(extended: DataFrame) -> tuple[list[str], list[str]]:
+    """The shards of the logs and of the chunks that the reopened windows need: a few hundred per date at most.
+
+    A window can run over midnight. So readings are also needed from the days next to a day with fixes,
+    and the last chunk that stays, after which numbering goes on, began on one of the last two earlier days.
+    """
+    first = "floor(reopened / 86400)"
+    for_logs = f"filter(flatten(transform(days, day -> sequence(day - 1, day + 1))), day -> day >= {first})"
+    for_chunks = f"slice(days, greatest(size(filter(days, day -> day < {first})) - 1, 1), size(days))"
+    needed = (
+        extended.where("reopened IS NOT NULL")
+        .selectExpr("vehicle_id", f"posexplode(array({for_logs}, {for_chunks})) AS (kind, days)")
+        .selectExpr("vehicle_id", "kind", "explode(days) AS day")
+        .select("kind", shard("date_from_unix_date(day)"))
+        .distinct()
+        .collect()
     )
+    return [name for kind, name in needed if kind == 0], [name for kind, name in needed if kind == 1]
 
 
 @dataclass(frozen=True)
@@ -54,13 +83,17 @@ class Revision:
     """The effect of some new log rows. Applying it twice is harmless until its ``spans`` are stored.
 
     ``spans`` has every vehicle's GPS span afterwards, and ``grid`` the windows to compute again. No log
-    row before ``first_date`` is needed for them. ``loaded_through`` has each log's latest arrival.
+    row before ``first_date`` or outside ``log_shards`` is needed for them, and no stored chunk outside
+    ``chunk_shards``. ``loaded_through`` has each log's latest arrival, and ``new_rows`` counts the usable rows.
     """
 
     spans: DataFrame
     grid: ChunkGrid
     first_date: str | None
+    log_shards: list[str]
+    chunk_shards: list[str]
     loaded_through: dict[str, str]
+    new_rows: int
 
     @classmethod
     def of(cls, old_spans: DataFrame, new_gps: DataFrame, new_can: DataFrame) -> "Revision":
@@ -68,17 +101,22 @@ class Revision:
         extended, measured = with_measures(
             checkpointed,
             _extend_spans(old_spans, _arrivals(new_gps, new_can)),
-            size=total_bytes(old_spans),
+            size=total_bytes(old_spans.drop("days")),
+            new_rows=F.sum("new_rows"),
             chunks=most_chunks(),
             first_date=date_of_second("min(reopened)").cast("string"),
             **{log: F.max(log).cast("string") for log in LOG_COLUMNS},
         )
         reopened = extended.where("reopened IS NOT NULL").selectExpr("vehicle_id", "reopened AS first_sec", "last_sec")
+        log_shards, chunk_shards = _needed_shards(extended)
         return cls(
             spans=extended.where("first_sec IS NOT NULL").select(old_spans.columns),
             grid=ChunkGrid(Lookup(reopened, BY_VEHICLE, measured["size"]), measured["chunks"]),
             first_date=measured["first_date"],
+            log_shards=log_shards,
+            chunk_shards=chunk_shards,
             loaded_through={log: measured[log] for log in LOG_COLUMNS if measured[log]},
+            new_rows=measured["new_rows"] or 0,
         )
 
     def outdated(self, stored: DataFrame) -> DataFrame:
@@ -87,11 +125,12 @@ class Revision:
         return recent.where(epoch_second("start_ts") >= F.col("first_sec")).select(stored.columns)
 
     def summaries(self, gps: DataFrame, can: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """Their replacements, from the whole logs, numbered on from the stored chunks that stay."""
+        """Their replacements, from the logs, numbered on from the stored chunks that stay."""
         recent = F.col("ts") >= timestamp(self.first_date)
         fresh = chunk_summaries(self.grid, gps.where(recent), can.where(recent))
         if stored is None:
             return fresh
         staying = self.grid.with_span(stored).where(epoch_second("start_ts") < F.col("first_sec"))
-        continued = fresh.join(staying.groupBy("vehicle_id").count(), "vehicle_id", "left")
-        return continued.withColumn("chunk_id", F.expr("int(chunk_id + coalesce(count, 0))")).drop("count")
+        following = staying.groupBy("vehicle_id").agg(F.expr("max(chunk_id) + 1 AS next_id"))
+        continued = fresh.join(following, "vehicle_id", "left")
+        return continued.withColumn("chunk_id", F.expr("int(chunk_id + coalesce(next_id, 0))")).drop("next_id")

@@ -1,7 +1,45 @@
 """Set operations that count repeats."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_ROWS_COUNTED_AT_ONCE = 1 << 20
+
+
+def collapse_repeats(rows: DataFrame) -> DataFrame:
+    """Merge the equal rows that a task meets close together into one with their number of ``copies``.
+
+    This is the half of an aggregate that needs neither a shuffle nor state, so it also works on a stream.
+    """
+    names = rows.columns
+
+    def counted(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        counts = pa.Table.from_batches(batches).group_by(names, use_threads=False).aggregate([([], "count_all")])
+        return counts.select([*names, "count_all"]).rename_columns([*names, "copies"]).to_batches()
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _ROWS_COUNTED_AT_ONCE:
+                yield from counted(held)
+                held = []
+        if held:
+            yield from counted(held)
+
+    return rows.mapInArrow(collapse, StructType(list(rows.schema.toNullable())).add("copies", "long"))
+
+
+def expand_repeats(rows: DataFrame, count: str = "copies", copies_at_once: int = 4096) -> DataFrame:
+    """Each row as often as its column ``count`` says. The copies are dealt out to many tasks in portions first."""
+    portions = rows.withColumn("_first", F.expr(f"explode(sequence(1, {count}, {copies_at_once}))"))
+    dealt = portions.repartition(rows.sparkSession.sparkContext.defaultParallelism, *portions.columns)
+    copies = F.expr(f"explode(sequence(_first, least(_first + {copies_at_once - 1}, {count})))")
+    return dealt.withColumn("_copy", copies).drop("_first", "_copy", count)
 
 
 def except_rows(rows: DataFrame, taken: DataFrame, copies_at_once: int = 4096) -> DataFrame:
@@ -17,7 +55,4 @@ def except_rows(rows: DataFrame, taken: DataFrame, copies_at_once: int = 4096) -
         .agg(F.sum("_copies").alias("_copies"))
         .where("_copies > 0")
     )
-    portions = remaining.withColumn("_first", F.expr(f"explode(sequence(1, _copies, {copies_at_once}))"))
-    dealt = portions.repartition(rows.sparkSession.sparkContext.defaultParallelism, *portions.columns)
-    copies = F.expr(f"explode(sequence(_first, least(_first + {copies_at_once - 1}, _copies)))")
-    return dealt.withColumn("_copy", copies).select(rows.columns)
+    return expand_repeats(remaining, "_copies", copies_at_once)

@@ -1,6 +1,7 @@
 """Building the chunk dataset, the vector table and its cell index in full."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +29,16 @@ def build_chunks(store: Store, gps: DataFrame, can: DataFrame, length: int = CHU
 
     The dataset has two tables. ``chunks/summaries`` has a row per chunk, with the statistics of every
     signal. ``chunks/rows`` has the fixes, sorted by vehicle, chunk and time, so that Parquet statistics
-    lead to a chunk; a file per chunk would mean 1,440 files per vehicle and day. Neither table changes
-    until both have been written.
+    lead to a chunk; a file per chunk would mean 1,440 files per vehicle and day. Readers see both tables
+    change in one step, when the summaries are published.
     """
     summaries, rows = store["chunks/summaries"], store["chunks/rows"]
-    bases = summaries.snapshot(), rows.snapshot()
+    bases, edition = (rows.snapshot(), summaries.snapshot()), uuid.uuid4().hex
     grid = ChunkGrid.of(gps, length)
     new_summaries = summaries.stage(features.chunk_summaries(grid, gps, can))
     new_rows = rows.stage(features.chunk_rows(grid, gps, summaries.read_staged(new_summaries)))
-    for table, base, staged in zip((summaries, rows), bases, (new_summaries, new_rows)):
-        table.publish(base, staged.schema, staged.folders, {"length": length, **notes})
+    for table, base, staged in zip((rows, summaries), bases, (new_rows, new_summaries)):
+        table.publish(base, staged.schema, staged.folders, {"length": length, "edition": edition, **notes})
     logger.info("Stored %d chunks", new_summaries.rows)
     return new_summaries.rows
 

@@ -1,9 +1,10 @@
 """Keeping chunk features and vectors current as log rows arrive, without rebuilding everything."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.chunks.features import GPS_FEATURES
+from drivelake.chunks.grid import timed
 from drivelake.chunks.revision import SPANS_SCHEMA, Revision
 from drivelake.functions.time import timestamp
 from drivelake.plans.indexing import vector_rows
@@ -11,7 +12,7 @@ from drivelake.schemas import SCHEMAS
 from drivelake.search.encoders import Encoder, embed
 from drivelake.session import as_scratch_table
 from drivelake.sources.store import Store
-from drivelake.sources.table import Table
+from drivelake.sources.table import Snapshot, Table
 
 _CHUNK = ["vehicle_id", "chunk_id"]
 _WINDOW = ["vehicle_id", "window_start"]
@@ -22,29 +23,56 @@ def revise_features(table: Table, revision: Revision, gps: DataFrame, can: DataF
     if afresh or not table.exists():
         table.replace(revision.summaries(gps, can, None))
         return
-    stored = table.read()
+    stored = table.read_shards(revision.chunk_shards)
     table.upsert(revision.summaries(gps, can, stored), _WINDOW, removed=revision.outdated(stored))
 
 
-def refresh_features(store: Store, gps: DataFrame, can: DataFrame, edition: str = "") -> DataFrame:
-    """Apply the log rows that were loaded since the last run to ``chunk_features``, and return that table.
+def refresh_features(store: Store, gps: DataFrame, can: DataFrame) -> DataFrame:
+    """Bring ``chunk_features`` up to date with two growing logs from anywhere, and return that table.
 
-    The latest ``loaded_at`` applied is noted for each log, so logs must only grow, in that order.
-    When they were changed otherwise, name a new ``edition`` of them, and the table is built afresh.
+    Rows count as new if they were loaded after all that has been applied. If the older rows have become
+    more or fewer, the new ones cannot be told apart, and the table is built afresh.
     """
     spans, table = store["chunk_features_spans"], store["chunk_features"]
-    afresh = spans.note("edition") != edition
+    logs, applied, known = {"gps_log": gps, "can_log": can}, spans.note("applied_through"), spans.note("applied_rows")
+
+    def is_new(name: str) -> Column:
+        if name not in applied:
+            return F.lit(True)
+        return F.col("loaded_at").isNotNull() & (F.col("loaded_at") > timestamp(applied[name]))
+
+    afresh = applied is None or known != sum(timed(log).where(~is_new(name)).count() for name, log in logs.items())
     if afresh:
+        applied, known = {}, 0
         spans.reset(SPANS_SCHEMA)
-    applied = spans.note("applied_through", {})
+    revision = Revision.of(spans.read(), *(log.where(is_new(name)) for name, log in logs.items()))
+    if afresh or revision.new_rows:
+        revise_features(table, revision, gps, can, afresh)
+        progress = {"applied_through": applied | revision.loaded_through, "applied_rows": known + revision.new_rows}
+        spans.replace(revision.spans, **progress)
+    return table.read()
 
-    def unapplied(name: str, log: DataFrame) -> DataFrame:
-        return log.where(F.col("loaded_at") > timestamp(applied[name])) if name in applied else log
 
-    revision = Revision.of(spans.read(), unapplied("gps_log", gps), unapplied("can_log", can))
-    if afresh or revision.loaded_through:
-        revise_features(table, revision, gps, can, afresh)
-        spans.replace(revision.spans, applied_through=applied | revision.loaded_through, edition=edition)
+def refresh_stored_features(store: Store) -> DataFrame:
+    """Like :func:`refresh_features`, for the store's own logs, which know what was appended to them.
+
+    Only the appended folders and the shards that they touch are read, whatever the rows' ``loaded_at``.
+    After any other change to a log, the table is built afresh.
+    """
+    spans, table = store["chunk_features_spans"], store["chunk_features"]
+    logs = [store["gps_log"], store["can_log"]]
+    current = [log.snapshot() for log in logs]
+    if not all(snapshot.schema for snapshot in current):
+        raise LookupError(f"There are no logs in {store.root}")
+    applied = list(map(Table.snapshot_at, logs, spans.note("applied_versions", [])))
+    afresh = not applied or any(old.rewrites != new.rewrites for old, new in zip(applied, current))
+    if afresh:
+        applied = [Snapshot()] * len(logs)
+        spans.reset(SPANS_SCHEMA)
+    if applied != current:
+        revision = Revision.of(spans.read(), *map(Table.read_appended, logs, applied, current))
+        revise_features(table, revision, *(log.read_shards(revision.log_shards) for log in logs), afresh)
+        spans.replace(revision.spans, applied_versions=[snapshot.version for snapshot in current])
     return table.read()
 
 
@@ -78,7 +106,7 @@ def refresh_vectors(
 ) -> DataFrame:
     """Replace the ``outdated`` rows of the vector table, by default all, with the ``described`` chunks.
 
-    Only new and changed texts are encoded, and only months with a change are rewritten. Returns each
+    Only new and changed texts are encoded, and only folders with a change are rewritten. Returns each
     chunk's ``change``: inserted, deleted, reencoded or reused.
     """
     table = open_vectors(store, encoder)

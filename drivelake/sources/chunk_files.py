@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivelake.session import as_scratch_table, with_measures
-from drivelake.sources.files import count_files, write_files
+from drivelake.sources.files import Folder, empty_files, write_files
 from drivelake.sources.tagged_files import tagged_path, with_tags
 
 _TAGS = {"file_id": "bigint", "vehicle_id": "string"}
@@ -30,7 +30,7 @@ _OPENED = (
 
 def unpack_chunk_files(files: DataFrame, folder: str) -> None:
     """Write a table of chunk files out as a folder of tagged files."""
-    write_files(files, folder, tagged_path(list(_TAGS)))
+    write_files(files, folder, tagged_path(files.sparkSession, list(_TAGS)))
 
 
 def _open_file(content: pa.Buffer) -> tuple[list[str] | None, list[tuple], pa.StructArray]:
@@ -73,10 +73,8 @@ def read_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     opened = files.selectExpr("_metadata.file_path AS source", "content").mapInArrow(_open_files, _OPENED)
     opened, measured = with_measures(as_scratch_table, opened, files=F.count("*"))
-    if measured["files"] < count_files(files):
-        # Spark lists files of no bytes but does not scan them.
-        sources = pa.table({"source": [address.replace(":///", ":/", 1) for address in files.inputFiles()]})
-        opened = spark.createDataFrame(sources).join(opened, "source", "full")
+    if measured["files"] < Folder(spark, folder).size()[0]:
+        opened = opened.unionByName(as_scratch_table(empty_files(spark, folder)), allowMissingColumns=True)
     reason = """CASE WHEN chunk_id IS NULL THEN 'stray_name' WHEN columns IS NULL THEN 'unreadable'
                      WHEN size(fixes) = 0 THEN 'no_rows' END"""
     return (

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from drivelake.schemas import LOG_COLUMNS, SCHEMAS
 from drivelake.session import scratch_folder
-from drivelake.sources.table import Layout, Table
+from drivelake.sources.files import Folder
+from drivelake.sources.table import CompanionTable, Layout, Table
 
+# On one machine, tables that change a little at a time split each partition into this many vehicle buckets.
+LOCAL_BUCKETS = 4
 
-def by_date(time: str, *order: str) -> Layout:
+
+def by_date(time: str, *order: str, buckets: int = 1) -> Layout:
     """A folder per calendar date of the expression ``time``, so that a date can be read and replaced alone."""
-    return Layout("log_date", f"CAST({time} AS DATE)", order=order)
+    return Layout("log_date", f"CAST({time} AS DATE)", order=order, buckets=buckets)
 
 
 # Several tasks share a busy date, four hours each, which also lets time filters skip files within it.
@@ -23,7 +27,9 @@ _CHUNK_ROWS = Layout(
     together=("vehicle_id", "chunk_id div 256", "IF(num_rows > 100000, spark_partition_id(), 0)"),
     order=("vehicle_id", "chunk_id", "ts"),
 )
-_VECTORS = Layout("start_month", "trunc(CAST(start_ts AS DATE), 'month')", order=("vehicle_id", "chunk_id"))
+_VECTORS = Layout(
+    "start_month", "trunc(CAST(start_ts AS DATE), 'month')", order=("vehicle_id", "chunk_id"), buckets=LOCAL_BUCKETS
+)
 
 # Tables that are not listed here are written as their rows come.
 LAYOUTS = {
@@ -36,16 +42,19 @@ LAYOUTS = {
     "brake_positions": _LOG,
     "merged_timeseries": by_date("date_from_unix_date(int(floor(sec / 86400)))", "vehicle_id", "sec"),
     "chunks/rows": _CHUNK_ROWS,
-    "chunk_features": by_date("start_ts", "vehicle_id", "start_ts"),
+    "chunk_features": by_date("start_ts", "vehicle_id", "start_ts", buckets=LOCAL_BUCKETS),
     "chunk_descriptions": Layout("shard", "shard"),
     "chunk_embeddings": _VECTORS,
     "chunk_embeddings_reencoded": _VECTORS,
     "cell_index": Layout("level", "level", together=("cell",), order=("cell",)),
     "cell_index_chunks": Layout(together=("shiftright(entry, 48)",), order=("entry",)),
-    "minute_signal_stats": by_date("minute_start", "vehicle_id", "minute_start"),
-    "sessions": by_date("start_ts", "vehicle_id", "start_ts"),
+    "minute_signal_stats": by_date("minute_start", "vehicle_id", "minute_start", buckets=LOCAL_BUCKETS),
+    "sessions": by_date("start_ts", "vehicle_id", "start_ts", buckets=LOCAL_BUCKETS),
 }
 
+# Each of these tables changes in the same step as another.
+_LEADERS = {"chunks/rows": "chunks/summaries"}
+
 DECLARED_TABLES = {
     "can_log": SCHEMAS["can_log"],
     "gps_log": SCHEMAS["gps_log"],
@@ -65,7 +74,16 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"))
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", LAYOUTS.get(name, Layout()))
+        where = (self.spark, f"{self.root}/{name}", LAYOUTS.get(name, Layout()))
+        return CompanionTable(*where, self[_LEADERS[name]]) if name in _LEADERS else Table(*where)
+
+    def table_names(self, inside: str = "") -> list[str]:
+        """The names of all tables that have been written."""
+        names = []
+        for child in Folder(self.spark, f"{self.root}/{inside}").names("[!_.]*"):
+            is_table = Folder(self.spark, f"{self.root}/{inside}{child}").names("{_versions,write=*}")
+            names += [f"{inside}{child}"] if is_table else self.table_names(f"{inside}{child}/")
+        return names
 
     def log(self, name: str) -> Table:
         """One of the two log tables. Any other name is refused, as it may come from a user."""

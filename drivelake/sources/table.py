@@ -8,8 +8,9 @@ queries that are still running. A table has one writer at a time.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from drivelake.operators.lookup import Lookup
-from drivelake.session import as_scratch_table, empty_frame, with_measures
+from drivelake.session import as_scratch_table, empty_frame, is_local, with_measures
 from drivelake.sources.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+BUCKETS_SETTING = "spark.drivelake.vehicleBuckets"
+CLUSTER_BUCKETS = 64
+MAX_BUCKETS = 256
+
+# The folders that this process has written. No others are ever removed.
+_OWN_WRITES: set[str] = set()
+
+
+def vehicle_bucket(count: int = MAX_BUCKETS) -> str:
+    """SQL for which of ``count`` buckets holds a row's vehicle."""
+    return f"pmod(xxhash64(vehicle_id), {count})"
+
+
+def shard(partition_value: str) -> Column:
+    """Names a partition and the finest bucket of a row's vehicle, for :meth:`Table.read_shards`."""
+    return F.expr(f"concat(coalesce(string({partition_value}), '{_NULL_PARTITION}'), '~', {vehicle_bucket()})")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -29,6 +47,9 @@ class Layout:
 
     There is a subfolder ``<partition>=<value>`` per ``partition_value``, a date or an integer. Rows
     that agree on ``together`` share a file unless it would grow too large, and files follow ``order``.
+
+    With ``buckets``, each partition is split further by vehicle, as in ``<value>~3of4``, so that a change to
+    one vehicle leaves most of the fleet alone. That many are used on one machine, more on a cluster.
     """
 
     partition: str | None = None
@@ -36,10 +57,24 @@ class Layout:
     together: Sequence[str] = ()
     order: Sequence[str] = ()
     shuffle: bool = True
+    buckets: int = 0
+
+    def _folder_value(self, spark: SparkSession) -> Column:
+        usual = self.buckets if is_local(spark) else CLUSTER_BUCKETS
+        count = int(spark.conf.get(BUCKETS_SETTING, str(usual))) if self.buckets else 1
+        if count < 1 or MAX_BUCKETS % count:
+            raise ValueError(f"{BUCKETS_SETTING} must be a power of two up to {MAX_BUCKETS}")
+        bucketed = f"concat(string({self.partition_value}), '~', {vehicle_bucket(count)}, 'of{count}')"
+        return F.expr(bucketed if count > 1 else self.partition_value)
+
+    def shard(self) -> Column:
+        """The :func:`shard` in which a row belongs."""
+        whole = F.expr(f"concat(coalesce(string({self.partition_value}), '{_NULL_PARTITION}'), '~0')")
+        return shard(self.partition_value) if self.buckets else whole
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and bring each file's rows to one task. Spark splits what is too much for one."""
-        keys = {self.partition: F.expr(self.partition_value)} if self.partition else {}
+        keys = {self.partition: self._folder_value(rows.sparkSession)} if self.partition else {}
         if self.together:
             keys["_together"] = F.xxhash64(*map(F.expr, self.together))
         keyed = rows.withColumns(keys)
@@ -81,13 +116,27 @@ class Table:
 
     def snapshot(self) -> Snapshot:
         """The current version; number 0 if the table does not exist."""
-        name = self._versions.last_name("[0-9]*.json")
-        return Snapshot(**json.loads(self._versions.read_text(name))) if name else Snapshot()
+        # Versions count up without gaps, so a few probes find the last where a listing would grow with age.
+        present, absent = 0, 1
+        while self._versions.has(_version_file(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._versions.has(_version_file(middle)) else (present, middle)
+        return self.snapshot_at(present)
+
+    def snapshot_at(self, version: int) -> Snapshot:
+        """An earlier version."""
+        return Snapshot(**json.loads(self._versions.read_text(_version_file(version)))) if version else Snapshot()
 
     def exists(self) -> bool:
         """True once the table has been declared or written."""
         return self.snapshot().schema is not None
 
+    def is_readable(self) -> bool:
+        """True if :meth:`read` has a version to show."""
+        return self._visible().schema is not None
+
     def note(self, name: str, default: Any = None) -> Any:
         """What a writer saved under ``name`` with the current version."""
         return self.snapshot().notes.get(name, default)
@@ -107,9 +156,18 @@ class Table:
         folders = [folder for folder in snapshot.folders if _partition_of(folder) in values]
         return self._scan(StructType.fromJson(snapshot.schema), folders)
 
-    def unshuffled(self) -> "Table":
+    def read_shards(self, shards: Collection[str]) -> DataFrame:
+        """The current rows of the folders that hold any of these values of :func:`shard`."""
+        snapshot = self._existing()
+        return self._scan(StructType.fromJson(snapshot.schema), _folders_holding(snapshot.folders, shards))
+
+    def read_appended(self, earlier: Snapshot, later: Snapshot) -> DataFrame:
+        """The rows that were added between two versions."""
+        return self._scan(StructType.fromJson(later.schema), sorted(set(later.folders) - set(earlier.folders)))
+
+    def unshuffled(self, **changes: Any) -> "Table":
         """The same table, written as the rows come. That suits small, frequent appends; :meth:`compact` tidies up."""
-        return Table(self.spark, self.path, Layout(self.layout.partition, self.layout.partition_value, shuffle=False))
+        return Table(self.spark, self.path, replace(self.layout, together=(), order=(), shuffle=False, **changes))
 
     def declare(self, schema: str | StructType) -> None:
         """Create the table, empty, unless it exists."""
@@ -149,7 +207,7 @@ class Table:
     ) -> DataFrame:
         """Drop the stored rows that share a key with ``rows`` or with ``removed``, and add ``rows``.
 
-        Keys are SQL expressions. Only the partitions of ``rows`` and ``removed`` are read and
+        Keys are SQL expressions. Only the folders of ``rows`` and ``removed`` are read and
         rewritten, so a row that moves to another partition must be in ``removed`` in its old form.
         Returns the added rows, which need no recomputing.
         """
@@ -162,17 +220,26 @@ class Table:
         changes = rows.withColumn("_added", F.lit(True))
         if removed is not None:
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        partition = f"coalesce(string({self.layout.partition_value}), '{_NULL_PARTITION}')"
-        changes, measured = with_measures(as_scratch_table, changes, partitions=F.expr(f"collect_set({partition})"))
-        touched = set(measured["partitions"])
-        folders = [folder for folder in base.folders if _partition_of(folder) not in touched]
-        if touched:
-            survivors = _without_keys_of(self._scan(schema, sorted(set(base.folders) - set(folders))), changes, keys)
+        changes, measured = with_measures(as_scratch_table, changes, shards=F.collect_set(self.layout.shard()))
+        touched = _folders_holding(base.folders, measured["shards"])
+        folders = _without(base.folders, touched)
+        if measured["shards"]:
+            survivors = _without_keys_of(self._scan(schema, touched), changes, keys)
             merged = survivors.unionByName(changes.where("_added"), allowMissingColumns=True)
             folders += self.stage(merged.select(schema.names)).folders
         self.publish(base, schema, folders, base.notes | notes)
         return changes.where("_added").select(rows.columns)
 
+    def delete_rows(self, unwanted: Column) -> None:
+        """Rewrite the folders that have a row for which ``unwanted`` is true, without those rows."""
+        base, visible = self.snapshot(), self._existing()
+        schema = StructType.fromJson(visible.schema)
+        folder = F.regexp_extract(F.input_file_name(), r"/(write=w\w+(/[^/]+=[^/]+)?)/[^/]+$", 1)
+        holding = self._scan(schema, visible.folders, unwanted).select(folder).distinct().collect()
+        touched = [name for (name,) in holding]
+        kept = self.stage(self._scan(schema, touched, ~unwanted.eqNullSafe(True))).folders if touched else []
+        self.publish(base, schema, _without(visible.folders, touched) + kept, visible.notes)
+
     def drop_partitions(self, values: Collection[str]) -> None:
         """Take whole partitions out of the table, without reading or writing a row."""
         base = self._existing()
@@ -191,6 +258,7 @@ class Table:
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows without making them part of the table yet; :meth:`publish` does that."""
         name, partition = f"write=w{uuid.uuid4().hex}", self.layout.partition
+        _OWN_WRITES.add(f"{self.path}/{name}")
 
         def write(distributed: DataFrame) -> None:
             self.layout.sort(distributed).write.parquet(f"{self.path}/{name}", partitionBy=partition)
@@ -214,20 +282,33 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written output, which a retention job may remove once no job is running."""
-        used, unused = set(self.snapshot().folders), []
+        used, unused = {*self.snapshot().folders, *self._visible().folders}, []
         for name in Folder(self.spark, self.path).names("write=*"):
             children = [f"{name}/{child}" for child in Folder(self.spark, f"{self.path}/{name}").names("*=*")]
             unused += children if used.intersection(children) else [name]
         return [f"{self.path}/{folder}" for folder in unused if folder not in used]
 
+    def remove_own_unused_folders(self) -> list[str]:
+        """Remove the :meth:`unused_folders` that this process wrote itself, and return the others."""
+        others = []
+        for folder in self.unused_folders():
+            if {folder, folder.rpartition("/")[0]} & _OWN_WRITES:
+                Folder(self.spark, folder).remove()
+            else:
+                others.append(folder)
+        return others
+
+    def _visible(self) -> Snapshot:
+        return self.snapshot()
+
     def _existing(self) -> Snapshot:
-        snapshot = self.snapshot()
+        snapshot = self._visible()
         if snapshot.schema is None:
             raise LookupError(f"There is no table at {self.path}")
         return snapshot
 
     def _save(self, snapshot: Snapshot) -> None:
-        self._versions.publish_text(f"{snapshot.version:010d}.json", json.dumps(asdict(snapshot)))
+        self._versions.publish_text(_version_file(snapshot.version), json.dumps(asdict(snapshot)))
 
     def _scan(self, schema: StructType, folders: Collection[str], where: Column | None = None) -> DataFrame:
         stored = StructType(list(schema))
@@ -238,11 +319,54 @@ class Table:
             rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         else:
             rows = empty_frame(self.spark, stored)
+        if self.layout.buckets and where is not None:
+            rows = rows.withColumn(self.layout.partition, F.substring_index(self.layout.partition, "~", 1))
         return (rows if where is None else rows.where(where)).select(schema.names)
 
 
+class CompanionTable(Table):
+    """A table that changes in the same step as its ``leader``.
+
+    A writer gives both the same note ``edition`` and publishes the companion first. Readers see the
+    companion's last version of the leader's edition, so a crash in between shows them nothing new.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, leader: Table):
+        super().__init__(spark, path, layout)
+        self._leader = leader
+
+    def _visible(self) -> Snapshot:
+        edition, snapshot = self._leader.note("edition"), self.snapshot()
+        while snapshot.version and snapshot.notes.get("edition") != edition:
+            snapshot = self.snapshot_at(snapshot.version - 1)
+        return snapshot
+
+
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2] if "/" in folder else _NULL_PARTITION
+    return folder.rpartition("=")[2].partition("~")[0] if "/" in folder else _NULL_PARTITION
+
+
+def _without(folders: Sequence[str], unwanted: Collection[str]) -> list[str]:
+    unwanted = set(unwanted)
+    return [folder for folder in folders if folder not in unwanted]
+
+
+def _folders_holding(folders: Sequence[str], shards: Collection[str]) -> list[str]:
+    """The folders that hold any of the shards, into however many buckets each was split when written."""
+    buckets = defaultdict(set)
+    for name in shards:
+        partition, _, bucket = name.rpartition("~")
+        buckets[partition].add(int(bucket))
+
+    def holds_one(folder: str) -> bool:
+        own, count = map(int, (folder.partition("~")[2] or "0of1").split("of"))
+        return any(bucket % count == own for bucket in buckets[_partition_of(folder)])
+
+    return list(filter(holds_one, folders))
 
 
 def _without_keys_of(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ state cannot hold them. Each batch is appended to the stored logs, and the chunk
 are recomputed from there.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from drivelake.chunks.text import describe
 from drivelake.plans.refresh import open_vectors, refresh_vectors, revise_features
 from drivelake.search.encoders import Encoder
 from drivelake.session import side_by_side
-from drivelake.sources.store import Store
+from drivelake.sources.store import LOCAL_BUCKETS, Store
 from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, start
 
 _Revise = Callable[[Revision, DataFrame, DataFrame], None]
@@ -33,6 +34,7 @@ def _follow_logs(
     both = fixes.withColumn("is_fix", F.lit(True)).unionByName(readings, allowMissingColumns=True)
     spans = store[f"{job}_spans"]
     spans.declare(SPANS_SCHEMA)
+    gps_log, can_log = (store[name].unshuffled(buckets=LOCAL_BUCKETS) for name in ("gps_log", "can_log"))
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(spans):
@@ -42,11 +44,10 @@ def _follow_logs(
         revision, _, _ = side_by_side(
             store.spark,
             lambda: Revision.of(spans.read(), new_gps, new_can),
-            lambda: batch.append(store["gps_log"].unshuffled(), new_gps),
-            lambda: batch.append(store["can_log"].unshuffled(), new_can),
+            lambda: batch.append(gps_log, new_gps),
+            lambda: batch.append(can_log, new_can),
         )
-        needed = F.col("log_date").cast("date") >= F.lit(revision.first_date).cast("date")
-        revise(revision, store["gps_log"].read(needed), store["can_log"].read(needed))
+        revise(revision, gps_log.read_shards(revision.log_shards), can_log.read_shards(revision.log_shards))
         batch.replace(spans, revision.spans)
 
     return [start(store, job, both, apply, trigger)]
@@ -68,7 +69,8 @@ def maintain_vectors(
     table = open_vectors(store, encoder)
 
     def revise(revision: Revision, all_gps: DataFrame, all_can: DataFrame) -> None:
-        stored = table.read()
+        # Vectors are stored by month, under the date of its first day.
+        stored = table.read_shards({re.sub(r"\d\d~", "01~", name) for name in revision.chunk_shards})
         described = describe(revision.summaries(all_gps, all_can, stored))
         refresh_vectors(store, described, encoder, revision.outdated(stored))
 

@@ -24,7 +24,8 @@ def ingest_files(
     """Append every new recorder file under ``folder`` to its log. A faulty one is quarantined; the rest go on."""
 
     def load(form: recorder.RecorderFormat, batch: Batch) -> None:
-        lines, quarantine = recorder.file_lines(batch.rows, form), store.quarantine(f"{form.log_name}_files")
+        lines = as_scratch_table(recorder.file_lines(batch.rows, form))
+        quarantine = store.quarantine(f"{form.log_name}_files")
         rejected = as_scratch_table(recorder.rejected_files(lines, form))
         side_by_side(
             store.spark,

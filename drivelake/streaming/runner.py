@@ -3,8 +3,7 @@
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 MAX_BATCH_BYTES = 64 << 30
 
+_DELIVERY = "[0-9]" * 10 + "-*"
 _STARTING = threading.Lock()
 
 
@@ -32,11 +32,12 @@ def file_reader(spark: SparkSession, max_batch_bytes: int | None = MAX_BATCH_BYT
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which Parquet files of a declared schema arrive."""
+    """A folder into which Parquet files of a declared schema arrive; with ``only``, just some deliveries of it."""
 
     spark: SparkSession
     folder: str
     schema: str
+    only: Sequence[str] | None = None
 
     def stream(self, in_order: bool = False) -> DataFrame:
         """The rows as they arrive.
@@ -46,18 +47,40 @@ class Feed:
         """
         Folder(self.spark, self.folder).create()
         reader = file_reader(self.spark, None if in_order else MAX_BATCH_BYTES)
-        return reader.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
+        path = self.folder if self.only is None else f"{self.folder}/{{{','.join(self.only) or '_none'}}}"
+        return reader.schema(self.schema).parquet(path, recursiveFileLookup=True)
 
     def prepare(self, rows: DataFrame) -> Callable[[], None]:
         """Write rows where streams cannot see them yet. Calling the result delivers them all at once."""
-        name = uuid.uuid4().hex
+        name, folder = uuid.uuid4().hex, Folder(self.spark, self.folder)
         rows.write.parquet(f"{self.folder}/_{name}")
-        return partial(Folder(self.spark, self.folder).publish, f"_{name}", name)
+
+        def publish() -> None:
+            last = folder.last_name(_DELIVERY) or "0"
+            folder.publish(f"_{name}", f"{int(last.partition('-')[0]) + 1:010d}-{name}")
+
+        return publish
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows to the feed, all at once."""
         self.prepare(rows)()
 
+    def next_batch(self, after: str) -> tuple[list[str], bool]:
+        """The deliveries after the named one that fill a batch, at least one, and whether more are waiting.
+
+        Files that came in any other way than :meth:`deliver` have no known order, so nothing can wait then.
+        """
+        folder, taken, size = Folder(self.spark, self.folder), [], 0
+        deliveries, visible = folder.names(_DELIVERY), folder.names("[!_.]*")
+        if deliveries != visible:
+            return visible, False
+        for name in (name for name in deliveries if name > after):
+            size += Folder(self.spark, f"{self.folder}/{name}").size()[1]
+            if taken and size > MAX_BATCH_BYTES:
+                return taken, True
+            taken.append(name)
+        return taken, False
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -111,20 +134,25 @@ def start(
 
 
 def start_stateful(
-    store: Store, table_name: str, stream: DataFrame, trigger: Trigger, keys: Sequence[str] = (), keep: str = "true"
+    store: Store,
+    table_name: str,
+    stream: DataFrame,
+    trigger: Trigger,
+    keys: Sequence[str] = (),
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Write the rows of a stateful stream that satisfy ``keep`` to a table: as upserts by ``keys``, else appended."""
+    """Write what ``finish`` makes of a stateful stream's rows to a table: as upserts by ``keys``, else appended."""
     table = store[table_name]
-    table.declare(stream.schema)
+    table.declare(finish(empty_frame(store.spark, stream.schema)).schema)
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(table):
             # Spark's own state only moves on when the batch is computed.
             batch.rows.write.format("noop").mode("append").save()
         elif keys:
-            batch.upsert(table, batch.rows.where(keep), keys)
+            batch.upsert(table, finish(batch.rows), keys)
         else:
-            batch.append(table, batch.rows.where(keep))
+            batch.append(table.unshuffled(), finish(batch.rows))
 
     return start(store, table_name, stream, apply, trigger, "update" if keys else "append")
 
@@ -138,3 +166,18 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def work_off_backlog(store: Store, job: str, feeds: Sequence[Feed], run: Callable[..., list[StreamingQuery]]) -> None:
+    """Before a job on ordered feeds starts, let it catch up in batches of whole deliveries, but for the last.
+
+    ``run`` starts the job on the given feeds, to end when it has caught up.
+    """
+    progress = store[f"_streams/{job}_backlog"]
+    while True:
+        done = progress.note("deliveries", [""] * len(feeds))
+        batches, more = zip(*map(Feed.next_batch, feeds, done))
+        if not any(more):
+            return
+        wait_for(run(*(replace(feed, only=names) for feed, names in zip(feeds, batches))))
+        progress.annotate(deliveries=[max([last, *names]) for last, names in zip(done, batches)])

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from drivelake.analytics.tracks import TRIP_GAP_S
 from drivelake.functions.numeric import finite_or_null
 from drivelake.functions.telemetry import has_key
-from drivelake.functions.time import epoch_second
+from drivelake.functions.time import calendar_date, epoch_second
 from drivelake.operators.timeline import merge_spans
-from drivelake.session import checkpointed
+from drivelake.session import checkpointed, with_measures
 from drivelake.sources.store import Store
+from drivelake.sources.table import MAX_BUCKETS, shard, vehicle_bucket
 from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, start
 
 _SCHEMA = (
@@ -38,23 +39,42 @@ def _pieces_of(gps: DataFrame, max_gap_s: int) -> DataFrame:
     ).drop("slot")
 
 
+def _shards_in_reach(arrived: DataFrame, max_gap_s: int, longest_days: list[int]) -> list[str]:
+    """The shards in which a session must begin to come near the arrived spans: a few hundred per date at most."""
+    earliest = f"date(start_ts - INTERVAL {max_gap_s} SECONDS) - array{tuple(longest_days)}[{vehicle_bucket()}]"
+    days = f"explode(sequence({earliest}, date(end_ts + INTERVAL {max_gap_s} SECONDS))) AS day"
+    return [name for (name,) in arrived.selectExpr("vehicle_id", days).select(shard("day")).distinct().collect()]
+
+
 def maintain_sessions(
     store: Store, gps: Feed, trigger: Trigger = UNTIL_CAUGHT_UP, max_gap_s: int = TRIP_GAP_S
 ) -> list[StreamingQuery]:
-    """Keep ``sessions`` current: a batch's fixes absorb the stored sessions within ``max_gap_s`` of them."""
+    """Keep ``sessions`` current: a batch's fixes absorb the stored sessions within ``max_gap_s`` of them.
+
+    Sessions are stored by the date on which they begin. The table notes how many midnights the longest
+    session of each vehicle bucket has crossed, so a batch looks back no further than that.
+    """
     table = store["sessions"]
     table.declare(_SCHEMA)
 
     def apply(batch: Batch) -> None:
-        arrived = checkpointed(_pieces_of(batch.rows, max_gap_s))
-        reach = arrived.groupBy(F.col("vehicle_id").alias("vehicle")).agg(
+        if not batch.is_new_to(table):
+            return
+        arrived, longest_days = checkpointed(_pieces_of(batch.rows, max_gap_s)), table.note("days", [0] * MAX_BUCKETS)
+        reach = arrived.groupBy(F.col("vehicle_id").alias("vehicle"), calendar_date("start_ts").alias("day")).agg(
             F.expr(f"min(start_ts) - INTERVAL {max_gap_s} SECONDS AS earliest"),
             F.expr(f"max(end_ts) + INTERVAL {max_gap_s} SECONDS AS latest"),
         )
         in_reach = F.expr("vehicle_id = vehicle AND end_ts >= earliest AND start_ts <= latest")
-        near = table.read().join(reach, in_reach, "semi")
-        merged = merge_spans(near.union(arrived), ["vehicle_id"], max_gap_s, _MERGES)
-        batch.upsert(table, merged, ["vehicle_id", "start_ts"], removed=near)
+        near = table.read_shards(_shards_in_reach(arrived, max_gap_s, longest_days)).join(reach, in_reach, "semi")
+        merged, measured = with_measures(
+            checkpointed,
+            merge_spans(near.union(arrived), ["vehicle_id"], max_gap_s, _MERGES),
+            lengths=F.expr(f"collect_set(datediff(end_ts, start_ts) * {MAX_BUCKETS}L + {vehicle_bucket()})"),
+        )
+        for days, bucket in (divmod(length, MAX_BUCKETS) for length in measured["lengths"]):
+            longest_days[bucket] = max(longest_days[bucket], days)
+        table.upsert(merged, ["vehicle_id", "start_ts"], near, days=longest_days, **batch.note)
 
     return [start(store, "sessions", gps.stream(), apply, trigger)]
 

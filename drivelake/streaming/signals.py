@@ -4,6 +4,8 @@ Two of them use only rows that arrive within an hour. If the feed is in the orde
 such a row is never more than an hour behind the newest one, so the watermark drops nothing by itself.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from drivelake.functions.geo import has_position
 from drivelake.functions.telemetry import finite_value, has_key, is_reading
 from drivelake.functions.time import epoch_micros, epoch_second, event_time, from_event_time
+from drivelake.operators.multiset import collapse_repeats, expand_repeats
 from drivelake.sources.store import Store
-from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, start, start_stateful
+from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, start, start_stateful, work_off_backlog
 
 MAX_DELAY_S = 3600
 HARD_BRAKE = 0.3
@@ -41,8 +44,7 @@ def latest_signals(store: Store, can: Feed, trigger: Trigger = UNTIL_CAUGHT_UP)
     return [start_stateful(store, "latest_signals", latest, trigger, keys)]
 
 
-def minute_statistics(store: Store, can: Feed, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-    """Keep per-minute statistics in ``minute_signal_stats``, open minutes included; quarantine the other rows."""
+def _start_statistics(store: Store, can: Feed, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     reason = F.when(is_reading() & _is_on_time(), None).when(is_reading(), "not_on_time").otherwise("invalid")
     rows = can.stream(in_order=True).withColumn("reason", reason)
     statistics = (
@@ -70,15 +72,15 @@ def minute_statistics(store: Store, can: Feed, trigger: Trigger = UNTIL_CAUGHT_U
     ]
 
 
-def brake_positions(
+def minute_statistics(store: Store, can: Feed, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+    """Keep per-minute statistics in ``minute_signal_stats``, open minutes included; quarantine the other rows."""
+    work_off_backlog(store, "minute_signal_stats", [can], lambda part: _start_statistics(store, part))
+    return _start_statistics(store, can, trigger)
+
+
+def _start_join(
     store: Store, gps: Feed, can: Feed, clock: Feed, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> list[StreamingQuery]:
-    """Append to ``brake_positions`` each hard brake reading with the fixes of the second before it.
-
-    A reading without a fix is written once no fix can come any more. Rows tell the time while they
-    flow; when a feed falls silent or ends, the ``clock`` feed (``CLOCK_SCHEMA``) releases what is left.
-    The join key includes a slot of a few seconds, so a busy vehicle's state is never searched whole.
-    """
     # Both sides get the same ticks, under a slot that no row has. They meet each other and are dropped.
     ticks = clock.stream().select(
         F.lit("").alias("vehicle_id"),
@@ -86,24 +88,46 @@ def brake_positions(
         event_time(epoch_micros("delivered_through")).alias("instant"),
     )
 
-    def side(feed: Feed, wanted: Column, slot: Column) -> DataFrame:
+    def side(feed: Feed, wanted: Column, slot: Column, *values: str) -> DataFrame:
         rows = feed.stream(in_order=True).where(has_key() & wanted & _is_on_time())
+        rows = collapse_repeats(rows.select("vehicle_id", "ts", *values))
         timed = rows.withColumn("instant", event_time(epoch_micros())).withColumn("slot", slot)
         return timed.unionByName(ticks, allowMissingColumns=True).withWatermark("instant", _WATERMARK)
 
     # Only a fix in the last second of its slot can also meet a reading of the next one.
     own_slot, last_slot = (F.floor((epoch_second() + ahead) / _JOIN_SLOT_S) for ahead in (0, 1))
-    brakes = side(can, finite_value("brake") >= HARD_BRAKE, own_slot)
-    fixes = side(gps, has_position(), F.explode(F.sequence(own_slot, last_slot)))
+    brakes = side(can, finite_value("brake") >= HARD_BRAKE, own_slot, "value")
+    fixes = side(gps, has_position(), F.explode(F.sequence(own_slot, last_slot)), "lat", "lon", "speed")
     just_before = F.expr(
         "brake.vehicle_id = fix.vehicle_id AND brake.slot = fix.slot"
         " AND fix.instant > brake.instant - INTERVAL 1 SECOND AND fix.instant <= brake.instant"
     )
     joined = brakes.alias("brake").join(fixes.alias("fix"), just_before, "left")
     positions = joined.selectExpr(
-        "brake.vehicle_id", "brake.ts", "brake.value AS brake", "fix.ts AS fix_ts", "fix.lat", "fix.lon", "fix.speed"
+        *("brake.vehicle_id", "brake.ts", "brake.value AS brake", "fix.ts AS fix_ts", "lat", "lon", "speed"),
+        "brake.copies * coalesce(fix.copies, 1) AS copies",
     )
-    return [start_stateful(store, "brake_positions", positions, trigger, keep="ts IS NOT NULL")]
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return expand_repeats(rows.where("ts IS NOT NULL"))
+
+    return [start_stateful(store, "brake_positions", positions, trigger, finish=finish)]
+
+
+def brake_positions(
+    store: Store, gps: Feed, can: Feed, clock: Feed, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> list[StreamingQuery]:
+    """Append to ``brake_positions`` each hard brake reading with the fixes of the second before it.
+
+    A reading without a fix is written once no fix can come any more. Rows tell the time while they
+    flow; when a feed falls silent or ends, the ``clock`` feed (``CLOCK_SCHEMA``) releases what is left.
+    The join key includes a slot of a few seconds, so a busy vehicle's state is never searched whole.
+    Repeats of a row go through the join as a count, and become rows again only when they are written.
+    """
+    # The clock speaks of all deliveries, so it must not be heard while some are held back.
+    silent = replace(clock, only=())
+    work_off_backlog(store, "brake_positions", [gps, can], lambda *parts: _start_join(store, *parts, silent))
+    return _start_join(store, gps, can, clock, trigger)
 
 
 def end_feeds(clock: Feed) -> None:

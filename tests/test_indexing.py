@@ -84,6 +84,19 @@ def test_a_chunk_build_that_dies_midway_changes_neither_table(spark, store, monk
     assert store["chunks/summaries"].read().count() == 18 and store["chunks/rows"].read().count() == 108
 
 
+@pytest.mark.parametrize("table", ["chunks/rows", "chunks/summaries"])
+def test_catalog_and_previews_agree_after_a_crash_at_either_publish(spark, store, table):
+    def vehicles():
+        return [set(tuples(store[name].read(), "vehicle_id")) for name in ("chunks/summaries", "chunks/rows")]
+
+    indexing.build_chunks(store, *fleet(spark, vehicles="a"))
+    with crashing_before_publish(table):
+        indexing.build_chunks(store, *fleet(spark, vehicles="z"))
+    assert vehicles() == [{("a",)}, {("a",)}]
+    indexing.build_chunks(store, *fleet(spark, vehicles="z"))
+    assert vehicles() == [{("z",)}, {("z",)}]
+
+
 def test_a_chunk_swollen_by_copies_is_written_whole_by_several_tasks(spark, store, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     gps, can = fleet(spark, [0, 60], "a")
@@ -118,10 +131,10 @@ def test_unusable_chunk_files_are_quarantined_and_write_no_index(store, tmp_path
     # Deliberately misnamed, cut off and empty.
     sound = parquet_bytes(speed=[1.0])
     files = {"chunk_1_old.parquet": sound, "chunk_2.parquet": sound[:50], "chunk_3.parquet": parquet_bytes(other=[])}
-    folder = write_folder(tmp_path / "in 100%", {**files, "chunk_4.parquet": b""})
+    folder = write_folder(tmp_path / "in 100%", {**files, "chunk_4.parquet": b"", "a/b/file_id=7~chunk_5.parquet": b""})
     assert indexing.embed_chunk_files(store, folder, PhraseEncoder()) == 0
-    reasons = tuples(store.quarantine("chunk_files").read(), "reason")
-    assert reasons == [("no_rows",), ("stray_name",), ("unreadable",), ("unreadable",)]
+    reasons = tuples(store.quarantine("chunk_files").read(), "reason", "file_id")
+    assert reasons == [("no_rows", None), ("stray_name", None), ("unreadable", 7), *[("unreadable", None)] * 2]
     assert not store["chunk_embeddings"].exists()
 
 
@@ -189,6 +202,17 @@ def test_a_feature_refresh_leaves_other_vehicles_and_earlier_days_alone(spark, s
     assert store["chunk_features"].snapshot() == after
 
 
+@pytest.mark.parametrize(
+    "run", [refresh.refresh_stored_features, lambda store: refresh.refresh_features(store, *store.read_logs())]
+)
+def test_rows_appended_with_an_old_arrival_time_are_applied(spark, store, run):
+    store.declare()
+    for vehicle, loaded in (("a", 500), ("b", 500), ("c", 0)):
+        store["gps_log"].append(frame(spark, "gps_log", [fix(second, vehicle, loaded=loaded) for second in (0, 60)]))
+        features = run(store)
+    assert tuples(features, "vehicle_id", "chunk_id") == [("a", 0), ("b", 0), ("c", 0)]
+
+
 def test_a_failed_stage_stops_the_later_ones(store, tmp_path):
     with pytest.raises(FileNotFoundError):
         workflow.run_stages(store, write_folder(tmp_path / "in", {}), TokenCountEncoder())

@@ -1,15 +1,20 @@
 """Streams that get late rows, die between two writes and are started again."""
 
+from unittest import mock
+
 import pytest
 
 from drivelake.chunks.features import chunk_summaries
 from drivelake.chunks.grid import ChunkGrid
 from drivelake.schemas import SCHEMAS
+from drivelake.sources.table import BUCKETS_SETTING, Table
 from drivelake.streaming import chunks, ingest, runner, search, sessions, signals
 from drivelake.streaming.runner import Feed, wait_for
 from tests.encoders import letter_model
 from tests.support import assert_same_rows, at, crashing_before_publish, fix, frame, reading, tuples, write_folder
 
+DAY = 86400
+
 
 @pytest.fixture
 def gps(spark, tmp_path) -> Feed:
@@ -75,6 +80,41 @@ def test_features_follow_a_late_fix_that_moves_the_grid(spark, store, gps, can):
     assert_same_rows(store["chunk_features"].read(), chunk_summaries(ChunkGrid.of(fixes), fixes, readings))
 
 
+def folders_touched(job) -> set[str]:
+    """Run the job, and name the dates and buckets that it read or wrote in any table."""
+    scan, publish, touched = Table._scan, Table.publish, set()
+
+    def scanning(table, schema, folders, where=None):
+        touched.update(folders)
+        return scan(table, schema, folders, where)
+
+    def publishing(table, base, schema, folders, notes):
+        touched.update(set(folders) ^ set(base.folders))
+        publish(table, base, schema, folders, notes)
+
+    with mock.patch.object(Table, "_scan", scanning), mock.patch.object(Table, "publish", publishing):
+        wait_for(job())
+    return {folder.rpartition("=")[2] for folder in touched if "/" in folder}
+
+
+def test_an_unset_clock_touches_only_the_dates_and_bucket_of_its_vehicle(spark, store, gps, can, setting):
+    def job():
+        return chunks.maintain_features(store, gps, can)
+
+    setting(BUCKETS_SETTING, 256)
+    drives = [("car", 0), ("van", 0), ("van", 5 * DAY), ("van", 9 * DAY - 30)]
+    send(gps, *(fix(start + second, vehicle) for vehicle, start in drives for second in (0, 60, 120)))
+    send(can, reading(9 * DAY + 10, vehicle="van"))
+    wait_for(job())
+    send(gps, fix(-16_066 * DAY + 7, loaded=0))
+    dates, buckets = zip(*(name.split("~") for name in folders_touched(job)))
+    assert set(dates) == {"1980-01-06", "2024-01-01"} and len(set(buckets)) == 1
+    send(gps, fix(7 * DAY, "van"))
+    wait_for(job())
+    fixes, readings = store.read_logs()
+    assert_same_rows(store["chunk_features"].read(), chunk_summaries(ChunkGrid.of(fixes), fixes, readings))
+
+
 def test_only_new_and_renumbered_chunks_are_encoded(store, gps, can, tmp_path):
     journal = tmp_path / "encoded.txt"
 
@@ -99,6 +139,15 @@ def test_a_late_fix_merges_two_sessions(store, gps):
     assert tuples(sessions.read_sessions(store)) == expected
 
 
+def test_a_batch_reaches_a_session_of_several_days_but_no_unrelated_ones(store, gps, setting):
+    setting(BUCKETS_SETTING, 256)
+    send(gps, *map(fix, range(9 * DAY, 11 * DAY + 1000, 300)), fix(0), fix(11 * DAY, "van"))
+    wait_for(sessions.maintain_sessions(store, gps))
+    send(gps, fix(11 * DAY + 1200))
+    assert [name[:10] for name in folders_touched(lambda: sessions.maintain_sessions(store, gps))] == ["2024-01-10"]
+    assert tuples(sessions.read_sessions(store), "fixes") == [(1,), (1,), (581,)]
+
+
 def test_an_older_reading_counts_but_never_replaces(store, can):
     send(can, reading(10, value=1.0), reading(10, "brake"))
     wait_for(signals.latest_signals(store, can))
@@ -152,6 +201,19 @@ def test_a_brake_reading_waits_for_its_fix_and_is_released_at_the_end(spark, sto
     ]
 
 
+def test_a_backlog_is_joined_delivery_by_delivery_and_repeats_stay_out_of_the_state(
+    spark, store, gps, can, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
+    clock = Feed(spark, f"{tmp_path}/clock", signals.CLOCK_SCHEMA)
+    for day in range(3):
+        send(can, *[reading(day * DAY, "brake", 0.5)] * 3000)
+        send(gps, *[fix(day * DAY, speed=None)] * 2)
+    assert state_rows(lambda: signals.brake_positions(store, gps, can, clock)) == 2
+    assert store["_streams/brake_positions_backlog"].snapshot().version == 2
+    assert tuples(store["brake_positions"].read().groupBy("fix_ts").count()) == [(at(n * DAY), 6000) for n in range(3)]
+
+
 def test_a_new_chunk_displaces_the_last_of_an_answer(spark, store, tmp_path):
     def vector(slope: float) -> list[float]:
         return [1.0, slope] + [0.0] * 382
