@@ -17,7 +17,18 @@ from drivelake import queries
 from drivelake.chunks.grid import CHUNK_SECONDS
 from drivelake.functions.json import json_record, to_json
 from drivelake.logs.excerpts import DEFAULT_LIMIT, DEFAULT_LOG, MAX_LIMIT
-from drivelake.plans import cleaning, indexing, ingest, refresh, resumable, retention, serving, workflow
+from drivelake.plans import (
+    cleaning,
+    erasure,
+    exports,
+    indexing,
+    ingest,
+    refresh,
+    resumable,
+    retention,
+    serving,
+    workflow,
+)
 from drivelake.schemas import LOG_COLUMNS, SCHEMAS
 from drivelake.search.encoders import encoder_named
 from drivelake.search.exact import DEFAULT_TOP_K
@@ -104,8 +115,7 @@ def _cells(store: Store) -> Result:
 
 def _refresh(store: Store) -> Result:
     """Bring the chunk feature table up to date with the stored logs."""
-    rewrites = [store[name].snapshot().rewrites for name in LOG_COLUMNS]
-    return {"chunks": refresh.refresh_features(store, *store.read_logs(), edition=str(rewrites)).count()}
+    return {"chunks": refresh.refresh_stored_features(store).count()}
 
 
 def _clean(store: Store) -> Result:
@@ -153,6 +163,25 @@ def _expire(store: Store, keep_from: date) -> Result:
     return retention.expire_logs(store, keep_from)
 
 
+def _erase(store: Store, vehicles: list[str]) -> Result:
+    """Take vehicles out of every table, and list the superseded folders that must still be deleted."""
+    return [{"still_to_delete": folder} for folder in erasure.erase_vehicles(store, vehicles)]
+
+
+def _export(store: Store, kind: str, folder: str, requests: str | None) -> Result:
+    """Write the catalog, or the answers to a table of requests, as one JSON file each."""
+    if kind == "catalog":
+        return exports.export_catalogs(store, folder).drop("body")
+    if not requests:
+        raise ValueError(f"Exporting {kind} documents needs --requests")
+    asked = store.spark.read.schema(SCHEMAS[f"{kind}_requests"]).parquet(requests)
+    if kind == "chunk":
+        return exports.export_previews(store, asked, folder).drop("body")
+    if kind == "search":
+        return exports.export_searches(store, asked, store["chunk_embeddings"].read(), folder).drop("body")
+    return exports.export_logs({name: store[name].read() for name in LOG_COLUMNS}, asked, folder).drop("body")
+
+
 def _compact(store: Store, table: str) -> Result:
     """Merge a table's small files."""
     return {"rows": store[table].compact()}
@@ -229,8 +258,14 @@ def _add_asking_commands(commands: _Commands) -> None:
     logs.add_argument("--end", help="the latest time, in ISO 8601")
     logs.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help=f"how many rows to return, up to {MAX_LIMIT}")
 
+    export = commands.add(_export)
+    export.add_argument("kind", choices=["catalog", "chunk", "search", "log"])
+    export.add_argument("folder", help="a new folder for the documents")
+    export.add_argument("--requests", metavar="TABLE", help="a Parquet table of requests of that kind")
+
 
 def _add_upkeep_commands(commands: _Commands) -> None:
+    commands.add(_erase).add_argument("vehicles", nargs="+", help="their exact ids")
     commands.add(_refresh)
     commands.add(_clean)
     commands.add(_expire).add_argument("keep_from", type=date.fromisoformat, help="the first date to keep")

@@ -109,17 +109,21 @@ def build_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return store["chunks/rows"].read().select(*features.CHUNK_ROW_COLUMNS)
 
 
+def store_with_chunk_names(gps: DataFrame) -> Store:
+    """A new store with just the summaries of a GPS log's chunks, as listing them needs no more."""
+    store = Store.scratch(gps.sparkSession)
+    store.declare()
+    store["chunks/summaries"].replace(features.chunk_summaries(ChunkGrid.of(gps), gps, store["can_log"].read()))
+    return store
+
+
 def list_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored chunks by name. Only the summaries of the GPS log's chunks are stored, as names need no more.
+    """Store the chunks, and list them by name.
 
     One row per chunk: ``chunk_file``, its ``position`` among the vehicle's names in text order, and the
     vehicle's ``chunk_count``.
     """
-    store = Store.scratch(spark)
-    store.declare()
-    gps, no_readings = read_table(spark, data_dir, "gps_log"), store["can_log"].read()
-    store["chunks/summaries"].replace(features.chunk_summaries(ChunkGrid.of(gps), gps, no_readings))
-    return serving.list_chunks(store)
+    return serving.list_chunks(store_with_chunk_names(read_table(spark, data_dir, "gps_log")))
 
 
 def preview_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from drivelake.chunks.grid import ChunkGrid
 from drivelake.logs import excerpts
-from drivelake.plans import serving
+from drivelake.plans import exports, indexing, serving
+from drivelake.queries.chunking import store_with_chunk_names
 from drivelake.schemas import LOG_COLUMNS
 from drivelake.search import exact
 from drivelake.session import scratch_folder
-from drivelake.sources.dataset import read_table
+from drivelake.sources.dataset import read_logs, read_table
 from drivelake.sources.store import Store
 
 
@@ -39,7 +40,37 @@ def export_log_json(spark: SparkSession, data_dir: str) -> DataFrame:
     ``table``, ``count`` and ``data``.
     """
     logs = {name: read_table(spark, data_dir, name) for name in LOG_COLUMNS}
-    return serving.export_log_json(logs, read_table(spark, data_dir, "log_requests"), scratch_folder(spark, "json"))
+    return exports.export_logs(logs, read_table(spark, data_dir, "log_requests"), scratch_folder(spark, "json"))
+
+
+def export_preview_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the chunks, and write each requested preview as a JSON file with the statistics of all its signals.
+
+    One row per document as read back: the chunk, its ``total_rows``, its number of ``signals`` and the ``body``.
+    Requests for unknown chunks go to the quarantine.
+    """
+    store = Store.scratch(spark)
+    indexing.build_chunks(store, *read_logs(spark, data_dir))
+    return exports.export_previews(store, read_table(spark, data_dir, "chunk_requests"), scratch_folder(spark, "json"))
+
+
+def export_search_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the answer to each similarity search as a JSON file of ranked chunks.
+
+    One row per document as read back: ``top_k``, ``result_count`` and the ``body``. A request without a text, with
+    an unusable vector or with a ``top_k`` outside 1 to 50 goes to the quarantine.
+    """
+    requests, archive = read_table(spark, data_dir, "search_requests"), read_table(spark, data_dir, "chunk_vectors")
+    return exports.export_searches(Store.scratch(spark), requests, archive, scratch_folder(spark, "json"))
+
+
+def export_catalog_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the chunks, and write each vehicle's list of them as a JSON file.
+
+    One row per document as read back: ``chunk_count`` and the ``body``, with all the names in text order.
+    """
+    store = store_with_chunk_names(read_table(spark, data_dir, "gps_log"))
+    return exports.export_catalogs(store, scratch_folder(spark, "json"))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
