@@ -148,7 +148,7 @@ def _requested(accepted: DataFrame) -> tuple[Column, int]:
         return after & (F.col("ts") <= timestamp(end)) if end else after
 
     def of(scopes: list[str]) -> Column:
-        return F.lit(True) if _WHOLE_FLEET in scopes else F.col("vehicle_id").isin(scopes)
+        return F.col("vehicle_id").isin(scopes) if all(scopes) else F.lit(True)
 
     ranges = hull(accepted, "scope")
     if not ranges:
