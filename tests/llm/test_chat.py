@@ -1,3 +1,5 @@
+"""All chat turns here are made up."""
+
 import random
 from collections import defaultdict
 

@@ -1,3 +1,5 @@
+"""All repositories and notices here are made up."""
+
 from collections import Counter
 
 from drivelake.llm import joins

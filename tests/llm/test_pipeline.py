@@ -1,3 +1,5 @@
+"""The documents are made up, and the junk among them is corrupted on purpose."""
+
 import pytest
 
 import corpus_pipeline

@@ -1,3 +1,5 @@
+"""All URLs, labels and rules here are made up."""
+
 import random
 from collections import Counter
 
