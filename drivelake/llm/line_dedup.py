@@ -109,20 +109,22 @@ def _texts_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _letter_profiles(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Two summaries of each line's letters. An edit changes two bits of ``parity`` and two ``tallies`` at most.
+    """Summaries of each line's letters, which a few edits cannot change much.
 
-    There is a tally for each of ``2 * max_edits + 1`` shares of the alphabet, so lines within reach of
-    each other agree in at least one.
+    An edit changes at most two bits of ``parity``, four of ``pair_parity`` and two ``tallies``. There is a tally
+    for each of ``2 * max_edits + 1`` shares of the alphabet, so lines within reach agree in at least one.
     """
     shares = 2 * max_edits + 1
-    letters = texts.select("digest", F.explode(F.split("line", "")).alias("letter"))
     tallies = [F.expr(f"sum(IF(code % {shares} = {share}, hash(code), 0))") for share in range(shares)]
     profiles = (
-        letters.select("digest", F.ascii("letter").alias("code"))
+        texts.select("digest", once(letters=F.split("line", "")))
+        .select("digest", "letters", F.posexplode("letters").alias("at", "letter"))
+        .selectExpr("digest", "ascii(letter) AS code", "ascii(get(letters, at - 1)) AS previous")
         .groupBy("digest")
         .agg(
             F.count("*").alias("length"),
             F.expr("bit_xor(shiftleft(1L, code % 61))").alias("parity"),
+            F.expr("bit_xor(shiftleft(1L, hash(previous, code) & 63))").alias("pair_parity"),
             F.array(*tallies).alias("tallies"),
         )
     )
@@ -136,7 +138,7 @@ def _tiled(entries: DataFrame, profiles: DataFrame) -> tuple[DataFrame, int]:
     """
     by_tally = F.transform("tallies", lambda tally, share: F.xxhash64("key", share, tally))
     keys = F.when(F.col("entries") > TILE_LINES, by_tally).otherwise(F.array("key"))
-    columns = ["digest", "indexed", "place", "length", "parity"]
+    columns = ["digest", "indexed", "place", "length", "parity", "pair_parity"]
     refined = as_scratch_table(entries.join(profiles, "digest").select(F.explode(keys).alias("key"), *columns))
     sizes = refined.groupBy("key").agg(
         F.count("*").alias("entries"), F.ceil(F.count_if("indexed") / TILE_LINES).alias("tiles")
@@ -154,7 +156,8 @@ def _matches(probes: DataFrame, index: DataFrame, tiles: range, texts: DataFrame
     plausible = F.expr(
         f"""this.key = other.key AND this.tile = other.tile AND other.place < this.place
         AND abs(this.length - other.length) <= {max_edits}
-        AND bit_count(this.parity ^ other.parity) <= {2 * max_edits}"""
+        AND bit_count(this.parity ^ other.parity) <= {2 * max_edits}
+        AND bit_count(this.pair_parity ^ other.pair_parity) <= {4 * max_edits}"""
     )
     return (
         probing.alias("this")
