@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.llm.joins import KeySummary
-from drivelake.session import as_scratch_table, with_measures
+from drivelake.session import as_scratch_table
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,19 +15,16 @@ def components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
-    edges, progress = with_measures(as_scratch_table, edges.distinct(), moved=F.count("*") > 0)
-    while progress["moved"]:
-        both_ways = edges.selectExpr("inline(array(struct(node, root), struct(root AS node, root)))")
-        targets = both_ways.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("degree"))
-        least = KeySummary(targets, "node", "degree")
-        hooked = least.join(edges, spread_by="root").selectExpr(
-            "IF(root = least, node, root) AS source", "least AS node", "root != least AS moved"
+    while True:
+        edges = as_scratch_table(edges.distinct())
+        targets = (
+            edges.selectExpr("inline(array(struct(node, root), struct(root AS node, root)))")
+            .groupBy("node")
+            .agg(F.min("root").alias("least"), F.count("*").alias("degree"))
         )
-        jumped = (
-            least.join(hooked, spread_by="source")
-            .selectExpr("source AS node", "least AS root", "moved OR least != node AS moved")
-            .groupBy("node", "root")
-            .agg(F.max("moved").alias("moved"))
-        )
-        edges, progress = with_measures(as_scratch_table, jumped, moved=F.max("moved"))
-    return edges.select("node", "root")
+        # In a finished star, a node that points to another has no further link.
+        least = KeySummary(targets, "node", "degree", unfinished=F.expr("count_if(least != node AND degree > 1)"))
+        if not least.measured["unfinished"]:
+            return edges
+        hooked = least.join(edges, "root").selectExpr("IF(root = least, node, root) AS source", "least AS node")
+        edges = least.join(hooked, "source").selectExpr("source AS node", "least AS root")

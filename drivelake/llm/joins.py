@@ -36,13 +36,14 @@ class KeySummary:
     """An aggregate with one row per key, stored once and joined back to the rows that it counts.
 
     Its column ``count`` says how many rows have each key, so busy keys are known exactly, and each is
-    salted over as many tasks as it needs.
+    salted over as many tasks as it needs. Further aggregates over the table can be ``measured`` as it is stored.
     """
 
-    def __init__(self, table: DataFrame, key: str, count: str):
-        self.table, measured = with_measures(as_scratch_table, table, rows=F.sum(count), largest=F.max(count))
-        self.key, self.largest = key, measured["largest"] or 0
-        self._per_salt = max(MIN_ROWS_PER_SALT, -(-(measured["rows"] or 0) // MAX_BUSY_KEYS))
+    def __init__(self, table: DataFrame, key: str, count: str, **measures: Column):
+        measures |= {"rows": F.sum(count), "largest": F.max(count)}
+        self.table, self.measured = with_measures(as_scratch_table, table, **measures)
+        self.key, self.largest = key, self.measured["largest"] or 0
+        self._per_salt = max(MIN_ROWS_PER_SALT, -(-(self.measured["rows"] or 0) // MAX_BUSY_KEYS))
         self._salts = F.greatest(F.ceil(F.col(count) / self._per_salt), F.lit(1))
 
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
