@@ -72,15 +72,16 @@ def _relevance(blocks: list[SparseRows], block_levels: list[np.ndarray], shares:
 
 
 def fit_ordinal(
-    blocks: list[SparseRows], levels: np.ndarray, width: int, penalty: float
+    blocks: list[SparseRows], levels: np.ndarray, width: int, penalty: float, selective: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and the rising thresholds that best explain each row's level, counted from 0.
 
     The rows come in blocks, which keeps the working memory small. Every level up to the highest must
     occur. Thresholds stay ordered because the gaps between them are fitted as logarithms.
 
-    ``penalty`` is the ridge penalty against the summed log-likelihood. It is far heavier for features
-    that say little alone, or thousands of rare ones would memorise the examples and drown the few that matter.
+    ``penalty`` is the ridge penalty against the summed log-likelihood. If ``selective``, it is far heavier
+    for features that say little alone. In long rows, thousands of rare ones would otherwise memorise the
+    examples and drown the few that matter.
     """
     shares = np.bincount(levels) / max(len(levels), 1)
     share_below = np.cumsum(shares)[:-1]
@@ -88,7 +89,7 @@ def fit_ordinal(
         return np.zeros(width), np.empty(0)
     prior = np.log(share_below / (1 - share_below))
     borders = np.cumsum([len(block.sizes) for block in blocks])[:-1]
-    scale = _relevance(blocks, np.split(levels, borders), shares, width)
+    scale = _relevance(blocks, np.split(levels, borders), shares, width) if selective else 1.0
 
     def thresholds_at(point: np.ndarray) -> np.ndarray:
         return np.cumsum(np.concatenate([point[width : width + 1], np.exp(point[width + 1 :])]))

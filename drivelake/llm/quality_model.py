@@ -114,7 +114,7 @@ def fit_quality_model(
         SparseRows(features.value_lengths().to_numpy(), features.flatten().to_numpy(), values.flatten().to_numpy())
         for _, features, values in (batch.columns for batch in examples.to_batches() if len(batch))
     ]
-    weights, thresholds = fit_ordinal(blocks, levels, WIDTH, penalty)
+    weights, thresholds = fit_ordinal(blocks, levels, WIDTH, penalty, selective=True)
     return QualityModel(grades, thresholds, weights)
 
 
