@@ -17,6 +17,7 @@ TURN_START = "### "
 ROLE_END = ": "
 TURN_END = "</turn>\n"
 
+_PAGE_CHARS = 2048
 _ESCAPED_IN_TEXTS = r"\\|#(?=##)|<(?=/turn>)"
 _ESCAPED_IN_ROLES = rf"{_ESCAPED_IN_TEXTS}|:(?= )"
 
@@ -42,9 +43,15 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under a loss mask, unescaped and in order."""
-    return F.transform(
-        loss_spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["stop"] - span["start"]))
-    )
+
+    def text_at(span: Column, pages: Column) -> Column:
+        first, last = (F.floor(span[end] / _PAGE_CHARS).cast("int") for end in ("start", "stop"))
+        nearby = F.concat_ws("", F.slice(pages, first + 1, last - first + 1))
+        return unescape(F.substring(nearby, span["start"] % _PAGE_CHARS + 1, span["stop"] - span["start"]))
+
+    # A substring counts from the start of its text, so a long conversation is first cut into pages.
+    pages = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    return let(pages, lambda cut: F.transform(loss_spans, lambda span: text_at(span, cut)))
 
 
 def format_conversations(

@@ -11,6 +11,8 @@ import pyarrow as pa
 
 from drivelake.llm.buffers import TextBuffer, offsets_of, scramble, tally, unrolled, window_hashes
 
+_ARRIVALS_AT_ONCE = 1 << 18
+
 
 class Shingles(NamedTuple):
     """The distinct shingles of some texts, text after text: their hashes and weights, and how many each text has."""
@@ -56,7 +58,7 @@ def sketches(shingles: Shingles, registers: int) -> np.ndarray:
     hashes, weights, owners = shingles.hashes, shingles.weights, np.repeat(np.arange(texts), shingles.sizes)
     clocks, drawn = np.zeros(len(hashes)), 0
     while len(hashes):
-        draws = 1 + drawn // 2
+        draws = 1 + min(drawn // 2, _ARRIVALS_AT_ONCE // len(hashes))
         waits, targets, leaves = arrivals(hashes, np.arange(drawn, drawn + draws), registers)
         waits[:, 0] += clocks
         elapsed = np.cumsum(waits, axis=1) if draws > 1 else waits

@@ -56,7 +56,7 @@ def test_the_template(spark):
 
 
 def test_nulls_orphans_circles_and_repeats(spark):
-    long_text = prose(0, 100_000)
+    long_text = prose(0, 100_000).replace("a", "😀")
     rows = [(None, 1, None, None, None, None), (None, 2, 1, "assistant", long_text, float("nan"))]
     rows += [(1, 1, 99, "user", "orphan", 0.0), (1, 2, 1, "assistant", "", 0.0), (1, None, 2, "user", "no id", 9.0)]
     rows += [(2, 1, 2, "user", "a", 1.0), (2, 2, 3, "user", "b", 1.0), (2, 3, 1, "user", "c", 1.0)]

@@ -60,6 +60,12 @@ def test_stopping_early_changes_no_register():
         assert sketches(shingles, 16)[0].tolist() == leaves.ravel()[firsts].tolist()
 
 
+def test_a_sketch_does_not_depend_on_the_texts_beside_it():
+    texts = [prose(0, 9), *map(str, range(3000))]
+    alone, among_many = (sketches(weighted_shingles(pa.array(some), 5), 240)[0] for some in (texts[:1], texts))
+    assert alone.tolist() == among_many.tolist()
+
+
 def test_components_of_a_chain_a_star_and_random_links(spark, monkeypatch):
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 16)
     chance = random.Random(0)
