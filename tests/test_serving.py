@@ -132,6 +132,17 @@ def test_a_refresh_follows_appends_and_notices_a_replaced_log(spark, run, store)
     assert run("refresh", store.root) == [{"chunks": 1}]
 
 
+def test_documents_are_exported_and_a_vehicle_erased_from_the_command_line(spark, run, store, tmp_path):
+    store.declare()
+    store["gps_log"].append(frame(spark, "gps_log", [fix(n, name) for name in ("car", "van") for n in (0, 60)]))
+    frame(spark, "chunk_requests", [(7, "van", 0)]).write.parquet(f"{tmp_path}/asked")
+    run("chunk", store.root)
+    assert run("erase", store.root, "car") == []
+    assert run("export", store.root, "catalog", tmp_path / "a") == [{"vehicle_id": "van", "chunk_count": 1}]
+    (preview,) = run("export", store.root, "chunk", tmp_path / "b", "--requests", tmp_path / "asked")
+    assert preview["total_rows"] == 1 and (tmp_path / "b" / "7.json").exists()
+
+
 def test_a_stream_runs_from_the_command_line(spark, run, store, tmp_path):
     folder = write_folder(tmp_path / "in", {"gps.csv": "lat\n1\n2\n"})
     assert run("stream", store.root, "ingest", folder) == []
