@@ -9,8 +9,10 @@ only the entries from the edit to the end of its piece.
 
 import base64
 import math
+import struct
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import regex
@@ -18,7 +20,10 @@ import regex
 # How the GPT-2 family splits text into pieces, which are encoded separately.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 1 << 18
+ID_BYTES = 4
+
+_MEMO_ENTRIES = 600_000
+_LONGEST_SHARED_PREFIX = 64
 
 
 @dataclass(frozen=True)
@@ -58,7 +63,8 @@ class PrefixEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.ranks = vocabulary.ranks
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.split = regex.compile(vocabulary.pattern).findall
+        # Releasing the interpreter lock for every match would cost more than the match.
+        self.split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
         self._endings = {token[start:] for token in self.ranks for start in range(len(token))}
         self._history = Memo(self._merge_history)
         self._compatible = Memo(self._stay_apart)
@@ -95,19 +101,21 @@ class PrefixEncoder:
             else:
                 right_stage += 1
 
+    def last_token(self, piece: bytes, stop: int, token_before: Callable[[int], int]) -> tuple[int, int]:
+        """The start and id of the last token of ``piece[:stop]``, given those of the shorter prefixes."""
+        start = stop - 1
+        while start and piece[start - 1 : stop] in self._endings:
+            start -= 1
+        while True:
+            rank = self.ranks.get(piece[start:stop])
+            if rank is not None and self._compatible[token_before(start) if start else None, rank]:
+                return start, rank
+            start += 1
+
     def extend(self, table: list[int], piece: bytes) -> list[int]:
         """Complete, in place, the table of a prefix of ``piece``."""
-        ranks, endings, compatible = self.ranks, self._endings, self._compatible
         for stop in range(len(table) + 1, len(piece) + 1):
-            start = stop - 1
-            while start and piece[start - 1 : stop] in endings:
-                start -= 1
-            while True:
-                rank = ranks.get(piece[start:stop])
-                if rank is not None and compatible[table[start - 1] if start else None, rank]:
-                    break
-                start += 1
-            table.append(rank)
+            table.append(self.last_token(piece, stop, lambda start: table[start - 1])[1])
         return table
 
     def read(self, table: Sequence[int], piece: bytes) -> list[int]:
@@ -146,3 +154,36 @@ class PrefixEncoder:
             new_table += entries
             ids += self.read(entries, piece)
         return edited, new_table, ids
+
+
+class SharedPrefixes(dict):
+    """One prefix table for all the pieces that a task meets: a new word mostly appends to a known one.
+
+    It maps bytes to their ids as little-endian 32-bit integers, so an entry ends with its last token.
+    Like a :class:`Memo`, it starts afresh when it is full.
+    """
+
+    def __init__(self, encoder: PrefixEncoder):
+        self._encoder = encoder
+        # Tokens that no merging leads to stand only for a whole piece. Most vocabularies have none.
+        self._whole_only = {}
+
+    def __missing__(self, prefix: bytes) -> bytes:
+        if len(prefix) > _LONGEST_SHARED_PREFIX:
+            ids = self._encoder.read(self._encoder.extend([], prefix), prefix)
+            return struct.pack(f"<{len(ids)}I", *ids)
+        start, rank = self._encoder.last_token(
+            prefix, len(prefix), lambda stop: int.from_bytes(self[prefix[:stop]][-ID_BYTES:], "little")
+        )
+        packed = (self[prefix[:start]] if start else b"") + rank.to_bytes(ID_BYTES, "little")
+        if start and prefix in self._encoder.ranks:
+            self._whole_only[packed] = self._encoder.ranks[prefix].to_bytes(ID_BYTES, "little")
+        if len(self) >= _MEMO_ENTRIES:
+            self.clear()
+        self[prefix] = packed
+        return packed
+
+    def encode(self, text: str) -> bytes:
+        """The packed ids of a whole text."""
+        pieces = list(map(self.__getitem__, map(str.encode, self._encoder.split(text))))
+        return b"".join(map(self._whole_only.get, pieces, pieces) if self._whole_only else pieces)

@@ -1,9 +1,8 @@
 """Encoding a corpus into byte-level BPE tokens, decoding it, and re-encoding documents after edits.
 
-These jobs need no shuffle. The vocabulary is broadcast, and each task remembers the pieces it has met.
+These jobs need no shuffle. The vocabulary is broadcast, and each task remembers the prefixes it has met.
 """
 
-import struct
 from functools import cached_property
 
 import numpy as np
@@ -12,33 +11,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.llm.bpe import Memo, PrefixEncoder, Vocabulary
+from drivelake.llm.bpe import ID_BYTES, PrefixEncoder, SharedPrefixes, Vocabulary
 from drivelake.llm.buffers import as_lists, as_struct, in_slices
 from drivelake.llm.documents import whole_text, with_fields
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
-_ID_BYTES = 4
-_LONGEST_REMEMBERED_PIECE = 64
-
 
 def _unpacked(packed: list[bytes]) -> pa.Array:
-    sizes = np.array([len(ids) // _ID_BYTES for ids in packed])
+    sizes = np.array([len(ids) // ID_BYTES for ids in packed])
     return as_lists(np.frombuffer(b"".join(packed), "<i4"), sizes)
 
 
-class _PieceMemo(Memo):
-    """Long pieces seldom come again, and would make the memo's size unbounded."""
-
-    def __missing__(self, piece: str) -> bytes:
-        return self._function(piece) if len(piece) > _LONGEST_REMEMBERED_PIECE else super().__missing__(piece)
-
-
 class _Codec:
     """What a task does with its batches. The lookup tables are built in the task, on first use."""
 
     def __init__(self, rows: DataFrame, vocabulary: Vocabulary):
-        if sum(len(token) + _ID_BYTES for token in vocabulary.ranks) > MAX_VOCABULARY_BYTES:
+        if sum(len(token) + ID_BYTES for token in vocabulary.ranks) > MAX_VOCABULARY_BYTES:
             raise ValueError("The vocabulary is too large to send to every task")
         self._shared = rows.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.pattern))
 
@@ -47,13 +36,8 @@ class _Codec:
         return PrefixEncoder(Vocabulary(*self._shared.value))
 
     @cached_property
-    def _packed_pieces(self) -> Memo:
-        def pack(piece: str) -> bytes:
-            raw = piece.encode()
-            ids = self._encoder.read(self._encoder.extend([], raw), raw)
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        return _PieceMemo(pack)
+    def _prefixes(self) -> SharedPrefixes:
+        return SharedPrefixes(self._encoder)
 
     @cached_property
     def _bytes_by_id(self) -> pa.Array:
@@ -61,8 +45,7 @@ class _Codec:
         return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
     def encode(self, texts: pa.Array, packed: bool) -> pa.Array:
-        split, ids_of = self._encoder.split, self._packed_pieces.__getitem__
-        encoded = [b"".join(map(ids_of, split(text))) for text in texts.to_pylist()]
+        encoded = list(map(self._prefixes.encode, texts.to_pylist()))
         return pa.array(encoded, pa.binary()) if packed else _unpacked(encoded)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
@@ -89,7 +72,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, packed: bool = Fal
     """
     codec = _Codec(docs, vocabulary)
     encode = in_slices(lambda texts: codec.encode(texts, packed), "BINARY" if packed else "ARRAY<INT>")
-    count = F.length("token_ids") / _ID_BYTES if packed else F.size("token_ids")
+    count = F.length("token_ids") / ID_BYTES if packed else F.size("token_ids")
     return docs.withColumn("token_ids", encode(whole_text())).withColumn("n_tokens", count.cast("long"))
 
 
