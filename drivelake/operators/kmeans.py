@@ -1,9 +1,9 @@
 """K-means with many restarts for the price of one.
 
 A single run, as MLlib makes, often ends in a poor local optimum, and every restart would read the
-table dozens of times. Here all restarts share each pass over the rows, and the one with the least cost
-on all rows wins. Their seeds come from k-means|| (Bahmani et al., VLDB 2012), which draws from all rows
-in favour of the badly served, so that even a handful of far outliers is found.
+table dozens of times. Here the restarts share each pass over the rows, and after each the half with the
+greater cost on all rows drops out. Their seeds come from k-means|| (Bahmani et al., VLDB 2012), which
+draws from all rows in favour of the badly served, so that even a handful of far outliers is found.
 """
 
 from collections.abc import Callable, Sequence
@@ -143,8 +143,8 @@ def fit_clusters(
     """Split rows into ``k`` non-empty clusters, or one per distinct point if there are fewer.
 
     ``prepare`` maps a matrix of the array ``column`` to the points to cluster. A run has settled when at
-    most one row in two hundred is nearer to another cluster's mean than to its own. If none does within
-    ``MAX_PASSES``, that is an error.
+    most one row in two hundred is nearer to another cluster's mean than to its own. If the best has not
+    within ``MAX_PASSES``, that is an error.
     """
 
     def starting_at(centres: np.ndarray) -> Clusters:
@@ -156,26 +156,27 @@ def fit_clusters(
     (cells,) = _one_pass(rows, [starting_at(candidates)])
     cells, random = cells[cells[:, -2] > 0], np.random.default_rng(seed)
     middles, k = cells[:, :-2] / cells[:, -2:-1], min(k, len(cells))
-    runs, settled = [starting_at(_spread_seeds(middles, cells[:, -2], k, random)) for _ in range(RESTARTS)], []
+    runs = [starting_at(_spread_seeds(middles, cells[:, -2], k, random)) for _ in range(RESTARTS)]
+
+    def advanced(run: Clusters, totals: np.ndarray) -> Clusters:
+        """The run after one more pass: itself, if it has settled."""
+        totals = totals[totals[:, -2] > 0]
+        sizes, moved, means = totals[:, -2], totals[:, -1].sum(), totals[:, :-2] / totals[:, -2:-1]
+        if len(means) < k:
+            # A cluster ran empty: the worst served candidate founds a new one.
+            while len(means) < k:
+                means = np.vstack([means, middles[_squared_distances(middles, means).argmax()]])
+            return starting_at(means)
+        if run.explained is not None and moved <= SETTLED_SHARE * sizes.sum():
+            return run
+        return Clusters(column, prepare, run.means, means, sizes @ np.square(means).sum(axis=1))
+
     for _ in range(MAX_PASSES):
-        passed, runs = zip(runs, _one_pass(rows, runs)), []
-        for run, totals in passed:
-            totals = totals[totals[:, -2] > 0]
-            sizes, moved, means = totals[:, -2], totals[:, -1].sum(), totals[:, :-2] / totals[:, -2:-1]
-            if len(means) < k:
-                # A cluster ran empty: the worst served candidate founds a new one.
-                while len(means) < k:
-                    means = np.vstack([means, middles[_squared_distances(middles, means).argmax()]])
-                runs.append(starting_at(means))
-            elif run.explained is not None and moved <= SETTLED_SHARE * sizes.sum():
-                settled.append(run)
-            else:
-                runs.append(Clusters(column, prepare, run.means, means, sizes @ np.square(means).sum(axis=1)))
-        if not runs:
-            break
-    if not settled:
-        raise RuntimeError(f"No clustering settled within {MAX_PASSES} passes")
-    return max(settled, key=lambda run: run.explained)
+        ranked = sorted(map(advanced, runs, _one_pass(rows, runs)), key=lambda run: -(run.explained or 0))
+        if any(ranked[0] is run for run in runs):
+            return ranked[0]
+        runs = ranked[: (len(ranked) + 1) // 2]
+    raise RuntimeError(f"The clustering has not settled within {MAX_PASSES} passes")
 
 
 def renumber_clusters(assigned: DataFrame, clusters: Sequence[Row]) -> DataFrame:

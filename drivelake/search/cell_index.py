@@ -24,7 +24,7 @@ from drivelake.operators.matrices import to_lists, to_matrix, unit_rows
 from drivelake.operators.neighbours import MAX_TOP_K, Ranking, nearest, score_in_cells
 from drivelake.operators.ordering import top_rows
 from drivelake.schemas import VECTOR_SIZE
-from drivelake.session import as_scratch_table, checkpointed, with_measures
+from drivelake.session import as_scratch_table, checkpointed, side_by_side, with_measures
 from drivelake.sources.store import Store
 
 TARGET_RECALL = 0.98
@@ -131,7 +131,20 @@ class CellIndex:
         totals = F.min("chunk_id").alias("chunk_id"), F.count("*").alias("n")
         distinct, copied = usable.groupBy("fingerprint", "vector").agg(*totals), F.expr("count_if(n > 1)")
         distinct, measured = with_measures(as_scratch_table, distinct, count=F.count("*"), copied=copied)
-        members, count = distinct.selectExpr("0L AS cell", "chunk_id", "vector"), measured["count"]
+        members = distinct.selectExpr("0L AS cell", "chunk_id", "vector")
+        (tree, notes), copies = side_by_side(
+            self.store.spark,
+            partial(self._grow_tree, members, measured["count"]),
+            lambda: [_copies(usable, distinct)] if measured["copied"] else [],
+        )
+        entries = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            (part.withColumn("level", F.lit(level)) for level, part in enumerate(tree + copies)),
+        )
+        self.store["cell_index"].replace(entries, depth=len(tree) - 1, has_copies=bool(copies), **notes)
+
+    def _grow_tree(self, members: DataFrame, count: int) -> tuple[list[DataFrame], dict[str, int]]:
+        """The centres of each level and then the members in their cells; and how widely searches must probe."""
         # Sending a search to one more cell costs as much as scoring a thousand vectors, so cells grow early.
         cell_rows = min(self.cell_rows, max(math.isqrt(count) + 1, count // _FEW_CELLS))
         centres, members, largest = self._split_cells(members.withColumn("size", F.lit(count)), cell_rows, level=0)
@@ -148,13 +161,7 @@ class CellIndex:
 
         if len(levels) > 1 and len(truth):
             notes["member_beam"] = _beam_needed(top, levels[1:], members, trials, truth, member_probes)
-
-        parts = [*levels, members, *([_copies(usable, distinct)] if measured["copied"] else [])]
-        entries = reduce(
-            partial(DataFrame.unionByName, allowMissingColumns=True),
-            (part.withColumn("level", F.lit(level)) for level, part in enumerate(parts)),
-        )
-        self.store["cell_index"].replace(entries, depth=len(levels), has_copies=bool(measured["copied"]), **notes)
+        return [*levels, members], notes
 
     def _split_cells(self, members: DataFrame, cell_rows: int, level: int) -> tuple[DataFrame, DataFrame, int]:
         """Split every cell, whose members know its ``size``.
