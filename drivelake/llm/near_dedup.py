@@ -83,7 +83,7 @@ def _families(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     colliding = colliding.agg(F.sum("count").alias("centrality"), F.collect_list("group").alias("groups"))
     colliding = as_scratch_table(colliding.join(nodes, "node"))
     members = colliding.selectExpr("explode(groups) AS group", "node", "centrality", "sketch AS payload")
-    labels, more = link_similar(members, likeness.by_sketch)
+    labels, more = link_similar(as_scratch_table(members), likeness.by_sketch)
     roots = components(labels if more is None else labels.union(more))
     related = roots.selectExpr("explode(array(node, root)) AS node", "xxhash64(root) AS group").distinct()
     return as_scratch_table(colliding.drop("groups").join(related, "node"))
