@@ -235,4 +235,5 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
             F.coalesce(F.array_size(removed["near"]), F.lit(0)).cast("long").alias("n_near_lines"),
         )
 
-    return with_findings(docs, document_key(), as_scratch_table(removals), cleaned)
+    # Most documents of a crawl lose a line, so the texts must be shuffled; a hash join spares them the sort.
+    return with_findings(docs, document_key(), as_scratch_table(removals).hint("shuffle_hash"), cleaned)
