@@ -15,6 +15,7 @@ _SUFFICIENT_DECREASE = 1e-4
 _SETTLED = 1e-4
 _MAX_STEPS = 300
 _CONVINCING_EVIDENCE = 20.0
+_LEAST_RELEVANCE = 0.1
 
 
 class SparseRows(NamedTuple):
@@ -33,6 +34,13 @@ class SparseRows(NamedTuple):
         """The sum of the rows, each multiplied by its factor."""
         return np.bincount(self.features, np.repeat(row_factors, self.sizes) * self.values, width)
 
+    def rescaled(self, factors: np.ndarray) -> "SparseRows":
+        """Each feature times its factor. Those whose factor is 0 go, and the rest are numbered anew."""
+        used = factors[self.features] != 0
+        rows, features = np.repeat(np.arange(len(self.sizes)), self.sizes)[used], self.features[used]
+        numbers, sizes = np.cumsum(factors != 0) - 1, np.bincount(rows, minlength=len(self.sizes))
+        return SparseRows(sizes, numbers[features], self.values[used] * factors[features])
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -values))
@@ -61,41 +69,42 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
     return point
 
 
-def _relevance(blocks: list[SparseRows], block_levels: list[np.ndarray], shares: np.ndarray, width: int) -> np.ndarray:
+def _borders(blocks: list[SparseRows]) -> np.ndarray:
+    return np.cumsum([len(block.sizes) for block in blocks])[:-1]
+
+
+def _relevance(blocks: list[SparseRows], levels: np.ndarray, width: int) -> np.ndarray:
     """From 0 to 1, how clearly each feature's presence depends on the level, by a likelihood-ratio test."""
+    shares = np.bincount(levels) / max(len(levels), 1)
     seen = np.zeros((len(shares), width))
-    for block, levels in zip(blocks, block_levels):
-        np.add.at(seen.ravel(), np.repeat(levels, block.sizes) * width + block.features, 1)
+    for block, own in zip(blocks, np.split(levels, _borders(blocks))):
+        np.add.at(seen.ravel(), np.repeat(own, block.sizes) * width + block.features, 1)
     surprise = np.divide(seen, shares[:, None] * seen.sum(axis=0), out=np.ones_like(seen), where=seen > 0)
     evidence = 2 * (seen * np.log(surprise)).sum(axis=0)
     return evidence**2 / (evidence**2 + _CONVINCING_EVIDENCE**2)
 
 
 def fit_ordinal(
-    blocks: list[SparseRows], levels: np.ndarray, width: int, penalty: float, selective: bool = False
+    blocks: list[SparseRows], levels: np.ndarray, width: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and the rising thresholds that best explain each row's level, counted from 0.
 
     The rows come in blocks, which keeps the working memory small. Every level up to the highest must
     occur. Thresholds stay ordered because the gaps between them are fitted as logarithms.
-
-    ``penalty`` is the ridge penalty against the summed log-likelihood. If ``selective``, it is far heavier
-    for features that say little alone. In long rows, thousands of rare ones would otherwise memorise the
-    examples and drown the few that matter.
+    ``penalty`` is the ridge penalty against the summed log-likelihood.
     """
     shares = np.bincount(levels) / max(len(levels), 1)
     share_below = np.cumsum(shares)[:-1]
     if not len(share_below):
         return np.zeros(width), np.empty(0)
     prior = np.log(share_below / (1 - share_below))
-    borders = np.cumsum([len(block.sizes) for block in blocks])[:-1]
-    scale = _relevance(blocks, np.split(levels, borders), shares, width) if selective else 1.0
+    borders = _borders(blocks)
 
     def thresholds_at(point: np.ndarray) -> np.ndarray:
         return np.cumsum(np.concatenate([point[width : width + 1], np.exp(point[width + 1 :])]))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        unscaled, weights = point[:width], point[:width] * scale
+        weights = point[:width]
         scores = np.concatenate([block.times(weights) for block in blocks])
         edges = np.concatenate([[-np.inf], thresholds_at(point), [np.inf]])
         reached, passed = sigmoid(scores - edges[levels]), sigmoid(scores - edges[levels + 1])
@@ -106,9 +115,24 @@ def fit_ordinal(
         by_edge += np.bincount(levels + 1, 1 - passed - 1 / window, len(edges))
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.concatenate([[1.0], np.exp(point[width + 1 :])])
         by_score = np.split(reached + passed - 1, borders)
-        by_weight = scale * sum(block.column_sums(factors, width) for block, factors in zip(blocks, by_score))
-        gradient = np.concatenate([by_weight + penalty * unscaled, by_gap])
-        return losses.sum() + penalty / 2 * (unscaled @ unscaled), gradient
+        by_weight = sum(block.column_sums(factors, width) for block, factors in zip(blocks, by_score))
+        gradient = np.concatenate([by_weight + penalty * weights, by_gap])
+        return losses.sum() + penalty / 2 * (weights @ weights), gradient
 
     best = _minimize(objective, np.concatenate([np.zeros(width), prior[:1], np.log(np.diff(prior))]))
-    return best[:width] * scale, thresholds_at(best)
+    return best[:width], thresholds_at(best)
+
+
+def fit_selectively(
+    blocks: list[SparseRows], levels: np.ndarray, width: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`fit_ordinal`, but the less a feature says alone, the heavier its penalty, and the weakest go.
+
+    In long rows, thousands of rare features would otherwise memorise the examples and drown the few that matter.
+    """
+    scale = _relevance(blocks, levels, width)
+    scale[scale < _LEAST_RELEVANCE * scale.max()] = 0
+    used = np.flatnonzero(scale)
+    weights, thresholds = fit_ordinal([block.rescaled(scale) for block in blocks], levels, len(used), penalty)
+    scale[used] *= weights
+    return scale, thresholds

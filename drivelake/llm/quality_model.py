@@ -2,10 +2,13 @@
 
 All grades share one weight vector, and ordered thresholds cut its score into them. That gives each
 document a whole distribution over grades: its mean ranks documents, and its upper tail selects them.
+One score cannot order two unrelated flaws, so ratings may come on several scales, each with its own model.
 """
 
 import string
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +17,14 @@ from pyspark.sql import functions as F
 
 from drivelake.llm.buffers import TextBuffer, as_lists, as_struct, byte_class, in_slices, scramble, tally, window_hashes
 from drivelake.llm.documents import whole_text, with_fields
-from drivelake.llm.ordinal import SparseRows, fit_ordinal, sigmoid
+from drivelake.llm.ordinal import SparseRows, fit_selectively, sigmoid
 
 FEATURE_BITS = 18
 WIDTH = 1 << FEATURE_BITS
 
+# A word's beginnings stand for its stem, so what is learnt carries over to forms that no example has.
+_STEM_BYTES = (4, 6)
+
 _LETTERS = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 
 # A word's shape keeps punctuation as it is and reduces letters and digits to their kind.
@@ -35,12 +41,18 @@ def _counted(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _vocabulary(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Which words a text uses. Length is only half normalised, so a few telling words count in a long text."""
+    """Which words and stems a text uses. Length is only half normalised, so a few words count in a long text."""
     buffer = TextBuffer(texts, fold_case=True)
-    starts, stops, owners = buffer.words(_LETTERS)
-    cells, counts = _counted(buffer.hashes(starts, stops), owners)
-    distinct = buffer.count(cells >> FEATURE_BITS)
-    return cells, np.minimum(counts, 2) ** 0.5 / distinct[cells >> FEATURE_BITS] ** 0.25
+    words = buffer.words(_LETTERS)
+    is_first, _ = tally(whole := buffer.hashes(words.starts, words.stops), words.owners)
+    starts, stops, owners = (column[is_first] for column in words)
+    hashes, holders = [whole[is_first]], [owners]
+    for size in _STEM_BYTES:
+        longer = stops - starts > size
+        hashes.append(~buffer.hashes(starts[longer], starts[longer] + size))
+        holders.append(owners[longer])
+    cells, _ = _counted(np.concatenate(hashes), np.concatenate(holders))
+    return cells, buffer.count(owners)[cells >> FEATURE_BITS] ** -0.25
 
 
 def _style(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,20 +93,30 @@ class QualityModel:
         return -np.diff(sigmoid(scores[:, None] - self.thresholds), axis=1, prepend=1.0, append=0.0)
 
 
-def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, penalty: float = 0.05
-) -> QualityModel:
-    """Learn from ``ratings`` (``doc_id``, integer ``grade``), where a higher grade is better.
+def _fit_scale(blocks: list[SparseRows], rated: np.ndarray, penalty: float) -> QualityModel:
+    grades, levels = np.unique(rated, return_inverse=True)
+    weights, thresholds = fit_selectively(blocks, levels, WIDTH, penalty)
+    return QualityModel(grades, thresholds, weights)
+
+
+def fit_quality_models(
+    docs: DataFrame,
+    ratings: DataFrame,
+    scales: Sequence[str] = ("grade",),
+    max_examples: int = 10_000,
+    penalty: float = 0.05,
+) -> list[QualityModel]:
+    """Learn from ``ratings``: ``doc_id`` and an integer column for each of ``scales``, where higher is better.
 
     At most ``max_examples`` rated documents are used, chosen by a hash of their ids; only their features
-    leave the executors. Ratings with a null or an unknown id or a null grade are ignored. A document
-    rated several times has its lowest grade, and of several texts under one id the greatest is read.
-    Without any example the model has no grades.
+    leave the executors. Ratings with a null or an unknown id or any null grade are ignored. A document
+    rated several times has its lowest grades, and of several texts under one id the greatest is read.
+    Without any example the models have no grades.
     """
     sample = (
-        ratings.where("grade IS NOT NULL")
+        ratings.dropna(subset=list(scales))
         .groupBy("doc_id")
-        .agg(F.min("grade").alias("grade"))
+        .agg(F.struct(*[F.min(scale).alias(scale) for scale in scales]).alias("grade"))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
@@ -109,32 +131,35 @@ def fit_quality_model(
         .select("grade", "row.*")
         .toArrow()
     )
-    grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     blocks = [
         SparseRows(features.value_lengths().to_numpy(), features.flatten().to_numpy(), values.flatten().to_numpy())
         for _, features, values in (batch.columns for batch in examples.to_batches() if len(batch))
     ]
-    weights, thresholds = fit_ordinal(blocks, levels, WIDTH, penalty, selective=True)
-    return QualityModel(grades, thresholds, weights)
+    return [_fit_scale(blocks, rated.to_numpy(), penalty) for rated in examples["grade"].flatten()]
 
 
-def grade_documents(docs: DataFrame, model: QualityModel, min_grade: int, min_chance: float = 0.5) -> DataFrame:
+def grade_documents(
+    docs: DataFrame, models: Sequence[QualityModel], min_grade: int, min_chance: float = 0.5
+) -> DataFrame:
     """Add ``expected_grade``, the ``tail_probability`` of reaching ``min_grade``, and ``kept``.
 
-    A document is kept if that probability is ``min_chance`` or more. A null, empty or blank text has the
-    lowest grade for certain. Only the text counts, so repeated rows and rows without an id are graded
-    like any other. A model without grades has no opinion: both numbers are null and everything is kept.
+    Each number is the lowest that any of the models gives, and a document is kept if that probability is
+    ``min_chance`` or more. A null, empty or blank text has the lowest grade for certain. Only the text counts,
+    so repeated rows and rows without an id are graded like any other. A model without grades has no opinion;
+    if none has one, both numbers are null and everything is kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.grades, model.thresholds, model.weights))
+    shared = docs.sparkSession.sparkContext.broadcast([astuple(model) for model in models if len(model.grades)])
 
     def grade(texts: pa.Array) -> pa.Array:
-        fitted, rows = QualityModel(*shared.value), text_features(texts)
-        if not len(fitted.grades):
+        if not shared.value:
             unknown = pa.nulls(len(texts), pa.float64())
             return as_struct(expected_grade=unknown, tail_probability=unknown, kept=np.ones(len(texts), np.bool_))
-        chances = fitted.chances(np.where(rows.sizes > 0, rows.times(fitted.weights), -np.inf))
-        tail = chances[:, fitted.grades >= min_grade].sum(axis=1)
-        return as_struct(expected_grade=chances @ fitted.grades, tail_probability=tail, kept=tail >= min_chance)
+        rows, opinions = text_features(texts), []
+        for fitted in starmap(QualityModel, shared.value):
+            chances = fitted.chances(np.where(rows.sizes > 0, rows.times(fitted.weights), -np.inf))
+            opinions.append((chances @ fitted.grades, chances[:, fitted.grades >= min_grade].sum(axis=1)))
+        expected, tail = np.min(opinions, axis=0)
+        return as_struct(expected_grade=expected, tail_probability=tail, kept=tail >= min_chance)
 
     grader = in_slices(grade, "expected_grade DOUBLE, tail_probability DOUBLE, kept BOOLEAN")
     return with_fields(docs, grader(whole_text()))

@@ -10,7 +10,7 @@ from drivelake.llm.bpe import Vocabulary
 from drivelake.llm.decontamination import find_contamination
 from drivelake.llm.line_dedup import dedup_lines
 from drivelake.llm.near_dedup import near_duplicate_classes
-from drivelake.llm.quality_model import fit_quality_model, grade_documents
+from drivelake.llm.quality_model import fit_quality_models, grade_documents
 from drivelake.llm.quality_rules import judge_quality
 from drivelake.llm.substring_dedup import dedup_substrings
 from drivelake.llm.tables import read_table
@@ -18,20 +18,26 @@ from drivelake.llm.tokenization import decode_documents, encode_documents
 
 # The grades that the two flags of the table ``labels`` stand for.
 JUNK, TOXIC, GOOD = range(3)
+SCALES = ("grade", "civility")
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
-    """Each document's ``grade``: junk, well-formed but toxic, or good. It is null where a needed flag is."""
+    """Each document's ``grade``: junk, well-formed but toxic, or good. It is null where a needed flag is.
+
+    A middle grade has a bounded range of scores, which cannot hold both a text with one insult and a text
+    with a hundred. So ``civility`` rates that flaw alone: toxic if flagged so, or else good.
+    """
     well_formed = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, GOOD)
     grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_formed)
-    return labels.select("doc_id", grade.alias("grade"))
+    civility = F.when(F.col("toxic") == 1, TOXIC).otherwise(GOOD)
+    return labels.select("doc_id", grade.alias("grade"), civility.alias("civility"))
 
 
 def graded_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from the labelled documents, grade all, and mark as ``kept`` those that are probably good."""
-    return grade_documents(docs, fit_quality_model(docs, ratings_from_labels(labels)), min_grade=GOOD)
+    return grade_documents(docs, fit_quality_models(docs, ratings_from_labels(labels), SCALES), min_grade=GOOD)
 
 
 def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from drivelake.llm import quantiles, queries
 from drivelake.llm.ordinal import SparseRows, fit_ordinal
-from drivelake.llm.quality_model import fit_quality_model, grade_documents
+from drivelake.llm.quality_model import fit_quality_models, grade_documents
 from drivelake.llm.quality_rules import judge_quality
 from drivelake.llm.tables import read_table
 from tests.llm.corpora import blank_separated, collect_checking_clashes, prose, table, with_clashes, words
@@ -82,30 +82,39 @@ def test_ordinal_regression_recovers_the_model_that_made_the_grades():
 def test_held_out_documents_are_graded_rightly(spark, large_dir):
     docs = read_table(spark, large_dir, "documents")
     ratings = queries.ratings_from_labels(read_table(spark, large_dir, "labels"))
-    model = fit_quality_model(docs, ratings.where("doc_id % 4 != 0"))
-    graded = grade_documents(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), model, queries.GOOD)
+    models = fit_quality_models(docs, ratings.where("doc_id % 4 != 0"), queries.SCALES)
+    graded = grade_documents(docs.join(ratings.where("doc_id % 4 = 0"), "doc_id"), models, queries.GOOD)
     shares = graded.groupBy("grade").agg(F.avg(F.col("kept").cast("int")), F.avg("expected_grade"))
     junk, toxic, good = sorted(shares.collect())
-    assert junk[1] < 0.03 and toxic[1] < 0.3 and good[1] > 0.98
+    assert junk[1] < 0.03 and toxic[1] < 0.03 and good[1] > 0.98
     assert junk[2] < 0.2 < toxic[2] < 1.5 < good[2]
 
 
+def test_a_form_of_a_word_that_no_example_has_counts_like_its_stem(spark):
+    def text(number):
+        return f"{prose(number, 80)} {'grumblo' * (number % 2)}{words(1000 + number, 1)[0]}"
+
+    docs = table(spark, [(n, text(n)) for n in range(200)])
+    models = fit_quality_models(docs, table(spark, [(n, 1 - n % 2) for n in range(120)], RATINGS))
+    assert all(row.kept == (row.doc_id % 2 == 0) for row in grade_documents(docs, models, min_grade=1).collect())
+
+
 def test_the_classifier_takes_odd_rows_and_ratings(spark):
     styles = {1: str.upper, 3: str.title, 5: str.lower}
     rows = [(n, styles[1 + 2 * (n % 3)](prose(n, 60))) for n in range(90)]
     ratings = [(n, 1 + 2 * (n % 3)) for n in range(60)] + [(0, 5), (None, 5), (61, None), (999, 1), (100, 1)]
     rows += [rows[2], (100, None), (101, ""), (None, prose(1, 60)), (104, prose(2, 120_000))]
     docs = with_clashes(table(spark, rows), "grade", "kept")
-    model = fit_quality_model(docs, table(spark, ratings, RATINGS), max_examples=50)
+    (model,) = fit_quality_models(docs, table(spark, ratings, RATINGS), max_examples=50)
     assert model.grades.tolist() == [1, 3, 5] and model.thresholds[0] < model.thresholds[1]
-    found = collect_checking_clashes(grade_documents(docs, model, min_grade=5))
+    found = collect_checking_clashes(grade_documents(docs, [model], min_grade=5))
     assert len(found) == len(rows)
     assert all(row.kept == bool(row.text and row.text.islower()) for row in found)
     assert {(row.expected_grade, row.tail_probability) for row in found if not row.text} == {(1, 0)}
 
 
 def test_empty_tables(spark):
-    model = fit_quality_model(table(spark, []), table(spark, [], RATINGS))
-    assert [row[2:] for row in grade_documents(table(spark, [(1, "text")]), model, 1).collect()] == [(None, None, True)]
-    assert not grade_documents(table(spark, []), model, 1).collect()
+    models = fit_quality_models(table(spark, []), table(spark, [], RATINGS))
+    assert [row[2:] for row in grade_documents(table(spark, [(1, "any")]), models, 1).collect()] == [(None, None, True)]
+    assert not grade_documents(table(spark, []), models, 1).collect()
     assert not judge_quality(table(spark, [], SOURCED)).collect()
