@@ -5,9 +5,12 @@ where it is the least of a window of words. Such a cut depends only on the text
 chunked alike wherever it stands and whatever was inserted before it. Unlike cutting where the hash
 meets a mask, this also bounds how far into a passage the first shared cut can lie.
 
-Only chunk digests are shuffled. A chunk that occurred before is a duplicate, and long runs of duplicates go.
+A chunk whose digest occurred before is a duplicate, and a run of duplicates as long as a passage goes. Since
+a passage begins and ends inside chunks, the words around each run are then checked exactly. That finds
+the true ends, and tells whether a shorter run belongs to a passage at all.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,9 +19,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.llm.buffers import MARGIN, NOT_BLANK, TextBuffer, as_lists, as_struct, in_slices, scramble, tally
-from drivelake.llm.documents import document_rank, whole_text, with_findings
-from drivelake.llm.joins import KeySummary
+from drivelake.llm.buffers import (
+    MARGIN,
+    NOT_BLANK,
+    Spans,
+    TextBuffer,
+    as_lists,
+    as_struct,
+    in_slices,
+    offsets_of,
+    scramble,
+    tally,
+    unrolled,
+    window_hashes,
+)
+from drivelake.llm.documents import document_rank, with_findings
+from drivelake.llm.joins import KeySummary, narrowed
 from drivelake.session import as_scratch_table
 
 # The hash has 16 bits and moves one bit per byte, so it sees as many bytes as a buffer's margin.
@@ -27,6 +43,7 @@ _GEAR = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 # Characters from U+3000 on begin with this byte or a greater one; their scripts mostly use no spaces.
 _FIRST_IDEOGRAPH_BYTE = 0xE3
 
+_SPANS = "held ARRAY<BIGINT>, asked ARRAY<BIGINT>"
 _RESULT = "text STRING, removed_spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>, removed_bytes BIGINT"
 
 
@@ -48,20 +65,27 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def words_of(buffer: TextBuffer) -> Spans:
+    """The runs of bytes between blanks, where each ideograph also begins a word."""
+    inside, ideograph = buffer.mask(NOT_BLANK), buffer.data[1:] >= _FIRST_IDEOGRAPH_BYTE
+    starts = np.flatnonzero((inside[1:] > inside[:-1]) | ideograph) + 1
+    stops = np.flatnonzero(inside[:-1] & (ideograph | ~inside[1:])) + 1
+    per_text = np.diff(np.searchsorted(starts, buffer.starts), append=len(starts))
+    return Spans(starts, stops, np.repeat(np.arange(len(buffer)), per_text))
+
+
 @dataclass(frozen=True)
 class Chunker:
     """Cuts texts into chunks of about half ``window_words`` words, and never more than that many."""
 
     window_words: int = 12
 
-    def words_lost(self) -> int:
-        """How many words of a repeated passage can lie outside its repeated chunks, both ends together."""
-        return 2 * self.window_words + MARGIN // 2 - 1
+    def words_lost(self) -> tuple[int, int]:
+        """How many words of a repeated passage can lie before its repeated chunks, and how many after them."""
+        return self.window_words + MARGIN // 2 - 1, self.window_words
 
-    def chunks(self, buffer: TextBuffer) -> Chunks:
-        inside = buffer.mask(NOT_BLANK)
-        sites = np.flatnonzero((inside[1:] > inside[:-1]) | (buffer.data[1:] >= _FIRST_IDEOGRAPH_BYTE)) + 1
-        owners = np.repeat(np.arange(len(buffer)), np.diff(np.searchsorted(sites, buffer.starts), append=len(sites)))
+    def chunks(self, buffer: TextBuffer, words: Spans) -> Chunks:
+        sites, _, owners = words
         # With the site's number in the low half, the least value also names the site, and ties go left.
         ranked = gear_hashes(buffer.data)[sites - 1].astype(np.int64) << 32 | np.arange(len(sites))
         windows = max(len(sites) - self.window_words + 1, 0)
@@ -77,72 +101,153 @@ class Chunker:
         digests = buffer.hashes(starts - MARGIN, stops)
         return Chunks(starts, stops, owners, np.diff(cuts, append=len(sites)), digests)
 
-    def distinct_digests(self, texts: pa.Array) -> pa.Array:
-        buffer = TextBuffer(texts)
-        chunks = self.chunks(buffer)
-        is_first, _ = tally(chunks.digests, chunks.owners)
-        return as_lists(chunks.digests[is_first].view(np.int64), buffer.count(chunks.owners[is_first]))
-
-
-def _duplicate_runs(chunks: Chunks, seen: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last chunk of each long run of chunks that are in ``seen`` or earlier in their text."""
-    earlier = seen.flatten().to_numpy().view(np.uint64)
-    holders = np.repeat(np.arange(len(seen)), seen.value_lengths().fill_null(0).to_numpy())
-    is_first, _ = tally(np.concatenate([earlier, chunks.digests]), np.concatenate([holders, chunks.owners]))
-    duplicate_in = np.where(is_first[len(earlier) :], -1, chunks.owners)
-    firsts = np.flatnonzero((duplicate_in >= 0) & (np.diff(duplicate_in, prepend=-1) != 0))
-    lasts = np.flatnonzero((duplicate_in >= 0) & (np.diff(duplicate_in, append=-1) != 0))
-    words_through = np.cumsum(chunks.words)
-    is_long = words_through[lasts] - words_through[firsts] + chunks.words[firsts] >= min_words
-    return firsts[is_long], lasts[is_long]
-
-
-def _cut_out(texts: pa.Array, seen: pa.Array, chunker: Chunker, min_words: int) -> pa.Array:
-    buffer = TextBuffer(texts)
-    chunks = chunker.chunks(buffer)
-    firsts, lasts = _duplicate_runs(chunks, seen, min_words)
-    owners = chunks.owners[firsts]
-    starts, stops = chunks.starts[firsts] - buffer.starts[owners], chunks.stops[lasts] - buffer.starts[owners]
-    kept, resume = [[] for _ in buffer.parts], [0] * len(buffer)
-    for owner, start, stop in zip(owners.tolist(), starts.tolist(), stops.tolist()):
-        kept[owner].append(buffer.parts[owner][resume[owner] : start])
-        resume[owner] = stop
-    remaining = [b"".join([*pieces, text[at:]]) for pieces, text, at in zip(kept, buffer.parts, resume)]
-    return as_struct(
-        text=pa.array(remaining, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False)),
-        removed_spans=as_lists(as_struct(start=starts, stop=stops), buffer.count(owners)),
-        removed_bytes=np.bincount(owners, stops - starts, len(buffer)).astype(np.int64),
+
+def _recurring(digests: np.ndarray, owners: np.ndarray, listed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each digest occurs earlier in its text, and whether anywhere else in it; its list counts as earlier."""
+    known = listed.flatten().to_numpy().view(np.uint64)
+    holders = np.repeat(np.arange(len(listed)), listed.value_lengths().fill_null(0).to_numpy())
+    is_first, counts = tally(np.concatenate([known, digests]), np.concatenate([holders, owners]))
+    return ~is_first[len(known) :], counts[len(known) :] > 1
+
+
+def _stretches(marked: np.ndarray, owners: np.ndarray) -> Spans:
+    """The ranges of consecutive marked elements of one text."""
+    marked_in = np.where(marked, owners, -1)
+    starts = np.flatnonzero(marked & (np.diff(marked_in, prepend=-1) != 0))
+    return Spans(starts, np.flatnonzero(marked & (np.diff(marked_in, append=-1) != 0)) + 1, owners[starts])
+
+
+class _ChunkedTexts:
+    """What a task does with some texts. A *span* is any ``passage_words`` words in a row."""
+
+    def __init__(self, texts: pa.Array, chunker: Chunker, passage_words: int):
+        self._is_null, self._buffer = texts.is_null().to_numpy(zero_copy_only=False), TextBuffer(texts)
+        self._words = words_of(self._buffer)
+        self._chunks = chunker.chunks(self._buffer, self._words)
+        self._size, (self._lead, self._trail) = passage_words, chunker.words_lost()
+
+    def _runs(self, listed: pa.Array) -> list[Spans]:
+        """As ranges of words: the runs of chunks that occurred before, and of those that recur at all."""
+        first_words, owners = offsets_of(self._chunks.words), self._chunks.owners
+        runs = [_stretches(marked, owners) for marked in _recurring(self._chunks.digests, owners, listed)]
+        return [Spans(first_words[starts], first_words[stops], holders) for starts, stops, holders in runs]
+
+    def _spans_around(self, runs: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The spans whose chunks could be those of a run: first word, digest, and whether it sticks out of the run."""
+        is_long = runs.stops - runs.starts >= self._size - self._lead - self._trail
+        starts, stops, owners = (column[is_long] for column in runs)
+        text_starts = offsets_of(self._buffer.count(self._words.owners))
+        earliest = np.maximum(starts - self._lead, text_starts[owners])
+        run, position = unrolled(np.minimum(stops + self._trail, text_starts[owners + 1]) - earliest)
+        near = earliest[run] + position
+        hashes = self._buffer.hashes(self._words.starts[near], self._words.stops[near])
+        digests, at = window_hashes(hashes, run, self._size)
+        firsts, distinct = np.unique(near[at], return_index=True)
+        run = run[at[distinct]]
+        return firsts, digests[distinct], (firsts < starts[run]) | (firsts + self._size > stops[run])
+
+    def _by_text(self, values: np.ndarray | pa.Array, owners: np.ndarray) -> pa.Array:
+        return as_lists(values, self._buffer.count(owners))
+
+    def distinct_chunks(self) -> pa.Array:
+        """Each text's digests, with the number of its words that lie in such chunks."""
+        is_first, counts = tally(self._chunks.digests, self._chunks.owners)
+        digests, words = self._chunks.digests.view(np.int64), (self._chunks.words * counts).astype(np.int32)
+        return self._by_text(as_struct(digest=digests[is_first], words=words[is_first]), self._chunks.owners[is_first])
+
+    def spans_to_check(self, seen: pa.Array, shared: pa.Array) -> pa.Array:
+        """The spans that each text may have in common with any other, and those that it ``asked`` about."""
+        held_at, held, _ = self._spans_around(self._runs(shared)[1])
+        asked_at, asked, in_doubt = self._spans_around(self._runs(seen)[0])
+        return as_struct(
+            held=self._by_text(held.view(np.int64), self._words.owners[held_at]),
+            asked=self._by_text(asked[in_doubt].view(np.int64), self._words.owners[asked_at[in_doubt]]),
+        )
+
+    def _repeated_words(self, seen: pa.Array, confirmed: pa.Array) -> Spans:
+        duplicate, recurring = self._runs(seen)
+        firsts, digests, _ = self._spans_around(recurring)
+        firsts = firsts[_recurring(digests, self._words.owners[firsts], confirmed)[0]]
+        is_long, count = duplicate.stops - duplicate.starts >= self._size, len(self._words.owners)
+        opened = np.bincount(np.append(firsts, duplicate.starts[is_long]), minlength=count + 1)
+        closed = np.bincount(np.append(firsts + self._size, duplicate.stops[is_long]), minlength=count + 1)
+        return _stretches(np.cumsum(opened - closed)[:count] > 0, self._words.owners)
+
+    def cut_out(self, seen: pa.Array, confirmed: pa.Array) -> pa.Array:
+        """Each text without its repeats, given the chunks and the spans that earlier documents have."""
+        buffer, (firsts, ends, owners) = self._buffer, self._repeated_words(seen, confirmed)
+        origins = buffer.starts[owners]
+        starts, stops = self._words.starts[firsts] - origins, self._words.stops[ends - 1] - origins
+        kept, resume = [[] for _ in buffer.parts], [0] * len(buffer)
+        for owner, start, stop in zip(owners.tolist(), starts.tolist(), stops.tolist()):
+            kept[owner].append(buffer.parts[owner][resume[owner] : start])
+            resume[owner] = stop
+        remaining = [b"".join([*pieces, text[at:]]) for pieces, text, at in zip(kept, buffer.parts, resume)]
+        return as_struct(
+            text=pa.array(remaining, pa.string(), mask=self._is_null),
+            removed_spans=self._by_text(as_struct(start=starts, stop=stops), owners),
+            removed_bytes=np.bincount(owners, stops - starts, len(buffer)).astype(np.int64),
+        )
+
+
+def _first_holders(holdings: DataFrame) -> KeySummary:
+    """The ``owner``, the least ``rank``, of each ``digest`` that is held more than once."""
+    owners = holdings.groupBy("digest").agg(F.min("rank").alias("owner"), F.count("*").alias("holders"))
+    return KeySummary(owners.where("holders > 1"), "digest", "holders")
+
+
+def _suspects(listed: DataFrame, min_words: int) -> DataFrame:
+    """The documents with enough words in ``shared`` chunks, and which of these were ``seen`` in earlier ones."""
+    holdings = listed.select("rank", F.inline("chunks"))
+    seen = F.collect_set(F.when(F.col("rank") != F.col("owner"), F.col("digest")))
+    return (
+        _first_holders(holdings)
+        .pick(holdings, spread_by="rank")
+        .groupBy("rank")
+        .agg(seen.alias("seen"), F.collect_set("digest").alias("shared"), F.sum("words").alias("words"))
+        .where(F.col("words") >= min_words)
     )
 
 
+def _confirmed(spans: DataFrame) -> DataFrame:
+    """Of the spans that each document asked about, those that an earlier one holds."""
+    asked, held = (spans.select("rank", F.explode(name).alias("digest")) for name in ("asked", "held"))
+    owners = _first_holders(narrowed(held, F.col("digest"), asked.select("digest")))
+    answered = owners.pick(asked, spread_by="rank").where("rank != owner")
+    return answered.groupBy("rank").agg(F.collect_set("digest").alias("confirmed"))
+
+
 def dedup_substrings(docs: DataFrame, passage_words: int = 50, chunker: Chunker = Chunker()) -> DataFrame:
     """Cut out passages that occur earlier in the corpus, in the same document or in one with a smaller id.
 
-    Every repeat of ``passage_words`` words or more is found and loses all but a few words at its ends.
-    Nothing shorter than ``passage_words - chunker.words_lost()`` words is ever cut. Each ideograph counts as
-    a word. A cut spans several chunks, so a chance collision of their 64-bit digests cannot cause one.
+    Every verbatim repeat of ``passage_words`` words or more goes from its first word to its last, and so does
+    a stretch of that length that is pieced together from earlier chunks. Nothing shorter is ever cut, and the
+    blanks around a cut stay. Each ideograph counts as a word. A cut spans several chunks, so a chance
+    collision of their 64-bit digests cannot cause one.
 
     Replaces ``text`` and adds ``removed_spans``, as UTF-8 offsets into the old text, and ``removed_bytes``.
     Null and empty texts stay as they are. Rows that share an id take nothing from each other, and rows
     without an id come last. An empty table gives no rows.
     """
-    min_words = passage_words - chunker.words_lost()
+    min_words = passage_words - sum(chunker.words_lost())
     if min_words <= chunker.window_words:
         raise ValueError("passage_words is too small for chunks of this size")
-    digests = in_slices(chunker.distinct_digests, "ARRAY<BIGINT>")(whole_text())
-    listed = as_scratch_table(docs.select(document_rank().alias("rank"), digests.alias("digests")))
-    holdings = listed.select("rank", F.explode("digests").alias("digest"))
-    owners = holdings.groupBy("digest").agg(F.min("rank").alias("owner"), F.count("*").alias("holders"))
-    seen = (
-        KeySummary(owners.where("holders > 1"), "digest", "holders")
-        .pick(holdings, spread_by="rank")
-        .where("rank != owner")
-        .groupBy("rank")
-        .agg(F.collect_set("digest").alias("seen"))
-    )
-    cut = in_slices(lambda texts, earlier: _cut_out(texts, earlier, chunker, min_words), _RESULT)
+
+    def step(method: Callable[..., pa.Array], result_type: str, *lists: Column) -> Column:
+        def kernel(texts: pa.Array, *known: pa.Array) -> pa.Array:
+            return method(_ChunkedTexts(texts, chunker, passage_words), *known)
+
+        return in_slices(kernel, result_type)(F.col("text").cast("string"), *lists)
+
+    texts = docs.select(document_rank().alias("rank"), "text")
+    chunks = step(_ChunkedTexts.distinct_chunks, "ARRAY<STRUCT<digest: BIGINT, words: INT>>").alias("chunks")
+    suspects = as_scratch_table(_suspects(as_scratch_table(texts.select("rank", chunks)), min_words))
+    spans = step(_ChunkedTexts.spans_to_check, _SPANS, F.col("seen"), F.col("shared")).alias("spans")
+    fetched = narrowed(texts, F.col("rank"), suspects.select("rank")).join(suspects.hint("shuffle_hash"), "rank")
+    confirmed = _confirmed(as_scratch_table(fetched.select("rank", spans).select("rank", "spans.*")))
+    findings = suspects.where("size(seen) > 0").select("rank", "seen").join(confirmed, "rank", "left")
 
     def cleaned(found: Column) -> Column:
-        return cut(F.col("text").cast("string"), found["seen"])
+        return step(_ChunkedTexts.cut_out, _RESULT, found["seen"], found["confirmed"])
 
-    return with_findings(docs, document_rank(), as_scratch_table(seen), cleaned)
+    return with_findings(docs, document_rank(), as_scratch_table(findings).hint("shuffle_hash"), cleaned)

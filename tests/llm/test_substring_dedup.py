@@ -5,8 +5,8 @@ import pyarrow as pa
 
 from drivelake.llm import joins
 from drivelake.llm.buffers import TextBuffer
-from drivelake.llm.substring_dedup import Chunker, dedup_substrings, gear_hashes
-from tests.llm.corpora import collect_checking_clashes, prose, table, with_clashes
+from drivelake.llm.substring_dedup import Chunker, dedup_substrings, gear_hashes, words_of
+from tests.llm.corpora import collect_checking_clashes, prose, table, with_clashes, words
 
 
 def test_the_gear_hash_is_the_rolling_one():
@@ -19,7 +19,7 @@ def test_the_gear_hash_is_the_rolling_one():
 def test_chunks_cover_a_text_and_an_insertion_changes_only_those_near_it():
     text = prose(0, 3000)
     buffer = TextBuffer(pa.array([text, f"{text[:9000]} a few new words {text[9000:]}"]))
-    chunks = Chunker().chunks(buffer)
+    chunks = Chunker().chunks(buffer, words_of(buffer))
     first = chunks.owners == 0
     assert b"".join(buffer.raw[a:b] for a, b in zip(chunks.starts[first], chunks.stops[first])) == text.encode()
     assert chunks.words.max() <= 12 and len(set(chunks.words)) > 6
@@ -37,7 +37,7 @@ def test_every_later_copy_of_a_long_passage_is_cut_and_nothing_else(spark, monke
         return f"{prose(seed, chance.randint(0, 40))} {passage} {prose(10_000 + seed, chance.randint(0, 40))}".strip()
 
     untouched = [(n, around(n, passage)) for n, passage in enumerate([*passages, common])]
-    untouched += [(300 + n, around(300 + n, prose(6000, 18))) for n in range(30)]
+    untouched += [(300 + n, around(300 + n, prose(6000, 49))) for n in range(30)]
     untouched += [(400, None), (401, ""), (402, " \n"), (403, " \n"), untouched[0]]
     repeating = {500 + n: passage for n, passage in enumerate([*passages, *[common] * 60])}
     repeating |= {None: common, 900: prose(7000, 60), 901: common}
@@ -46,16 +46,53 @@ def test_every_later_copy_of_a_long_passage_is_cut_and_nothing_else(spark, monke
 
     found = collect_checking_clashes(dedup_substrings(with_clashes(table(spark, untouched + rows), "removed_bytes")))
     before = dict(untouched + rows)
+    corpus = "|".join(filter(None, before.values()))
     assert len(found) == len(untouched + rows)
     for row in found:
         if row.doc_id not in repeating:
             assert (row.text, row.removed_spans, row.removed_bytes) == (before[row.doc_id], [], 0)
             continue
         ((start, stop),), old = row.removed_spans, before[row.doc_id].encode()
-        assert old[start:stop].decode().strip() in repeating[row.doc_id]
+        # By chance, two copies may also have the same word beside them.
+        cut = old[start:stop].decode()
+        assert repeating[row.doc_id] in cut and corpus.count(cut) > 1
         assert (row.text.encode(), row.removed_bytes) == (old[:start] + old[stop:], stop - start)
 
 
+def test_all_words_go_that_looking_up_every_run_of_fifty_finds(spark):
+    chance, sources, texts = random.Random(1), [words(seed, 150) for seed in range(12)], []
+    for number in range(150):
+        text = []
+        for part in range(chance.randint(1, 4)):
+            start = chance.randrange(100)
+            text += chance.choice(sources)[start : start + chance.randint(20, 70)]
+            text += [f"own-{number}-{part}-{at}-{chance.random()}" for at in range(chance.randint(1, 3))]
+        texts.append(text)
+    known, expected = set(), {}
+    for number, text in enumerate(texts):
+        gone = set()
+        for at in range(len(text) - 49):
+            if (run := tuple(text[at : at + 50])) in known:
+                gone.update(range(at, at + 50))
+            known.add(run)
+        expected[number] = gone
+
+    for row in dedup_substrings(table(spark, enumerate(map(" ".join, texts)))).collect():
+        old = " ".join(texts[row.doc_id]).encode()
+        cuts = [range(old[:start].count(b" "), old[:stop].count(b" ") + 1) for start, stop in row.removed_spans]
+        assert expected[row.doc_id] <= {at for cut in cuts for at in cut}
+        assert all(len(cut) >= 50 for cut in cuts) and row.text.count("own-") == old.count(b"own-")
+    assert 20 < sum(map(bool, expected.values())) < 130
+
+
+def test_a_passage_is_found_although_its_middle_was_first_seen_elsewhere(spark):
+    passage = words(1, 52)
+    texts = [passage[2:-2], passage, passage, passage[:49]]
+    rows = [(n, f"{prose(10 + n, 30)} {' '.join(text)} {prose(20 + n, 30)}") for n, text in enumerate(texts)]
+    removed = dict(dedup_substrings(table(spark, rows)).select("doc_id", "removed_bytes").collect())
+    assert removed == {0: 0, 1: 0, 2: len(" ".join(passage).encode()), 3: 0}
+
+
 def test_an_empty_table_and_one_without_words(spark):
     assert not dedup_substrings(table(spark, [])).collect()
     assert [row.text for row in dedup_substrings(table(spark, [(1, None)])).collect()] == [None]
