@@ -22,7 +22,8 @@ GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 ID_BYTES = 4
 
-_MEMO_ENTRIES = 600_000
+# Just under the size at which a dict doubles its table.
+_MEMO_ENTRIES = 340_000
 _LONGEST_SHARED_PREFIX = 64
 
 
