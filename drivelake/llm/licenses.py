@@ -1,26 +1,24 @@
 """Which licence covers each file of many repositories. Only DataFrame functions run.
 
-Passages that may be notices are compared with licence templates by the cosine of their TF-IDF vectors,
+The passages of each file are compared with licence templates by the cosine of their TF-IDF vectors,
 through a join on terms. A file without a notice of its own inherits from the licence file of the
 nearest folder above it, through a join on folder paths.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drivelake.llm.documents import let, once, whole_text, with_findings
+from drivelake.llm.documents import once, with_findings
 from drivelake.llm.joins import KeySummary
 from drivelake.operators.lookup import Lookup
 from drivelake.session import as_scratch_table, with_measures
 
-# A passage is a possible notice if it holds one of these, in any case.
-CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain")
-
 LICENSE_FILE_NAME = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 _LINE_OR_SENTENCE_END = r"\n|[.;] +(?=\p{Lu})"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
+_ROUNDING = 1e-6
 
 
 def _file_key() -> Column:
@@ -29,25 +27,47 @@ def _file_key() -> Column:
     return F.struct(F.col("repo").cast("string").alias("repo"), path.alias("path"), F.hash("text").alias("version"))
 
 
-def _has_cue(text: Column) -> Column:
-    return let(F.lower(text), lambda lowered: F.exists(F.array(*map(F.lit, CUES)), lambda cue: lowered.contains(cue)))
+def _terms() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """Each line, sentence and paragraph with a cue, wherever it stands, and the whole of each licence file."""
-    is_license_file = F.col("path").rlike(LICENSE_FILE_NAME)
+    """Each line, sentence and paragraph, wherever it stands, and the whole of each licence file."""
     parts = F.concat(F.split("text", _LINE_OR_SENTENCE_END), F.split("text", _PARAGRAPH_END))
-    whole = F.when(is_license_file, F.array("text")).otherwise(F.array())
+    whole = F.when(F.col("path").rlike(LICENSE_FILE_NAME), F.array("text")).otherwise(F.array())
+    split = files.select(once(file=_file_key(), passages=F.array_distinct(F.concat(parts, whole))))
+    return split.select("file", F.posexplode("passages").alias("passage", "text"))
+
+
+def _within_reach(passages: DataFrame, postings: DataFrame, min_similarity: float) -> DataFrame:
+    """Leave out passages whose cosine provably stays under ``min_similarity``. This never changes a result.
+
+    A cosine is at most the share of either vector's length that lies on the terms both have. So a passage
+    needs one of a template's key terms: its rarest, up to where the rest is too light. It also needs enough
+    terms that any template knows: each unknown one has the greatest IDF, and a known one that occurs n times
+    has at most (1 + ln n)^2 <= 4n/e times that squared weight.
+    """
+    share = max(min_similarity - _ROUNDING, 0) ** 2
+    commonest_first = Window.partitionBy("template").orderBy("idf", "template_weight", "term")
+    rest = F.sum((F.col("template_weight") / F.col("template_norm")) ** 2).over(commonest_first)
+    vocabulary = postings.withColumn("is_key", rest >= share).groupBy("term").agg(F.max("is_key")).collect()
+
+    def among(terms: list[str]) -> str:
+        return f"term IN ({', '.join(map(repr, terms))})" if terms else "false"
+
+    known, key = among([term for term, _ in vocabulary]), among([term for term, is_key in vocabulary if is_key])
     return (
-        files.where(is_license_file | _has_cue(whole_text()))
-        .select(once(file=_file_key(), passages=F.array_distinct(F.concat(F.filter(parts, _has_cue), whole))))
-        .select("file", F.posexplode("passages").alias("passage", "text"))
+        passages.select("*", once(terms=_terms()))
+        .where(f"exists(terms, term -> {key})")
+        .select("*", once(others=F.expr(f"filter(terms, term -> NOT {known})")))
+        .where(f"4 / e() * (size(terms) - size(others)) * {1 - share} >= size(array_distinct(others)) * {share}")
+        .select(passages.columns)
     )
 
 
 def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
     """Each ``term`` of each ``text``, with a damped count as its ``weight``. The counting needs no shuffle."""
-    terms = F.sort_array(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
+    terms = F.sort_array(_terms())
     run_ends = "filter(transform(terms, (term, at) -> IF(term <=> get(terms, at + 1), 0, at + 1)), stop -> stop > 0)"
     return (
         texts.select(*keys, once(terms=terms))
@@ -63,6 +83,8 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     A term is the rarer the fewer licences use it, and one that none uses counts as the rarest, so no
     file's result depends on other files. Each passage takes its closest template. Of a file's passages
     the one that matches most wording wins, so a full licence outweighs the "All rights reserved" above it.
+
+    One word of a longer template states a licence only in a licence file: elsewhere "Mit." is just German.
     """
     texts = templates.where("license IS NOT NULL").select("license", "text").distinct()
     wording = _term_weights(texts.withColumn("template", F.xxhash64("license", "text")), "license", "template")
@@ -71,19 +93,21 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
 
     def weighted(terms: DataFrame) -> DataFrame:
         idf = 1 + F.log(max(measured["licenses"], 1) / F.coalesce("users", F.lit(1)))
-        return users.join(terms, "left").withColumn("weight", F.col("weight") * idf).drop("users")
+        return users.join(terms, "left").withColumns({"weight": F.col("weight") * idf, "idf": idf}).drop("users")
 
     def norms(terms: DataFrame, *keys: str) -> DataFrame:
         return terms.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias(f"{keys[-1]}_norm"))
 
     wording = weighted(wording)
     postings = wording.join(norms(wording, "template"), "template").withColumnRenamed("weight", "template_weight")
+    postings = Lookup(postings.withColumn("length", F.count("*").over(Window.partitionBy("template"))), ["term"])
+    passages = _within_reach(passages, postings.table, min_similarity)
     terms = weighted(_term_weights(as_scratch_table(passages.distinct()), "file", "passage"))
     return (
-        Lookup(postings, ["term"])
-        .join(terms)
-        .groupBy("file", "passage", "template", "license", "template_norm")
-        .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product"))
+        postings.join(terms)
+        .groupBy("file", "passage", "template", "license", "template_norm", "length")
+        .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product"), F.count("*").alias("shared"))
+        .where(F.expr("shared > 1 OR length = 1") | F.col("file.path").rlike(LICENSE_FILE_NAME))
         .join(norms(terms, "file", "passage"), ["file", "passage"])
         .withColumn("similarity", F.expr("round(product / passage_norm / template_norm, 6)"))
         .where(F.col("similarity") >= min_similarity)

@@ -1,8 +1,11 @@
 """All repositories and notices here are made up."""
 
+import random
 from collections import Counter
 
-from drivelake.llm import joins
+import pytest
+
+from drivelake.llm import joins, licenses
 from drivelake.llm.license_templates import WORDINGS, common_templates
 from drivelake.llm.licenses import scan_licenses
 from tests.llm.corpora import collect_checking_clashes, prose, table, with_clashes
@@ -22,6 +25,16 @@ GPL_2_HEADER = """/*
  * GNU General Public License as published by the Free Software Foundation; either version 2
  * of the License, or (at your option) any later version.
  */"""
+MPL_HEADER = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+
+
+def licenses_of(spark, files, **options):
+    """The licence and similarity of each path and text, in a repository of its own."""
+    rows = table(spark, [(str(number), *file) for number, file in enumerate(files)], FILES)
+    found = scan_licenses(rows, common_templates(spark), **options).collect()
+    return {(row.path, row.text): (row.license, row.similarity) for row in found}
 
 
 def test_own_notices_come_first_and_then_the_nearest_licence_file(spark, monkeypatch):
@@ -54,6 +67,32 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark, monkeyp
     assert Counter((row[:3], (row.license, row.basis, row.evidence_path)) for row in found) == Counter(cases)
 
 
+def test_a_notice_needs_no_particular_word_but_a_stray_word_is_no_notice(spark):
+    cases = {
+        ("a.c", f"{MPL_HEADER}\n\nint a;"): "MPL-2.0",
+        ("a.md", "CC BY-NC 4.0"): "CC-BY-NC-4.0",
+        ("a.md", f"{prose(0, 200)}\nReleased under CC BY-NC 4.0."): "CC-BY-NC-4.0",
+        ("a.md", "Creative Commons Attribution-NonCommercial 4.0 International"): "CC-BY-NC-4.0",
+        ("a.py", "# MIT License"): "MIT",
+        ("a.py", "# Unlicense"): "Unlicense",
+        ("LICENSE", "MIT"): "MIT",
+        ("a.txt", "Mit oder ohne Zucker?\nMit."): None,
+    }
+    assert {file: name for file, (name, _) in licenses_of(spark, cases).items()} == cases
+
+
+@pytest.mark.parametrize("min_similarity", [0.4, 0.75])
+def test_results_equal_those_of_scoring_every_passage(spark, monkeypatch, min_similarity):
+    chance, files = random.Random(0), []
+    for number, (_, text) in enumerate(common_templates(spark).collect() * 4):
+        kept = [word for word in text.split() if chance.random() < 0.7]
+        files.append((f"{number}.txt", f"{' '.join(kept * chance.randint(1, 3))} {prose(number, number % 3 + 1)}"))
+    found = licenses_of(spark, files, min_similarity=min_similarity)
+    monkeypatch.setattr(licenses, "_within_reach", lambda passages, *_: passages)
+    assert found == licenses_of(spark, files, min_similarity=min_similarity)
+    assert {name is None for name, _ in found.values()} == {True, False}
+
+
 def test_similarity_is_the_tf_idf_cosine_and_ties_go_to_the_greater_name(spark):
     templates = table(spark, [("A", "license one"), ("B", "license two"), (None, "license"), ("A", None)], TEMPLATES)
     files = table(spark, [("r", "1", "license one one other"), ("r", "2", "license one two")], FILES)
