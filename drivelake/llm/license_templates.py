@@ -1,4 +1,6 @@
-"""The notices and opening clauses by which common licences announce themselves."""
+"""The full texts, standard headers and short notices of common licences."""
+
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,25 @@ _GNU_NOTICE = (
     "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
     "later version."
 )
+_GNU_HEADER_END = (
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+    "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You "
+    "should have received a copy of the {name} along with this program. If not, see <https://www.gnu.org/licenses/>."
+)
+_APACHE_NOTICE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+    "compliance with the License. You may obtain a copy of the License at"
+)
+_APACHE_HEADER_END = (
+    "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software "
+    'distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
+    "either express or implied. See the License for the specific language governing permissions and limitations "
+    "under the License."
+)
+_MPL_NOTICE = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+_MPL_HEADER_END = (
+    "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+)
 _BSD_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
@@ -23,7 +44,9 @@ _BSD_NO_ENDORSEMENT = (
 
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
-    return f"This work is licensed under the {name}, version {version}.", _GNU_NOTICE.format(name=name, version=version)
+    notice = _GNU_NOTICE.format(name=name, version=version)
+    header = f"{notice} {_GNU_HEADER_END.format(name=name)}"
+    return f"This work is licensed under the {name}, version {version}.", notice, header
 
 
 def _creative_commons(code: str, name: str) -> tuple[str, ...]:
@@ -35,8 +58,8 @@ WORDINGS = {
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at",
+        _APACHE_NOTICE,
+        f"{_APACHE_NOTICE} {_APACHE_HEADER_END}",
         "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
     ),
     "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_CLAUSES),
@@ -44,12 +67,15 @@ WORDINGS = {
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "GPL-1.0": _gnu("GNU General Public License", "1"),
     "GPL-2.0": _gnu("GNU General Public License", "2"),
     "GPL-3.0": _gnu("GNU General Public License", "3"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
     "LicenseRef-Proprietary": ("All rights reserved.",),
     "MIT": (
@@ -61,12 +87,52 @@ WORDINGS = {
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
         "conditions:",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL-2.0": (_MPL_NOTICE, f"{_MPL_NOTICE} {_MPL_HEADER_END}"),
     "Unlicense": ("This is free and unencumbered software released into the public domain.", "Unlicense"),
 }
 
+# These are approximated for matching, not quoted: a sibling's text, less the paragraphs that hold one of some
+# phrases, under another title, plus the clauses in ``<name>.clauses.txt``. Else each would pass for its sibling.
+_SHARE_ALIKE = ("BY-SA", "License Elements", "Additional offer", "b. ShareAlike", "Adapter's License You apply")
+_DERIVED = {
+    "AGPL-3.0": (
+        "GPL-3.0",
+        (
+            "To protect your rights",
+            "For example, if you distribute",
+            "For the developers'",
+            "Some devices are designed",
+            "Finally, every program",
+            "Affero",
+            "terminal interaction",
+            "`show w'",
+            "subroutine library",
+        ),
+        ("GNU General Public License", "GNU Affero General Public License"),
+    ),
+    "CC-BY-4.0": ("CC-BY-SA-4.0", _SHARE_ALIKE, ("Attribution-ShareAlike", "Attribution")),
+    "CC-BY-NC-4.0": ("CC-BY-SA-4.0", _SHARE_ALIKE, ("Attribution-ShareAlike", "Attribution-NonCommercial")),
+}
+
+
+def _stored(name: str) -> str:
+    return (resources.files(__package__) / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+def _full_text(name: str) -> str:
+    if name not in _DERIVED:
+        return _stored(name)
+    sibling, phrases, titles = _DERIVED[name]
+    paragraphs = [" ".join(paragraph.split()) for paragraph in _stored(sibling).split("\n\n")]
+    shared = [text.replace(*titles) for text in paragraphs if not any(phrase in text for phrase in phrases)]
+    return "\n\n".join([*shared, _stored(f"{name}.clauses")])
+
 
 def common_templates(spark: SparkSession) -> DataFrame:
-    """The wordings above and each licence's SPDX tag, as rows of ``license`` and ``text``."""
-    rows = [(name, text) for name, texts in WORDINGS.items() for text in (*texts, f"SPDX-License-Identifier: {name}")]
+    """The wordings above and each licence's SPDX tag and full text, as rows of ``license`` and ``text``."""
+    rows = [
+        (name, text)
+        for name, texts in WORDINGS.items()
+        for text in (*texts, f"SPDX-License-Identifier: {name}", _full_text(name))
+    ]
     return literal_table(spark, rows, "license STRING, text STRING")

@@ -8,7 +8,7 @@ nearest folder above it, through a join on folder paths.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drivelake.llm.documents import once, with_findings
+from drivelake.llm.documents import let, once, with_findings
 from drivelake.llm.joins import KeySummary
 from drivelake.operators.lookup import Lookup
 from drivelake.session import as_scratch_table, with_measures
@@ -31,11 +31,19 @@ def _terms() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
 
 
+def _with_pairs(paragraphs: Column) -> Column:
+    pairs = F.transform(paragraphs, lambda text, at: F.concat_ws("\n\n", text, F.get(paragraphs, at + 1)))
+    return F.concat(paragraphs, pairs)
+
+
 def _passages(files: DataFrame) -> DataFrame:
-    """Each line, sentence and paragraph, wherever it stands, and the whole of each licence file."""
-    parts = F.concat(F.split("text", _LINE_OR_SENTENCE_END), F.split("text", _PARAGRAPH_END))
-    whole = F.when(F.col("path").rlike(LICENSE_FILE_NAME), F.array("text")).otherwise(F.array())
-    split = files.select(once(file=_file_key(), passages=F.array_distinct(F.concat(parts, whole))))
+    """Each line, sentence, paragraph and pair of neighbouring paragraphs, and the whole of each file.
+
+    The pairs keep a disclaimer, which several licences share, with the clause that tells them apart.
+    """
+    paragraphs = let(F.split("text", _PARAGRAPH_END), _with_pairs)
+    parts = F.concat(F.split("text", _LINE_OR_SENTENCE_END), paragraphs, F.array("text"))
+    split = files.select(once(file=_file_key(), passages=F.array_distinct(parts)))
     return split.select("file", F.posexplode("passages").alias("passage", "text"))
 
 
@@ -43,22 +51,35 @@ def _within_reach(passages: DataFrame, postings: DataFrame, min_similarity: floa
     """Leave out passages whose cosine provably stays under ``min_similarity``. This never changes a result.
 
     A cosine is at most the share of either vector's length that lies on the terms both have. So a passage
-    needs one of a template's key terms: its rarest, up to where the rest is too light. It also needs enough
-    terms that any template knows: each unknown one has the greatest IDF, and a known one that occurs n times
-    has at most (1 + ln n)^2 <= 4n/e times that squared weight.
+    needs one of a template's key terms (its rarest, up to where the rest is too light), and as many terms as
+    it takes of that template's heaviest. It also needs enough terms that any template knows: each unknown one
+    has the greatest IDF, and a known one that occurs n times has at most (1 + ln n)^2 <= 4n/e times that
+    squared weight.
     """
     share = max(min_similarity - _ROUNDING, 0) ** 2
-    commonest_first = Window.partitionBy("template").orderBy("idf", "template_weight", "term")
-    rest = F.sum((F.col("template_weight") / F.col("template_norm")) ** 2).over(commonest_first)
-    vocabulary = postings.withColumn("is_key", rest >= share).groupBy("term").agg(F.max("is_key")).collect()
+    template = Window.partitionBy("template")
+    covered = F.sum((F.col("template_weight") / F.col("template_norm")) ** 2)
+    vocabulary = (
+        postings.withColumn("is_key", covered.over(template.orderBy("idf", "template_weight", "term")) >= share)
+        .withColumn("too_few", covered.over(template.orderBy(F.desc("template_weight"), "term")) < share)
+        .withColumn("needed", F.when(F.col("is_key"), 1 + F.count_if("too_few").over(template)))
+        .groupBy("term")
+        .agg(F.min("needed"))
+        .collect()
+    )
 
     def among(terms: list[str]) -> str:
         return f"term IN ({', '.join(map(repr, terms))})" if terms else "false"
 
-    known, key = among([term for term, _ in vocabulary]), among([term for term, is_key in vocabulary if is_key])
+    # Rounding the needed lengths down to powers of four leaves only a few sets of keys.
+    keys = {term: 4 ** ((needed.bit_length() - 1) // 2) for term, needed in vocabulary if needed}
+    known, has_key = among([term for term, _ in vocabulary]), "false"
+    for length in sorted(set(keys.values())):
+        key = among([term for term, needed in keys.items() if needed <= length])
+        has_key = f"IF(size(terms) >= {length}, exists(terms, term -> {key}), {has_key})"
     return (
         passages.select("*", once(terms=_terms()))
-        .where(f"exists(terms, term -> {key})")
+        .where(has_key)
         .select("*", once(others=F.expr(f"filter(terms, term -> NOT {known})")))
         .where(f"4 / e() * (size(terms) - size(others)) * {1 - share} >= size(array_distinct(others)) * {share}")
         .select(passages.columns)

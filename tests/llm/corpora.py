@@ -1,4 +1,4 @@
-"""Small corpora for the tests. Every text, URL, licence file and chat turn in this package is made up."""
+"""Small corpora for the tests. Every text, URL, licence file and chat turn outside ``license_files`` is made up."""
 
 import random
 import re

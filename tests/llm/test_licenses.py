@@ -1,7 +1,8 @@
-"""All repositories and notices here are made up."""
+"""All repositories and notices here are made up, except the published texts in ``license_files``."""
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -81,6 +82,20 @@ def test_a_notice_needs_no_particular_word_but_a_stray_word_is_no_notice(spark):
     assert {file: name for file, (name, _) in licenses_of(spark, cases).items()} == cases
 
 
+def test_published_licences_are_recognised_as_files_and_as_headers(spark):
+    cases = {}
+    for path in (Path(__file__).parent / "license_files").iterdir():
+        name, text = path.name.partition("_")[0], path.read_text(encoding="utf-8")
+        cases[path.name, "LICENSE", "Released under the MIT License."] = ("MIT", "license_file")
+        cases[path.name, "vendor/LICENSE", text] = (name, "license_file")
+        cases[path.name, "vendor/deep/a.c", "int a;"] = (name, "inherited")
+        if name.startswith("BSD"):
+            header = "".join(f"# {line}\n" for line in text.splitlines())
+            cases[path.name, "b.py", f"{header}\n{prose(0, 500)}"] = (name, "header")
+    found = scan_licenses(table(spark, cases, FILES), common_templates(spark)).collect()
+    assert {row[:3]: (row.license, row.basis) for row in found} == cases
+
+
 @pytest.mark.parametrize("min_similarity", [0.4, 0.75])
 def test_results_equal_those_of_scoring_every_passage(spark, monkeypatch, min_similarity):
     chance, files = random.Random(0), []
