@@ -1,8 +1,8 @@
 """K-means with many restarts for the price of one.
 
 A single run, as MLlib makes, often ends in a poor local optimum, and every restart would read the
-table dozens of times. Here the restarts share each pass over the rows, and after each the half with the
-greater cost on all rows drops out. Their seeds come from k-means|| (Bahmani et al., VLDB 2012), which
+table dozens of times. Here the restarts share each pass over the rows, and each goes on until it has
+settled; the least cost on all rows wins. Their seeds come from k-means|| (Bahmani et al., VLDB 2012), which
 draws from all rows in favour of the badly served, so that even a handful of far outliers is found.
 """
 
@@ -143,7 +143,7 @@ def fit_clusters(
     """Split rows into ``k`` non-empty clusters, or one per distinct point if there are fewer.
 
     ``prepare`` maps a matrix of the array ``column`` to the points to cluster. A run has settled when at
-    most one row in two hundred is nearer to another cluster's mean than to its own. If the best has not
+    most one row in two hundred is nearer to another cluster's mean than to its own. If any has not
     within ``MAX_PASSES``, that is an error.
     """
 
@@ -171,11 +171,13 @@ def fit_clusters(
             return run
         return Clusters(column, prepare, run.means, means, sizes @ np.square(means).sum(axis=1))
 
+    settled = []
     for _ in range(MAX_PASSES):
-        ranked = sorted(map(advanced, runs, _one_pass(rows, runs)), key=lambda run: -(run.explained or 0))
-        if any(ranked[0] is run for run in runs):
-            return ranked[0]
-        runs = ranked[: (len(ranked) + 1) // 2]
+        steps = [(run, advanced(run, totals)) for run, totals in zip(runs, _one_pass(rows, runs))]
+        settled += [after for before, after in steps if after is before]
+        runs = [after for before, after in steps if after is not before]
+        if not runs:
+            return max(settled, key=lambda run: run.explained)
     raise RuntimeError(f"The clustering has not settled within {MAX_PASSES} passes")
 
 

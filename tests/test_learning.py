@@ -73,6 +73,14 @@ def test_a_few_far_outliers_among_many_chunks_get_their_own_scene(spark):
     assert np.square(found["distance"]).sum() <= 1.01 * planted_cost
 
 
+def test_the_restart_that_starts_worst_but_ends_best_wins(spark, monkeypatch):
+    stuck, slow = np.array([[0.0], [16.0]]), np.array([[26.0], [30.0]])
+    starts = iter([stuck] * (kmeans.RESTARTS - 1) + [slow])
+    monkeypatch.setattr(kmeans, "_spread_seeds", lambda *_: next(starts))
+    rows = frame(spark, "point ARRAY<DOUBLE>", [([value],) for value in [0.0, 10.0, 22.0] * 10 + [30.0]])
+    assert kmeans.fit_clusters(rows, "point", 2).means.ravel() == pytest.approx([5, 250 / 11])
+
+
 def test_a_clustering_that_does_not_settle_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
     with pytest.raises(RuntimeError, match="settled"):
