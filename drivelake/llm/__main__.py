@@ -18,6 +18,9 @@ JOBS = {
         queries.near_duplicates,
         queries.benchmark_contamination,
         queries.token_round_trip,
+        queries.shared_openings,
+        queries.spelling_variants,
+        queries.nearest_embeddings,
     )
 }
 

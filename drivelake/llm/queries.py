@@ -10,11 +10,14 @@ from drivelake.llm.bpe import Vocabulary
 from drivelake.llm.decontamination import find_contamination
 from drivelake.llm.line_dedup import dedup_lines
 from drivelake.llm.near_dedup import near_duplicate_classes
+from drivelake.llm.prefix_trie import PrefixTrie, build_prefix_trie, ending_digests
 from drivelake.llm.quality_model import fit_quality_models, grade_documents
 from drivelake.llm.quality_rules import judge_quality
+from drivelake.llm.spelling import group_spellings, word_occurrences
 from drivelake.llm.substring_dedup import dedup_substrings
 from drivelake.llm.tables import read_table
 from drivelake.llm.tokenization import decode_documents, encode_documents
+from drivelake.llm.vector_search import VectorIndex, fixed_point
 
 # The grades that the two flags of the table ``labels`` stand for.
 JUNK, TOXIC, GOOD = range(3)
@@ -101,3 +104,27 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at a similarity of 0.8 between five-word shingles."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "is_duplicate")
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes, each with a digest of the ids of the conversations that end there."""
+    counts = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.nodes.join(ending_digests(trie.endings), ["conv_id", "depth"], "left").select(*counts, ends)
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct opening of the conversations, with how many share it and the bytes that caching it saves."""
+    return trie_report(build_prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word of the documents, with the much commoner word that is one edit away, if there is one."""
+    return group_spellings(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 50, top_k: int = 5) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", fixed_point(F.col("embedding")))
+    queries = vectors.where(F.col("vec_id") % every == 0).selectExpr("vec_id AS query_id", "vector")
+    return VectorIndex.build(vectors).search(queries, top_k, skip_own_id=True)

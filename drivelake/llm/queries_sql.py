@@ -32,3 +32,16 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
     sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, total.n_hit IS NOT NULL AS contaminated
 FROM doc LEFT JOIN total USING (doc_id)
 """
+
+NEAREST_EMBEDDINGS = """
+WITH vector AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS parts FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(query.parts, other.parts)]), 0)::BIGINT AS score
+    FROM vector AS query JOIN vector AS other ON other.vec_id != query.vec_id WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
