@@ -37,6 +37,8 @@ _BSD_CLAUSES = (
     "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
     "materials provided with the distribution."
 )
+# This also heads countless files of open projects, so it yields to any other evidence.
+_RIGHTS_RESERVED = "All rights reserved."
 _BSD_NO_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission."
@@ -77,7 +79,7 @@ WORDINGS = {
     "LGPL-2.0": _gnu("GNU Library General Public License", "2"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
-    "LicenseRef-Proprietary": ("All rights reserved.",),
+    "LicenseRef-Proprietary": (_RIGHTS_RESERVED,),
     "MIT": (
         "Licensed under the MIT License.",
         "Released under the MIT License.",
@@ -129,10 +131,10 @@ def _full_text(name: str) -> str:
 
 
 def common_templates(spark: SparkSession) -> DataFrame:
-    """The wordings above and each licence's SPDX tag and full text, as rows of ``license`` and ``text``."""
+    """The wordings above and each licence's SPDX tag and full text, as ``license``, ``text`` and ``is_fallback``."""
     rows = [
-        (name, text)
+        (name, text, text.strip() == _RIGHTS_RESERVED)
         for name, texts in WORDINGS.items()
         for text in (*texts, f"SPDX-License-Identifier: {name}", _full_text(name))
     ]
-    return literal_table(spark, rows, "license STRING, text STRING")
+    return literal_table(spark, rows, "license STRING, text STRING, is_fallback BOOLEAN")

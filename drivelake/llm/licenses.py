@@ -15,6 +15,13 @@ from drivelake.session import as_scratch_table, with_measures
 
 LICENSE_FILE_NAME = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 
+UNKNOWN = "unknown"
+
+# How a file names a licence, whether or not a template knows it.
+_NAMES_A_LICENSE = (
+    r"SPDX-License-Identifier: *\w"
+    r"|(?i:licen[cs]ed|released|distributed) under (?:the terms of )?the (?:[A-Z\d][\w.-]* ){1,6}[Ll]icen[cs]e"
+)
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 _LINE_OR_SENTENCE_END = r"\n|[.;] +(?=\p{Lu})"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
@@ -107,8 +114,10 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
 
     One word of a longer template states a licence only in a licence file: elsewhere "Mit." is just German.
     """
-    texts = templates.where("license IS NOT NULL").select("license", "text").distinct()
-    wording = _term_weights(texts.withColumn("template", F.xxhash64("license", "text")), "license", "template")
+    is_firm = "is_fallback IS NOT TRUE" if "is_fallback" in templates.columns else "true"
+    texts = templates.where("license IS NOT NULL").groupBy("license", "text").agg(F.expr(f"any({is_firm}) AS is_firm"))
+    texts = texts.withColumn("template", F.xxhash64("license", "text"))
+    wording = _term_weights(texts, "license", "is_firm", "template")
     wording, measured = with_measures(as_scratch_table, wording, licenses=F.size(F.collect_set("license")))
     users = Lookup(wording.groupBy("term").agg(F.count_distinct("license").alias("users")), ["term"])
 
@@ -126,17 +135,29 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     terms = weighted(_term_weights(as_scratch_table(passages.distinct()), "file", "passage"))
     return (
         postings.join(terms)
-        .groupBy("file", "passage", "template", "license", "template_norm", "length")
+        .groupBy("file", "passage", "template", "license", "is_firm", "template_norm", "length")
         .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product"), F.count("*").alias("shared"))
         .where(F.expr("shared > 1 OR length = 1") | F.col("file.path").rlike(LICENSE_FILE_NAME))
         .join(norms(terms, "file", "passage"), ["file", "passage"])
         .withColumn("similarity", F.expr("round(product / passage_norm / template_norm, 6)"))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("file", "passage")
-        .agg(F.expr("max(struct(similarity, round(similarity * template_norm, 6) AS wording, license)) AS best"))
+        .agg(F.expr("max((similarity, round(similarity * template_norm, 6) AS wording, license, is_firm)) AS best"))
         .groupBy("file")
-        .agg(F.expr("max(struct(best.wording, best.similarity, best.license)) AS best"))
-        .select("file", "best.license", "best.similarity")
+        .agg(F.expr("max(struct(best.is_firm, best.wording, best.similarity, best.license)) AS best"))
+        .select("file", "best.license", "best.similarity", "best.is_firm")
+    )
+
+
+def _notices(matches: DataFrame, stating: DataFrame) -> DataFrame:
+    """Complete the matches by the files ``stating`` terms that no template knows, which are ``UNKNOWN``."""
+    matched = F.when(F.col("file.path").rlike(LICENSE_FILE_NAME), F.isnotnull("license")).otherwise(F.col("is_firm"))
+    is_unknown = F.col("states") & ~matched.eqNullSafe(True)
+    return matches.join(stating, "file", "full").select(
+        "file",
+        F.when(is_unknown, UNKNOWN).otherwise(F.col("license")).alias("license"),
+        F.when(is_unknown, None).otherwise(F.col("similarity")).alias("similarity"),
+        F.coalesce("states", "is_firm").alias("is_firm"),
     )
 
 
@@ -171,22 +192,28 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
     ``header`` for a notice anywhere in the file, ``license_file`` for a licence file itself, ``inherited``,
     or ``none``, with the other three null. Ties go to the greater licence name, then path.
 
-    Licence files that match no template are passed over. A file with a null or empty text can still
-    inherit. One with a null repository or path neither inherits nor bequeaths. Repeated rows get the same
-    result. Without templates nothing is licensed, and without files there are no rows.
+    A licence file that matches no template, even an empty one, is ``UNKNOWN`` and bequeaths that, unless another
+    in its folder matches. So is a file that names a licence without matching one. Neither has a similarity.
+    A template marked ``is_fallback``, such as a bare "All rights reserved", decides only where nothing else does.
+
+    A file with a null or empty text can still inherit. One with a null repository or path neither inherits nor
+    bequeaths. Repeated rows get the same result. Without templates no licence is known, and without files there
+    are no rows.
     """
-    notices = as_scratch_table(_best_matches(_passages(files), templates, min_similarity))
-    placed = files.where("repo IS NOT NULL AND path IS NOT NULL").select(_file_key().alias("file"))
-    placed = as_scratch_table(placed.distinct().select("file", _folder()))
+    states = F.col("path").rlike(LICENSE_FILE_NAME) | F.col("text").rlike(_NAMES_A_LICENSE)
+    keyed = as_scratch_table(files.groupBy(_file_key().alias("file")).agg(F.bool_or(states).alias("states")))
+    matches = _best_matches(_passages(files), templates, min_similarity)
+    notices = as_scratch_table(_notices(matches, keyed.where("states")))
+    placed = keyed.where("file.repo IS NOT NULL AND file.path IS NOT NULL").select("file", _folder())
     folders = _inherited(placed.groupBy("folder").agg(F.count("*").alias("files")), notices)
     heirs = KeySummary(folders, "folder", "files").join(placed, spread_by="file").select("file", "inherited")
 
     def licensing(found: Column) -> Column:
-        own, inherited, path = found["license"].isNotNull(), found["inherited"], found["file"]["path"]
+        inherited, path = found["inherited"], found["file"]["path"]
+        own = found["is_firm"] | (found["license"].isNotNull() & inherited.isNull())
         stated = F.when(path.rlike(LICENSE_FILE_NAME), "license_file").otherwise("header")
         return F.struct(
-            F.coalesce(found["license"], inherited["license"]).alias("license"),
-            F.coalesce(found["similarity"], inherited["similarity"]).alias("similarity"),
+            *(F.when(own, found[name]).otherwise(inherited[name]).alias(name) for name in ("license", "similarity")),
             F.when(own, path).otherwise(inherited["path"]).alias("evidence_path"),
             F.when(own, stated).when(inherited.isNotNull(), "inherited").otherwise("none").alias("basis"),
         )

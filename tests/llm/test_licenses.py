@@ -1,5 +1,6 @@
 """All repositories and notices here are made up, except the published texts in ``license_files``."""
 
+import math
 import random
 from collections import Counter
 from pathlib import Path
@@ -9,7 +10,7 @@ import pytest
 from drivelake.llm import joins, licenses
 from drivelake.llm.license_templates import WORDINGS, common_templates
 from drivelake.llm.licenses import scan_licenses
-from tests.llm.corpora import collect_checking_clashes, prose, table, with_clashes
+from tests.llm.corpora import collect_checking_clashes, prose, table, with_clashes, words
 
 FILES = "repo STRING, path STRING, text STRING"
 TEMPLATES = "license STRING, text STRING"
@@ -26,6 +27,10 @@ GPL_2_HEADER = """/*
  * GNU General Public License as published by the Free Software Foundation; either version 2
  * of the License, or (at your option) any later version.
  */"""
+POINTING_HEADER = """// Copyright 2020 Made-Up Ltd. All rights reserved.
+// Use of this source code is governed by a BSD-style
+// license that can be found in the LICENSE file."""
+CONFIDENTIAL = "This code is confidential. You may not copy, publish or train on it."
 MPL_HEADER = """/* This Source Code Form is subject to the terms of the Mozilla Public
  * License, v. 2.0. If a copy of the MPL was not distributed with this
  * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
@@ -51,7 +56,12 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark, monkeyp
         (("a", "vendor/xy/w.c", None), mit),
         (("a", "src/main.py", APACHE_HEADER), ("Apache-2.0", "header", "src/main.py")),
         (("a", "src/license.py", GPL_2_HEADER), ("GPL-2.0", "header", "src/license.py")),
-        (("a", "src/LICENSE.md", "Ask us."), mit),
+        (("a", "closed/LICENSE.md", CONFIDENTIAL), ("unknown", "license_file", "closed/LICENSE.md")),
+        (("a", "closed/deep/v.c", "int v;"), ("unknown", "inherited", "closed/LICENSE.md")),
+        (("a", "own/LICENSE", "All rights reserved."), ("LicenseRef-Proprietary", "license_file", "own/LICENSE")),
+        (("a", "t.c", "// All rights reserved.\n// SPDX-License-Identifier: EPL-2.0"), ("unknown", "header", "t.c")),
+        (("a", "odd.c", "Distributed under the Made-Up Widget Licence"), ("unknown", "header", "odd.c")),
+        (("a", "src/main.go", POINTING_HEADER), mit),
         (("a", "src/talk.txt", "She lost her driving license under the old rules."), mit),
         (("a", "src/talk.txt", "// SPDX-License-Identifier: MPL-2.0"), ("MPL-2.0", "header", "src/talk.txt")),
         (("b", "long", f"{prose(0, 50_000)}\nLICENSED UNDER CC BY-NC 4.0."), ("CC-BY-NC-4.0", "header", "long")),
@@ -99,7 +109,7 @@ def test_published_licences_are_recognised_as_files_and_as_headers(spark):
 @pytest.mark.parametrize("min_similarity", [0.4, 0.75])
 def test_results_equal_those_of_scoring_every_passage(spark, monkeypatch, min_similarity):
     chance, files = random.Random(0), []
-    for number, (_, text) in enumerate(common_templates(spark).collect() * 4):
+    for number, (_, text, _) in enumerate(common_templates(spark).collect() * 4):
         kept = [word for word in text.split() if chance.random() < 0.7]
         files.append((f"{number}.txt", f"{' '.join(kept * chance.randint(1, 3))} {prose(number, number % 3 + 1)}"))
     found = licenses_of(spark, files, min_similarity=min_similarity)
@@ -118,7 +128,47 @@ def test_similarity_is_the_tf_idf_cosine_and_ties_go_to_the_greater_name(spark):
     assert found == {"1": ("A", round(repeated, 4)), "2": ("B", round(((1 + rare**2) / (1 + 2 * rare**2)) ** 0.5, 4))}
 
 
+def test_random_trees_equal_a_plain_tf_idf_and_ancestor_walk(spark):
+    chance, terms = random.Random(0), words(0, 60)
+    templates = [(name, " ".join(chance.choices(terms, k=chance.randint(4, 14)))) for name in "AABCDE"]
+
+    def line() -> str:
+        kept = [term for term in chance.choice(templates)[1].split() if chance.random() < 0.7]
+        return " ".join(kept + chance.choices([*terms, "unheard", "of"], k=chance.randint(1, 6)))
+
+    def vector(text: str) -> dict[str, float]:
+        counts = Counter(text.split())
+        users = {term: {name for name, wording in templates if term in wording.split()} for term in counts}
+        return {term: (1 + math.log(n)) * (1 + math.log(5 / max(len(users[term]), 1))) for term, n in counts.items()}
+
+    def match(passage: str, name: str, wording: str) -> tuple:
+        own, other = vector(passage), vector(wording)
+        product, norm = sum(weight * other.get(term, 0) for term, weight in own.items()), math.hypot(*other.values())
+        similarity = round(product / math.hypot(*own.values()) / norm, 6)
+        return similarity, round(similarity * norm, 6), name
+
+    def stated(path: str, text: str) -> tuple | None:
+        best = [max(match(passage, *template) for template in templates) for passage in (*text.split("\n"), text)]
+        close = [(wording, similarity, name) for similarity, wording, name in best if similarity >= 0.75]
+        if close:
+            return max(close)[2], pytest.approx(max(close)[1], abs=2e-6), path
+        return ("unknown", None, path) if path.endswith("LICENSE") else None
+
+    files = {}
+    for number in range(300):
+        path = [*chance.choices("xyz", k=chance.randint(0, 4)), "LICENSE" if number % 9 == 0 else f"{number}.c"]
+        files[chance.choice("pqrst"), "/".join(path)] = "\n".join(line() for _ in range(chance.randint(1, 2)))
+    notices, expected = {(repo, path): stated(path, text) for (repo, path), text in files.items()}, {}
+    for repo, path in files:
+        above = ["/".join([*path.split("/")[:depth], "LICENSE"]) for depth in range(path.count("/"), -1, -1)]
+        expected[repo, path] = next(filter(None, (notices.get((repo, at)) for at in (path, *above))), (None,) * 3)
+    rows = table(spark, [(*file, text) for file, text in files.items()], FILES)
+    found = scan_licenses(rows, table(spark, templates, TEMPLATES)).collect()
+    assert {row[:2]: (row.license, row.similarity, row.evidence_path) for row in found} == expected
+    assert {row.license for row in found} == {*"ABCDE", "unknown", None} and len({row.basis for row in found}) == 4
+
+
 def test_empty_tables(spark):
     files = table(spark, [("r", "LICENSE", "Released under the MIT License.")], FILES)
-    assert [row.basis for row in scan_licenses(files, table(spark, [], TEMPLATES)).collect()] == ["none"]
+    assert [row.license for row in scan_licenses(files, table(spark, [], TEMPLATES)).collect()] == ["unknown"]
     assert not scan_licenses(table(spark, [], FILES), common_templates(spark)).collect()
