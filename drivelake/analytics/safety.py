@@ -12,32 +12,33 @@ from drivelake.operators.lookup import Lookup
 from drivelake.operators.timeline import with_previous
 from drivelake.session import checkpointed, with_measures
 
-# A sensor's gain against GPS is applied if it rests on this many seconds and is within a factor of two.
-MIN_GAIN_SECONDS = 30
-
 
 def _speed_changes(can: DataFrame, gps: DataFrame) -> DataFrame:
     """Each second's least plausible ``speed``, and its ``change`` since the second before if that has one.
 
-    Speeds are brought to the scale of GPS, so a sensor that reports miles per hour counts like any other.
+    Speeds are brought to the scale of GPS, so a sensor that reports miles per hour counts like any other. The
+    ``speed_gain`` rests on all ``gain_seconds`` that have both speeds. One beyond a factor of two means a broken
+    sensor rather than another unit; then, as without GPS, it is 1 and rests on no seconds.
     """
-    gains = speed_agreement(gps, can).where(f"seconds >= {MIN_GAIN_SECONDS} AND gain BETWEEN 0.5 AND 2")
+    gains = speed_agreement(gps, can).where("gain BETWEEN 0.5 AND 2")
+    gains = gains.selectExpr("vehicle_id", "gain AS speed_gain", "seconds AS gain_seconds")
     seconds = per_second(of_signals(can, "speed"), speed=F.min(plausible_value("speed"))).dropna()
-    seconds = Lookup(gains.select("vehicle_id", "gain"), ["vehicle_id"]).join(seconds, "left")
-    seconds = seconds.selectExpr(*SECOND_KEY, "speed / coalesce(gain, 1) AS speed")
     steps = with_previous(seconds, ["vehicle_id"], ["sec", "speed"], within_s=1)
-    return steps.selectExpr(*SECOND_KEY, "speed", "IF(last_sec = sec - 1, speed - last_speed, NULL) AS change")
+    scaled = Lookup(gains, ["vehicle_id"]).join(steps, "left").fillna({"speed_gain": 1, "gain_seconds": 0})
+    change = "IF(last_sec = sec - 1, speed / speed_gain - last_speed / speed_gain, NULL) AS change"
+    return scaled.selectExpr(*SECOND_KEY, "speed_gain", "gain_seconds", "speed / speed_gain AS speed", change)
 
 
 def driving_style(can: DataFrame, gps: DataFrame, prior_km: float = 20) -> DataFrame:
     """Per vehicle: distance, share of time standing, harsh seconds, and ``harshness`` relative to the fleet.
 
     A harshness of 2 means twice the fleet's harsh seconds per kilometre. Every vehicle is credited with
-    ``prior_km`` of average driving, so that one stop on a short drive does not put it at the top.
+    ``prior_km`` of average driving, so that one stop on a short drive does not put it at the top. ``speed_gain``
+    is what its CAN speeds were divided by, and ``gain_seconds`` tells how far that can be trusted.
     """
     vehicles = (
         _speed_changes(can, gps)
-        .groupBy("vehicle_id")
+        .groupBy("vehicle_id", "speed_gain", "gain_seconds")
         .agg(
             F.expr("count(*) AS seconds"),
             F.expr("sum(speed) / 3600 AS distance_km"),

@@ -137,8 +137,8 @@ CALIBRATED_CAN_LOG = f"""
 
 _SPEED_CHANGES = f"""
     {_SPEEDS},
-    gains AS (SELECT vehicle_id, sum(c * g) / sum(g * g) AS gain FROM by_gps JOIN by_can USING (vehicle_id, sec)
-              GROUP BY ALL HAVING count(*) >= 30 AND gain BETWEEN 0.5 AND 2),
+    gains AS (SELECT vehicle_id, sum(c * g) / sum(g * g) AS gain, count(*) AS paired
+              FROM by_gps JOIN by_can USING (vehicle_id, sec) GROUP BY ALL HAVING gain BETWEEN 0.5 AND 2),
     least_speeds AS (SELECT vehicle_id, sec, min(value / coalesce(gain, 1)) AS v
                      FROM {timed("can_log")} LEFT JOIN gains USING (vehicle_id) WHERE {_CAN_SPEED} GROUP BY ALL),
     changes AS (SELECT a.vehicle_id, a.sec, a.v, a.v - b.v AS change FROM least_speeds a
@@ -147,10 +147,11 @@ _SPEED_CHANGES = f"""
 DRIVING_STYLES = f"""
     WITH {_SPEED_CHANGES},
     totals AS (
-        SELECT vehicle_id, count(*) AS seconds, sum(v) / 3600 AS distance_km, avg((v < 1)::INT) AS standing_share,
+        SELECT vehicle_id, coalesce(gain, 1) AS speed_gain, coalesce(paired, 0) AS gain_seconds,
+               count(*) AS seconds, sum(v) / 3600 AS distance_km, avg((v < 1)::INT) AS standing_share,
                count(*) FILTER (change < -10.5912) AS braking_seconds,
                count(*) FILTER (change > 10.5912) AS accelerating_seconds
-        FROM changes GROUP BY ALL),
+        FROM changes LEFT JOIN gains USING (vehicle_id) GROUP BY ALL),
     fleet AS (SELECT sum(braking_seconds + accelerating_seconds) / nullif(sum(distance_km), 0) AS rate FROM totals)
     SELECT totals.*,
            (braking_seconds + accelerating_seconds + 20 * rate) / nullif(rate * (distance_km + 20), 0) AS harshness

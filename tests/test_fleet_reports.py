@@ -48,6 +48,13 @@ def test_a_drive_is_as_harsh_in_miles_as_in_kilometres_per_hour(spark):
         assert tuples(safety.braking_hotspots(can, gps), "braking_seconds", "peak_drop") == [(3, pytest.approx(12))]
 
 
+def test_a_few_seconds_give_a_gain_too_and_it_is_reported(spark):
+    gps = frame(spark, "gps_log", [fix(second, speed=80.0) for second in range(5)])
+    can = frame(spark, "can_log", [reading(n, value=50.0, vehicle=name) for n in range(5) for name in ("car", "van")])
+    styles = tuples(safety.driving_style(can, gps), "vehicle_id", "speed_gain", "gain_seconds", "distance_km")
+    assert styles == [("car", 0.625, 5, pytest.approx(400 / 3600)), ("van", 1, 0, pytest.approx(250 / 3600))]
+
+
 def test_neighbouring_hits_of_one_vehicle_are_one_episode(spark):
     schema = "request_id BIGINT, rank INT, vehicle_id STRING, start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ"
     starts = [("car", 179), ("car", 0), ("van", 60), ("car", 358.5), (None, 0), (None, 0)]
