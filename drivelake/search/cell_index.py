@@ -92,19 +92,23 @@ def _probes_needed(top: _TopLevel, trials: pa.Table, truth: pa.Table) -> int:
 
 def _beam_needed(
     top: _TopLevel, below: list[DataFrame], members: DataFrame, trials: pa.Table, truth: pa.Table, probes: int
-) -> int:
-    """How many cells a descent must keep at each level to lose no more true neighbours than the top level may."""
+) -> tuple[int, float]:
+    """How many cells a descent must keep at each level, and the share of true neighbours that it then reaches.
+
+    It may lose no more of them than the top level may. A beam that cuts off no cell loses none, so this ends.
+    """
     spark = members.sparkSession
     wanted = F.broadcast(spark.createDataFrame(truth.drop_columns("cell")))
-    wanted = members.join(wanted, "chunk_id").select("query_id", "cell").collect()
+    wanted = checkpointed(members.join(wanted, "chunk_id").select("query_id", "cell"))
     entered, beam = checkpointed(top.enter(spark.createDataFrame(trials), probes)), _LEAST_TRIED_BEAM
-    while beam < _MAX_LISTED_CELLS:
+    while True:
         routed = reduce(lambda queries, centres: checkpointed(_step_down(queries, centres, beam)), below, entered)
-        reached = dict(routed.select("query_id", "cells").collect())
-        if sum(cell in reached[query] for query, cell in wanted) >= TARGET_RECALL**2 * len(wanted):
-            break
+        recall = wanted.join(routed, "query_id").where("array_contains(cells, cell)").count() / len(truth)
+        if recall >= TARGET_RECALL**2:
+            return beam, recall
+        if beam >= below[-1].count():
+            raise RuntimeError(f"Even a descent into every cell reaches only {recall:.0%} of the true neighbours")
         beam *= 2
-    return beam
 
 
 def _cautious_probes(top: _TopLevel) -> int:
@@ -143,7 +147,7 @@ class CellIndex:
         )
         self.store["cell_index"].replace(entries, depth=len(tree) - 1, has_copies=bool(copies), **notes)
 
-    def _grow_tree(self, members: DataFrame, count: int) -> tuple[list[DataFrame], dict[str, int]]:
+    def _grow_tree(self, members: DataFrame, count: int) -> tuple[list[DataFrame], dict[str, float]]:
         """The centres of each level and then the members in their cells; and how widely searches must probe."""
         # Sending a search to one more cell costs as much as scoring a thousand vectors, so cells grow early.
         cell_rows = min(self.cell_rows, max(math.isqrt(count) + 1, count // _FEW_CELLS))
@@ -160,7 +164,8 @@ class CellIndex:
             levels.append(centres)
 
         if len(levels) > 1 and len(truth):
-            notes["member_beam"] = _beam_needed(top, levels[1:], members, trials, truth, member_probes)
+            measured = _beam_needed(top, levels[1:], members, trials, truth, member_probes)
+            notes["member_beam"], notes["member_recall"] = measured
         return [*levels, members], notes
 
     def _split_cells(self, members: DataFrame, cell_rows: int, level: int) -> tuple[DataFrame, DataFrame, int]:

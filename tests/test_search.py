@@ -117,6 +117,7 @@ def test_a_deep_index_copes_with_a_third_of_the_vectors_being_copies(spark, stor
     everything = ids, units
     _, shortfalls = Truth(everything, everything).check(index.neighbours(stored), dict.fromkeys(ids, 5))
     assert store["cell_index"].note("member_beam") <= 24 and (shortfalls <= 1e-6).mean() >= 0.95
+    assert 0.96 <= store["cell_index"].note("member_recall") <= 1
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
