@@ -32,11 +32,15 @@ def first_rows(chunks: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
     return first.selectExpr("position", "bigint(num_rows) AS total_rows", *CHUNK_ROW_COLUMNS)
 
 
+def requested_keys(requests: DataFrame) -> DataFrame:
+    """``request_id`` and the key of the chunk that each request names."""
+    return requests.selectExpr("request_id", "vehicle_id", "chunk_no AS chunk_id")
+
+
 def previews(chunks: DataFrame, requests: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
-    """:func:`first_rows` for each request. A chunk that many ask for is read and cut only once."""
-    wanted = requests.selectExpr("request_id", "vehicle_id", "chunk_no AS chunk_id")
-    first = first_rows(chunks.join(wanted.select(_KEY).distinct(), _KEY, "semi"), limit)
-    return wanted.join(first, _KEY).select("request_id", *first.columns)
+    """:func:`first_rows` for each request, from the requested chunks' rows. One that many ask for is cut only once."""
+    first = first_rows(chunks, limit)
+    return requested_keys(requests).join(first, _KEY).select("request_id", *first.columns)
 
 
 def unknown_chunks(summaries: DataFrame, requests: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from drivelake.chunks.grid import ChunkGrid
 from drivelake.functions.numeric import nan_to_null
-from drivelake.operators.lookup import Lookup
 from drivelake.schemas import CORE_SIGNALS, GPS_COLUMNS
 
 GPS_FEATURES = ("speed_mean", "speed_std", "lat_range", "lon_range")
@@ -56,12 +55,14 @@ def chunk_summaries(grid: ChunkGrid, gps: DataFrame, can: DataFrame) -> DataFram
     ``signals`` lists the statistics of every signal seen in the chunk, by name, so that no pass over
     the log is needed to learn the names. :func:`with_signal_columns` spreads chosen ones into columns.
     """
+    return summaries_with(grid, gps, signal_statistics(grid, can))
+
+
+def summaries_with(grid: ChunkGrid, gps: DataFrame, statistics: DataFrame) -> DataFrame:
+    """:func:`chunk_summaries`, given the :func:`signal_statistics` of the grid."""
     entry = f"IF(signal IS NULL, NULL, struct(signal, readings, first_ts, {', '.join(SIGNAL_STATISTICS)}))"
-    signals = (
-        signal_statistics(grid, can)
-        .groupBy(*grid.window_key)
-        .agg(F.expr("sum(readings) AS can_rows"), F.expr(f"sort_array(collect_list({entry})) AS signals"))
-    )
+    totals = F.expr("sum(readings) AS can_rows"), F.expr(f"sort_array(collect_list({entry})) AS signals")
+    signals = statistics.groupBy(*grid.window_key).agg(*totals)
     chunks = grid.number(summarise_fixes(grid.in_windows(gps), grid.window_key))
     return chunks.join(signals, grid.window_key, "left").withColumns(
         {"can_rows": F.expr("coalesce(can_rows, 0)"), "signals": F.expr("coalesce(signals, array())")}
@@ -117,13 +118,6 @@ def chunk_signal_statistics(grid: ChunkGrid, gps: DataFrame, can: DataFrame) ->
 CHUNK_ROW_COLUMNS = (*GPS_COLUMNS, "sec", *GPS_FEATURES, *signal_column_names(), "chunk_id", "window_start")
 
 
-def chunk_rows(grid: ChunkGrid, gps: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Every fix in a chunk with the chunk's features repeated on it: ``CHUNK_ROW_COLUMNS`` and ``num_rows``."""
-    repeated = [*grid.window_key, "chunk_id", "num_rows", *GPS_FEATURES, *signal_column_names()]
-    chunks = Lookup(with_signal_columns(summaries).select(repeated), grid.window_key)
-    return chunks.join(grid.in_windows(gps)).select(*CHUNK_ROW_COLUMNS, "num_rows")
-
-
 def summarise_chunk_files(files: DataFrame) -> DataFrame:
     """One summary per opened chunk file. A feature whose source column the file lacks is 0."""
     kept = [F.first(name).alias(name) for name in ("file_id", "vehicle_id", "chunk_id", "file_name", "columns")]

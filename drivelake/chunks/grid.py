@@ -82,9 +82,13 @@ class ChunkGrid:
         start = F.expr(f"sec - pmod(sec - first_sec, {self.length})")
         return self.with_span(rows, how).withColumn("window_start", start)
 
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``sec`` lies in a complete window, placed. This turns a range join into a grouping key."""
+        return self.place(rows).where(f"sec >= first_sec AND window_start + {self.length} <= last_sec")
+
     def in_windows(self, log: DataFrame) -> DataFrame:
-        """The log rows that lie in a complete window, placed. This turns a range join into a grouping key."""
-        return self.place(timed(log, self.by)).where(f"sec >= first_sec AND window_start + {self.length} <= last_sec")
+        """The log rows that lie in a complete window, placed."""
+        return self.complete(timed(log, self.by))
 
     def number(self, windows: DataFrame) -> DataFrame:
         """Add ``chunk_id`` to a table with one row per chunk."""

@@ -1,9 +1,9 @@
-"""Which chunks some new log rows can change, so that only those are computed again.
+"""Which chunks a change to the logs can affect, so that only those are computed again.
 
-For a vehicle with new rows, these are the chunks from the window of its earliest new row on, or from
+For a vehicle with changed rows, these are the chunks from the window of its earliest change on, or from
 its formerly unfinished window if that is earlier. Rows that arrive in order thus cost a few minutes of
-recomputation; a fix before the vehicle's first moves its grid and redoes all its chunks. Either way,
-only the dates on which that vehicle drove are needed, and of those only its bucket.
+recomputation; a new first fix moves its grid and redoes all its chunks. Either way, only the dates on
+which that vehicle drove are needed, and of those only its bucket.
 """
 
 from dataclasses import dataclass
@@ -11,35 +11,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.chunks.features import chunk_summaries
+from drivelake.chunks.features import summaries_with
 from drivelake.chunks.grid import BY_VEHICLE, CHUNK_SECONDS, ChunkGrid, most_chunks, timed
+from drivelake.chunks.moments import merged_statistics
 from drivelake.functions.time import date_of_second, epoch_second, timestamp
 from drivelake.operators.lookup import Lookup, total_bytes
-from drivelake.schemas import LOG_COLUMNS
 from drivelake.session import checkpointed, with_measures
-from drivelake.sources.table import shard
+from drivelake.sources.layout import Shard, vehicle_bucket
 
 SPANS_SCHEMA = "vehicle_id STRING, first_sec BIGINT, last_sec BIGINT, fixes BIGINT, days ARRAY<INT>"
 
 
 def _arrivals(new_gps: DataFrame, new_can: DataFrame) -> DataFrame:
-    """Per vehicle: its earliest new second, the extent and days of its new fixes, and each log's latest arrival."""
-    fixes = timed(new_gps).selectExpr("vehicle_id", "sec", "sec AS fix_sec", "loaded_at AS gps_log")
-    readings = timed(new_can).selectExpr("vehicle_id", "sec", "loaded_at AS can_log")
+    """Per vehicle: its earliest new second, and the extent and days of its new fixes."""
+    fixes = timed(new_gps).selectExpr("vehicle_id", "sec", "sec AS fix_sec")
     extremes = {"earliest": (F.min, "sec"), "first_fix": (F.min, "fix_sec"), "last_fix": (F.max, "fix_sec")}
-    extremes |= {log: (F.max, log) for log in LOG_COLUMNS}
-    counts = {"new_fixes": "fix_sec", "new_rows": "sec"}
     return (
-        fixes.unionByName(readings, allowMissingColumns=True)
+        fixes.unionByName(timed(new_can).select("vehicle_id", "sec"), allowMissingColumns=True)
         .groupBy("vehicle_id", F.expr("int(floor(fix_sec / 86400)) AS day"))
-        .agg(
-            *(pick(column).alias(name) for name, (pick, column) in extremes.items()),
-            *(F.count(column).alias(name) for name, column in counts.items()),
-        )
+        .agg(*(pick(column).alias(name) for name, (pick, column) in extremes.items()), F.count("fix_sec").alias("n"))
         .groupBy("vehicle_id")
         .agg(
             *(pick(name).alias(name) for name, (pick, _) in extremes.items()),
-            *(F.sum(name).alias(name) for name in counts),
+            F.sum("n").alias("new_fixes"),
             F.collect_list("day").alias("new_days"),
         )
     )
@@ -58,7 +52,29 @@ def _extend_spans(spans: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _needed_shards(extended: DataFrame) -> tuple[list[str], list[str]]:
+def _changed_spans(old: DataFrame, new: DataFrame, changes: DataFrame) -> DataFrame:
+    """Like :func:`_extend_spans`, from two ledgers, for just the changed vehicles. These may also have lost rows."""
+    fixes = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    extent = (
+        "min(IF(is_new, first_sec, NULL)) AS first_sec",
+        "max(IF(is_new, last_sec, NULL)) AS last_sec",
+        "sum(IF(is_new, rows, 0)) AS fixes",
+        "sort_array(collect_set(day)) AS days",
+        "min(first_sec) AS first_ever",
+        "max(IF(is_new, NULL, last_sec)) AS former_last",
+    )
+    # A window of the new grid that lies before its first fix has no chunk, but outdates those that were there.
+    changed = "greatest(first_ever, least(earliest, former_last, last_sec))"
+    return (
+        fixes.where("log_name = 'gps_log'")
+        .join(changes.groupBy("vehicle_id").agg(F.min("earliest").alias("earliest")), "vehicle_id")
+        .groupBy("vehicle_id", "earliest")
+        .agg(*map(F.expr, extent))
+        .withColumn("reopened", F.expr(f"{changed} - coalesce(pmod({changed} - first_sec, {CHUNK_SECONDS}), 0)"))
+    )
+
+
+def _needed_shards(extended: DataFrame) -> tuple[list[Shard], list[Shard]]:
     """The shards of the logs and of the chunks that the reopened windows need: a few hundred per date at most.
 
     A window can run over midnight. So readings are also needed from the days next to a day with fixes,
@@ -71,52 +87,52 @@ def _needed_shards(extended: DataFrame) -> tuple[list[str], list[str]]:
         extended.where("reopened IS NOT NULL")
         .selectExpr("vehicle_id", f"posexplode(array({for_logs}, {for_chunks})) AS (kind, days)")
         .selectExpr("vehicle_id", "kind", "explode(days) AS day")
-        .select("kind", shard("date_from_unix_date(day)"))
+        .selectExpr("kind", "day", vehicle_bucket())
         .distinct()
         .collect()
     )
-    return [name for kind, name in needed if kind == 0], [name for kind, name in needed if kind == 1]
+    return [row[1:] for row in needed if row.kind == 0], [row[1:] for row in needed if row.kind == 1]
 
 
 @dataclass(frozen=True)
 class Revision:
-    """The effect of some new log rows. Applying it twice is harmless until its ``spans`` are stored.
+    """The effect of a change to the logs. Applying it twice is harmless.
 
-    ``spans`` has every vehicle's GPS span afterwards, and ``grid`` the windows to compute again. No log
-    row before ``first_date`` or outside ``log_shards`` is needed for them, and no stored chunk outside
-    ``chunk_shards``. ``loaded_through`` has each log's latest arrival, and ``new_rows`` counts the usable rows.
+    ``spans`` has the vehicles' GPS spans afterwards, and ``grid`` the windows to compute again. No log row before
+    ``first_date`` or outside ``log_shards`` is needed for them, and no stored chunk outside ``chunk_shards``.
     """
 
     spans: DataFrame
     grid: ChunkGrid
     first_date: str | None
-    log_shards: list[str]
-    chunk_shards: list[str]
-    loaded_through: dict[str, str]
-    new_rows: int
+    log_shards: list[Shard]
+    chunk_shards: list[Shard]
 
     @classmethod
     def of(cls, old_spans: DataFrame, new_gps: DataFrame, new_can: DataFrame) -> "Revision":
-        """Read the new rows once, given the spans (``SPANS_SCHEMA``) before them."""
-        extended, measured = with_measures(
+        """Read some added rows once, given all vehicles' spans (``SPANS_SCHEMA``) before them."""
+        return cls._reopening(_extend_spans(old_spans, _arrivals(new_gps, new_can)))
+
+    @classmethod
+    def between(cls, old_ledger: DataFrame, new_ledger: DataFrame, changes: DataFrame) -> "Revision":
+        """For changes of any kind, as :func:`drivelake.logs.changes.compare` finds them."""
+        return cls._reopening(_changed_spans(old_ledger, new_ledger, changes))
+
+    @classmethod
+    def _reopening(cls, spans: DataFrame) -> "Revision":
+        spans, measured = with_measures(
             checkpointed,
-            _extend_spans(old_spans, _arrivals(new_gps, new_can)),
-            size=total_bytes(old_spans.drop("days")),
-            new_rows=F.sum("new_rows"),
+            spans,
+            size=total_bytes(spans.select("vehicle_id", "reopened", "last_sec")),
             chunks=most_chunks(),
             first_date=date_of_second("min(reopened)").cast("string"),
-            **{log: F.max(log).cast("string") for log in LOG_COLUMNS},
         )
-        reopened = extended.where("reopened IS NOT NULL").selectExpr("vehicle_id", "reopened AS first_sec", "last_sec")
-        log_shards, chunk_shards = _needed_shards(extended)
+        reopened = spans.where("reopened IS NOT NULL").selectExpr("vehicle_id", "reopened AS first_sec", "last_sec")
         return cls(
-            spans=extended.where("first_sec IS NOT NULL").select(old_spans.columns),
-            grid=ChunkGrid(Lookup(reopened, BY_VEHICLE, measured["size"]), measured["chunks"]),
-            first_date=measured["first_date"],
-            log_shards=log_shards,
-            chunk_shards=chunk_shards,
-            loaded_through={log: measured[log] for log in LOG_COLUMNS if measured[log]},
-            new_rows=measured["new_rows"] or 0,
+            spans.where("first_sec IS NOT NULL").select("vehicle_id", "first_sec", "last_sec", "fixes", "days"),
+            ChunkGrid(Lookup(reopened, BY_VEHICLE, measured["size"]), measured["chunks"]),
+            measured["first_date"],
+            *_needed_shards(spans),
         )
 
     def outdated(self, stored: DataFrame) -> DataFrame:
@@ -124,10 +140,10 @@ class Revision:
         recent = self.grid.with_span(stored.where(F.col("start_ts") >= timestamp(self.first_date)))
         return recent.where(epoch_second("start_ts") >= F.col("first_sec")).select(stored.columns)
 
-    def summaries(self, gps: DataFrame, can: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """Their replacements, from the logs, numbered on from the stored chunks that stay."""
-        recent = F.col("ts") >= timestamp(self.first_date)
-        fresh = chunk_summaries(self.grid, gps.where(recent), can.where(recent))
+    def summaries(self, gps: DataFrame, moments: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """Their replacements, from fixes and the signals' moments, numbered on from the stored chunks that stay."""
+        recent = gps.where(F.col("ts") >= timestamp(self.first_date))
+        fresh = summaries_with(self.grid, recent, merged_statistics(self.grid, moments))
         if stored is None:
             return fresh
         staying = self.grid.with_span(stored).where(epoch_second("start_ts") < F.col("first_sec"))

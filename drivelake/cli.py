@@ -27,6 +27,7 @@ from drivelake.plans import (
     resumable,
     retention,
     serving,
+    sql,
     workflow,
 )
 from drivelake.schemas import LOG_COLUMNS, SCHEMAS
@@ -54,6 +55,10 @@ _STREAM_JOBS = {
 }
 
 
+class _Unfinished(Exception):
+    """A command has done what it may, but its purpose is not yet met."""
+
+
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of :mod:`drivelake.queries` that turn a data set into a DataFrame, by name."""
     found = {}
@@ -146,6 +151,11 @@ def _logs(store: Store, table: str, vehicle: str | None, start: str | None, end:
     return serving.query_log(store, table, vehicle, start, end, limit)
 
 
+def _sql(store: Store, query: str, parameter: list[str]) -> Result:
+    """Run a SQL query on the store's tables, by name."""
+    return sql.query_store(store, query, dict(pair.split("=", 1) for pair in parameter))
+
+
 def _stream(store: Store, job: str, folders: list[str], every: str | None, encoder: str) -> Result:
     """Run a streaming job on its input folders: GPS first, then CAN, then the clock."""
     trigger = {"processingTime": every} if every else UNTIL_CAUGHT_UP
@@ -164,8 +174,11 @@ def _expire(store: Store, keep_from: date) -> Result:
 
 
 def _erase(store: Store, vehicles: list[str]) -> Result:
-    """Take vehicles out of every table, and list the superseded folders that must still be deleted."""
-    return [{"still_to_delete": folder} for folder in erasure.erase_vehicles(store, vehicles)]
+    """Take vehicles out of every table. Fails, and lists them, while superseded folders must still be deleted."""
+    if remaining := erasure.erase_vehicles(store, vehicles):
+        _print([{"still_to_delete": folder} for folder in remaining])
+        raise _Unfinished("Erased rows may remain in the listed folders; delete those and run this again")
+    return []
 
 
 def _export(store: Store, kind: str, folder: str, requests: str | None) -> Result:
@@ -179,7 +192,7 @@ def _export(store: Store, kind: str, folder: str, requests: str | None) -> Resul
         return exports.export_previews(store, asked, folder).drop("body")
     if kind == "search":
         return exports.export_searches(store, asked, store["chunk_embeddings"].read(), folder).drop("body")
-    return exports.export_logs({name: store[name].read() for name in LOG_COLUMNS}, asked, folder).drop("body")
+    return exports.export_logs(store, asked, folder).drop("body")
 
 
 def _compact(store: Store, table: str) -> Result:
@@ -189,7 +202,7 @@ def _compact(store: Store, table: str) -> Result:
 
 def _unused(store: Store, table: str) -> Result:
     """List a table's superseded folders, for a retention job to remove."""
-    return [{"folder": folder} for folder in store[table].unused_folders()]
+    return [{"folder": folder} for folder in retention.unused_folders(store[table])]
 
 
 class _Commands:
@@ -258,6 +271,10 @@ def _add_asking_commands(commands: _Commands) -> None:
     logs.add_argument("--end", help="the latest time, in ISO 8601")
     logs.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help=f"how many rows to return, up to {MAX_LIMIT}")
 
+    by_name = commands.add(_sql)
+    by_name.add_argument("query", help="such as 'SELECT count(*) FROM gps_log WHERE vehicle_id = :id'")
+    by_name.add_argument("--parameter", metavar="NAME=TEXT", action="append", default=[], help="may be repeated")
+
     export = commands.add(_export)
     export.add_argument("kind", choices=["catalog", "chunk", "search", "log"])
     export.add_argument("folder", help="a new folder for the documents")
@@ -306,7 +323,7 @@ def _print(result: Result) -> None:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. Returns 0, or 2 if the request was refused or its input is missing."""
+    """Run one command. Returns 0, 2 if the request was refused or its input is missing, or 3 if work is left."""
     options = vars(_parser().parse_args(arguments))
     command, master, output = (options.pop(name) for name in ("command", "master", "output"))
     logging.basicConfig(format="%(message)s")
@@ -321,7 +338,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             result.write.parquet(output)
         else:
             _print(result)
-    except (ValueError, LookupError, FileNotFoundError, ImportError) as refusal:
+    except (ValueError, LookupError, FileNotFoundError, FileExistsError, ImportError, _Unfinished) as refusal:
         print(f"drivelake: {refusal}", file=sys.stderr)
-        return 2
+        return 3 if isinstance(refusal, _Unfinished) else 2
     return 0

@@ -3,13 +3,17 @@
 A null or empty filter is no filter. Both time bounds are inclusive, a bare date means its first
 instant, and a zone suffix is discarded. Rows are ordered by all their columns, time first and nulls
 last, so an excerpt is the same on every run.
+
+Counts of rows per minute tell which minutes hold an answer, and only those are read. A stored log has these
+counts in its index. For a log from anywhere else, they take a pass over the requested vehicles and times.
 """
 
 import heapq
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import reduce
 from itertools import batched, chain, pairwise
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -20,6 +24,8 @@ from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.operators.ordering import top_rows
 from drivelake.schemas import LOG_COLUMNS
 from drivelake.session import checkpointed, with_measures
+from drivelake.sources.layout import Shard, vehicle_bucket
+from drivelake.sources.log_table import LogTable, count_minutes
 
 DEFAULT_LOG = "gps_log"
 DEFAULT_LIMIT = 100
@@ -29,6 +35,7 @@ _WHOLE_FLEET = "''"
 _MINUTES_PER_DAY = 1440
 # The minute of rows without a time: later than any timestamp, since they sort last.
 _NO_TIME = 1 << 40
+_FIRST_INDEX_DAYS = 8
 _MAX_SCAN_RANGES = 16
 _MAX_SCAN_VEHICLES = 1000
 _RANGE_ENDS = (("min", "start"), ("max", "end"))
@@ -63,13 +70,6 @@ def _row_order(log_name: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in LOG_COLUMNS[log_name]]
 
 
-def excerpt(log: DataFrame, log_name: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """The earliest ``limit`` rows of an already filtered log. Each task keeps only that many."""
-    if not 1 <= limit <= MAX_LIMIT:
-        raise ValueError(f"The limit must be from 1 to {MAX_LIMIT}, not {limit}")
-    return log.select(*LOG_COLUMNS[log_name]).orderBy(_row_order(log_name)).limit(limit)
-
-
 def _minute(time: str, if_null: int) -> Column:
     return F.coalesce(F.floor(epoch_second(time) / 60), F.lit(if_null))
 
@@ -84,20 +84,20 @@ def _in_both_scopes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("scope", scopes)
 
 
-def _covering_ranges(days: list[int]) -> list[tuple[int, int]]:
-    """A few inclusive ranges that cover the sorted ``days`` and leave out the widest gaps between them."""
-    gaps = [(last, first) for last, first in pairwise(days) if first > last + 1]
+def _covering_ranges(hours: list[int]) -> list[tuple[int, int]]:
+    """A few inclusive ranges that cover the sorted ``hours`` and leave out the widest gaps between them."""
+    gaps = [(last, first) for last, first in pairwise(hours) if first > last + 1]
     widest = sorted(heapq.nlargest(_MAX_SCAN_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    return list(batched([*days[:1], *chain.from_iterable(widest), *days[-1:]], 2))
+    return list(batched([*hours[:1], *chain.from_iterable(widest), *hours[-1:]], 2))
 
 
-def _on_days_of(days: Collection[int]) -> Column:
-    """A filter on ``ts`` that keeps at least these epoch days, in a form that lets the scan skip the rest."""
-    timed_days = sorted(set(days) - {_NO_TIME // _MINUTES_PER_DAY})
+def _in_hours(hours: Collection[int]) -> Column:
+    """A filter on ``ts`` that keeps at least these epoch hours, in a form that lets the scan skip the rest."""
+    timed_hours = sorted(set(hours) - {_NO_TIME // 60})
     # Nearly every row group holds a row without a time, so asking for those needlessly would skip nothing.
-    wanted = F.col("ts").isNull() if len(timed_days) < len(days) else F.lit(False)
-    for first, last in _covering_ranges(timed_days):
-        start, end = (from_epoch_second(str(day * 86400)) for day in (first, last + 1))
+    wanted = F.col("ts").isNull() if _NO_TIME // 60 in hours else F.lit(False)
+    for first, last in _covering_ranges(timed_hours):
+        start, end = (from_epoch_second(str(hour * 3600)) for hour in (first, last + 1))
         wanted |= F.col("ts").between(start, end)
     return wanted
 
@@ -115,14 +115,14 @@ def _until_limit_is_secured(periods: DataFrame, unit: str) -> DataFrame:
     )
 
 
-def _needed_minutes(minutes: DataFrame, accepted: DataFrame) -> DataFrame:
+def _needed_minutes(counts: DataFrame, accepted: DataFrame) -> DataFrame:
     """The ``scope`` and ``minute`` pairs that hold each request's answer: first its days, then minutes of those."""
-    per_minute = (
-        _in_both_scopes(minutes.groupBy("vehicle_id", "minute").count())
+    per_minute = checkpointed(
+        _in_both_scopes(counts.fillna({"minute": _NO_TIME}))
+        .join(accepted.select("scope").distinct(), "scope", "semi")
         .groupBy("scope", "minute", _day("minute").alias("day"))
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("rows").alias("count"))
     )
-    per_minute = checkpointed(per_minute.join(accepted.select("scope").distinct(), "scope", "semi"))
     per_day = per_minute.groupBy("scope", "day").agg(F.sum("count").alias("count"))
     ranges = (
         accepted.withColumn("first_minute", _minute("start", -_NO_TIME))
@@ -133,8 +133,34 @@ def _needed_minutes(minutes: DataFrame, accepted: DataFrame) -> DataFrame:
     return _until_limit_is_secured(days.join(per_minute, ["scope", "day"]), "minute")
 
 
-def _requested(accepted: DataFrame) -> tuple[Column, int]:
-    """A filter that a scan can use and that keeps at least the requested rows; and the greatest limit.
+class _Hull(NamedTuple):
+    """Vehicles and a time range that cover some requests. An empty id means all vehicles, and null no bound."""
+
+    vehicles: Sequence[str]
+    start: str | None
+    end: str | None
+
+    def of_vehicles(self) -> Column:
+        return F.col("vehicle_id").isin(*self.vehicles) if all(self.vehicles) else F.lit(True)
+
+    def within(self, column: str = "ts", kind: str = "timestamp_ntz") -> Column:
+        after = F.col(column) >= timestamp(self.start).cast(kind) if self.start else F.lit(True)
+        return after & (F.col(column) <= timestamp(self.end).cast(kind)) if self.end else after
+
+    def in_rows(self) -> Column:
+        """A filter on a log, in a form that its scan can use."""
+        return self.of_vehicles() & self.within()
+
+    def in_partitions(self, buckets: int) -> Column:
+        """A filter on a stored log or its index that prunes the other dates and vehicle buckets."""
+        if not all(self.vehicles):
+            return self.within("log_date", "date")
+        own = F.col("bucket").isin([F.pmod(F.xxhash64(F.lit(vehicle)), buckets) for vehicle in self.vehicles])
+        return own & self.of_vehicles() & self.within("log_date", "date")
+
+
+def _hulls(accepted: DataFrame) -> tuple[list[_Hull], int]:
+    """What covers all requests, and their greatest limit.
 
     A few vehicles get a time range each, more share one, and very many are not listed.
     """
@@ -143,40 +169,45 @@ def _requested(accepted: DataFrame) -> tuple[Column, int]:
         ends = (f"IF(every({end} IS NOT NULL), string({pick}({end})), NULL)" for pick, end in _RANGE_ENDS)
         return rows.groupBy(*keys).agg(*map(F.expr, ends), F.max("row_limit")).take(_MAX_SCAN_VEHICLES + 1)
 
-    def within(start: str | None, end: str | None) -> Column:
-        after = F.col("ts") >= timestamp(start) if start else F.lit(True)
-        return after & (F.col("ts") <= timestamp(end)) if end else after
-
-    def of(scopes: list[str]) -> Column:
-        return F.col("vehicle_id").isin(scopes) if all(scopes) else F.lit(True)
-
     ranges = hull(accepted, "scope")
-    if not ranges:
-        return F.lit(False), 1
     if len(ranges) > _MAX_SCAN_VEHICLES:
         ((start, end, limit),) = hull(accepted)
-        return within(start, end), limit
-    scopes, starts, ends, limits = map(list, zip(*ranges))
-    if len(ranges) > _MAX_SCAN_RANGES:
-        return of(scopes) & within(all(starts) and min(starts), all(ends) and max(ends)), max(limits)
-    return reduce(or_, (of([scope]) & within(start, end) for scope, start, end, _ in ranges)), max(limits)
-
-
-def excerpts(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
-    """``request_id``, ``position`` and the log's columns, for the accepted :func:`read_requests` of that log.
-
-    Joining requests to rows directly would pair a broad request with most of the log. Instead, rows are
-    counted per minute, and each request takes just the minutes that it needs to fill its limit. Both
-    scans skip the vehicles and times that nobody asks for.
-    """
+        return [_Hull([""], start, end)], limit
+    hulls = [_Hull([scope], start, end) for scope, start, end, _ in ranges]
+    if len(hulls) > _MAX_SCAN_RANGES:
+        scopes, starts, ends, _ = zip(*(row for row in ranges if row.scope))
+        shared = _Hull(scopes, min(starts) if all(starts) else None, max(ends) if all(ends) else None)
+        hulls = [shared, *(fleet for fleet in hulls if not all(fleet.vehicles))]
+    return hulls, max((limit for *_, limit in ranges), default=1)
+
+
+def _any_of(conditions: Iterator[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def _answers(
+    requests: DataFrame,
+    log_name: str,
+    counts_of: Callable[[list[_Hull]], DataFrame],
+    rows_of: Callable[[list[Shard]], DataFrame],
+) -> DataFrame:
+    """Joining requests to rows would pair a broad one with most of the log, so each takes just the minutes it needs."""
     accepted = _accepted(requests, log_name).withColumn("scope", F.expr(f"coalesce(vehicle_id, {_WHOLE_FLEET})"))
-    is_requested, greatest_limit = _requested(accepted)
-    minutes = log.where(is_requested).withColumn("minute", _minute("ts", _NO_TIME))
-    needed = _needed_minutes(minutes, accepted).select("scope", "minute", "request_id", "start", "end", "row_limit")
-    needed, measured = with_measures(checkpointed, needed, size=total_bytes(needed), days=F.collect_set(_day("minute")))
+    hulls, greatest_limit = _hulls(accepted)
+    needed = _needed_minutes(counts_of(hulls), accepted)
+    needed = needed.select("scope", "day", "minute", "request_id", "start", "end", "row_limit")
+    bucket = f"IF(scope = {_WHOLE_FLEET}, NULL, {vehicle_bucket(vehicle='scope')})"
+    needed, measured = with_measures(
+        checkpointed,
+        needed,
+        size=total_bytes(needed),
+        hours=F.expr("collect_set(floor(minute / 60))"),
+        shards=F.expr(f"collect_set(array(IF(minute < {_NO_TIME}, day, NULL), {bucket}))"),
+    )
+    rows = rows_of(measured["shards"]).where(_any_of(map(_Hull.in_rows, hulls)) & _in_hours(measured["hours"]))
     matches = (
         Lookup(needed, ["scope", "minute"], measured["size"])
-        .join(_in_both_scopes(minutes.where(_on_days_of(measured["days"]))))
+        .join(_in_both_scopes(rows.withColumn("minute", _minute("ts", _NO_TIME))))
         .where("(start IS NULL OR ts >= start) AND (end IS NULL OR ts <= end)")
         .select("request_id", "row_limit", *LOG_COLUMNS[log_name])
     )
@@ -184,17 +215,71 @@ def excerpts(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
     return first.where("position <= row_limit").select("request_id", "position", *LOG_COLUMNS[log_name])
 
 
-def json_documents(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
+def excerpts(log: DataFrame, log_name: str, requests: DataFrame) -> DataFrame:
+    """``request_id``, ``position`` and the log's columns, for the accepted :func:`read_requests` of that log."""
+
+    def counted(hulls: list[_Hull]) -> DataFrame:
+        return count_minutes(log.where(_any_of(map(_Hull.in_rows, hulls))), ["ts"])
+
+    return _answers(requests, log_name, counted, lambda shards: log)
+
+
+def stored_excerpts(log: LogTable, requests: DataFrame) -> DataFrame:
+    """Like :func:`excerpts`. Of the log itself, only the dates and buckets that hold an answer are listed and read."""
+    buckets = log.snapshot().buckets
+
+    def indexed(hulls: list[_Hull]) -> DataFrame:
+        return log.index.read(_any_of(hull.in_partitions(buckets) for hull in hulls))
+
+    return _answers(requests, log.name, indexed, log.read_shards)
+
+
+def _earliest_minutes(log: LogTable, wanted: Column, most: int) -> Iterator[Row]:
+    """The first ``most`` wanted minutes of the index, with their counts. Later dates are read only on demand."""
+    days, buckets, step = list(log.days()), log.snapshot().buckets, _FIRST_INDEX_DAYS
+    while days:
+        counts = log.index.read(wanted & log.layout.holding([(day, None) for day in days[:step]], buckets))
+        yield from counts.fillna({"minute": _NO_TIME}).groupBy("minute").sum("rows").orderBy("minute").take(most)
+        days, step = days[step:], step * _FIRST_INDEX_DAYS
+
+
+def stored_excerpt(
+    log: LogTable, vehicle_id: str | None, start: str | None, end: str | None, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
+    """The answer to one request, in order. Neither the log nor its index is read far beyond it."""
+    first, last = (parse_iso_time(F.lit(text or "")) for text in (start, end))
+    bounds = log.spark.sql("VALUES (0)").select(first.alias("start"), last.alias("end"))
+    minutes = _minute("start", -_NO_TIME), _minute("end", _NO_TIME)
+    *times, first_minute, last_minute = bounds.select(F.expr("string(start)"), F.expr("string(end)"), *minutes).first()
+    for text, time in zip((start, end), times):
+        if text and not time:
+            raise ValueError(f"{text!r} is not an ISO 8601 date or time")
+    if not 1 <= limit <= MAX_LIMIT:
+        raise ValueError(f"The limit must be from 1 to {MAX_LIMIT}, not {limit}")
+
+    hull, buckets, hours, secured = _Hull([vehicle_id or ""], *times), log.snapshot().buckets, set(), 0
+    in_range = F.col("minute").between(first_minute, last_minute) if start or end else F.lit(True)
+    for minute, rows in _earliest_minutes(log, hull.in_partitions(buckets) & in_range, limit + 1):
+        hours.add(minute // 60)
+        secured += rows if minute > first_minute else 0
+        if secured >= limit:
+            break
+    days = log.layout.holding({(None if hour == _NO_TIME // 60 else hour // 24, None) for hour in hours}, buckets)
+    rows = log.read(days & hull.in_partitions(buckets) & hull.in_rows() & _in_hours(hours))
+    return rows.select(*LOG_COLUMNS[log.name]).orderBy(_row_order(log.name)).limit(limit)
+
+
+def json_documents(log: LogTable, requests: DataFrame) -> DataFrame:
     """``request_id`` and a ``body`` of the form {table, count, data} for each accepted request of that log.
 
     A document holds at most ``MAX_LIMIT`` records, so it fits in one task.
     """
-    rows = excerpts(log, log_name, requests)
+    rows = stored_excerpts(log, requests)
     numbered = F.struct("position", json_record(rows.dtypes[2:]).alias("record"))
     records = rows.groupBy("request_id").agg(F.sort_array(F.collect_list(numbered))["record"].alias("data"))
     document = F.expr("struct(log_name AS table, size(data) AS count, data)")
     return (
-        _accepted(requests, log_name)
+        _accepted(requests, log.name)
         .join(records, "request_id", "left")
         .withColumn("data", F.coalesce("data", F.array()))
         .select("request_id", to_json(document).alias("body"))

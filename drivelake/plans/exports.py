@@ -1,10 +1,9 @@
 """Answers as JSON documents, one file each, for clients that do not read Parquet.
 
-Every export goes to a folder that must be new, and returns what it reads back from there. Times keep
-their microseconds, and null, NaN and infinite values are written as null.
+Every export goes to a new folder, which appears only when all documents are written, and returns what it reads
+back from there. Times keep their microseconds, and null, NaN and infinite values are written as null.
 """
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +14,11 @@ from drivelake.chunks.features import GPS_FEATURES, SIGNAL_STATISTICS
 from drivelake.chunks.grid import chunk_file_name
 from drivelake.functions.json import json_record, to_json
 from drivelake.logs import excerpts
-from drivelake.plans.serving import require_vectors
+from drivelake.plans.serving import requested_chunks, require_vectors
 from drivelake.schemas import GPS_COLUMNS, LOG_COLUMNS
 from drivelake.search import exact
 from drivelake.session import side_by_side
-from drivelake.sources.files import Folder, write_files
+from drivelake.sources.files import publish_files
 from drivelake.sources.store import Store
 
 _CHUNK = ["vehicle_id", "chunk_id"]
@@ -28,11 +27,8 @@ _PREVIEW_COLUMNS = [*GPS_COLUMNS, "sec", *GPS_FEATURES]
 
 def _write_documents(documents: DataFrame, name: Column, folder: str) -> DataFrame:
     """Write each ``body`` to ``<folder>/<name>.json``, and read back ``name`` and ``body``."""
-    spark = documents.sparkSession
-    if Folder(spark, folder).exists():
-        raise FileExistsError(f"{folder} exists already")
-    write_files(documents, folder, F.concat(name, F.lit(".json")), "body")
-    files = spark.read.text(folder, wholetext=True)
+    publish_files(documents, folder, F.concat(name, F.lit(".json")), "body")
+    files = documents.sparkSession.read.text(folder, wholetext=True)
     return files.selectExpr("substring_index(_metadata.file_name, '.', 1) AS name", "value AS body")
 
 
@@ -41,13 +37,13 @@ def _in_order(position: str, value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
 
 
-def export_logs(logs: Mapping[str, DataFrame], requests: DataFrame, folder: str) -> DataFrame:
+def export_logs(store: Store, requests: DataFrame, folder: str) -> DataFrame:
     """Write {table, count, data} for each accepted log request to ``<request_id>.json``.
 
     Returns ``request_id``, ``log_name``, ``row_count`` and ``body``.
     """
     checked = excerpts.read_requests(requests)
-    per_log = [partial(excerpts.json_documents, logs[name], name, checked) for name in LOG_COLUMNS]
+    per_log = [partial(excerpts.json_documents, store.log(name), checked) for name in LOG_COLUMNS]
     can, gps = side_by_side(requests.sparkSession, *per_log)
     return _write_documents(can.union(gps), F.col("request_id"), folder).selectExpr(
         "bigint(name) AS request_id",
@@ -86,10 +82,7 @@ def export_previews(store: Store, requests: DataFrame, folder: str) -> DataFrame
     The records carry four statistics of every signal that the chunk saw. Requests for unknown chunks go to
     the quarantine. Returns ``request_id``, the chunk's key, ``total_rows``, its number of ``signals`` and ``body``.
     """
-    summaries = store["chunks/summaries"].read()
-    store.quarantine("chunk_requests").replace(catalog.unknown_chunks(summaries, requests))
-    wanted = requests.selectExpr("request_id", "vehicle_id", "chunk_no AS chunk_id")
-    rows = store["chunks/rows"].read().join(wanted.select(_CHUNK).distinct(), _CHUNK, "semi")
+    (summaries, rows), wanted = requested_chunks(store, requests), catalog.requested_keys(requests)
     written = _write_documents(wanted.join(_preview_documents(summaries, rows), _CHUNK), F.col("request_id"), folder)
     head = "from_json(body, 'chunk_id INT, total_rows BIGINT, columns ARRAY<STRING>')"
     signals = f"int((size(columns) - {len(_PREVIEW_COLUMNS)}) div {len(SIGNAL_STATISTICS)}) AS signals"

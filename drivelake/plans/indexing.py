@@ -1,12 +1,12 @@
 """Building the chunk dataset, the vector table and its cell index in full."""
 
 import logging
-import uuid
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.chunks import features
+from drivelake.chunks import dataset, features
 from drivelake.chunks.grid import CHUNK_SECONDS, ChunkGrid
 from drivelake.chunks.text import describe
 from drivelake.schemas import SCHEMAS
@@ -28,17 +28,17 @@ def build_chunks(store: Store, gps: DataFrame, can: DataFrame, length: int = CHU
     """Replace the chunk dataset, so that no chunk of an earlier run stays. Returns the number of chunks.
 
     The dataset has two tables. ``chunks/summaries`` has a row per chunk, with the statistics of every
-    signal. ``chunks/rows`` has the fixes, sorted by vehicle, chunk and time, so that Parquet statistics
-    lead to a chunk; a file per chunk would mean 1,440 files per vehicle and day. Readers see both tables
-    change in one step, when the summaries are published.
+    signal. ``chunks/rows`` has the fixes, in buckets sorted by vehicle and time; a file per chunk would mean
+    1,440 files per vehicle and day. Both tables share one pointer, so readers see them change in one step.
     """
     summaries, rows = store["chunks/summaries"], store["chunks/rows"]
-    bases, edition = (rows.snapshot(), summaries.snapshot()), uuid.uuid4().hex
-    grid = ChunkGrid.of(gps, length)
-    new_summaries = summaries.stage(features.chunk_summaries(grid, gps, can))
-    new_rows = rows.stage(features.chunk_rows(grid, gps, summaries.read_staged(new_summaries)))
-    for table, base, staged in zip((rows, summaries), bases, (new_rows, new_summaries)):
-        table.publish(base, staged.schema, staged.folders, {"length": length, "edition": edition, **notes})
+    base, rows_base = summaries.fresh_start(), rows.fresh_start()
+    new_summaries = summaries.stage(features.chunk_summaries(ChunkGrid.of(gps, length), gps, can), base)
+    in_place = dataset.chunk_rows(gps, summaries.read_staged(new_summaries), rows_base.buckets)
+    folders, _, schema = rows.unshuffled().stage(in_place, rows_base)
+    pointer = replace(rows_base, version=rows_base.version + 1, schema=schema.toNullable().jsonValue(), folders=folders)
+    notes |= {"length": length, "companion": asdict(pointer)}
+    summaries.publish(base, new_summaries.schema, new_summaries.folders, notes)
     logger.info("Stored %d chunks", new_summaries.rows)
     return new_summaries.rows
 

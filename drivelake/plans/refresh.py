@@ -1,79 +1,113 @@
 """Keeping chunk features and vectors current as log rows arrive, without rebuilding everything."""
 
+from collections.abc import Callable, Mapping
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.chunks.features import GPS_FEATURES
-from drivelake.chunks.grid import timed
-from drivelake.chunks.revision import SPANS_SCHEMA, Revision
-from drivelake.functions.time import timestamp
+from drivelake.chunks.moments import second_moments
+from drivelake.chunks.revision import Revision
+from drivelake.logs.changes import LEDGER_SCHEMA, compare
+from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.plans.indexing import vector_rows
-from drivelake.schemas import SCHEMAS
+from drivelake.schemas import LOG_COLUMNS, SCHEMAS
 from drivelake.search.encoders import Encoder, embed
-from drivelake.session import as_scratch_table
+from drivelake.session import as_scratch_table, side_by_side, with_measures
+from drivelake.sources.layout import Shard, vehicle_bucket
+from drivelake.sources.log_table import count_minutes
 from drivelake.sources.store import Store
-from drivelake.sources.table import Snapshot, Table
+from drivelake.sources.table import Table
 
 _CHUNK = ["vehicle_id", "chunk_id"]
 _WINDOW = ["vehicle_id", "window_start"]
 
 
-def revise_features(table: Table, revision: Revision, gps: DataFrame, can: DataFrame, afresh: bool = False) -> None:
+def revise_features(table: Table, revision: Revision, gps: DataFrame, moments: DataFrame) -> None:
     """Upsert the revision's chunks into a table of chunk summaries, and remove those that are gone."""
-    if afresh or not table.exists():
-        table.replace(revision.summaries(gps, can, None))
+    if not table.exists():
+        table.replace(revision.summaries(gps, moments, None))
         return
     stored = table.read_shards(revision.chunk_shards)
-    table.upsert(revision.summaries(gps, can, stored), _WINDOW, removed=revision.outdated(stored))
+    table.upsert(revision.summaries(gps, moments, stored), _WINDOW, removed=revision.outdated(stored))
 
 
-def refresh_features(store: Store, gps: DataFrame, can: DataFrame) -> DataFrame:
-    """Bring ``chunk_features`` up to date with two growing logs from anywhere, and return that table.
+def _apply_changes(
+    store: Store,
+    minutes: Mapping[str, DataFrame],
+    is_counted: Column,
+    rows_of: Callable[[str, list[Shard]], DataFrame],
+    **progress: Any,
+) -> None:
+    """Update ``can_seconds`` and ``chunk_features`` where each log's ``minutes`` differ from the ledger.
 
-    Rows count as new if they were loaded after all that has been applied. If the older rows have become
-    more or fewer, the new ones cannot be told apart, and the table is built afresh.
+    ``is_counted`` says which rows of the ledger the counts cover. The ledger moves last, so a run that stops is
+    simply repeated.
     """
-    spans, table = store["chunk_features_spans"], store["chunk_features"]
-    logs, applied, known = {"gps_log": gps, "can_log": can}, spans.note("applied_through"), spans.note("applied_rows")
-
-    def is_new(name: str) -> Column:
-        if name not in applied:
-            return F.lit(True)
-        return F.col("loaded_at").isNotNull() & (F.col("loaded_at") > timestamp(applied[name]))
-
-    afresh = applied is None or known != sum(timed(log).where(~is_new(name)).count() for name, log in logs.items())
-    if afresh:
-        applied, known = {}, 0
-        spans.reset(SPANS_SCHEMA)
-    revision = Revision.of(spans.read(), *(log.where(is_new(name)) for name, log in logs.items()))
-    if afresh or revision.new_rows:
-        revise_features(table, revision, gps, can, afresh)
-        progress = {"applied_through": applied | revision.loaded_through, "applied_rows": known + revision.new_rows}
-        spans.replace(revision.spans, **progress)
-    return table.read()
+    ledger, moments = store["chunk_features_ledger"], store["can_seconds"]
+    ledger.declare(LEDGER_SCHEMA)
+    old = ledger.read()
+    counts = DataFrame.union(*(own.withColumn("log_name", F.lit(name)) for name, own in minutes.items()))
+    in_can_log = "log_name = 'can_log' AND earliest IS NOT NULL"
+    compared, measured = with_measures(
+        as_scratch_table,
+        compare(old.where(is_counted), counts),
+        size=total_bytes(old.select("vehicle_id", "day")),
+        changes=F.count("earliest"),
+        can_shards=F.expr(f"collect_set(IF({in_can_log}, array(day, {vehicle_bucket()}), NULL))"),
+    )
+    if not measured["changes"] and store["chunk_features"].exists():
+        if progress != ledger.snapshot().notes:
+            ledger.annotate(**progress)
+        return
+
+    def update_moments() -> None:
+        days = compared.where(in_can_log).select("vehicle_id", "day")
+        readings = rows_of("can_log", measured["can_shards"]).withColumn("day", F.expr("unix_date(date(ts))"))
+        renewed = second_moments(Lookup(days, days.columns, measured["size"]).join(readings, "semi"))
+        moments.declare(renewed.schema)
+        if measured["can_shards"]:
+            emptied = days.selectExpr("vehicle_id", "day * 86400L AS sec")
+            moments.upsert(renewed, ["vehicle_id", "floor(sec / 86400)"], emptied)
+
+    new = old.where(~is_counted).unionByName(compared.where("rows IS NOT NULL").drop("earliest"))
+    changes = compared.where("earliest IS NOT NULL")
+    revision, _ = side_by_side(store.spark, lambda: Revision.between(old, new, changes), update_moments)
+    needed = rows_of("gps_log", revision.log_shards), moments.read_shards(revision.log_shards)
+    revise_features(store["chunk_features"], revision, *needed)
+    ledger.replace(new, **progress)
 
 
 def refresh_stored_features(store: Store) -> DataFrame:
-    """Like :func:`refresh_features`, for the store's own logs, which know what was appended to them.
+    """Bring ``chunk_features`` up to date with the store's logs, whatever has happened to them, and return it.
+
+    The logs' indexes are read for the dates that have been written to, and show which vehicles have changed.
+    Only those are computed again, and of the CAN log only their changed days are read. A compaction costs no
+    recomputation, and if nothing has been written, no job runs.
+    """
+    logs = {name: store.log(name) for name in LOG_COLUMNS}
+    marks = {name: {str(day): mark for day, mark in logs[name].days().items() if day is not None} for name in logs}
+    applied = store["chunk_features_ledger"].note("marks")
+    if marks != applied:
+        minutes, is_counted = {name: log.index.read() for name, log in logs.items()}, F.lit(applied is None)
+        for name, old in (applied or {}).items():
+            days = sorted({int(day) for day, _ in old.items() ^ marks[name].items()})
+            minutes[name] = logs[name].index.read_shards([(day, None) for day in days])
+            is_counted |= (F.col("log_name") == name) & F.col("day").isin(days)
+        _apply_changes(store, minutes, is_counted, lambda name, shards: logs[name].read_shards(shards), marks=marks)
+    return store["chunk_features"].read()
+
+
+def refresh_features(store: Store, gps: DataFrame, can: DataFrame) -> DataFrame:
+    """Like :func:`refresh_stored_features`, for logs from anywhere, in which a corrected row has a new ``loaded_at``.
 
-    Only the appended folders and the shards that they touch are read, whatever the rows' ``loaded_at``.
-    After any other change to a log, the table is built afresh.
+    Such logs have no index, so finding the changed vehicles takes a pass over their ids and times.
     """
-    spans, table = store["chunk_features_spans"], store["chunk_features"]
-    logs = [store["gps_log"], store["can_log"]]
-    current = [log.snapshot() for log in logs]
-    if not all(snapshot.schema for snapshot in current):
-        raise LookupError(f"There are no logs in {store.root}")
-    applied = list(map(Table.snapshot_at, logs, spans.note("applied_versions", [])))
-    afresh = not applied or any(old.rewrites != new.rewrites for old, new in zip(applied, current))
-    if afresh:
-        applied = [Snapshot()] * len(logs)
-        spans.reset(SPANS_SCHEMA)
-    if applied != current:
-        revision = Revision.of(spans.read(), *map(Table.read_appended, logs, applied, current))
-        revise_features(table, revision, *(log.read_shards(revision.log_shards) for log in logs), afresh)
-        spans.replace(revision.spans, applied_versions=[snapshot.version for snapshot in current])
-    return table.read()
+    logs = {"gps_log": gps, "can_log": can}
+    minutes = {name: count_minutes(log, ["ts", "loaded_at"]) for name, log in logs.items()}
+    _apply_changes(store, minutes, F.lit(True), lambda name, shards: logs[name], marks=None)
+    return store["chunk_features"].read()
 
 
 def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:

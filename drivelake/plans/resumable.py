@@ -36,7 +36,7 @@ class _Progress:
 
 def _store_descriptions(store: Store, gps: DataFrame, can: DataFrame, build: str, shards: int) -> Table:
     """Store the chunks and their descriptions by shard, as far as an earlier run of this build has not."""
-    if any(store[part].note("build") != build for part in ("chunks/summaries", "chunks/rows")):
+    if store["chunks/summaries"].note("build") != build:
         build_chunks(store, gps, can, build=build)
     descriptions = store["chunk_descriptions"]
     if descriptions.note("build") != build:
@@ -69,9 +69,11 @@ def build_index(
     def encoded(described: DataFrame) -> DataFrame:
         return vector_rows(embed(described, encoder).withColumn("attempt", F.lit(progress.attempt)), "attempt")
 
-    waiting = [shard for shard in descriptions.partitions() if shard not in progress.shards]
+    filled = (folder.rpartition("=")[2] for folder in descriptions.snapshot().folders)
+    waiting = [shard for shard in filled if shard not in progress.shards]
     for shard in waiting[:shards_per_run]:
-        progress.shards[shard] = vectors.stage(encoded(descriptions.read_partitions([shard]))).folders
+        described = descriptions.read(F.col("shard") == int(shard))
+        progress.shards[shard] = vectors.stage(encoded(described), vectors.snapshot()).folders
         vectors.annotate(progress=asdict(progress))
     if shards_per_run is not None and len(waiting) > shards_per_run:
         return False

@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.chunks import catalog
-from drivelake.functions.time import parse_iso_time
+from drivelake.chunks import catalog, dataset
 from drivelake.logs import excerpts
 from drivelake.operators.neighbours import MAX_TOP_K
 from drivelake.search import exact
@@ -28,17 +27,22 @@ def preview_chunk(
     store: Store, chunk_id: int, vehicle_id: str | None = None, limit: int = catalog.PREVIEW_ROWS
 ) -> DataFrame:
     """The first rows of one chunk. Without a vehicle, of the chunk with that number of every vehicle."""
-    wanted = F.col("chunk_id") == chunk_id
-    rows = store["chunks/rows"].read(wanted if vehicle_id is None else wanted & (F.col("vehicle_id") == vehicle_id))
-    if rows.isEmpty():
+    found = dataset.look_up_one(store["chunks/summaries"], store["chunks/rows"], chunk_id, vehicle_id)
+    if found.summaries.isEmpty():
         raise LookupError(f"There is no chunk {chunk_id}" + (f" of {vehicle_id!r}" if vehicle_id else ""))
-    return catalog.first_rows(rows, limit)
+    return catalog.first_rows(found.rows, limit)
+
+
+def requested_chunks(store: Store, requests: DataFrame) -> dataset.Chunks:
+    """The chunks that a table of requests names. Requests for unknown ones go to the quarantine as ``not_found``."""
+    found = dataset.look_up(store["chunks/summaries"], store["chunks/rows"], catalog.requested_keys(requests))
+    store.quarantine("chunk_requests").replace(catalog.unknown_chunks(found.summaries, requests))
+    return found
 
 
 def preview_chunks(store: Store, requests: DataFrame) -> DataFrame:
-    """Previews for a table of requests. Those for unknown chunks go to the quarantine as ``not_found``."""
-    store.quarantine("chunk_requests").replace(catalog.unknown_chunks(store["chunks/summaries"].read(), requests))
-    return catalog.previews(store["chunks/rows"].read(), requests)
+    """Previews of the :func:`requested_chunks`, for each request."""
+    return catalog.previews(requested_chunks(store, requests).rows, requests)
 
 
 def require_vectors(index: DataFrame) -> DataFrame:
@@ -103,18 +107,12 @@ def query_log(
     limit: int = excerpts.DEFAULT_LIMIT,
 ) -> DataFrame:
     """The earliest rows of a stored log for a vehicle and an inclusive time range. Other dates are not read."""
-    table = store.log(log_name)
-    first, last = (parse_iso_time(F.lit(text or "")) for text in (start, end))
-    unreadable = store.spark.sql("VALUES (0)").select(first.isNull(), last.isNull()).first()
-    for text, is_unreadable in zip((start, end), unreadable):
-        if text and is_unreadable:
-            raise ValueError(f"{text!r} is not an ISO 8601 date or time")
-    wanted = F.col("vehicle_id") == vehicle_id if vehicle_id else F.lit(True)
-    if start:
-        wanted &= (F.col("ts") >= first) & (F.col("log_date").cast("date") >= first.cast("date"))
-    if end:
-        wanted &= (F.col("ts") <= last) & (F.col("log_date").cast("date") <= last.cast("date"))
-    return excerpts.excerpt(table.read(wanted), log_name, limit)
+    return excerpts.stored_excerpt(store.log(log_name), vehicle_id, start, end, limit)
+
+
+def query_logs(store: Store, log_name: str, requests: DataFrame) -> DataFrame:
+    """Answer the requests for one stored log among a table of them, and quarantine the refused ones."""
+    return excerpts.stored_excerpts(store.log(log_name), accept_log_requests(store, requests))
 
 
 def accept_log_requests(store: Store, requests: DataFrame) -> DataFrame:

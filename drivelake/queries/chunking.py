@@ -1,6 +1,8 @@
 """Cutting the logs into chunks, and the features of those chunks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivelake.chunks import features, shape, windows
@@ -8,6 +10,8 @@ from drivelake.chunks.grid import ChunkGrid, coverage
 from drivelake.chunks.text import describe_logs
 from drivelake.functions.time import timestamp
 from drivelake.plans import indexing, refresh, serving
+from drivelake.schemas import LOG_COLUMNS
+from drivelake.session import side_by_side
 from drivelake.sources.dataset import read_logs, read_table
 from drivelake.sources.store import Store
 
@@ -143,9 +147,15 @@ def refresh_chunks(spark: SparkSession, data_dir: str, first_load_before: str =
     One row per window in either state, with its new features and its ``change``: inserted, deleted, updated,
     renumbered or unchanged. A late fix can move a vehicle's whole grid.
     """
-    store, logs = Store.scratch(spark), read_logs(spark, data_dir)
+    store = Store.scratch(spark)
+
+    def after_loading(arrived: Column) -> DataFrame:
+        loads = (partial(store[name].append, read_table(spark, data_dir, name).where(arrived)) for name in LOG_COLUMNS)
+        side_by_side(spark, *loads)
+        return refresh.refresh_stored_features(store)
+
     in_first_load = F.col("loaded_at") < timestamp(first_load_before)
-    old = refresh.refresh_features(store, *(log.where(in_first_load) for log in logs))
-    new = features.with_signal_columns(refresh.refresh_features(store, *logs), ["speed"], ["mean"])
+    old = after_loading(in_first_load)
+    new = features.with_signal_columns(after_loading(~in_first_load.eqNullSafe(True)), ["speed"], ["mean"])
     state = ["chunk_id", "num_rows", "can_rows", "speed_mean", "speed_std", "can_speed_mean"]
     return refresh.feature_changes(old, new).select("vehicle_id", "window_start", "change", "old_chunk_id", *state)

@@ -1,22 +1,33 @@
 """Getting data into a store, and keeping the logs clean."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelake.plans import cleaning, ingest, retention
+from drivelake.plans import cleaning, erasure, ingest, retention, sql
+from drivelake.queries.embedding import ERASED_VEHICLES
 from drivelake.schemas import CAN_COLUMNS, GPS_COLUMNS, LOG_COLUMNS
-from drivelake.session import scratch_folder, side_by_side
+from drivelake.session import as_scratch_table, scratch_folder, side_by_side
 from drivelake.sources import recorder
 from drivelake.sources.dataset import read_table
 from drivelake.sources.store import Store
 
 KEEP_FROM = date(2024, 3, 4)
 
+ROWS_PER_VEHICLE_AND_DATE = """
+SELECT :stage AS stage, table_name, vehicle_id, CAST(ts AS DATE) AS log_date,
+    count(*) AS row_count, min(ts) AS first_ts, max(ts) AS last_ts
+FROM (
+    SELECT 'can_log' AS table_name, vehicle_id, ts FROM can_log
+    UNION ALL SELECT 'gps_log', vehicle_id, ts FROM gps_log
+    UNION ALL SELECT 'chunk_embeddings', vehicle_id, start_ts FROM chunk_embeddings
+) GROUP BY ALL
+"""
+
 
 def upload_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the data set's uploads as files."""
@@ -30,6 +41,19 @@ def _log_copies(store: Store, data_dir: str, *logs: str) -> list[Callable[[], in
     return [partial(store[name].replace, read_table(store.spark, data_dir, name)) for name in logs]
 
 
+def _appends(store: Store, data_dir: str) -> list[Callable[[], None]]:
+    """Actions that add the data set's logs and vectors to the store's declared tables."""
+    sources = {"can_log": "can_log", "gps_log": "gps_log", "chunk_embeddings": "chunk_vectors"}
+    return [partial(store[name].append, read_table(store.spark, data_dir, source)) for name, source in sources.items()]
+
+
+def store_with_logs(spark: SparkSession, data_dir: str, *logs: str) -> Store:
+    """A new store that holds the named logs of the data set."""
+    store = Store.scratch(spark)
+    side_by_side(spark, *_log_copies(store, data_dir, *logs))
+    return store
+
+
 def _store_and_uploads(spark: SparkSession, data_dir: str, *logs: str) -> tuple[Store, str]:
     """A new store that holds the named logs of the data set, and the folder of its uploads."""
     store = Store.scratch(spark)
@@ -46,13 +70,32 @@ def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     store.declare()
     when_new = store.row_counts().withColumnRenamed("row_count", "rows_new")
-    sources = {"can_log": "can_log", "gps_log": "gps_log", "chunk_embeddings": "chunk_vectors"}
-    loads = [partial(store[name].append, read_table(spark, data_dir, source)) for name, source in sources.items()]
-    side_by_side(spark, *loads)
+    side_by_side(spark, *_appends(store, data_dir))
     store.declare()
     return when_new.join(store.row_counts(), "table_name")
 
 
+def query_store_sql(spark: SparkSession, data_dir: str, vehicle_ids: Sequence[str] = ERASED_VEHICLES) -> DataFrame:
+    """Ask a store the same SQL by table name after a load, a full refresh and an erasure.
+
+    One row per ``stage`` (loaded, refreshed or erased), table, vehicle and date that then has rows, with their
+    number and their first and last time. Each stage is asked in a new session that knows only the store's folder.
+    """
+    store = Store.scratch(spark)
+
+    def answer(stage: str) -> DataFrame:
+        # The erasure removes the files of the earlier stages, so their answers cannot wait.
+        return as_scratch_table(sql.query_store(store, ROWS_PER_VEHICLE_AND_DATE, {"stage": stage}), spark)
+
+    store.declare()
+    uploads, *_ = side_by_side(spark, partial(upload_folder, spark, data_dir), *_appends(store, data_dir))
+    answers = [answer("loaded")]
+    ingest.load_logs(store, uploads)
+    answers.append(answer("refreshed"))
+    erasure.erase_vehicles(store, vehicle_ids)
+    return reduce(DataFrame.union, [*answers, answer("erased")])
+
+
 def ingest_can(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the wide CAN recorder files into the long CAN log, and return the stored log.
 
@@ -136,9 +179,7 @@ def expire_logs(spark: SparkSession, data_dir: str, keep_from: date = KEEP_FROM)
 
     One row per log and date before ``keep_from``, with its ``expired_rows`` and ``vehicles``.
     """
-    store = Store.scratch(spark)
-    side_by_side(spark, *_log_copies(store, data_dir, *LOG_COLUMNS))
-    return retention.expire_logs(store, keep_from)
+    return retention.expire_logs(store_with_logs(spark, data_dir, *LOG_COLUMNS), keep_from)
 
 
 def compact_can_log(spark: SparkSession, data_dir: str) -> DataFrame:

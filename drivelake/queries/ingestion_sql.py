@@ -182,3 +182,24 @@ EXPIRED_DAYS = " UNION ALL ".join(
         FROM {log} WHERE ts < '2024-03-04' GROUP BY ALL"""
     for log in ("can_log", "gps_log")
 )
+
+ROWS_AFTER_EACH_STAGE = f"""
+WITH loaded AS (
+    SELECT 'can_log' AS table_name, vehicle_id, ts FROM can_log
+    UNION ALL SELECT 'gps_log', vehicle_id, ts FROM gps_log
+    UNION ALL SELECT 'chunk_embeddings', vehicle_id, start_ts FROM chunk_vectors
+), uploaded AS (
+    SELECT 'can_log' AS table_name, vehicle_id, ts FROM ({INGESTED_CAN})
+    UNION ALL SELECT 'gps_log', vehicle_id, ts FROM ({INGESTED_GPS})
+), refreshed AS (
+    FROM uploaded UNION ALL FROM loaded WHERE table_name NOT IN (SELECT table_name FROM uploaded)
+)
+SELECT stage, table_name, vehicle_id, ts::DATE AS log_date,
+    count(*) AS row_count, min(ts) AS first_ts, max(ts) AS last_ts
+FROM (
+    SELECT 'loaded' AS stage, * FROM loaded
+    UNION ALL SELECT 'refreshed', * FROM refreshed
+    UNION ALL SELECT 'erased', * FROM refreshed
+    WHERE (vehicle_id IN ('VH-000008', '試験車-000005', 'pool/o''000033')) IS NOT TRUE
+) GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from drivelake.chunks.grid import ChunkGrid
 from drivelake.logs import excerpts
 from drivelake.plans import exports, indexing, serving
 from drivelake.queries.chunking import store_with_chunk_names
+from drivelake.queries.ingestion import store_with_logs
 from drivelake.schemas import LOG_COLUMNS
 from drivelake.search import exact
 from drivelake.session import scratch_folder
@@ -15,12 +16,12 @@ from drivelake.sources.store import Store
 
 
 def _query_log(spark: SparkSession, data_dir: str, log_name: str) -> DataFrame:
-    requests = serving.accept_log_requests(Store.scratch(spark), read_table(spark, data_dir, "log_requests"))
-    return excerpts.excerpts(read_table(spark, data_dir, log_name), log_name, requests)
+    store = store_with_logs(spark, data_dir, log_name)
+    return serving.query_logs(store, log_name, read_table(spark, data_dir, "log_requests"))
 
 
 def query_gps_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the saved requests for GPS fixes of a vehicle and an inclusive time range.
+    """Store the GPS log, and answer the saved requests for fixes of a vehicle and an inclusive time range.
 
     One row per request and ``position`` up to its limit, earliest first. A request with a bad limit, time or
     log name gets none and goes to the quarantine.
@@ -39,8 +40,8 @@ def export_log_json(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document as read back: ``log_name``, ``row_count`` and the ``body``, which has the members
     ``table``, ``count`` and ``data``.
     """
-    logs = {name: read_table(spark, data_dir, name) for name in LOG_COLUMNS}
-    return exports.export_logs(logs, read_table(spark, data_dir, "log_requests"), scratch_folder(spark, "json"))
+    store = store_with_logs(spark, data_dir, *LOG_COLUMNS)
+    return exports.export_logs(store, read_table(spark, data_dir, "log_requests"), scratch_folder(spark, "json"))
 
 
 def export_preview_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,16 @@ def tuned(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and catalog, but temporary views of its own."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -108,11 +118,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_scratch_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but in Parquet: better for large results, and Spark then knows their size."""
+def as_scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like :func:`checkpointed`, but in Parquet: better for large results, and Spark then knows their size.
+
+    The result belongs to the session ``reader``, by default that of the rows.
+    """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def with_measures[T](

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivelake.session import as_scratch_table, with_measures
-from drivelake.sources.files import Folder, empty_files, write_files
+from drivelake.sources.files import Folder, list_files, write_files
 from drivelake.sources.tagged_files import tagged_path, with_tags
 
 _TAGS = {"file_id": "bigint", "vehicle_id": "string"}
@@ -74,7 +74,9 @@ def read_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
     opened = files.selectExpr("_metadata.file_path AS source", "content").mapInArrow(_open_files, _OPENED)
     opened, measured = with_measures(as_scratch_table, opened, files=F.count("*"))
     if measured["files"] < Folder(spark, folder).size()[0]:
-        opened = opened.unionByName(as_scratch_table(empty_files(spark, folder)), allowMissingColumns=True)
+        # Spark's scans pass over empty files.
+        empty = list_files(spark, folder).where("size = 0").select("source")
+        opened = opened.unionByName(as_scratch_table(empty), allowMissingColumns=True)
     reason = """CASE WHEN chunk_id IS NULL THEN 'stray_name' WHEN columns IS NULL THEN 'unreadable'
                      WHEN size(fixes) = 0 THEN 'no_rows' END"""
     return (

@@ -1,5 +1,7 @@
 """Folders and single files on any file system that the cluster can reach."""
 
+import io
+import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -41,12 +43,17 @@ class Folder:
         """The folder's address, with the scheme that a bare path stands for on this cluster."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def path(self) -> str:
+        """Like :meth:`uri`, but without percent-encoding, as Spark takes it."""
+        return self._system.makeQualified(self._path).toString()
+
     def _matches(self, pattern: str) -> list:
         return self._system.globStatus(self._new_path(self._path, pattern)) or []
 
     def names(self, pattern: str) -> list[str]:
-        """The names in the folder that match a glob pattern, sorted."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+        """The relative paths in the folder that match a glob pattern, sorted."""
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, without fetching the others."""
@@ -77,46 +84,66 @@ class Folder:
         self.publish(draft, name)
 
 
-def count_files(scan: DataFrame) -> int:
-    """The number of files that a scan has listed, empty ones included, without fetching their names one by one."""
-    return len(scan._jdf.inputFiles())
-
-
 def _arrow_uri(folder: Folder) -> str:
     return re.sub("^s3a:", "s3:", folder.uri())
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``source`` address of every visible file of no bytes under a folder, which Spark's scans pass over.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of the visible files under a folder, empty ones too: ``source`` address, ``inner`` path and ``size``.
 
-    Tasks do the listing: one takes the folder's own entries, and its subfolders are dealt out to the others.
+    Tasks do the listing, so no name passes through the driver: one takes the folder's own entries, and its
+    subfolders are dealt out to the others.
     """
     target = Folder(spark, folder)
     uri, address = _arrow_uri(target), target.uri().replace(":///", ":/", 1)
 
-    def entries(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    def opened(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for inner in (inner for batch in batches for inner in batch["inner"].to_pylist()):
-            found = []
-            for entry in system.get_file_info(pyarrow.fs.FileSelector(root + inner, recursive=recursive)):
-                name = entry.path.removeprefix(root)
-                if not entry.size and not re.search("/[_.]", name):
-                    found.append({"inner": name, "source": address + quote(name, "/=") if entry.is_file else None})
-            yield pa.RecordBatch.from_pylist(found, pa.schema({"inner": pa.string(), "source": pa.string()}))
+        for batch in batches:
+            yield batch.drop_null()
+            for inner in batch.filter(batch["size"].is_null())["inner"].to_pylist():
+                found = []
+                for entry in system.get_file_info(pyarrow.fs.FileSelector(root + inner, recursive=recursive)):
+                    name = entry.path.removeprefix(root)
+                    if not re.search("/[_.]", name):
+                        found.append({"source": address + quote(name, "/="), "inner": name, "size": entry.size})
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
 
-    def listed(folders: DataFrame, recursive: bool) -> DataFrame:
-        return folders.mapInArrow(lambda batches: entries(batches, recursive), "inner STRING, source STRING")
+    def listed(entries: DataFrame, recursive: bool) -> DataFrame:
+        return entries.mapInArrow(lambda batches: opened(batches, recursive), entries.schema.toNullable())
 
-    own = listed(spark.sql("SELECT '' AS inner"), recursive=False)
-    deeper = listed(own.where("source IS NULL").repartition(spark.sparkContext.defaultParallelism), recursive=True)
-    return own.union(deeper).select("source").dropna()
+    own = listed(spark.sql("SELECT '' AS source, '' AS inner, bigint(NULL) AS size"), recursive=False)
+    return listed(own.repartition(spark.sparkContext.defaultParallelism), recursive=True).dropna()
 
 
-def write_files(rows: DataFrame, folder: str, path: Column, content: str = "content") -> None:
+def read_lines(pieces: DataFrame, folder: str) -> DataFrame:
+    """Read pieces of the files in a manifest, as ``source``, ``start`` and ``content``.
+
+    A piece holds the whole lines that begin from byte ``start`` on and before byte ``stop``, so pieces that
+    cover a file give each of its lines once.
+    """
+    uri = _arrow_uri(Folder(pieces.sparkSession, folder))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            with io.BufferedReader(system.open_input_file(root + piece["inner"])) as file:
+                if piece["start"]:
+                    file.seek(piece["start"] - 1)
+                    file.readline()
+                content = file.read(max(piece["stop"] - file.tell(), 0))
+                if content and not content.endswith(b"\n"):
+                    content += file.readline()
+            yield pa.record_batch({"source": [piece["source"]], "start": [piece["start"]], "content": [content]})
+
+    return pieces.mapInArrow(read, "source STRING, start BIGINT, content BINARY")
+
+
+def write_files(rows: DataFrame, folder: str, path: Column, content: str = "content") -> int:
     """Write each row's ``content``, text or bytes, to a file of its own at ``path`` under ``folder``.
 
     Spark's writers cannot name files, so tasks write them directly, each under a hidden name first.
-    A reader never sees half a file, and a repeated task only writes the same file again.
+    A reader never sees half a file, and a repeated task only writes the same file again. Returns their number.
     """
     target = Folder(rows.sparkSession, folder)
     target.create()
@@ -134,4 +161,27 @@ def write_files(rows: DataFrame, folder: str, path: Column, content: str = "cont
             yield pa.record_batch({"files": [batch.num_rows]})
 
     files = rows.select(path.alias("path"), F.expr(f"coalesce(binary({content}), x'') AS content"))
-    files.mapInArrow(write, "files BIGINT").write.format("noop").mode("append").save()
+    return files.mapInArrow(write, "files BIGINT").selectExpr("coalesce(sum(files), 0)").first()[0]
+
+
+def publish_files(rows: DataFrame, folder: str, path: Column, content: str = "content") -> None:
+    """Like :func:`write_files`, for a new folder that appears with all its files or not at all.
+
+    The files gather in a hidden folder beside it, which is renamed once they are all there. So a job that stops
+    can simply be run again. ``_SUCCESS`` gives their number, for file systems that rename one file at a time.
+    Two rows with one path raise ``ValueError``, since one of them would be lost.
+    """
+    spark, draft = rows.sparkSession, f".draft-{uuid.uuid4().hex}"
+    parent, _, name = Folder(spark, folder).path().rpartition("/")
+    if Folder(spark, folder).exists():
+        raise FileExistsError(f"{folder} exists already")
+    gathered = Folder(spark, f"{parent}/{draft}/files")
+    try:
+        gathered.create()
+        count = write_files(rows, f"{parent}/{draft}", F.concat(F.lit("files/"), path), content)
+        if (found := gathered.size()[0]) != count:
+            raise ValueError(f"{count} rows gave only {found} files, so some share a name")
+        gathered.publish_text("_SUCCESS", json.dumps({"files": count}))
+        Folder(spark, f"{parent}/").publish(f"{draft}/files", name)
+    finally:
+        Folder(spark, f"{parent}/{draft}").remove()

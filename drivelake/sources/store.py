@@ -1,59 +1,56 @@
 """The store: a folder of tables that the jobs of this package share."""
 
-from dataclasses import replace
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from drivelake.chunks import dataset
 from drivelake.schemas import LOG_COLUMNS, SCHEMAS
 from drivelake.session import scratch_folder
 from drivelake.sources.files import Folder
-from drivelake.sources.table import CompanionTable, Layout, Table
+from drivelake.sources.layout import Layout, by_date, ranged
+from drivelake.sources.log_table import LogTable
+from drivelake.sources.table import Companion, Table
 
-# On one machine, tables that change a little at a time split each partition into this many vehicle buckets.
-LOCAL_BUCKETS = 4
+# Tables that change a little at a time have a few vehicle buckets even on one machine.
+_often_changed = partial(by_date, buckets=(4, 64))
 
-
-def by_date(time: str, *order: str, buckets: int = 1) -> Layout:
-    """A folder per calendar date of the expression ``time``, so that a date can be read and replaced alone."""
-    return Layout("log_date", f"CAST({time} AS DATE)", order=order, buckets=buckets)
-
-
-# Several tasks share a busy date, four hours each, which also lets time filters skip files within it.
-_LOG = replace(by_date("ts", "vehicle_id", "ts"), together=("unix_timestamp(ts) div 14400",))
-# Neighbouring chunks share a file. One that resent fixes have swollen stays spread as it comes, over several files.
-_CHUNK_ROWS = Layout(
-    together=("vehicle_id", "chunk_id div 256", "IF(num_rows > 100000, spark_partition_id(), 0)"),
-    order=("vehicle_id", "chunk_id", "ts"),
-)
-_VECTORS = Layout(
-    "start_month", "trunc(CAST(start_ts AS DATE), 'month')", order=("vehicle_id", "chunk_id"), buckets=LOCAL_BUCKETS
-)
+# Files hold four hours of a busy date at most, which lets time filters skip files within it.
+_FOUR_HOURS = "unix_timestamp(ts) div 14400"
+_DATE_OF_SECOND = "date_from_unix_date(int(floor(sec / 86400)))"
+_LOG = by_date("ts", "vehicle_id", "ts", together=(_FOUR_HOURS, "vehicle_id", "ts"), spread=ranged)
+# Ranges take extra passes over the rows, which is too dear for those that a job has to compute.
+_DERIVED_LOG = by_date("ts", "vehicle_id", "ts", together=(_FOUR_HOURS,))
+_VECTORS = _often_changed("start_ts", "vehicle_id", "chunk_id", column="start_month", period="trunc({}, 'month')")
 
 # Tables that are not listed here are written as their rows come.
 LAYOUTS = {
     "can_log": _LOG,
     "gps_log": _LOG,
-    "can_log_compacted": _LOG,
-    "gps_log_clean": _LOG,
-    "decoded_log": _LOG,
-    "obd_log": _LOG,
-    "brake_positions": _LOG,
-    "merged_timeseries": by_date("date_from_unix_date(int(floor(sec / 86400)))", "vehicle_id", "sec"),
-    "chunks/rows": _CHUNK_ROWS,
-    "chunk_features": by_date("start_ts", "vehicle_id", "start_ts", buckets=LOCAL_BUCKETS),
-    "chunk_descriptions": Layout("shard", "shard"),
+    "can_log_compacted": _DERIVED_LOG,
+    "gps_log_clean": _DERIVED_LOG,
+    "decoded_log": _DERIVED_LOG,
+    "obd_log": _DERIVED_LOG,
+    "brake_positions": _DERIVED_LOG,
+    "merged_timeseries": by_date(_DATE_OF_SECOND, "vehicle_id", "sec"),
+    "can_seconds": by_date(_DATE_OF_SECOND, "vehicle_id", "sec"),
+    "chunks/rows": dataset.ROWS,
+    "chunks/summaries": dataset.SUMMARIES,
+    "chunk_features": _often_changed("start_ts", "vehicle_id", "start_ts"),
+    "chunk_descriptions": Layout({"shard INT": "shard"}),
     "chunk_embeddings": _VECTORS,
     "chunk_embeddings_reencoded": _VECTORS,
-    "cell_index": Layout("level", "level", together=("cell",), order=("cell",)),
+    "cell_index": Layout({"level INT": "level"}, together=("cell",), order=("cell",)),
     "cell_index_chunks": Layout(together=("shiftright(entry, 48)",), order=("entry",)),
-    "minute_signal_stats": by_date("minute_start", "vehicle_id", "minute_start", buckets=LOCAL_BUCKETS),
-    "sessions": by_date("start_ts", "vehicle_id", "start_ts", buckets=LOCAL_BUCKETS),
+    "minute_signal_stats": _often_changed("minute_start", "vehicle_id", "minute_start"),
+    "sessions": _often_changed("start_ts", "vehicle_id", "start_ts"),
 }
 
-# Each of these tables changes in the same step as another.
-_LEADERS = {"chunks/rows": "chunks/summaries"}
+# Each of these tables shares the pointer of another.
+LEADERS = {"chunks/rows": "chunks/summaries"}
 
 DECLARED_TABLES = {
     "can_log": SCHEMAS["can_log"],
@@ -62,11 +59,17 @@ DECLARED_TABLES = {
 }
 
 
+def sql_name(name: str) -> str:
+    """What a table is called in SQL."""
+    return name.replace("/", "_")
+
+
 class Store:
     """The tables under ``root``; ``store[name]`` is one of them, whether or not it exists yet."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, str(root).rstrip("/")
+        self._is_attached: Callable[[str], bool] = lambda name: False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -74,8 +77,28 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"))
 
     def __getitem__(self, name: str) -> Table:
-        where = (self.spark, f"{self.root}/{name}", LAYOUTS.get(name, Layout()))
-        return CompanionTable(*where, self[_LEADERS[name]]) if name in _LEADERS else Table(*where)
+        where = (self.spark, f"{self.root}/{name}", LAYOUTS.get(name, Layout()), partial(self._update_views, name))
+        if name in LEADERS:
+            return Companion(*where, leader=self[LEADERS[name]])
+        return LogTable(*where, name=name) if name in LOG_COLUMNS else Table(*where)
+
+    def attach(self, wanted: Callable[[str], bool] = lambda name: True) -> None:
+        """Make the tables known to ``spark.table`` and ``spark.sql`` by their :func:`sql_name`.
+
+        A name shows exactly the live rows, and follows the changes that are made through this object. After
+        another program has written, attach again. A folder without tables raises ``LookupError``.
+        """
+        if not (names := self.table_names()):
+            raise LookupError(f"There is no store at {self.root}")
+        self._is_attached = lambda name: not name.startswith("_") and wanted(name)
+        for name in set(names) - set(LEADERS):
+            self._update_views(name)
+
+    def _update_views(self, changed: str) -> None:
+        for name in (changed, *(name for name, leader in LEADERS.items() if leader == changed)):
+            if self._is_attached(name) and self[name].exists():
+                columns = StructType.fromDDL(DECLARED_TABLES[name]).names if name in DECLARED_TABLES else ["*"]
+                self[name].read().select(columns).createOrReplaceTempView(sql_name(name))
 
     def table_names(self, inside: str = "") -> list[str]:
         """The names of all tables that have been written."""
@@ -85,7 +108,7 @@ class Store:
             names += [f"{inside}{child}"] if is_table else self.table_names(f"{inside}{child}/")
         return names
 
-    def log(self, name: str) -> Table:
+    def log(self, name: str) -> LogTable:
         """One of the two log tables. Any other name is refused, as it may come from a user."""
         if name not in LOG_COLUMNS:
             raise ValueError(f"Unknown log {name!r}: choose one of {', '.join(LOG_COLUMNS)}")

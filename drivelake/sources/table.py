@@ -1,173 +1,107 @@
 """Parquet tables whose changes become visible all at once.
 
-Spark's overwrite mode deletes the old files before the new ones exist, so a job that dies midway
-loses the table. Here every write goes to a new folder, and a small JSON note then names the folders
-that make up the table. Output that no note names is never read, and old folders stay readable for
-queries that are still running. A table has one writer at a time.
+Spark's overwrite mode deletes the old files before the new ones exist, so a job that dies midway loses the table.
+Here every write goes to a new folder, and a small JSON pointer then names the live output. Reading, pruning and
+merging are left to Spark. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from drivelake.operators.lookup import Lookup
-from drivelake.session import as_scratch_table, empty_frame, is_local, with_measures
+from drivelake.session import as_scratch_table, empty_frame, with_measures
 from drivelake.sources.files import Folder
+from drivelake.sources.layout import Layout, Shard
+from drivelake.sources.session_catalog import among, folder_name, scan_partitions
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-BUCKETS_SETTING = "spark.drivelake.vehicleBuckets"
-CLUSTER_BUCKETS = 64
-MAX_BUCKETS = 256
-
-# The folders that this process has written. No others are ever removed.
-_OWN_WRITES: set[str] = set()
-
-
-def vehicle_bucket(count: int = MAX_BUCKETS) -> str:
-    """SQL for which of ``count`` buckets holds a row's vehicle."""
-    return f"pmod(xxhash64(vehicle_id), {count})"
-
-
-def shard(partition_value: str) -> Column:
-    """Names a partition and the finest bucket of a row's vehicle, for :meth:`Table.read_shards`."""
-    return F.expr(f"concat(coalesce(string({partition_value}), '{_NULL_PARTITION}'), '~', {vehicle_bucket()})")
+# The folders that this process writes, and no others, begin with this.
+OWN_WRITES = f"write=w{uuid.uuid4().hex[:16]}"
 
 
 @dataclass(frozen=True)
-class Layout:
-    """How rows are arranged in files, as SQL expressions.
-
-    There is a subfolder ``<partition>=<value>`` per ``partition_value``, a date or an integer. Rows
-    that agree on ``together`` share a file unless it would grow too large, and files follow ``order``.
-
-    With ``buckets``, each partition is split further by vehicle, as in ``<value>~3of4``, so that a change to
-    one vehicle leaves most of the fleet alone. That many are used on one machine, more on a cluster.
-    """
-
-    partition: str | None = None
-    partition_value: str = "NULL"
-    together: Sequence[str] = ()
-    order: Sequence[str] = ()
-    shuffle: bool = True
-    buckets: int = 0
-
-    def _folder_value(self, spark: SparkSession) -> Column:
-        usual = self.buckets if is_local(spark) else CLUSTER_BUCKETS
-        count = int(spark.conf.get(BUCKETS_SETTING, str(usual))) if self.buckets else 1
-        if count < 1 or MAX_BUCKETS % count:
-            raise ValueError(f"{BUCKETS_SETTING} must be a power of two up to {MAX_BUCKETS}")
-        bucketed = f"concat(string({self.partition_value}), '~', {vehicle_bucket(count)}, 'of{count}')"
-        return F.expr(bucketed if count > 1 else self.partition_value)
-
-    def shard(self) -> Column:
-        """The :func:`shard` in which a row belongs."""
-        whole = F.expr(f"concat(coalesce(string({self.partition_value}), '{_NULL_PARTITION}'), '~0')")
-        return shard(self.partition_value) if self.buckets else whole
-
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column and bring each file's rows to one task. Spark splits what is too much for one."""
-        keys = {self.partition: self._folder_value(rows.sparkSession)} if self.partition else {}
-        if self.together:
-            keys["_together"] = F.xxhash64(*map(F.expr, self.together))
-        keyed = rows.withColumns(keys)
-        return (keyed.hint("rebalance", *keys) if keys and self.shuffle else keyed).drop("_together")
-
-    def sort(self, rows: DataFrame) -> DataFrame:
-        """Order distributed rows within each task, so that Parquet statistics let readers skip most of a file."""
-        return rows.sortWithinPartitions(*filter(None, [self.partition]), *self.order) if self.order else rows
+class Snapshot:
+    """What a pointer says: the table's schema, its live folders, its writers' notes and its number of buckets."""
+
+    version: int = 0
+    schema: dict | None = None
+    folders: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+    buckets: int = 1
 
 
 class Staged(NamedTuple):
-    """The data folders of one write, relative to the table, with the number and schema of the rows in them."""
+    """The folders of one write, relative to the table, with the number and schema of the rows in them."""
 
     folders: list[str]
     rows: int
     schema: StructType
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table: its schema, its data folders and what its writer noted about it.
-
-    ``rewrites`` counts the changes so far that did more than add rows.
-    """
+class Upserted(NamedTuple):
+    """The ``added`` rows, which need no recomputing, and all that their partitions held ``before``."""
 
-    version: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    notes: dict[str, Any] = field(default_factory=dict)
-    rewrites: int = 0
+    added: DataFrame
+    before: DataFrame
 
 
+@dataclass(frozen=True)
 class Table:
     """A table at ``path``. Keyword arguments of the writing methods are notes, saved with the change."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
-        self.spark, self.path, self.layout = spark, path, layout
-        self._versions = Folder(spark, f"{path}/_versions")
+    spark: SparkSession
+    path: str
+    layout: Layout = field(default_factory=Layout)
+    on_change: Callable[[], None] | None = None
 
     def snapshot(self) -> Snapshot:
-        """The current version; number 0 if the table does not exist."""
-        # Versions count up without gaps, so a few probes find the last where a listing would grow with age.
-        present, absent = 0, 1
-        while self._versions.has(_version_file(absent)):
-            present, absent = absent, 2 * absent
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._versions.has(_version_file(middle)) else (present, middle)
-        return self.snapshot_at(present)
-
-    def snapshot_at(self, version: int) -> Snapshot:
-        """An earlier version."""
-        return Snapshot(**json.loads(self._versions.read_text(_version_file(version)))) if version else Snapshot()
+        """The current pointer; version 0 if the table does not exist."""
+        pointers = Folder(self.spark, f"{self.path}/_versions")
+        if last := pointers.last_name("[0-9]*.json"):
+            return Snapshot(**json.loads(pointers.read_text(last)))
+        return Snapshot(buckets=self.layout.bucket_count(self.spark))
+
+    def fresh_start(self) -> Snapshot:
+        """The base for a change that keeps no row, and so may choose its number of buckets anew."""
+        return replace(self.snapshot(), buckets=self.layout.bucket_count(self.spark))
 
     def exists(self) -> bool:
         """True once the table has been declared or written."""
         return self.snapshot().schema is not None
 
-    def is_readable(self) -> bool:
-        """True if :meth:`read` has a version to show."""
-        return self._visible().schema is not None
-
     def note(self, name: str, default: Any = None) -> Any:
         """What a writer saved under ``name`` with the current version."""
         return self.snapshot().notes.get(name, default)
 
-    def partitions(self) -> list[str]:
-        """The values of the partition column that have rows, as text. Null is not among them."""
-        return sorted({_partition_of(folder) for folder in self.snapshot().folders} - {_NULL_PARTITION})
+    def scan(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The current rows, with the partition columns and ``write``. Later changes do not affect the result."""
+        snapshot = snapshot or self.snapshot()
+        if snapshot.schema is None:
+            raise LookupError(f"There is no table at {self.path}")
+        schema = StructType.fromJson(snapshot.schema)
+        if not (snapshot.folders and self.layout.partitions):
+            return self._scan_writes(schema, snapshot.folders)
+        partitioned = (self._with_partitions(schema), ["write", *self.layout.columns], snapshot.folders)
+        return scan_partitions(self.spark, self.path, snapshot.version, *partitioned)
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` may use the partition column, and then skips whole folders."""
-        snapshot = self._existing()
-        return self._scan(StructType.fromJson(snapshot.schema), snapshot.folders, where)
-
-    def read_partitions(self, values: Collection[str]) -> DataFrame:
-        """The current rows of some partitions. The others' files are not even listed."""
-        snapshot = self._existing()
-        folders = [folder for folder in snapshot.folders if _partition_of(folder) in values]
-        return self._scan(StructType.fromJson(snapshot.schema), folders)
-
-    def read_shards(self, shards: Collection[str]) -> DataFrame:
-        """The current rows of the folders that hold any of these values of :func:`shard`."""
-        snapshot = self._existing()
-        return self._scan(StructType.fromJson(snapshot.schema), _folders_holding(snapshot.folders, shards))
-
-    def read_appended(self, earlier: Snapshot, later: Snapshot) -> DataFrame:
-        """The rows that were added between two versions."""
-        return self._scan(StructType.fromJson(later.schema), sorted(set(later.folders) - set(earlier.folders)))
-
-    def unshuffled(self, **changes: Any) -> "Table":
+        """The current rows. ``where`` may use the partition columns, and other partitions are then not even listed."""
+        rows = self.scan(snapshot := self.snapshot())
+        return (rows if where is None else rows.where(where)).select(StructType.fromJson(snapshot.schema).names)
+
+    def read_shards(self, shards: Collection[Shard]) -> DataFrame:
+        """The current rows of the partitions that hold these days and vehicle buckets."""
+        return self.read(self.layout.holding(shards, self.snapshot().buckets))
+
+    def unshuffled(self) -> Self:
         """The same table, written as the rows come. That suits small, frequent appends; :meth:`compact` tidies up."""
-        return Table(self.spark, self.path, replace(self.layout, together=(), order=(), shuffle=False, **changes))
+        return replace(self, layout=replace(self.layout, order=(), spread=None))
 
     def declare(self, schema: str | StructType) -> None:
         """Create the table, empty, unless it exists."""
@@ -175,198 +109,117 @@ class Table:
         if base.schema is None:
             self.publish(base, StructType.fromDDL(schema) if isinstance(schema, str) else schema, [], base.notes)
 
-    def reset(self, schema: str) -> None:
-        """Start over with no rows and no notes."""
-        self.publish(self.snapshot(), StructType.fromDDL(schema), [], {})
-
     def annotate(self, **notes: Any) -> None:
         """Save notes without touching the rows."""
         base = self.snapshot()
-        self._save(Snapshot(base.version + 1, base.schema, base.folders, base.notes | notes, base.rewrites))
+        self._point_to(replace(base, version=base.version + 1, notes=base.notes | notes))
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Replace the rows, the schema and the notes. Returns the number of rows."""
-        base, staged = self.snapshot(), self.stage(rows)
-        self.publish(base, rows.schema, staged.folders, notes)
+        staged = self.stage(rows, base := self.fresh_start())
+        self.publish(base, staged.schema, staged.folders, notes)
         return staged.rows
 
     def reload(self, rows: DataFrame, **notes: Any) -> int:
         """Like :meth:`replace`, except that no rows leave the table as it is."""
-        base, staged = self.snapshot(), self.stage(rows)
+        staged = self.stage(rows, base := self.fresh_start())
         if staged.rows:
-            self.publish(base, rows.schema, staged.folders, notes)
+            self.publish(base, staged.schema, staged.folders, notes)
         return staged.rows
 
+    def compact(self) -> int:
+        """Rewrite the table, merging the small files that many appends leave. Returns the number of rows."""
+        return self.replace(self.read(), **self.snapshot().notes)
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows. A column that only the old or only the new rows have is null in the others."""
-        base = self.snapshot()
-        self.publish(base, _widened(base, rows.schema), base.folders + self.stage(rows).folders, base.notes | notes)
+        schema = _widened(base := self.snapshot(), rows.schema)
+        self.publish(base, schema, base.folders + self.stage(rows, base).folders, base.notes | notes)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, **notes: Any
-    ) -> DataFrame:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, **notes: Any) -> Upserted:
         """Drop the stored rows that share a key with ``rows`` or with ``removed``, and add ``rows``.
 
-        Keys are SQL expressions. Only the folders of ``rows`` and ``removed`` are read and
+        Keys are SQL expressions. Only the partitions of ``rows`` and ``removed`` are read and
         rewritten, so a row that moves to another partition must be in ``removed`` in its old form.
-        Returns the added rows, which need no recomputing.
         """
-        base = self.snapshot()
-        schema = _widened(base, rows.schema)
+        schema = _widened(base := self.snapshot(), rows.schema)
         if not base.folders:
-            staged = self.stage(rows)
+            staged = self.stage(rows, base)
             self.publish(base, schema, staged.folders, base.notes | notes)
-            return self.read_staged(staged)
-        changes = rows.withColumn("_added", F.lit(True))
+            return Upserted(self.read_staged(staged), empty_frame(self.spark, schema))
+        changes, partition = rows.withColumn("_added", F.lit(True)), folder_name(self.layout.columns)
         if removed is not None:
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        changes, measured = with_measures(as_scratch_table, changes, shards=F.collect_set(self.layout.shard()))
-        touched = _folders_holding(base.folders, measured["shards"])
-        folders = _without(base.folders, touched)
-        if measured["shards"]:
-            survivors = _without_keys_of(self._scan(schema, touched), changes, keys)
+        changes = self.layout.place(changes, base.buckets)
+        changes, measured = with_measures(as_scratch_table, changes, partitions=F.collect_set(F.expr(partition)))
+        touched = set(measured["partitions"])
+        before = self.read(F.expr(among(partition, touched)))
+        folders = [folder for folder in base.folders if folder.partition("/")[2] not in touched]
+        if touched:
+            survivors = _without_keys_of(before, changes, keys)
             merged = survivors.unionByName(changes.where("_added"), allowMissingColumns=True)
-            folders += self.stage(merged.select(schema.names)).folders
+            folders += self.stage(merged.select(schema.names), base).folders
         self.publish(base, schema, folders, base.notes | notes)
-        return changes.where("_added").select(rows.columns)
+        return Upserted(changes.where("_added").select(rows.columns), before)
 
-    def delete_rows(self, unwanted: Column) -> None:
+    def delete(self, unwanted: Column) -> None:
         """Rewrite the folders that have a row for which ``unwanted`` is true, without those rows."""
-        base, visible = self.snapshot(), self._existing()
-        schema = StructType.fromJson(visible.schema)
-        folder = F.regexp_extract(F.input_file_name(), r"/(write=w\w+(/[^/]+=[^/]+)?)/[^/]+$", 1)
-        holding = self._scan(schema, visible.folders, unwanted).select(folder).distinct().collect()
-        touched = [name for (name,) in holding]
-        kept = self.stage(self._scan(schema, touched, ~unwanted.eqNullSafe(True))).folders if touched else []
-        self.publish(base, schema, _without(visible.folders, touched) + kept, visible.notes)
-
-    def drop_partitions(self, values: Collection[str]) -> None:
-        """Take whole partitions out of the table, without reading or writing a row."""
-        base = self._existing()
-        kept = [folder for folder in base.folders if _partition_of(folder) not in values]
-        self.publish(base, StructType.fromJson(base.schema), kept, base.notes)
-
-    def read_superseded(self, earlier: Snapshot) -> DataFrame:
-        """The rows of an earlier version in the partitions that have been rewritten or dropped since."""
-        gone = sorted(set(earlier.folders) - set(self.snapshot().folders))
-        return self._scan(StructType.fromJson(earlier.schema), gone)
-
-    def compact(self) -> int:
-        """Rewrite the table, merging the small files that many appends leave. Returns the number of rows."""
-        return self.replace(self.read(), **self.snapshot().notes)
+        rows, folder = self.scan(base := self.snapshot()), folder_name(["write", *self.layout.columns])
+        touched = {name for (name,) in rows.where(unwanted).selectExpr(folder).distinct().collect()}
+        kept = self.read(F.expr(among(folder, touched)) & ~unwanted.eqNullSafe(True))
+        rewritten = [] if kept.isEmpty() else self.stage(kept, base).folders
+        self.publish(base, kept.schema, [name for name in base.folders if name not in touched] + rewritten, base.notes)
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write rows without making them part of the table yet; :meth:`publish` does that."""
-        name, partition = f"write=w{uuid.uuid4().hex}", self.layout.partition
-        _OWN_WRITES.add(f"{self.path}/{name}")
+    def stage(self, rows: DataFrame, base: Snapshot, name: str | None = None) -> Staged:
+        """Write rows to a new folder without making them part of the table yet; :meth:`publish` does that."""
+        name, layout = name or f"{OWN_WRITES}{uuid.uuid4().hex[:16]}", self.layout
 
         def write(distributed: DataFrame) -> None:
-            self.layout.sort(distributed).write.parquet(f"{self.path}/{name}", partitionBy=partition)
+            layout.sort(distributed).write.parquet(f"{self.path}/{name}", partitionBy=layout.columns or None)
 
-        _, measured = with_measures(write, self.layout.distribute(rows), rows=F.count("*"))
-        folders = [name] if measured["rows"] else []
-        if partition:
-            folders = [f"{name}/{child}" for child in Folder(self.spark, f"{self.path}/{name}").names(f"{partition}=*")]
-        return Staged(folders, measured["rows"], rows.schema)
+        _, measured = with_measures(write, layout.distribute(layout.place(rows, base.buckets)), rows=F.count("*"))
+        pattern = "/".join([name, *(f"{column}=*" for column in layout.columns)])
+        folders = Folder(self.spark, self.path).names(pattern) if measured["rows"] else []
+        return Staged(folders, measured["rows"], rows.drop(*layout.derived).schema)
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """The rows of one write, whether or not it has been published."""
-        return self._scan(staged.schema, staged.folders)
+        return self._scan_writes(staged.schema, staged.folders).select(staged.schema.names)
 
     def publish(self, base: Snapshot, schema: StructType, folders: list[str], notes: dict[str, Any]) -> None:
         """Make ``folders`` the table. Fails if another writer has changed it since ``base``."""
-        content = (schema.toNullable().jsonValue(), folders, notes)
-        if content != (base.schema, base.folders, base.notes):
-            only_adds = set(base.folders) <= set(folders)
-            self._save(Snapshot(base.version + 1, *content, base.rewrites + (not only_adds)))
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and half-written output, which a retention job may remove once no job is running."""
-        used, unused = {*self.snapshot().folders, *self._visible().folders}, []
-        for name in Folder(self.spark, self.path).names("write=*"):
-            children = [f"{name}/{child}" for child in Folder(self.spark, f"{self.path}/{name}").names("*=*")]
-            unused += children if used.intersection(children) else [name]
-        return [f"{self.path}/{folder}" for folder in unused if folder not in used]
-
-    def remove_own_unused_folders(self) -> list[str]:
-        """Remove the :meth:`unused_folders` that this process wrote itself, and return the others."""
-        others = []
-        for folder in self.unused_folders():
-            if {folder, folder.rpartition("/")[0]} & _OWN_WRITES:
-                Folder(self.spark, folder).remove()
-            else:
-                others.append(folder)
-        return others
-
-    def _visible(self) -> Snapshot:
-        return self.snapshot()
-
-    def _existing(self) -> Snapshot:
-        snapshot = self._visible()
-        if snapshot.schema is None:
-            raise LookupError(f"There is no table at {self.path}")
-        return snapshot
-
-    def _save(self, snapshot: Snapshot) -> None:
-        self._versions.publish_text(_version_file(snapshot.version), json.dumps(asdict(snapshot)))
-
-    def _scan(self, schema: StructType, folders: Collection[str], where: Column | None = None) -> DataFrame:
-        stored = StructType(list(schema))
-        if self.layout.partition and self.layout.partition not in schema.names:
-            stored.add(self.layout.partition, "string")
-        if folders:
-            reader = self.spark.read.schema(stored).option("basePath", self.path)
-            rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        else:
-            rows = empty_frame(self.spark, stored)
-        if self.layout.buckets and where is not None:
-            rows = rows.withColumn(self.layout.partition, F.substring_index(self.layout.partition, "~", 1))
-        return (rows if where is None else rows.where(where)).select(schema.names)
-
-
-class CompanionTable(Table):
-    """A table that changes in the same step as its ``leader``.
+        changed = Snapshot(base.version, schema.toNullable().jsonValue(), folders, notes, base.buckets)
+        if changed != base:
+            self._point_to(replace(changed, version=base.version + 1))
 
-    A writer gives both the same note ``edition`` and publishes the companion first. Readers see the
-    companion's last version of the leader's edition, so a crash in between shows them nothing new.
-    """
+    def _point_to(self, snapshot: Snapshot) -> None:
+        pointers = Folder(self.spark, f"{self.path}/_versions")
+        pointers.publish_text(f"{snapshot.version:010d}.json", json.dumps(asdict(snapshot)))
+        if self.on_change:
+            self.on_change()
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, leader: Table):
-        super().__init__(spark, path, layout)
-        self._leader = leader
+    def _with_partitions(self, schema: StructType) -> StructType:
+        added = StructType.fromDDL(", ".join(["write STRING", *self.layout.partitions]))
+        return StructType([*(column for column in schema if column.name not in added.names), *added])
 
-    def _visible(self) -> Snapshot:
-        edition, snapshot = self._leader.note("edition"), self.snapshot()
-        while snapshot.version and snapshot.notes.get("edition") != edition:
-            snapshot = self.snapshot_at(snapshot.version - 1)
-        return snapshot
+    def _scan_writes(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self._with_partitions(schema))
+        reader = self.spark.read.schema(self._with_partitions(schema)).option("basePath", self.path)
+        return reader.parquet(*sorted({f"{self.path}/{folder.partition('/')[0]}" for folder in folders}))
 
 
-def _version_file(version: int) -> str:
-    return f"{version:010d}.json"
+@dataclass(frozen=True, kw_only=True)
+class Companion(Table):
+    """A table whose pointer is the note ``companion`` of its ``leader``, so that one step can change both."""
 
+    leader: Table
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2].partition("~")[0] if "/" in folder else _NULL_PARTITION
-
-
-def _without(folders: Sequence[str], unwanted: Collection[str]) -> list[str]:
-    unwanted = set(unwanted)
-    return [folder for folder in folders if folder not in unwanted]
-
-
-def _folders_holding(folders: Sequence[str], shards: Collection[str]) -> list[str]:
-    """The folders that hold any of the shards, into however many buckets each was split when written."""
-    buckets = defaultdict(set)
-    for name in shards:
-        partition, _, bucket = name.rpartition("~")
-        buckets[partition].add(int(bucket))
-
-    def holds_one(folder: str) -> bool:
-        own, count = map(int, (folder.partition("~")[2] or "0of1").split("of"))
-        return any(bucket % count == own for bucket in buckets[_partition_of(folder)])
+    def snapshot(self) -> Snapshot:
+        return Snapshot(**self.leader.note("companion", {}))
 
-    return list(filter(holds_one, folders))
+    def _point_to(self, snapshot: Snapshot) -> None:
+        self.leader.annotate(companion=asdict(snapshot))
 
 
 def _without_keys_of(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

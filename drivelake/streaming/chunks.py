@@ -1,23 +1,23 @@
 """Streams that keep chunks current, however late rows come.
 
 A vehicle's windows start at its first fix, which a late row can move, so Spark's clock-aligned window
-state cannot hold them. Each batch is appended to the stored logs, and the chunks that it can change
-are recomputed from there.
+state cannot hold them. Each batch is appended to the stored logs and to the signals' moments, and the chunks
+that it can change are recomputed from the stored fixes and moments.
 """
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from drivelake.chunks.moments import second_moments
 from drivelake.chunks.revision import SPANS_SCHEMA, Revision
 from drivelake.chunks.text import describe
 from drivelake.plans.refresh import open_vectors, refresh_vectors, revise_features
 from drivelake.search.encoders import Encoder
 from drivelake.session import side_by_side
-from drivelake.sources.store import LOCAL_BUCKETS, Store
+from drivelake.sources.store import Store
 from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, start
 
 _Revise = Callable[[Revision, DataFrame, DataFrame], None]
@@ -26,7 +26,7 @@ _Revise = Callable[[Revision, DataFrame, DataFrame], None]
 def _follow_logs(
     store: Store, job: str, gps: Feed, can: Feed, revise: _Revise, trigger: Trigger
 ) -> list[StreamingQuery]:
-    """Append both feeds to the logs, and call ``revise`` with each batch's revision and the logs it needs.
+    """Append both feeds to the logs, and call ``revise`` with each batch's revision, fixes and moments.
 
     The job owns the store's logs: a second job that appended the same feeds would double their rows.
     """
@@ -34,20 +34,22 @@ def _follow_logs(
     both = fixes.withColumn("is_fix", F.lit(True)).unionByName(readings, allowMissingColumns=True)
     spans = store[f"{job}_spans"]
     spans.declare(SPANS_SCHEMA)
-    gps_log, can_log = (store[name].unshuffled(buckets=LOCAL_BUCKETS) for name in ("gps_log", "can_log"))
+    gps_log, can_log = (store[name].unshuffled() for name in ("gps_log", "can_log"))
+    moments = store["can_seconds"]
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(spans):
             return
         new_gps = batch.rows.where("is_fix").select(fixes.columns)
         new_can = batch.rows.where("is_fix IS NULL").select(readings.columns)
-        revision, _, _ = side_by_side(
+        revision, *_ = side_by_side(
             store.spark,
             lambda: Revision.of(spans.read(), new_gps, new_can),
             lambda: batch.append(gps_log, new_gps),
             lambda: batch.append(can_log, new_can),
+            lambda: batch.append(moments, second_moments(new_can)),
         )
-        revise(revision, gps_log.read_shards(revision.log_shards), can_log.read_shards(revision.log_shards))
+        revise(revision, gps_log.read_shards(revision.log_shards), moments.read_shards(revision.log_shards))
         batch.replace(spans, revision.spans)
 
     return [start(store, job, both, apply, trigger)]
@@ -56,8 +58,8 @@ def _follow_logs(
 def maintain_features(store: Store, gps: Feed, can: Feed, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     """Keep ``chunk_features`` equal to a batch build over all rows so far."""
 
-    def revise(revision: Revision, all_gps: DataFrame, all_can: DataFrame) -> None:
-        revise_features(store["chunk_features"], revision, all_gps, all_can)
+    def revise(revision: Revision, fixes: DataFrame, moments: DataFrame) -> None:
+        revise_features(store["chunk_features"], revision, fixes, moments)
 
     return _follow_logs(store, "chunk_features", gps, can, revise, trigger)
 
@@ -68,10 +70,9 @@ def maintain_vectors(
     """Keep ``chunk_embeddings`` equal to a batch build, encoding only new and changed descriptions."""
     table = open_vectors(store, encoder)
 
-    def revise(revision: Revision, all_gps: DataFrame, all_can: DataFrame) -> None:
-        # Vectors are stored by month, under the date of its first day.
-        stored = table.read_shards({re.sub(r"\d\d~", "01~", name) for name in revision.chunk_shards})
-        described = describe(revision.summaries(all_gps, all_can, stored))
+    def revise(revision: Revision, fixes: DataFrame, moments: DataFrame) -> None:
+        stored = table.read_shards(revision.chunk_shards)
+        described = describe(revision.summaries(fixes, moments, stored))
         refresh_vectors(store, described, encoder, revision.outdated(stored))
 
     return _follow_logs(store, "chunk_embeddings", gps, can, revise, trigger)

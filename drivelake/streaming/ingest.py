@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from drivelake.functions.telemetry import has_key
-from drivelake.functions.time import date_of_second, epoch_second
+from drivelake.functions.time import epoch_second
 from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.schemas import GPS_COLUMNS, SCHEMAS
 from drivelake.session import as_scratch_table, checkpointed, side_by_side, with_measures
 from drivelake.sources import recorder
 from drivelake.sources.files import Folder
+from drivelake.sources.layout import vehicle_bucket
 from drivelake.sources.store import Store
 from drivelake.sources.table import Table
 from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, file_reader, start
@@ -43,12 +44,12 @@ def ingest_files(
 
 
 def _stored_near(log: Table, fixes: DataFrame) -> DataFrame:
-    """The stored rows in the vehicle-minutes that ``fixes`` touch. Only their dates are read."""
+    """The stored rows in the vehicle-minutes that ``fixes`` touch. Only their dates and buckets are read."""
     minute = F.floor(epoch_second() / 60).alias("minute")
     touched = fixes.select("vehicle_id", minute).distinct()
-    dates = F.collect_set(date_of_second("minute * 60").cast("string"))
-    touched, measured = with_measures(checkpointed, touched, size=total_bytes(touched), dates=dates)
-    stored = log.read_partitions(set(measured["dates"])).select("*", minute)
+    shards = F.expr(f"collect_set(array(floor(minute / 1440), {vehicle_bucket()}))")
+    touched, measured = with_measures(checkpointed, touched, size=total_bytes(touched), shards=shards)
+    stored = log.read_shards(measured["shards"]).select("*", minute)
     return Lookup(touched, touched.columns, measured["size"]).join(stored, "semi")
 
 
@@ -66,7 +67,7 @@ def dedupe_fixes(store: Store, gps: Feed, trigger: Trigger = UNTIL_CAUGHT_UP) ->
         stored = _stored_near(log, fixes).alias("stored")
         distinct = fixes.groupBy(*GPS_COLUMNS).agg(F.min("loaded_at").alias("loaded_at")).alias("arrived")
         same = F.expr(" AND ".join(f"arrived.{name} <=> stored.{name}" for name in GPS_COLUMNS))
-        batch.append(log, distinct.join(stored, same, "anti"))
+        batch.append(log, as_scratch_table(distinct.join(stored, same, "anti")))
 
     def set_aside(batch: Batch) -> None:
         batch.append(store.quarantine("gps_log"), batch.rows.where(~has_key()).withColumn("reason", F.lit("no_key")))

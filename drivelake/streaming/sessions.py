@@ -14,8 +14,8 @@ from drivelake.functions.telemetry import has_key
 from drivelake.functions.time import calendar_date, epoch_second
 from drivelake.operators.timeline import merge_spans
 from drivelake.session import checkpointed, with_measures
+from drivelake.sources.layout import MAX_BUCKETS, Shard, vehicle_bucket
 from drivelake.sources.store import Store
-from drivelake.sources.table import MAX_BUCKETS, shard, vehicle_bucket
 from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, start
 
 _SCHEMA = (
@@ -39,11 +39,11 @@ def _pieces_of(gps: DataFrame, max_gap_s: int) -> DataFrame:
     ).drop("slot")
 
 
-def _shards_in_reach(arrived: DataFrame, max_gap_s: int, longest_days: list[int]) -> list[str]:
+def _shards_in_reach(arrived: DataFrame, max_gap_s: int, longest_days: list[int]) -> list[Shard]:
     """The shards in which a session must begin to come near the arrived spans: a few hundred per date at most."""
     earliest = f"date(start_ts - INTERVAL {max_gap_s} SECONDS) - array{tuple(longest_days)}[{vehicle_bucket()}]"
     days = f"explode(sequence({earliest}, date(end_ts + INTERVAL {max_gap_s} SECONDS))) AS day"
-    return [name for (name,) in arrived.selectExpr("vehicle_id", days).select(shard("day")).distinct().collect()]
+    return arrived.selectExpr("vehicle_id", days).selectExpr("unix_date(day)", vehicle_bucket()).distinct().collect()
 
 
 def maintain_sessions(

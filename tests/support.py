@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -117,6 +118,25 @@ def write_folder(folder: Path, files: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
+@contextlib.contextmanager
+def only_readable(folder: str, is_needed: Callable[[str], bool]):
+    """Garble the other Parquet files under a folder for a while, so that reading any of them fails."""
+    others = {file: file.read_bytes() for file in Path(folder).rglob("*.parquet") if not is_needed(str(file))}
+    assert others
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in others.items():
+            file.write_bytes(content)
+
+
+def files_listed(spark: SparkSession) -> int:
+    """How many files Spark has found in all its listings so far."""
+    return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()
+
+
 class Crash(RuntimeError):
     """Stands for the loss of the whole application."""
 

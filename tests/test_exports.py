@@ -4,12 +4,15 @@ import json
 import math
 from collections import defaultdict
 from datetime import datetime
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from drivelake.plans import exports, indexing
 from drivelake.queries import chunking, requests, searching
-from tests.support import connect, fix, frame, reading, tuples
+from drivelake.sources import files
+from tests.support import Crash, connect, fix, frame, reading, tuples
 
 
 def parsed(body: str):
@@ -78,3 +81,29 @@ def test_a_missing_dataset_and_an_empty_index_are_errors(spark, store, tmp_path)
     asked, index = frame(spark, "search_requests", []), frame(spark, "chunk_vectors", [])
     with pytest.raises(LookupError):
         exports.export_searches(store, asked, index, f"{tmp_path}/b")
+
+
+def test_an_export_that_stops_shows_no_document_and_can_be_run_again(spark, store, tmp_path):
+    gps = frame(spark, "gps_log", [fix(second, vehicle) for vehicle in "abc" for second in (0, 60)])
+    indexing.build_chunks(store, gps, frame(spark, "can_log", []))
+    # A killed application neither publishes its files nor tidies up.
+    killed = mock.patch.multiple(files.Folder, publish=mock.Mock(side_effect=Crash), remove=mock.Mock())
+    with killed, pytest.raises(Crash):
+        exports.export_catalogs(store, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists() and len(list(tmp_path.glob(".*/*/*.json"))) == 3
+    assert exports.export_catalogs(store, f"{tmp_path}/out").count() == 3
+    assert parsed((tmp_path / "out" / "_SUCCESS").read_text()) == {"files": 3}
+    with pytest.raises(FileExistsError):
+        exports.export_catalogs(store, f"{tmp_path}/out")
+
+
+@pytest.mark.parametrize(
+    ("name", "error"), [("IF(id = 39, raise_error('lost'), string(id))", "lost"), ("string(id % 39)", "share a name")]
+)
+def test_nothing_is_published_if_a_task_fails_or_names_clash(spark, tmp_path, name, error):
+    rows = spark.range(40, numPartitions=4).selectExpr("id", "'{}' AS content")
+    with pytest.raises(Exception, match=error):
+        files.publish_files(rows, f"{tmp_path}/out", F.expr(name))
+    assert not (tmp_path / "out").exists()
+    files.publish_files(rows.limit(0), f"{tmp_path}/out", F.expr("string(id)"))
+    assert [file.name for file in (tmp_path / "out").glob("[!.]*")] == ["_SUCCESS"]

@@ -78,19 +78,18 @@ def test_neither_a_bad_model_nor_no_chunks_replace_the_vectors(spark, store):
 
 def test_a_chunk_build_that_dies_midway_changes_neither_table(spark, store, monkeypatch):
     indexing.build_chunks(store, *fleet(spark))
-    monkeypatch.setattr(indexing.features, "chunk_rows", mock.Mock(side_effect=Crash))
+    monkeypatch.setattr(indexing.dataset, "chunk_rows", mock.Mock(side_effect=Crash))
     with pytest.raises(Crash):
         indexing.build_chunks(store, *fleet(spark, vehicles="z"))
     assert store["chunks/summaries"].read().count() == 18 and store["chunks/rows"].read().count() == 108
 
 
-@pytest.mark.parametrize("table", ["chunks/rows", "chunks/summaries"])
-def test_catalog_and_previews_agree_after_a_crash_at_either_publish(spark, store, table):
+def test_catalog_and_previews_agree_after_a_crash_at_their_one_publish(spark, store):
     def vehicles():
         return [set(tuples(store[name].read(), "vehicle_id")) for name in ("chunks/summaries", "chunks/rows")]
 
     indexing.build_chunks(store, *fleet(spark, vehicles="a"))
-    with crashing_before_publish(table):
+    with crashing_before_publish("chunks/summaries"):
         indexing.build_chunks(store, *fleet(spark, vehicles="z"))
     assert vehicles() == [{("a",)}, {("a",)}]
     indexing.build_chunks(store, *fleet(spark, vehicles="z"))

@@ -2,10 +2,13 @@
 
 from dataclasses import replace
 
+from functools import partial
+
 import pytest
 
 from drivelake.plans import cleaning, ingest
 from drivelake.plans.ingest import LoadReport
+from drivelake.session import checkpointed
 from drivelake.sources import recorder
 from drivelake.sources.dataset import read_table
 from drivelake.sources.recorder import CAN, GPS
@@ -72,12 +75,15 @@ def test_a_folder_without_recorder_files_fails_before_writing(store, tmp_path):
     assert not (tmp_path / "store").exists()
 
 
-def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path, setting):
+@pytest.mark.parametrize("by_manifest", [False, True])
+def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path, setting, by_manifest):
     setting("spark.sql.files.maxPartitionBytes", 2000)
     content = "\ufeff" + "\n" * 2500 + "speed\r\n" + "".join(f"{n}\r\n" + " \n" * (n % 7 == 0) for n in range(5000))
-    scan = recorder.scan_files(
-        lambda: spark.read, write_folder(tmp_path / "in", {"can.csv": content}), CAN, max_whole_bytes=100
-    )
+    folder = write_folder(tmp_path / "in", {"can.csv": content})
+    if by_manifest:
+        scan = recorder.Manifest.of(spark, folder).scan(CAN, max_whole_bytes=5)
+    else:
+        scan = recorder.scan_files(lambda: spark.read, folder, CAN, max_whole_bytes=100)
     assert scan.select("split").distinct().count() > 10
     lines = recorder.file_lines(scan, CAN)
     rows = recorder.log_rows(lines, CAN, recorder.rejected_files(lines, CAN))
@@ -88,15 +94,28 @@ def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path, setting):
 def test_files_read_the_same_whole_and_in_splits(spark, awkward_dir, tmp_path, form):
     recorder.unpack_uploads(read_table(spark, awkward_dir, "csv_uploads"), f"{tmp_path}/a folder")
 
-    def load(max_whole_bytes: int):
-        lines = recorder.file_lines(
-            recorder.scan_files(lambda: spark.read, f"{tmp_path}/a folder", form, max_whole_bytes), form
-        )
+    def load(scan):
+        lines = recorder.file_lines(scan, form)
         return recorder.log_rows(lines, form, recorder.rejected_files(lines, form)).toArrow()
 
-    whole = load(1 << 30)
+    scanned = partial(recorder.scan_files, lambda: spark.read, f"{tmp_path}/a folder", form)
+    whole, manifest = load(scanned(1 << 30)), recorder.Manifest.of(spark, f"{tmp_path}/a folder")
     assert whole.num_rows > 500
-    assert_same_rows(load(0), whole)
+    for scan in (scanned(0), manifest.scan(form, 60)):
+        assert_same_rows(load(scan), whole)
+
+
+def test_one_listing_decides_what_is_counted_and_read_for_both_logs(store, tmp_path, monkeypatch):
+    def list_then_get_more(spark, folder):
+        listings.append(checkpointed(list_files(spark, folder)))
+        write_folder(tmp_path / "in", {"late/gps.csv": "lat\n3"})
+        return listings[-1]
+
+    files = {"gps.csv": "lat\n1", "a/b/gps.csv": "", "a/can.csv": "brake\n1\n2", "_unfinished/can.csv": "brake\n3"}
+    listings, list_files = [], recorder.list_files
+    monkeypatch.setattr(recorder, "list_files", list_then_get_more)
+    reports = ingest.load_logs(store, write_folder(tmp_path / "in", files))
+    assert reports == [LoadReport("can_log", 1, 0, 2), LoadReport("gps_log", 2, 0, 1)] and len(listings) == 1
 
 
 def test_any_vehicle_id_survives_as_a_tag(spark, store, tmp_path):
@@ -122,11 +141,11 @@ def test_a_merge_survives_a_crash_and_a_repeat(spark, store, tmp_path):
 def test_replacing_days_spares_other_vehicles_and_dates(spark, store, tmp_path):
     log = store["can_log"]
     log.replace(frame(spark, "can_log", [reading(500), reading(501), reading(500, vehicle="van"), reading(90_000)]))
-    next_day = [folder for folder in log.snapshot().folders if folder.endswith("2024-01-02")]
+    next_day = [folder for folder in log.snapshot().folders if "=2024-01-02" in folder]
     report = ingest.replace_can_days(store, write_folder(tmp_path / "in", {"vehicle_id=car/can.csv": "brake\n1\n"}))
     assert tuples(report.where("replaced"), "vehicle_id", "rows_before", "rows_after") == [("car", 2, 1)]
     assert tuples(log.read(), "ts", "vehicle_id") == [(at(0), "car"), (at(500), "van"), (at(90_000), "car")]
-    assert set(next_day) < set(log.snapshot().folders)
+    assert next_day and set(next_day) < set(log.snapshot().folders)
 
     before = log.snapshot()
     ingest.replace_can_days(store, write_folder(tmp_path / "nothing", {"can.csv": "brake\n"}))

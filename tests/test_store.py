@@ -6,9 +6,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from drivelake.plans.retention import unused_folders
 from drivelake.session import checkpointed, shared_folder, tuned
+from drivelake.sources import session_catalog
 from drivelake.sources.files import write_files
-from tests.support import crashing_before_publish, frame, reading, tuples
+from drivelake.sources.layout import BUCKETS_SETTING
+from tests.support import crashing_before_publish, files_listed, frame, reading, tuples
 
 DAY = 86400
 
@@ -50,7 +53,7 @@ def test_a_write_that_dies_is_never_seen(spark, store):
     with crashing_before_publish("can_log"):
         table.replace(readings(spark, reading(0, value=2.0)))
     assert tuples(table.read(), "value") == [(1.0,)]
-    assert len(table.unused_folders()) == 1
+    assert ["/_minutes/" in folder for folder in unused_folders(table)] == [False, True]
 
 
 def test_tasks_that_die_midway_neither_lose_nor_double_anything(spark, store, setting, tmp_path):
@@ -74,7 +77,8 @@ def test_an_upsert_rewrites_only_its_dates_and_spares_running_queries(spark, sto
     table.upsert(readings(spark, reading(DAY, value=2.0)), ["ts"], removed=readings(spark, reading(2 * DAY)))
     assert tuples(table.read(), "value") == [(1.0,), (2.0,), (3.0,), (9.0,)]
     assert len(old_folders & set(table.snapshot().folders)) == 2
-    assert sorted(folder[-10:] for folder in table.unused_folders()) == ["2024-01-02", "2024-01-03"]
+    unused = [folder.split("/")[-2] for folder in unused_folders(table)]
+    assert unused == ["log_date=2024-01-02", "log_date=2024-01-03"] * 2
     assert old_rows.count() == 5
 
 
@@ -105,11 +109,44 @@ def test_a_second_writer_is_noticed(spark, store):
 
 def test_log_files_are_sorted_by_vehicle_and_time(spark, store):
     store["can_log"].replace(readings(spark, *(reading(n * 37 % 100, vehicle="ba"[n % 2]) for n in range(100))))
-    (file,) = Path(store["can_log"].path).glob("*/log_date=2024-01-01/*.parquet")
+    (file,) = Path(store["can_log"].path).glob("*/log_date=2024-01-01/bucket=0/*.parquet")
     order = [(row["vehicle_id"], row["ts"]) for row in pq.ParquetFile(file).read().to_pylist()]
     assert order == sorted(order)
 
 
+def test_a_query_for_one_day_lists_only_that_day(spark, store):
+    store["can_log"].replace(readings(spark, *(reading(day * DAY) for day in range(12))))
+    before = files_listed(spark)
+    assert store["can_log"].read(F.expr("log_date = DATE '2024-01-05'")).count() == 1
+    assert files_listed(spark) - before == 1
+
+
+def test_a_table_keeps_its_buckets_until_it_is_rewritten(spark, store, setting):
+    table, vehicles = store["can_log"], "abcdefgh"
+    setting(BUCKETS_SETTING, 2)
+    table.append(readings(spark, *(reading(0, vehicle=vehicle) for vehicle in vehicles)))
+    setting(BUCKETS_SETTING, 256)
+    table.upsert(readings(spark, *(reading(0, value=2.0, vehicle=vehicle) for vehicle in vehicles)), ["vehicle_id"])
+    assert len(table.snapshot().folders) == 2 and tuples(table.read(), "value") == [(2.0,)] * 8
+    assert table.compact() == 8 and len(table.snapshot().folders) > 2
+
+
+def test_outdated_catalog_entries_go_but_their_files_stay(spark, store, monkeypatch):
+    monkeypatch.setattr(session_catalog, "VERSIONS_PER_ENTRY", 1)
+    table, entries = store["decoded_log"], spark.sql("SHOW TABLES").count()
+    for count in range(1, 5):
+        table.append(readings(spark, reading(count)))
+        assert table.read().count() == count
+    assert spark.sql("SHOW TABLES").count() == entries + 2
+
+
+def test_millions_of_copies_of_one_row_are_written_by_several_tasks(spark, store):
+    row = "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS ts", "'car' AS vehicle_id", "'speed' AS signal", "1D AS value"
+    assert store["can_log"].replace(spark.range(4_000_000, numPartitions=8).selectExpr(*row)) == 4_000_000
+    sizes = [pq.read_metadata(file).num_rows for file in Path(store["can_log"].path).glob("write=*/*/*/*.parquet")]
+    assert sum(sizes) == 4_000_000 and max(sizes) <= 1_500_000
+
+
 def test_defaults_are_only_lent_and_never_override_a_choice(spark):
     other, lent = spark.newSession(), "spark.sql.files.openCostInBytes"
     other.conf.set("spark.sql.shuffle.partitions", 3)

@@ -1,17 +1,25 @@
 """Streams that get late rows, die between two writes and are started again."""
 
-from unittest import mock
-
 import pytest
 
 from drivelake.chunks.features import chunk_summaries
 from drivelake.chunks.grid import ChunkGrid
 from drivelake.schemas import SCHEMAS
-from drivelake.sources.table import BUCKETS_SETTING, Table
+from drivelake.sources.layout import BUCKETS_SETTING, vehicle_bucket
 from drivelake.streaming import chunks, ingest, runner, search, sessions, signals
 from drivelake.streaming.runner import Feed, wait_for
 from tests.encoders import letter_model
-from tests.support import assert_same_rows, at, crashing_before_publish, fix, frame, reading, tuples, write_folder
+from tests.support import (
+    assert_same_rows,
+    at,
+    crashing_before_publish,
+    fix,
+    frame,
+    only_readable,
+    reading,
+    tuples,
+    write_folder,
+)
 
 DAY = 86400
 
@@ -80,21 +88,21 @@ def test_features_follow_a_late_fix_that_moves_the_grid(spark, store, gps, can):
     assert_same_rows(store["chunk_features"].read(), chunk_summaries(ChunkGrid.of(fixes), fixes, readings))
 
 
-def folders_touched(job) -> set[str]:
-    """Run the job, and name the dates and buckets that it read or wrote in any table."""
-    scan, publish, touched = Table._scan, Table.publish, set()
+def run_within(store, job, vehicle: str, *dates: str) -> None:
+    """Run the job, and make sure that it reads and writes only some dates of one vehicle's bucket in any table."""
+    bucket = store.spark.sql(f"SELECT {vehicle_bucket(vehicle='?')}", [vehicle]).first()[0]
 
-    def scanning(table, schema, folders, where=None):
-        touched.update(folders)
-        return scan(table, schema, folders, where)
+    def is_allowed(path: str) -> bool:
+        return "log_date=" not in path or any(f"log_date={date}/bucket={bucket}/" in f"{path}/" for date in dates)
 
-    def publishing(table, base, schema, folders, notes):
-        touched.update(set(folders) ^ set(base.folders))
-        publish(table, base, schema, folders, notes)
+    def live_folders() -> set[str]:
+        return {folder for name in store.table_names() for folder in store[name].snapshot().folders}
 
-    with mock.patch.object(Table, "_scan", scanning), mock.patch.object(Table, "publish", publishing):
+    before = live_folders()
+    with only_readable(store.root, is_allowed):
         wait_for(job())
-    return {folder.rpartition("=")[2] for folder in touched if "/" in folder}
+    changed = before ^ live_folders()
+    assert changed and all(map(is_allowed, changed))
 
 
 def test_an_unset_clock_touches_only_the_dates_and_bucket_of_its_vehicle(spark, store, gps, can, setting):
@@ -107,8 +115,7 @@ def test_an_unset_clock_touches_only_the_dates_and_bucket_of_its_vehicle(spark,
     send(can, reading(9 * DAY + 10, vehicle="van"))
     wait_for(job())
     send(gps, fix(-16_066 * DAY + 7, loaded=0))
-    dates, buckets = zip(*(name.split("~") for name in folders_touched(job)))
-    assert set(dates) == {"1980-01-06", "2024-01-01"} and len(set(buckets)) == 1
+    run_within(store, job, "car", "1980-01-06", "2024-01-01")
     send(gps, fix(7 * DAY, "van"))
     wait_for(job())
     fixes, readings = store.read_logs()
@@ -144,7 +151,7 @@ def test_a_batch_reaches_a_session_of_several_days_but_no_unrelated_ones(store,
     send(gps, *map(fix, range(9 * DAY, 11 * DAY + 1000, 300)), fix(0), fix(11 * DAY, "van"))
     wait_for(sessions.maintain_sessions(store, gps))
     send(gps, fix(11 * DAY + 1200))
-    assert [name[:10] for name in folders_touched(lambda: sessions.maintain_sessions(store, gps))] == ["2024-01-10"]
+    run_within(store, lambda: sessions.maintain_sessions(store, gps), "car", "2024-01-10")
     assert tuples(sessions.read_sessions(store), "fixes") == [(1,), (1,), (581,)]
 
 
