@@ -8,7 +8,7 @@ nearest folder above it, through a join on folder paths.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drivelake.llm.documents import let, once, with_findings
+from drivelake.llm.documents import digest, let, once, with_findings
 from drivelake.llm.joins import KeySummary
 from drivelake.operators.lookup import Lookup
 from drivelake.session import as_scratch_table, with_measures
@@ -26,6 +26,8 @@ _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 _LINE_OR_SENTENCE_END = r"\n|[.;] +(?=\p{Lu})"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 _ROUNDING = 1e-6
+_PAIRS_PER_TASK = 500_000
+_PASSAGE = ("digest", "in_license_file")
 
 
 def _file_key() -> Column:
@@ -51,7 +53,7 @@ def _passages(files: DataFrame) -> DataFrame:
     paragraphs = let(F.split("text", _PARAGRAPH_END), _with_pairs)
     parts = F.concat(F.split("text", _LINE_OR_SENTENCE_END), paragraphs, F.array("text"))
     split = files.select(once(file=_file_key(), passages=F.array_distinct(parts)))
-    return split.select("file", F.posexplode("passages").alias("passage", "text"))
+    return split.select("file", F.explode("passages").alias("text"))
 
 
 def _within_reach(passages: DataFrame, postings: DataFrame, min_similarity: float) -> DataFrame:
@@ -105,6 +107,10 @@ def _term_weights(texts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _norm(text: Window) -> Column:
+    return F.sqrt(F.sum(F.col("weight") ** 2).over(text))
+
+
 def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """The ``license`` and ``similarity`` of each file that has a passage close enough to a template.
 
@@ -118,33 +124,38 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     texts = templates.where("license IS NOT NULL").groupBy("license", "text").agg(F.expr(f"any({is_firm}) AS is_firm"))
     texts = texts.withColumn("template", F.xxhash64("license", "text"))
     wording = _term_weights(texts, "license", "is_firm", "template")
-    wording, measured = with_measures(as_scratch_table, wording, licenses=F.size(F.collect_set("license")))
+    counts = {f"{name}s": F.size(F.collect_set(name)) for name in ("license", "template")}
+    wording, measured = with_measures(as_scratch_table, wording, **counts)
     users = Lookup(wording.groupBy("term").agg(F.count_distinct("license").alias("users")), ["term"])
 
     def weighted(terms: DataFrame) -> DataFrame:
         idf = 1 + F.log(max(measured["licenses"], 1) / F.coalesce("users", F.lit(1)))
         return users.join(terms, "left").withColumns({"weight": F.col("weight") * idf, "idf": idf}).drop("users")
 
-    def norms(terms: DataFrame, *keys: str) -> DataFrame:
-        return terms.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias(f"{keys[-1]}_norm"))
-
-    wording = weighted(wording)
-    postings = wording.join(norms(wording, "template"), "template").withColumnRenamed("weight", "template_weight")
-    postings = Lookup(postings.withColumn("length", F.count("*").over(Window.partitionBy("template"))), ["term"])
+    template = Window.partitionBy("template")
+    sizes = {"template_norm": _norm(template), "length": F.count("*").over(template)}
+    postings = Lookup(weighted(wording).withColumns(sizes).withColumnRenamed("weight", "template_weight"), ["term"])
+    in_license_file = F.col("file.path").rlike(LICENSE_FILE_NAME).eqNullSafe(True)
     passages = _within_reach(passages, postings.table, min_similarity)
-    terms = weighted(_term_weights(as_scratch_table(passages.distinct()), "file", "passage"))
-    return (
-        postings.join(terms)
-        .groupBy("file", "passage", "template", "license", "is_firm", "template_norm", "length")
-        .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product"), F.count("*").alias("shared"))
-        .where(F.expr("shared > 1 OR length = 1") | F.col("file.path").rlike(LICENSE_FILE_NAME))
-        .join(norms(terms, "file", "passage"), ["file", "passage"])
-        .withColumn("similarity", F.expr("round(product / passage_norm / template_norm, 6)"))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("file", "passage")
+    passages = passages.withColumns({"digest": digest(F.col("text")), "in_license_file": in_license_file})
+    passages, counted = with_measures(as_scratch_table, passages, passages=F.count("*"))
+
+    # A passage is scored once, however many files have it. From here to its best match it stays in one task.
+    tasks = counted["passages"] * measured["templates"] // _PAIRS_PER_TASK + 1
+    terms = weighted(_term_weights(passages.drop("file").distinct().repartition(tasks, *_PASSAGE), *_PASSAGE))
+    matches = (
+        postings.join(terms.withColumn("weight", F.col("weight") / _norm(Window.partitionBy(*_PASSAGE))))
+        .groupBy(*_PASSAGE, "template", "license", "is_firm", "template_norm", "length")
+        .agg(F.expr("round(sum(weight * template_weight) / template_norm, 6) AS similarity"), F.count("*").alias("n"))
+        .where(F.expr("n > 1 OR length = 1 OR in_license_file") & (F.col("similarity") >= min_similarity))
+        .groupBy(*_PASSAGE)
         .agg(F.expr("max((similarity, round(similarity * template_norm, 6) AS wording, license, is_firm)) AS best"))
+    )
+    return (
+        Lookup(matches.select(*_PASSAGE, "best.*"), _PASSAGE)
+        .join(passages)
         .groupBy("file")
-        .agg(F.expr("max(struct(best.is_firm, best.wording, best.similarity, best.license)) AS best"))
+        .agg(F.expr("max(struct(is_firm, wording, similarity, license)) AS best"))
         .select("file", "best.license", "best.similarity", "best.is_firm")
     )
 
