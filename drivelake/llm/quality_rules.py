@@ -1,8 +1,8 @@
 """Heuristic quality filtering whose limits are learned per language and source.
 
 A fixed cutoff that suits English prose rejects German compounds or a source full of code. Here each
-measure's quartiles are sketched per language and source, and a document fails if it lies far outside
-those of its own kind.
+measure is sketched per language and source, and a document fails if it lies far beyond the deciles of
+its own kind. How far is also taken from the sketches, so a source with longer tails gets wider limits.
 """
 
 import string
@@ -23,6 +23,9 @@ from drivelake.session import as_scratch_table
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 REPEAT_WINDOW_WORDS = 3
 
+# Where over a tenth of a group is junk, its decile is junk too. So it counts up to this many times its quartile.
+MAX_TAIL_RATIO = 4
+
 _SYMBOLS = byte_class(b"#*$%&|<>")
 _CAPITALS = byte_class(string.ascii_uppercase.encode())
 _STARTS_WORD_CHARACTER = bytes(NOT_BLANK[value] and not 0x80 <= value < 0xC0 for value in range(256))
@@ -30,28 +33,36 @@ _STARTS_WORD_CHARACTER = bytes(NOT_BLANK[value] and not 0x80 <= value < 0xC0 for
 
 @dataclass(frozen=True)
 class Rule:
-    """A measure, in SQL over ``COUNTS``, that must not be unusually high or, if ``two_sided``, low.
+    """A ``count`` ``per`` another, both in SQL over ``COUNTS``, that must not be unusually high or also low.
 
-    ``least_spread`` stands in for a smaller distance between the quartiles, so that a measure which is
-    mostly zero does not condemn every document where it is not.
+    One occurrence of what is counted adds ``step``. What that makes of the measure in a document is its *grain*.
     """
 
     name: str
-    measure: str
-    least_spread: float
+    count: str
+    per: str
+    step: int = 1
     two_sided: bool = False
 
+    @property
+    def measure(self) -> str:
+        return f"try_divide({self.count}, {self.per})"
+
+    @property
+    def grain(self) -> str:
+        return f"try_divide({self.step}, {self.per})"
+
     def is_broken(self) -> Column:
         """For rows with counts and limits. A null limit is no limit."""
         return F.expr(f"{self.measure} NOT BETWEEN {self.name}_low AND {self.name}_high")
 
 
 RULES = (
-    Rule("word_length", "try_divide(word_chars, n_words)", 0.4, two_sided=True),
-    Rule("symbols", "try_divide(n_symbols, n_words)", 0.03),
-    Rule("capitals", "try_divide(n_capitals, word_chars)", 0.06),
-    Rule("duplicate_lines", "try_divide(n_dup_lines, n_words)", 0.02),
-    Rule("repetition", "try_divide(n_repeat_words, n_words)", 0.12),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("duplicate_lines", "n_dup_lines", "n_words"),
+    Rule("repetition", "n_repeat_words", "n_words", step=2 * REPEAT_WINDOW_WORDS),
 )
 
 
@@ -92,36 +103,51 @@ def _group(by: Sequence[str]) -> Column:
 
 
 def measure_sketches(counts: DataFrame, by: Sequence[str], rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A quantile sketch per group and ``rule``. Unite those of several corpora to judge them together."""
-    measures = [F.struct(F.lit(rule.name).alias("rule"), F.expr(rule.measure).alias("value")) for rule in rules]
-    return quantiles.sketch(counts.select(*by, F.inline(F.array(*measures))), [*by, "rule"], F.col("value"))
+    """Per group, sketches of each ``rule``'s measure and grain. Unite those of several corpora to judge them as one."""
+    values = (f"'{rule.name}', false, {rule.measure}, '{rule.name}', true, {rule.grain}" for rule in rules)
+    long = counts.select(*by, F.expr(f"stack({2 * len(rules)}, {', '.join(values)}) AS (rule, is_grain, value)"))
+    return quantiles.sketch(long, [*by, "rule", "is_grain"], F.col("value"))
+
+
+def _reach(median: Column, quartile: Column, decile: Column, grain: Column, spreads: float) -> Column:
+    """How far from the median a measure may lie on one side."""
+    tail = F.least(F.abs(decile - median), MAX_TAIL_RATIO * (F.abs(quartile - median) + grain))
+    return tail + spreads * (tail + grain)
 
 
 def adaptive_limits(
     sketches: DataFrame, by: Sequence[str], rules: Sequence[Rule] = RULES, spreads: float = 3.0
 ) -> DataFrame:
-    """Per group, its ``documents`` and each rule's ``_low`` and ``_high``: ``spreads`` beyond its quartiles."""
-    quartiles = quantiles.quantiles(sketches, [*by, "rule"], lower=0.25, upper=0.75)
+    """Per group, its ``documents`` and each rule's ``_low`` and ``_high``: ``spreads`` beyond its outer deciles.
+
+    A spread is the *tail* from the median to that decile, plus the upper decile of the grain. So a measure
+    that is mostly zero still lets a short document have a few occurrences.
+    """
+    shares = {f"p{percent}": percent / 100 for percent in (10, 25, 50, 75, 90)}
     limits = [F.max("count").alias("documents")]
     for rule in rules:
-        margin = spreads * F.greatest(F.col("upper") - F.col("lower"), F.lit(rule.least_spread))
-        own = F.col("rule") == rule.name
-        limits.append(F.max(F.when(own & F.lit(rule.two_sided), F.col("lower") - margin)).alias(f"{rule.name}_low"))
-        limits.append(F.max(F.when(own, F.col("upper") + margin)).alias(f"{rule.name}_high"))
-    return quartiles.groupBy(*by).agg(*limits)
+        of_measure, of_grain = (F.expr(f"rule = '{rule.name}' AND is_grain = {kind}") for kind in (False, True))
+        p10, p25, median, p75, p90 = (F.max(F.when(of_measure, F.col(name))) for name in shares)
+        grain = F.max(F.when(of_grain, F.col("p90")))
+        low = F.when(F.lit(rule.two_sided), median - _reach(median, p25, p10, grain, spreads))
+        high = median + _reach(median, p75, p90, grain, spreads)
+        limits += [low.alias(f"{rule.name}_low"), high.alias(f"{rule.name}_high")]
+    return quantiles.quantiles(sketches, [*by, "rule", "is_grain"], **shares).groupBy(*by).agg(*limits)
 
 
 def _limits_in_force(
-    sketches: DataFrame, by: Sequence[str], rules: Sequence[Rule], spreads: float, min_documents: int
+    sketches: DataFrame, by: Sequence[str], rules: Sequence[Rule], spreads: float, trusted_documents: int
 ) -> DataFrame:
-    """Each ``group``'s own limits or, if it is too small to have any, those of the next wider group."""
+    """Each ``group``'s own limits, blended with those of the next wider group by how many documents it lacks."""
     names = [f"{rule.name}_{side}" for rule in rules for side in ("low", "high")]
     groups = sketches.select(*by).distinct().withColumns(dict.fromkeys(names, F.lit(None).cast("double")))
-    for depth in range(len(by), -1, -1):
-        limits = adaptive_limits(sketches, by[:depth], rules, spreads).where(F.col("documents") >= min_documents)
-        offered = limits.select(_group(by[:depth]).alias("group"), *[F.col(name).alias(f"_{name}") for name in names])
-        groups = Lookup(offered, ["group"]).join(groups.withColumn("group", _group(by[:depth])), "left")
-        groups = groups.select(*by, *[F.coalesce(name, f"_{name}").alias(name) for name in names])
+    borrowed = f"greatest(1 - documents / {trusted_documents}, 0)"
+    for depth in range(len(by) + 1):
+        limits = adaptive_limits(sketches, by[:depth], rules, spreads).withColumn("group", _group(by[:depth]))
+        offered = limits.selectExpr("group", "documents", *(f"{name} AS _{name}" for name in names))
+        groups = Lookup(offered, ["group"]).join(groups.withColumn("group", _group(by[:depth])))
+        blended = (f"_{name} + coalesce({borrowed} * ({name} - _{name}), 0) AS {name}" for name in names)
+        groups = groups.select(*by, *map(F.expr, blended))
     return groups.select(_group(by).alias("group"), *names)
 
 
@@ -130,16 +156,16 @@ def judge_quality(
     by: Sequence[str] = ("lang", "source"),
     rules: Sequence[Rule] = RULES,
     spreads: float = 3.0,
-    min_documents: int = 30,
+    trusted_documents: int = 30,
     min_words: int = 50,
     max_repeated_percent: int = 50,
 ) -> DataFrame:
     """Add ``COUNTS``, ``base_failed``, ``failed_rules`` and ``kept`` to every document.
 
     A document fails the base test if it is too short or mostly repetition. It is then rejected without
-    further rules, and does not shape their limits. The others are held to the limits of their group; a
-    group of under ``min_documents`` drops columns from the end of ``by`` until it is large enough, and
-    if the whole corpus is not, only the base test applies. A measure exactly on a limit passes.
+    further rules, and does not shape their limits. The others are held to the limits of their group.
+    These move evenly from those of the next wider group, without the last column of ``by``, to the group's
+    own as it grows to ``trusted_documents``. A measure exactly on a limit passes.
 
     Null and empty texts count zero of everything. A null language or source is a group of its own.
     Repeated rows count once and get one verdict; ids play no part. An empty table gives no rows.
@@ -155,7 +181,7 @@ def judge_quality(
         .withColumn("base_failed", F.expr(base_failed))
     )
     sketches = as_scratch_table(measure_sketches(counts.where("NOT base_failed"), levels, rules))
-    limits = Lookup(_limits_in_force(sketches, levels, rules, spreads, min_documents), ["group"])
+    limits = Lookup(_limits_in_force(sketches, levels, rules, spreads, trusted_documents), ["group"])
     breaches = [F.when(~F.col("base_failed") & rule.is_broken(), rule.name) for rule in rules]
     verdicts = (
         limits.join(counts.withColumn("group", F.col("key.group")), "left")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RELATIVE_ERROR = 0.01
+RELATIVE_ERROR = 0.005
 
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 _ZERO_BUCKET = -(1 << 20)

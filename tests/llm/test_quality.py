@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from drivelake.llm import quantiles, queries
 from drivelake.llm.ordinal import SparseRows, fit_ordinal
 from drivelake.llm.quality_model import fit_quality_models, grade_documents
-from drivelake.llm.quality_rules import judge_quality
+from drivelake.llm.quality_rules import RULES, judge_quality
 from drivelake.llm.tables import read_table
 from tests.llm.corpora import blank_separated, collect_checking_clashes, prose, table, with_clashes, words
 
@@ -50,7 +50,7 @@ def test_limits_follow_language_and_source_and_small_groups_borrow_them(spark):
     def markup(seed):
         return " ".join(f"<{word[2:]}>" for word in words(seed, 80))
 
-    rows = [(n, prose(n, 80), "en", "news") for n in range(150)]
+    rows = [(n, prose(n, 80), "en", "news") for n in (*range(150), *range(1000, 1500))]
     rows += [(200 + n, compounds(n), "de", "news") for n in range(40)]
     rows += [(300 + n, markup(n), "en", "code") for n in range(40)]
     rows += [(-1, compounds(90), "en", "news"), (-2, markup(91), "en", "news"), (-3, prose(92, 80), "de", "news")]
@@ -59,6 +59,59 @@ def test_limits_follow_language_and_source_and_small_groups_borrow_them(spark):
     assert dict(rejected.collect()) == dict.fromkeys([-1, -3, -5, -6], ["word_length"]) | {-2: ["symbols"]}
 
 
+def with_symbols(seed: int, symbols: int, length: int = 100) -> str:
+    return " ".join(f"#{word[1:]}" if at < symbols else word for at, word in enumerate(words(seed, length)))
+
+
+def test_equal_quartiles_with_different_tails_give_different_limits(spark):
+    sources = {"short tail": [0] * 80 + [2] * 20 + [15], "long tail": [0] * 80 + [8] * 20 + [15]}
+    rows = [(n, with_symbols(n, count), "en", name) for name, own in sources.items() for n, count in enumerate(own)]
+    rejected = judge_quality(table(spark, rows, SOURCED)).where("NOT kept").select("doc_id", "source")
+    assert rejected.collect() == [(100, "short tail")]
+
+
+def test_a_measure_exactly_on_its_limit_passes_even_in_a_small_corpus(spark):
+    rows = [(n, with_symbols(n, n // 19), "en", None) for n in range(20)]
+    judged = judge_quality(table(spark, rows, SOURCED), rules=RULES[1:2], spreads=0)
+    assert [row.doc_id for row in judged.collect() if not row.kept] == [19]
+
+
+def test_verdicts_equal_those_of_exact_quantiles_but_for_the_sketch_error(spark):
+    def text(seed: int, scale: float) -> str:
+        own = with_symbols(seed, int(scale * chance.paretovariate(0.9)) - 1, chance.randint(60, 300))
+        own = own.replace("a", "a" * (1 if seed % 20 else seed // 10))
+        shouted, repeated = (int(20 * chance.paretovariate(0.8)) for _ in range(2))
+        return f"{own[:shouted].upper()}{own[shouted:]} {own[-repeated:]}" + "\nagain" * int(chance.paretovariate(1.5))
+
+    def limits(row, rule) -> np.ndarray:
+        """The low and high limit, and how far the sketches may be off."""
+        blended, shares = None, [0.1, 0.25, 0.5, 0.75, 0.9]
+        for depth in range(3):
+            group = [other for other in found if other[2 : 2 + depth] == row[2 : 2 + depth]]
+            values = [(other[rule.count] / other[rule.per], rule.step / other[rule.per]) for other in group]
+            (*lows, middle, quartile, high), grains = np.quantile(values, shares, 0, method="inverted_cdf").T
+            grain, sides = grains[-1], np.abs(np.array([lows, [high, quartile]]) - middle)
+            tails = np.minimum(sides[:, 0], 4 * (sides[:, 1] + grain))
+            error = 19 * grain + (32 * quartile if tails[1] < sides[1, 0] else 7 * high)
+            own = np.append(middle + [-1, 1] * (tails + 3 * (tails + grain)), error)
+            blended = own if blended is None else blended + min(len(group) / 30, 1) * (own - blended)
+        return blended * [1, 1, quantiles.RELATIVE_ERROR]
+
+    chance = random.Random(0)
+    groups = [("en", "a", 1)] * 200 + [("en", "b", 6)] * 29 + [("en", "c", 2)] * 31 + [("de", None, 3)] * 12
+    rows = [(n, text(n, scale), lang, source) for n, (lang, source, scale) in enumerate(groups)]
+    found, clear_cases = judge_quality(table(spark, rows, SOURCED)).where("NOT base_failed").collect(), Counter()
+    for rule in RULES:
+        by_group = {group: limits(row, rule) for group, row in {row[2:4]: row for row in found}.items()}
+        for row in found:
+            (low, high, error), value = by_group[row[2:4]], row[rule.count] / row[rule.per]
+            excess = max(value - high, low - value) if rule.two_sided else value - high
+            if abs(excess) > error:
+                assert (rule.name in row.failed_rules) == (excess > 0) and row.kept == (not row.failed_rules)
+                clear_cases[excess > 0] += 1
+    assert clear_cases[True] > 10 and clear_cases.total() > 0.99 * len(RULES) * len(found)
+
+
 def test_sketches_of_shards_merge_into_accurate_quantiles(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 1600), np.zeros(400))
     sharded = [("all", at % 7, value) for at, value in enumerate(values)]
