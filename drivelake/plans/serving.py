@@ -14,7 +14,7 @@ from drivelake.operators.neighbours import MAX_TOP_K
 from drivelake.search import exact
 from drivelake.search.cell_index import CellIndex
 from drivelake.search.encoders import Encoder, encoder_named
-from drivelake.session import checkpointed
+from drivelake.session import checkpointed, side_by_side
 from drivelake.sources.store import Store
 
 
@@ -111,12 +111,12 @@ def query_log(
 
 
 def query_logs(store: Store, log_name: str, requests: DataFrame) -> DataFrame:
-    """Answer the requests for one stored log among a table of them, and quarantine the refused ones."""
-    return excerpts.stored_excerpts(store.log(log_name), accept_log_requests(store, requests))
-
-
-def accept_log_requests(store: Store, requests: DataFrame) -> DataFrame:
-    """Read a table of log requests, and put the refused ones in the quarantine with their reason."""
-    checked = excerpts.read_requests(requests)
-    store.quarantine("log_requests").replace(checked.where("outcome != 'ok'").withColumnRenamed("outcome", "reason"))
-    return checked
+    """Answer the requests for one stored log among a table of them. Refused ones go to the quarantine."""
+    log, checked = store.log(log_name), excerpts.read_requests(requests)
+    refused = checked.where("outcome != 'ok'").withColumnRenamed("outcome", "reason")
+    answers, _ = side_by_side(
+        store.spark,
+        lambda: excerpts.stored_excerpts(log, checked),
+        lambda: store.quarantine("log_requests").replace(refused),
+    )
+    return answers

@@ -5,6 +5,8 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,6 +14,10 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drivelake.session import as_scratch_table, with_measures
+
+FURTHER_FOLDERS_PER_TASK = 64
+
 
 class Folder:
     """A folder on a Hadoop file system. Nothing here overwrites."""
@@ -91,29 +97,37 @@ def _arrow_uri(folder: Folder) -> str:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """A manifest of the visible files under a folder, empty ones too: ``source`` address, ``inner`` path and ``size``.
 
-    Tasks do the listing, so no name passes through the driver: one takes the folder's own entries, and its
-    subfolders are dealt out to the others.
+    Tasks do the listing, so no name passes through the driver. Each opens the folders that it is given and a few
+    of those that it finds; the rest are dealt out again. So a tree of any shape is spread, and a small one is one task.
     """
     target = Folder(spark, folder)
-    uri, address = _arrow_uri(target), target.uri().replace(":///", ":/", 1)
+    uri, address, further = _arrow_uri(target), target.uri().replace(":///", ":/", 1), FURTHER_FOLDERS_PER_TASK
+    schema = pa.schema({"source": pa.string(), "inner": pa.string(), "size": pa.int64()})
 
-    def opened(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            yield batch.drop_null()
-            for inner in batch.filter(batch["size"].is_null())["inner"].to_pylist():
-                found = []
-                for entry in system.get_file_info(pyarrow.fs.FileSelector(root + inner, recursive=recursive)):
-                    name = entry.path.removeprefix(root)
-                    if not re.search("/[_.]", name):
-                        found.append({"source": address + quote(name, "/="), "inner": name, "size": entry.size})
-                yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-    def listed(entries: DataFrame, recursive: bool) -> DataFrame:
-        return entries.mapInArrow(lambda batches: opened(batches, recursive), entries.schema.toNullable())
-
-    own = listed(spark.sql("SELECT '' AS source, '' AS inner, bigint(NULL) AS size"), recursive=False)
-    return listed(own.repartition(spark.sparkContext.defaultParallelism), recursive=True).dropna()
+        known = [inner for batch in batches for inner in batch["inner"].to_pylist()]
+        for inner in islice(known, most := len(known) + further):
+            files = []
+            for entry in system.get_file_info(pyarrow.fs.FileSelector(root + inner)):
+                if entry.base_name.startswith(("_", ".")):
+                    continue
+                name = f"{inner}/{entry.base_name}"
+                if entry.is_file:
+                    files.append({"source": address + quote(name, "/="), "inner": name, "size": entry.size})
+                else:
+                    known.append(name)
+            yield pa.RecordBatch.from_pylist(files, schema)
+        yield pa.RecordBatch.from_pylist([{"inner": inner} for inner in known[most:]], schema)
+
+    folders, found = spark.sql("SELECT '' AS inner"), []
+    while True:
+        entries = folders.mapInArrow(opened, "source STRING, inner STRING, size BIGINT")
+        entries, measured = with_measures(as_scratch_table, entries, unopened=F.count_if(F.isnull("size")))
+        found.append(entries.dropna())
+        if not measured["unopened"]:
+            return reduce(DataFrame.union, found)
+        folders = entries.where("size IS NULL").repartition(spark.sparkContext.defaultParallelism)
 
 
 def read_lines(pieces: DataFrame, folder: str) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 
 from drivelake.functions.time import epoch_second
 from drivelake.schemas import LOG_COLUMNS
-from drivelake.sources.layout import rebalanced
 from drivelake.sources.session_catalog import NULL_PARTITION
 from drivelake.sources.table import Snapshot, Staged, Table
 
+_INDEX_FILES_PER_TASK = 4
 _MINUTES = "vehicle_id STRING, minute BIGINT, rows BIGINT, first_sec BIGINT, last_sec BIGINT, checksum BIGINT"
 
 
@@ -47,7 +47,7 @@ class LogTable(Table):
     @property
     def index(self) -> Table:
         """The :func:`count_minutes` of the current rows. A minute has a row for each write that added to it."""
-        layout = replace(self.layout, together=(), order=("vehicle_id", "minute"), spread=rebalanced)
+        layout = replace(self.layout, order=("vehicle_id", "minute"), spread=None)
         return _MinuteIndex(self.spark, f"{self.path}/_minutes", layout, log=self)
 
     def stage(self, rows: DataFrame, base: Snapshot, name: str | None = None) -> Staged:
@@ -55,6 +55,8 @@ class LogTable(Table):
         if staged.folders:
             written = self._scan_writes(staged.schema, staged.folders)
             minutes = count_minutes(written, LOG_COLUMNS[self.name], *self.layout.columns)
+            # The index is so small that opening files, not their bytes, decides how many tasks it needs.
+            minutes = minutes.repartition(len(staged.folders) // _INDEX_FILES_PER_TASK + 1, *self.layout.columns)
             self.index.stage(minutes, base, staged.folders[0].partition("/")[0])
         return staged
 

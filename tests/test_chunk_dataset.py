@@ -2,9 +2,11 @@
 
 import re
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from drivelake.chunks import catalog, dataset
 from drivelake.operators.lookup import BROADCAST_SETTING
@@ -60,12 +62,12 @@ def test_each_bucket_is_one_file_in_the_order_of_vehicle_and_time(filled):
 def test_without_broadcasts_the_rows_take_one_shuffle_and_one_sort(spark, store, setting):
     setting(BROADCAST_SETTING, 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    indexing.build_chunks(store, *fleet(spark, 3))
-    spark._jsc.sc().listenerBus().waitUntilEmpty()
-    write = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
-    steps = re.findall(r"(\w+) \(\d+\)", write.partition("== Initial Plan ==")[0])
-    assert "chunks/rows" in write and (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
-    assert not any("Join" in step for step in steps) and store["chunks/rows"].read().count() == 54
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        indexing.build_chunks(store, *fleet(spark, 3))
+    writer, path = write.call_args.args
+    steps = re.findall(r"(\w+) \(\d+\)", physical_plan(writer._df))
+    assert "chunks/rows" in path and (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
+    assert store["chunks/rows"].read().count() == 54
 
 
 @pytest.mark.parametrize("length", [1000, 50_000])

@@ -113,6 +113,7 @@ def test_one_listing_decides_what_is_counted_and_read_for_both_logs(store, tmp_p
 
     files = {"gps.csv": "lat\n1", "a/b/gps.csv": "", "a/can.csv": "brake\n1\n2", "_unfinished/can.csv": "brake\n3"}
     listings, list_files = [], recorder.list_files
+    monkeypatch.setattr("drivelake.sources.files.FURTHER_FOLDERS_PER_TASK", 0)
     monkeypatch.setattr(recorder, "list_files", list_then_get_more)
     reports = ingest.load_logs(store, write_folder(tmp_path / "in", files))
     assert reports == [LoadReport("can_log", 1, 0, 2), LoadReport("gps_log", 2, 0, 1)] and len(listings) == 1
