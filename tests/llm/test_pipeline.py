@@ -44,6 +44,12 @@ def test_stages_keep_the_columns_of_an_empty_table(spark, data_set):
     assert encoded.columns == [*docs.columns, "token_ids", "n_tokens"] and not encoded.collect()
 
 
+def test_the_last_stage_replaces_columns_of_its_own_names(spark):
+    docs = with_clashes(table(spark, [(1, "a b")]), "token_ids", "n_tokens")
+    (row,) = collect_checking_clashes(corpus_pipeline.tokenize(spark, docs, ""))
+    assert row.n_tokens == len(row.token_ids) == 2
+
+
 def test_each_stage_has_a_result_for_null_and_empty_texts(spark, data_set):
     data_dir = data_set([(200, None), (201, ""), (None, None)])
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

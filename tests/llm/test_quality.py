@@ -3,12 +3,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from drivelake.llm import quantiles, queries
 from drivelake.llm.ordinal import SparseRows, fit_ordinal
-from drivelake.llm.quality_model import fit_quality_models, grade_documents
+from drivelake.llm.quality_model import WIDTH, QualityModel, fit_quality_models, grade_documents, text_features
 from drivelake.llm.quality_rules import RULES, judge_quality
 from drivelake.llm.tables import read_table
 from tests.llm.corpora import blank_separated, collect_checking_clashes, prose, table, with_clashes, words
@@ -132,6 +133,38 @@ def test_ordinal_regression_recovers_the_model_that_made_the_grades():
     assert np.concatenate(fitted) == pytest.approx(np.concatenate([weights, thresholds]), abs=0.1)
 
 
+def plain_features(text: str) -> dict:
+    """A text's features, each under what it stands for instead of under its hash."""
+    used, written = set(re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())), text.encode().split()
+    stems = {("stem", word[:size]) for word in used for size in (4, 6) if len(word) > size}
+    pairs, shapes = list(zip(written, written[1:])), Counter()
+    for at, word in enumerate(written):
+        kinds = re.sub(rb"\d", b"0", re.sub(rb"[A-Z]", b"A", re.sub(rb"[a-z\x80-\xff]", b"a", word)))
+        shapes[kinds[0], kinds[-1], at < len(pairs) and pairs[at] in pairs[:at]] += 1
+    style = {shape: 4 * (count / len(written)) ** 0.5 for shape, count in shapes.items()}
+    return dict.fromkeys(used | stems, len(used) ** -0.25) | style
+
+
+def test_hashed_features_have_the_inner_products_of_plain_ones():
+    chance, known = random.Random(0), [*words(0, 12), "Straße", "STRASSE!", "1984", "(grumble)", "grumbling", "a-b"]
+    texts = [" ".join(chance.choices(known, k=chance.randint(1, 80))) for _ in range(12)]
+    rows, plain = text_features(pa.array(texts)), list(map(plain_features, texts))
+    hashed = np.array([rows.column_sums(unit, WIDTH) for unit in np.eye(len(texts))])
+    expected = [[sum(value * other.get(name, 0) for name, value in own.items()) for other in plain] for own in plain]
+    assert hashed @ hashed.T == pytest.approx(np.array(expected), rel=1e-5)
+
+
+def test_grades_follow_from_the_cumulative_links_and_the_threshold_keeps(spark):
+    texts, weights = [prose(seed, 30) for seed in range(5)], np.random.default_rng(0).normal(0, 0.3, WIDTH)
+    docs, grades, thresholds = table(spark, enumerate(texts)), np.array([1, 3, 8]), np.array([-1.0, 0.0])
+    above = 1 / (1 + np.exp(thresholds - text_features(pa.array(texts)).times(weights)[:, None]))
+    found = sorted(grade_documents(docs, [QualityModel(grades, thresholds, weights)], min_grade=8).collect())
+    assert [row.expected_grade for row in found] == pytest.approx(1 + above @ [2, 5])
+    assert [row.tail_probability for row in found] == pytest.approx(above[:, 1])
+    undecided = grade_documents(docs, [QualityModel(grades, thresholds, 0 * weights)], min_grade=8).collect()
+    assert {(row.tail_probability, row.kept) for row in undecided} == {(0.5, True)}
+
+
 def test_held_out_documents_are_graded_rightly(spark, large_dir):
     docs = read_table(spark, large_dir, "documents")
     ratings = queries.ratings_from_labels(read_table(spark, large_dir, "labels"))

@@ -96,3 +96,10 @@ def test_a_passage_is_found_although_its_middle_was_first_seen_elsewhere(spark):
 def test_an_empty_table_and_one_without_words(spark):
     assert not dedup_substrings(table(spark, [])).collect()
     assert [row.text for row in dedup_substrings(table(spark, [(1, None)])).collect()] == [None]
+
+
+def test_different_texts_under_one_id_take_nothing_from_each_other(spark):
+    passage = prose(0, 120)
+    rows = [(doc_id, f"{prose(seed, 30)} {passage}") for seed, doc_id in enumerate([1, 1, 2], 1)] + [(2, prose(9, 200))]
+    found = sorted((row.doc_id, row.removed_bytes) for row in dedup_substrings(table(spark, rows)).collect())
+    assert found == [(1, 0), (1, 0), (2, 0), (2, len(passage.encode()))]

@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 
-from drivelake.llm.url_filter import fit_url_model, judge_urls
+import numpy as np
+import pytest
+
+from drivelake.llm.url_filter import FEATURES, UrlModel, fit_url_model, judge_urls
 from tests.llm.corpora import collect_checking_clashes, table, with_clashes, words
 
 LABELLED = "url STRING, blocked BOOLEAN"
@@ -51,3 +54,39 @@ def test_an_empty_table_and_labels_of_one_kind(spark):
     model, rules = fit_url_model(table(spark, [("http://a.example/", True)], LABELLED)), table(spark, [], RULES)
     assert not judge_urls(table(spark, [], "url STRING"), model, rules).collect()
     assert judge_urls(table(spark, [("http://b.example/",)], "url STRING"), model, rules).first().verdict == "block"
+
+
+def test_probabilities_equal_those_of_a_plain_logistic_regression(spark):
+    chance = random.Random(0)
+    parts = [(f"{n}{name}.example", chance.choice(["", "/a", f"/{name}/é"])) for n, name in enumerate(words(1, 40))]
+    labels = np.array([chance.random() < 0.4 for _ in parts])
+    grams = {
+        (row, kind, f"^{text}$"[at : at + size])
+        for row, both in enumerate(parts)
+        for kind, text in zip(("host", "path"), both)
+        for size in (3, 4, 5)
+        for at in range(len(text) + 3 - size)
+    }
+    hashed = table(spark, grams, "row INT, kind STRING, gram STRING").selectExpr("row", "kind", "hash(kind, gram)")
+    cells = {(row, kind, number % FEATURES) for row, kind, number in hashed.collect()}
+    sizes, matrix = Counter(cell[:2] for cell in cells), np.zeros((len(parts), FEATURES))
+    for row, kind, feature in cells:
+        matrix[row, feature] += sizes[row, kind] ** -0.5
+    used = matrix[:, matrix.any(axis=0)]
+    weights, bias = np.zeros(used.shape[1]), 0.0
+    for _ in range(3000):
+        errors = 1 / (1 + np.exp(-used @ weights - bias)) - labels
+        weights, bias = weights - 0.03 * (used.T @ errors + weights), bias - 0.03 * errors.sum()
+
+    examples = [(f"https://{host}{path}?query", bool(label)) for (host, path), label in zip(parts, labels)]
+    model = fit_url_model(table(spark, examples, LABELLED), penalty=1.0)
+    judged = judge_urls(table(spark, examples, LABELLED), model, table(spark, [], RULES)).collect()
+    found = list(map({(row.host, row.path): row.block_probability for row in judged}.get, parts))
+    assert found == pytest.approx(1 / (1 + np.exp(-matrix @ model.weights - model.bias)), abs=1e-4)
+    assert found == pytest.approx(errors + labels, abs=0.01)
+
+
+def test_a_probability_exactly_on_the_threshold_blocks(spark):
+    pages, undecided = table(spark, [("http://a.example/",)], "url STRING"), UrlModel(np.zeros(FEATURES), 0.0)
+    (row,) = judge_urls(pages, undecided, table(spark, [], RULES)).collect()
+    assert (row.block_probability, row.verdict) == (0.5, "block")
