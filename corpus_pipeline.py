@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but the
 last return the columns they were given. The data set's tables ``labels`` and ``benchmark`` teach the
 classifier and say what must not leak. Nulls, repeated rows and empty tables follow the rules of
-:mod:`drivelake.llm`, and extra columns pass through unchanged, whatever their names.
+:mod:`drivelake.llm`, and extra columns pass through unchanged, except that the last stage replaces
+any called ``token_ids`` or ``n_tokens``.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
