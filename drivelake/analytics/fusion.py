@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from drivelake.analytics.quality import flag_jumps
 from drivelake.analytics.seconds import SECOND_KEY, of_signals, per_second
-from drivelake.analytics.tracks import STRETCH_GAP_S
+from drivelake.analytics.tracks import STRETCH_GAP_S, TRIP_GAP_S
 from drivelake.functions.geo import EARTH_RADIUS_M
 from drivelake.functions.telemetry import finite_value, plausible_speed, plausible_value
-from drivelake.functions.time import from_epoch_second
+from drivelake.functions.time import epoch_second, from_epoch_second
+from drivelake.logs.versions import track
 from drivelake.operators import kalman
-from drivelake.operators.timeline import BLOCK, OWN, find_runs
+from drivelake.operators.timeline import BLOCK, BLOCK_S, OWN, find_runs, overlapping_blocks
 from drivelake.schemas import CAN_COLUMNS
 from drivelake.session import as_scratch_table
 
@@ -37,7 +38,9 @@ _SPEED_M_S = (0.15, 0.2, 1.5)
 _HEADING_DEGREES = (2.0, 1.0, 6.0)
 _POSITION_M = 3.0
 
-_FUSED = "vehicle_id STRING, sec BIGINT, lat DOUBLE, lon DOUBLE, speed DOUBLE, heading DOUBLE, fix_gap_s INT"
+_FUSED = "vehicle_id STRING, sec BIGINT, lat DOUBLE, lon DOUBLE, speed DOUBLE, heading DOUBLE"
+_FIX = ("lat", "lon", "gps_speed", "heading", "fix_delay")
+_DELAY = "double(extract(SECOND FROM ts) % 1)"
 
 
 def _next_known(values: np.ndarray) -> np.ndarray:
@@ -57,6 +60,12 @@ class _Drive:
     dt: np.ndarray
     clock: np.ndarray
 
+    @classmethod
+    def of(cls, data: dict[str, np.ndarray]) -> "_Drive":
+        gaps = np.diff(data["sec"], prepend=-np.inf)
+        starts = gaps > STRETCH_GAP_S
+        return cls(data, starts, np.where(starts, 0, gaps), np.where(starts, 1e6, gaps).cumsum())
+
     def follow(self, steps: np.ndarray, step_deviation: np.ndarray, measured: np.ndarray, deviation: float):
         """Add up ``steps`` and correct their slow drift by what was ``measured`` at the fixes, modulo 360."""
         summed, known = steps.cumsum(), ~np.isnan(measured)
@@ -101,60 +110,77 @@ class _Drive:
         steps = (metres_per_second + np.roll(metres_per_second, 1)) / 2 * self.dt / _METRES_PER_DEGREE
         return self.follow(steps, np.hypot(0.3, 0.05 * speed), self.data[name], _POSITION_M)
 
+    def estimates(self) -> dict[str, np.ndarray]:
+        """Position, speed in km/h and heading at every second."""
+        speed = self.speed()
+        heading = self.heading(speed)
+        lat = self.coordinate("lat", speed * np.cos(np.radians(heading)), speed).clip(-90, 90)
+        lon = self.coordinate("lon", speed * np.sin(np.radians(heading)) / np.cos(np.radians(lat)).clip(1e-4), speed)
+        return {"lat": lat, "lon": (lon % 360 + 180) % 360 - 180, "speed": speed * 3.6, "heading": heading % 360 % 360}
 
-def _fuse_block(block: pa.Table) -> pa.Table:
-    """Fuse the seconds of one vehicle and block, and return those that the block owns."""
-    block = block.sort_by("sec")
-    data = {name: block[name].to_numpy() for name in block.column_names if name != "vehicle_id"}
-    gaps = np.diff(data["sec"], prepend=-np.inf)
-    starts = gaps > STRETCH_GAP_S
-    drive = _Drive(data, starts, np.where(starts, 0, gaps), np.where(starts, 1e6, gaps).cumsum())
 
-    speed = drive.speed()
-    heading = drive.heading(speed)
-    lat = drive.coordinate("lat", speed * np.cos(np.radians(heading)), speed).clip(-90, 90)
-    lon = drive.coordinate("lon", speed * np.sin(np.radians(heading)) / np.cos(np.radians(lat)).clip(1e-4), speed)
+def _columns(block: pa.Table) -> dict[str, np.ndarray]:
+    in_order = block.drop_columns("vehicle_id").sort_by("sec")
+    return {name: in_order[name].to_numpy() for name in in_order.column_names}
 
+
+def _fuse_block(block: pa.Table) -> pa.Table:
+    """Fuse the seconds of one vehicle and block, and return those that the block owns."""
+    drive = _Drive.of(data := _columns(block))
     fixed_at = np.where(np.isnan(data["lat"]), np.nan, drive.clock)
     fix_gap = np.abs(drive.clock - [_next_known(fixed_at), _next_known(fixed_at[::-1])[::-1]]).min(axis=0)
+    fused = {"sec": data["sec"], **drive.estimates(), "fix_gap_s": fix_gap.astype(np.int32)}
+    return pa.table({"vehicle_id": block["vehicle_id"], **fused}).filter(data[OWN])
+
+
+def _fuse_trip_block(block: pa.Table) -> pa.Table:
+    """Like :func:`_fuse_block` for the seconds of trips: once with all fixes, and once with those left for the test."""
+    data = _columns(block)
+    tested = _Drive.of(data | {name: data[f"test_{name}"] for name in _FIX}).estimates()
+    # A trip of nothing but jumps has to be placed by those.
+    trip = _Drive.of(data).starts.cumsum()
+    is_placed = np.bincount(trip, ~np.isnan(data["lat"]))[trip] > 0
+    data |= {name: np.where(is_placed, data[name], data[f"point_{name}"]) for name in ("lat", "lon")}
+
+    clock = data["sec"] - data["sec"][0]
+    latest_point = np.fmax.accumulate(np.append(np.nan, clock + data["last_delay"]))[:-1]
     fused = {
-        "vehicle_id": block["vehicle_id"],
         "sec": data["sec"],
-        "lat": lat,
-        "lon": (lon % 360 + 180) % 360 - 180,
-        "speed": speed * 3.6,
-        "heading": heading % 360 % 360,
-        "fix_gap_s": fix_gap.astype(np.int32),
+        **_Drive.of(data).estimates(),
+        "fix_gap_s": np.where(data["first_delay"] == 0, 0, clock - latest_point).round(6),
+        **{f"test_{name}": pa.array(tested[name], mask=~data["is_tested"]) for name in ("lat", "lon")},
     }
-    return pa.table(fused).filter(data[OWN])
+    return pa.table({"vehicle_id": block["vehicle_id"], **fused}).filter(data[OWN] & data["in_trip"])
 
 
 def _mean_angle(degrees: str) -> Column:
     return F.expr(f"degrees(atan2(avg(sin(radians({degrees}))), avg(cos(radians({degrees})))))")
 
 
-def _measurements(gps: DataFrame, can: DataFrame, imu: DataFrame | None) -> DataFrame:
-    """Per vehicle and second, the means of all its trusted fixes and of all its readings, and their mean times."""
-    mean_delay = F.expr("avg(double(extract(SECOND FROM ts)) % 1)")
-    fixes = per_second(
+def _fixes(gps: DataFrame) -> DataFrame:
+    """Per vehicle and second, the means of all its trusted fixes, and their mean time."""
+    return per_second(
         flag_jumps(gps).where("NOT is_jump"),
         lat=F.avg("lat"),
         lon=_mean_angle("lon"),
         gps_speed=F.avg(plausible_speed()),
         heading=_mean_angle("IF(heading BETWEEN 0 AND 360, heading, NULL)"),
-        fix_delay=mean_delay,
+        fix_delay=F.avg(F.expr(_DELAY)),
     )
+
+
+def _motion(can: DataFrame, imu: DataFrame | None) -> DataFrame:
+    """Per vehicle and second, the means of all its readings, and their mean time."""
     readings = of_signals(can, "speed", "yaw_rate", "accel_x", "steering").select(*CAN_COLUMNS)
     if imu is not None:
         sampled = imu.unpivot(["ts", "vehicle_id"], ["yaw_rate", "accel_x"], "signal", "value")
         readings = readings.union(sampled.where(F.abs("value") < _INERTIAL_RANGE))
-    motion = per_second(
+    return per_second(
         readings,
         wheel_speed=F.avg(plausible_value("speed")),
         **{signal: F.avg(finite_value(signal)) for signal in ("yaw_rate", "accel_x", "steering")},
-        reading_delay=mean_delay,
+        reading_delay=F.avg(F.expr(_DELAY)),
     )
-    return fixes.join(motion, SECOND_KEY, "full")
 
 
 def _blocks(seconds: DataFrame, block_s: int) -> DataFrame:
@@ -193,13 +219,63 @@ def fuse(gps: DataFrame, can: DataFrame, imu: DataFrame | None = None, block_s:
     ``fix_gap_s`` is the time to the nearest one. The samples of an add-on inertial unit, ``imu``, count like
     the bus's own. Long drives are fused in overlapping blocks; a task holds one row per second of one block.
     """
-    seconds = as_scratch_table(_measurements(gps, can, imu).withColumn("period", F.floor(F.col("sec") / block_s)))
+    seconds = _fixes(gps).join(_motion(can, imu), SECOND_KEY, "full")
+    seconds = as_scratch_table(seconds.withColumn("period", F.floor(F.col("sec") / block_s)))
     return (
         seconds.join(as_scratch_table(_blocks(seconds, block_s)), ["vehicle_id", "period"])
         .where("sec BETWEEN seen_from AND seen_to")
         .selectExpr(*seconds.columns, BLOCK, f"sec BETWEEN own_from AND own_to AS {OWN}")
         .groupBy(BLOCK, "vehicle_id")
-        .applyInArrow(_fuse_block, _FUSED)
+        .applyInArrow(_fuse_block, f"{_FUSED}, fix_gap_s INT")
         .withColumns({"ts": from_epoch_second("sec"), "source": F.expr("IF(fix_gap_s = 0, 'gnss', 'dead_reckoning')")})
         .select("vehicle_id", "ts", "lat", "lon", "speed", "heading", "source", "fix_gap_s")
     )
+
+
+def _trip_seconds(points: DataFrame, is_withheld: Column) -> DataFrame:
+    """Every second that a trip touches, and whether it begins ``in_trip`` and between points that are not withheld."""
+    remaining = F.when(~is_withheld, F.col("ts"))
+    trips = find_runs(points, ["vehicle_id"], TRIP_GAP_S, {"first": (remaining, F.min), "last": (remaining, F.max)})
+    start, end, ts = epoch_second("start_ts"), epoch_second("end_ts"), from_epoch_second("sec")
+    inside = {"in_trip": ts >= F.col("start_ts"), "is_tested": ts.between(F.col("first"), F.col("last"))}
+    return (
+        trips.withColumn("sec", F.explode(F.sequence(start, end, F.lit(BLOCK_S))))
+        .repartition(points.sparkSession.sparkContext.defaultParallelism, *SECOND_KEY)
+        .withColumn("sec", F.explode(F.sequence("sec", F.least(F.col("sec") + (BLOCK_S - 1), end))))
+        .select(*SECOND_KEY, *(test.eqNullSafe(True).alias(name) for name, test in inside.items()))
+    )
+
+
+def fuse_trips(
+    gps: DataFrame,
+    can: DataFrame,
+    imu: DataFrame | None = None,
+    withheld_s: int = 30,
+    of_every_s: int = 180,
+    block_s: int = 4 * 3600,
+) -> DataFrame:
+    """Like :func:`fuse` for every whole second of every trip, recorded or not, with a test of its own accuracy.
+
+    ``fix_gap_s`` is the time since the latest track point; ``source`` is ``gps`` if that is under a second, else
+    ``bridged``. ``test_lat`` and ``test_lon`` come from fusing again without the fixes of the first ``withheld_s``
+    ``of_every_s`` seconds, so comparing them with those fixes shows how well outages are bridged. They are null
+    before the first and after the last of a trip's remaining points.
+    """
+    is_withheld, delay = F.pmod(epoch_second(), of_every_s) < withheld_s, F.expr(_DELAY)
+    points = as_scratch_table(track(gps))
+    last_point = {f"point_{name}": F.max_by(name, "ts") for name in ("lat", "lon")}
+    seconds = _trip_seconds(points, is_withheld)
+    for measured in (
+        per_second(points, first_delay=F.min(delay), last_delay=F.max(delay), **last_point),
+        _fixes(gps),
+        _fixes(gps.where(~is_withheld)).withColumnsRenamed({name: f"test_{name}" for name in _FIX}),
+        _motion(can, imu),
+    ):
+        seconds = seconds.join(measured, SECOND_KEY, "left")
+    return (
+        overlapping_blocks(seconds, F.col("sec"), _OVERLAP_S, _OVERLAP_S, block_s)
+        .groupBy(BLOCK, "vehicle_id")
+        .applyInArrow(_fuse_trip_block, f"{_FUSED}, fix_gap_s DOUBLE, test_lat DOUBLE, test_lon DOUBLE")
+        .withColumns({"ts": from_epoch_second("sec"), "source": F.expr("IF(fix_gap_s < 1, 'gps', 'bridged')")})
+        .select("vehicle_id", "ts", "lat", "lon", "speed", "heading", "source", "fix_gap_s", "test_lat", "test_lon")
+    )

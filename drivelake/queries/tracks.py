@@ -36,11 +36,11 @@ def kalman_smooth_gps(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuse_imu_gnss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuse GPS with wheel speed, acceleration and yaw rate into a trajectory that goes on through tunnels.
 
-    One row per vehicle and second: position, speed, heading, the ``source`` (gnss or dead_reckoning), and
-    ``fix_gap_s``, the time to the nearest trusted fix, however long the outage. ``imu_log`` is used where the
-    data set has it. A drive without any fix cannot be placed and gives no rows.
+    One row per vehicle and whole second of a trip: position, speed, heading, the ``source`` (gps or bridged) and
+    ``fix_gap_s``, the time since the latest track point. ``test_lat`` and ``test_lon`` are the position when the first
+    30 seconds of every three minutes are treated as an outage. ``imu_log`` is used where the data set has it.
     """
-    return fusion.fuse(*read_logs(spark, data_dir), read_optional_table(spark, data_dir, "imu_log"))
+    return fusion.fuse_trips(*read_logs(spark, data_dir), read_optional_table(spark, data_dir, "imu_log"))
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
