@@ -55,7 +55,10 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
 
 
 def format_conversations(
-    messages: DataFrame, branches: int = 1, trained_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame,
+    branches: int = 1,
+    trained_roles: Sequence[str] = ("assistant",),
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """One row for each of the best ``branches`` of every conversation, chosen by :func:`best_branches`.
 
@@ -63,20 +66,21 @@ def format_conversations(
     code points, from 0 and without ``stop``, of what the ``trained_roles`` say. A null role or text is written
     as empty, and an empty text has an empty span. A branch is one value, so it must fit in a task.
     """
-    branch = ["conv_id", "branch", "score"]
+    branch = ["conv_id", "branch"]
     written = F.concat(F.lit(TURN_START), _escape("role", _ESCAPED_IN_ROLES), F.lit(ROLE_END), "said", F.lit(TURN_END))
     stop = (F.sum(F.length("written")).over(Window.partitionBy(*branch).orderBy("turn")) - len(TURN_END)).cast("int")
     span = F.struct((F.col("stop") - F.length("said")).alias("start"), "stop")
     return (
-        best_branches(messages, branches)
+        best_branches(messages, branches, texts)
         .withColumn("said", _escape("text", _ESCAPED_IN_TEXTS))
         .withColumn("written", written)
         .withColumn("stop", stop)
         .withColumn("span", F.when(F.col("role").isin(list(trained_roles)), span))
         .groupBy(*branch)
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "written", "span"))).alias("turns"))
+        .agg(F.max("score").alias("score"), F.expr("sort_array(collect_list(struct(turn, written, span))) AS turns"))
         .select(
             *branch,
+            "score",
             F.size("turns").cast("long").alias("n_turns"),
             F.concat_ws("", "turns.written").alias("formatted"),
             F.array_compact("turns.span").alias("loss_spans"),

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivelake.llm.bpe import Vocabulary
+from drivelake.llm.chat import format_conversations, masked_texts, parse_turns
 from drivelake.llm.decontamination import find_contamination
+from drivelake.llm.documents import once
 from drivelake.llm.line_dedup import dedup_lines
 from drivelake.llm.near_dedup import near_duplicate_classes
 from drivelake.llm.prefix_trie import PrefixTrie, build_prefix_trie, ending_digests
 from drivelake.llm.quality_model import fit_quality_models, grade_documents
 from drivelake.llm.quality_rules import judge_quality
+from drivelake.llm.reply_trees import chain_turns
 from drivelake.llm.spelling import group_spellings, word_occurrences
 from drivelake.llm.substring_dedup import dedup_substrings
 from drivelake.llm.tables import read_table
@@ -106,6 +109,24 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "is_duplicate")
 
 
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations, and take digests of the turns and the loss mask as read back from the formatted text."""
+    (messages, texts), formatted = chain_turns(turns), F.col("formatted")
+    read_back = once(turns=parse_turns(formatted), loss=F.concat_ws("", masked_texts(formatted, F.col("loss_spans"))))
+    return (
+        format_conversations(messages, texts=texts)
+        .select("conv_id", F.length(formatted).cast("long").alias("formatted_chars"), read_back)
+        .selectExpr(
+            "conv_id",
+            "bigint(size(turns)) AS n_turns",
+            r"sha2(concat_ws('', transform(turns, t -> t.role || '\n' || t.text || '\n')), 256) AS turns_sha256",
+            "bigint(length(loss)) AS loss_chars",
+            "sha2(loss, 256) AS loss_sha256",
+            "formatted_chars",
+        )
+    )
+
+
 def trie_report(trie: PrefixTrie) -> DataFrame:
     """A trie's nodes, each with a digest of the ids of the conversations that end there."""
     counts = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]

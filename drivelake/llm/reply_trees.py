@@ -2,27 +2,51 @@
 
 Self-joins double each message's reach towards its root, summing depth and score on the way, so a thread
 of n replies takes log n rounds. Leaves are then ranked, and only the chosen ones are expanded into their
-paths, by the jumps that the rounds left behind. No row ever holds a whole path.
+paths, by the jumps that the rounds left behind. No row ever holds a whole path, and all this runs on ids and
+scores. The texts travel once, to the task that puts their conversation together.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelake.llm.joins import KeySummary
+from drivelake.operators.lookup import Lookup
 from drivelake.session import as_scratch_table, with_measures
 
+# A conversation with more rows than this sheds the texts that are on no chosen branch before it meets in one task.
+MAX_WHOLE_TREE_ROWS = 256
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``node``, a conversation and message id: the one with the greatest score, parent, role and text."""
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(None)), F.lit(0.0))
-    return (
-        messages.where("message_id IS NOT NULL")
-        .groupBy(F.struct("conv_id", F.col("message_id").alias("id")).alias("node"))
-        .agg(F.max(F.struct(score.alias("score"), "parent_id", "role", "text")).alias("message"))
-        .select("node", "message.*")
+
+def _node() -> Column:
+    return F.struct("conv_id", F.col("message_id").alias("id")).alias("node")
+
+
+def _score() -> Column:
+    return F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(None)), F.lit(0.0)).alias("score")
+
+
+def chain_turns(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``messages`` and ``texts`` for :func:`best_branches`.
+
+    Each row replies to the one before it: by turn, then by role and text, nulls last. Repeated rows all count.
+    A message's id follows from its turn, so only the texts of tied turns are shuffled to find it.
+    """
+    slots = as_scratch_table(turns.groupBy("conv_id", "turn").count())
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"))
+    message = ("conv_id", "xxhash64(turn, bigint(tie)) AS message_id", "1D AS score")
+    messages = (
+        slots.withColumn("previous", F.lag(F.xxhash64("turn", "count")).over(in_order))
+        .withColumn("tie", F.expr("explode(sequence(1L, count))"))
+        .selectExpr(*message, "IF(tie > 1, xxhash64(turn, tie - 1), previous) AS parent_id")
     )
+    slot = F.xxhash64("conv_id", "turn").alias("slot")
+    tied = Lookup(slots.where("count > 1").select(slot), ["slot"])
+    rows = turns.select("conv_id", "turn", "role", "text", slot)
+    tie = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy(*map(F.asc_nulls_last, ("role", "text"))))
+    texts = tied.join(rows, "anti").withColumn("tie", F.lit(1)).union(tied.join(rows, "semi").withColumn("tie", tie))
+    return messages, texts.selectExpr(*message, "role", "text")
 
 
 def _joined_to_target(pointing: DataFrame, targets: DataFrame, spread_by: str) -> DataFrame:
@@ -55,19 +79,41 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
         )
 
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
+def _with_texts(path: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``role`` and ``text`` to the chosen nodes, and leave them partitioned by conversation."""
+    tree, version = F.xxhash64("conv_id").alias("tree"), F.struct(_score(), "role", "text").alias("said")
+    said, greatest = texts.where("message_id IS NOT NULL").select(tree, _node(), version), F.max("said").alias("said")
+    large = Lookup(said.groupBy("tree").count().where(F.col("count") > MAX_WHOLE_TREE_ROWS), ["tree"])
+    thinned = large.join(said, "semi").groupBy("node").agg(greatest)
+    thinned = thinned.join(large.join(path.select(F.xxhash64("node.conv_id").alias("tree"), "node")), "node", "semi")
+    places = path.selectExpr("node", "struct(branch, score, turn) AS place")
+    return (
+        thinned.union(large.join(said, "anti").drop("tree"))
+        .unionByName(places, allowMissingColumns=True)
+        .select("node.*", "said", "place")
+        .repartition("conv_id")
+        .withColumn("said", F.max("said").over(Window.partitionBy("conv_id", "id")))
+        .where("place IS NOT NULL")
+        .select("conv_id", "place.*", "said.role", "said.text")
+    )
+
+
+def best_branches(messages: DataFrame, branches: int = 1, texts: DataFrame | None = None) -> DataFrame:
     """The turns of each conversation's best branches: ``conv_id``, ``branch``, ``score``, ``turn``, ``role``, ``text``.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other columns
     are ignored. A branch runs from a root to a leaf and scores the mean of its messages. Branches count from
-    1 in falling score; ties go to the longer, then to the smaller leaf id. Turns count from 0.
+    1 in falling score; ties go to the longer, then to the smaller leaf id. Turns count from 0. The roles and
+    texts may also come apart, in ``texts``, which then has all these columns but ``parent_id``.
 
     A null or NaN score is 0, and a null conversation id is an id like any other. A message whose parent
-    is null or missing is a root. Repeated ids are one message. Messages without an id, and those whose
-    parents lead in a circle, are on no branch. An empty table gives no rows.
+    is null or missing is a root. Repeated ids are one message: of those with the greatest score, it has the
+    greatest parent and the greatest role and text. Messages without an id, and those whose parents lead in a
+    circle, are on no branch. An empty table gives no rows.
     """
-    nodes = as_scratch_table(_distinct_messages(messages))
-    rounds = _climb(nodes)
+    link = F.max(F.struct(_score(), "parent_id")).alias("link")
+    nodes = messages.where("message_id IS NOT NULL").groupBy(_node()).agg(link).select("node", "link.*")
+    rounds = _climb(as_scratch_table(nodes))
     rooted = reduce(DataFrame.union, [reach.where("above IS NULL") for reach in rounds])
     ranking = Window.partitionBy("node.conv_id").orderBy(F.desc("score"), F.desc("turns"), "node.id")
     path = (
@@ -82,5 +128,4 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         jumps = reach.where("above IS NOT NULL").select("node", "above", "turns")
         both = "inline(array(struct(node, turn), struct(above AS node, turn - turns AS turn)))"
         path = path.join(jumps, "node", "left").selectExpr("branch", "score", both).where("node IS NOT NULL")
-    turns = path.join(nodes.select("node", "role", "text"), "node")
-    return turns.select("node.conv_id", "branch", "score", "turn", "role", "text")
+    return _with_texts(as_scratch_table(path), messages if texts is None else texts)
