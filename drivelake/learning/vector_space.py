@@ -9,7 +9,7 @@ from drivelake.functions.vectors import is_usable
 from drivelake.operators.kmeans import fit_clusters, renumber_clusters
 from drivelake.operators.matrices import sum_over_batches, to_matrix, unit_rows
 from drivelake.schemas import VECTOR_SIZE
-from drivelake.session import checkpointed
+from drivelake.session import as_scratch_table, checkpointed
 
 
 def cluster_vectors(index: DataFrame, k: int = 8) -> DataFrame:
@@ -17,7 +17,8 @@ def cluster_vectors(index: DataFrame, k: int = 8) -> DataFrame:
 
     Clusters are numbered by their least ``chunk_id``.
     """
-    vectors = index.where(is_usable()).select("chunk_id", "vector")
+    # The fit takes a dozen passes, and checking a vector costs more than reading it.
+    vectors = as_scratch_table(index.where(is_usable()).select("chunk_id", "vector"))
     assigned = checkpointed(fit_clusters(vectors, "vector", k, unit_rows).assign(vectors).drop("vector"))
     clusters = assigned.groupBy("cluster").agg(
         F.min("chunk_id").alias("order"), F.min_by("chunk_id", F.struct("distance", "chunk_id")).alias("typical")
