@@ -86,7 +86,8 @@ class Store:
         """Make the tables known to ``spark.table`` and ``spark.sql`` by their :func:`sql_name`.
 
         A name shows exactly the live rows, and follows the changes that are made through this object. After
-        another program has written, attach again. A folder without tables raises ``LookupError``.
+        another program has written, attach again. ``<name>_partitioned`` also has the partition columns, such as
+        ``log_date``, and a filter on those lists no other folder. A folder without tables raises ``LookupError``.
         """
         if not (names := self.table_names()):
             raise LookupError(f"There is no store at {self.root}")
@@ -96,9 +97,13 @@ class Store:
 
     def _update_views(self, changed: str) -> None:
         for name in (changed, *(name for name, leader in LEADERS.items() if leader == changed)):
-            if self._is_attached(name) and self[name].exists():
-                columns = StructType.fromDDL(DECLARED_TABLES[name]).names if name in DECLARED_TABLES else ["*"]
-                self[name].read().select(columns).createOrReplaceTempView(sql_name(name))
+            if self._is_attached(name) and (table := self[name]).exists():
+                rows, partitions = table.scan().drop("write"), table.layout.derived
+                if name in DECLARED_TABLES:
+                    rows = rows.select(*StructType.fromDDL(DECLARED_TABLES[name]).names, *partitions)
+                rows.drop(*partitions).createOrReplaceTempView(sql_name(name))
+                if partitions:
+                    rows.createOrReplaceTempView(f"{sql_name(name)}_partitioned")
 
     def table_names(self, inside: str = "") -> list[str]:
         """The names of all tables that have been written."""

@@ -115,7 +115,7 @@ def test_a_fleet_too_large_to_broadcast_gives_the_same_chunks(spark, awkward_dir
 
 def test_stored_chunks_are_in_time_order_and_a_rebuild_leaves_none_behind(spark, store):
     assert indexing.build_chunks(store, *logs(spark, map(fix, range(180, -1, -1)), [reading(0, "yaw_rate")])) == 3
-    (file,) = Path(store["chunks/rows"].path).glob("*/*.parquet")
+    (file,) = Path(store["chunks/rows"].path).glob("*/bucket=*/*.parquet")
     assert pq.ParquetFile(file).read()["sec"].to_pylist() == list(range(START_SEC, START_SEC + 180))
     result = tuples(store["chunks/summaries"].read().selectExpr("inline(signals)"), "signal", "max")
     assert result == [("yaw_rate", 1.0)]
