@@ -115,7 +115,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                 name = f"{inner}/{entry.base_name}"
                 if entry.is_file:
                     files.append({"source": address + quote(name, "/="), "inner": name, "size": entry.size})
-                else:
+                elif entry.type == pyarrow.fs.FileType.Directory:
                     known.append(name)
             yield pa.RecordBatch.from_pylist(files, schema)
         yield pa.RecordBatch.from_pylist([{"inner": inner} for inner in known[most:]], schema)

@@ -100,7 +100,8 @@ class Store:
             if self._is_attached(name) and (table := self[name]).exists():
                 rows, partitions = table.scan().drop("write"), table.layout.derived
                 if name in DECLARED_TABLES:
-                    rows = rows.select(*StructType.fromDDL(DECLARED_TABLES[name]).names, *partitions)
+                    declared = StructType.fromDDL(DECLARED_TABLES[name]).names
+                    rows = rows.select(*(column for column in declared if column in rows.columns), *partitions)
                 rows.drop(*partitions).createOrReplaceTempView(sql_name(name))
                 if partitions:
                     rows.createOrReplaceTempView(f"{sql_name(name)}_partitioned")
