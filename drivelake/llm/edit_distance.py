@@ -19,7 +19,7 @@ def _either(*words: Column) -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), words)
 
 
-def _shared_prefix(a: Column, b: Column) -> Column:
+def shared_prefix(a: Column, b: Column) -> Column:
     """The length of the common prefix, found by halving steps."""
     most = F.least(F.length(a), F.length(b))
 
@@ -34,7 +34,7 @@ def _shared_prefix(a: Column, b: Column) -> Column:
 def _trimmed_and_turned(pair: Column) -> Column:
     """Both strings without their common prefix, reversed. Neither step changes their distance."""
     return let(
-        _shared_prefix(pair[0], pair[1]),
+        shared_prefix(pair[0], pair[1]),
         lambda shared: F.transform(pair, lambda text: F.reverse(F.substr(text, shared + 1))),
     )
 

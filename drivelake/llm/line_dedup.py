@@ -1,9 +1,7 @@
 """Removing lines that repeat an earlier line, exactly or within a few edits. Only DataFrame functions run.
 
-Near repeats are found by a segment-partition join (Li, Deng, Wang and Feng, VLDB 2011). A line is split
-into ``max_edits + 1`` segments, so any line within that many edits holds one of them untouched and
-almost in place. Segments are indexed by length class and number, and each line probes the index with
-the few substrings that could be such a segment.
+Near repeats are found by a segment-partition join, whose keys :mod:`drivelake.llm.segments` describes, and
+verified by a banded bit-parallel edit distance.
 
 Only digests and keys are shuffled for all lines. The text of a line is fetched once, and only if it
 shares a key with a different line.
@@ -15,64 +13,30 @@ from pyspark.sql import functions as F
 from drivelake.llm.documents import digest, document_key, let, once, whole_text, with_findings
 from drivelake.llm.edit_distance import MAX_LIMIT, edit_distance
 from drivelake.llm.joins import KeySummary, narrowed
+from drivelake.llm.segments import parted_entries, segment_keys, with_length_classes
 from drivelake.session import as_scratch_table
 
 # The lines indexed under one key are dealt into tiles of about this many.
 TILE_LINES = 64
+_FIRST_WAVE = range(4)
 _WAVE_GROWTH = 8
-_WIDTH_BITS = 4
 
 
 def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
-def _segment_width(length: str, max_edits: int) -> Column:
-    """The segment width, which names a length class: rounded so that close lengths mostly share one."""
-    even = f"greatest(({length}) div {max_edits + 1}, 1)"
-    spare_bits = f"greatest(int(log2({even})) - {_WIDTH_BITS - 1}, 0)"
-    return F.expr(f"int(shiftleft(shiftright({even}, {spare_bits}), {spare_bits}))")
-
-
-def _keys(width: str, max_edits: int, shifted: tuple[bool, ...]) -> str:
-    """The index keys of a line's substrings in one length class, in place or shifted.
-
-    The first half of the segments is measured from the line's start and the rest from its end; spare
-    characters extend the middle segment but not its key. Some untouched segment always has no more edits
-    on either side than it has segments there, which bounds the shifts.
-    """
-    keys = []
-    for number in range(max_edits + 1):
-        after = max_edits - number
-        start = f"{number} * {width}" if number <= after else f"length - {after + 1} * {width}"
-        for shift in range(-min(number, after), min(number, after) + 1):
-            if (shift != 0) in shifted:
-                keys.append(f"xxhash64({width}, {number}, substring(line, {start} + {shift + 1}, {width}))")
-    return f"CAST(array({', '.join(keys)}) AS ARRAY<BIGINT>)"
-
-
 def _occurrences(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Every line that is not blank: its ``place``, ``digest`` and ``keys``, of which the first are its segments."""
-    probes = [_keys("width", max_edits, (False,)), _keys("width", max_edits, (True,))]
-    for other in ("narrower", "wider"):
-        probes.append(f"IF({other} = width, array(), {_keys(other, max_edits, (False, True))})")
-    return (
+    lines = (
         docs.select(once(doc=document_key(), lines=_lines()))
         .select("doc", F.posexplode("lines").alias("line_no", "line"))
         .where((F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S"))
-        .withColumn("length", F.length("line"))
-        .withColumns(
-            {
-                "width": _segment_width("length", max_edits),
-                "narrower": _segment_width(f"length - {max_edits}", max_edits),
-                "wider": _segment_width(f"length + {max_edits}", max_edits),
-            }
-        )
-        .select(
-            F.struct("doc.rank", "doc.version", "line_no").alias("place"),
-            digest(F.col("line")).alias("digest"),
-            F.expr(f"IF(length >= {min_chars}, concat({', '.join(probes)}), array())").alias("keys"),
-        )
+    )
+    return with_length_classes(lines, max_edits).select(
+        F.struct("doc.rank", "doc.version", "line_no").alias("place"),
+        digest(F.col("line")).alias("digest"),
+        F.when(F.col("length") >= min_chars, segment_keys(max_edits)).alias("keys"),
     )
 
 
@@ -85,15 +49,12 @@ def _contested_entries(occurrences: DataFrame, max_edits: int) -> DataFrame:
     entries = occurrences.select("digest", F.posexplode("keys").alias("number", "key"))
     entries = entries.select("key", "digest", (F.col("number") <= max_edits).alias("indexed"))
     line = F.xxhash64("digest")
-    contested = (
-        entries.groupBy("key")
-        .agg(F.count("*").alias("entries"), ((F.min(line) != F.max(line)) & F.max("indexed")).alias("contested"))
-        .where("contested")
-        .drop("contested")
+    keys = entries.groupBy("key").agg(
+        F.count("*").alias("entries"), ((F.min(line) != F.max(line)) & F.max("indexed")).alias("contested")
     )
-    met = KeySummary(contested, "key", "entries")
+    met = KeySummary(keys.where("contested").drop("contested"), "key", "entries")
     distinct = narrowed(entries, F.col("key"), met.table.select("key")).distinct()
-    return as_scratch_table(met.join(distinct, spread_by="digest"))
+    return as_scratch_table(met.join(distinct, spread_by="digest").drop("entries"))
 
 
 def _texts_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -108,14 +69,8 @@ def _texts_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return holders.join(by_document, "doc").select(F.inline(let(_lines(), fetch)))
 
 
-def _letter_profiles(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Summaries of each line's letters, which a few edits cannot change much.
-
-    An edit changes at most two bits of ``parity``, four of ``pair_parity`` and two ``tallies``. There is a tally
-    for each of ``2 * max_edits + 1`` shares of the alphabet, so lines within reach agree in at least one.
-    """
-    shares = 2 * max_edits + 1
-    tallies = [F.expr(f"sum(IF(code % {shares} = {share}, hash(code), 0))") for share in range(shares)]
+def _letter_profiles(texts: DataFrame) -> DataFrame:
+    """Summaries of each line's letters. An edit changes at most two bits of ``parity`` and four of ``pair_parity``."""
     profiles = (
         texts.select("digest", once(letters=F.split("line", "")))
         .select("digest", "letters", F.posexplode("letters").alias("at", "letter"))
@@ -125,26 +80,22 @@ def _letter_profiles(texts: DataFrame, max_edits: int) -> DataFrame:
             F.count("*").alias("length"),
             F.expr("bit_xor(shiftleft(1L, code % 61))").alias("parity"),
             F.expr("bit_xor(shiftleft(1L, hash(previous, code) & 63))").alias("pair_parity"),
-            F.array(*tallies).alias("tallies"),
         )
     )
     return profiles.join(texts.select("digest", "place"), "digest")
 
 
 def _tiled(entries: DataFrame, profiles: DataFrame) -> tuple[DataFrame, int]:
-    """Split crowded keys by tally, and say in how many ``tiles`` each key's indexed lines lie.
+    """Give stored entries their profiles, and say in how many ``tiles`` each key's indexed lines lie.
 
-    Lines that only share boilerplate part ways here. Also returns a bound on the tiles of any key.
+    Also returns the most tiles of any key.
     """
-    by_tally = F.transform("tallies", lambda tally, share: F.xxhash64("key", share, tally))
-    keys = F.when(F.col("entries") > TILE_LINES, by_tally).otherwise(F.array("key"))
-    columns = ["digest", "indexed", "place", "length", "parity", "pair_parity"]
-    refined = as_scratch_table(entries.join(profiles, "digest").select(F.explode(keys).alias("key"), *columns))
-    sizes = refined.groupBy("key").agg(
+    sizes = entries.groupBy("key").agg(
         F.count("*").alias("entries"), F.ceil(F.count_if("indexed") / TILE_LINES).alias("tiles")
     )
-    met = KeySummary(sizes.where("entries > 1 AND tiles > 0"), "key", "entries")
-    return as_scratch_table(met.join(refined, spread_by="digest").drop("entries")), -(-met.largest // TILE_LINES)
+    met = KeySummary(sizes.where("entries > 1 AND tiles > 0"), "key", "entries", tiles=F.max("tiles"))
+    index = met.join(entries, spread_by="digest").drop("entries").join(profiles, "digest")
+    return as_scratch_table(index), met.measured["tiles"] or 0
 
 
 def _matches(probes: DataFrame, index: DataFrame, tiles: range, texts: DataFrame, max_edits: int) -> DataFrame:
@@ -175,15 +126,23 @@ def _matches(probes: DataFrame, index: DataFrame, tiles: range, texts: DataFrame
 def _near_repeats(docs: DataFrame, occurrences: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """The digests of the distinct lines that have an earlier, different line within reach.
 
-    Tiles are probed in waves of growing size, and a line that has found its match probes no further. So a
-    family of similar lines is settled after a few tiles, while a line without a match sees them all.
+    Every line first probes a few tiles of its keys. That is all there is to most keys, and it settles nearly every
+    line of a family of similar ones. The lines of larger keys are then parted under finer keys, which only those
+    without a match probe. Keys that cannot be parted are probed in waves of growing size, to their last tile.
     """
     entries = _contested_entries(occurrences, max_edits)
     suspects = entries.select("digest")
     wanted = narrowed(lines, F.col("digest"), suspects).join(suspects, "digest", "semi")
     texts = as_scratch_table(_texts_at(docs, as_scratch_table(wanted.selectExpr("digest", "first AS place"))))
-    index, most_tiles = _tiled(entries, _letter_profiles(texts, max_edits))
-    found, wave = suspects.limit(0), range(_WAVE_GROWTH // 2)
+    index, most_tiles = _tiled(entries, _letter_profiles(texts))
+    found = as_scratch_table(_matches(index, index, _FIRST_WAVE, texts, max_edits))
+    if most_tiles <= _FIRST_WAVE.stop:
+        return found
+    crowd = as_scratch_table(index.where(F.col("tiles") > _FIRST_WAVE.stop).drop("key", "indexed", "tiles").distinct())
+    members = texts.join(crowd, "digest", "semi").join(found.withColumn("settled", F.lit(True)), "digest", "left")
+    members = as_scratch_table(members.selectExpr("digest", "line", "settled IS NULL AS probing"))
+    finer = as_scratch_table(parted_entries(members, max_edits, TILE_LINES * len(_FIRST_WAVE)))
+    (index, most_tiles), wave = _tiled(finer, crowd), _FIRST_WAVE
     while wave.start < most_tiles:
         matched = _matches(index.join(found, "digest", "anti"), index, wave, texts, max_edits)
         found, wave = found.union(as_scratch_table(matched)), range(wave.stop, wave.stop * _WAVE_GROWTH)

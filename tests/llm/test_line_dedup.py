@@ -1,5 +1,6 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from drivelake.llm import joins, line_dedup
 from drivelake.llm.edit_distance import edit_distance
 from drivelake.llm.line_dedup import dedup_lines
+from drivelake.llm.segments import parted_entries
 from tests.llm.corpora import collect_checking_clashes, levenshtein, prose, table, with_clashes
 
 
@@ -66,6 +68,36 @@ def test_the_removed_lines_are_those_that_brute_force_removes(spark, monkeypatch
     assert sum(near for *_, near in found) > 30
 
 
+def parted(spark, lines, max_edits, pairs_per_entry, probing=lambda number: True):
+    rows = [(number, line, probing(number)) for number, line in enumerate(lines)]
+    return parted_entries(table(spark, rows, "digest INT, line STRING, probing BOOLEAN"), max_edits, pairs_per_entry)
+
+
+@pytest.mark.parametrize("max_edits", [1, 2, 3])
+def test_parting_a_crowd_loses_no_pair(spark, max_edits):
+    chance = random.Random(max_edits)
+    stems = ["aaaaaaaaaaaa", "ababababab", "id 17 paid 42", "x😀"]
+    lines = sorted({edited(chance, chance.choice(stems), chance.randint(0, 3), "ab1😀") for _ in range(260)})
+    keys, segments = defaultdict(set), defaultdict(set)
+    for key, number, indexed in parted(spark, lines, max_edits, 6, lambda number: number % 5 > 0).collect():
+        keys[number].add(key)
+        segments[number] |= {key} if indexed else set()
+    pairs = permutations(range(len(lines)), 2)
+    near = [(a, b) for a, b in pairs if a % 5 and levenshtein(lines[a], lines[b]) <= max_edits]
+    assert len(near) > 200 and not [(lines[a], lines[b]) for a, b in near if keys[a].isdisjoint(segments[b])]
+
+
+@pytest.mark.parametrize("template", ["{text} {0}", "{0} {text} {1}", "{text} {0} {text}"])
+def test_the_candidates_of_templated_lines_grow_with_the_lines(spark, template):
+    def candidates(count: int) -> int:
+        chance, text = random.Random(count), prose(7, 12)
+        lines = [template.format(*chance.sample(range(10**11, 10**12), 2), text=text) for _ in range(count)]
+        sizes = parted(spark, lines, 2, 16).groupBy("key").agg((F.count("*") * F.count_if("indexed")).alias("pairs"))
+        return sizes.agg(F.sum("pairs")).first()[0] or 0
+
+    assert candidates(8000) < 8000 * 16
+
+
 def test_edits_at_both_ends_of_a_very_long_line_are_counted(spark):
     line = prose(1, 20_000)
     rows = [(1, line), (2, f"X{line[1:-1]}Y"), (3, f"Z{line[1:50_000]}Z{line[50_000:-1]}Z")]
