@@ -3,7 +3,8 @@
 A group is dealt into blocks of bounded size, and each block also gets the group's most central member,
 its *pivot*. A task finds the components of a block. In a family of copies that is all: every member
 reaches the pivot. Only the members that do not are then compared with the other blocks, a pair of
-blocks at a time, so no link is lost.
+blocks at a time, so no link is lost. That work grows with the square of a *crowd*, a group with many
+blocks of such strays, so the caller may give a better way to link those.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +23,9 @@ from drivelake.session import as_scratch_table, with_measures
 BLOCK_MEMBERS = 512
 BLOCK_BYTES = 2 << 20
 
+# A group is a crowd if its strays fill more blocks than this.
+MAX_STRAY_BLOCKS = 4
+
 _ROWS_AT_ONCE = 512
 
 # Given the payloads of a block, makes a function that says which of some members are similar to one.
@@ -82,11 +86,15 @@ def _compare_in_tiles(rows: DataFrame, matcher: Matcher) -> DataFrame:
     )
 
 
-def _links_across_blocks(members: DataFrame, matcher: Matcher) -> DataFrame:
-    """Compare the members that have not reached their pivot with all members of their group."""
-    strays = members.where("NOT settled")
+def _stray_sizes(members: DataFrame) -> DataFrame:
+    """The ``members``, ``blocks`` and ``stray_blocks`` of each group that has strays."""
+    strays = members.where("NOT settled").groupBy("group").agg(_block_count().alias("stray_blocks"))
     sizes = members.groupBy("group").agg(F.count("*").alias("members"), _block_count().alias("blocks"))
-    sizes = sizes.join(strays.groupBy("group").agg(_block_count().alias("stray_blocks")), "group")
+    return sizes.join(strays, "group")
+
+
+def _links_across_blocks(members: DataFrame, sizes: DataFrame, matcher: Matcher) -> DataFrame:
+    """In the groups that ``sizes`` lists, compare the members that have not reached their pivot with all others."""
     sized = KeySummary(sizes, "group", "members").join(members, spread_by="node")
     probing = sized.where("NOT settled").withColumns({"row": _dealt("stray_blocks"), "probing": F.lit(True)})
     probed = sized.withColumns({"column": _dealt("blocks"), "probing": F.lit(False)})
@@ -98,12 +106,46 @@ def _links_across_blocks(members: DataFrame, matcher: Matcher) -> DataFrame:
     return _compare_in_tiles(tiled, matcher).where("label != merged").select("label", "merged")
 
 
-def link_similar(members: DataFrame, matcher: Matcher) -> tuple[DataFrame, DataFrame | None]:
+def links_to_pivots(crowds: DataFrame) -> DataFrame:
+    """Link crowds whole, without comparing. That suits a search for candidates, which an exact step follows."""
+    return crowds.where("NOT settled").select("label", "pivot")
+
+
+def links_within_circles(crowds: DataFrame, circles: DataFrame, matcher: Matcher) -> DataFrame:
+    """Link crowds by comparing only members that share a circle, as every similar pair must.
+
+    ``circles`` has ``group``, ``circle``, ``node`` and ``centrality``. Circles may overlap so much that they
+    would copy more payloads than comparing all blocks does; such a crowd is compared block by block after all.
+    """
+    placed = circles.join(crowds.select("group", "node", "label", "settled"), ["group", "node"])
+    placed = as_scratch_table(placed)
+    divided = placed.groupBy("group", "circle").agg(
+        F.count("*").alias("members"),
+        F.ceil(F.count_if(~F.col("settled")) / BLOCK_MEMBERS).alias("stray_blocks"),
+        (F.min("label") != F.max("label")).alias("divided"),
+    )
+    divided, copies = as_scratch_table(divided.where("divided")), F.expr("double(members) * stray_blocks")
+    costs = divided.groupBy("group").agg(F.sum(copies).alias("in_circles"))
+    tangled = as_scratch_table(_stray_sizes(crowds).join(costs, "group").where(F.col("in_circles") > copies))
+    chosen = KeySummary(divided.join(tangled, "group", "anti").select("circle", "members"), "circle", "members")
+    members = chosen.join(placed, spread_by="node").join(crowds.select("group", "node", "payload"), ["group", "node"])
+    members = as_scratch_table(members.selectExpr("circle AS group", "node", "centrality", "payload"))
+    labels, more = link_similar(members, matcher)
+    links = labels.union(_links_across_blocks(crowds, tangled, matcher))
+    return links if more is None else links.union(more)
+
+
+def link_similar(
+    members: DataFrame, matcher: Matcher, link_crowds: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Connect, in each group, exactly the members that a chain of similar pairs connects.
 
     ``members`` is a stored table of ``group`` (a long), ``node`` and ``payload`` (binary) and ``centrality``,
     a guess at how many members a node resembles. Returns the ``label``, itself a node, of each ``node``
     that took another's, and the pairs of labels that belong together, or None if there are none to find.
+
+    ``link_crowds`` gets the members of all crowds, each with its ``label`` so far, its ``pivot`` and whether
+    it is ``settled`` there. It returns the pairs of nodes to connect, which then decide for those groups.
     """
     pivot = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
     sizes = members.groupBy("group").agg(F.count("*").alias("members"), _block_count().alias("blocks"), pivot)
@@ -122,7 +164,15 @@ def link_similar(members: DataFrame, matcher: Matcher) -> tuple[DataFrame, DataF
     labels = labelled.where("node != merged").selectExpr("node", "merged AS label")
     if large is None:
         return labels, None
-    outcomes = large.select(*members.columns).join(labelled.distinct(), ["group", "node"], "left")
+    outcomes = large.select(*members.columns, "pivot").join(labelled.distinct(), ["group", "node"], "left")
     outcomes = outcomes.withColumns({"label": F.coalesce("merged", "node"), "settled": F.expr("settled <=> true")})
     outcomes, measured = with_measures(as_scratch_table, outcomes.drop("merged"), strays=F.count_if(~F.col("settled")))
-    return labels, _links_across_blocks(outcomes, matcher) if measured["strays"] else None
+    if not measured["strays"]:
+        return labels, None
+    is_crowd = F.col("stray_blocks") > MAX_STRAY_BLOCKS
+    sizes, measured = with_measures(as_scratch_table, _stray_sizes(outcomes), crowds=F.count_if(is_crowd))
+    if link_crowds is None or not measured["crowds"]:
+        return labels, _links_across_blocks(outcomes, sizes, matcher)
+    crowds = KeySummary(sizes.where(is_crowd), "group", "members").pick(outcomes, spread_by="node")
+    crowd_links = link_crowds(as_scratch_table(crowds.select(outcomes.columns)))
+    return labels, _links_across_blocks(outcomes, sizes.where(~is_crowd), matcher).union(crowd_links)

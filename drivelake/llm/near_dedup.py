@@ -4,24 +4,27 @@
 2. Nodes that share a band of their sketches and agree in most other registers form *families*.
 3. Each family's texts are fetched once, and the exact similarity splits it into classes.
 
-Neither step 2 nor step 3 makes a row per pair; see :mod:`drivelake.llm.linking`.
+Neither step 2 nor step 3 makes a row per pair; see :mod:`drivelake.llm.linking`. A band that holds a crowd
+of near misses becomes one family, and step 3 parts that by :mod:`drivelake.llm.rare_shingles`.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.llm.buffers import in_slices
+from drivelake.llm.buffers import as_struct, in_slices, offsets_of
 from drivelake.llm.documents import digest, document_key, document_rank, spare_name, whole_text, with_findings
 from drivelake.llm.graph import components
 from drivelake.llm.joins import KeySummary, narrowed
-from drivelake.llm.linking import link_similar
+from drivelake.llm.linking import link_similar, links_to_pivots, links_within_circles
 from drivelake.llm.probminhash import ExactSimilarity, sketches, weighted_shingles
+from drivelake.llm.rare_shingles import circles
 from drivelake.session import as_scratch_table, with_measures
 
 # Sketches rule a pair out only if they put it this many standard errors below the threshold.
@@ -50,6 +53,13 @@ class Likeness:
         rows = sketches(weighted_shingles(texts, self.shingle_words), self.registers)
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
+    def shingle_shares(self, texts: pa.Array) -> pa.Array:
+        """For each text, a list of its shingles with their shares of its weight."""
+        hashes, weights, sizes = weighted_shingles(texts, self.shingle_words)
+        offsets = offsets_of(sizes)
+        shares = weights / np.repeat(np.add.reduceat(weights, offsets[:-1]), sizes)
+        return pa.ListArray.from_arrays(offsets, as_struct(shingle=hashes.view(np.int64), share=shares))
+
     def by_sketch(self, payloads: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
         """A matcher for sketches that lets through whatever may reach the threshold."""
         rows = np.frombuffer(b"".join(payloads), np.uint8).reshape(-1, self.registers)
@@ -83,19 +93,30 @@ def _families(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     colliding = colliding.agg(F.sum("count").alias("centrality"), F.collect_list("group").alias("groups"))
     colliding = as_scratch_table(colliding.join(nodes, "node"))
     members = colliding.selectExpr("explode(groups) AS group", "node", "centrality", "sketch AS payload")
-    labels, more = link_similar(as_scratch_table(members), likeness.by_sketch)
+    labels, more = link_similar(as_scratch_table(members), likeness.by_sketch, links_to_pivots)
     roots = components(labels if more is None else labels.union(more))
     related = roots.selectExpr("explode(array(node, root)) AS node", "xxhash64(root) AS group").distinct()
     return as_scratch_table(colliding.drop("groups").join(related, "node"))
 
 
+def _links_in_crowds(crowds: DataFrame, likeness: Likeness) -> DataFrame:
+    """The verified links in families of which many members miss their pivot."""
+    shares = in_slices(likeness.shingle_shares, "ARRAY<STRUCT<shingle: BIGINT, share: DOUBLE>>")
+    text = F.substr("payload", F.lit(likeness.registers + 1))
+    shingles = as_scratch_table(crowds.select("group", "node", F.inline(shares(text))))
+    # The member of which most remains is the likeliest to resemble the others.
+    placed = circles(shingles, likeness.threshold).withColumnRenamed("remaining", "centrality")
+    return links_within_circles(crowds, placed, likeness.by_text)
+
+
 def _classes(docs: DataFrame, families: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``label`` of each node that is a near duplicate of another; the nodes of a class have one label."""
     texts = docs.select(document_key().alias("first"), whole_text().cast("binary").alias("text"))
     members = narrowed(texts, F.col("first.rank"), families.select("first.rank")).dropDuplicates(["first"])
     payload = F.concat("sketch", "text").alias("payload")
     members = members.join(families, "first").select("group", "node", "centrality", payload)
-    labels, more = link_similar(as_scratch_table(members), likeness.by_text)
+    in_crowds = partial(_links_in_crowds, likeness=likeness)
+    labels, more = link_similar(as_scratch_table(members), likeness.by_text, in_crowds)
     if more is not None:
         labels = components(labels.union(more)).toDF("node", "label")
     return labels.selectExpr("explode(array(node, label)) AS node", "label").distinct()

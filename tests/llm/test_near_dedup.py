@@ -1,6 +1,6 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -9,8 +9,9 @@ import pytest
 
 from drivelake.llm import joins, linking
 from drivelake.llm.graph import components
-from drivelake.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
+from drivelake.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
 from drivelake.llm.probminhash import ExactSimilarity, arrivals, sketches, weighted_shingles
+from drivelake.llm.rare_shingles import circles
 from tests.llm.corpora import blank_separated, collect_checking_clashes, prose, table, with_clashes, words
 
 
@@ -100,6 +101,55 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block_memb
     assert all(row.is_duplicate == (row.doc_id != row.class_id) for row in found)
 
 
+def similar_pairs(texts):
+    weights = [weights_of(text) for text in texts]
+    pairs = combinations(range(len(texts)), 2)
+    return [(a, b) for a, b in pairs if probability_jaccard(weights[a], weights[b]) >= 0.8 - 1e-9]
+
+
+def circles_of(spark, texts):
+    listed = enumerate(Likeness().shingle_shares(pa.array(texts)).to_pylist())
+    rows = [(0, node, entry["shingle"], entry["share"]) for node, entries in listed for entry in entries]
+    found = defaultdict(set)
+    for row in circles(table(spark, rows, "group BIGINT, node INT, shingle BIGINT, share DOUBLE"), 0.8).collect():
+        found[row.node].add(row.circle)
+    return found
+
+
+def test_similar_texts_share_a_circle_whatever_their_weights(spark):
+    chance = random.Random(2)
+    stems = [chance.choices("abc", k=150), words(1, 12) * 6 + words(2, 30), words(3, 100)]
+    texts = [changed(chance.choice(stems), *chance.sample(range(100), chance.randint(0, 3))) for _ in range(150)]
+    texts = [" ".join(text) for text in [*texts, words(4, 44), words(4, 54)]]
+    found, pairs = circles_of(spark, texts), similar_pairs(texts)
+    assert len(pairs) > 500 and (150, 151) in pairs
+    assert not [(a, b) for a, b in pairs if found[a].isdisjoint(found[b])]
+
+
+def test_pages_that_share_only_a_template_never_meet(spark):
+    texts = [f"{prose(0, 100)} {prose(seed, 16)}" for seed in range(1, 2001)]
+    found = circles_of(spark, [*texts, f"{texts[7]} and more"])
+    sizes = Counter(circle for own in found.values() for circle in own)
+    assert found[7] & found[2000] and sum(size * size for size in sizes.values()) < len(texts)
+
+
+def test_crowds_of_near_misses_keep_every_link(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 6)
+    monkeypatch.setattr(linking, "MAX_STRAY_BLOCKS", 1)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 16)
+    chance = random.Random(3)
+    # Two templates with words of each page's own, some pages nearly copied, and copies edited all over.
+    pages = [words(1, 100) + words(seed, chance.randint(11, 22)) for seed in range(100, 170)]
+    pages += [words(2, 100) + words(seed, 30) for seed in range(200, 290)]
+    texts = pages + [page[:-1] for page in chance.sample(pages, 30)]
+    texts += [changed(words(3, 200), *chance.sample(range(200), 4)) for _ in range(60)]
+    texts = [" ".join(text) for text in texts]
+    expected = least_connected(range(len(texts)), similar_pairs(texts))
+    found = near_duplicate_classes(table(spark, enumerate(texts))).collect()
+    assert {row.doc_id: row.class_id for row in found} == expected
+    assert 100 < len(set(expected.values())) < len(texts) - 30
+
+
 def test_one_row_of_each_class_stays_even_among_repeated_rows(spark):
     first, second, third = prose(1, 60), prose(2, 60), prose(3, 60)
     rows = [(5, first), (5, first), (6, f"{first} more"), (7, second), (7, third), (None, "no id"), (None, "no id")]
