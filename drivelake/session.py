@@ -41,6 +41,9 @@ _CLUSTER_DEFAULTS = {
 }
 _LOCALLY_ONE_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
+# By thread. A plain dict, since code that is sent to executors may refer to it and must be pickled.
+_recorded_tables: dict[int, list[str]] = {}
+
 
 def is_local(spark: SparkSession) -> bool:
     """True if all tasks run on this machine."""
@@ -124,10 +127,25 @@ def as_scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> Dat
     The result belongs to the session ``reader``, by default that of the rows.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
+    _recorded_tables.get(threading.get_ident(), []).append(folder)
     rows.write.parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def recording_scratch_tables(made: list[str]) -> Iterator[None]:
+    """Add the folder of each scratch table that this thread writes meanwhile to ``made``."""
+    thread = threading.get_ident()
+    outer, _recorded_tables[thread] = _recorded_tables.get(thread), made
+    try:
+        yield
+    finally:
+        if outer is None:
+            del _recorded_tables[thread]
+        else:
+            _recorded_tables[thread] = outer
+
+
 def with_measures[T](
     action: Callable[[DataFrame], T], rows: DataFrame, /, **measures: Column
 ) -> tuple[T, dict[str, Any]]:
