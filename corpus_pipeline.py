@@ -21,7 +21,8 @@ from drivelake.llm.near_dedup import drop_near_duplicates
 from drivelake.llm.queries import default_vocabulary, graded_by_labels
 from drivelake.llm.tables import read_table
 from drivelake.llm.tokenization import encode_documents
-from drivelake.session import as_scratch_table, create_session
+from drivelake.session import create_session
+from drivelake.sources.scratch import stored_alone
 
 
 def _shielded(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -75,11 +76,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data set's ``documents``. Each result is written as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = as_scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to a data set's ``documents``.
+
+    Each result is written as Parquet in the shared folder, and removed once the next is there. So that folder
+    holds two copies of the corpus at most, and only the last one in the end.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return stored_alone(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 if __name__ == "__main__":

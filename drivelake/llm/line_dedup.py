@@ -15,6 +15,7 @@ from drivelake.llm.edit_distance import MAX_LIMIT, edit_distance
 from drivelake.llm.joins import KeySummary, narrowed
 from drivelake.llm.segments import parted_entries, segment_keys, with_length_classes
 from drivelake.session import as_scratch_table
+from drivelake.sources.scratch import stored_alone
 
 # The lines indexed under one key are dealt into tiles of about this many.
 TILE_LINES = 64
@@ -174,14 +175,13 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
     texts stay as they are, and a document that loses every line has the empty text. Repeated rows do
     not take lines from each other; rows without an id come last. An empty table gives no rows.
     """
-    removals = (
-        repeated_lines(docs, max_edits, min_chars)
-        .groupBy(_document_of("place"))
-        .agg(
+
+    def removals() -> DataFrame:
+        by_document = repeated_lines(docs, max_edits, min_chars).groupBy(_document_of("place"))
+        return by_document.agg(
             F.collect_set(F.when(F.col("exact"), F.col("place.line_no"))).alias("exact"),
             F.collect_set(F.when(~F.col("exact"), F.col("place.line_no"))).alias("near"),
         )
-    )
 
     def cleaned(removed: Column) -> Column:
         def remaining(lines: Column) -> Column:
@@ -195,4 +195,5 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> Dat
         )
 
     # Most documents of a crawl lose a line, so the texts must be shuffled; a hash join spares them the sort.
-    return with_findings(docs, document_key(), as_scratch_table(removals).hint("shuffle_hash"), cleaned)
+    findings = stored_alone(docs.sparkSession, removals).hint("shuffle_hash")
+    return with_findings(docs, document_key(), findings, cleaned)

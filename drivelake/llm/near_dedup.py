@@ -26,6 +26,7 @@ from drivelake.llm.linking import link_similar, links_to_pivots, links_within_ci
 from drivelake.llm.probminhash import ExactSimilarity, sketches, weighted_shingles
 from drivelake.llm.rare_shingles import circles
 from drivelake.session import as_scratch_table, with_measures
+from drivelake.sources.scratch import stored_alone
 
 # Sketches rule a pair out only if they put it this many standard errors below the threshold.
 _MARGIN_ERRORS = 4.5
@@ -155,14 +156,15 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
             F.coalesce(member["keeper"] != member["doc"], F.lit(False)).alias("is_duplicate"),
         )
 
-    alone = docs.withColumn("class_id", document_rank())
-    return with_findings(alone, document_key(), as_scratch_table(_memberships(docs, likeness)), verdict)
+    members = stored_alone(docs.sparkSession, partial(_memberships, docs, likeness))
+    return with_findings(docs.withColumn("class_id", document_rank()), document_key(), members, verdict)
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Keep one row of each class of :func:`near_duplicate_classes`, also where its first row is repeated."""
     repeated = (F.col("doc") == F.col("keeper")) & (F.col("rows") > 1)
-    surplus = _memberships(docs, likeness).where((F.col("doc") != F.col("keeper")) | repeated)
+    members = stored_alone(docs.sparkSession, partial(_memberships, docs, likeness))
+    surplus = members.where((F.col("doc") != F.col("keeper")) | repeated)
     surplus, measured = with_measures(as_scratch_table, surplus, repeated=F.count_if(repeated))
     name = spare_name(docs)
     is_listed = document_key() == F.col(name)

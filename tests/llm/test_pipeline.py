@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from drivelake import session
 from tests.llm.corpora import collect_checking_clashes, prose, table, with_clashes
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -23,7 +24,8 @@ def data_set(spark, tmp_path):
     return write
 
 
-def test_every_stage_takes_effect_and_clean_documents_come_through(spark, data_set):
+def test_every_stage_takes_effect_and_clean_documents_come_through(spark, data_set, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda spark: f"{tmp_path}/shared")
     clean = {n: prose(n, 150) for n in range(20)} | {None: prose(50, 150), 60: prose(60, 30_000)}
     junk = {n: prose(n, 150).upper().replace(" ", "!! ") for n in range(20, 45)}
     footed = {100: f"{prose(100, 150)}\n{FOOTER}", 101: f"{prose(101, 150)}\n{FOOTER}s"}
@@ -34,6 +36,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, data_s
     assert len(found) == len(expected) and {row.doc_id: row.text for row in found} == expected
     assert all(row.n_chars == len(row.text) and row.n_tokens == len(row.token_ids) > 0 for row in found)
     assert all(row[name] == "mine" for row in found for name in OWN_NAMES)
+    assert len(list((tmp_path / "shared").iterdir())) == 1
 
 
 def test_stages_keep_the_columns_of_an_empty_table(spark, data_set):
