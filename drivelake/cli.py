@@ -34,6 +34,7 @@ from drivelake.schemas import LOG_COLUMNS, SCHEMAS
 from drivelake.search.encoders import encoder_named
 from drivelake.search.exact import DEFAULT_TOP_K
 from drivelake.session import create_session
+from drivelake.sources.scratch import releasing_scratch
 from drivelake.sources.store import Store
 from drivelake.streaming import chunks as chunk_streams
 from drivelake.streaming import ingest as ingest_streams
@@ -330,14 +331,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("drivelake").setLevel(logging.INFO)
     spark = spark or create_session(master)
     try:
-        if command == "query":
-            result = ready_made_queries()[options["name"]](spark, options["data_dir"])
-        else:
-            result = options.pop("action")(Store(spark, options.pop("store")), **options)
-        if output and isinstance(result, DataFrame):
-            result.write.parquet(output)
-        else:
-            _print(result)
+        with releasing_scratch(spark):
+            if command == "query":
+                result = ready_made_queries()[options["name"]](spark, options["data_dir"])
+            else:
+                result = options.pop("action")(Store(spark, options.pop("store")), **options)
+            if output and isinstance(result, DataFrame):
+                result.write.parquet(output)
+            else:
+                _print(result)
     except (ValueError, LookupError, FileNotFoundError, FileExistsError, ImportError, _Unfinished) as refusal:
         print(f"drivelake: {refusal}", file=sys.stderr)
         return 3 if isinstance(refusal, _Unfinished) else 2

@@ -19,6 +19,7 @@ from drivelake.schemas import GPS_COLUMNS, LOG_COLUMNS
 from drivelake.search import exact
 from drivelake.session import side_by_side
 from drivelake.sources.files import publish_files
+from drivelake.sources.scratch import releases_scratch
 from drivelake.sources.store import Store
 
 _CHUNK = ["vehicle_id", "chunk_id"]
@@ -37,6 +38,7 @@ def _in_order(position: str, value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, value.alias("value"))))["value"]
 
 
+@releases_scratch
 def export_logs(store: Store, requests: DataFrame, folder: str) -> DataFrame:
     """Write {table, count, data} for each accepted log request to ``<request_id>.json``.
 
@@ -93,6 +95,7 @@ def export_previews(store: Store, requests: DataFrame, folder: str) -> DataFrame
     )
 
 
+@releases_scratch
 def export_searches(store: Store, requests: DataFrame, index: DataFrame, folder: str) -> DataFrame:
     """Write {query, top_k, results} for each complete search request to ``<request_id>.json``.
 

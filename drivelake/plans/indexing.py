@@ -13,6 +13,7 @@ from drivelake.schemas import SCHEMAS
 from drivelake.search.cell_index import CellIndex
 from drivelake.search.encoders import Encoder, embed
 from drivelake.sources.chunk_files import read_chunk_files
+from drivelake.sources.scratch import releases_scratch
 from drivelake.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -24,6 +25,7 @@ def vector_rows(embedded: DataFrame, *extra: str) -> DataFrame:
     return embedded.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared), *extra)
 
 
+@releases_scratch
 def build_chunks(store: Store, gps: DataFrame, can: DataFrame, length: int = CHUNK_SECONDS, **notes) -> int:
     """Replace the chunk dataset, so that no chunk of an earlier run stays. Returns the number of chunks.
 
@@ -58,6 +60,7 @@ def embed_chunks(store: Store, encoder: Encoder) -> int:
     return _replace_vectors(store, describe(summaries), encoder)
 
 
+@releases_scratch
 def embed_chunk_files(store: Store, folder: str, encoder: Encoder) -> int:
     """Like :func:`embed_chunks`, for a folder with one file per chunk. Unusable files are quarantined."""
     files = read_chunk_files(store.spark, folder)
@@ -75,6 +78,7 @@ def index_texts(store: Store, described: DataFrame, encoder: Encoder, table: str
     return store[table].read()
 
 
+@releases_scratch
 def build_cell_index(store: Store) -> int:
     """Index the vector table for searches that do not scan all of it. Returns the number of chunks.
 

@@ -17,6 +17,7 @@ from drivelake.search.encoders import Encoder, embed
 from drivelake.session import as_scratch_table, side_by_side, with_measures
 from drivelake.sources.layout import Shard, vehicle_bucket
 from drivelake.sources.log_table import count_minutes
+from drivelake.sources.scratch import releases_scratch
 from drivelake.sources.store import Store
 from drivelake.sources.table import Table
 
@@ -33,6 +34,7 @@ def revise_features(table: Table, revision: Revision, gps: DataFrame, moments: D
     table.upsert(revision.summaries(gps, moments, stored), _WINDOW, removed=revision.outdated(stored))
 
 
+@releases_scratch
 def _apply_changes(
     store: Store,
     minutes: Mapping[str, DataFrame],

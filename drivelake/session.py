@@ -113,12 +113,19 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 
+def _recording() -> list[str]:
+    """Where this thread lists the scratch folders that it writes; a spare list if nobody is recording."""
+    return _recorded_tables.get(threading.get_ident(), [])
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where they outlive any executor."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _recording().append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def as_scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -127,14 +134,14 @@ def as_scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> Dat
     The result belongs to the session ``reader``, by default that of the rows.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    _recorded_tables.get(threading.get_ident(), []).append(folder)
+    _recording().append(folder)
     rows.write.parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def recording_scratch_tables(made: list[str]) -> Iterator[None]:
-    """Add the folder of each scratch table that this thread writes meanwhile to ``made``."""
+    """Add to ``made`` each scratch table and checkpoint of this thread and of what it runs :func:`side_by_side`."""
     thread = threading.get_ident()
     outer, _recorded_tables[thread] = _recorded_tables.get(thread), made
     try:
@@ -162,6 +169,12 @@ def with_measures[T](
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one fills the cores that another leaves idle."""
+    made = _recording()
+
+    def run(action: Callable[[], T]) -> T:
+        with recording_scratch_tables(made):
+            return action()
+
     with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
         return [action.result() for action in running]

@@ -1,6 +1,12 @@
-"""Releasing the scratch tables of a step as soon as its result is safe."""
+"""Releasing the scratch tables and checkpoints of a step as soon as its result is safe.
 
-from collections.abc import Callable
+Only folders that the step itself wrote are removed, whether it succeeds or fails. Those from before it, and those
+of unrelated threads, are left alone.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,17 +14,40 @@ from drivelake.session import as_scratch_table, recording_scratch_tables
 from drivelake.sources.files import Folder
 
 
+@contextmanager
+def _removed_afterwards(spark: SparkSession) -> Iterator[list[str]]:
+    made = []
+    try:
+        yield made
+    finally:
+        for folder in made:
+            Folder(spark, folder).remove()
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """For a block that writes or collects all its results. A DataFrame computed in it must not be used later."""
+    with _removed_afterwards(spark) as made, recording_scratch_tables(made):
+        yield
+
+
+def releases_scratch[**P, T](job: Callable[P, T]) -> Callable[P, T]:
+    """Mark a job that takes a store first, and returns only plain values or rows that it has stored for good."""
+
+    @wraps(job)
+    def run(store, *arguments, **options) -> T:
+        with releasing_scratch(store.spark):
+            return job(store, *arguments, **options)
+
+    return run
+
+
 def stored_alone(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``step`` returns as a scratch table, and remove the scratch tables that it wrote on the way.
+    """Store what ``step`` returns as a scratch table, and remove what it wrote on the way.
 
-    They also go if the step fails. Tables from before the step, or from other threads, are left alone. Calls nest:
-    the result of an inner one is a table of the outer one. The step must not hand out any other DataFrame.
+    Calls nest: the result of an inner one is a table of the outer one. The step must not hand out any other DataFrame.
     """
-    made = []
-    try:
+    with _removed_afterwards(spark) as made:
         with recording_scratch_tables(made):
             rows = step()
         return as_scratch_table(rows)
-    finally:
-        for folder in made:
-            Folder(spark, folder).remove()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from drivelake.session import empty_frame, tuned
 from drivelake.sources.files import Folder
+from drivelake.sources.scratch import releasing_scratch
 from drivelake.sources.store import Store
 from drivelake.sources.table import Table
 
@@ -119,11 +120,16 @@ class Batch:
 def start(
     store: Store, job: str, stream: DataFrame, apply: Callable[[Batch], None], trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
-    """Start handing the batches of ``stream`` to ``apply``."""
+    """Start handing the batches of ``stream`` to ``apply``. A batch's scratch data goes when the batch ends."""
     # A stateful stream's session has adaptive execution off; the union hands its rows back to ours.
     no_rows = empty_frame(store.spark, stream.schema)
+
+    def run(rows: DataFrame, number: int) -> None:
+        with releasing_scratch(store.spark):
+            apply(Batch(job, number, no_rows.union(rows)))
+
     writer = (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(job, number, no_rows.union(rows))))
+        stream.writeStream.foreachBatch(run)
         .option("checkpointLocation", f"{store.root}/_streams/{job}")
         .outputMode(mode)
         .trigger(**trigger)

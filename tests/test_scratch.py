@@ -1,17 +1,28 @@
+"""Steps, jobs, commands and the batches of streams leave none of their intermediate data in the shared folder."""
+
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from drivelake import session
-from drivelake.session import as_scratch_table
-from drivelake.sources.scratch import stored_alone
+from drivelake import cli, session
+from drivelake.plans import exports, indexing, ingest, refresh
+from drivelake.schemas import SCHEMAS
+from drivelake.session import as_scratch_table, checkpointed, side_by_side
+from drivelake.sources.files import Folder
+from drivelake.sources.scratch import releasing_scratch, stored_alone
+from drivelake.streaming import sessions
+from drivelake.streaming.runner import Feed, wait_for
+from tests.support import fix, frame, tuples, write_folder
 
 
 @pytest.fixture
-def tables(monkeypatch, tmp_path):
-    """Counts the scratch tables in a shared folder of the test's own."""
-    monkeypatch.setattr(session, "shared_folder", lambda spark: str(tmp_path))
-    return lambda: len(list(tmp_path.iterdir()))
+def tables(spark, monkeypatch, tmp_path_factory):
+    """Counts the scratch tables in a shared folder of the test's own, and the checkpoints since the test began."""
+    checkpointed(spark.range(1))
+    shared, checkpoints = tmp_path_factory.mktemp("shared"), Folder(spark, spark.sparkContext.getCheckpointDir())
+    earlier = set(checkpoints.names("rdd-*"))
+    monkeypatch.setattr(session, "shared_folder", lambda spark: str(shared))
+    return lambda: len(list(shared.iterdir())) + len(set(checkpoints.names("rdd-*")) - earlier)
 
 
 def test_only_the_result_and_earlier_tables_outlive_a_step(spark, tables):
@@ -46,3 +57,41 @@ def test_the_tables_of_another_thread_stay(spark, tables):
 
         stored_alone(spark, step)
     assert tables() == 2 and theirs[0].count() == 3
+
+
+def test_checkpoints_and_actions_side_by_side_are_released_too(spark, tables):
+    earlier = checkpointed(spark.range(5))
+    with releasing_scratch(spark):
+        side_by_side(spark, lambda: checkpointed(earlier), lambda: as_scratch_table(earlier))
+        checkpointed(earlier.where("false"))
+        assert tables() == 4
+    assert tables() == 1 and earlier.count() == 5
+
+
+def test_jobs_and_commands_leave_only_the_store(spark, store, tables, tmp_path, capsys):
+    files = {"gps.csv": "lat,lon,speed\n" + "35,139,30\n" * 130, "can.csv": "speed\n" + "30\n" * 1300}
+    ingest.load_logs(store, write_folder(tmp_path / "uploads", files))
+    assert indexing.build_chunks(store, *store.read_logs()) == 2
+    features = refresh.refresh_stored_features(store)
+    requests = frame(spark, "log_requests", [(1, "can_log", None, None, None, 7)])
+    exported = exports.export_logs(store, requests, f"{tmp_path}/out")
+    assert cli.main(["preview", store.root, "1"], spark) == 0
+    assert tables() == 0
+    assert len(capsys.readouterr().out.splitlines()) == 50
+    assert tuples(features, "chunk_id", "num_rows", "can_rows") == [(0, 60, 600), (1, 60, 600)]
+    assert tuples(exported, "request_id", "row_count") == [(1, 7)]
+
+
+def test_a_job_keeps_the_scratch_tables_that_it_is_given(spark, store, tables):
+    gps = as_scratch_table(frame(spark, "gps_log", map(fix, range(70))))
+    assert indexing.build_chunks(store, gps, frame(spark, "can_log", [])) == 1
+    assert tables() == 1 and gps.count() == 70
+
+
+def test_a_stream_leaves_nothing_behind_after_any_batch(spark, store, tables, tmp_path):
+    gps = Feed(spark, f"{tmp_path}/feed", SCHEMAS["gps_log"])
+    for seconds in ([0, 10], [20, 30]):
+        gps.deliver(frame(spark, "gps_log", map(fix, seconds)))
+        wait_for(sessions.maintain_sessions(store, gps))
+        assert tables() == 0
+    assert tuples(sessions.read_sessions(store), "vehicle_id", "fixes") == [("car", 4)]
