@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from drivelake.llm import queries
 from drivelake.session import create_session
+from drivelake.sources.scratch import releasing_scratch
 
 JOBS = {
     job.__name__: job
@@ -36,7 +37,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser.add_argument("data_dir", help="a folder of <table>.parquet")
     parser.add_argument("output_dir", help="a new folder for the result")
     options = parser.parse_args(arguments)
-    JOBS[options.job](spark or create_session(), options.data_dir).write.parquet(options.output_dir)
+    spark = spark or create_session()
+    with releasing_scratch(spark):
+        JOBS[options.job](spark, options.data_dir).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":

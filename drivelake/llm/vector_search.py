@@ -2,7 +2,8 @@
 
 The top page, of bounded size, routes each vector to a *cell*. A cell holds as many subtrees as it needs for
 each to fit in a task. A query first searches one subtree of its nearest cell. The last hit there sets its *bar*,
-and it then travels only to the cells whose covering radius leaves room for a better one.
+and it then travels only to the cells whose covering radius leaves room for a better one. Vectors that come later
+form further subtrees of their cells, so no page is ever loaded twice.
 
 Vectors without clusters leave no bound anything to rule out. Every block of queries then meets every subtree.
 """
@@ -10,11 +11,12 @@ Vectors without clusters leave no bound anything to rule out. Every block of que
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivelake.llm import mtree
@@ -53,6 +55,24 @@ def _usable(rows: DataFrame, key: str) -> DataFrame:
     return whole.groupBy(key).agg(F.max("vector").alias("vector"))
 
 
+class _Members(NamedTuple):
+    """Stored vectors that are to be indexed, with their number and greatest width; both are at least 1."""
+
+    rows: DataFrame
+    size: int
+    width: int
+
+    @classmethod
+    def of(cls, usable: DataFrame) -> Self:
+        rows, measured = with_measures(as_scratch_table, usable, size=F.count("*"), width=F.max(F.size("vector")))
+        return cls(rows, max(measured["size"], 1), measured["width"] or 1)
+
+    def tree_rows(self, width: int) -> int:
+        """How many of them a subtree should hold, once they are filled up to ``width``."""
+        fair_share = max(self.size // self.rows.sparkSession.sparkContext.defaultParallelism, MIN_TREE_ROWS)
+        return min(fair_share, MAX_TREE_ROWS, MAX_NUMBERS // width + 1)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows, cut or filled with zeros to one width."""
     rows, columns = unrolled(pc.list_value_length(vectors).to_numpy())
@@ -106,17 +126,36 @@ def _load_tree(routers: np.ndarray, page_entries: int, members: pa.Table) -> pa.
     return pa.table({**columns, "page": np.arange(len(pages)), "is_leaf": is_leaf})
 
 
-def _read_pages(stored: pa.Table) -> list[Page]:
+def _new_subtrees(members: _Members, routers: np.ndarray, taken: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """The stored pages of subtrees that follow the ``taken`` ones of each cell, and how many each cell gains."""
+    placed = _with_nearest_cell(members.rows, routers)
+    sizes = _cell_totals(placed, len(routers), "count(*)")[0].astype(np.int64)
+    gained = sizes // members.tree_rows(routers.shape[1]) + (sizes > 0)
+    tree = _per_cell(taken) + F.pmod(F.xxhash64("vec_id"), _per_cell(gained))
+    dealt, load = placed.withColumn("tree", tree).groupBy(*_TREE), partial(_load_tree, routers, mtree.PAGE_ENTRIES)
+    return as_scratch_table(dealt.applyInArrow(lambda own: load(own), _PAGES)), gained
+
+
+def _covers(pages: DataFrame, cells: int) -> np.ndarray:
+    """Each cell's covering radius, and the length of its longest vector."""
+    return _cell_totals(pages.where("page = 0"), cells, "max(tree_radius)", "max(array_max(longest))")
+
+
+def _widened(vectors: np.ndarray, width: int) -> np.ndarray:
+    return vectors if vectors.shape[1] >= width else np.pad(vectors, ((0, 0), (0, width - vectors.shape[1])))
+
+
+def _read_pages(stored: pa.Table, width: int) -> list[Page]:
     stored, pages = stored.sort_by("page"), []
     for is_leaf, *lists in zip(*stored.select(Page._fields).columns):
         refs, vectors, *bounds = (entries.values.to_numpy() for entries in lists)
-        pages.append(Page(is_leaf.as_py(), refs, vectors.reshape(len(refs), -1), *bounds))
+        pages.append(Page(is_leaf.as_py(), refs, _widened(vectors.reshape(len(refs), -1), width), *bounds))
     return pages
 
 
 def _search_tree(routers: np.ndarray, top_k: int, skip_own_id: bool, stored: pa.Table, asked: pa.Table) -> pa.Table:
     """The hits in one subtree that beat each query's bar."""
-    pages, query_ids = _read_pages(stored), asked["query_id"].to_numpy()
+    pages, query_ids = _read_pages(stored, routers.shape[1]), asked["query_id"].to_numpy()
     bar_scores, bar_ids = (asked[name].to_numpy()[:, None] for name in ("bar_score", "bar_id"))
     scores, ids = bar_scores.repeat(top_k, axis=1), bar_ids.repeat(top_k, axis=1)
     step = max(MAX_NUMBERS // max(len(pages), routers.shape[1]), 1)
@@ -139,30 +178,48 @@ class VectorIndex:
     pages: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame) -> "VectorIndex":
+    def build(cls, vectors: DataFrame) -> Self:
         """Index all rows of an integer ``vec_id`` and a ``vector`` of integers, such as :func:`fixed_point` makes.
 
         Rows with a null id, vector or component take no part, and other columns are ignored. Repeated rows count
         once; of different vectors under one id, the greatest counts. Missing components, even all, are zeros.
         """
-        members, measured = with_measures(
-            as_scratch_table, _usable(vectors, "vec_id"), count=F.count("*"), width=F.max(F.size("vector"))
-        )
-        count, width = max(measured["count"], 1), measured["width"] or 1
-        fair_share = max(count // vectors.sparkSession.sparkContext.defaultParallelism, MIN_TREE_ROWS)
-        tree_rows = min(fair_share, MAX_TREE_ROWS, MAX_NUMBERS // width + 1)
-        cells = min(-(-count // tree_rows), MAX_CELLS, MAX_NUMBERS // width + 1)
+        rows, count, width = members = _Members.of(_usable(vectors, "vec_id"))
+        cells = min(-(-count // members.tree_rows(width)), MAX_CELLS, MAX_NUMBERS // width + 1)
 
         lot = F.pmod(F.xxhash64("vec_id", F.lit("router")), F.lit(count))
-        drawn = members.where(lot < 2 * cells + 32).orderBy(lot, "vec_id").limit(cells).toArrow()
+        drawn = rows.where(lot < 2 * cells + 32).orderBy(lot, "vec_id").limit(cells).toArrow()
         routers = _matrix(drawn["vector"], width) if drawn.num_rows else np.zeros((1, width), np.int64)
-        placed = _with_nearest_cell(members, routers)
-        trees = _cell_totals(placed, len(routers), "count(*)")[0].astype(np.int64) // tree_rows + 1
-        dealt = placed.withColumn("tree", F.pmod(F.xxhash64("vec_id"), _per_cell(trees))).groupBy(*_TREE)
-        load = partial(_load_tree, routers, mtree.PAGE_ENTRIES)
-        pages = as_scratch_table(dealt.applyInArrow(lambda own: load(own), _PAGES))
-        covers = _cell_totals(pages.where("page = 0"), len(routers), "max(tree_radius)", "max(array_max(longest))")
-        return cls(routers, *covers, trees, pages)
+        pages, trees = _new_subtrees(members, routers, np.zeros(len(routers), np.int64))
+        return cls(routers, *_covers(pages, len(routers)), np.maximum(trees, 1), pages)
+
+    def extended(self, vectors: DataFrame) -> Self:
+        """An index that also holds these rows, read as in :meth:`build`. An id that it has keeps its old vector.
+
+        The cells stay, and their radii grow as needed; of the old pages only the ids are read. Answers remain exact,
+        but after many small extensions, or vectors unlike the first, a new :meth:`build` searches faster.
+        """
+        known = self.pages.where("is_leaf").select(F.explode("refs").alias("vec_id"))
+        members = _Members.of(_usable(vectors, "vec_id").join(known, "vec_id", "anti"))
+        routers = _widened(self.routers, members.width)
+        pages, gained = _new_subtrees(members, routers, self.trees)
+        covers = np.maximum([self.radii, self.longest], _covers(pages, len(routers)))
+        return type(self)(routers, *covers, self.trees + gained, self.pages.union(pages))
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. The top page goes last, so a save that stops cannot be loaded."""
+        self.pages.write.parquet(f"{folder}/pages")
+        bounds = {"radius": self.radii, "longest": self.longest, "trees": self.trees}
+        top = pa.table({"cell": np.arange(len(self.routers)), "router": list(self.routers), **bounds})
+        self.pages.sparkSession.createDataFrame(top).coalesce(1).write.parquet(f"{folder}/cells")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Open what :meth:`save` wrote. Only the top page, of at most ``MAX_CELLS`` rows, is read now."""
+        top = spark.read.parquet(f"{folder}/cells").toArrow().sort_by("cell")
+        routers = _matrix(top["router"], len(top["router"][0]))
+        bounds = (top[name].to_numpy() for name in ("radius", "longest", "trees"))
+        return cls(routers, *bounds, spark.read.schema(_PAGES).parquet(f"{folder}/pages"))
 
     def search(self, queries: DataFrame, top_k: int = 5, skip_own_id: bool = False) -> DataFrame:
         """The ``top_k`` highest inner products of each query, as ``query_id``, ``rank``, ``vec_id`` and ``score``.

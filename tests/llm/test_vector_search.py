@@ -3,11 +3,13 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from drivelake.llm import mtree, queries, vector_search
 from drivelake.llm.queries_sql import NEAREST_EMBEDDINGS
 from drivelake.llm.vector_search import VectorIndex, fixed_point
+from drivelake.sources.scratch import releasing_scratch
 from tests.llm.corpora import table, with_clashes
 from tests.support import assert_same_rows
 
@@ -73,6 +75,28 @@ def test_empty_tables(spark):
     assert search(spark, [(1, [1])], [(1, [1])], 5, True) == []
 
 
+def test_a_saved_index_takes_wider_and_longer_vectors_and_stays_exact(spark, small_trees, tmp_path):
+    first = dict(enumerate(clustered(300, 4, 6, 20).tolist()))
+    later = dict(enumerate((3 * clustered(200, 6, 2, 200)).tolist(), 280))
+    with releasing_scratch(spark):
+        VectorIndex.build(table(spark, first.items(), VECTORS)).save(f"{tmp_path}/index")
+    saved = VectorIndex.load(spark, f"{tmp_path}/index")
+    arrived = table(spark, [*later.items(), *later.items(), (None, [1]), (999, None)], VECTORS)
+    index, vectors = saved.extended(with_clashes(arrived, "cell", "tree")), later | first
+    asked = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 7 == 0}
+    found = index.search(table(spark, asked.items(), VECTORS).toDF("query_id", "vector"), 5, True)
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, asked, 5, True)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        index.save(f"{tmp_path}/index")
+
+
+def test_an_empty_index_can_be_saved_and_extended_even_by_nothing(spark, tmp_path):
+    nothing, one = table(spark, [], VECTORS), table(spark, [(4, [2, 3])], VECTORS)
+    VectorIndex.build(nothing).save(f"{tmp_path}/index")
+    index = VectorIndex.load(spark, f"{tmp_path}/index").extended(one).extended(nothing)
+    assert index.search(one.toDF("query_id", "vector")).collect() == [(4, 1, 4, 13)]
+
+
 def test_fixed_point_floors_and_refuses_what_is_not_finite(spark):
     rows = [([0.5, -0.001, 1e30],), ([],), (None,), ([1.0, None],), ([math.nan],), ([-math.inf],)]
     found = table(spark, rows, "embedding ARRAY<FLOAT>").select(fixed_point(F.col("embedding"))).collect()
