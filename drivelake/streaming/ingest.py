@@ -1,6 +1,7 @@
 """Streams that feed the logs: new recorder files, and GPS fixes without their resent copies."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,22 +11,58 @@ from drivelake.functions.telemetry import has_key
 from drivelake.functions.time import epoch_second
 from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.schemas import GPS_COLUMNS, SCHEMAS
-from drivelake.session import as_scratch_table, checkpointed, side_by_side, with_measures
+from drivelake.session import as_scratch_table, checkpointed, scratch_folder, side_by_side, with_measures
 from drivelake.sources import recorder
-from drivelake.sources.files import Folder
+from drivelake.sources.files import Folder, list_files
 from drivelake.sources.layout import vehicle_bucket
+from drivelake.sources.scratch import releasing_scratch
 from drivelake.sources.store import Store
 from drivelake.sources.table import Table
-from drivelake.streaming.runner import UNTIL_CAUGHT_UP, Batch, Feed, Trigger, file_reader, start
+from drivelake.sources.tagged_files import has_name
+from drivelake.streaming.runner import MAX_BATCH_BYTES, UNTIL_CAUGHT_UP, Batch, Feed, Trigger, file_reader, start
+
+_LISTED = "source STRING, inner STRING, size BIGINT"
+_LISTS_PER_BATCH = 8
+
+
+def _announce_new_files(found: Feed, folder: str) -> None:
+    """Deliver the names of the recorder files that the feed lacks, in lists of which a batch takes a few."""
+    with releasing_scratch(found.spark):
+        is_wanted = reduce(or_, (has_name(form.file_name) for form in recorder.FORMATS)) & (F.col("size") > 0)
+        known = found.spark.read.schema(found.schema).parquet(found.folder, recursiveFileLookup=True)
+        new = list_files(found.spark, folder).where(is_wanted).join(known, "source", "anti")
+        new, measured = with_measures(as_scratch_table, new, size=F.expr("coalesce(sum(size), 0)"))
+        if measured["size"]:
+            found.deliver(new.repartition(_LISTS_PER_BATCH * (measured["size"] // MAX_BATCH_BYTES + 1), "source"))
+
+
+def _watch(found: Feed, folder: str, trigger: Trigger) -> list[StreamingQuery]:
+    """Announce the folder's new files now and, unless the job ends when it has caught up, at every trigger."""
+    for path in (folder, found.folder):
+        Folder(found.spark, path).create()
+    _announce_new_files(found, folder)
+    if trigger.get("availableNow") or trigger.get("once"):
+        return []
+    ticks = found.spark.readStream.format("rate").load().writeStream
+    watcher = ticks.foreachBatch(lambda rows, number: _announce_new_files(found, folder)).trigger(**trigger)
+    return [watcher.start(checkpointLocation=scratch_folder(found.spark, "watcher"))]
 
 
 def ingest_files(
     store: Store, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, max_whole_bytes: int = recorder.MAX_WHOLE_FILE_BYTES
 ) -> list[StreamingQuery]:
-    """Append every new recorder file under ``folder`` to its log. A faulty one is quarantined; the rest go on."""
+    """Append every new recorder file under ``folder`` to its log. A faulty one is quarantined; the rest go on.
+
+    Spark's file source would bring every file's name to the driver at every trigger. Instead tasks list the folder,
+    and the streams follow a feed of the new names. The store keeps that feed, so no file is announced twice.
+    """
+    found = Feed(store.spark, f"{store.root}/_streams/recorder_files", _LISTED)
 
     def load(form: recorder.RecorderFormat, batch: Batch) -> None:
-        lines = as_scratch_table(recorder.file_lines(batch.rows, form))
+        manifest = recorder.Manifest.of_listed(folder, batch.rows, [form])
+        if not manifest.count(form):
+            return
+        lines = as_scratch_table(recorder.file_lines(manifest.scan(form, max_whole_bytes), form))
         quarantine = store.quarantine(f"{form.log_name}_files")
         rejected = as_scratch_table(recorder.rejected_files(lines, form))
         side_by_side(
@@ -36,11 +73,11 @@ def ingest_files(
 
     def follow(form: recorder.RecorderFormat) -> StreamingQuery:
         store[form.log_name].declare(f"{SCHEMAS[form.log_name]}, upload_id BIGINT")
-        scan = recorder.scan_files(partial(file_reader, store.spark), folder, form, max_whole_bytes)
-        return start(store, f"{form.log_name}_files", scan, partial(load, form), trigger)
+        reader = file_reader(store.spark, None).option("maxFilesPerTrigger", _LISTS_PER_BATCH)
+        names = reader.schema(found.schema).parquet(found.folder, recursiveFileLookup=True)
+        return start(store, f"{form.log_name}_files", names, partial(load, form), trigger)
 
-    Folder(store.spark, folder).create()
-    return [follow(form) for form in recorder.FORMATS]
+    return [*_watch(found, folder, trigger), *map(follow, recorder.FORMATS)]
 
 
 def _stored_near(log: Table, fixes: DataFrame) -> DataFrame:
