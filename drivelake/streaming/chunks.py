@@ -30,8 +30,7 @@ def _follow_logs(
 
     The job owns the store's logs: a second job that appended the same feeds would double their rows.
     """
-    fixes, readings = gps.stream(), can.stream()
-    both = fixes.withColumn("is_fix", F.lit(True)).unionByName(readings, allowMissingColumns=True)
+    both = gps.files().withColumn("is_fix", F.lit(True)).union(can.files().withColumn("is_fix", F.lit(False)))
     spans = store[f"{job}_spans"]
     spans.declare(SPANS_SCHEMA)
     gps_log, can_log = (store[name].unshuffled() for name in ("gps_log", "can_log"))
@@ -40,8 +39,9 @@ def _follow_logs(
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(spans):
             return
-        new_gps = batch.rows.where("is_fix").select(fixes.columns)
-        new_can = batch.rows.where("is_fix IS NULL").select(readings.columns)
+        files = batch.rows.collect()
+        new_gps = gps.read([path for path, is_fix in files if is_fix])
+        new_can = can.read([path for path, is_fix in files if not is_fix])
         revision, *_ = side_by_side(
             store.spark,
             lambda: Revision.of(spans.read(), new_gps, new_can),

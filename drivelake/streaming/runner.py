@@ -1,5 +1,6 @@
 """What all streaming jobs share: their input folders, and applying each batch to a table exactly once."""
 
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -8,8 +9,9 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
-from drivelake.session import empty_frame, tuned
+from drivelake.session import empty_frame, tuned, with_small_splits
 from drivelake.sources.files import Folder
 from drivelake.sources.scratch import releasing_scratch
 from drivelake.sources.store import Store
@@ -21,6 +23,7 @@ Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 MAX_BATCH_BYTES = 64 << 30
 
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _DELIVERY = "[0-9]" * 10 + "-*"
 _STARTING = threading.Lock()
 
@@ -48,8 +51,26 @@ class Feed:
         """
         Folder(self.spark, self.folder).create()
         reader = file_reader(self.spark, None if in_order else MAX_BATCH_BYTES)
-        path = self.folder if self.only is None else f"{self.folder}/{{{','.join(self.only) or '_none'}}}"
-        return reader.schema(self.schema).parquet(path, recursiveFileLookup=True)
+        return reader.schema(self.schema).parquet(self._path(), recursiveFileLookup=True)
+
+    def files(self) -> DataFrame:
+        """The ``path`` of each file as it arrives, for :meth:`read`.
+
+        A batch of :meth:`stream` is decoded in full each time it is used. Its files can be read column by column.
+        """
+        Folder(self.spark, self.folder).create()
+        files = file_reader(self.spark).load(self._path(), "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+        return files.select("path")
+
+    def read(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the feed's :meth:`files`."""
+        if not paths:
+            return empty_frame(self.spark, StructType.fromDDL(self.schema))
+        literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths)
+        return with_small_splits(self.spark).read.schema(self.schema).parquet(*literal)
+
+    def _path(self) -> str:
+        return self.folder if self.only is None else f"{self.folder}/{{{','.join(self.only) or '_none'}}}"
 
     def prepare(self, rows: DataFrame) -> Callable[[], None]:
         """Write rows where streams cannot see them yet. Calling the result delivers them all at once."""

@@ -2,9 +2,11 @@
 
 import time
 
-from drivelake.streaming import ingest
-from drivelake.streaming.runner import wait_for
-from tests.support import files_listed, tuples, write_folder
+from drivelake.chunks.revision import Revision
+from drivelake.schemas import SCHEMAS
+from drivelake.streaming import chunks, ingest
+from drivelake.streaming.runner import Feed, wait_for
+from tests.support import files_listed, fix, frame, physical_plan, reading, tuples, write_folder
 
 
 def test_the_driver_does_not_list_the_files_of_a_stream(spark, store, tmp_path):
@@ -30,3 +32,18 @@ def test_a_running_stream_finds_a_file_that_comes_later(store, tmp_path):
         for query in queries:
             query.stop()
     assert tuples(store["gps_log"].read(), "upload_id", "lat") == [(7, 1.0)]
+
+
+def test_a_batch_reads_only_the_log_and_columns_that_a_step_needs(spark, store, tmp_path, monkeypatch):
+    def revise(spans, new_gps, new_can):
+        plans.append(physical_plan(new_can.select("vehicle_id")))
+        return original(spans, new_gps, new_can)
+
+    plans, original = [], Revision.of
+    monkeypatch.setattr(Revision, "of", revise)
+    gps, can = (Feed(spark, f"{tmp_path}/the {name}", SCHEMAS[name]) for name in ("gps_log", "can_log"))
+    gps.deliver(frame(spark, "gps_log", [fix(0), fix(60)]))
+    can.deliver(frame(spark, "can_log", [reading(1), reading(2)]))
+    wait_for(chunks.maintain_features(store, gps, can))
+    assert tuples(store["chunk_features"].read(), "num_rows", "can_rows") == [(1, 2)]
+    assert [plan.count("ReadSchema: struct<vehicle_id:string>") for plan in plans] == [1]
