@@ -4,20 +4,19 @@ Windows begin on whole seconds, wherever a late fix moves a vehicle's grid. So o
 can be cut anew without reading its CAN rows again.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.chunks.grid import ChunkGrid, timed
 from drivelake.functions.numeric import nan_to_null
+from drivelake.operators.multiset import reduce_nearby
 
+_SECOND = ["vehicle_id", "sec", "signal"]
 _MOMENTS = (
-    "count(*) AS readings",
-    "min(ts) AS first_ts",
-    "count(value) AS numbers",
-    "sum(value) AS total",
-    "var_pop(value) * count(value) AS squares",
-    "max(value) AS max",
-    "min(value) AS min",
+    "vehicle_id STRING, sec BIGINT, signal STRING, readings BIGINT, first_ts TIMESTAMP_NTZ, numbers BIGINT, "
+    "total DOUBLE, squares DOUBLE, max DOUBLE, min DOUBLE"
 )
 
 _MEAN = "try_divide(sum(total), sum(numbers))"
@@ -36,9 +35,30 @@ _MERGED = (
 
 
 def second_moments(can: DataFrame) -> DataFrame:
-    """One row per vehicle, ``sec`` and signal. Those of several batches may simply be kept side by side."""
-    readings = timed(can).withColumn("value", nan_to_null("value"))
-    return readings.groupBy("vehicle_id", "sec", "signal").agg(*map(F.expr, _MOMENTS))
+    """Moments per vehicle, ``sec`` and signal. Those of several batches may simply be kept side by side.
+
+    So may those of several tasks, and nothing is shuffled: a second has only a few readings, and an exact grouping
+    would move nearly half as many rows as the log has just to unite the rare ones that arrived apart.
+    """
+
+    def moments(readings: pa.Table) -> pa.Table:
+        of_values = [("value", name) for name in ("count", "sum", "variance", "max", "min")]
+        found = readings.group_by(_SECOND, use_threads=False).aggregate([([], "count_all"), ("ts", "min"), *of_values])
+        return pa.table(
+            {
+                **{name: found[name] for name in _SECOND},
+                "readings": found["count_all"],
+                "first_ts": found["ts_min"],
+                "numbers": found["value_count"],
+                "total": found["value_sum"],
+                "squares": pc.multiply(found["value_variance"], found["value_count"]),
+                "max": found["value_max"],
+                "min": found["value_min"],
+            }
+        )
+
+    readings = timed(can).select(*_SECOND, "ts", nan_to_null("value").alias("value"))
+    return reduce_nearby(readings, moments, _MOMENTS)
 
 
 def merged_statistics(grid: ChunkGrid, moments: DataFrame) -> DataFrame:

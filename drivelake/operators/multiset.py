@@ -1,6 +1,6 @@
 """Set operations that count repeats."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,28 +10,34 @@ from pyspark.sql.types import StructType
 _ROWS_COUNTED_AT_ONCE = 1 << 20
 
 
-def collapse_repeats(rows: DataFrame) -> DataFrame:
-    """Merge the equal rows that a task meets close together into one with their number of ``copies``.
+def reduce_nearby(rows: DataFrame, reduced: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    """Reduce each task's rows in portions of bounded size. Rows of one group may well lie in several portions."""
 
-    This is the half of an aggregate that needs neither a shuffle nor state, so it also works on a stream.
-    """
-    names = rows.columns
-
-    def counted(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        counts = pa.Table.from_batches(batches).group_by(names, use_threads=False).aggregate([([], "count_all")])
-        return counts.select([*names, "count_all"]).rename_columns([*names, "copies"]).to_batches()
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= _ROWS_COUNTED_AT_ONCE:
-                yield from counted(held)
+                yield from reduced(pa.Table.from_batches(held)).to_batches()
                 held = []
         if held:
-            yield from counted(held)
+            yield from reduced(pa.Table.from_batches(held)).to_batches()
+
+    return rows.mapInArrow(portions, schema)
+
+
+def collapse_repeats(rows: DataFrame) -> DataFrame:
+    """Merge the equal rows that a task meets close together into one with their number of ``copies``.
+
+    This is the half of an aggregate that needs neither a shuffle nor state, so it also works on a stream.
+    """
+    names = rows.columns
+
+    def counted(portion: pa.Table) -> pa.Table:
+        counts = portion.group_by(names, use_threads=False).aggregate([([], "count_all")])
+        return counts.select([*names, "count_all"]).rename_columns([*names, "copies"])
 
-    return rows.mapInArrow(collapse, StructType(list(rows.schema.toNullable())).add("copies", "long"))
+    return reduce_nearby(rows, counted, StructType(list(rows.schema.toNullable())).add("copies", "long"))
 
 
 def expand_repeats(rows: DataFrame, count: str = "copies", copies_at_once: int = 4096) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import time
 
+from drivelake.chunks.moments import second_moments
 from drivelake.chunks.revision import Revision
 from drivelake.schemas import SCHEMAS
 from drivelake.streaming import chunks, ingest
@@ -47,3 +48,11 @@ def test_a_batch_reads_only_the_log_and_columns_that_a_step_needs(spark, store,
     wait_for(chunks.maintain_features(store, gps, can))
     assert tuples(store["chunk_features"].read(), "num_rows", "can_rows") == [(1, 2)]
     assert [plan.count("ReadSchema: struct<vehicle_id:string>") for plan in plans] == [1]
+
+
+def test_moments_are_taken_without_a_shuffle(spark):
+    rows = [reading(0, value=1.0), reading(0.5, value=3.0), reading(0.7, value=None), reading(1, value=None)]
+    moments = second_moments(frame(spark, "can_log", rows).coalesce(1))
+    found = tuples(moments, "readings", "numbers", "total", "squares", "max", "min")
+    assert found == [(1, 0, None, None, None, None), (3, 2, 4.0, 2.0, 3.0, 1.0)]
+    assert "Exchange" not in physical_plan(second_moments(frame(spark, "can_log", rows)))
