@@ -71,7 +71,7 @@ def _apply_changes(
         moments.declare(renewed.schema)
         if measured["can_shards"]:
             emptied = days.selectExpr("vehicle_id", "day * 86400L AS sec")
-            moments.upsert(renewed, ["vehicle_id", "floor(sec / 86400)"], emptied)
+            moments.replace_groups(emptied, renewed, ["vehicle_id", "floor(sec / 86400)"])
 
     new = old.where(~is_counted).unionByName(compared.where("rows IS NOT NULL").drop("earliest"))
     changes = compared.where("earliest IS NOT NULL")

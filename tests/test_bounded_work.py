@@ -4,7 +4,9 @@ import time
 
 from drivelake.chunks.moments import second_moments
 from drivelake.chunks.revision import Revision
+from drivelake.plans.refresh import refresh_stored_features
 from drivelake.schemas import SCHEMAS
+from drivelake.sources import table
 from drivelake.streaming import chunks, ingest
 from drivelake.streaming.runner import Feed, wait_for
 from tests.support import files_listed, fix, frame, physical_plan, reading, tuples, write_folder
@@ -56,3 +58,18 @@ def test_moments_are_taken_without_a_shuffle(spark):
     found = tuples(moments, "readings", "numbers", "total", "squares", "max", "min")
     assert found == [(1, 0, None, None, None, None), (3, 2, 4.0, 2.0, 3.0, 1.0)]
     assert "Exchange" not in physical_plan(second_moments(frame(spark, "can_log", rows)))
+
+
+def test_a_refresh_writes_renewed_moments_only_once(spark, store, monkeypatch):
+    def stored_aside(rows):
+        columns.update(rows.columns)
+        return original(rows)
+
+    columns, original = set(), table.as_scratch_table
+    monkeypatch.setattr(table, "as_scratch_table", stored_aside)
+    store["gps_log"].append(frame(spark, "gps_log", [fix(second, name) for second in (0, 60) for name in "ab"]))
+    for rows in ([reading(1, vehicle="a"), reading(1, vehicle="b")], [reading(1.5, vehicle="a")]):
+        store["can_log"].append(frame(spark, "can_log", rows))
+        features = refresh_stored_features(store)
+    assert tuples(features, "vehicle_id", "can_rows") == [("a", 2), ("b", 1)]
+    assert "squares" not in columns
