@@ -1,12 +1,13 @@
 """What the driver or one task handles must not grow with the input, and no pass over a log is wasted."""
 
+import re
 import time
 
 from drivelake.chunks.moments import second_moments
 from drivelake.chunks.revision import Revision
 from drivelake.plans.refresh import refresh_stored_features
 from drivelake.schemas import SCHEMAS
-from drivelake.sources import table
+from drivelake.sources import layout, table
 from drivelake.streaming import chunks, ingest
 from drivelake.streaming.runner import Feed, wait_for
 from tests.support import files_listed, fix, frame, physical_plan, reading, tuples, write_folder
@@ -73,3 +74,9 @@ def test_a_refresh_writes_renewed_moments_only_once(spark, store, monkeypatch):
         features = refresh_stored_features(store)
     assert tuples(features, "vehicle_id", "can_rows") == [("a", 2), ("b", 1)]
     assert "squares" not in columns
+
+
+def test_a_large_load_is_cut_into_ranges_of_two_million_rows_at_most(spark):
+    rows = layout.ranged(spark.range(60_000_000), ["id"])
+    assert "rangepartitioning(id" in (plan := physical_plan(rows))
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) >= 30
