@@ -2,6 +2,9 @@
 
 import re
 import time
+from dataclasses import replace
+
+from pyspark.sql import functions as F
 
 from drivelake.chunks.moments import second_moments
 from drivelake.chunks.revision import Revision
@@ -80,3 +83,24 @@ def test_a_large_load_is_cut_into_ranges_of_two_million_rows_at_most(spark):
     rows = layout.ranged(spark.range(60_000_000), ["id"])
     assert "rangepartitioning(id" in (plan := physical_plan(rows))
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) >= 30
+
+
+def spied_on(log, dealt: list[int]):
+    """The same log, which notes how many rows each write deals out to tasks."""
+
+    def spread(rows, keys):
+        dealt.append(rows.count())
+        return layout.ranged(rows, keys)
+
+    return replace(log, layout=replace(log.layout, spread=spread))
+
+
+def test_erasing_a_vehicle_rewrites_one_bucket_of_a_large_log_in_place(spark, store, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_BUCKET", 10, raising=False)
+    log = spied_on(store["can_log"], dealt := [])
+    log.replace(frame(spark, "can_log", [reading(0, vehicle=f"car {n}") for n in range(50)]))
+    before = set(log.snapshot().folders)
+    log.delete(F.col("vehicle_id") == "car 7")
+    assert len(before) == 4 and len(before & set(log.snapshot().folders)) == 3 and dealt == [50]
+    others = sorted((f"car {n}",) for n in range(50) if n != 7)
+    assert tuples(log.read(), "vehicle_id") == tuples(log.index.read(), "vehicle_id") == others
