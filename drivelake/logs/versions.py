@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from drivelake.functions.geo import has_position
 from drivelake.functions.telemetry import has_key, is_reading
+from drivelake.operators.multiset import collapse_repeats
+from drivelake.operators.timeline import BLOCK, in_block_tasks
+
+_LOG_ROWS_PER_TASK = 1_000_000
 
 
 def latest_versions(log: DataFrame, keys: Sequence[str], values: Sequence[str], *more: Column) -> DataFrame:
@@ -26,6 +30,13 @@ def track(gps: DataFrame, *carried: str) -> DataFrame:
 
 
 def current_readings(can: DataFrame, signals: Sequence[str]) -> DataFrame:
-    """One finite value per vehicle, signal and time, for the given signals."""
-    readings = can.where(is_reading() & F.col("signal").isin(*signals))
-    return latest_versions(readings, ["vehicle_id", "signal"], ["value"])
+    """One finite value per vehicle, signal and time, for the given signals, in blocks of time.
+
+    The number of tasks follows the number of rows. Spark would go by shuffled bytes, and readings compress so well
+    that a task would have to sort millions. Copies are merged before the shuffle, so they cannot swell a block.
+    """
+    series = ["vehicle_id", "signal"]
+    readings = can.where(is_reading() & F.col("signal").isin(*signals)).select("ts", *series, "loaded_at", "value")
+    tasks = max(can.count() // _LOG_ROWS_PER_TASK + 1, can.sparkSession.sparkContext.defaultParallelism)
+    blocks = in_block_tasks(collapse_repeats(readings).drop("copies"), series, tasks)
+    return latest_versions(blocks, [*series, BLOCK], ["value"])

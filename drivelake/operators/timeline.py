@@ -66,6 +66,11 @@ def _with_block(rows: DataFrame) -> DataFrame:
     return rows if BLOCK in rows.columns else rows.withColumn(BLOCK, F.floor(epoch_second() / BLOCK_S))
 
 
+def in_block_tasks(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Add ``BLOCK`` and deal whole blocks to so many tasks. Work by ``BLOCK`` and keys then needs no other shuffle."""
+    return _with_block(rows).repartition(tasks, BLOCK, *keys)
+
+
 def with_neighbours(rows: DataFrame, keys: Sequence[str], point: Column) -> DataFrame:
     """Add the struct ``point`` of the ``previous`` and ``following`` row, however far away they are."""
     inside = Window.partitionBy(BLOCK, *keys).orderBy("ts")

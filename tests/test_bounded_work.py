@@ -6,8 +6,10 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from drivelake.analytics import sensors
 from drivelake.chunks.moments import second_moments
 from drivelake.chunks.revision import Revision
+from drivelake.logs import versions
 from drivelake.plans.refresh import refresh_stored_features
 from drivelake.schemas import SCHEMAS
 from drivelake.sources import layout, table
@@ -104,3 +106,12 @@ def test_erasing_a_vehicle_rewrites_one_bucket_of_a_large_log_in_place(spark, st
     assert len(before) == 4 and len(before & set(log.snapshot().folders)) == 3 and dealt == [50]
     others = sorted((f"car {n}",) for n in range(50) if n != 7)
     assert tuples(log.read(), "vehicle_id") == tuples(log.index.read(), "vehicle_id") == others
+
+
+def test_stuck_signals_are_sought_in_more_tasks_as_the_log_grows(spark, monkeypatch):
+    monkeypatch.setattr(versions, "_LOG_ROWS_PER_TASK", 2, raising=False)
+    rows = [reading(second, value=5.0) for second in range(3580, 3620)] * 2
+    stuck = sensors.stuck_signals(frame(spark, "can_log", rows))
+    plan = physical_plan(stuck)
+    assert ", 41), REPARTITION_BY_NUM" in plan and plan.count("hashpartitioning") == 2
+    assert tuples(stuck, "value", "readings") == [(5.0, 40)]
