@@ -24,6 +24,7 @@ MAX_BROADCAST_QUERIES = 8192
 TILE_ROWS = 16384
 
 _QUERY_COLUMNS = ("query_id", "top_k", "query_vector")
+_CANDIDATES_AT_ONCE = 1024
 _SCORES_AT_ONCE = 1 << 21
 _NO_SIMILARITY = -2.0
 
@@ -107,11 +108,13 @@ def nearest(
         in_one_cell = checkpointed(candidates.withColumn("cell", F.lit(0).cast("long")))
         return ranking.rank(score_in_cells(everywhere, in_one_cell, ranking))
     shared = candidates.sparkSession.sparkContext.broadcast(few)
+    # Candidates are held as doubles several times over. Many queries take as much room anyway, and more per step.
+    step = max(_CANDIDATES_AT_ONCE, 4 * few.num_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and shared.value.num_rows:
-                yield from ranking.winners(shared.value, pa.table(batch)).to_batches()
+            for first in range(0, batch.num_rows if shared.value.num_rows else 0, step):
+                yield from ranking.winners(shared.value, pa.table(batch.slice(first, step))).to_batches()
 
     return ranking.rank(candidates.mapInArrow(score, _scored_schema(candidates)))
 

@@ -41,6 +41,7 @@ _TRIAL_SEARCHES = 200
 _TRIAL_NEIGHBOURS = 10
 _LEAST_TRIED_BEAM = 6
 _MAX_BLOCK_CELLS = 16
+_ROUTED_AT_ONCE = 256
 _FINGERPRINT = "concat(hex(xxhash64(vector)), '-', hex(xxhash64(1, vector)))"
 # More cells than any top_k, and none is empty, so a descent always ends with enough candidates.
 _MIN_BEAM = 64
@@ -63,14 +64,19 @@ class _TopLevel:
     def enter(self, queries: DataFrame, probes: int) -> DataFrame:
         """Set ``cells`` to the nearest ``probes`` cells, and more until they hold four times ``top_k`` vectors."""
 
-        @F.arrow_udf(ArrayType(LongType()))
-        def nearest_cells(vectors: pa.Array, top_k: pa.Array) -> pa.Array:
+        def cells_of(vectors: pa.Array, top_k: pa.Array) -> pa.Array:
             order = self.nearest_first(vectors)
             held_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
             chosen = (np.arange(len(self.cells)) < probes) | (held_before < 4 * top_k.to_numpy()[:, None])
             offsets = np.concatenate([[0], np.cumsum(chosen.sum(axis=1))]).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, self.cells[order[chosen]])
 
+        @F.arrow_udf(ArrayType(LongType()))
+        def nearest_cells(vectors: pa.Array, top_k: pa.Array) -> pa.Array:
+            # Several matrices have a number per vector and cell, which for a whole batch would take hundreds of MB.
+            parts = (slice(first, first + _ROUTED_AT_ONCE) for first in range(0, len(vectors), _ROUTED_AT_ONCE))
+            return pa.concat_arrays([cells_of(vectors[part], top_k[part]) for part in parts])
+
         return queries.withColumn("cells", nearest_cells("query_vector", "top_k"))
 
 

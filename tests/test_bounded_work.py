@@ -4,14 +4,18 @@ import re
 import time
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from drivelake.analytics import sensors
 from drivelake.chunks.moments import second_moments
 from drivelake.chunks.revision import Revision
 from drivelake.logs import versions
+from drivelake.operators.matrices import to_lists
 from drivelake.plans.refresh import refresh_stored_features
 from drivelake.schemas import SCHEMAS
+from drivelake.search import cell_index
 from drivelake.sources import layout, table
 from drivelake.streaming import chunks, ingest
 from drivelake.streaming.runner import Feed, wait_for
@@ -115,3 +119,15 @@ def test_stuck_signals_are_sought_in_more_tasks_as_the_log_grows(spark, monkeypa
     plan = physical_plan(stuck)
     assert ", 41), REPARTITION_BY_NUM" in plan and plan.count("hashpartitioning") == 2
     assert tuples(stuck, "value", "readings") == [(5.0, 40)]
+
+
+def test_vectors_are_led_to_their_cells_a_few_at_a_time(spark):
+    class Watched(cell_index._TopLevel):
+        def nearest_first(self, vectors):
+            assert len(vectors) <= 256
+            return super().nearest_first(vectors)
+
+    axes, ids = np.eye(4, 384, dtype=np.float32), np.arange(1000)
+    top = Watched(spark.createDataFrame(pa.table({"child": np.arange(4), "vector": to_lists(axes)})))
+    queries = spark.createDataFrame(pa.table({"id": ids, "top_k": 0 * ids, "query_vector": to_lists(axes[ids % 4])}))
+    assert tuples(top.enter(queries.repartition(1), 1), "id", "cells") == [(n, [n % 4]) for n in range(1000)]
