@@ -131,3 +131,12 @@ def test_vectors_are_led_to_their_cells_a_few_at_a_time(spark):
     top = Watched(spark.createDataFrame(pa.table({"child": np.arange(4), "vector": to_lists(axes)})))
     queries = spark.createDataFrame(pa.table({"id": ids, "top_k": 0 * ids, "query_vector": to_lists(axes[ids % 4])}))
     assert tuples(top.enter(queries.repartition(1), 1), "id", "cells") == [(n, [n % 4]) for n in range(1000)]
+
+
+def test_an_upsert_into_a_log_deals_out_only_the_new_rows(spark, store):
+    log = spied_on(store["can_log"], dealt := [])
+    log.replace(frame(spark, "can_log", [reading(second, vehicle=name) for second in range(5) for name in "ab"]))
+    log.upsert(frame(spark, "can_log", [reading(9, vehicle="a")]), ["vehicle_id", "CAST(ts AS DATE)"])
+    assert dealt == [10, 1]
+    assert tuples(log.read().groupBy("vehicle_id").count()) == [("a", 1), ("b", 5)]
+    assert tuples(log.index.read().groupBy("vehicle_id").sum("rows")) == [("a", 1), ("b", 5)]
