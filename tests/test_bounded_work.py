@@ -3,9 +3,11 @@
 import re
 import time
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from drivelake.analytics import sensors
@@ -140,3 +142,10 @@ def test_an_upsert_into_a_log_deals_out_only_the_new_rows(spark, store):
     assert dealt == [10, 1]
     assert tuples(log.read().groupBy("vehicle_id").count()) == [("a", 1), ("b", 5)]
     assert tuples(log.index.read().groupBy("vehicle_id").sum("rows")) == [("a", 1), ("b", 5)]
+
+
+def test_no_task_sorts_a_fixed_share_of_a_stored_log(spark, store):
+    row = "timestampadd(MICROSECOND, id, TIMESTAMP_NTZ '2024-01-01') AS ts", "'car' AS vehicle_id", "'speed' AS signal"
+    assert store["can_log"].replace(spark.range(20_000_000).selectExpr(*row, "1D AS value")) == 20_000_000
+    sizes = [pq.read_metadata(file).num_rows for file in Path(store["can_log"].path).glob("write=*/*/*/*.parquet")]
+    assert sum(sizes) == 20_000_000 and len(sizes) >= 10
