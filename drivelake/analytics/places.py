@@ -11,7 +11,7 @@ from drivelake.functions.time import calendar_date, date_of_second
 from drivelake.operators.components import label_touching_cells
 from drivelake.operators.lookup import Lookup, total_bytes
 from drivelake.operators.ordering import exact_percentiles
-from drivelake.session import checkpointed, with_measures
+from drivelake.session import as_scratch_table, checkpointed, with_measures
 
 # 2**14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -26,6 +26,7 @@ def speed_grid(gps: DataFrame, cells_per_degree: int = 1000) -> DataFrame:
         .groupBy(*cell, "vehicle_id", "sec")
         .agg(F.avg("speed").alias("speed"))
     )
+    observations = as_scratch_table(observations)
     totals = observations.groupBy(*cell).agg(
         F.count("*").alias("observations"),
         F.count_distinct("vehicle_id").alias("vehicles"),

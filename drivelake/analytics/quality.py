@@ -13,6 +13,7 @@ from drivelake.operators.multiset import except_rows
 from drivelake.operators.ordering import earlier_maximum, exact_percentiles
 from drivelake.operators.timeline import with_neighbours
 from drivelake.schemas import GPS_COLUMNS
+from drivelake.session import as_scratch_table
 
 FIX_FAULTS = ("no_key", "no_position", "zero_position", "out_of_range", "superseded", "jump")
 
@@ -50,22 +51,27 @@ def arrival_delays(gps: DataFrame, can: DataFrame) -> DataFrame:
         .where(has_key())
     )
     sender, day = ["log_name", "vehicle_id"], ["log_name", "load_date"]
-    deliveries = rows.groupBy(*sender, "loaded_at").agg(F.max("ts").alias("newest"))
-    hour = F.floor(epoch_second("loaded_at") / 3600)
-    progress = earlier_maximum(deliveries, sender, "loaded_at", hour, "newest", "newest_before").selectExpr(
-        *sender, "loaded_at", "newest_before", "loaded_at - INTERVAL 1 HOUR AS hour_before"
+    extent = (
+        "count(*) AS rows",
+        "min(ts) AS oldest",
+        "max(ts) AS newest",
+        "count_if(ts < loaded_at - INTERVAL 1 HOUR) AS over_one_hour",
     )
-    dated = rows.withColumn("load_date", calendar_date("loaded_at"))
+    deliveries = as_scratch_table(rows.groupBy(*sender, "loaded_at").agg(*map(F.expr, extent)))
+    hour = F.floor(epoch_second("loaded_at") / 3600)
+    progress = as_scratch_table(earlier_maximum(deliveries, sender, "loaded_at", hour, "newest", "newest_before"))
+    # A delivery's ends mostly show that all or none of it is out of order. Only the others meet their rows again.
+    mixed = progress.where("oldest < newest_before AND newest_before <= newest")
+    overtaken = Lookup(mixed.select(*sender, "loaded_at", "newest_before"), [*sender, "loaded_at"]).join(rows)
+    whole = "rows AS total_rows", "IF(newest < newest_before, rows, 0) AS out_of_order", "over_one_hour"
     totals = (
-        Lookup(progress, [*sender, "loaded_at"])
-        .join(dated)
-        .groupBy(*day)
-        .agg(
-            F.expr("count(*) AS total_rows"),
-            F.expr("count_if(ts < newest_before) AS out_of_order"),
-            F.expr("count_if(ts < hour_before) AS over_one_hour"),
-        )
+        progress.where("loaded_at IS NOT NULL")
+        .selectExpr("log_name", "loaded_at", *whole)
+        .union(overtaken.where("ts < newest_before").selectExpr("log_name", "loaded_at", "0L", "1L", "0L"))
+        .groupBy("log_name", calendar_date("loaded_at").alias("load_date"))
+        .agg(*(F.sum(name).alias(name) for name in ("total_rows", "out_of_order", "over_one_hour")))
     )
+    dated = rows.withColumn("load_date", calendar_date("loaded_at"))
     delays = dated.withColumn("delay", seconds_between("ts", "loaded_at"))
     fractions = {"delay_p50": 0.5, "delay_p99": 0.99, "delay_max": 1.0}
     return totals.join(exact_percentiles(delays, day, "delay", fractions, bin_width=1), day)

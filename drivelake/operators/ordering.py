@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from drivelake.operators.lookup import Lookup
+
 # A group of this many rows is sorted in about a second, so cutting it up would cost more than it saves.
 MAX_ROWS_SORTED_WHOLE = 500_000
 
@@ -93,21 +95,23 @@ def exact_percentiles(
     """Percentiles of a finite ``value`` per group, interpolated at position ``p * (n - 1)``.
 
     Spark's ``percentile`` holds a group's values in the memory of one task. Here a histogram finds
-    the few bins that hold the wanted positions, and only their distinct values are sorted.
+    the few bins that hold the wanted positions, and only their distinct values are shuffled and sorted.
+    ``rows`` are read twice, and must have the same values both times.
     """
-    values = rows.groupBy(*keys, F.col(value).alias("_value")).count()
-    binned = values.withColumn("_bin", _never_null(F.floor(F.col("_value") / bin_width)))
+    binned = rows.select(*keys, F.col(value).alias("_value"))
+    binned = binned.withColumn("_bin", _never_null(F.floor(F.col("_value") / bin_width)))
     positions = {name: f"({fraction}D * (_total - 1))" for name, fraction in fractions.items()}
     holds_a_position = " OR ".join(f"ceil({p}) >= _below AND floor({p}) < _below + size" for p in positions.values())
     wanted_bins = (
         binned.groupBy(*keys, "_bin")
-        .agg(F.sum("count").alias("size"))
+        .agg(F.count("*").alias("size"))
         .withColumn("_below", F.coalesce(F.sum("size").over(_earlier_rows(keys, "_bin")), F.lit(0)))
         .withColumn("_total", F.sum("size").over(Window.partitionBy(*keys)))
         .where(holds_a_position)
     )
     in_bin = F.coalesce(F.sum("count").over(_earlier_rows([*keys, "_bin"], "_value")), F.lit(0))
-    ranked = binned.join(wanted_bins, [*keys, "_bin"]).withColumn("_below", F.col("_below") + in_bin)
+    values = Lookup(wanted_bins.drop("size"), [*keys, "_bin"]).join(binned)
+    ranked = values.groupBy(values.columns).count().withColumn("_below", F.col("_below") + in_bin)
 
     def interpolated(position: str) -> Column:
         low, high = (f"max(IF(_below <= {side}({position}), _value, NULL))" for side in ("floor", "ceil"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from drivelake.analytics import sensors
+from drivelake.analytics import quality, sensors
 from drivelake.chunks.moments import second_moments
 from drivelake.chunks.revision import Revision
 from drivelake.logs import versions
@@ -149,3 +149,18 @@ def test_no_task_sorts_a_fixed_share_of_a_stored_log(spark, store):
     assert store["can_log"].replace(spark.range(20_000_000).selectExpr(*row, "1D AS value")) == 20_000_000
     sizes = [pq.read_metadata(file).num_rows for file in Path(store["can_log"].path).glob("write=*/*/*/*.parquet")]
     assert sum(sizes) == 20_000_000 and len(sizes) >= 10
+
+
+def test_only_deliveries_that_are_partly_out_of_order_meet_their_rows_again(spark, monkeypatch):
+    class Counted(quality.Lookup):
+        def join(self, rows):
+            sizes.append(self.table.count())
+            return super().join(rows)
+
+    sizes = []
+    monkeypatch.setattr(quality, "Lookup", Counted)
+    deliveries = {100: [10, 50], 200: [20, 30], 300: [40, 40, 50, 60], 400: [60, 70], 4000: [5, 400]}
+    gps = frame(spark, "gps_log", [fix(second, loaded=at) for at, seconds in deliveries.items() for second in seconds])
+    found = quality.arrival_delays(gps, frame(spark, "can_log", []))
+    assert tuples(found, "total_rows", "out_of_order", "over_one_hour", "delay_max") == [(12, 5, 1, 3995.0)]
+    assert sizes == [2]
