@@ -12,7 +12,7 @@ from drivelake.functions.time import timestamp
 from drivelake.plans import indexing, refresh, serving
 from drivelake.schemas import LOG_COLUMNS
 from drivelake.session import side_by_side
-from drivelake.sources.dataset import read_logs, read_table
+from drivelake.sources.dataset import read_for_storing, read_logs, read_table
 from drivelake.sources.store import Store
 
 FIRST_LOAD_BEFORE = "2024-03-16 00:00:00"
@@ -148,9 +148,10 @@ def refresh_chunks(spark: SparkSession, data_dir: str, first_load_before: str =
     renumbered or unchanged. A late fix can move a vehicle's whole grid.
     """
     store = Store.scratch(spark)
+    logs = {name: read_for_storing(spark, data_dir, name) for name in LOG_COLUMNS}
 
     def after_loading(arrived: Column) -> DataFrame:
-        loads = (partial(store[name].append, read_table(spark, data_dir, name).where(arrived)) for name in LOG_COLUMNS)
+        loads = (partial(store[name].append, rows.where(arrived)) for name, rows in logs.items())
         side_by_side(spark, *loads)
         return refresh.refresh_stored_features(store)
 

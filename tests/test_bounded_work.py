@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from drivelake.analytics import quality, sensors
@@ -16,12 +17,14 @@ from drivelake.chunks.revision import Revision
 from drivelake.logs import versions
 from drivelake.operators.matrices import to_lists
 from drivelake.plans.refresh import refresh_stored_features
+from drivelake.queries import ingestion, requests
 from drivelake.schemas import SCHEMAS
 from drivelake.search import cell_index
 from drivelake.sources import layout, table
+from drivelake.sources.store import LAYOUTS
 from drivelake.streaming import chunks, ingest
 from drivelake.streaming.runner import Feed, wait_for
-from tests.support import files_listed, fix, frame, physical_plan, reading, tuples, write_folder
+from tests.support import arrow_table, at, files_listed, fix, frame, physical_plan, reading, tuples, write_folder
 
 
 def test_the_driver_does_not_list_the_files_of_a_stream(spark, store, tmp_path):
@@ -151,6 +154,57 @@ def test_no_task_sorts_a_fixed_share_of_a_stored_log(spark, store):
     assert sum(sizes) == 20_000_000 and len(sizes) >= 10
 
 
+@pytest.fixture
+def largest_reads(monkeypatch) -> list[int]:
+    """For each write of the CAN log, the most rows that one task reads, where a task should take a hundred."""
+
+    def spread(rows, keys):
+        largest.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return layout.ranged(rows, keys)
+
+    largest = []
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 100)
+    monkeypatch.setitem(LAYOUTS, "can_log", replace(LAYOUTS["can_log"], spread=spread))
+    return largest
+
+
+def write_data_set(folder: Path, can_files: int) -> str:
+    """A reading a second, a hundred to a file, and a request for three of them that lie in two files."""
+    files = {"log_requests": [[(1, "can_log", "car", str(at(99)), None, 3)]], "gps_log": [[]], "chunk_vectors": [[]]}
+    files["can_log"] = [[reading(100 * file + second) for second in range(100)] for file in range(can_files)]
+    for name, parts in files.items():
+        (folder / f"{name}.parquet").mkdir()
+        for number, rows in enumerate(parts):
+            pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet/{number}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("files_per_core", [2, 6])
+def test_a_task_reads_no_more_of_a_larger_log_that_is_stored_for_requests(
+    spark, tmp_path, largest_reads, files_per_core
+):
+    data_dir = write_data_set(tmp_path, files_per_core * spark.sparkContext.defaultParallelism)
+    answer = requests.query_can_log(spark, data_dir)
+    assert tuples(answer, "position", "ts") == [(1, at(99)), (2, at(100)), (3, at(101))]
+    assert largest_reads == [100]
+
+
+def test_a_log_is_read_in_portions_when_it_is_added_to_a_declared_table(spark, tmp_path, largest_reads):
+    files = 3 * spark.sparkContext.defaultParallelism
+    counts = ingestion.init_store(spark, write_data_set(tmp_path, files))
+    assert dict(tuples(counts, "table_name", "row_count"))["can_log"] == 100 * files
+    assert largest_reads == [100]
+
+
+def test_a_log_is_read_in_portions_when_it_is_compacted(spark, store, largest_reads):
+    log, days = store["can_log"], 3 * spark.sparkContext.defaultParallelism
+    rows = [reading(86400 * day + second) for day in range(days) for second in range(100)]
+    log.unshuffled().append(frame(spark, "can_log", rows).coalesce(1), source="recorder")
+    assert log.compact() == len(rows) and log.note("source") == "recorder"
+    assert tuples(log.read()) == rows
+    assert largest_reads == [100]
+
+
 def test_only_deliveries_that_are_partly_out_of_order_meet_their_rows_again(spark, monkeypatch):
     class Counted(quality.Lookup):
         def join(self, rows):
